@@ -1,24 +1,31 @@
 """SQL fragments that read JSON strictly.
 
 ``from_json`` on its own accepts trailing text and single quotes, and turns numbers and objects into
-strings. Messages must be judged as a consumer's JSON parser would judge them.
+strings. Messages must be judged as a consumer's JSON parser would judge them. So values are read
+as variants, which keep their type, and each text is parsed as the first of two array elements. The
+second holds the text's checksum, and trailing text keeps the parser from finding it there.
 """
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse(text: str, data_type: str) -> str:
-    """The value of ``text``, or null unless that is exactly one JSON value of the given type.
+def parse_object(text: str, *members: str) -> str:
+    """A struct of the named members, or null unless ``text`` is exactly one JSON object."""
+    fields = ",".join(f"{name}:variant" for name in (*members, "checksum"))
+    return _parse(text, f"struct<{fields}>", '{"checksum":', "}", "get(pair, 1).checksum")
 
-    Leaves of the type should be ``variant``, so that their own types can be checked afterwards.
-    The text is parsed inside an object that ends in its checksum; trailing text keeps the parser
-    from getting there.
-    """
-    wrapped = f"""concat('[{{"value":', {text}, '}},{{"checksum":', xxhash64({text}), '}}]')"""
-    parsed = f"from_json({wrapped}, 'array<struct<value:{data_type},checksum:bigint>>', {_OPTIONS})"
-    closer = "]" if data_type.startswith("array") else "}"
-    whole = f"size(p) = 2 AND get(p, 1).checksum = xxhash64({text}) AND endswith(rtrim(' \\t\\r\\n', {text}), '{closer}')"
-    return bind(parsed, "p", f"if({whole}, get(p, 0).value, NULL)")
+
+def parse_array(text: str) -> str:
+    """The elements, or null unless ``text`` is exactly one JSON array."""
+    return _parse(text, "array<variant>", "[", "]", "get(get(pair, 1), 0)")
+
+
+def _parse(text: str, data_type: str, opening: str, closing: str, checksum: str) -> str:
+    wrapped = f"concat('[', {text}, ',{opening}', xxhash64({text}), '{closing}]')"
+    return let(
+        f"if(try_variant_get({checksum}, '$', 'bigint') = xxhash64({text}), get(pair, 0), NULL)",
+        pair=f"from_json({wrapped}, 'array<{data_type}>', {_OPTIONS})",
+    )
 
 
 def string_at(variant: str, path: str = "$") -> str:
@@ -27,6 +34,8 @@ def string_at(variant: str, path: str = "$") -> str:
     return f"if({kind} = 'STRING', variant_get({variant}, '{path}', 'string'), NULL)"
 
 
-def bind(value: str, name: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is then computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(body: str, **steps: str) -> str:
+    """``body``, with names for values that are computed once each. A step may use the ones before it."""
+    for name, value in reversed(steps.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.functions import paths
-from geoherald.functions.strict_json import bind, parse, string_at
+from geoherald.functions.strict_json import let, parse_object, string_at
 
 # Names that the store gives its events.
 TEST_EVENT = "s3:TestEvent"
@@ -42,16 +42,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Only event messages have records: one bad record spoils its whole message.
     """
-    steps = {
-        "envelope": parse("body", "struct<Message:variant>"),
-        "inner_text": string_at("envelope.Message"),
-        "event": parse("inner_text", "struct<Event:variant,Records:variant>"),
-        "listed": f"transform(try_variant_get(event.Records, '$', 'array<variant>'), (record, place) -> {_RECORD})",
-        "finding": _REASON,
-    }
-    verdict = _VERDICT
-    for name, value in reversed(steps.items()):
-        verdict = bind(value, name, verdict)
+    verdict = let(
+        _VERDICT,
+        envelope=parse_object("body", "Message"),
+        inner_text=string_at("envelope.Message"),
+        event=parse_object("inner_text", "Event", "Records"),
+        listed=f"transform(try_variant_get(event.Records, '$', 'array<variant>'), (record, place) -> {_RECORD})",
+        finding=_REASON,
+    )
     # Filters don't move below a generator, so each body is parsed once.
     return messages.selectExpr("*", f"inline(array({verdict}))")
 

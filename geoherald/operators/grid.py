@@ -139,7 +139,7 @@ def home_levels(small: list[SizeClass], large: list[SizeClass]) -> dict[int, int
     for size_class in census:
         rows[size_class.size] += size_class.rows
     sizes, total = sorted(rows), rows.total()
-    median = next(size for size, seen in zip(sizes, accumulate(map(rows.get, sizes))) if 2 * seen >= total)
+    median = next((size for size, seen in zip(sizes, accumulate(map(rows.get, sizes))) if 2 * seen >= total), 0)
 
     def affordable(size: int, level: int) -> bool:
         extra = sum(size_class.extra_cells(level) for size_class in census if size_class.size == size)

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.functions.strict_json import bind, parse, string_at
+from geoherald.functions.strict_json import let, parse_array, parse_object, string_at
 
 FILES_PER_NOTICE = 1_000
 
@@ -28,22 +28,19 @@ def render_notice() -> Column:
 
 def decode_notices(notices: DataFrame) -> DataFrame:
     """One row per ``message_id``, with ``is_valid`` and the status columns; those are null if it is invalid."""
-    valid = """outcome IN ('succeeded', 'failed') AND forall(files, file -> file IS NOT NULL)"""
-    steps = {
-        "attributes": f"{parse('body', 'struct<MessageAttributes:variant>')}.MessageAttributes",
-        "outcome": string_at("attributes", "$.status.Value"),
-        "listing": string_at("attributes", "$.source_files.Value"),
-        "files": f"transform({parse('listing', 'array<variant>')}, file -> {string_at('file')})",
-        "valid": f"coalesce({valid}, false)",
-    }
-    decoded = f"""named_struct(
-        'is_valid', valid,
-        'status', if(valid, outcome, NULL),
-        'source_files', if(valid, files, NULL),
-        'output_path', if(valid, {string_at("attributes", "$.s3_output_path.Value")}, NULL),
-        'error', if(valid, {string_at("attributes", "$.error.Value")}, NULL))"""
-    for name, value in reversed(steps.items()):
-        decoded = bind(value, name, decoded)
+    decoded = let(
+        f"""named_struct(
+            'is_valid', valid,
+            'status', if(valid, outcome, NULL),
+            'source_files', if(valid, files, NULL),
+            'output_path', if(valid, {string_at("attributes", "$.s3_output_path.Value")}, NULL),
+            'error', if(valid, {string_at("attributes", "$.error.Value")}, NULL))""",
+        attributes=f"{parse_object('body', 'MessageAttributes')}.MessageAttributes",
+        outcome=string_at("attributes", "$.status.Value"),
+        listing=string_at("attributes", "$.source_files.Value"),
+        files=f"transform({parse_array('listing')}, file -> {string_at('file')})",
+        valid="coalesce(outcome IN ('succeeded', 'failed') AND forall(files, file -> file IS NOT NULL), false)",
+    )
     return notices.dropDuplicates(["message_id"]).selectExpr("*", f"inline(array({decoded}))")
 
 

@@ -7,6 +7,7 @@ included. File names depend only on the partition, so a retried task replaces it
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,7 +44,7 @@ def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str,
 def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     filesystem, folder = folders.arrow_location(folder)
     filesystem.create_dir(folder)
-    draft = f"{folder}/.{name}-{TaskContext.get().taskAttemptId()}"
+    draft = f"{folder}/.{name}-{uuid4().hex}"
     with pq.ParquetWriter(draft, schema, filesystem, compression="zstd") as writer:
         for _, row_group in groupby(_numbered_slices(batches, folders.ROW_GROUP_ROWS), itemgetter(0)):
             held = []
@@ -68,12 +69,12 @@ def write_partitions(rows: DataFrame, folder: str, metadata: dict[str, str], row
     schema = to_arrow_schema(rows.schema).with_metadata(metadata)
 
     def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
-        if TaskContext.get().partitionId() == 0:
-            _write_file(folder, f"{part}-00000.parquet", schema, [])
         for number, pieces in groupby(_numbered_slices(batches, rows_per_file), itemgetter(0)):
             _write_file(folder, f"{part}-{number:05d}.parquet", schema, map(itemgetter(1), pieces))
 
     _run_tasks(rows, write)
+    if not folders.exists(rows.sparkSession, folder):
+        _write_file(folder, "empty.parquet", schema, [])
 
 
 def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
