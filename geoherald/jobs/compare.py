@@ -16,16 +16,20 @@ from geoherald.sources import folders, tables
 from geoherald.sources.tile_stores import Fetched, TileStore
 
 
-def compare_files(spark: SparkSession, subscriptions_path: str, tile_paths: Sequence[str], output_path: str) -> dict:
+def compare_files(
+    spark: SparkSession, subscriptions_path: str, tile_paths: Sequence[str], output_path: str, page_size: int | None = None
+) -> dict:
     """Match the tile files as one batch, write the tiles per area to a new folder, and return the notice.
 
     Rows with unreadable geometry are set aside in the output's hidden ``_quarantine`` folder.
+    ``page_size`` splits long lists over several rows, for batches in which one area has millions of tiles.
     """
     subscriptions = tables.read_parquet(spark, [subscriptions_path], tables.FEATURES)
     tiles = tables.read_tile_files(spark, tile_paths)
 
     def write(folder: str) -> None:
-        matching.tiles_per_aoi(subscriptions, tiles).write.options(**folders.PARQUET_OPTIONS).parquet(folder)
+        result = matching.tiles_per_aoi(subscriptions, tiles, page_size)
+        result.write.options(**folders.PARQUET_OPTIONS).parquet(folder)
         checked = features.validate_features(features.stack_tables(subscriptions=subscriptions, tiles=tiles))
         folders.write_once(checked.where("state = 'unreadable'"), f"{folder}/_quarantine")
 

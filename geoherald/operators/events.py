@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoherald.functions import paths
 from geoherald.functions.strict_json import let, parse_object, string_at
+from geoherald.session import spread
 
 # Names that the store gives its events.
 TEST_EVENT = "s3:TestEvent"
@@ -51,7 +52,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         finding=_REASON,
     )
     # Filters don't move below a generator, so each body is parsed once.
-    return messages.selectExpr("*", f"inline(array({verdict}))")
+    return spread(messages, "body").selectExpr("*", f"inline(array({verdict}))")
 
 
 def drop_test_events(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ _CELL_OVER_TYPICAL_BOX = 3
 _LEVEL_STEP = 4
 _WIDEST_SPAN = 7
 _ROW_OVERHEAD_BYTES = 64
+_SAMPLED_PER_FULL_CELL = 200
+_MOST_SALTED_CELLS = 100_000
+
+Lanes = dict[int, list[tuple[int, bool]]]
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,9 @@ class SizeClass:
     area: float
     half_perimeter: float
 
-    def extra_cells(self, level: int) -> float:
-        """The expected number of copies beyond one per row."""
-        return self.area / 4.0**level + self.half_perimeter / 2.0**level
+    def extra_bytes(self, level: int) -> float:
+        """The expected size of all copies beyond one per row."""
+        return (self.area / 4.0**level + self.half_perimeter / 2.0**level) * self.total_bytes / self.rows
 
     def most_cells(self, level: int) -> int:
         """The most cells that one row can cover."""
@@ -127,12 +131,12 @@ def _byte_sizes(rows: DataFrame, limits: JoinLimits) -> tuple[str, str]:
     return f"{' + '.join(carried)} - {outline} AS row_bytes", f"{outline} AS outline_bytes"
 
 
-def home_levels(small: list[SizeClass], large: list[SizeClass]) -> dict[int, int]:
+def home_levels(small: list[SizeClass], large: list[SizeClass], level_bytes: float) -> dict[int, int]:
     """Map each size class to its home level.
 
-    The base level suits the typical box. Each further level costs another copy of all finer rows,
-    so larger boxes stay on a level while their own copies are cheaper than that, and smaller boxes
-    get finer levels only when both inputs have enough of them to crowd a cell.
+    The base level suits the typical box. Larger boxes stay on a level while their copies cost less
+    than a further level would, which is ``level_bytes``. Smaller boxes get finer levels only when
+    both inputs have enough of them to crowd a cell.
     """
     census = small + large
     rows = Counter()
@@ -142,8 +146,8 @@ def home_levels(small: list[SizeClass], large: list[SizeClass]) -> dict[int, int
     median = next((size for size, seen in zip(sizes, accumulate(map(rows.get, sizes))) if 2 * seen >= total), 0)
 
     def affordable(size: int, level: int) -> bool:
-        extra = sum(size_class.extra_cells(level) for size_class in census if size_class.size == size)
-        return size - level <= _WIDEST_SPAN and extra <= total / 4
+        extra = sum(size_class.extra_bytes(level) for size_class in census if size_class.size == size)
+        return size - level <= _WIDEST_SPAN and extra <= level_bytes
 
     def crowded(largest: int) -> bool:
         few, many = (sum(c.rows for c in side if c.size <= largest) for side in (small, large))
@@ -163,13 +167,13 @@ def home_levels(small: list[SizeClass], large: list[SizeClass]) -> dict[int, int
     return homes
 
 
-def _lanes(small: list[SizeClass], large: list[SizeClass]) -> tuple[dict[int, list], dict[int, list]]:
+def _lanes(small: list[SizeClass], large: list[SizeClass], level_bytes: float) -> tuple[Lanes, Lanes]:
     """For both inputs, the lanes that each size class is copied into.
 
     A lane is (level, whether that is the home of the large input's row). Keeping the two kinds
     apart means that rows which only visit a level never meet each other there.
     """
-    homes = home_levels(small, large)
+    homes = home_levels(small, large, level_bytes)
     small_lanes, large_lanes = ({c.size: set() for c in side} for side in (small, large))
     for small_size in small_lanes:
         for large_size in large_lanes:
@@ -180,7 +184,7 @@ def _lanes(small: list[SizeClass], large: list[SizeClass]) -> tuple[dict[int, li
     return tuple({size: sorted(lanes[size]) for size in sorted(lanes)} for lanes in (small_lanes, large_lanes))
 
 
-def _into_cells(rows: DataFrame, lanes: dict[int, list], name: str) -> DataFrame:
+def _into_cells(rows: DataFrame, lanes: Lanes, name: str) -> DataFrame:
     """One copy of each row per lane and cell; ``_<name>_rim`` tells if that is its first column and first row."""
     largest_size = {tuple(own_lanes): size for size, own_lanes in lanes.items() if own_lanes}
     cases = "".join(
@@ -198,44 +202,56 @@ def _into_cells(rows: DataFrame, lanes: dict[int, list], name: str) -> DataFrame
     )
 
 
-def _after_copying(side: Side, lanes: dict[int, list], measure: str) -> int:
-    """An upper bound on the rows or bytes of a side once it is copied into cells."""
-    return sum(getattr(c, measure) * c.most_cells(level) for c in side.census for level, _ in lanes[c.size])
+def _bytes_in_cells(side: Side, lanes: Lanes) -> int:
+    """An upper bound on the size of a side once it is copied into cells."""
+    return sum(c.total_bytes * c.most_cells(level) for c in side.census for level, _ in lanes[c.size])
 
 
 def join_sides(left: Side, right: Side, limits: JoinLimits, condition: Column | None = None) -> DataFrame:
     """Every pair of rows whose boxes overlap, once, with all columns of both but the boxes."""
     small, large = sorted((left, right), key=lambda side: side.total("total_bytes"))
-    small_lanes, large_lanes = _lanes(small.census, large.census)
     # The overlap's corner is in the cell that is in the first column of one box and the first row of one.
     wanted = F.expr("(_small_rim | _large_rim) = 3") & boxes.overlaps("_small_box", "_large_box")
     if condition is not None:
         wanted &= condition
 
-    small_cells = _into_cells(small.rows, small_lanes, "small")
-    if _after_copying(small, small_lanes, "total_bytes") <= limits.broadcast_bytes:
-        large_cells = _into_cells(spread(large.rows, large.total("total_bytes")), large_lanes, "large")
-        pairs = large_cells.join(F.broadcast(small_cells), _CELL)
+    # With a broadcast a further level costs only a lookup per row; with a shuffle it costs a copy.
+    small_lanes, large_lanes = _lanes(small.census, large.census, small.total("total_bytes") / 2)
+    if _bytes_in_cells(small, small_lanes) <= limits.broadcast_bytes:
+        large_cells = _into_cells(_by_neighbourhood(large), large_lanes, "large")
+        pairs = large_cells.join(F.broadcast(_into_cells(small.rows, small_lanes, "small")), _CELL)
     else:
-        copies = _after_copying(small, small_lanes, "rows") + _after_copying(large, large_lanes, "rows")
-        pairs = _salted_join(small_cells, _into_cells(large.rows, large_lanes, "large"), copies, limits)
+        pairs = _salted_join(small.rows, large.rows, *_lanes(small.census, large.census, large.total("total_bytes") / 4), limits)
     return pairs.where(wanted).drop(*_CELL, "_small_box", "_large_box", "_small_rim", "_large_rim")
 
 
-def _salted_join(small: DataFrame, large: DataFrame, copies: int, limits: JoinLimits) -> DataFrame:
+def _by_neighbourhood(side: Side) -> DataFrame:
+    """Sort within partitions, so that consecutive pairs share their geometries and each is decoded less often."""
+    commonest = max(side.census, key=lambda c: c.rows, default=None)
+    scale = 2.0 ** -(commonest.size + _CELL_OVER_TYPICAL_BOX if commonest else 0)
+    rows = spread(side.rows, size_bytes=side.total("total_bytes"))
+    return rows.sortWithinPartitions(F.expr(f"floor(_x0 * {scale}D)"), "_y0")
+
+
+def _salted_join(small: DataFrame, large: DataFrame, small_lanes: Lanes, large_lanes: Lanes, limits: JoinLimits) -> DataFrame:
     """Shuffle join on the cell, with each crowded cell cut into a block of tasks.
 
-    A row takes one salt of its own side and is copied to all salts of the other. The threshold
-    grows with the input, so the broadcast list never has more than a million crowded cells.
+    A row takes one salt of its own side and is copied to all salts of the other. A sample of the
+    boxes finds the crowded cells; it only balances the work and has no bearing on the result.
     """
-    threshold = max(limits.cell_rows, copies // 1_000_000 + 1)
+    share = min(1.0, _SAMPLED_PER_FULL_CELL / limits.cell_rows)
     most_salts = shuffle_partitions(small.sparkSession)
+    sampled = [
+        _into_cells(rows.sample(share, seed=0), lanes, name).selectExpr(*_CELL, f"'{name}' AS side")
+        for name, rows, lanes in (("small", small, small_lanes), ("large", large, large_lanes))
+    ]
     salts = [
-        F.expr(f"int(least(greatest(ceil(count_if({test}) / {threshold}), 1), {most_salts})) AS _{name}_salts")
-        for name, test in (("small", "is_small"), ("large", "NOT is_small"))
+        F.expr(f"int(least(count_if(side = '{name}') / {share * limits.cell_rows} + 1, {most_salts})) AS _{name}_salts")
+        for name in ("small", "large")
     ]
-    both = small.selectExpr(*_CELL, "true AS is_small").union(large.selectExpr(*_CELL, "false"))
-    crowded = materialize(both.groupBy(*_CELL).agg(*salts).where("_small_salts > 1 OR _large_salts > 1"))
+    blocks = F.expr("_small_salts * _large_salts")
+    crowded = sampled[0].union(sampled[1]).groupBy(*_CELL).agg(*salts).where(blocks > 1)
+    crowded = materialize(crowded.orderBy(blocks.desc()).limit(_MOST_SALTED_CELLS))
 
     def salted(cells: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number parts identical rows, and unlike a random salt is the same on a retry.
@@ -248,5 +264,6 @@ def _salted_join(small: DataFrame, large: DataFrame, copies: int, limits: JoinLi
         )
 
     keys = [*_CELL, "_small_salt", "_large_salt"]
-    pairs = salted(large, "large", "small").join(salted(small, "small", "large").hint("merge"), keys)
-    return pairs.drop("_small_salt", "_large_salt")
+    small_cells = salted(_into_cells(small, small_lanes, "small"), "small", "large")
+    large_cells = salted(_into_cells(large, large_lanes, "large"), "large", "small")
+    return large_cells.join(small_cells.hint("merge"), keys).drop("_small_salt", "_large_salt")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geoherald.functions import aggregates, boxes
 from geoherald.operators.features import with_exact_boxes
+from geoherald.operators.ordered import with_position
 from geoherald.operators.spatial_join import flag_candidates, intersects_join
 from geoherald.session import materialize
 
@@ -31,9 +32,21 @@ def tile_lists(pairs: DataFrame, *batch_columns: str) -> DataFrame:
     return grouped.agg(aggregates.sorted_list("tile_key").alias("tiles"))
 
 
-def tiles_per_aoi(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame:
+def paged_tile_lists(pairs: DataFrame, page_size: int) -> DataFrame:
+    """As :func:`tile_lists`, with each sorted list cut into rows of ``page_size`` tiles, numbered by ``page``.
+
+    No task holds more than a page of any list, even if one area has most of the matches.
+    """
+    numbered = with_position(materialize(pairs.select("aoi_key", "tile_key")), ["aoi_key", "tile_key"], "place")
+    starts = numbered.groupBy(F.col("aoi_key").alias("key")).agg(F.min("place").alias("start"))
+    paged = numbered.join(starts, F.expr("aoi_key <=> key")).withColumn("page", F.expr(f"(place - start) DIV {page_size}"))
+    return tile_lists(paged, "page").select("aois", "page", "tiles")
+
+
+def tiles_per_aoi(subscriptions: DataFrame, tiles: DataFrame, page_size: int | None = None) -> DataFrame:
     """Per subscription key with a match, one tile key for each matching pair of rows."""
-    return tile_lists(match_pairs(subscriptions, tiles))
+    pairs = match_pairs(subscriptions, tiles)
+    return paged_tile_lists(pairs, page_size) if page_size else tile_lists(pairs)
 
 
 def aois_per_tile(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame:

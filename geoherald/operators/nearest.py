@@ -27,9 +27,12 @@ def nearest_tile_for_idle_aois(subscriptions: DataFrame, tiles: DataFrame) -> Da
 def nearest_join(aois: DataFrame, tiles: DataFrame) -> DataFrame:
     """``aoi_key``, ``distance`` and ``tile_key`` of the closest tile, for ok geometries with exact boxes."""
     touching = intersects_join(aois, tiles).selectExpr("aoi_key", "0D AS distance", "tile_key")
-    sources = cut_into_chains(aois, _EDGES_PER_CHAIN).select("aoi_key", "xs", "ys", "box").distinct()
-    targets = cut_into_chains(tiles, _EDGES_PER_CHAIN).groupBy("xs", "ys", "box").agg(F.min("tile_key").alias("tile_key"))
-    apart = _closest_chains(sources, targets.toDF("tile_xs", "tile_ys", "tile_box", "tile_key"))
+    sources = cut_into_chains(aois.select("aoi_key", "geometry").distinct(), _EDGES_PER_CHAIN)
+    targets = cut_into_chains(tiles.groupBy("geometry").agg(F.min("tile_key").alias("tile_key")), _EDGES_PER_CHAIN)
+    apart = _closest_chains(
+        sources.select("aoi_key", "xs", "ys", "box"),
+        targets.selectExpr("tile_key", "xs AS tile_xs", "ys AS tile_ys", "box AS tile_box"),
+    )
     return (
         touching.union(apart)
         .union(aois.selectExpr("aoi_key", "NULL", "NULL"))

@@ -55,6 +55,14 @@ def named_files(status: DataFrame, keep_repeats: bool = False) -> DataFrame:
     return status.selectExpr("*", f"explode({files}) AS source_file").drop("source_files")
 
 
+def split_outcomes(files: DataFrame) -> DataFrame:
+    """Per ``batch_key``, one outcome for its usable files, and one with the errors of those that have an ``error``."""
+    return files.groupBy("batch_key", F.isnull("error").alias("is_usable")).agg(
+        F.expr("sort_array(collect_list(source_file)) AS source_files"),
+        F.expr(r"nullif(array_join(sort_array(collect_set(error)), '\n'), '') AS error"),
+    )
+
+
 def list_files(files: DataFrame, files_per_notice: int = FILES_PER_NOTICE) -> DataFrame:
     """Pack the column ``source_file`` into ``source_files`` lists, numbered by ``part``.
 

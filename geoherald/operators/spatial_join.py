@@ -78,14 +78,17 @@ def _test_pairs(
     outlines = outlines.where(is_outline).selectExpr(f"{digest} AS digest", "geometry")
     # Every Python worker holds its own copy, hence the lower limit.
     if outline_bytes <= limits.broadcast_bytes // 4:
-        by_digest = {bytes(row.digest): bytes(row.geometry) for row in outlines.collect()}
-        return tested(candidates, spark.sparkContext.broadcast(by_digest))
+        return tested(candidates, spark.sparkContext.broadcast(_by_digest(outlines.toArrow())))
 
     has_outline = F.expr("_left_bytes + _right_bytes > 0")
     grouped = _test_in_groups(candidates.where(has_outline), outlines, test, outcome, limits)
     return tested(candidates.where(~has_outline)).unionByName(grouped)
 
 
+def _by_digest(outlines: pa.Table) -> dict[bytes, bytes]:
+    return dict(zip(outlines["digest"].to_pylist(), outlines["geometry"].to_pylist()))
+
+
 def _test_in_groups(
     pairs: DataFrame, outlines: DataFrame, test: geometry.PairTest, outcome: pa.Field, limits: JoinLimits
 ) -> DataFrame:
@@ -120,9 +123,8 @@ def _test_in_groups(
     names = [column.name for column in carried]
 
     def test_group(rows: pa.Table, shapes: pa.Table) -> pa.Table:
-        by_digest = dict(zip(shapes["digest"].to_pylist(), shapes["geometry"].to_pylist()))
         left, right = rows["_left"].combine_chunks(), rows["_right"].combine_chunks()
-        verdicts = pa.array(geometry.apply_to_pairs(test, left, right, by_digest), outcome.type)
+        verdicts = pa.array(geometry.apply_to_pairs(test, left, right, _by_digest(shapes)), outcome.type)
         return rows.append_column(outcome, verdicts).select([*names, outcome.name])
 
     schema = StructType([*carried, StructField(outcome.name, from_arrow_type(outcome.type))])

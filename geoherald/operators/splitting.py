@@ -67,26 +67,35 @@ def split_impact_list(pairs: DataFrame, max_bytes: int = MESSAGE_BYTES) -> DataF
     surely_fit = max(1, max_bytes // (largest or 1))
     halvings = (math.ceil(count / surely_fit) - 1).bit_length()
 
-    def part_holding(entry: str, depth: str) -> str:
-        return f"""aggregate(array_repeat(0, {depth}), (0L AS start, {count}L AS length), (p, _) -> if(
-            {entry} < p.start + p.length DIV 2,
-            (p.start AS start, p.length DIV 2 AS length),
-            (p.start + p.length DIV 2 AS start, p.length - p.length DIV 2 AS length)))"""
-
-    entries = with_position(entries, ["aoi_key", "tile_key"], "entry_no")
-    entries = entries.selectExpr("*", f"{part_holding('entry_no', str(halvings))}.start AS leaf")
+    def part_at(depth: int | str) -> str:
+        """The part that a leaf lies in at some depth; the leaf's bits say which half it takes each time."""
+        return f"""aggregate(
+            transform(array_repeat(0, {depth}), (_, step) -> bit_get(leaf, {halvings} - 1 - step)),
+            (0L AS start, {count}L AS length),
+            (part, half) -> (part.start + half * (part.length DIV 2) AS start, (part.length + half) DIV 2 AS length))"""
+
+    # No leaf is longer than a block, so entries find their leaf by an equi-join on the block.
+    leaves = pairs.sparkSession.range(2**halvings).toDF("leaf").selectExpr("leaf", f"inline(array({part_at(halvings)}))")
+    blocks = leaves.where("length > 0").selectExpr(
+        "*", f"explode(sequence(start DIV {surely_fit}, (start + length - 1) DIV {surely_fit})) AS block"
+    )
+    entries = (
+        with_position(entries, ["aoi_key", "tile_key"], "entry_no")
+        .withColumn("block", F.expr(f"entry_no DIV {surely_fit}"))
+        .join(blocks.hint("shuffle_hash"), "block")
+        .where("entry_no >= start AND entry_no < start + length")
+    )
     lineage = (
         entries.groupBy("leaf")
         .agg(F.sum("size_bytes").alias("leaf_bytes"))
         .selectExpr("*", f"explode(sequence(0, {halvings})) AS depth")
-        .selectExpr("*", f"{part_holding('leaf', 'depth')} AS part")
+        .selectExpr("*", f"inline(array({part_at('depth')}))")
     )
-    lineage = materialize(lineage)
-    parts = lineage.groupBy("depth", "part").agg(F.sum("leaf_bytes").alias("part_bytes"))
-    fitting = lineage.join(parts.where(f"part_bytes <= {max_bytes} OR part.length = 1"), ["depth", "part"])
-    leaves = materialize(fitting.groupBy("leaf").agg(F.expr("min_by(part.start, depth) AS start")))
-    messages = with_position(leaves.where("leaf = start").select("start"), ["start"], "message_no")
-    numbered = entries.join(leaves.join(messages, "start"), "leaf")
+    parts = lineage.groupBy("depth", "start").agg(F.sum("leaf_bytes").alias("part_bytes"))
+    fitting = lineage.join(parts, ["depth", "start"]).where(f"part_bytes <= {max_bytes} OR length = 1")
+    openings = materialize(fitting.groupBy("leaf").agg(F.expr("min_by(start, depth) AS opening")))
+    messages = with_position(openings.select("opening").distinct(), ["opening"], "message_no")
+    numbered = entries.join(openings.join(messages, "opening"), "leaf")
     return numbered.select("message_no", "entry_no", "aoi_key", "tile_key", "size_bytes")
 
 

@@ -17,6 +17,18 @@ UNION ALL
 SELECT pk_and_model, geometry, NULL FROM subscriptions ANTI JOIN deciding USING (pk_and_model)
 """
 
+SUBSCRIPTION_VERSIONS_SQL = """
+WITH deciding AS (
+    SELECT * FROM subscription_changes WHERE change_type IN ('put', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY pk_and_model, changed_at ORDER BY change_id DESC) = 1)
+SELECT pk_and_model, geometry, change_id, changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY pk_and_model ORDER BY changed_at) AS valid_to
+FROM deciding QUALIFY change_type = 'put'
+UNION ALL
+SELECT pk_and_model, geometry, NULL, NULL, (SELECT min(changed_at) FROM deciding WHERE pk_and_model = s.pk_and_model)
+FROM subscriptions AS s
+"""
+
 OBJECT_INVENTORY_SQL = f"""{DECODED_MESSAGES_SQL},
 changes AS (
     SELECT *, starts_with(event_name, 'ObjectCreated:') AS is_present,
@@ -42,6 +54,12 @@ def apply_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read().select("pk_and_model", "geometry", "change_id")
 
 
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every subscribed area with its period, to explain why a tile was or wasn't announced."""
+    tables = read_tables(spark, data_dir, "subscriptions", "subscription_changes")
+    return subscription_changes.subscription_history(*tables).drop("geometry_bbox")
+
+
 def backfill_changed_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past tiles that each added, edited or deleted subscription gains or loses."""
     tables = read_tables(spark, data_dir, "subscriptions", "subscription_changes", "tiles")

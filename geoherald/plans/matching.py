@@ -10,6 +10,8 @@ from geoherald.plans.workspace import new_deployment
 from geoherald.sources import folders
 from geoherald.sources.tables import read_parquet, read_table, read_tables, table_path
 
+TILES_PER_PAGE = 1_000
+
 BOX_PAIRS_SQL = """
 WITH a AS MATERIALIZED (
     SELECT pk_and_model AS aoi_key, geometry_bbox.* FROM subscriptions
@@ -35,6 +37,11 @@ def tiles_per_aoi(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, [output], RESULT)
 
 
+def tiles_per_aoi_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles of each area in pages of 1,000, so that no row grows with the busiest area."""
+    return matching.tiles_per_aoi(*_subscriptions_and_tiles(spark, data_dir), TILES_PER_PAGE)
+
+
 def bbox_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs: subscriptions and tiles whose stored boxes overlap."""
     subscriptions, tiles = _subscriptions_and_tiles(spark, data_dir)

@@ -1,10 +1,15 @@
-"""Session settings and the shared folder that holds intermediate data."""
+"""Session settings, and the shared folder that holds intermediate data."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoherald.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -13,18 +18,20 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Input per task at which Python work outweighs the cost of starting the task.
-_BYTES_PER_TASK = 1 << 20
+_BYTES_PER_TASK = 512 << 10
 # Above this much input per core, file splits alone keep every core busy.
 _BYTES_PER_SPLIT = 128 << 20
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(app_name: str = "geoherald", settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults; ``settings`` override them."""
@@ -37,14 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
+    if not spark.conf.get(CHECKPOINT_SETTING, None) and not context.getCheckpointDir():
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="geoherald-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="geoherald-"))
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -52,22 +56,43 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` stores within the block when the block ends."""
+    with folders.staging_folder(spark, shared_folder(spark)) as folder:
+        token = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder, which outlives any executor.
+
+    Unlike a checkpoint, a table is read by column and tells the optimizer its true size.
+    """
+    spark = reader or rows.sparkSession
+    path = f"{_scratch.get() or shared_folder(spark)}/scratch-{uuid4().hex}"
+    rows.write.parquet(path, compression="snappy")
+    return spark.read.schema(rows.schema).parquet(folders.literal(path))
 
 
-def spread(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFrame:
     """Deal a small input out to idle cores before heavy per-row work; leave a large one as it is.
 
     A Parquet row group is read by one task, so a small table would otherwise use a single core.
+    Rows go by a hash of the columns ``by``, or else of all columns.
     """
-    if size_bytes is None:
-        size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        size_bytes = cores * _BYTES_PER_TASK
+    elif size_bytes is None:
+        size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size_bytes // _BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size_bytes < cores * _BYTES_PER_SPLIT else rows
+    if tasks < 2 or size_bytes >= cores * _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(tasks, *(by or rows.columns))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

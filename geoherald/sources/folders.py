@@ -97,10 +97,10 @@ def write_once(rows: DataFrame, target: str, *partition_by: str) -> bool:
     return publish(rows.sparkSession, target, writer.parquet)
 
 
-def write_table(rows: DataFrame, target: str, reader: SparkSession | None = None) -> DataFrame:
+def write_table(rows: DataFrame, target: str) -> DataFrame:
     """As :func:`write_once`, returning the stored table."""
     write_once(rows, target)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal(target))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(target))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -146,17 +146,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that appear in a folder, or a single file, as a stream."""
+def _file_stream(spark: SparkSession, path: str, file_format: str, schema: Schema, files_per_batch: int | None) -> DataFrame:
     # By default Spark skips a file that is a week older than the newest, but late files must count.
-    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+    reader = spark.readStream.format(file_format).schema(ddl(schema)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_folder(spark, path):
-        return reader.option("recursiveFileLookup", True).parquet(folders.literal(path))
+        return reader.option("recursiveFileLookup", True).load(folders.literal(path))
     # The file source takes a folder or a pattern, so a lone file is named by a pattern of one choice.
     parent, _, name = folders.literal(path).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return reader.load(f"{parent}/{{{name}}}")
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files that appear in a folder, or a single file, as a stream."""
+    return _file_stream(spark, path, "parquet", schema, files_per_batch)
+
+
+def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that appear in a folder, as ``source_file``, without reading them."""
+    schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+    files = _file_stream(spark, folder, "binaryFile", schema, files_per_batch)
+    return files.select(path_functions.from_file_uri("_metadata.file_path").alias("source_file"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
-from geoherald.operators import events, matching
+from geoherald.operators import events, matching, notices
 from geoherald.operators.deliveries import MAX_ATTEMPTS
 from geoherald.operators.ordered import with_position
 from geoherald.session import materialize
@@ -62,10 +62,7 @@ def compare_announced(
         batches = numbered.selectExpr("message_id", f"concat('{batch_key}-', place DIV {pace.max_messages}) AS batch_key")
         fetched = store.fetch(arrivals)
         namings = materialize(arrivals.join(batches, "message_id").join(fetched.files, "source_file"))
-        outcomes = namings.groupBy("batch_key", F.isnull("fault").alias("is_good")).agg(
-            F.expr("sort_array(collect_list(source_file)) AS source_files"),
-            F.expr(r"nullif(array_join(sort_array(collect_set(error)), '\n'), '') AS error"),
-        )
+        outcomes = notices.split_outcomes(namings)
         good = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
         pairs = matching.match_pairs(read_subscriptions(), fetched.tiles_of(good), "source_file")
         results = matching.tile_lists(pairs, "source_file").join(good, "source_file")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
-from geoherald.session import shared_folder
-from geoherald.sources import folders
+from geoherald.session import materialize, scratch_space
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -38,8 +37,8 @@ def start(
     def run(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Storing the batch runs its stateful operators once, however often the handler reads it.
-        with folders.staging_folder(spark, shared_folder(spark)) as scratch:
-            handle(folders.write_table(batch, f"{scratch}/batch", spark), f"{name}-{stream_id[:8]}-{number:08d}")
+        with scratch_space(spark):
+            handle(materialize(batch, reader=spark), f"{name}-{stream_id[:8]}-{number:08d}")
 
     trigger = {"availableNow": True} if pace.until_idle else {"processingTime": f"{int(pace.seconds * 1000)} milliseconds"}
     return (

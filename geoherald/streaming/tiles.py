@@ -1,4 +1,4 @@
-"""Services over a stream of tile rows. Late rows always count, so none of them sets a watermark."""
+"""Services over a stream of tile files. Late rows always count, so none of them sets a watermark."""
 
 from collections.abc import Callable
 
@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from geoherald.deployment import Deployment
 from geoherald.functions import paths, times
 from geoherald.jobs.outbox import RESULT, Outbox
-from geoherald.operators import matching, subscription_changes
+from geoherald.jobs.publishing import load_subscriptions
+from geoherald.operators import matching, notices, subscription_changes
 from geoherald.session import materialize
 from geoherald.sources import folders, tables
 from geoherald.sources.logs import AppendLog, MergedTable
+from geoherald.sources.tile_stores import TileFiles
 from geoherald.streaming.runner import Pace, start
 
 FILE_RESULT = {"source_file": "string", **RESULT}
@@ -21,6 +23,28 @@ _PAIR = {"aoi_key": "string", "tile_key": "string"}
 TableReader = Callable[[], DataFrame]
 
 
+def watch_landing_folder(spark: SparkSession, deployment: Deployment, pace: Pace = Pace()) -> StreamingQuery:
+    """Match whole files as they appear in the deployment's landing folder, against its published subscriptions.
+
+    This streams paths rather than rows, so a file without rows is still named in its batch's
+    notice, and a damaged file gets a failed notice without stopping the service.
+    """
+    outbox = Outbox(spark, deployment)
+
+    def handle(landed: DataFrame, batch_key: str) -> None:
+        with outbox.reporting_failure(batch_key, landed):
+            fetched = TileFiles(deployment).fetch(landed)
+            usable = fetched.files.where("fault IS NULL")
+            if not usable.isEmpty():
+                result = matching.tiles_per_aoi(load_subscriptions(spark, deployment), fetched.tiles_of(usable))
+                outbox.write_result(batch_key, result)
+        outbox.notify(notices.split_outcomes(fetched.files.withColumn("batch_key", F.lit(batch_key))), batch_key)
+
+    folders.make_folder(spark, deployment.landing_folder)
+    landed_files = tables.stream_file_names(spark, deployment.landing_folder, pace.max_messages)
+    return start(landed_files, deployment, "watch", handle, pace)
+
+
 def landed_tiles(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of tile files as they appear. ``source_file`` and ``landed_at`` default to the file's own."""
     rows = tables.stream_parquet(spark, folder, tables.SCHEMAS["tiles"], files_per_batch)

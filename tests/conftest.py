@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from geoherald.deployment import Deployment
+from geoherald.jobs.outbox import Outbox
 from geoherald.session import CHECKPOINT_SETTING, build_session
 from geoherald.sources.tables import SCHEMAS, ddl
-from tests.support import samples
+from tests.support import samples, store
 from tests.support.tables import Tables
 
 _BUILT_TABLES = {"awkward": samples.write_awkward_tables, "empty": samples.write_empty_tables}
@@ -60,6 +61,13 @@ def deployment(tmp_path):
     return Deployment(str(tmp_path / "store"), samples.PREFIX, samples.BUCKET)
 
 
+@pytest.fixture
+def outbox(spark, deployment):
+    """The outbox of a deployment that has subscriptions and a few tile files."""
+    store.fill(deployment)
+    return Outbox(spark, deployment)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -26,7 +26,7 @@ def _box_fault(row):
     return None if all(xmin <= x <= xmax and ymin <= y <= ymax for x, y in row.shape.vertices) else "too_small"
 
 
-def _components(nodes, links):
+def components(nodes, links):
     group_of = {node: {node} for node in nodes}
     for a, b in links:
         small, large = sorted((group_of[a], group_of[b]), key=len)
@@ -49,6 +49,11 @@ def tiles_per_aoi(t):
     return tile_lists(t.pairs)
 
 
+def tiles_per_aoi_paged(t):
+    for key, tiles in tile_lists(t.pairs):
+        yield from ((key, start // 1000, tiles[start : start + 1000]) for start in range(0, len(tiles), 1000))
+
+
 def intersects_join(t):
     return [(aoi.key, tile.key, tile.source_file) for aoi, tile in t.pairs]
 
@@ -114,14 +119,14 @@ def file_match_profile(t):
 
 def tile_mosaics(t):
     usable = [tile for tile in t.tiles if tile.key and tile.shape.ok]
-    for group in _components({tile.key for tile in usable}, _key_pairs(match(usable, usable))):
+    for group in components({tile.key for tile in usable}, _key_pairs(match(usable, usable))):
         least = min(group)
         yield from ((key, least, len(group)) for key in group)
 
 
 def subscription_groups(t):
     links = [(("aoi", aoi), ("tile", tile)) for aoi, tile in _key_pairs(t.pairs) if aoi and tile]
-    for group in _components({("aoi", row.key) for row in t.subscriptions if row.key} | {b for _, b in links}, links):
+    for group in components({("aoi", row.key) for row in t.subscriptions if row.key} | {b for _, b in links}, links):
         keys = [key for side, key in group if side == "aoi"]
         yield from ((key, min(keys), len(keys), len(group) - len(keys)) for key in keys)
 

@@ -31,6 +31,7 @@ STATED_IN_SQL = {
     reporting.deployment_traffic: reporting.DAILY_TRAFFIC_SQL,
     reporting.expire_objects: reporting.EXPIRED_OBJECTS_SQL,
     incremental.apply_subscription_changes: incremental.CHANGED_SUBSCRIPTIONS_SQL,
+    incremental.subscription_history: incremental.SUBSCRIPTION_VERSIONS_SQL,
     incremental.current_objects: incremental.OBJECT_INVENTORY_SQL,
     streams.stream_unique_arrivals: streams.UNIQUE_ARRIVALS_SQL,
     streams.stream_failure_windows: streams.FAILURE_WINDOWS_SQL,
@@ -41,6 +42,7 @@ STATED_IN_SQL = {
 
 COMPUTED_ROW_BY_ROW = [
     matching.tiles_per_aoi,
+    matching.tiles_per_aoi_paged,
     matching.intersects_join,
     matching.classify_matches,
     matching.matches_lost_to_boxes,
