@@ -1,5 +1,7 @@
 """Expressions over bounding boxes: structs of ``xmin``, ``ymin``, ``xmax`` and ``ymax``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ def overlaps(a: str, b: str) -> Column:
     return F.expr(f"{a}.xmin <= {b}.xmax AND {a}.xmax >= {b}.xmin AND {a}.ymin <= {b}.ymax AND {a}.ymax >= {b}.ymin")
 
 
+def overlaps_hull(box: str, others: Sequence[Sequence[float]]) -> Column:
+    """Whether a complete box overlaps the box around some constant ones, in a form that Parquet can prune by."""
+    if not others:
+        return F.lit(False)
+    xmin, ymin, xmax, ymax = (f"double('{pick(side)}')" for pick, side in zip((min, min, max, max), zip(*others)))
+    return F.expr(f"{box}.xmin <= {xmax} AND {box}.xmax >= {xmin} AND {box}.ymin <= {ymax} AND {box}.ymax >= {ymin}")
+
+
 def fault(box: str, envelope: str) -> Column:
     """Why a stored box could lose matches: 'missing', 'inverted' or 'too_small'; null if it is sound."""
     too_small = F.expr(

@@ -11,6 +11,7 @@ from geoherald.functions import times
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import publish_tiles
 from geoherald.operators import deliveries, features, matching, notices
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 from geoherald.sources import folders, tables
 from geoherald.sources.tile_stores import Fetched, TileStore
@@ -35,7 +36,7 @@ def compare_files(
 
     if not folders.publish(spark, output_path, write):
         raise FileExistsError(output_path)
-    outcome = spark.range(1, numPartitions=1).select(
+    outcome = folders.one_row(spark).select(
         F.lit("succeeded").alias("status"),
         F.from_json(F.lit(json.dumps(list(tile_paths))), "array<string>").alias("source_files"),
         F.lit(output_path).alias("output_path"),
@@ -53,8 +54,9 @@ def compare_isolated(deployment: Deployment, paths: DataFrame, store: TileStore,
     paths = paths if "version" in paths.columns else paths.withColumn("version", F.lit(""))
     fetched = store.fetch(paths)
     results = deliver_per_file(Outbox(paths.sparkSession, deployment), fetched, paths, subscriptions)
-    return fetched.files.join(results, "source_file", "left").selectExpr(
-        "source_file", "if(fault IS NULL, 'succeeded', 'failed') AS status", "aois", "coalesce(tiles, array()) AS tiles"
+    unmatched = fetched.files.join(results.select("source_file").distinct(), "source_file", "left_anti")
+    return results.selectExpr("source_file", "'succeeded' AS status", *RESULT).union(
+        unmatched.selectExpr("source_file", "if(fault IS NULL, 'succeeded', 'failed')", "NULL", "array()")
     )
 
 
@@ -66,7 +68,7 @@ def deliver_per_file(outbox: Outbox, fetched: Fetched, versions: DataFrame, subs
     with outbox.reporting_failure("files", outcomes):
         pairs = matching.match_pairs(subscriptions, fetched.tiles_of(fetched.files.where("fault IS NULL")), "source_file")
         results = materialize(matching.tile_lists(pairs, "source_file"))
-        outbox.write_results(results.join(outcomes, "source_file").select("batch_key", *RESULT), outcomes)
+        outbox.write_results(look_up(results, outcomes, "source_file").select("batch_key", *RESULT), outcomes)
     outbox.notify(outcomes)
     return results
 
@@ -87,7 +89,7 @@ def resume_unfinished(
     if digest is None:
         return folders.empty_table(outbox.spark, tables.ddl(RESULT))
 
-    batch_key, batch = f"resume-{digest}", tiles.join(files, "source_file", "left_semi")
+    batch_key, batch = f"resume-{digest}", look_up(tiles, files, "source_file", "left_semi")
     with outbox.reporting_failure(batch_key, files):
         outbox.quarantine_unreadable("features", batch_key, features.stack_tables(subscriptions=subscriptions, tiles=batch))
         result = outbox.write_result(batch_key, matching.tiles_per_aoi(subscriptions, batch))

@@ -10,6 +10,7 @@ from geoherald.deployment import Deployment
 from geoherald.functions import boxes, wkb
 from geoherald.operators import features, matching, traffic
 from geoherald.operators.spatial_join import intersects_join
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 from geoherald.sources import folders, tables
 
@@ -35,9 +36,9 @@ def expire_objects(deployment: Deployment, uploads: DataFrame, tiles: DataFrame,
     """List the tile files and results past their retention, and write the tiles of all other files."""
     can_expire = deployment.is_submitted() | deployment.in_folder("object_path", "intersects")
     expired = materialize(traffic.expired_objects(uploads, can_expire))
-    is_expired = F.expr("source_file = object_path")
-    folders.write_once(tiles.join(expired, is_expired, "left_anti"), output_path)
-    counted = expired.join(tiles.groupBy("source_file").count(), is_expired, "left")
+    files = expired.withColumn("source_file", F.col("object_path"))
+    folders.write_once(look_up(tiles, files, "source_file", "left_anti").select(tiles.columns), output_path)
+    counted = files.join(tiles.groupBy("source_file").count(), "source_file", "left")
     return counted.selectExpr(*expired.columns, "coalesce(count, 0) AS tile_rows")
 
 
@@ -53,16 +54,15 @@ def search_archive(
 ) -> DataFrame:
     """The archived tiles that meet the polygon and landed from ``start`` until before ``end`` (UTC)."""
     xs, ys = zip(*corners)
-    limits = zip(boxes.BOX_FIELDS, (min(xs), min(ys), max(xs), max(ys)))
-    envelope = F.struct(*(F.lit(float(value)).alias(field) for field, value in limits))
-    request = spark.range(1, numPartitions=1).select(F.lit(wkb.polygon(corners)).alias("geometry"), envelope.alias("geometry_bbox"))
+    envelope = tuple(map(float, (min(xs), min(ys), max(xs), max(ys))))
+    box = F.struct(*(F.lit(value).alias(field) for field, value in zip(boxes.BOX_FIELDS, envelope)))
+    request = folders.one_row(spark).withColumns({"geometry": F.lit(wkb.polygon(corners)), "geometry_bbox": box})
     schema = tables.ddl(tables.SCHEMAS["tiles"] | {"landed_date": "date"})
     nearby = (
         spark.read.schema(schema)
         .parquet(folders.literal(archive_path))
         .where(F.col("landed_date").between(start.date(), end.date()))
         .where(f"landed_at >= TIMESTAMP_NTZ '{start}' AND landed_at < TIMESTAMP_NTZ '{end}'")
-        .withColumn("request", envelope)
-        .where(boxes.overlaps("geometry_bbox", "request"))
+        .where(boxes.overlaps_hull("geometry_bbox", [envelope]))
     )
     return intersects_join(request, matching.as_tiles(nearby, "source_file", "landed_at"))

@@ -94,7 +94,7 @@ class Outbox:
             yield
         except Exception:
             outcome = {"batch_key": F.lit(f"{batch_key}-{uuid4().hex}"), "error": F.lit(traceback.format_exc())}
-            nothing = self.spark.range(1, numPartitions=1).selectExpr("CAST(array() AS array<string>) AS source_files")
+            nothing = folders.one_row(self.spark).selectExpr("CAST(array() AS array<string>) AS source_files")
             self.notify((nothing if files is None or files.isEmpty() else list_files(files)).withColumns(outcome))
             raise
 

@@ -12,6 +12,7 @@ from geoherald.jobs.compare import deliver_per_file
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
 from geoherald.operators import events, matching, traffic
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tile_stores import Fetched, TileStore
@@ -33,14 +34,14 @@ def _match_namings(subscriptions: DataFrame, fetched: Fetched, namings: DataFram
     """Tile lists per unit of work; a file that a unit names twice counts twice."""
     pairs = matching.match_pairs(subscriptions, fetched.tiles_of(namings), "source_file")
     unit = [column for column in namings.columns if column != "source_file"]
-    return materialize(matching.tile_lists(pairs.join(namings, "source_file"), *unit))
+    dealt = look_up(pairs, namings, "source_file", skewed_like=fetched.tiles)
+    return materialize(matching.tile_lists(dealt, *unit))
 
 
 def _batch_outcomes(announcements: DataFrame, files: DataFrame) -> DataFrame:
     """The outcome of each batch that has something to report. One bad message or file fails its batch."""
     file_errors = (
-        _namings(announcements, "batch_id")
-        .join(files.where("fault IS NOT NULL"), "source_file")
+        look_up(_namings(announcements, "batch_id"), files.where("fault IS NOT NULL"), "source_file")
         .groupBy("batch_id")
         .agg(F.min("error").alias("file_error"))
     )
@@ -132,8 +133,7 @@ def retry_by_message(
 
 def _retried_messages(announcements: DataFrame, files: DataFrame, max_batch_tiles: int) -> DataFrame:
     reads = (
-        _namings(announcements, "batch_id", "batch_pos")
-        .join(files, "source_file")
+        look_up(_namings(announcements, "batch_id", "batch_pos"), files, "source_file")
         .groupBy("batch_id", "batch_pos")
         .agg(F.sum("tile_rows").alias("tile_rows"), F.min("error").alias("error"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.operators.features import describe_features
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 
 _WIDTH, _HEIGHT = "(envelope.xmax - envelope.xmin)", "(envelope.ymax - envelope.ymin)"
@@ -62,7 +63,7 @@ def _trait_scores(files: DataFrame, least_files: int) -> DataFrame:
     everyone = values.groupBy("trait").agg(quartiles.alias("everyone"))
     departure = f"abs(value - usual[1]) / greatest((usual[2] - usual[0]) / {_NORMAL_IQR}, least_spread) AS departure"
     return (
-        values.join(own, ["uploader", "trait"], "left")
+        look_up(values, own, ["uploader", "trait"], "left")
         .join(F.broadcast(everyone), "trait")
         .withColumn("usual", F.coalesce("own", "everyone"))
         .selectExpr("source_file", "uploader", "tile_rows", "trait", departure)
@@ -85,6 +86,6 @@ def _place_scores(files: DataFrame, least_files: int) -> DataFrame:
     )
     habits = nearby.groupBy("uploader").agg(F.expr("sum(here) AS files"), F.expr("count_if(is_alone) AS strays"))
     lonely = nearby.where("is_alone").join(habits.where(f"files >= {least_files}"), "uploader")
-    return files.join(lonely, place).selectExpr(
+    return look_up(files, materialize(lonely), place).selectExpr(
         "source_file", "uploader", "tile_rows", "'place' AS trait", "log2(files / strays) AS departure"
     )

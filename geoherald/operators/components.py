@@ -4,11 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.operators.features import validate_features
 from geoherald.operators.matching import match_pairs
+from geoherald.operators.skew import look_up
 from geoherald.operators.spatial_join import intersects_join
 from geoherald.session import materialize
 
@@ -61,18 +62,19 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
         ranked = links.selectExpr("a", "b", *(f"xxhash64({len(passes)}, {end}) AS {end}_rank" for end in "ab"))
         # Chunks follow row order, which a retried task may change, so labels are stored before any shuffle.
         labels = materialize(ranked.mapInArrow(contract, f"node {node_type}, label {node_type}"))
-        passes.append(labels.groupBy("node").agg(F.min("label").alias("component")))
-        merged = labels.distinct().select("label", F.min("label").over(Window.partitionBy("node")).alias("least"))
-        merged = materialize(merged.where("label != least").distinct())
+        nodes = labels.groupBy("node").agg(F.collect_set("label").alias("labels"))
+        nodes = materialize(nodes.selectExpr("node", "array_min(labels) AS component", "array_remove(labels, component) AS others"))
+        passes.append(nodes.drop("others"))
+        merged = nodes.selectExpr("component AS a", "explode(others) AS b")
         if merged.isEmpty():
             break
-        links = merged.union(merged.select("least", "label")).toDF("a", "b")
+        links = merged.distinct().selectExpr("inline(array((a, b), (b AS a, a AS b)))")
         links = links.hint("rebalance", "a").sortWithinPartitions("a")
 
     components = passes.pop()
     for earlier in reversed(passes):
-        later = components.toDF("component", "merged_into")
-        components = earlier.join(later, "component", "left").selectExpr("node", "coalesce(merged_into, component)")
+        later = materialize(components.toDF("component", "merged_into"))
+        components = look_up(earlier, later, "component", "left").selectExpr("node", "coalesce(merged_into, component)")
     return components.toDF("node", "component")
 
 
@@ -81,7 +83,7 @@ def _with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
     members = keys.join(connected_components(links), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     groups = members.groupBy("component").agg(*map(F.expr, ("min(node) AS least_key", "count(*) AS size", *totals)))
-    return members.join(groups, "component")
+    return look_up(members, groups, "component")
 
 
 def tile_mosaics(tiles: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def tile_mosaics(tiles: DataFrame) -> DataFrame:
 
     # A shape's other keys join its stand-in only if it matches something: a faulty box may not even match itself.
     matched = shapes.where("a_shape IS NOT NULL").join(pairs.select("a_shape").distinct(), "a_shape", "left_semi")
-    links = pairs.select("a", "b").union(usable.join(matched, shape).select("a", "pk_and_model"))
+    links = pairs.select("a", "b").union(look_up(usable, matched, shape).select("a", "pk_and_model"))
     grouped = _with_groups(usable.selectExpr("pk_and_model AS node").distinct(), links)
     return grouped.selectExpr("node AS tile_key", "least_key AS mosaic_key", "size AS mosaic_size")
 
@@ -111,7 +113,7 @@ def subscription_groups(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame
     pairs = materialize(match_pairs(subscriptions, tiles))
     # Linking a tile's subscribers to the first of them connects them all without listing their pairs.
     firsts = pairs.groupBy("tile_key").agg(F.min("aoi_key").alias("node"))
-    links = pairs.join(firsts, "tile_key").where("aoi_key != node").select("aoi_key", "node").distinct()
+    links = look_up(pairs, firsts, "tile_key").where("aoi_key != node").select("aoi_key", "node").distinct()
     keys = firsts.selectExpr("node", "1 AS tiles").union(subscriptions.selectExpr("pk_and_model", "0"))
     grouped = _with_groups(keys.groupBy("node").agg(F.sum("tiles").alias("tiles")), links, "sum(tiles) AS tile_count")
     return grouped.selectExpr("node AS aoi_key", "least_key AS group_key", "size AS group_size", "tile_count")

@@ -8,6 +8,7 @@ from geoherald.operators.events import with_decoded_path
 from geoherald.operators.matching import match_pairs
 from geoherald.operators.notices import named_files
 from geoherald.operators.ordered import with_next_event
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 
 MAX_ATTEMPTS = 10
@@ -81,12 +82,10 @@ def dead_letters(status: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFra
         .agg(
             F.expr("count(*) AS failures"),
             F.expr("every(status = 'failed') AS never_succeeded"),
-            F.expr("max(struct(sent_at, message_id)) AS latest"),
+            F.expr("max(struct(sent_at, message_id, error)) AS latest"),
         )
         .where(f"never_succeeded AND failures >= {max_attempts}")
-        # Errors can be long, so only those of the few dead letters are fetched.
-        .join(status.select("message_id", "error"), F.expr("latest.message_id = message_id"))
-        .selectExpr("source_file", "failures", "latest.sent_at AS last_failed_at", "error AS last_error")
+        .selectExpr("source_file", "failures", "latest.sent_at AS last_failed_at", "latest.error AS last_error")
     )
 
 
@@ -141,14 +140,14 @@ def subscriber_notice_delay(subscriptions: DataFrame, tiles: DataFrame, status:
     """Per subscription key: its matching files, how many were never announced, and the longest wait."""
     landings = tiles.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
     delays = (
-        landings.join(_successes(status).select("source_file", "sent_at"), "source_file")
+        look_up(_successes(status).select("source_file", "sent_at"), landings, "source_file")
         .where("sent_at >= landed_at")
         .groupBy("source_file")
         .agg(F.min(times.millis_between("landed_at", "sent_at")).alias("delay_ms"))
     )
     matched = match_pairs(subscriptions, tiles, "source_file").select("aoi_key", "source_file").distinct()
     return (
-        matched.join(delays, "source_file", "left")
+        look_up(matched, materialize(delays), "source_file", "left", skewed_like=tiles)
         .groupBy("aoi_key")
         .agg(
             F.expr("count(*) AS matched_files"),

@@ -9,49 +9,34 @@ from a census of both inputs. Every row has a home level that suits its size, an
 the coarser of its two home levels.
 """
 
-from collections import Counter
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from geoherald.functions import boxes
-from geoherald.session import materialize, shuffle_partitions, spread
+from geoherald.operators import skew
+from geoherald.operators.skew import JoinLimits
+from geoherald.session import spread
 
 BOX = "geometry_bbox"
 _CELL = ["_lane", "_cell_x", "_cell_y"]
+_EXTENT = ["_x0", "_y0", "_x1", "_y1", "_size"]
 
-# Sizes and levels are powers of two, named by their exponents.
+# Box sizes and cell sizes ("levels") are powers of two, named by their exponents.
 _SMALLEST_SIZE = -20
-_FARTHEST_COORDINATE = 2.0**38
 _CELL_OVER_TYPICAL_BOX = 3
 _LEVEL_STEP = 4
 _WIDEST_SPAN = 7
-_ROW_OVERHEAD_BYTES = 64
-_SAMPLED_PER_FULL_CELL = 200
-_MOST_SALTED_CELLS = 100_000
-
-Lanes = dict[int, list[tuple[int, bool]]]
-
 
-@dataclass(frozen=True)
-class JoinLimits:
-    """Size limits of the spatial join. Each is read from the setting ``spark.geoherald.join.<name>``."""
-
-    # The most that is broadcast, by measured size, after copying into cells.
-    broadcast_bytes: int = 128 << 20
-    # Rows of one side in one cell, above which the cell is salted.
-    cell_rows: int = 20_000
-    # Geometries up to this size travel with each candidate pair; larger ones are looked up.
-    inline_bytes: int = 1024
-    # Input of one task when large geometries are too many to broadcast.
-    group_bytes: int = 16 << 20
+_FARTHEST_COORDINATE = 2.0**38
+_ROW_OVERHEAD_BYTES = 32
 
-    @classmethod
-    def of(cls, spark: SparkSession) -> "JoinLimits":
-        return cls(*(int(spark.conf.get(f"spark.geoherald.join.{f.name}", str(f.default))) for f in fields(cls)))
+# Per size class, the lanes that its rows are copied into. A lane is a level, and whether that is
+# the home of the larger input's row; so rows that only visit a level never meet each other there.
+Lanes = dict[int, list[tuple[int, bool]]]
 
 
 @dataclass(frozen=True)
@@ -69,39 +54,54 @@ class SizeClass:
         """The expected size of all copies beyond one per row."""
         return (self.area / 4.0**level + self.half_perimeter / 2.0**level) * self.total_bytes / self.rows
 
-    def most_cells(self, level: int) -> int:
-        """The most cells that one row can cover."""
-        return (int(2.0 ** (self.size - level)) + 2) ** 2
+    def most_bytes(self, level: int) -> int:
+        """An upper bound on the size of all copies."""
+        return (int(2.0 ** (self.size - level)) + 2) ** 2 * self.total_bytes
 
 
 @dataclass(frozen=True)
 class Side:
-    """One input of a join: its rows with a complete box, and their census."""
+    """One input of a join: its rows that could have a partner, and its census."""
 
     rows: DataFrame
     census: list[SizeClass]
 
-    def total(self, measure: str) -> int:
-        return sum(getattr(size_class, measure) for size_class in self.census)
+    @property
+    def total_bytes(self) -> int:
+        return sum(size_class.total_bytes for size_class in self.census)
+
+    @property
+    def outline_bytes(self) -> int:
+        return sum(size_class.outline_bytes for size_class in self.census)
 
 
 def take_census(left: DataFrame, right: DataFrame, limits: JoinLimits) -> tuple[Side, Side]:
-    """Count both inputs by box size in one job, which returns at most 60 rows for each."""
-    sized = [_with_extent(side) for side in (left, right)]
+    """Measure both inputs by box size in one job, which returns at most 60 rows for each.
+
+    Each input is also narrowed to the other's hull. That filter reaches the Parquet scan, so a
+    local batch reads little of a large table that is stored by place.
+    """
+    inputs = [_with_extent(left), _with_extent(right)]
     measured = [
-        side.selectExpr(f"{index} AS side", "_size", "_x1 - _x0 AS w", "_y1 - _y0 AS h", *_byte_sizes(side, limits))
-        for index, side in enumerate(sized)
+        rows.selectExpr(f"{side} AS side", *_EXTENT, f"{BOX} AS box", *_byte_sizes(rows, limits))
+        for side, rows in enumerate(inputs)
     ]
-    totals = F.expr("struct(_size, count(*), sum(row_bytes), sum(outline_bytes), sum(w * h), sum(w + h))")
-    census = measured[0].union(measured[1]).groupBy("side", "_size").agg(totals.alias("totals")).collect()
-    left_side, right_side = (
-        Side(side, [SizeClass(*row.totals) for row in census if row.side == index]) for index, side in enumerate(sized)
+    totals = F.expr(
+        "struct(_size, count(*), sum(row_bytes), sum(outline_bytes),"
+        " sum((_x1 - _x0) * (_y1 - _y0)), sum(_x1 - _x0 + _y1 - _y0)) AS totals"
     )
-    return left_side, right_side
+    both = measured[0].unionByName(measured[1])
+    census = both.groupBy("side", "_size").agg(totals, boxes.hull("box").alias("hull")).collect()
+
+    def side(number: int) -> Side:
+        near_other = boxes.overlaps_hull(BOX, [row.hull for row in census if row.side != number])
+        return Side(inputs[number].where(near_other), [SizeClass(*row.totals) for row in census if row.side == number])
+
+    return side(0), side(1)
 
 
 def _with_extent(rows: DataFrame) -> DataFrame:
-    """Add the stretch of plane that a row claims, and its size class.
+    """Keep the rows with a complete box, and add the stretch of plane that each claims, and its size class.
 
     An inverted box can only overlap a box that holds its minimum, so it claims just that. Far and
     infinite values are clamped, which keeps their order.
@@ -119,42 +119,49 @@ def _with_extent(rows: DataFrame) -> DataFrame:
 
 
 def _byte_sizes(rows: DataFrame, limits: JoinLimits) -> tuple[str, str]:
-    """Expressions for the bytes that a row carries through the join, and those it leaves behind."""
-    carried, outline = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.schema))], "0"
-    for column in rows.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            carried.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, ArrayType):
-            carried.append(f"8 * greatest(size(`{column.name}`), 0)")
-        if column.name == "geometry":
-            outline = f"if(octet_length(geometry) > {limits.inline_bytes}, octet_length(geometry), 0)"
-    return f"{' + '.join(carried)} - {outline} AS row_bytes", f"{outline} AS outline_bytes"
+    """Expressions for the bytes that a row carries through the join, and for a large geometry that it leaves behind."""
+
+    def size(name: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return " + ".join(size(f"{name}.`{field.name}`", field.dataType) for field in data_type)
+        if isinstance(data_type, (ArrayType, MapType)):
+            return size(f"to_json({name})", StringType())
+        return f"8L + coalesce(octet_length({name}), 0)" if isinstance(data_type, (StringType, BinaryType)) else "8L"
+
+    whole = " + ".join(size(f"`{column.name}`", column.dataType) for column in rows.schema)
+    outline = "0"
+    if "geometry" in rows.columns:
+        outline = f"if(octet_length(geometry) > {limits.inline_bytes}, octet_length(geometry), 0)"
+    return f"{_ROW_OVERHEAD_BYTES} + {whole} - {outline} AS row_bytes", f"{outline} AS outline_bytes"
+
+
+def _base_level(census: list[SizeClass]) -> int:
+    """A level on which the median box usually lies in one cell."""
+    by_size = sorted(census, key=lambda size_class: size_class.size)
+    seen = list(accumulate(size_class.rows for size_class in by_size))
+    median = next((size_class.size for size_class, rows in zip(by_size, seen) if 2 * rows >= seen[-1]), 0)
+    return median + _CELL_OVER_TYPICAL_BOX
 
 
 def home_levels(small: list[SizeClass], large: list[SizeClass], level_bytes: float) -> dict[int, int]:
     """Map each size class to its home level.
 
-    The base level suits the typical box. Larger boxes stay on a level while their copies cost less
-    than a further level would, which is ``level_bytes``. Smaller boxes get finer levels only when
-    both inputs have enough of them to crowd a cell.
+    Larger boxes stay on a level while their copies cost less than a further level would, which is
+    ``level_bytes``. Smaller boxes get finer levels only when both inputs have enough of them to
+    crowd a cell.
     """
     census = small + large
-    rows = Counter()
-    for size_class in census:
-        rows[size_class.size] += size_class.rows
-    sizes, total = sorted(rows), rows.total()
-    median = next((size for size, seen in zip(sizes, accumulate(map(rows.get, sizes))) if 2 * seen >= total), 0)
+    sizes, total = sorted({c.size for c in census}), sum(c.rows for c in census)
 
     def affordable(size: int, level: int) -> bool:
-        extra = sum(size_class.extra_bytes(level) for size_class in census if size_class.size == size)
-        return size - level <= _WIDEST_SPAN and extra <= level_bytes
+        return size - level <= _WIDEST_SPAN and sum(c.extra_bytes(level) for c in census if c.size == size) <= level_bytes
 
     def crowded(largest: int) -> bool:
         few, many = (sum(c.rows for c in side if c.size <= largest) for side in (small, large))
         return few * many > 32 * total
 
     homes = {}
-    level = base = median + _CELL_OVER_TYPICAL_BOX
+    level = base = _base_level(census)
     for size in (size for size in sizes if size >= base):
         if not affordable(size, level):
             level = next((at for at in range(level + _LEVEL_STEP, size + 2) if affordable(size, at)), size + 2)
@@ -167,14 +174,9 @@ def home_levels(small: list[SizeClass], large: list[SizeClass], level_bytes: flo
     return homes
 
 
-def _lanes(small: list[SizeClass], large: list[SizeClass], level_bytes: float) -> tuple[Lanes, Lanes]:
-    """For both inputs, the lanes that each size class is copied into.
-
-    A lane is (level, whether that is the home of the large input's row). Keeping the two kinds
-    apart means that rows which only visit a level never meet each other there.
-    """
-    homes = home_levels(small, large, level_bytes)
-    small_lanes, large_lanes = ({c.size: set() for c in side} for side in (small, large))
+def _lanes(small: Side, large: Side, level_bytes: float) -> tuple[Lanes, Lanes]:
+    homes = home_levels(small.census, large.census, level_bytes)
+    small_lanes, large_lanes = ({c.size: set() for c in side.census} for side in (small, large))
     for small_size in small_lanes:
         for large_size in large_lanes:
             level = max(homes[small_size], homes[large_size])
@@ -193,7 +195,7 @@ def _into_cells(rows: DataFrame, lanes: Lanes, name: str) -> DataFrame:
         + ")"
         for own_lanes, size in largest_size.items()
     )
-    carried = [f"`{column}`" for column in rows.columns if column not in (BOX, "_x0", "_y0", "_x1", "_y1", "_size")]
+    carried = [f"`{column}`" for column in rows.columns if column not in (BOX, *_EXTENT)]
     return (
         rows.selectExpr("*", f"inline(CASE{cases or ' WHEN false THEN array((0 AS _lane, 1D AS _scale))'} END)")
         .selectExpr("*", "posexplode(sequence(floor(_x0 * _scale), floor(_x1 * _scale))) AS (_column, _cell_x)")
@@ -202,68 +204,33 @@ def _into_cells(rows: DataFrame, lanes: Lanes, name: str) -> DataFrame:
     )
 
 
-def _bytes_in_cells(side: Side, lanes: Lanes) -> int:
-    """An upper bound on the size of a side once it is copied into cells."""
-    return sum(c.total_bytes * c.most_cells(level) for c in side.census for level, _ in lanes[c.size])
-
-
 def join_sides(left: Side, right: Side, limits: JoinLimits, condition: Column | None = None) -> DataFrame:
     """Every pair of rows whose boxes overlap, once, with all columns of both but the boxes."""
-    small, large = sorted((left, right), key=lambda side: side.total("total_bytes"))
-    # The overlap's corner is in the cell that is in the first column of one box and the first row of one.
-    wanted = F.expr("(_small_rim | _large_rim) = 3") & boxes.overlaps("_small_box", "_large_box")
-    if condition is not None:
-        wanted &= condition
-
+    small, large = sorted((left, right), key=lambda side: side.total_bytes)
     # With a broadcast a further level costs only a lookup per row; with a shuffle it costs a copy.
-    small_lanes, large_lanes = _lanes(small.census, large.census, small.total("total_bytes") / 2)
-    if _bytes_in_cells(small, small_lanes) <= limits.broadcast_bytes:
-        large_cells = _into_cells(_by_neighbourhood(large), large_lanes, "large")
-        pairs = large_cells.join(F.broadcast(_into_cells(small.rows, small_lanes, "small")), _CELL)
+    small_lanes, large_lanes = _lanes(small, large, small.total_bytes / 2)
+    if sum(c.most_bytes(level) for c in small.census for level, _ in small_lanes[c.size]) <= limits.broadcast_bytes:
+        cellmates = _broadcast_join(small, large, small_lanes, large_lanes)
     else:
-        pairs = _salted_join(small.rows, large.rows, *_lanes(small.census, large.census, large.total("total_bytes") / 4), limits)
-    return pairs.where(wanted).drop(*_CELL, "_small_box", "_large_box", "_small_rim", "_large_rim")
+        cellmates = _shuffle_join(small, large, *_lanes(small, large, large.total_bytes / 4))
 
+    # The overlap's corner is in the cell that is in the first column of one box and the first row of one.
+    wanted = F.expr("(_small_rim | _large_rim) = 3") & boxes.overlaps("_small_box", "_large_box")
+    pairs = cellmates.where(wanted if condition is None else wanted & condition)
+    return pairs.drop(*_CELL, "_small_box", "_large_box", "_small_rim", "_large_rim")
 
-def _by_neighbourhood(side: Side) -> DataFrame:
-    """Sort within partitions, so that consecutive pairs share their geometries and each is decoded less often."""
-    commonest = max(side.census, key=lambda c: c.rows, default=None)
-    scale = 2.0 ** -(commonest.size + _CELL_OVER_TYPICAL_BOX if commonest else 0)
-    rows = spread(side.rows, size_bytes=side.total("total_bytes"))
-    return rows.sortWithinPartitions(F.expr(f"floor(_x0 * {scale}D)"), "_y0")
 
+def _broadcast_join(small: Side, large: Side, small_lanes: Lanes, large_lanes: Lanes) -> DataFrame:
+    # Sorted by place, consecutive pairs share their geometries, so each is decoded less often.
+    strip = F.expr(f"floor(_x0 / {2.0 ** _base_level(large.census)}D)")
+    by_place = spread(large.rows, size_bytes=large.total_bytes).sortWithinPartitions(strip, "_y0")
+    small_cells = _into_cells(small.rows, small_lanes, "small")
+    return _into_cells(by_place, large_lanes, "large").join(F.broadcast(small_cells), _CELL)
 
-def _salted_join(small: DataFrame, large: DataFrame, small_lanes: Lanes, large_lanes: Lanes, limits: JoinLimits) -> DataFrame:
-    """Shuffle join on the cell, with each crowded cell cut into a block of tasks.
 
-    A row takes one salt of its own side and is copied to all salts of the other. A sample of the
-    boxes finds the crowded cells; it only balances the work and has no bearing on the result.
-    """
-    share = min(1.0, _SAMPLED_PER_FULL_CELL / limits.cell_rows)
-    most_salts = shuffle_partitions(small.sparkSession)
-    sampled = [
-        _into_cells(rows.sample(share, seed=0), lanes, name).selectExpr(*_CELL, f"'{name}' AS side")
-        for name, rows, lanes in (("small", small, small_lanes), ("large", large, large_lanes))
-    ]
-    salts = [
-        F.expr(f"int(least(count_if(side = '{name}') / {share * limits.cell_rows} + 1, {most_salts})) AS _{name}_salts")
-        for name in ("small", "large")
-    ]
-    blocks = F.expr("_small_salts * _large_salts")
-    crowded = sampled[0].union(sampled[1]).groupBy(*_CELL).agg(*salts).where(blocks > 1)
-    crowded = materialize(crowded.orderBy(blocks.desc()).limit(_MOST_SALTED_CELLS))
-
-    def salted(cells: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition number parts identical rows, and unlike a random salt is the same on a retry.
-        salt = f"int(pmod(xxhash64(_{own}_box, spark_partition_id()), coalesce(_{own}_salts, 1)))"
-        return (
-            cells.join(F.broadcast(crowded), _CELL, "left")
-            .selectExpr("*", f"{salt} AS _{own}_salt")
-            .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_salts, 1) - 1)) AS _{other}_salt")
-            .drop("_small_salts", "_large_salts")
-        )
-
-    keys = [*_CELL, "_small_salt", "_large_salt"]
-    small_cells = salted(_into_cells(small, small_lanes, "small"), "small", "large")
-    large_cells = salted(_into_cells(large, large_lanes, "large"), "large", "small")
-    return large_cells.join(small_cells.hint("merge"), keys).drop("_small_salt", "_large_salt")
+def _shuffle_join(small: Side, large: Side, small_lanes: Lanes, large_lanes: Lanes) -> DataFrame:
+    inputs = (large.rows, large_lanes, "large"), (small.rows, small_lanes, "small")
+    share = skew.sampled_share(small.rows.sparkSession)
+    crowded = skew.busy_keys(_CELL, *(_into_cells(rows.sample(share, seed=0), *layout) for rows, *layout in inputs))
+    # Catalyst's size estimate ignores the copying into cells, so it mustn't choose a broadcast by itself.
+    return skew.salted_join(*(_into_cells(*side) for side in inputs), _CELL, crowded, strategy="merge")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geoherald.functions import aggregates, boxes
 from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.ordered import with_position
+from geoherald.operators.skew import look_up
 from geoherald.operators.spatial_join import flag_candidates, intersects_join
 from geoherald.session import materialize
 
@@ -38,8 +39,10 @@ def paged_tile_lists(pairs: DataFrame, page_size: int) -> DataFrame:
     No task holds more than a page of any list, even if one area has most of the matches.
     """
     numbered = with_position(materialize(pairs.select("aoi_key", "tile_key")), ["aoi_key", "tile_key"], "place")
-    starts = numbered.groupBy(F.col("aoi_key").alias("key")).agg(F.min("place").alias("start"))
-    paged = numbered.join(starts, F.expr("aoi_key <=> key")).withColumn("page", F.expr(f"(place - start) DIV {page_size}"))
+    # Inside a struct, a null key joins like any other.
+    numbered = numbered.withColumn("aoi", F.struct("aoi_key"))
+    starts = numbered.groupBy("aoi").agg(F.min("place").alias("start"))
+    paged = look_up(numbered, starts, "aoi").withColumn("page", F.expr(f"(place - start) DIV {page_size}"))
     return tile_lists(paged, "page").select("aois", "page", "tiles")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geoherald.functions import boxes
 from geoherald.operators.features import cut_into_chains, with_exact_boxes
 from geoherald.operators.matching import as_aois, as_tiles, match_pairs
+from geoherald.operators.skew import look_up
 from geoherald.operators.spatial_join import intersects_join
 from geoherald.session import materialize
 
@@ -18,8 +19,8 @@ _SLACK = 1 + 1e-9
 
 def nearest_tile_for_idle_aois(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame:
     """For each subscription key that matches nothing: the ``distance`` to the closest tile, and its key."""
-    matched = match_pairs(subscriptions, tiles).select("aoi_key").distinct()
-    idle = as_aois(subscriptions).where("aoi_key IS NOT NULL").join(matched, "aoi_key", "left_anti")
+    matched = materialize(match_pairs(subscriptions, tiles).select("aoi_key").distinct())
+    idle = look_up(as_aois(subscriptions).where("aoi_key IS NOT NULL"), matched, "aoi_key", "left_anti")
     idle = materialize(with_exact_boxes(idle).drop("stored_box"))
     return nearest_join(idle, materialize(with_exact_boxes(as_tiles(tiles)).drop("stored_box")))
 
@@ -48,14 +49,13 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
     Branch and bound over ever finer grids of the targets: any vertex in a cell bounds the key's
     distance from above, and cells whose hull is farther than that are not opened.
     """
-    sources = materialize(sources.withColumn("chain", F.monotonically_increasing_id()))
+    sources = materialize(sources.selectExpr("*", "monotonically_increasing_id() AS chain", "(0L AS x, 0L AS y) AS cell"))
     targets = _with_grid_place(materialize(targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y")))
 
     def cell(bits: int) -> Column:
         return F.expr(f"(shiftright(grid_x, {_GRID_BITS - bits}) AS x, shiftright(grid_y, {_GRID_BITS - bits}) AS y)")
 
-    frontier = sources.selectExpr("aoi_key", "chain", "box", "(0L AS x, 0L AS y) AS cell", "double('inf') AS bound")
-    frontier = materialize(frontier)
+    frontier = sources.selectExpr("aoi_key", "chain", "box", "cell", "double('inf') AS bound")
     for bits in range(_BITS_PER_PASS, _GRID_BITS + 1, _BITS_PER_PASS):
         cells = targets.groupBy(cell(bits - _BITS_PER_PASS).alias("cell"), cell(bits).alias("child")).agg(
             boxes.hull("tile_box").alias("tile_box"),
@@ -63,15 +63,22 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
             F.expr("min_by(y, x) AS y"),
             F.expr("count(*) AS chains"),
         )
-        opened = _prune(frontier.select("aoi_key", "chain", "box", "cell", "bound").join(cells, "cell"))
+        opened = _open(frontier.drop("chains"), materialize(cells))
         frontier = materialize(opened.selectExpr("aoi_key", "chain", "box", "child AS cell", "bound", "chains"))
         if frontier.where(f"chains > {_CHAINS_PER_LEAF}").isEmpty():
             break
 
-    pairs = _prune(frontier.join(targets.withColumn("cell", cell(bits)), "cell"))
-    pairs = pairs.join(sources.select("chain", "xs", "ys"), "chain")
-    both_ways = "inline(array((xs AS px, ys AS py, tile_xs AS ex, tile_ys AS ey), (tile_xs AS px, tile_ys AS py, xs AS ex, ys AS ey)))"
-    distances = (
+    reached = look_up(targets.withColumn("cell", cell(bits)), frontier.select("cell").distinct(), "cell", "left_semi")
+    pairs = _open(frontier, materialize(reached)).select("aoi_key", "chain", "tile_key", "tile_xs", "tile_ys")
+    return _chain_distances(pairs.join(sources.select("chain", "xs", "ys"), "chain"))
+
+
+def _chain_distances(pairs: DataFrame) -> DataFrame:
+    """Chains that don't cross are closest at a vertex of one, so try each vertex on each edge of the other."""
+    both_ways = """inline(array(
+        (xs AS px, ys AS py, tile_xs AS ex, tile_ys AS ey),
+        (tile_xs AS px, tile_ys AS py, xs AS ex, ys AS ey)))"""
+    offsets = (
         pairs.selectExpr("aoi_key", "tile_key", both_ways)
         .selectExpr("*", "posexplode(px) AS (i, x)")
         .selectExpr("*", "posexplode(ex) AS (j, x0)")
@@ -86,7 +93,7 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     least = F.expr("min(hypot(ox - along * dx, oy - along * dy)) AS distance")
-    return distances.groupBy("aoi_key", "tile_key").agg(least).select("aoi_key", "distance", "tile_key")
+    return offsets.groupBy("aoi_key", "tile_key").agg(least).select("aoi_key", "distance", "tile_key")
 
 
 def _with_grid_place(points: DataFrame) -> DataFrame:
@@ -101,12 +108,13 @@ def _with_grid_place(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", *places)
 
 
-def _prune(candidates: DataFrame) -> DataFrame:
-    """Tighten each key's ``bound`` with the target vertices (``x``, ``y``), and drop what lies beyond it."""
+def _open(frontier: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pair chains with what their cells hold, tighten each key's ``bound``, and drop what lies beyond it."""
     near_x, near_y = (f"least(abs({axis} - box.{axis}min), abs({axis} - box.{axis}max))" for axis in "xy")
     far_x, far_y = (f"greatest(abs({axis} - box.{axis}min), abs({axis} - box.{axis}max))" for axis in "xy")
     # Each side of a chain's box holds one of its vertices (Roussopoulos, Kelley and Vincent, 1995).
     at_most = F.expr(f"min(least(hypot({near_x}, {far_y}), hypot({far_x}, {near_y}), bound)) AS bound")
     in_reach = boxes.gap("box", "tile_box") <= F.col("bound") * _SLACK
-    candidates = candidates.where(in_reach)
-    return candidates.drop("bound").join(candidates.groupBy("aoi_key").agg(at_most), "aoi_key").where(in_reach)
+    candidates = look_up(frontier, contents, "cell").where(in_reach)
+    bounds = materialize(candidates.groupBy("aoi_key").agg(at_most))
+    return look_up(candidates.drop("bound"), bounds, "aoi_key", skewed_like=frontier).where(in_reach)

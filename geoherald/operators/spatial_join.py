@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from geoherald.functions import geometry, predicates
-from geoherald.operators.grid import JoinLimits, Side, join_sides, take_census
+from geoherald.operators.grid import Side, join_sides, take_census
+from geoherald.operators.skew import JoinLimits, look_up
 from geoherald.session import materialize
 
 _PAIR_OVERHEAD_BYTES = 512
@@ -70,7 +71,7 @@ def _test_pairs(
 
     sides = take_census(left, right, limits)
     candidates = join_sides(lighten(sides[0], "left"), lighten(sides[1], "right"), limits, condition)
-    outline_bytes = sum(side.total("outline_bytes") for side in sides)
+    outline_bytes = sum(side.outline_bytes for side in sides)
     if not outline_bytes:
         return tested(candidates)
 
@@ -115,7 +116,7 @@ def _test_in_groups(
     groups = (hosts.agg(F.sum("_load")).first()[0] or 0) // limits.group_bytes + 1
     busy_hosts = hosts.where("_salts > 1").drop("_load")
     group = F.expr(f"pmod(xxhash64(_host, pmod(xxhash64(_pair), coalesce(_salts, 1))), {groups})")
-    pairs = pairs.join(busy_hosts, "_host", "left").withColumn("_group", group)
+    pairs = look_up(pairs, busy_hosts, "_host", "left").withColumn("_group", group)
 
     digests = "array_compact(array(if(_left_bytes > 0, _left, NULL), if(_right_bytes > 0, _right, NULL)))"
     needed = pairs.selectExpr("_group AS _needed_by", f"explode({digests}) AS digest").distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geoherald.operators.matching import as_aois, as_tiles
 from geoherald.operators.ordered import with_next_event
+from geoherald.operators.skew import look_up
 from geoherald.operators.spatial_join import intersects_join
 from geoherald.session import materialize
 from geoherald.sources.tables import FEATURES
@@ -24,7 +25,7 @@ def deciding_changes(changes: DataFrame, *per: str) -> DataFrame:
 
 def apply_changes(subscriptions: DataFrame, deciding: DataFrame) -> DataFrame:
     """The subscriptions after the :func:`deciding_changes`; ``change_id`` is null on untouched rows."""
-    untouched = subscriptions.join(deciding, "pk_and_model", "left_anti")
+    untouched = look_up(subscriptions, deciding.select("pk_and_model"), "pk_and_model", "left_anti")
     puts = deciding.where("change_type = 'put'").select(*FEATURES, "change_id")
     return puts.unionByName(untouched, allowMissingColumns=True)
 
@@ -38,7 +39,8 @@ def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFr
     )
     versions = with_next_event(puts, moments, "pk_and_model", "just_after", "valid_to").drop("just_after")
     first_changes = moments.groupBy("pk_and_model").agg(F.min("valid_to").alias("valid_to"))
-    return versions.unionByName(subscriptions.join(first_changes, "pk_and_model", "left"), allowMissingColumns=True)
+    originals = look_up(subscriptions, first_changes, "pk_and_model", "left")
+    return versions.unionByName(originals, allowMissingColumns=True)
 
 
 def match_as_of_landing(history: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def match_as_of_landing(history: DataFrame, tiles: DataFrame) -> DataFrame:
 def backfill_changes(subscriptions: DataFrame, changes: DataFrame, tiles: DataFrame) -> DataFrame:
     """The past tiles that each changed key has 'gained' or 'lost'. Unchanged keys aren't matched at all."""
     deciding = deciding_changes(changes)
-    before = as_aois(subscriptions.join(deciding, "pk_and_model", "left_semi"), "false AS is_new")
+    changed = look_up(subscriptions, deciding.select("pk_and_model"), "pk_and_model", "left_semi")
+    before = as_aois(changed, "false AS is_new")
     after = as_aois(deciding.where("change_type = 'put'"), "true AS is_new")
     return (
         intersects_join(materialize(before.union(after)), as_tiles(tiles.where("pk_and_model IS NOT NULL")))

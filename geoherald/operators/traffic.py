@@ -43,12 +43,10 @@ def run_summary(metrics: DataFrame) -> DataFrame:
 
 def exhausted_messages(messages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Messages that used up their ``deliveries``, with the ``body`` of the last one."""
-    counts = messages.groupBy("message_id").agg(F.expr("count(*) AS deliveries"))
-    return (
-        messages.join(counts.where(f"deliveries >= {max_attempts}"), "message_id")
-        .groupBy("message_id", "deliveries")
-        .agg(F.expr("max_by(body, struct(batch_id, batch_pos)) AS body"))
+    tallies = messages.groupBy("message_id").agg(
+        F.expr("count(*) AS deliveries"), F.expr("max_by(body, struct(batch_id, batch_pos)) AS body")
     )
+    return tallies.where(f"deliveries >= {max_attempts}")
 
 
 def queue_wait_by_hour(messages: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, from the sizes of the files behind it. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFrame:
     """Deal a small input out to idle cores before heavy per-row work; leave a large one as it is.
 
@@ -88,7 +93,7 @@ def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFram
     if rows.isStreaming:
         size_bytes = cores * _BYTES_PER_TASK
     elif size_bytes is None:
-        size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size_bytes = estimated_bytes(rows)
     tasks = min(cores, size_bytes // _BYTES_PER_TASK)
     if tasks < 2 or size_bytes >= cores * _BYTES_PER_SPLIT:
         return rows

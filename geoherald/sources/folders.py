@@ -103,5 +103,10 @@ def write_table(rows: DataFrame, target: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(target))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").where("false")

@@ -49,7 +49,7 @@ class MergedTable:
     path: str
     schema: Schema
     combine: Callable[[DataFrame], DataFrame]
-    loads_per_snapshot: int = 32
+    loads_per_snapshot: int = 30
 
     def merge(self, load: str, rows: DataFrame) -> bool:
         """Upsert the rows all at once, unless a load of that name was merged before."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from geoherald.deployment import Deployment
 from geoherald.functions import geometry
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize, shuffle_partitions, spread
 from geoherald.sources import folders
 from geoherald.sources.tables import FEATURES, ddl, missing_columns
@@ -29,7 +30,7 @@ class Fetched:
     tiles: DataFrame
 
     def tiles_of(self, paths: DataFrame) -> DataFrame:
-        return self.tiles.join(paths.select("source_file"), "source_file", "left_semi")
+        return look_up(self.tiles, paths.select("source_file").distinct(), "source_file", "left_semi")
 
 
 class TileStore(Protocol):
@@ -74,7 +75,7 @@ class TileTable:
         files = wanted.join(uploaded, "source_file", "left").selectExpr(
             "source_file", "is_uploaded IS NULL AS is_missing", "string(NULL) AS read_error"
         )
-        return Fetched(_judge(files, self.tiles.join(wanted, "source_file", "left_semi")).files, self.tiles)
+        return Fetched(_judge(files, look_up(self.tiles, wanted, "source_file", "left_semi")).files, self.tiles)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from geoherald.jobs.publishing import load_subscriptions
 from geoherald.operators import events, matching, notices
 from geoherald.operators.deliveries import MAX_ATTEMPTS
 from geoherald.operators.ordered import with_position
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog, MergedTable
 from geoherald.sources.tile_stores import TileStore
@@ -61,11 +62,11 @@ def compare_announced(
         numbered = with_position(arrivals.select("message_id").distinct(), ["message_id"], "place")
         batches = numbered.selectExpr("message_id", f"concat('{batch_key}-', place DIV {pace.max_messages}) AS batch_key")
         fetched = store.fetch(arrivals)
-        namings = materialize(arrivals.join(batches, "message_id").join(fetched.files, "source_file"))
+        namings = materialize(look_up(look_up(arrivals, batches, "message_id"), fetched.files, "source_file"))
         outcomes = notices.split_outcomes(namings)
         good = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
         pairs = matching.match_pairs(read_subscriptions(), fetched.tiles_of(good), "source_file")
-        results = matching.tile_lists(pairs, "source_file").join(good, "source_file")
+        results = look_up(matching.tile_lists(pairs, "source_file"), good, "source_file", skewed_like=fetched.tiles)
         outbox.write_results(results.select("batch_key", *MESSAGE_RESULT), outcomes)
         outbox.notify(outcomes, batch_key)
 
@@ -139,7 +140,8 @@ class DeliveryCounter:
             "struct(batch_id, batch_pos, body) AS last",
         )
         self._tallies.merge(batch_key, self._add_tallies(single, "share"))
-        touched = self._tallies.read(only=lambda rows: rows.join(deliveries, "message_id", "left_semi"))
+        seen = deliveries.select("message_id").distinct()
+        touched = self._tallies.read(only=lambda rows: rows.join(seen, "message_id", "left_semi"))
         exhausted = touched.where(f"deliveries >= {self._max_attempts}").selectExpr(
             "*", "earliest[0] AS first_received_at", "array_max(earliest) AS exhausted_at", "last.body AS body"
         )

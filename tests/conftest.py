@@ -12,10 +12,16 @@ from tests.support import samples, store
 from tests.support.tables import Tables
 
 _BUILT_TABLES = {"awkward": samples.write_awkward_tables, "empty": samples.write_empty_tables}
+_AS_ON_LARGE_INPUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.geoherald.join.broadcast_bytes": "0",
+    "spark.geoherald.join.rows_per_salt": "3",
+}
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="'awkward', 'empty' or a folder in TEST_DATA_DIR; may be repeated")
+    parser.addoption("--no-broadcast", action="store_true", help="run every join as on large input: shuffled and salted")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,7 +31,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
@@ -35,6 +41,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
+    if request.config.getoption("no_broadcast", False):
+        settings |= _AS_ON_LARGE_INPUT
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

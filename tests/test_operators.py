@@ -4,10 +4,11 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoherald.functions import paths
 from geoherald.operators import anomalies, components, coverage, estimates, events, features, matching, models
-from geoherald.operators import nearest, ordered, splitting
+from geoherald.operators import nearest, ordered, skew, splitting
 from geoherald.sources.tables import MissingColumnError
 from tests.support import expected, plane, samples, shapes
 from tests.support.samples import LANDING, at
@@ -53,6 +54,18 @@ def test_thousands_of_copies_form_one_mosaic(table):
     assert_same_rows(components.tile_mosaics(tiles).drop("tile_key").distinct(), [("beside", 6001), ("apart", 1)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join_and_shares_out_its_busy_key(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.geoherald.join.rows_per_salt": "100"})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 6000, 1, 4).selectExpr("CASE WHEN id < 2900 THEN 7 WHEN id >= 5800 THEN id END AS key", "id")
+    labels = spark.createDataFrame([(7, "a"), (7, "b"), (5900, "c"), (None, "d")], "key bigint, label string")
+    joined = skew.look_up(rows, labels, "key", how)
+    assert_same_rows(joined, rows.join(labels, "key", how).collect())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 def test_positions_run_through_all_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ordered.with_position(spark.range(3000).selectExpr("if(id < 1000, 0, -id) AS value"), ["value"], "place")

@@ -18,7 +18,7 @@ SHUFFLE = {LIMIT + "broadcast_bytes": "0"}
 STRATEGIES = {
     "most geometries broadcast": {LIMIT + "inline_bytes": "64"},
     "shuffle": SHUFFLE | {LIMIT + "inline_bytes": "100000000"},
-    "salted cells and grouped outlines": SHUFFLE | {LIMIT + "cell_rows": "5", LIMIT + "inline_bytes": "100", LIMIT + "group_bytes": "50000"},
+    "salted cells and grouped outlines": SHUFFLE | {LIMIT + "rows_per_salt": "5", LIMIT + "inline_bytes": "100", LIMIT + "group_bytes": "50000"},
 }
 
 
@@ -83,7 +83,7 @@ def test_boxes_of_all_sizes_pair_exactly_once(spark, settings, limits):
 
 
 def test_a_cell_full_of_identical_rows_is_shared_between_tasks(spark, table, settings):
-    settings(SHUFFLE | {LIMIT + "cell_rows": "1000", "spark.sql.adaptive.enabled": "false"})
+    settings(SHUFFLE | {LIMIT + "rows_per_salt": "1000", "spark.sql.adaptive.enabled": "false"})
     box = "struct(0D AS xmin, 0D AS ymin, 1D AS xmax, 1D AS ymax) AS geometry_bbox"
     pairs = bbox_join(table("subscriptions", [feature("area", rectangle(0, 0, 1, 1))]), spark.range(0, 64_000, 1, 64).selectExpr(box))
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
