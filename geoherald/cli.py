@@ -45,7 +45,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match tile files as one batch, write the result and print the notice."""
-    print(json.dumps(compare.compare_files(spark, options.subscriptions, options.tiles, options.output, options.page_size)))
+    notice = compare.compare_files(spark, options.subscriptions, options.tiles, options.output, options.page_size)
+    print(json.dumps(notice))
 
 
 def _publish_subscriptions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     command("serve", _serve, deployed, paced, queued)
     command("watch", _watch, deployed, paced)
     catalog = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
-    query = command("query", _query, epilog=f"queries:\n{catalog}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = command(
+        "query", _query, epilog=f"queries:\n{catalog}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("tables", help="the folder that holds <table>.parquet")
     query.add_argument("--output")

@@ -1,4 +1,4 @@
-"""Aggregates in which null is a value like any other, as it is for keys."""
+"""Helpers for aggregating columns that hold nulls and non-finite numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,10 +10,6 @@ def sorted_list(key: str) -> Column:
     return F.expr(f"concat({nulls}, sort_array(collect_list({key})))")
 
 
-def count_distinct_keys(key: str) -> Column:
-    return F.expr(f"count(DISTINCT struct({key}))")
-
-
 def finite(value: str) -> Column:
     """The value, or null where it is NaN or infinite, so that aggregates skip it."""
     return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")

@@ -135,9 +135,11 @@ def simplify(geometry: str, tolerance: float) -> Column:
             return points[next(masks)] if len(points) and not np.isnan(points[0, 0]) else points
 
         rows = zip(values.to_pylist(), shapes.state)
-        thinned = pa.array([wkb.rewrite(value, thin) if state == wkb.OK else None for value, state in rows], pa.binary())
+        thinned = [wkb.rewrite(value, thin) if state == wkb.OK else None for value, state in rows]
         after = np.bincount(np.repeat(shapes.row, shapes.count)[kept], minlength=len(values))
-        return _struct({"vertices_before": shapes.vertices, "geometry": thinned, "vertices_after": after})
+        return _struct(
+            {"vertices_before": shapes.vertices, "geometry": pa.array(thinned, pa.binary()), "vertices_after": after}
+        )
 
     return _udf(simplify_geometry, "struct<vertices_before:bigint,geometry:binary,vertices_after:bigint>")(geometry)
 

@@ -11,10 +11,6 @@ def _micros(time: str) -> str:
     return f"(({time} - {_EPOCH}) DIV {_MICROSECOND})"
 
 
-def epoch_micros(time: str) -> Column:
-    return F.expr(_micros(time))
-
-
 def epoch_millis(time: str) -> Column:
     """Whole milliseconds since 1970, rounded down."""
     return F.expr(f"({_micros(time)} - pmod({_micros(time)}, 1000)) DIV 1000")

@@ -18,7 +18,11 @@ from geoherald.sources.tile_stores import Fetched, TileStore
 
 
 def compare_files(
-    spark: SparkSession, subscriptions_path: str, tile_paths: Sequence[str], output_path: str, page_size: int | None = None
+    spark: SparkSession,
+    subscriptions_path: str,
+    tile_paths: Sequence[str],
+    output_path: str,
+    page_size: int | None = None,
 ) -> dict:
     """Match the tile files as one batch, write the tiles per area to a new folder, and return the notice.
 
@@ -66,7 +70,7 @@ def deliver_per_file(outbox: Outbox, fetched: Fetched, versions: DataFrame, subs
     outcomes = fetched.files.join(versions.groupBy("source_file").agg(batch_key), "source_file")
     outcomes = materialize(outbox.unsent(outcomes.selectExpr("*", "array(source_file) AS source_files")))
     with outbox.reporting_failure("files", outcomes):
-        pairs = matching.match_pairs(subscriptions, fetched.tiles_of(fetched.files.where("fault IS NULL")), "source_file")
+        pairs = matching.match_pairs(subscriptions, fetched.tiles_of(fetched.usable_files), "source_file")
         results = materialize(matching.tile_lists(pairs, "source_file"))
         outbox.write_results(look_up(results, outcomes, "source_file").select("batch_key", *RESULT), outcomes)
     outbox.notify(outcomes)
@@ -91,7 +95,8 @@ def resume_unfinished(
 
     batch_key, batch = f"resume-{digest}", look_up(tiles, files, "source_file", "left_semi")
     with outbox.reporting_failure(batch_key, files):
-        outbox.quarantine_unreadable("features", batch_key, features.stack_tables(subscriptions=subscriptions, tiles=batch))
+        inputs = features.stack_tables(subscriptions=subscriptions, tiles=batch)
+        outbox.quarantine_unreadable("features", batch_key, inputs)
         result = outbox.write_result(batch_key, matching.tiles_per_aoi(subscriptions, batch))
     outbox.notify_success(batch_key, files, F.lit(started_at).cast("timestamp_ntz"))
     return result

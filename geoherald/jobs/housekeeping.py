@@ -45,7 +45,8 @@ def expire_objects(deployment: Deployment, uploads: DataFrame, tiles: DataFrame,
 def write_archive(tiles: DataFrame, archive_path: str) -> None:
     """Store tiles in a folder per day, along a Z curve, so that a search can skip days, files and row groups."""
     placed = tiles.withColumns({"landed_date": F.expr("date(landed_at)"), "_place": boxes.z_order("geometry_bbox")})
-    arranged = placed.repartitionByRange("landed_date", "_place", "pk_and_model").sortWithinPartitions("landed_date", "_place")
+    order = ["landed_date", "_place", "pk_and_model"]
+    arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     folders.write_once(arranged.drop("_place"), archive_path, "landed_date")
 
 

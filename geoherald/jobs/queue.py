@@ -27,6 +27,7 @@ def _announcements(messages: DataFrame, prefix: str) -> DataFrame:
 
 
 def _namings(rows: DataFrame, *unit: str) -> DataFrame:
+    """A row for each time that a unit of work, given by its columns, names a ``source_file``."""
     return rows.selectExpr(*unit, "explode(source_files) AS source_file")
 
 
@@ -49,7 +50,8 @@ def _batch_outcomes(announcements: DataFrame, files: DataFrame) -> DataFrame:
         events.batch_source_files(announcements, stop_at_malformed=True)
         .where("error IS NOT NULL OR size(source_files) > 0")
         .join(file_errors, "batch_id", "left")
-        .selectExpr("batch_id", "concat('batch-', batch_id) AS batch_key", "source_files", "coalesce(error, file_error) AS error")
+        .selectExpr("batch_id", "source_files", "coalesce(error, file_error) AS error")
+        .withColumn("batch_key", F.expr("concat('batch-', batch_id)"))
     )
     return materialize(outcomes)
 
@@ -76,7 +78,8 @@ def handle_batches(
     outcomes = _batch_outcomes(announcements, fetched.files)
     unsent = outbox.unsent(outcomes)
     with outbox.reporting_failure("batches", _namings(unsent)):
-        results = _match_namings(subscriptions, fetched, _namings(unsent.where("error IS NULL"), "batch_id", "batch_key"))
+        wanted = _namings(unsent.where("error IS NULL"), "batch_id", "batch_key")
+        results = _match_namings(subscriptions, fetched, wanted)
         outbox.write_results(results.drop("batch_id"), unsent)
     outbox.notify(unsent)
     outbox.acknowledge(announcements.join(outcomes.where("error IS NOT NULL"), "batch_id", "left_anti"))
@@ -150,7 +153,9 @@ def _retried_messages(announcements: DataFrame, files: DataFrame, max_batch_tile
     )
 
 
-def redrive_exhausted(deployment: Deployment, messages: DataFrame, store: TileStore, subscriptions: DataFrame) -> DataFrame:
+def redrive_exhausted(
+    deployment: Deployment, messages: DataFrame, store: TileStore, subscriptions: DataFrame
+) -> DataFrame:
     """Replay the messages that ran out of deliveries, this time with decoded object keys.
 
     Each recovered file gets a result and a notice; the rest goes to ``dead_letters/unrecovered``.
@@ -164,7 +169,7 @@ def redrive_exhausted(deployment: Deployment, messages: DataFrame, store: TileSt
 
     paths = replayed.where("source_file IS NOT NULL").selectExpr("source_file", "message_id AS version")
     fetched = store.fetch(paths)
-    recovered = Fetched(fetched.files.where("fault IS NULL"), fetched.tiles)
+    recovered = Fetched(fetched.usable_files, fetched.tiles)
     results = deliver_per_file(outbox, recovered, paths, subscriptions)
     report = (
         replayed.join(fetched.files, "source_file", "left")

@@ -37,8 +37,10 @@ class SubscriptionRegister:
 class MatchLedger:
     """Which tile has met which area, in how many files, and when."""
 
+    _SCHEMA = {"aoi_key": "string", "tile_key": "string", **_LANDINGS}
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, {"aoi_key": "string", "tile_key": "string", **_LANDINGS}, self._per_file)
+        self._table = MergedTable(spark, path, self._SCHEMA, self._per_file)
 
     @staticmethod
     def _per_file(rows: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ class MatchLedger:
 
     def merge(self, load: str, subscriptions: DataFrame, tiles: DataFrame) -> bool:
         keyed = (table.where("pk_and_model IS NOT NULL") for table in (subscriptions, tiles))
-        return self._table.merge(load, matching.match_pairs(*keyed, "source_file", "landed_at").selectExpr(*_AS_LANDINGS))
+        pairs = matching.match_pairs(*keyed, "source_file", "landed_at")
+        return self._table.merge(load, pairs.selectExpr(*_AS_LANDINGS))
 
     def read(self) -> DataFrame:
         return (
@@ -66,8 +69,10 @@ class MatchLedger:
 class TileCatalog:
     """The latest usable footprint of every tile. A bad redelivery never replaces a good one."""
 
+    _SCHEMA = {"pk_and_model": "string", "geometry": "binary", **_LANDINGS}
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, {"pk_and_model": "string", "geometry": "binary", **_LANDINGS}, self._per_file)
+        self._table = MergedTable(spark, path, self._SCHEMA, self._per_file)
 
     @staticmethod
     def _per_file(rows: DataFrame) -> DataFrame:
@@ -90,7 +95,14 @@ class TileCatalog:
                 F.expr("min(first_landed_at) AS first_landed_at"),
                 F.expr("count(*) AS file_count"),
             )
-            .select("pk_and_model", "latest.geometry", "latest.source_file", "latest.landed_at", "first_landed_at", "file_count")
+            .select(
+                "pk_and_model",
+                "latest.geometry",
+                "latest.source_file",
+                "latest.landed_at",
+                "first_landed_at",
+                "file_count",
+            )
         )
 
 
@@ -98,7 +110,9 @@ class ObjectInventory:
     """What the store holds, going by its creation and removal events."""
 
     _ORDER = "struct<digits:int,sequencer:string,batch_id:bigint,batch_pos:int,record_pos:int>"
-    _SCHEMA = {"object_path": "string", "order": _ORDER, "is_present": "boolean", "size_bytes": "bigint", "etag": "string"}
+    _SCHEMA = {
+        "object_path": "string", "order": _ORDER, "is_present": "boolean", "size_bytes": "bigint", "etag": "string"
+    }
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = MergedTable(spark, path, self._SCHEMA, self._latest)

@@ -11,7 +11,6 @@ _WIDTH, _HEIGHT = "(envelope.xmax - envelope.xmin)", "(envelope.ymax - envelope.
 
 # Each trait of a file: the aggregate over its tiles, and the least spread that counts as normal.
 TRAITS = {
-    "tile_count": ("log2(count(*))", 1.0),
     "tile_size": (f"avg(log2(greatest({_WIDTH}, {_HEIGHT})))", 0.75),
     "largest_tile": (f"max(log2(greatest({_WIDTH}, {_HEIGHT})))", 0.75),
     "elongation": (f"avg(abs(log2({_WIDTH}) - log2({_HEIGHT})))", 0.75),
@@ -19,8 +18,8 @@ TRAITS = {
     "unusable_share": ("count_if(state != 'ok') / (count(*) + 2)", 0.1),
 }
 _PLACE_DEGREES = 10
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
+_NORMAL_SPAN = 2.563
 
 
 def flag_unusual_files(
@@ -58,10 +57,10 @@ def _trait_scores(files: DataFrame, least_files: int) -> DataFrame:
     traits = (f"('{name}' AS trait, {name} AS value, {least}D AS least_spread)" for name, (_, least) in TRAITS.items())
     values = files.selectExpr("source_file", "uploader", "tile_rows", f"inline(array({', '.join(traits)}))")
     values = values.where("value IS NOT NULL")
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1_000)
-    own = values.groupBy("uploader", "trait").agg(F.when(F.count("*") >= least_files, quartiles).alias("own"))
-    everyone = values.groupBy("trait").agg(quartiles.alias("everyone"))
-    departure = f"abs(value - usual[1]) / greatest((usual[2] - usual[0]) / {_NORMAL_IQR}, least_spread) AS departure"
+    percentiles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1_000)
+    own = values.groupBy("uploader", "trait").agg(F.when(F.count("*") >= least_files, percentiles).alias("own"))
+    everyone = values.groupBy("trait").agg(percentiles.alias("everyone"))
+    departure = f"abs(value - usual[1]) / greatest((usual[2] - usual[0]) / {_NORMAL_SPAN}, least_spread) AS departure"
     return (
         look_up(values, own, ["uploader", "trait"], "left")
         .join(F.broadcast(everyone), "trait")

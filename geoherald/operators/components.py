@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.operators.features import validate_features
+from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.matching import match_pairs
 from geoherald.operators.skew import look_up
-from geoherald.operators.spatial_join import intersects_join
+from geoherald.operators.spatial_join import self_join
 from geoherald.session import materialize
+from geoherald.sources.tables import FEATURES
 
 _LINKS_PER_CHUNK = 2_000_000
 
@@ -38,14 +39,14 @@ def _label_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
 def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
     """``node`` and ``component`` for each node in the two columns of ``links``; a component is named by any member.
 
-    Tasks contract chunks of links, each connected piece into one label. A node that got several
+    Tasks take the links in chunks, and give each connected piece one label. A node that got several
     labels links them, which gives a much smaller graph for the next pass. Links are regrouped by
     node between passes and labels are picked by a fresh hash, so even a long chain needs only a
     logarithmic number of passes, and a hub never has to fit in one task.
     """
     node_type = links.schema[0].dataType.simpleString()
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
         for batch in batches:
             for start in range(0, len(batch), links_per_chunk):
@@ -61,9 +62,11 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     while True:
         ranked = links.selectExpr("a", "b", *(f"xxhash64({len(passes)}, {end}) AS {end}_rank" for end in "ab"))
         # Chunks follow row order, which a retried task may change, so labels are stored before any shuffle.
-        labels = materialize(ranked.mapInArrow(contract, f"node {node_type}, label {node_type}"))
+        labels = materialize(ranked.mapInArrow(label_pieces, f"node {node_type}, label {node_type}"))
         nodes = labels.groupBy("node").agg(F.collect_set("label").alias("labels"))
-        nodes = materialize(nodes.selectExpr("node", "array_min(labels) AS component", "array_remove(labels, component) AS others"))
+        nodes = materialize(
+            nodes.selectExpr("node", "array_min(labels) AS component", "array_remove(labels, component) AS others")
+        )
         passes.append(nodes.drop("others"))
         merged = nodes.selectExpr("component AS a", "explode(others) AS b")
         if merged.isEmpty():
@@ -88,22 +91,22 @@ def _with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
 
 def tile_mosaics(tiles: DataFrame) -> DataFrame:
     """Each usable tile key with its mosaic: the keys that it is connected to by touching or overlapping tiles."""
-    usable = validate_features(tiles.where("pk_and_model != ''").select("pk_and_model", "geometry", "geometry_bbox"))
-    usable = materialize(usable.where("state = 'ok'").drop("state"))
-
-    # Copies of one shape would all meet each other, so one of them stands for the rest in the join.
-    shape = ["geometry", "geometry_bbox"]
-    shapes = usable.groupBy(*shape).agg(
-        F.expr("min(pk_and_model) AS a"), F.expr("min(pk_and_model) != max(pk_and_model) AS is_shared")
+    usable = with_exact_boxes(tiles.where("pk_and_model != ''").select(*FEATURES))
+    usable = materialize(usable.withColumnRenamed("pk_and_model", "node"))
+
+    # Copies of one shape would all meet each other, so one key stands for the rest in the join.
+    shape = ["geometry", "geometry_bbox", "stored_box"]
+    shapes = usable.groupBy(*shape).agg(F.expr("min(node) AS key"), F.expr("min(node) != max(node) AS is_shared"))
+    shapes = materialize(
+        shapes.selectExpr(*shape, "key", "if(is_shared, monotonically_increasing_id(), NULL) AS shared")
     )
-    shapes = materialize(shapes.selectExpr(*shape, "a", "if(is_shared, monotonically_increasing_id(), NULL) AS a_shape"))
-    others = shapes.withColumnsRenamed({"a": "b", "a_shape": "b_shape"})
-    pairs = materialize(intersects_join(shapes, others, F.expr("a < b OR a_shape IS NOT NULL")))
+    pairs = materialize(self_join(shapes, F.expr("first_key < second_key OR first_shared IS NOT NULL")))
 
     # A shape's other keys join its stand-in only if it matches something: a faulty box may not even match itself.
-    matched = shapes.where("a_shape IS NOT NULL").join(pairs.select("a_shape").distinct(), "a_shape", "left_semi")
-    links = pairs.select("a", "b").union(look_up(usable, matched, shape).select("a", "pk_and_model"))
-    grouped = _with_groups(usable.selectExpr("pk_and_model AS node").distinct(), links)
+    matched = shapes.join(pairs.selectExpr("first_shared AS shared").distinct(), "shared", "left_semi")
+    copies = look_up(usable, materialize(matched), shape).select("key", "node")
+    links = pairs.select("first_key", "second_key").union(copies)
+    grouped = _with_groups(usable.select("node").distinct(), links)
     return grouped.selectExpr("node AS tile_key", "least_key AS mosaic_key", "size AS mosaic_size")
 
 

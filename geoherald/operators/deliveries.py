@@ -27,7 +27,8 @@ def _successes(status: DataFrame, keep_repeats: bool = False) -> DataFrame:
 
 def unreported_files(submitted: DataFrame, status: DataFrame) -> DataFrame:
     """Submitted files that no notice names, whether succeeded or failed."""
-    return submitted_files(submitted).join(named_files(status).select("source_file").distinct(), "source_file", "left_anti")
+    reported = named_files(status).select("source_file").distinct()
+    return submitted_files(submitted).join(reported, "source_file", "left_anti")
 
 
 def unfinished_files(submitted: DataFrame, status: DataFrame) -> DataFrame:

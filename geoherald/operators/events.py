@@ -86,7 +86,8 @@ def arrivals(messages: DataFrame, prefix: str) -> DataFrame:
 
 def with_decoded_path(records: DataFrame) -> DataFrame:
     """Add ``decoded_path``. Events form-encode their keys, so that is where the object really is."""
-    return records.withColumn("decoded_path", F.concat(F.lit("s3://"), "bucket", F.lit("/"), paths.decode_key("object_key")))
+    path = F.concat(F.lit("s3://"), "bucket", F.lit("/"), paths.decode_key("object_key"))
+    return records.withColumn("decoded_path", path)
 
 
 def message_files(messages: DataFrame, prefix: str) -> DataFrame:
@@ -105,10 +106,12 @@ def batch_source_files(announcements: DataFrame, stop_at_malformed: bool = False
         F.expr("collect_list(struct(batch_pos, source_files)) FILTER (WHERE size(source_files) > 0) AS listed"),
         F.expr("min(struct(batch_pos, reason)) FILTER (WHERE kind = 'malformed') AS malformed"),
     )
-    listed = "filter(listed, m -> malformed IS NULL OR m.batch_pos < malformed.batch_pos)" if stop_at_malformed else "listed"
+    if stop_at_malformed:
+        before = F.expr("filter(listed, m -> malformed IS NULL OR m.batch_pos < malformed.batch_pos)")
+        batches = batches.withColumn("listed", before)
     return batches.selectExpr(
         "batch_id",
         "message_count",
-        f"flatten(sort_array({listed}).source_files) AS source_files",
+        "flatten(sort_array(listed).source_files) AS source_files",
         "concat('MalformedMessage: ', malformed.reason, ' at position ', malformed.batch_pos) AS error",
     )

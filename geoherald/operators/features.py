@@ -88,6 +88,8 @@ def cut_into_chains(features: DataFrame, edges_per_chain: int) -> DataFrame:
     paths = paths.selectExpr("*", "inline_outer(_paths)").drop("_paths").where("part IS NOT NULL")
     starts = f"explode(sequence(1, greatest(size(xs) - 1, 1), {edges_per_chain})) AS _start"
     chains = paths.selectExpr("*", "array_max(ys) AS path_ymax").selectExpr("*", starts)
-    chains = chains.withColumns({axis: F.expr(f"slice({axis}, _start, {edges_per_chain + 1})") for axis in ("xs", "ys")})
+    chains = chains.withColumns(
+        {axis: F.expr(f"slice({axis}, _start, {edges_per_chain + 1})") for axis in ("xs", "ys")}
+    )
     box = "struct(array_min(xs) AS xmin, array_min(ys) AS ymin, array_max(xs) AS xmax, array_max(ys) AS ymax)"
     return chains.withColumn("box", F.expr(box)).drop("_start")

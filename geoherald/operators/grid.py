@@ -154,7 +154,9 @@ def home_levels(small: list[SizeClass], large: list[SizeClass], level_bytes: flo
     sizes, total = sorted({c.size for c in census}), sum(c.rows for c in census)
 
     def affordable(size: int, level: int) -> bool:
-        return size - level <= _WIDEST_SPAN and sum(c.extra_bytes(level) for c in census if c.size == size) <= level_bytes
+        return (
+            size - level <= _WIDEST_SPAN and sum(c.extra_bytes(level) for c in census if c.size == size) <= level_bytes
+        )
 
     def crowded(largest: int) -> bool:
         few, many = (sum(c.rows for c in side if c.size <= largest) for side in (small, large))

@@ -7,7 +7,7 @@ from geoherald.functions import aggregates, boxes
 from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.ordered import with_position
 from geoherald.operators.skew import look_up
-from geoherald.operators.spatial_join import flag_candidates, intersects_join
+from geoherald.operators.spatial_join import flag_candidates, intersects_join, self_join
 from geoherald.session import materialize
 
 
@@ -54,8 +54,9 @@ def tiles_per_aoi(subscriptions: DataFrame, tiles: DataFrame, page_size: int | N
 
 def aois_per_tile(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per file and tile key: its ``tile_rows``, and the distinct ``aoi_keys`` that want it, if any."""
-    pairs = match_pairs(subscriptions, tiles, "source_file").selectExpr("source_file", "tile_key", "struct(aoi_key) AS aoi")
-    rows = pairs.union(tiles.selectExpr("source_file", "pk_and_model", "NULL"))
+    pairs = match_pairs(subscriptions, tiles, "source_file")
+    rows = pairs.selectExpr("source_file", "tile_key", "struct(aoi_key) AS aoi")
+    rows = rows.union(tiles.selectExpr("source_file", "pk_and_model", "NULL"))
     return rows.groupBy("source_file", "tile_key").agg(
         F.expr("count_if(aoi IS NULL) AS tile_rows"), F.expr("sort_array(collect_set(aoi).aoi_key) AS aoi_keys")
     )
@@ -123,13 +124,9 @@ def territory_tile_counts(territories: DataFrame, tiles: DataFrame) -> DataFrame
 
 def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Each two keys whose areas overlap or adjoin, with the number of matching ``row_pairs``."""
-    keyed = subscriptions.where("pk_and_model IS NOT NULL")
-    distinct = materialize(keyed.groupBy("pk_and_model", "geometry", "geometry_bbox").count())
-    first, second = (
-        distinct.withColumnsRenamed({"pk_and_model": f"{side}_key", "count": f"{side}_copies"})
-        for side in ("first", "second")
-    )
-    pairs = intersects_join(first, second, F.expr("first_key < second_key"))
+    keyed = subscriptions.where("pk_and_model IS NOT NULL").withColumnRenamed("pk_and_model", "key")
+    distinct = keyed.groupBy("key", "geometry", "geometry_bbox").agg(F.expr("count(*) AS copies"))
+    pairs = self_join(materialize(with_exact_boxes(distinct)), F.expr("first_key < second_key"))
     return pairs.groupBy("first_key", "second_key").agg(F.expr("sum(first_copies * second_copies) AS row_pairs"))
 
 
@@ -142,5 +139,6 @@ def matches_lost_to_boxes(subscriptions: DataFrame, tiles: DataFrame) -> DataFra
         return materialize(exact.withColumnRenamed("stored_box", f"{side}_box"))
 
     overlap = boxes.is_complete("aoi_box") & boxes.is_complete("tile_box") & boxes.overlaps("aoi_box", "tile_box")
-    lost = intersects_join(judged(as_aois(subscriptions), "aoi"), judged(as_tiles(tiles, "source_file"), "tile"), ~overlap)
+    aois, tiles = judged(as_aois(subscriptions), "aoi"), judged(as_tiles(tiles, "source_file"), "tile")
+    lost = intersects_join(aois, tiles, ~overlap)
     return lost.select("aoi_key", "tile_key", "source_file", "aoi_box_bad", "tile_box_bad")

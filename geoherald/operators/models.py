@@ -16,23 +16,24 @@ _GRID_SIDE = 4
 _EXTRAPOLATION = 2.0
 
 
-def _with_run_sizes(runs: DataFrame, bytes_per_message: float | None) -> DataFrame:
-    """Add logarithms of what is known when a run starts; an unknown input size is guessed from its messages."""
+def _with_features(runs: DataFrame, bytes_per_message: float | None, *terms: str) -> DataFrame:
+    """Add ``features``, from logarithms of what is known at the start; messages stand in for an unknown size."""
     messages = "greatest(message_count, 0)"
-    return runs.selectExpr(
+    sizes = runs.selectExpr(
         "*",
         f"log1p(greatest(coalesce(input_bytes, {messages} * {float(bytes_per_message or 0)}D), 0D)) AS _bytes",
         f"log1p({messages}) AS _messages",
         "log1p(greatest(memory_limit_mb, 0)) AS _memory",
         "double(cold_start) AS _cold",
     )
+    return sizes.withColumn("features", _vector(*terms))
 
 
 def _typical_message_bytes() -> Column:
     return F.expr("percentile_approx(try_divide(input_bytes, message_count), 0.5)")
 
 
-def _features(*terms: str) -> Column:
+def _vector(*terms: str) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(terms)})"))
 
 
@@ -44,8 +45,8 @@ def predict_duration(history: DataFrame, runs: DataFrame) -> DataFrame:
         return runs.withColumn("predicted_ms", F.exp(F.lit(least).cast("double")))
     # Start-up adds a fixed time, so on a log scale size has a curved effect and a cold start a fading one.
     sizes = ("_bytes", "_messages", "_memory", "_cold")
-    features = _features(*sizes, *(f"_bytes * {size}" for size in sizes))
-    training, scoring = (_with_run_sizes(rows, message_bytes).withColumn("features", features) for rows in (known, runs))
+    terms = (*sizes, *(f"_bytes * {size}" for size in sizes))
+    training, scoring = (_with_features(rows, message_bytes, *terms) for rows in (known, runs))
     model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
     bounded = F.expr(f"exp(least(greatest(prediction, {least - _EXTRAPOLATION}D), {greatest + _EXTRAPOLATION}D))")
     return model.transform(scoring).select(*runs.columns, bounded.alias("predicted_ms"))
@@ -54,11 +55,13 @@ def predict_duration(history: DataFrame, runs: DataFrame) -> DataFrame:
 def predict_out_of_memory(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``risk`` to ``runs``: the probability of running out of memory, by logistic regression."""
     known = history.where("out_of_memory IS NOT NULL").withColumn("label", F.col("out_of_memory").cast("double"))
-    count, failures, message_bytes = known.agg(F.count("*"), F.count_if("out_of_memory"), _typical_message_bytes()).first()
+    count, failures, message_bytes = known.agg(
+        F.count("*"), F.count_if("out_of_memory"), _typical_message_bytes()
+    ).first()
     if failures in (0, count):
         return runs.withColumn("risk", F.lit((failures + 1) / (count + 2)))
-    features = _features("_bytes - _memory", "_messages", "_memory", "_cold")
-    training, scoring = (_with_run_sizes(rows, message_bytes).withColumn("features", features) for rows in (known, runs))
+    terms = ("_bytes - _memory", "_messages", "_memory", "_cold")
+    training, scoring = (_with_features(rows, message_bytes, *terms) for rows in (known, runs))
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
     return model.transform(scoring).select(*runs.columns, vector_to_array("probability")[1].alias("risk"))
 
@@ -81,7 +84,7 @@ def cluster_demand(subscriptions: DataFrame, seed: int = 0) -> DataFrame:
 
     candidates = [_grid_means(points) or [(0.0, 0.0)]]
     if len(candidates[0]) > 1:
-        k_means = KMeans(k=_GRID_SIDE**2, seed=seed, tol=1e-2).fit(points.select(_features("x", "y").alias("features")))
+        k_means = KMeans(k=_GRID_SIDE**2, seed=seed, tol=1e-2).fit(points.select(_vector("x", "y").alias("features")))
         candidates.append([centre.tolist() for centre in k_means.clusterCenters()])
     costs = points.selectExpr(*(f"sum(pow({nearest(centres)}.distance, 2))" for centres in candidates)).first()
     best = candidates[costs.index(min(costs))]

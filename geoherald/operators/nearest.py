@@ -49,7 +49,8 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
     Branch and bound over ever finer grids of the targets: any vertex in a cell bounds the key's
     distance from above, and cells whose hull is farther than that are not opened.
     """
-    sources = materialize(sources.selectExpr("*", "monotonically_increasing_id() AS chain", "(0L AS x, 0L AS y) AS cell"))
+    sources = sources.selectExpr("*", "monotonically_increasing_id() AS chain", "(0L AS x, 0L AS y) AS cell")
+    sources = materialize(sources)
     targets = _with_grid_place(materialize(targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y")))
 
     def cell(bits: int) -> Column:

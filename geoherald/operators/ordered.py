@@ -17,7 +17,9 @@ def with_position(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     # The input partition breaks ties, so that a flood of equal rows can still be cut into ranges.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     ordered = ordered.sortWithinPartitions(*order).drop("_origin")
-    ordered = materialize(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"))
+    ordered = materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
+    )
     parts = ordered.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
     shifts, before = [0] * (max((part for part, _, _ in parts), default=0) + 1), 0
     for part, first_id, count in sorted(parts):

@@ -93,5 +93,6 @@ def salted_join(
             .drop(*busy.columns)
         )
 
-    salts, right = ["_left_salt", "_right_salt"], salted(right, "right", "left")
-    return salted(left, "left", "right").join(right.hint(strategy) if strategy else right, keys + salts, how).drop(*salts)
+    left, right = salted(left, "left", "right"), salted(right, "right", "left")
+    salts = ["_left_salt", "_right_salt"]
+    return left.join(right.hint(strategy) if strategy else right, keys + salts, how).drop(*salts)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from geoherald.functions import geometry, predicates
-from geoherald.operators.grid import Side, join_sides, take_census
+from geoherald.functions import boxes, geometry, predicates
+from geoherald.operators.grid import BOX, Side, join_sides, take_census
 from geoherald.operators.skew import JoinLimits, look_up
 from geoherald.session import materialize
 
@@ -50,6 +50,26 @@ def relate_join(areas: DataFrame, tiles: DataFrame) -> DataFrame:
     return pairs.where("relation IS NOT NULL")
 
 
+def self_join(shapes: DataFrame, condition: Column) -> DataFrame:
+    """Matching pairs within one stored table, with its columns prefixed ``first_`` and ``second_``.
+
+    ``shapes`` has exact boxes, and its stored ones as ``stored_box``. Both kinds overlap in a match,
+    so the grid gets the kind that tells the rows apart better: where many rows share a default box,
+    or a geometry, they aren't all compared with each other.
+    """
+    shapes = shapes.where(boxes.is_complete("stored_box"))
+    exact, stored = shapes.agg(*(F.approx_count_distinct(F.xxhash64(box)) for box in (BOX, "stored_box"))).first()
+    grid_box, other_box = ("stored_box", BOX) if stored > exact else (BOX, "stored_box")
+    carried = [column for column in shapes.columns if column not in ("geometry", BOX, "stored_box")]
+
+    def side(name: str) -> DataFrame:
+        renamed = (f"{column} AS {name}_{column}" for column in carried)
+        return shapes.selectExpr("geometry", f"{grid_box} AS {BOX}", f"{other_box} AS _{name}_box", *renamed)
+
+    pairs = intersects_join(side("first"), side("second"), condition & boxes.overlaps("_first_box", "_second_box"))
+    return pairs.drop("_first_box", "_second_box")
+
+
 def _test_pairs(
     left: DataFrame, right: DataFrame, condition: Column | None, test: geometry.PairTest, outcome: pa.Field
 ) -> DataFrame:

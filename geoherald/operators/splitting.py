@@ -75,7 +75,8 @@ def split_impact_list(pairs: DataFrame, max_bytes: int = MESSAGE_BYTES) -> DataF
             (part, half) -> (part.start + half * (part.length DIV 2) AS start, (part.length + half) DIV 2 AS length))"""
 
     # No leaf is longer than a block, so entries find their leaf by an equi-join on the block.
-    leaves = pairs.sparkSession.range(2**halvings).toDF("leaf").selectExpr("leaf", f"inline(array({part_at(halvings)}))")
+    leaves = pairs.sparkSession.range(2**halvings).toDF("leaf")
+    leaves = leaves.selectExpr("leaf", f"inline(array({part_at(halvings)}))")
     blocks = leaves.where("length > 0").selectExpr(
         "*", f"explode(sequence(start DIV {surely_fit}, (start + length - 1) DIV {surely_fit})) AS block"
     )

@@ -117,7 +117,8 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.expr("sum(upload_count) AS upload_count"),
         F.expr("sum(total_bytes) AS total_bytes"),
     ]
-    stretches = sessions.groupBy("uploader", times.floor_to("first_uploaded_at", gap_seconds).alias("stretch")).agg(*totals)
+    stretch = times.floor_to("first_uploaded_at", gap_seconds).alias("stretch")
+    stretches = sessions.groupBy("uploader", stretch).agg(*totals)
     in_order = Window.partitionBy("uploader").orderBy("stretch")
     reached = F.max("last_uploaded_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.expr(f"first_uploaded_at - INTERVAL {gap_seconds} SECONDS") > reached

@@ -34,7 +34,8 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write copies of both tables in which every box holds its geometry, and list what was mended."""
-    mended = housekeeping.repair_tables(new_deployment(spark, "repair").path("mended"), **_feature_tables(spark, data_dir))
+    output = new_deployment(spark, "repair").path("mended")
+    mended = housekeeping.repair_tables(output, **_feature_tables(spark, data_dir))
     return mended.select("table_name", "pk_and_model", "source_file", "fault", "geometry_bbox.*")
 
 

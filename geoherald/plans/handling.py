@@ -9,9 +9,9 @@ from geoherald.sources.tables import read_table, read_tables
 
 def handle_queue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each delivered batch's files together; one bad input fails its batch."""
-    deployment = new_deployment(spark, "queue")
+    deployment, store = new_deployment(spark, "queue"), tile_store(spark, data_dir)
     messages, subscriptions = read_tables(spark, data_dir, "queue_messages", "subscriptions")
-    return queue.handle_batches(deployment.root, deployment.prefix, messages, tile_store(spark, data_dir), subscriptions)
+    return queue.handle_batches(deployment.root, deployment.prefix, messages, store, subscriptions)
 
 
 def status_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,20 +23,23 @@ def status_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_batches_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the batches that fail or are too large, one message at a time."""
     messages, subscriptions = read_tables(spark, data_dir, "queue_messages", "subscriptions")
-    return queue.retry_by_message(new_deployment(spark, "retry"), messages, tile_store(spark, data_dir), subscriptions)
+    deployment, store = new_deployment(spark, "retry"), tile_store(spark, data_dir)
+    return queue.retry_by_message(deployment, messages, store, subscriptions)
 
 
 def redrive_exhausted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages that used up their deliveries, with decoded keys, and say which can be recovered."""
     messages, subscriptions = read_tables(spark, data_dir, "queue_messages", "subscriptions")
-    return queue.redrive_exhausted(new_deployment(spark, "redrive"), messages, tile_store(spark, data_dir), subscriptions)
+    deployment, store = new_deployment(spark, "redrive"), tile_store(spark, data_dir)
+    return queue.redrive_exhausted(deployment, messages, store, subscriptions)
 
 
 def compare_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every submitted file on its own, so that only bad files get a failed notice."""
     paths = submitted_uploads(spark, data_dir).selectExpr("object_path AS source_file", "uploaded_at AS version")
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    return compare.compare_isolated(new_deployment(spark, "isolated"), paths, tile_store(spark, data_dir), subscriptions)
+    deployment, store = new_deployment(spark, "isolated"), tile_store(spark, data_dir)
+    return compare.compare_isolated(deployment, paths, store, subscriptions)
 
 
 def resume_unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:

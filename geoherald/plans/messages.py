@@ -68,7 +68,8 @@ GROUP BY source_file, times_named
 """
 
 EVENT_MISMATCHES_SQL = f"""{DECODED_MESSAGES_SQL},
-submitted AS (SELECT DISTINCT object_path FROM uploads WHERE starts_with(object_path, 's3://{BUCKET}/{PREFIX}/compare/')),
+submitted AS (
+    SELECT DISTINCT object_path FROM uploads WHERE starts_with(object_path, 's3://{BUCKET}/{PREFIX}/compare/')),
 announced AS (
     SELECT DISTINCT object_path, 's3://' || bucket || '/' || CASE
         WHEN contains(regexp_replace(object_key, '%[0-9A-Fa-f]{{2}}', '', 'g'), '%') THEN object_key
@@ -96,7 +97,8 @@ def decode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real event messages, without the store's test events."""
-    return events.drop_test_events(_messages(spark, data_dir)).select("batch_id", "batch_pos", "message_id", "record_count")
+    real = events.drop_test_events(_messages(spark, data_dir))
+    return real.select("batch_id", "batch_pos", "message_id", "record_count")
 
 
 def filter_created_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +110,8 @@ def filter_created_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that can't be decoded, with the reason."""
     malformed = events.malformed_messages(_messages(spark, data_dir))
-    outbox = Outbox(spark, new_deployment(spark, "malformed"))
-    return outbox.quarantine("messages", "all", malformed.select("batch_id", "batch_pos", "message_id", "reason", "body"))
+    rejected = malformed.select("batch_id", "batch_pos", "message_id", "reason", "body")
+    return Outbox(spark, new_deployment(spark, "malformed")).quarantine("messages", "all", rejected)
 
 
 def batch_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match tile files as they appear in a folder, without any queue."""
-    deployment = new_deployment(spark, "landed")
-    tiles.compare_landed(_tile_stream(spark, data_dir), deployment, _reader(spark, data_dir), CATCH_UP).awaitTermination()
+    deployment, landing = new_deployment(spark, "landed"), _tile_stream(spark, data_dir)
+    tiles.compare_landed(landing, deployment, _reader(spark, data_dir), CATCH_UP).awaitTermination()
     return tiles.results_per_file(spark, deployment)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROW_GROUP_ROWS = 100_000
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": str(ROW_GROUP_ROWS)}
 
+_connected: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+
 
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for a pattern."""
@@ -37,7 +39,10 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(?:(\w+):)?(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
     if scheme in (None, "file"):
         return arrow_fs.LocalFileSystem(), path
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+    if store not in _connected:
+        _connected[store] = arrow_fs.FileSystem.from_uri(store)
+    filesystem, root = _connected[store]
     return filesystem, root.rstrip("/") + path
 
 

@@ -17,9 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from geoherald.session import shuffle_partitions
 from geoherald.sources import folders
 
 _ROW_GROUP_BYTES = 128 << 20
+_STORES_WITHOUT_FOLDERS = ("s3", "gcs")
 
 
 def _numbered_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -41,21 +43,43 @@ def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str,
             yield value, rest.slice(start, end - start)
 
 
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into full row groups, or smaller ones where rows are very wide."""
+    held, held_bytes, current = [], 0, 0
+    for number, batch in _numbered_slices(batches, folders.ROW_GROUP_ROWS):
+        if number != current or held_bytes > _ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, held_bytes, current = [], 0, number
+        held.append(batch)
+        held_bytes += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     filesystem, folder = folders.arrow_location(folder)
     filesystem.create_dir(folder)
     draft = f"{folder}/.{name}-{uuid4().hex}"
     with pq.ParquetWriter(draft, schema, filesystem, compression="zstd") as writer:
-        for _, row_group in groupby(_numbered_slices(batches, folders.ROW_GROUP_ROWS), itemgetter(0)):
-            held = []
-            for batch in chain(map(itemgetter(1), row_group), [None]):
-                if batch is None or sum(part.nbytes for part in held) > _ROW_GROUP_BYTES:
-                    writer.write_table(pa.Table.from_batches(held).cast(schema))
-                    held = []
-                held.append(batch)
+        for row_group in _row_groups(batches):
+            writer.write_table(row_group.cast(schema))
     filesystem.move(draft, f"{folder}/{name}")
 
 
+def _exists(uri: str) -> bool:
+    filesystem, path = folders.arrow_location(uri)
+    return filesystem.get_file_info(path).type != arrow_fs.FileType.NotFound
+
+
+def _move_folder(source_uri: str, target_uri: str) -> None:
+    (filesystem, source), (_, target) = folders.arrow_location(source_uri), folders.arrow_location(target_uri)
+    if filesystem.type_name in _STORES_WITHOUT_FOLDERS:
+        for file in filesystem.get_file_info(arrow_fs.FileSelector(source)):
+            filesystem.move(file.path, f"{target}/{file.base_name}")
+    else:
+        filesystem.move(source, target)
+
+
 def _run_tasks(rows: DataFrame, task) -> None:
     def without_output(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task(batches, f"part-{TaskContext.get().partitionId():05d}")
@@ -89,16 +113,16 @@ def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
 
         def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
             for name, pieces in groupby(_runs(batches, key), itemgetter(0)):
-                _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
+                if not _exists(f"{folder}/{name}"):
+                    _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
 
         def reveal(batches: Iterator[pa.RecordBatch], part: str) -> None:
-            (filesystem, source), (_, target) = folders.arrow_location(staged), folders.arrow_location(folder)
             for name in chain.from_iterable(batch[key].to_pylist() for batch in batches):
-                written, published = filesystem.get_file_info([f"{source}/{name}", f"{target}/{name}"])
-                if published.type == arrow_fs.FileType.NotFound:
-                    if written.type == arrow_fs.FileType.NotFound:
-                        _write_file(f"{staged}/{name}", f"{part}.parquet", schema, [])
-                    filesystem.move(written.path, published.path)
+                source, target = f"{staged}/{name}", f"{folder}/{name}"
+                if not _exists(source) and not _exists(target):
+                    _write_file(source, f"{part}.parquet", schema, [])
+                if _exists(source):
+                    _move_folder(source, target)
 
         _run_tasks(rows.hint("rebalance", key).sortWithinPartitions(key), write)
-        _run_tasks(keys, reveal)
+        _run_tasks(keys.repartition(shuffle_partitions(spark), key), reveal)

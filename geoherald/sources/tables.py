@@ -146,7 +146,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _file_stream(spark: SparkSession, path: str, file_format: str, schema: Schema, files_per_batch: int | None) -> DataFrame:
+def _file_stream(
+    spark: SparkSession, path: str, file_format: str, schema: Schema, files_per_batch: int | None
+) -> DataFrame:
     # By default Spark skips a file that is a week older than the newest, but late files must count.
     reader = spark.readStream.format(file_format).schema(ddl(schema)).option("maxFileAge", "36500d")
     if files_per_batch:

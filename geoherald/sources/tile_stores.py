@@ -29,6 +29,10 @@ class Fetched:
     files: DataFrame
     tiles: DataFrame
 
+    @property
+    def usable_files(self) -> DataFrame:
+        return self.files.where("fault IS NULL")
+
     def tiles_of(self, paths: DataFrame) -> DataFrame:
         return look_up(self.tiles, paths.select("source_file").distinct(), "source_file", "left_semi")
 
@@ -123,7 +127,8 @@ class TileFiles:
                         columns = [*rows.select(list(FEATURES)), pa.repeat(path, len(rows)), pa.nulls(len(rows))]
                         yield pa.record_batch(columns, rows_schema.names).cast(rows_schema)
                 except (OSError, pa.ArrowException) as error:
-                    yield pa.RecordBatch.from_pylist([{"source_file": path, "read_error": _one_line(error)}], rows_schema)
+                    report = {"source_file": path, "read_error": _one_line(error)}
+                    yield pa.RecordBatch.from_pylist([report], rows_schema)
 
         tasks = shuffle_partitions(spark)
         wanted = paths.select("source_file").distinct().repartition(tasks, "source_file")

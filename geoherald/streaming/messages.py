@@ -60,7 +60,8 @@ def compare_announced(
 
     def match(arrivals: DataFrame, batch_key: str) -> None:
         numbered = with_position(arrivals.select("message_id").distinct(), ["message_id"], "place")
-        batches = numbered.selectExpr("message_id", f"concat('{batch_key}-', place DIV {pace.max_messages}) AS batch_key")
+        own_key = f"concat('{batch_key}-', place DIV {pace.max_messages}) AS batch_key"
+        batches = numbered.selectExpr("message_id", own_key)
         fetched = store.fetch(arrivals)
         namings = materialize(look_up(look_up(arrivals, batches, "message_id"), fetched.files, "source_file"))
         outcomes = notices.split_outcomes(namings)
@@ -114,7 +115,9 @@ class DeliveryCounter:
     def __init__(self, spark: SparkSession, deployment: Deployment, max_attempts: int = MAX_ATTEMPTS):
         self._deployment, self._max_attempts = deployment, max_attempts
         self._tallies = MergedTable(spark, deployment.path("delivery_counts"), self._TALLY, self._add_tallies)
-        self._dead_letters = MergedTable(spark, deployment.path("dead_letters", "messages"), self._DEAD_LETTER, self._newest)
+        self._dead_letters = MergedTable(
+            spark, deployment.path("dead_letters", "messages"), self._DEAD_LETTER, self._newest
+        )
 
     def _add_tallies(self, tallies: DataFrame, *per: str) -> DataFrame:
         return tallies.groupBy("message_id", *per).agg(
@@ -131,8 +134,8 @@ class DeliveryCounter:
     def _handle(self, deliveries: DataFrame, batch_key: str) -> None:
         # Tallying per input partition first keeps a message with a flood of deliveries from filling one task.
         in_order = Window.partitionBy("message_id", "share").orderBy("received_at")
-        ranked = deliveries.withColumn("share", F.spark_partition_id()).withColumn("place", F.row_number().over(in_order))
-        single = ranked.selectExpr(
+        shared_out = deliveries.withColumn("share", F.spark_partition_id())
+        single = shared_out.withColumn("place", F.row_number().over(in_order)).selectExpr(
             "message_id",
             "share",
             "1L AS deliveries",

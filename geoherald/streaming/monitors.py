@@ -80,18 +80,25 @@ class OverdueUploads:
         def handle(answers: DataFrame, batch_key: str) -> None:
             self._table.merge(batch_key, answers)
 
-        deadline = F.expr(f"INTERVAL {self._deadline} SECONDS")
         submitted = uploads.where(self._deployment.is_submitted()).select(*self._UPLOAD)
-        named = notices.named_files(notices.status_table(raw_notices)).selectExpr("source_file AS object_path", "sent_at", "status")
-        # A timely notice lies in its upload's period or the next, so a busy path is split by period.
-        sent_in = times.floor_to("sent_at", self._deadline)
-        timely = (
+        unanswered = submitted.selectExpr("*", "false AS is_answered", "0 AS failed_notices")
+        timely = self._timely_notices(submitted, notices.status_table(raw_notices))
+        answers = timely.selectExpr(*self._UPLOAD, "status = 'succeeded'", "int(status = 'failed')")
+        return start(unanswered.union(answers), self._deployment, "overdue", handle, pace)
+
+    def _timely_notices(self, submitted: DataFrame, status: DataFrame) -> DataFrame:
+        """A timely notice lies in its upload's period or the next, so a busy path is split by period."""
+        deadline, sent_in = F.expr(f"INTERVAL {self._deadline} SECONDS"), times.floor_to("sent_at", self._deadline)
+        named = (
+            notices.named_files(status)
+            .selectExpr("source_file AS object_path", "sent_at", "status")
+            .withColumn("period", F.explode(F.array(sent_in, sent_in - deadline)))
+        )
+        return (
             submitted.withColumn("period", times.floor_to("uploaded_at", self._deadline))
-            .join(named.withColumn("period", F.explode(F.array(sent_in, sent_in - deadline))), ["object_path", "period"])
+            .join(named, ["object_path", "period"])
             .where(F.col("sent_at").between(F.col("uploaded_at"), F.col("uploaded_at") + deadline))
-            .selectExpr(*self._UPLOAD, "status = 'succeeded' AS is_answered", "int(status = 'failed') AS failed_notices")
         )
-        return start(timely.union(submitted.selectExpr("*", "false", "0")), self._deployment, "overdue", handle, pace)
 
     def read(self) -> DataFrame:
         return self._table.read().where("NOT is_answered").drop("is_answered")

@@ -40,7 +40,8 @@ def start(
         with scratch_space(spark):
             handle(materialize(batch, reader=spark), f"{name}-{stream_id[:8]}-{number:08d}")
 
-    trigger = {"availableNow": True} if pace.until_idle else {"processingTime": f"{int(pace.seconds * 1000)} milliseconds"}
+    interval = f"{int(pace.seconds * 1000)} milliseconds"
+    trigger = {"availableNow": True} if pace.until_idle else {"processingTime": interval}
     return (
         stream.writeStream.foreachBatch(run)
         .outputMode(output_mode)

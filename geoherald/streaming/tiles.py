@@ -34,7 +34,7 @@ def watch_landing_folder(spark: SparkSession, deployment: Deployment, pace: Pace
     def handle(landed: DataFrame, batch_key: str) -> None:
         with outbox.reporting_failure(batch_key, landed):
             fetched = TileFiles(deployment).fetch(landed)
-            usable = fetched.files.where("fault IS NULL")
+            usable = fetched.usable_files
             if not usable.isEmpty():
                 result = matching.tiles_per_aoi(load_subscriptions(spark, deployment), fetched.tiles_of(usable))
                 outbox.write_result(batch_key, result)
@@ -80,19 +80,25 @@ def results_per_file(spark: SparkSession, deployment: Deployment) -> DataFrame:
 
 
 def versioned_matches(spark: SparkSession, deployment: Deployment) -> AppendLog:
-    return AppendLog(spark, deployment.path("versioned_matches"), _PAIR | {"source_file": "string", "change_id": "bigint"})
+    schema = _PAIR | {"source_file": "string", "change_id": "bigint"}
+    return AppendLog(spark, deployment.path("versioned_matches"), schema)
 
 
 def compare_as_of_landing(
-    tiles: DataFrame, deployment: Deployment, read_subscriptions: TableReader, read_changes: TableReader, pace: Pace = Pace()
+    tiles: DataFrame,
+    deployment: Deployment,
+    read_subscriptions: TableReader,
+    read_changes: TableReader,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append to :func:`versioned_matches` what each tile matches among the areas in force when it landed."""
 
     def handle(batch: DataFrame, batch_key: str) -> None:
         history = subscription_changes.subscription_history(read_subscriptions(), read_changes())
         first, last = (batch.select(bound("landed_at")).scalar() for bound in (F.min, F.max))
-        is_relevant = (F.isnull("valid_from") | (F.col("valid_from") <= last)) & (F.isnull("valid_to") | (F.col("valid_to") > first))
-        matches = subscription_changes.match_as_of_landing(materialize(history.where(is_relevant)), batch)
+        has_begun = F.isnull("valid_from") | (F.col("valid_from") <= last)
+        has_not_ended = F.isnull("valid_to") | (F.col("valid_to") > first)
+        matches = subscription_changes.match_as_of_landing(materialize(history.where(has_begun & has_not_ended)), batch)
         versioned_matches(tiles.sparkSession, deployment).append(batch_key, matches)
 
     return start(tiles, deployment, "versioned", handle, pace)
@@ -146,7 +152,9 @@ class DailyDigests:
     def follow(self, tiles: DataFrame, read_subscriptions: TableReader, pace: Pace = Pace()) -> StreamingQuery:
         def handle(batch: DataFrame, batch_key: str) -> None:
             pairs = matching.match_pairs(read_subscriptions(), batch, "landed_at")
-            rows = pairs.selectExpr("*", "date(landed_at) AS landed_date", "1 AS pair_count", "landed_at AS last_landed_at")
+            rows = pairs.selectExpr(
+                "*", "date(landed_at) AS landed_date", "1 AS pair_count", "landed_at AS last_landed_at"
+            )
             self._table.merge(batch_key, rows)
 
         return start(tiles.select(*tables.FEATURES, "landed_at"), self._deployment, "digests", handle, pace)

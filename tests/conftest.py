@@ -20,8 +20,12 @@ _AS_ON_LARGE_INPUT = {
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", action="append", help="'awkward', 'empty' or a folder in TEST_DATA_DIR; may be repeated")
-    parser.addoption("--no-broadcast", action="store_true", help="run every join as on large input: shuffled and salted")
+    parser.addoption(
+        "--tables", action="append", help="'awkward', 'empty' or a folder in TEST_DATA_DIR; may be repeated"
+    )
+    parser.addoption(
+        "--no-broadcast", action="store_true", help="run every join as on large input: shuffled and salted"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -61,7 +65,9 @@ def tables(request, tmp_path_factory):
 @pytest.fixture
 def table(spark):
     """Make a DataFrame of tuples with the named table's schema."""
-    return lambda name, rows: spark.createDataFrame(samples.as_arrow(name, rows)).to(StructType.fromDDL(ddl(SCHEMAS[name])))
+    return lambda name, rows: spark.createDataFrame(samples.as_arrow(name, rows)).to(
+        StructType.fromDDL(ddl(SCHEMAS[name]))
+    )
 
 
 @pytest.fixture

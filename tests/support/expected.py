@@ -14,7 +14,9 @@ MILLISECOND = timedelta(milliseconds=1)
 
 
 def _both_tables(t):
-    return [("tiles", row, row.source_file) for row in t.tiles] + [("subscriptions", row, None) for row in t.subscriptions]
+    return (
+        [("tiles", row, row.source_file) for row in t.tiles] + [("subscriptions", row, None) for row in t.subscriptions]
+    )
 
 
 def _box_fault(row):
@@ -83,7 +85,9 @@ def territory_tile_counts(t):
     placed = [(territory.key, tile) for territory, tile in match(t.territories, t.tiles)]
     inside = {id(tile) for _, tile in placed}
     placed += [(None, tile) for tile in t.tiles if id(tile) not in inside]
-    groups = grouped(placed, lambda item: (item[0], item[1].key.partition("_")[2] if "_" in (item[1].key or "") else None))
+    groups = grouped(
+        placed, lambda item: (item[0], item[1].key.partition("_")[2] if "_" in (item[1].key or "") else None)
+    )
     for key, group in groups.items():
         yield *key, len(group), len({tile.source_file for _, tile in group}), max(tile.landed_at for _, tile in group)
 
@@ -134,7 +138,9 @@ def subscription_groups(t):
 def impact_messages(entries, limit):
     """Sorted (aoi, tile) entries as the lists that halving leaves."""
     if len(entries) > 1 and entry_bytes(entries) > limit:
-        return impact_messages(entries[: len(entries) // 2], limit) + impact_messages(entries[len(entries) // 2 :], limit)
+        return (
+            impact_messages(entries[: len(entries) // 2], limit) + impact_messages(entries[len(entries) // 2 :], limit)
+        )
     return [entries] if entries else []
 
 
@@ -143,7 +149,9 @@ def entry_bytes(entries):
 
 
 def split_impact_notices(t):
-    entries = sorted({(aoi.key, tile.key) for aoi, tile in t.pairs}, key=lambda keys: [(k is not None, k) for k in keys])
+    entries = sorted(
+        {(aoi.key, tile.key) for aoi, tile in t.pairs}, key=lambda keys: [(k is not None, k) for k in keys]
+    )
     return [(no, len(part), entry_bytes(part), *part[0]) for no, part in enumerate(impact_messages(entries, 262_144))]
 
 
@@ -257,7 +265,9 @@ def subscriber_notice_delay(t):
     delays = {}
     for file, tiles in t.files.items():
         landed = max(tile.landed_at for tile in tiles)
-        delays[file] = min(((sent - landed) // MILLISECOND for sent in t.success_times[file] if sent >= landed), default=None)
+        delays[file] = min(
+            ((sent - landed) // MILLISECOND for sent in t.success_times[file] if sent >= landed), default=None
+        )
     for key, pairs in grouped(t.pairs, lambda pair: pair[0].key).items():
         waits = [delays[file] for file in {tile.source_file for _, tile in pairs}]
         yield key, len(waits), waits.count(None), nulls_first(waits)[-1]
@@ -278,7 +288,9 @@ def merge_match_ledger(t):
 
 
 def upsert_tile_catalog(t):
-    for key, tiles in grouped((tile for tile in t.tiles if tile.key is not None and tile.shape.ok), lambda row: row.key).items():
+    for key, tiles in grouped(
+        (tile for tile in t.tiles if tile.key is not None and tile.shape.ok), lambda row: row.key
+    ).items():
         landings = sorted((tile.landed_at, tile.source_file, tile.geometry) for tile in tiles)
         yield key, *reversed(landings[-1]), landings[0][0], len({tile.source_file for tile in tiles})
 
@@ -308,4 +320,6 @@ def stream_first_matches(t):
 
 def stream_aoi_digests(t):
     for key, pairs in grouped(t.pairs, lambda pair: (pair[0].key, pair[1].landed_at.date())).items():
-        yield *key, len(pairs), sorted({tile.key for _, tile in pairs} - {None}), max(tile.landed_at for _, tile in pairs)
+        yield *key, len(pairs), sorted({tile.key for _, tile in pairs} - {None}), max(
+            tile.landed_at for _, tile in pairs
+        )

@@ -183,7 +183,9 @@ def covered_area(region, tiles):
     """The exact area of a union of geometries, and of its part within any of the tiles."""
     edges = [edge for geometry in (*region, *tiles) for edge in geometry.edges]
     total = covered = 0
-    for left, right in pairwise(_scan_lines(edges, min(g.envelope[0] for g in region), max(g.envelope[2] for g in region))):
+    for left, right in pairwise(
+        _scan_lines(edges, min(g.envelope[0] for g in region), max(g.envelope[2] for g in region))
+    ):
         x = (left + right) / 2
         for low, high in pairwise(_heights(edges, x)):
             if any(geometry.holds((x, (low + high) / 2)) for geometry in region):

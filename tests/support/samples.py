@@ -19,7 +19,9 @@ LANDING = f"s3://{BUCKET}/{PREFIX}/compare/"
 START = datetime(2025, 3, 1)
 
 _TIME, _TEXT, _BOX = pa.timestamp("us"), pa.string(), ("xmin", "ymin", "xmax", "ymax")
-_FEATURES = {"pk_and_model": _TEXT, "geometry": pa.binary(), "geometry_bbox": pa.struct(dict.fromkeys(_BOX, pa.float32()))}
+_FEATURES = {
+    "pk_and_model": _TEXT, "geometry": pa.binary(), "geometry_bbox": pa.struct(dict.fromkeys(_BOX, pa.float32()))
+}
 SCHEMAS = {
     "tiles": _FEATURES | {"source_file": _TEXT, "landed_at": _TIME},
     "subscriptions": _FEATURES,
@@ -29,7 +31,12 @@ SCHEMAS = {
     "uploads": {"upload_id": pa.int64(), "object_path": _TEXT, "size_bytes": pa.int64()}
     | {"etag": _TEXT, "uploader": _TEXT, "uploaded_at": _TIME},
     "queue_messages": {"receipt_handle": _TEXT, "message_id": _TEXT, "batch_id": pa.int64(), "batch_pos": pa.int32()}
-    | {"body": _TEXT, "attributes": pa.struct({"sent_timestamp": _TEXT}), "event_source_arn": _TEXT, "received_at": _TIME},
+    | {
+        "body": _TEXT,
+        "attributes": pa.struct({"sent_timestamp": _TEXT}),
+        "event_source_arn": _TEXT,
+        "received_at": _TIME,
+    },
     "notices": {"message_id": _TEXT, "body": _TEXT, "sent_at": _TIME},
     "invocations": {"run_id": pa.int64(), "function_name": _TEXT, "started_at": _TIME, "memory_limit_mb": pa.int32()}
     | {"cold_start": pa.bool_(), "message_count": pa.int32(), "input_bytes": pa.int64()}
@@ -73,7 +80,9 @@ def at(seconds=0, days=0):
 
 def as_arrow(table, rows):
     """Tuples as an Arrow table with the named table's schema."""
-    return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(SCHEMAS[table].items())})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(SCHEMAS[table].items())}
+    )
 
 
 def write(path, table, rows, **options):
@@ -100,7 +109,9 @@ MALFORMED = {
     + [announcement("a") + tail for tail in (" x", "}", ',"more":{}', announcement("b"))]
     + ["{'Message': '{}'}"],
     "bad_message": ["{}", '{"message": "{}"}', '{"Message": {"Records": []}}', '{"Message": "{} {}"}', envelope([1])],
-    "no_records": [envelope(event) for event in ({}, {"Records": "none"}, {"Records": record("a")}, {"Event": "s3:testevent"})],
+    "no_records": [
+        envelope(event) for event in ({}, {"Records": "none"}, {"Records": record("a")}, {"Event": "s3:testevent"})
+    ],
     "bad_record": [
         envelope({"Records": [record("a"), bad]})
         for bad in (None, 1, "text", {}, {"s3": {"bucket": {"name": BUCKET}, "object": {"key": 7}}})
@@ -118,7 +129,9 @@ def upload(upload_id, name, uploaded_at=START, uploader="crew", size=10):
 
 def notice_body(status, files, **values):
     values |= {"status": status, "source_files": files if isinstance(files, str) else json.dumps(files)}
-    return json.dumps({"MessageAttributes": {name: {"Type": "String", "Value": value} for name, value in values.items()}})
+    return json.dumps(
+        {"MessageAttributes": {name: {"Type": "String", "Value": value} for name, value in values.items()}}
+    )
 
 
 def wobbly_ring(x, y, radius, points):
@@ -130,7 +143,9 @@ def _awkward_feature(rng, key, size, spread):
     shape = shapes.random_shape(rng, rng.randint(-spread, spread), rng.randint(-spread, spread), size, step=0.25)
     xmin, ymin, xmax, ymax = box = shapes.envelope(shape)
     faulty = [None, (xmin, None, xmax, ymax), (xmin, ymin, NAN, ymax), (xmax + 0.25, ymin, xmin, ymax)]
-    faulty += [(xmin, ymin, xmin, ymin), (xmin + 9, ymin, xmax + 9, ymax), (-INF, ymin, INF, ymax), (-180, -90, 180, 90)]
+    faulty += [
+        (xmin, ymin, xmin, ymin), (xmin + 9, ymin, xmax + 9, ymax), (-INF, ymin, INF, ymax), (-180, -90, 180, 90)
+    ]
     return (
         rng.choice([None, "", " 1_a", "1_A", "é_a", "\U0001f5fa_b", "～_b", "plain"]) if rng.random() < 0.1 else key,
         rng.choice([None, *EMPTY]) if rng.random() < 0.05 else shapes.random_encoding(rng, shape),
@@ -143,7 +158,9 @@ def _feature_tables(rng, names):
     for number, name in enumerate(names[:-3]):
         for _ in range(rng.randint(1, 14)):
             landed_at = at(rng.choice((0, 0, 0, 60)), days=number % 25)
-            tiles.append((*_awkward_feature(rng, f"{rng.randint(0, 300)}_{rng.choice('ab')}", 4, 28), LANDING + name, landed_at))
+            tiles.append(
+                (*_awkward_feature(rng, f"{rng.randint(0, 300)}_{rng.choice('ab')}", 4, 28), LANDING + name, landed_at)
+            )
     tiles += [(f"bad_{i}", value, (0, 0, 1, 1), LANDING + names[i % 3], at()) for i, value in enumerate(UNREADABLE)]
     tiles += [(f"copy_{i}", *row[1:]) for i, row in enumerate(rng.sample(tiles, 20))] + rng.sample(tiles, 20)
     twin = shapes.encode(shapes.rectangle(70, 70, 71, 71))
@@ -152,13 +169,17 @@ def _feature_tables(rng, names):
     subscriptions = [_awkward_feature(rng, f"{rng.randint(0, 60)}_aoi", 10, 44) for _ in range(70)]
     subscriptions += rng.sample(subscriptions, 8) + [("broken", UNREADABLE[2], (-5, -5, 5, 5))]
     subscriptions += [shapes.feature("detailed", shapes.polygon(wobbly_ring(5, 5, 1.5, 90)))]
-    subscriptions += [shapes.feature("far", shapes.line("150 -80, 151 -79")), shapes.feature("flat", shapes.polygon("0 0, 1 3, 2 6"))]
+    subscriptions += [
+        shapes.feature("far", shapes.line("150 -80, 151 -79")), shapes.feature("flat", shapes.polygon("0 0, 1 3, 2 6"))
+    ]
 
     changes = []
     for change_id in range(50):
         kind = rng.choice(("put", "put", "put", "delete", "PUT"))
         _, *shape = _awkward_feature(rng, None, 10, 30) if kind != "delete" else (None,) * 3
-        changes.append((change_id, kind, f"{rng.randint(50, 70)}_aoi", *shape, at(rng.choice((0, 60)), rng.randint(0, 6) * 4)))
+        changes.append(
+            (change_id, kind, f"{rng.randint(50, 70)}_aoi", *shape, at(rng.choice((0, 60)), rng.randint(0, 6) * 4))
+        )
     regions = [shapes.polygon(wobbly_ring(-3, 0, 4, 300), wobbly_ring(-3, 0, 2, 40)), shapes.rectangle(0, -6, 6, 0)]
     regions.append(shapes.multi(shapes.rectangle(0, 0, 6, 6), shapes.rectangle(-3.5, -0.5, -2.5, 0.5)))
     return {
@@ -173,8 +194,12 @@ def _feature_tables(rng, names):
 def _queue(rng, names):
     def some_record():
         name = rng.choice([*names, "never uploaded", "100%", "%FF", "%+1"])
-        event = rng.choice(["ObjectCreated:Put"] * 6 + ["ObjectRemoved:Delete", "LifecycleExpiration:Delete", "Tag", None])
-        details = {"sequencer": rng.choice(["0A", "a", "9F", "100", "00FF", "0", "xyz", "1\n"]), "size": 5, "eTag": "tag"}
+        event = rng.choice(
+            ["ObjectCreated:Put"] * 6 + ["ObjectRemoved:Delete", "LifecycleExpiration:Delete", "Tag", None]
+        )
+        details = {
+            "sequencer": rng.choice(["0A", "a", "9F", "100", "00FF", "0", "xyz", "1\n"]), "size": 5, "eTag": "tag"
+        }
         spelling = name if "%" in name else quote_plus(name)
         folder = rng.choice([f"{PREFIX}/compare/"] * 9 + [f"{PREFIX}/subs/"])
         return record(spelling, event, folder, **{key: value for key, value in details.items() if rng.random() < 0.8})
@@ -184,7 +209,9 @@ def _queue(rng, names):
     bodies += [f" {announcement(names[6])}\n", announcement(*[names[7]] * 150)]
     deliveries = [(f"m{i}", body) for i, body in enumerate(bodies) for _ in range(rng.choice([1] * 8 + [2]))]
     stuck = [announcement(quote_plus(names[10]), names[0], "gone", names[-1]), "ping", TEST_BODY]
-    deliveries += [(f"stuck{i}", body) for i, body in enumerate(stuck) for _ in range(10 + i)] + [("nearly", "ping")] * 9
+    deliveries += (
+        [(f"stuck{i}", body) for i, body in enumerate(stuck) for _ in range(10 + i)] + [("nearly", "ping")] * 9
+    )
     rng.shuffle(deliveries)
     rows, batch_id, batch_pos = [], 0, 0
     for message_id, body in deliveries:
@@ -200,12 +227,21 @@ def _notices(rng, names):
     for _ in range(90):
         files = [LANDING + name for name in rng.choices(names[2:-2], k=rng.choice((0, 1, 1, 2, 4)))]
         status = rng.choice(("succeeded", "failed"))
-        values = {"s3_output_path": f"out/{rng.randint(0, 9)}"} if status == "succeeded" else {"error": rng.choice(errors)}
+        values = (
+            {"s3_output_path": f"out/{rng.randint(0, 9)}"} if status == "succeeded" else {"error": rng.choice(errors)}
+        )
         bodies.append(notice_body(status, files, **(values if rng.random() < 0.8 else {})))
-    bodies += [notice_body("failed", [LANDING + names[0]] * 2 + ["elsewhere"] * (i > 0), error=f"E{i}") for i in range(10)]
-    bodies += [notice_body("failed", files) for files in ('["a", 1]', '["a", null]', '"a"', '["a"] x', "[", '{"a": "b"}')]
+    bodies += [
+        notice_body("failed", [LANDING + names[0]] * 2 + ["elsewhere"] * (i > 0), error=f"E{i}") for i in range(10)
+    ]
+    bodies += [
+        notice_body("failed", files) for files in ('["a", 1]', '["a", null]', '"a"', '["a"] x', "[", '{"a": "b"}')
+    ]
     bodies += [notice_body("Failed", []), notice_body("failed", []) + "}", "{}", "ping"]
-    rows = [(f"n{i}", body, at(rng.choice((0, 1, 300, 300.000001, 600)), rng.choice((0, 0, 20)))) for i, body in enumerate(bodies)]
+    rows = [
+        (f"n{i}", body, at(rng.choice((0, 1, 300, 300.000001, 600)), rng.choice((0, 0, 20))))
+        for i, body in enumerate(bodies)
+    ]
     return rows + rng.sample(rows, 10)
 
 
@@ -234,7 +270,14 @@ def write_awkward_tables(folder, seed=1):
         for name in names[:8] + names[9:] + names[4:8]
         for details in [(rng.choice(("crew", "Crew", None)), rng.choice((None, 7)))]
     ]
-    elsewhere = [f"s3://{BUCKET}/{PREFIX}/intersects/old", f"s3://{BUCKET}/Demo/compare/a", "s3://b", "s3://b/c", "b/c/", "s3://b//d/"]
+    elsewhere = [
+        f"s3://{BUCKET}/{PREFIX}/intersects/old",
+        f"s3://{BUCKET}/Demo/compare/a",
+        "s3://b",
+        "s3://b/c",
+        "b/c/",
+        "s3://b//d/",
+    ]
     uploads += [(next(ids), path, 1, "tag", "crew", at()) for path in elsewhere]
     tables = _feature_tables(rng, names) | {"uploads": uploads, "queue_messages": _queue(rng, names)}
     for name, rows in (tables | {"notices": _notices(rng, names), "invocations": _runs(rng)}).items():

@@ -67,7 +67,9 @@ def feature(key, shape, *rest):
 
 def random_encoding(rng, shape):
     extended = rng.random() < 0.3
-    flags = {"z": rng.random() < 0.2, "m": rng.random() < 0.2, "srid": 4326 if extended and rng.random() < 0.5 else None}
+    flags = {
+        "z": rng.random() < 0.2, "m": rng.random() < 0.2, "srid": 4326 if extended and rng.random() < 0.5 else None
+    }
     return encode(shape, rng.choice("<<<>"), extended=extended, **flags)
 
 

@@ -65,7 +65,9 @@ def _arrivals(body):
         return None
     if not isinstance(records, list) or not all(isinstance(text, str) for place in places for text in place):
         return None
-    created = [place for place, record in zip(places, records) if str(record.get("eventName")).startswith("ObjectCreated:")]
+    created = [
+        place for place, record in zip(places, records) if str(record.get("eventName")).startswith("ObjectCreated:")
+    ]
     return [(bucket, key) for bucket, key in created if key.startswith(f"{PREFIX}/compare/")]
 
 
@@ -108,7 +110,9 @@ class Tables:
 
     @cached_property
     def submitted(self):
-        return grouped((row for row in self.uploads if row.object_path.startswith(LANDING)), lambda row: row.object_path)
+        return grouped(
+            (row for row in self.uploads if row.object_path.startswith(LANDING)), lambda row: row.object_path
+        )
 
     @cached_property
     def batches(self):

@@ -89,11 +89,17 @@ def test_simplified_outlines_stay_within_the_tolerance(spark, tables):
         stretches = list(pairwise([*places, len(path) - 1]))
         if (kept[0], kept[-1]) != (path[0], path[-1]) or places[-1] >= len(path):
             return False
-        return all(plane.point_to_edges(np.array(path[a : b + 1]).T, (*path[a], *path[b])).max() <= 0.001 for a, b in stretches)
+        return all(
+            plane.point_to_edges(np.array(path[a : b + 1]).T, (*path[a], *path[b])).max() <= 0.001 for a, b in stretches
+        )
 
-    originals = grouped((row for row in tables.subscriptions if row.shape.ok), lambda row: (row.key, len(row.shape.vertices)))
+    originals = grouped(
+        (row for row in tables.subscriptions if row.shape.ok), lambda row: (row.key, len(row.shape.vertices))
+    )
     result = features.simplify_subscriptions(spark, tables.folder)
-    assert_same_rows(result.select("pk_and_model", "vertices_before"), [key for key, rows in originals.items() for _ in rows])
+    assert_same_rows(
+        result.select("pk_and_model", "vertices_before"), [key for key, rows in originals.items() for _ in rows]
+    )
     for row in result.collect():
         thinned = plane.parse(bytes(row.geometry))
         assert thinned.ok and len(thinned.vertices) == row.vertices_after
@@ -102,7 +108,9 @@ def test_simplified_outlines_stay_within_the_tolerance(spark, tables):
             for shape in (original.shape for original in originals[row.pk_and_model, row.vertices_before])
             if shape.layout == thinned.layout and all(map(keeps_close, shape.paths, thinned.paths))
         )
-        needed = [max(plane.douglas_peucker_count(p, 0.001), 4 * (kind == POLYGON)) for kind, ps in source.parts for p in ps]
+        needed = [
+            max(plane.douglas_peucker_count(p, 0.001), 4 * (kind == POLYGON)) for kind, ps in source.parts for p in ps
+        ]
         assert row.vertices_after <= 1.25 * sum(needed)
 
 
@@ -122,16 +130,22 @@ def test_predicted_durations_beat_the_median_on_later_runs(spark, tables):
 def test_memory_risks_rank_later_runs_well(spark, tables):
     result = planning.predict_out_of_memory(spark, tables.folder)
     assert_same_rows(result.drop("risk"), [(run.run_id, run.out_of_memory) for run in later_runs(tables).values()])
-    risks = {label: np.array([row.risk for row in rows]) for label, rows in grouped(result.collect(), lambda r: r[1]).items()}
+    risks = {
+        label: np.array([row.risk for row in rows]) for label, rows in grouped(result.collect(), lambda r: r[1]).items()
+    }
     assert all(((0 <= values) & (values <= 1)).all() for values in risks.values())
     if min(len(risks.get(label, ())) for label in (True, False)) >= 10:
         assert (np.sign(risks[True][:, None] - risks[False]).mean() + 1) / 2 >= 0.9
 
 
 def test_demand_centres_are_nearest_and_beat_a_grid(spark, tables):
-    corners = {key: np.array([v for shape in own for v in shape.vertices]) for key, own in usable_shapes(tables).items()}
+    corners = {
+        key: np.array([v for shape in own for v in shape.vertices]) for key, own in usable_shapes(tables).items()
+    }
     result = planning.cluster_subscription_demand(spark, tables.folder)
-    assert_same_rows(result.select("aoi_key", "x", "y"), [(key, *(v.min(0) + v.max(0)) / 2) for key, v in corners.items()])
+    assert_same_rows(
+        result.select("aoi_key", "x", "y"), [(key, *(v.min(0) + v.max(0)) / 2) for key, v in corners.items()]
+    )
     if rows := result.collect():
         clusters = {(row.cluster_id, row.centre_x, row.centre_y) for row in rows}
         assert len(clusters) == len({row.cluster_id for row in rows} & set(range(16)))
@@ -139,12 +153,16 @@ def test_demand_centres_are_nearest_and_beat_a_grid(spark, tables):
         own = ((points - [(row.centre_x, row.centre_y) for row in rows]) ** 2).sum(1)
         assert own == pytest.approx(((points[:, None] - centres) ** 2).sum(2).min(1))
         cells = np.minimum((points - points.min(0)) / np.ptp(points, axis=0) * 4, 3).astype(int) @ (1, 4)
-        assert own.sum() <= sum(points[cells == cell].var(0).sum() * (cells == cell).sum() for cell in set(cells)) + 1e-9
+        assert own.sum() <= sum(
+            points[cells == cell].var(0).sum() * (cells == cell).sum() for cell in set(cells)
+        ) + 1e-9
 
 
 def test_every_file_gets_a_score_and_few_are_unusual(spark, tables):
     result = planning.flag_unusual_files(spark, tables.folder)
-    assert_same_rows(result.select("source_file", "tile_rows"), [(file, len(rows)) for file, rows in tables.files.items()])
+    assert_same_rows(
+        result.select("source_file", "tile_rows"), [(file, len(rows)) for file, rows in tables.files.items()]
+    )
     rows = result.collect()
     assert all(row.is_unusual == bool(row.reasons) == (row.score >= 4) for row in rows)
     assert sum(row.is_unusual for row in rows) <= len(rows) / 5
@@ -156,7 +174,9 @@ def test_daily_reach_is_within_five_percent(spark, tables):
     assert_same_rows(result.select("landed_date", "pair_count"), [(day, len(pairs)) for day, pairs in days.items()])
     for row in result.collect():
         for side, estimate in enumerate((row.aoi_count, row.tile_count)):
-            assert estimate == pytest.approx(len({pair[side].key for pair in days[row.landed_date]} - {None}), rel=0.05, abs=2)
+            assert estimate == pytest.approx(
+                len({pair[side].key for pair in days[row.landed_date]} - {None}), rel=0.05, abs=2
+            )
 
 
 def test_extent_quantiles_have_the_right_rank(spark, tables):
@@ -165,10 +185,14 @@ def test_extent_quantiles_have_the_right_rank(spark, tables):
         for row in getattr(tables, name):
             xmin, ymin, xmax, ymax = box = np.array(row.box, float)
             if np.isfinite(box).all() and xmin <= xmax and ymin <= ymax:
-                for measure, value in {"width": xmax - xmin, "height": ymax - ymin, "bytes": len(row.geometry or b"")}.items():
+                for measure, value in {
+                    "width": xmax - xmin, "height": ymax - ymin, "bytes": len(row.geometry or b"")
+                }.items():
                     values.setdefault((name, measure), []).append(value)
     result = planning.approx_extent_quantiles(spark, tables.folder)
-    assert_same_rows(result.drop("estimate"), [(*key, p, len(own)) for key, own in values.items() for p in (50, 90, 99)])
+    assert_same_rows(
+        result.drop("estimate"), [(*key, p, len(own)) for key, own in values.items() for p in (50, 90, 99)]
+    )
     for row in result.collect():
         assert_near_rank(row.estimate, values[row.table_name, row.measure], row.percent / 100, 0.001)
 
@@ -178,7 +202,10 @@ def test_notice_latencies_have_the_right_rank(spark, tables):
     rows = planning.approx_notice_latency(spark, tables.folder).collect()
     assert sorted(row.upload_date for row in rows) == sorted(days)
     for row in rows:
-        waits = [[sent - u.uploaded_at for sent in tables.success_times[u.object_path] if sent >= u.uploaded_at] for u in days[row[0]]]
+        waits = [
+            [sent - u.uploaded_at for sent in tables.success_times[u.object_path] if sent >= u.uploaded_at]
+            for u in days[row[0]]
+        ]
         latencies = [min(own) // MILLISECOND for own in waits if own]
         assert (row.upload_count, row.answered_count) == (len(waits), len(latencies))
         for share, value in zip((0.5, 0.95, 0.99), row[3:]):
@@ -193,5 +220,7 @@ def test_match_volume_is_estimated_from_a_bounded_sample(spark, tables):
     size, allowed = len(tables.tiles), max(5000, len(tables.tiles) // 10)
     assert (row.tile_rows, row.subscription_rows) == (size, len(tables.subscriptions))
     assert row.sampled_rows <= allowed and row.match_pairs <= row.box_pairs
-    for estimate, pairs in ((row.box_pairs, list(box_pairs(tables.subscriptions, tables.tiles))), (row.match_pairs, tables.pairs)):
+    for estimate, pairs in (
+        (row.box_pairs, list(box_pairs(tables.subscriptions, tables.tiles))), (row.match_pairs, tables.pairs)
+    ):
         assert estimate == pytest.approx(len(pairs), rel=0.05 if size > allowed else 0)

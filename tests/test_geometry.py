@@ -55,7 +55,10 @@ def outcomes(test, pairs):
 
 
 def random_pairs(rng, count, step):
-    return [[shapes.random_encoding(rng, shapes.random_shape(rng, size=size, step=step)) for size in (5, 3)] for _ in range(count)]
+    return [
+        [shapes.random_encoding(rng, shapes.random_shape(rng, size=size, step=step)) for size in (5, 3)]
+        for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -72,13 +75,18 @@ def test_lattice_shapes_agree_with_exact_fractions(seed, step):
     pairs = random_pairs(random.Random(seed), 60, step)
     relations = [plane.relation(plane.parse(area), plane.parse(tile)) for area, tile in pairs]
     assert outcomes(predicates.relation, pairs) == relations
-    assert outcomes(predicates.intersects, pairs + [pair[::-1] for pair in pairs]) == [r is not None for r in relations] * 2
+    assert outcomes(predicates.intersects, pairs + [pair[::-1] for pair in pairs]) == [
+        r is not None for r in relations
+    ] * 2
 
 
 def test_detailed_outlines_agree_with_jts(spark):
     rng, reader = random.Random(3), spark._jvm.org.locationtech.jts.io.WKBReader()
     area = shapes.encode(polygon(samples.wobbly_ring(0, 0, 10, 5000), samples.wobbly_ring(0, 0, 4, 700)))
-    rings = [samples.wobbly_ring(rng.uniform(-12, 12), rng.uniform(-12, 12), rng.uniform(0.1, 5), rng.choice((4, 90))) for _ in range(120)]
+    rings = [
+        samples.wobbly_ring(rng.uniform(-12, 12), rng.uniform(-12, 12), rng.uniform(0.1, 5), rng.choice((4, 90)))
+        for _ in range(120)
+    ]
     tiles, outline = [shapes.encode(polygon(ring)) for ring in rings], reader.read(area)
     wanted = [
         "covered" if outline.covers(tile) else "overlapping" if outline.intersects(tile) else None

@@ -27,7 +27,9 @@ def test_compare_writes_result_and_quarantine_and_prints_the_notice(spark, tmp_p
     tiles = samples.write(tmp_path / "tiles [1]", "subscriptions", [feature("t", point(1, 1)), BROKEN])
     cli.main(["compare", "--subscriptions", areas, "--output", output, tiles, tiles])
     values = {name: a["StringValue"] for name, a in json.loads(capsys.readouterr().out)["MessageAttributes"].items()}
-    assert (values["status"], values["s3_output_path"], json.loads(values["source_files"])) == ("succeeded", output, [tiles] * 2)
+    assert (values["status"], values["s3_output_path"], json.loads(values["source_files"])) == (
+        "succeeded", output, [tiles] * 2
+    )
     assert stored(output) == [("west", ["t", "t"])]
     assert pq.read_table(f"{output}/_quarantine")["geometry"].to_pylist() == [BROKEN[1]] * 2
     with pytest.raises(FileExistsError):
@@ -42,8 +44,12 @@ def test_a_batch_without_matches_still_has_a_result(spark, tmp_path):
 
 def test_queue_batches_survive_a_stop_before_each_effect(outbox, table, monkeypatch):
     batches = [[announcement("west"), samples.TEST_BODY, announcement("east", "west")], [announcement("nothing")]]
-    batches += [[announcement("west", "broken")], [announcement("east"), "ping", announcement("west")], [samples.TEST_BODY]]
-    rows = [delivery("m", number, place, body) for number, bodies in enumerate(batches) for place, body in enumerate(bodies)]
+    batches += [
+        [announcement("west", "broken")], [announcement("east"), "ping", announcement("west")], [samples.TEST_BODY]
+    ]
+    rows = [
+        delivery("m", number, place, body) for number, bodies in enumerate(batches) for place, body in enumerate(bodies)
+    ]
     deployment = outbox.deployment
 
     def run():
@@ -75,22 +81,34 @@ def test_retry_stops_at_the_first_bad_message(outbox, table):
     messages = table("queue_messages", [delivery("m", 0, place, body) for place, body in enumerate(bodies)])
     for _ in range(2):
         queue.retry_by_message(outbox.deployment, messages, TileFiles(outbox.deployment), table("subscriptions", AREAS))
-    assert published(outbox) == [("failed", ["west", "gone", "east"], "MissingFile"), ("succeeded", ["west"], [("west", ["w"])])]
+    assert published(outbox) == [
+        ("failed", ["west", "gone", "east"], "MissingFile"), ("succeeded", ["west"], [("west", ["w"])])
+    ]
     assert acknowledged(outbox) == ["0-0", "0-1"]
 
 
 def test_redrive_recovers_encoded_keys_and_keeps_the_rest(outbox, tmp_path):
-    deployment, bodies = outbox.deployment, {"encoded": announcement("a+b%5B1%5D"), "lost": announcement("gone"), "junk": "ping"}
+    deployment, bodies = outbox.deployment, {
+        "encoded": announcement("a+b%5B1%5D"), "lost": announcement("gone"), "junk": "ping"
+    }
     samples.write(Path(deployment.landing_folder) / "a b[1]", "subscriptions", [feature("found", point(1, 1))])
-    rows = [delivery(name, attempt, place, body) for place, (name, body) in enumerate(bodies.items()) for attempt in range(10)]
+    rows = [
+        delivery(name, attempt, place, body)
+        for place, (name, body) in enumerate(bodies.items())
+        for attempt in range(10)
+    ]
     place = ["--root", deployment.root, "--prefix", deployment.prefix, "--bucket", deployment.bucket]
     cli.main(["recover", "--exhausted", *place, samples.write(tmp_path / "messages", "queue_messages", rows)])
     assert published(outbox) == [("succeeded", ["a b[1]"], [("west", ["found"])])]
-    assert [(row[0], row[2]) for row in stored(deployment.path("dead_letters", "unrecovered"))] == [("junk", "malformed"), ("lost", "missing")]
+    assert [(row[0], row[2]) for row in stored(deployment.path("dead_letters", "unrecovered"))] == [
+        ("junk", "malformed"), ("lost", "missing")
+    ]
 
 
 def test_isolated_files_each_get_one_notice_that_audits_can_read(spark, outbox, table):
-    paths = spark.createDataFrame([(LANDING + name,) for name in ("west", "broken", "nothing", "west")], "source_file string")
+    paths = spark.createDataFrame(
+        [(LANDING + name,) for name in ("west", "broken", "nothing", "west")], "source_file string"
+    )
     for _ in range(2):
         compare.compare_isolated(outbox.deployment, paths, TileFiles(outbox.deployment), table("subscriptions", AREAS))
     assert published(outbox) == [
@@ -127,23 +145,31 @@ def test_subscriptions_stay_readable_when_a_publication_stops_between_renames(sp
         return [row.pk_and_model for row in publishing.load_subscriptions(spark, deployment).collect()]
 
     publish("first")
-    stop_once(monkeypatch, folders, "rename", lambda: publish("lost"), when=lambda *a: a[-1] == deployment.subscriptions)
+    stop_once(
+        monkeypatch, folders, "rename", lambda: publish("lost"), when=lambda *a: a[-1] == deployment.subscriptions
+    )
     assert current() == ["first"]
     publish("second")
     assert current() == ["second"]
 
 
 def test_a_late_older_put_never_revives_a_deleted_key(spark, tmp_path, table):
-    loads = {"delete": [(1, "delete", "west", None, None, at(5))], "put": [(2, "put", *feature("west", point(0, 0)), at(4))]}
+    loads = {
+        "delete": [(1, "delete", "west", None, None, at(5))], "put": [(2, "put", *feature("west", point(0, 0)), at(4))]
+    }
     for order in permutations(loads):
         register = registers.SubscriptionRegister(spark, str(tmp_path / order[0]))
         register.start_from(table("subscriptions", AREAS))
-        assert [register.merge(name, table("subscription_changes", loads[name])) for name in (*order, order[0])] == [True, True, False]
+        assert [
+            register.merge(name, table("subscription_changes", loads[name])) for name in (*order, order[0])
+        ] == [True, True, False]
         assert_same_rows(register.read(), [(*AREAS[1], None)])
 
 
 def test_ledger_and_catalog_ignore_a_file_that_comes_in_two_loads(spark, tmp_path, table):
-    ledger, catalog = registers.MatchLedger(spark, str(tmp_path / "l")), registers.TileCatalog(spark, str(tmp_path / "c"))
+    ledger, catalog = registers.MatchLedger(spark, str(tmp_path / "l")), registers.TileCatalog(
+        spark, str(tmp_path / "c")
+    )
     newer, older = feature("t", point(1, 1), "new", at(9)), feature("t", point(2, 2), "old", at(1))
     for name, rows in {"first": [newer], "second": [older, newer, ("t", *BROKEN[1:], "newest", at(20))]}.items():
         ledger.merge(name, table("subscriptions", AREAS), table("tiles", rows))
@@ -157,7 +183,9 @@ def test_mended_tables_keep_their_rows_and_need_no_more_mending(spark, tmp_path,
     tiles = table("tiles", [("t", outline, box, "file", at()) for box in (None, (0.2, 0, 1, 1), (0, 0, 1, 1))])
     assert housekeeping.repair_tables(str(tmp_path / "once"), tiles=tiles).count() == 2
     mended = spark.read.parquet(str(tmp_path / "once" / "tiles.parquet"))
-    assert_same_rows(mended, [("t", outline, box, "file", at()) for box in [(0.1, 0.1, 0.3, 0.3)] * 2 + [(0.0, 0.0, 1.0, 1.0)]])
+    assert_same_rows(
+        mended, [("t", outline, box, "file", at()) for box in [(0.1, 0.1, 0.3, 0.3)] * 2 + [(0.0, 0.0, 1.0, 1.0)]]
+    )
     assert housekeeping.repair_tables(str(tmp_path / "twice"), tiles=mended).isEmpty()
 
 

@@ -24,7 +24,9 @@ def test_each_kind_of_malformed_message_gets_its_reason(table):
 
 
 def test_keys_are_decoded_once_or_left_alone(spark):
-    keys = ["a+b%2Bc", "%2541", "%C3%A9", "é+", "100%", "%zz+", "%+1", "%FF+", "%C3", "%EF%BF%BD+", "%C3%EF%BF%BD%A9", ""]
+    keys = [
+        "a+b%2Bc", "%2541", "%C3%A9", "é+", "100%", "%zz+", "%+1", "%FF+", "%C3", "%EF%BF%BD+", "%C3%EF%BF%BD%A9", ""
+    ]
     decoded = spark.createDataFrame([(key,) for key in keys], "key string").select("key", paths.decode_key("key"))
     assert_same_rows(decoded, [(key, expected.decoded(key)) for key in keys])
 
@@ -42,7 +44,9 @@ def test_components_join_long_chains_and_hubs_across_small_chunks(spark):
     links = list(pairwise(range(600))) + [(1000, leaf) for leaf in range(1001, 1300)] + [(2000, 2000)]
     links += [(rng.randint(3000, 3300), rng.randint(3000, 3300)) for _ in range(150)]
     rng.shuffle(links)
-    labels = components.connected_components(spark.createDataFrame(links, "a int, b int"), links_per_chunk=100).collect()
+    labels = components.connected_components(
+        spark.createDataFrame(links, "a int, b int"), links_per_chunk=100
+    ).collect()
     found = [{row.node for row in rows} for rows in grouped(labels, lambda row: row.component).values()]
     wanted = expected.components({node for link in links for node in link}, links)
     assert len(labels) == sum(map(len, wanted)) and sorted(found, key=min) == sorted(wanted, key=min)
@@ -50,10 +54,21 @@ def test_components_join_long_chains_and_hubs_across_small_chunks(spark):
 
 def test_thousands_of_copies_form_one_mosaic(table):
     copies = [feature(f"copy_{number:04d}", rectangle(0, 0, 1, 1)) for number in range(6000)]
-    tiles = table("subscriptions", [*copies, feature("beside", rectangle(1, 1, 2, 2)), feature("apart", rectangle(5, 5, 6, 6))])
+    tiles = table(
+        "subscriptions", [*copies, feature("beside", rectangle(1, 1, 2, 2)), feature("apart", rectangle(5, 5, 6, 6))]
+    )
     assert_same_rows(components.tile_mosaics(tiles).drop("tile_key").distinct(), [("beside", 6001), ("apart", 1)])
 
 
+@pytest.mark.parametrize("shared", ["box", "geometry"])
+def test_rows_that_share_only_a_box_or_a_geometry_are_linked_by_the_other(table, shared):
+    whole = feature(None, rectangle(0, 0, 1, 1))
+    strips = [feature(f"{x:05d}", rectangle(x + x // 4, 0, x + x // 4 + 1, 1)) for x in range(12_000)]
+    rows = [(key, outline, whole[2]) if shared == "box" else (key, whole[1], box) for key, outline, box in strips]
+    mosaics = components.tile_mosaics(table("subscriptions", rows))
+    assert_same_rows(mosaics, [(f"{x:05d}", f"{x - x % 4:05d}", 4) for x in range(12_000)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join_and_shares_out_its_busy_key(spark, settings, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.geoherald.join.rows_per_salt": "100"})
@@ -73,7 +88,9 @@ def test_positions_run_through_all_partitions(spark, settings):
 
 
 def test_pages_cut_each_sorted_list(spark):
-    pairs = spark.createDataFrame([("a", key) for key in "eebdc"] + [(None, None), ("a", None)], "aoi_key string, tile_key string")
+    pairs = spark.createDataFrame(
+        [("a", key) for key in "eebdc"] + [(None, None), ("a", None)], "aoi_key string, tile_key string"
+    )
     wanted = [("a", 0, [None, "b", "c", "d"]), ("a", 1, ["e", "e"]), (None, 0, [None])]
     assert_same_rows(matching.paged_tile_lists(pairs, 4), wanted)
 
@@ -81,9 +98,15 @@ def test_pages_cut_each_sorted_list(spark):
 @pytest.mark.parametrize("max_bytes", [100, 1500])
 def test_impact_list_is_halved_until_it_fits(spark, max_bytes):
     rng = random.Random(max_bytes)
-    entries = sorted((f"{rng.randint(0, 9)}", f"{number}" + "é" * rng.choice((0, 0, 0, 3, 70))) for number in range(333))
-    numbered = splitting.split_impact_list(spark.createDataFrame(entries * 2, "aoi_key string, tile_key string"), max_bytes)
-    wanted = [(number, *entry) for number, part in enumerate(expected.impact_messages(entries, max_bytes)) for entry in part]
+    entries = sorted(
+        (f"{rng.randint(0, 9)}", f"{number}" + "é" * rng.choice((0, 0, 0, 3, 70))) for number in range(333)
+    )
+    numbered = splitting.split_impact_list(
+        spark.createDataFrame(entries * 2, "aoi_key string, tile_key string"), max_bytes
+    )
+    wanted = [
+        (number, *entry) for number, part in enumerate(expected.impact_messages(entries, max_bytes)) for entry in part
+    ]
     assert_same_rows(numbered.select("message_no", "aoi_key", "tile_key"), wanted)
 
 
@@ -91,16 +114,25 @@ def test_dense_cells_split_to_every_depth(spark):
     rng = random.Random(4)
     points = [(rng.gauss(0, 1) * 2.0**power, rng.gauss(0, 1) * 2.0**power) for power in range(-18, 8) for _ in range(6)]
     points += [(10.0, 10.0)] * 9 + [(-1e-30, -1e-30), (0.0, 0.0), (180.0, 0.0), (-180.0, -90.0), (shapes.NAN, 0.0)]
-    tiles = spark.createDataFrame([(p * 2,) for p in points], "geometry_bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>")
+    tiles = spark.createDataFrame(
+        [(p * 2,) for p in points], "geometry_bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+    )
     assert_same_rows(splitting.split_dense_cells(tiles, max_rows=3), expected.quartered(points, 3))
 
 
 def test_gaps_are_exact_however_windows_are_cut(table):
     rng = random.Random(8)
     regions = {f"aoi_{x}": [shapes.random_shape(rng, 40 * x, size=9) for _ in range(2)] for x in range(14)}
-    covers = {f"aoi_{x}": [shapes.random_shape(rng, 40 * x + rng.randint(0, 6), rng.randint(0, 6), 4) for _ in range(5)] for x in range(14)}
-    subscriptions, tiles = (table("subscriptions", [feature(k, s) for k in side for s in side[k] * 2]) for side in (regions, covers))
-    windows = grouped(coverage.coverage_gaps(subscriptions, tiles, window_vertices=30).collect(), lambda row: row.aoi_key)
+    covers = {
+        f"aoi_{x}": [shapes.random_shape(rng, 40 * x + rng.randint(0, 6), rng.randint(0, 6), 4) for _ in range(5)]
+        for x in range(14)
+    }
+    subscriptions, tiles = (
+        table("subscriptions", [feature(k, s) for k in side for s in side[k] * 2]) for side in (regions, covers)
+    )
+    windows = grouped(
+        coverage.coverage_gaps(subscriptions, tiles, window_vertices=30).collect(), lambda row: row.aoi_key
+    )
     assert max(map(len, windows.values())) > 1
     for key in regions:
         region, cover = ([plane.parse(shapes.encode(shape)) for shape in side[key]] for side in (regions, covers))
@@ -113,20 +145,36 @@ def test_gaps_are_exact_however_windows_are_cut(table):
             assert sum(gap.holds(probe) for gap in gaps) == is_gap
 
 
+def test_a_pile_of_nearly_equal_tiles_is_united_before_it_is_subtracted(table):
+    rng = random.Random(9)
+    shifts = [rng.uniform(0, 0.1) for _ in range(3000)]
+    pile = [feature("revisit", polygon([(2 + dx, 2), (6 + dx, 2), (7 + dx, 6), (3 + dx, 6)])) for dx in shifts]
+    tiles = table("subscriptions", [*pile, feature("corner", rectangle(9, 9, 11, 11))])
+    (row,) = coverage.aoi_coverage(table("subscriptions", [feature("area", rectangle(0, 0, 10, 10))]), tiles).collect()
+    assert row == ("area", 3001, pytest.approx((4 * (4 + max(shifts) - min(shifts)) + 1) / 100))
+
+
 def test_nearest_tile_in_a_crowd_and_without_any(table):
     rng = random.Random(6)
-    spots = [(rng.gauss(0, 1e-3), rng.gauss(0, 1e-3)) for _ in range(2000)] + [(rng.uniform(-90, 90), 60.0) for _ in range(20)]
+    spots = (
+        [(rng.gauss(0, 1e-3), rng.gauss(0, 1e-3)) for _ in range(2000)]
+        + [(rng.uniform(-90, 90), 60.0) for _ in range(20)]
+    )
     tiles = table("subscriptions", [feature(f"{number}", shapes.point(*spot)) for number, spot in enumerate(spots)])
     idle = table("subscriptions", [feature("wall", shapes.line("5 -9, 5 9")), feature(None, shapes.point(3, 3))])
     closest = max(range(2000), key=spots.__getitem__)
-    assert_same_rows(nearest.nearest_tile_for_idle_aois(idle, tiles), [("wall", 5 - spots[closest][0], f"{closest}")], digits=12)
+    assert_same_rows(
+        nearest.nearest_tile_for_idle_aois(idle, tiles), [("wall", 5 - spots[closest][0], f"{closest}")], digits=12
+    )
     assert_same_rows(nearest.nearest_tile_for_idle_aois(idle, tiles.where("false")), [("wall", None, None)])
 
 
 def test_volume_estimate_withstands_copies_and_row_order(table):
     spread_out = [feature("t", shapes.point(x / 10, y / 10)) for x in range(200) for y in range(100)]
     tiles = table("subscriptions", spread_out + [feature("t", shapes.point(1, 1))] * 10_000)
-    areas = table("subscriptions", [feature("a", polygon("0 0, 20 0, 0 10")), feature("b", rectangle(1, 1, 1.05, 1.05))])
+    areas = table(
+        "subscriptions", [feature("a", polygon("0 0, 20 0, 0 10")), feature("b", rectangle(1, 1, 1.05, 1.05))]
+    )
     first, second = (estimates.estimate_match_volume(areas, rows).first() for rows in (tiles, tiles.repartition(3)))
     assert first == second and first.sampled_rows <= 5000
     assert (first.box_pairs, first.match_pairs) == pytest.approx((40_000, 30_200), rel=0.05)
@@ -140,11 +188,18 @@ def test_models_cope_with_nothing_to_learn(table):
 
 def test_files_that_depart_from_their_uploader_are_flagged(table):
     def sheet(name, x=0.0, width=0.01, height=0.01):
-        return [feature("t", rectangle(x + i * width, 0, x + (i + 1) * width, height), LANDING + name, at()) for i in range(4)]
+        return [
+            feature("t", rectangle(x + i * width, 0, x + (i + 1) * width, height), LANDING + name, at())
+            for i in range(4)
+        ]
 
     sheets = {f"fine_{i}": sheet(f"fine_{i}", i / 4) for i in range(30)}
     sheets |= {f"coarse_{i}": sheet(f"coarse_{i}", 100, 1, 1) for i in range(30)}
-    sheets |= {"fine_large": sheet("fine_large", 0, 1, 1), "fine_stray": sheet("fine_stray", 100), "fine_thin": sheet("fine_thin", height=1e-5)}
+    sheets |= {
+        "fine_large": sheet("fine_large", 0, 1, 1),
+        "fine_stray": sheet("fine_stray", 100),
+        "fine_thin": sheet("fine_thin", height=1e-5),
+    }
     uploads = table("uploads", [samples.upload(i, name, uploader=name.split("_")[0]) for i, name in enumerate(sheets)])
     flagged = anomalies.flag_unusual_files(table("tiles", sum(sheets.values(), [])), uploads).where("is_unusual")
     wanted = {"fine_large": ["largest_tile", "tile_size"], "fine_stray": ["place"], "fine_thin": ["elongation"]}

@@ -46,13 +46,17 @@ def test_tables_are_zstd_with_bounded_row_groups_and_never_replaced(spark, tmp_p
     target = str(tmp_path / "table")
     assert folders.write_once(spark.range(0, 250_000, 1, 1), target)
     assert not folders.write_once(spark.range(1), target)
-    assert [(g.num_rows, g.column(0).compression) for g in row_groups(target)] == [(n, "ZSTD") for n in (100_000, 100_000, 50_000)]
+    assert [(g.num_rows, g.column(0).compression) for g in row_groups(target)] == [
+        (n, "ZSTD") for n in (100_000, 100_000, 50_000)
+    ]
 
 
 def test_geoparquet_declares_its_geometry_and_bounds_its_row_groups(spark, tmp_path):
     box = "struct(0D AS xmin, 0D AS ymin, 0D AS xmax, 0D AS ymax) AS geometry_bbox"
     write_geoparquet(spark.range(130_000).selectExpr("id", "X'00' AS geometry", box), str(tmp_path / "out"))
-    assert [(g.num_rows, g.column(0).compression) for g in row_groups(tmp_path / "out")] == [(100_000, "ZSTD"), (30_000, "ZSTD")]
+    assert [(g.num_rows, g.column(0).compression) for g in row_groups(tmp_path / "out")] == [
+        (100_000, "ZSTD"), (30_000, "ZSTD")
+    ]
     (file,) = (tmp_path / "out").iterdir()
     column = json.loads(pq.read_metadata(file).metadata[b"geo"])["columns"]["geometry"]
     assert (column["encoding"], column["crs"]["id"]) == ("WKB", {"authority": "EPSG", "code": 4326})
@@ -75,7 +79,9 @@ def test_each_key_gets_its_folder_once_and_a_large_one_several_files(spark, tmp_
     rows = spark.range(0, 50_000, 1, 8).selectExpr("if(id = 0, 'small', 'large') AS key", "id")
     parquet_files.publish_per_key(rows, keys, str(tmp_path))
     parquet_files.publish_per_key(rows.withColumn("key", F.lit("none")), keys, str(tmp_path))
-    assert {path.name: len(pq.read_table(path)) for path in tmp_path.iterdir()} == {"large": 49_999, "small": 1, "none": 0}
+    assert {path.name: len(pq.read_table(path)) for path in tmp_path.iterdir()} == {
+        "large": 49_999, "small": 1, "none": 0
+    }
     assert len(list((tmp_path / "large").iterdir())) > 1
 
 
@@ -103,8 +109,12 @@ def test_tile_files_are_judged_one_by_one(spark, deployment):
     (landing / "bad page").write_bytes(whole[:4] + b"\xff" * 30 + whole[34:])
     faults = dict.fromkeys(("bad shape", "other table", "not parquet", "bad page"), "unreadable")
     faults |= {"good [1]": None, "no rows": None, "gone": "missing"}
-    fetched = TileFiles(deployment).fetch(spark.createDataFrame([(LANDING + name,) for name in faults] * 2, "source_file string"))
-    assert_same_rows(fetched.files.select("source_file", "fault"), [(LANDING + name, fault) for name, fault in faults.items()])
+    fetched = TileFiles(deployment).fetch(
+        spark.createDataFrame([(LANDING + name,) for name in faults] * 2, "source_file string")
+    )
+    assert_same_rows(
+        fetched.files.select("source_file", "fault"), [(LANDING + name, fault) for name, fault in faults.items()]
+    )
     assert_same_rows(fetched.tiles_of(fetched.files.where("fault IS NULL")), [(LANDING + "good [1]", *TILE)] * 5)
 
 

@@ -18,7 +18,8 @@ SHUFFLE = {LIMIT + "broadcast_bytes": "0"}
 STRATEGIES = {
     "most geometries broadcast": {LIMIT + "inline_bytes": "64"},
     "shuffle": SHUFFLE | {LIMIT + "inline_bytes": "100000000"},
-    "salted cells and grouped outlines": SHUFFLE | {LIMIT + "rows_per_salt": "5", LIMIT + "inline_bytes": "100", LIMIT + "group_bytes": "50000"},
+    "salted cells and grouped outlines": SHUFFLE
+    | {LIMIT + "rows_per_salt": "5", LIMIT + "inline_bytes": "100", LIMIT + "group_bytes": "50000"},
 }
 
 
@@ -49,7 +50,9 @@ def test_relations_survive_the_grouped_path(table, settings):
 
 
 def test_adjacent_regions_meet_their_eight_neighbours(table):
-    regions = table("subscriptions", [feature(f"{x}:{y}", rectangle(x, y, x + 1, y + 1)) for x in range(-5, 5) for y in range(5)])
+    regions = table(
+        "subscriptions", [feature(f"{x}:{y}", rectangle(x, y, x + 1, y + 1)) for x in range(-5, 5) for y in range(5)]
+    )
     lists = dict(matching.tiles_per_aoi(regions, regions).collect())
     assert (len(lists), sum(map(len, lists.values()))) == (50, 364)
     assert lists["-5:0"] == ["-4:0", "-4:1", "-5:0", "-5:1"]
@@ -77,15 +80,21 @@ def test_boxes_of_all_sizes_pair_exactly_once(spark, settings, limits):
 
     left, right = list(boxes("a")), list(boxes("t"))
     box_type = "geometry_bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>"
-    pairs = bbox_join(spark.createDataFrame(left, f"a string, {box_type}"), spark.createDataFrame(right, f"t string, {box_type}"))
-    wanted = [(a, t) for a, p in left for t, q in right if p[0] <= q[2] and p[2] >= q[0] and p[1] <= q[3] and p[3] >= q[1]]
+    pairs = bbox_join(
+        spark.createDataFrame(left, f"a string, {box_type}"), spark.createDataFrame(right, f"t string, {box_type}")
+    )
+    wanted = [
+        (a, t) for a, p in left for t, q in right if p[0] <= q[2] and p[2] >= q[0] and p[1] <= q[3] and p[3] >= q[1]
+    ]
     assert_same_rows(pairs.select("a", "t"), wanted)
 
 
 def test_a_cell_full_of_identical_rows_is_shared_between_tasks(spark, table, settings):
     settings(SHUFFLE | {LIMIT + "rows_per_salt": "1000", "spark.sql.adaptive.enabled": "false"})
     box = "struct(0D AS xmin, 0D AS ymin, 1D AS xmax, 1D AS ymax) AS geometry_bbox"
-    pairs = bbox_join(table("subscriptions", [feature("area", rectangle(0, 0, 1, 1))]), spark.range(0, 64_000, 1, 64).selectExpr(box))
+    pairs = bbox_join(
+        table("subscriptions", [feature("area", rectangle(0, 0, 1, 1))]), spark.range(0, 64_000, 1, 64).selectExpr(box)
+    )
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 64_000 and max(sizes) < 32_000
 

@@ -28,11 +28,15 @@ class Services:
         self.where, self.deployment = (spark, deployment), deployment
         self.stream = partial(stream_table, spark, inbox)
         self.tiles = partial(tiles.landed_tiles, spark, table_path(inbox, "tiles"))
-        self.areas, self.changes = (partial(read_table, spark, static, n) for n in ("subscriptions", "subscription_changes"))
+        self.areas, self.changes = (
+            partial(read_table, spark, static, n) for n in ("subscriptions", "subscription_changes")
+        )
         self.store = TileTable(*read_tables(spark, static, "uploads", "tiles"))
 
     def announced(self):
-        messages.compare_announced(self.stream("queue_messages"), self.deployment, self.store, self.areas, CATCH_UP).awaitTermination()
+        messages.compare_announced(
+            self.stream("queue_messages"), self.deployment, self.store, self.areas, CATCH_UP
+        ).awaitTermination()
         return Outbox(*self.where).read_results(messages.MESSAGE_RESULT)
 
     def arrivals(self):
@@ -44,7 +48,9 @@ class Services:
         return tiles.results_per_file(*self.where)
 
     def versioned(self):
-        tiles.compare_as_of_landing(self.tiles(), self.deployment, self.areas, self.changes, CATCH_UP).awaitTermination()
+        tiles.compare_as_of_landing(
+            self.tiles(), self.deployment, self.areas, self.changes, CATCH_UP
+        ).awaitTermination()
         return tiles.versioned_matches(*self.where).read()
 
     def first_matches(self):
@@ -116,7 +122,9 @@ def test_the_service_from_message_to_acknowledgement(spark, outbox, tmp_path, ta
 
     def run():
         stream = stream_parquet(spark, str(tmp_path / "queue"), SCHEMAS["queue_messages"])
-        messages.compare_announced(stream, deployment, TileFiles(deployment), pace=Pace(2, until_idle=True)).awaitTermination()
+        messages.compare_announced(
+            stream, deployment, TileFiles(deployment), pace=Pace(2, until_idle=True)
+        ).awaitTermination()
 
     deliver(0, test=samples.TEST_BODY)
     run()
