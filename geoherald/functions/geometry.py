@@ -1,23 +1,24 @@
 """Columns computed from WKB. Spark has no such built-ins, so these are Arrow UDFs."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
-from geoherald.functions import wkb
+from geoherald.functions import predicates, wkb
 from geoherald.functions.boxes import BOX_FIELDS, BOX_TYPE
 from geoherald.functions.predicates import Edges
 
-PairTest = Callable[[Edges, np.ndarray, np.ndarray], np.ndarray]
-
 _DESCRIPTION_FIELDS = f"state:string,envelope:{BOX_TYPE},vertices:bigint"
 
 
-def _udf(function: Callable, return_type: str):
+def _udf(function: Callable, return_type: DataType | str):
     # The flag keeps Catalyst from copying the call into filters, which would run it twice.
     return F.arrow_udf(function, return_type).asNondeterministic()
 
@@ -144,22 +145,36 @@ def simplify(geometry: str, tolerance: float) -> Column:
     return _udf(simplify_geometry, "struct<vertices_before:bigint,geometry:binary,vertices_after:bigint>")(geometry)
 
 
-def apply_to_pairs(test: PairTest, left: pa.Array, right: pa.Array, outlines: dict[bytes, bytes]) -> np.ndarray:
-    """Run a pair test on one batch. Each distinct value is decoded once, after lookup in ``outlines``."""
-    both = pa.concat_arrays([left.cast(pa.large_binary()), right.cast(pa.large_binary())])
-    encoded = both.dictionary_encode(null_encoding="encode")
-    distinct, positions = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-    if outlines:
-        values = distinct.to_numpy(zero_copy_only=False)
-        distinct = pa.array(list(map(outlines.get, values, values)), pa.large_binary())
-    return test(Edges(wkb.Shapes(distinct)), positions[: len(left)], positions[len(left) :])
+@dataclass(frozen=True)
+class PairTest:
+    """A test from :mod:`geoherald.functions.predicates`, with the name and type of its outcome."""
+
+    decide: Callable[[Edges, np.ndarray, np.ndarray], np.ndarray]
+    outcome: pa.Field
+
+    @property
+    def data_type(self) -> DataType:
+        return from_arrow_type(self.outcome.type)
+
+    def run(self, left: pa.Array, right: pa.Array, outlines: dict[bytes, bytes]) -> pa.Array:
+        """Test one batch of pairs. Each distinct value is decoded once, after lookup in ``outlines``."""
+        both = pa.concat_arrays([left.cast(pa.large_binary()), right.cast(pa.large_binary())])
+        encoded = both.dictionary_encode(null_encoding="encode")
+        distinct, positions = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        if outlines:
+            values = distinct.to_numpy(zero_copy_only=False)
+            distinct = pa.array(list(map(outlines.get, values, values)), pa.large_binary())
+        outcomes = self.decide(Edges(wkb.Shapes(distinct)), positions[: len(left)], positions[len(left) :])
+        return pa.array(outcomes, self.outcome.type)
+
+    def column(self, left: str, right: str, outlines: Broadcast | None) -> Column:
+        """The outcome for two geometry columns, which may hold keys of the broadcast ``outlines``."""
 
+        def compare_geometries(left_values: pa.Array, right_values: pa.Array) -> pa.Array:
+            return self.run(left_values, right_values, outlines.value if outlines else {})
 
-def compare(test: PairTest, result_type: pa.DataType, left: str, right: str, outlines: Broadcast | None) -> Column:
-    """The outcome of a pair test between two geometry columns, which may hold keys of ``outlines``."""
+        return _udf(compare_geometries, self.data_type)(left, right)
 
-    def compare_geometries(left_values: pa.Array, right_values: pa.Array) -> pa.Array:
-        known = outlines.value if outlines else {}
-        return pa.array(apply_to_pairs(test, left_values, right_values, known), result_type)
 
-    return _udf(compare_geometries, "boolean" if result_type == pa.bool_() else str(result_type))(left, right)
+INTERSECTS = PairTest(predicates.intersects, pa.field("is_match", pa.bool_()))
+RELATION = PairTest(predicates.relation, pa.field("relation", pa.string()))

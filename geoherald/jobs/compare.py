@@ -93,7 +93,7 @@ def resume_unfinished(
     if digest is None:
         return folders.empty_table(outbox.spark, tables.ddl(RESULT))
 
-    batch_key, batch = f"resume-{digest}", look_up(tiles, files, "source_file", "left_semi")
+    batch_key, batch = f"resume-{digest}", materialize(look_up(tiles, files, "source_file", "left_semi"))
     with outbox.reporting_failure(batch_key, files):
         inputs = features.stack_tables(subscriptions=subscriptions, tiles=batch)
         outbox.quarantine_unreadable("features", batch_key, inputs)

@@ -2,27 +2,18 @@
 
 Both inputs have the columns ``geometry`` (WKB) and ``geometry_bbox``. All their other columns are
 carried into the result, so those need distinct names. Stored boxes are trusted, and null, empty
-or unreadable geometries never match.
-
-A small geometry travels with each of its candidate pairs. A large one (an "outline") is replaced
-by its digest and is never copied per pair: outlines are broadcast if their measured total allows,
-and otherwise meet their pairs in groups of bounded size.
+or unreadable geometries never match. Inputs are read more than once, so they should be stored or
+cheap to compute.
 """
 
-from dataclasses import replace
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
-from geoherald.functions import boxes, geometry, predicates
-from geoherald.operators.grid import BOX, Side, join_sides, take_census
-from geoherald.operators.skew import JoinLimits, look_up
-from geoherald.session import materialize
-
-_PAIR_OVERHEAD_BYTES = 512
+from geoherald.functions import boxes
+from geoherald.functions.geometry import INTERSECTS, RELATION
+from geoherald.operators.grid import BOX, join_sides, take_census
+from geoherald.operators.refinement import refine
+from geoherald.operators.skew import JoinLimits
 
 
 def bbox_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -36,22 +27,21 @@ def intersects_join(left: DataFrame, right: DataFrame, condition: Column | None
 
     ``condition`` is a further test on the carried columns, applied before geometries are compared.
     """
-    return flag_candidates(left, right, condition).where("is_match").drop("is_match")
+    return refine(left, right, INTERSECTS, "is_match", condition).drop("is_match")
 
 
-def flag_candidates(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
+def flag_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of rows whose boxes overlap, with ``is_match`` telling if their geometries share a point."""
-    return _test_pairs(left, right, condition, predicates.intersects, pa.field("is_match", pa.bool_()))
+    return refine(left, right, INTERSECTS, "true")
 
 
 def relate_join(areas: DataFrame, tiles: DataFrame) -> DataFrame:
     """Matching pairs, with ``relation`` telling if the tile is 'covered', 'overlapping' or only 'touching'."""
-    pairs = _test_pairs(areas, tiles, None, predicates.relation, pa.field("relation", pa.string()))
-    return pairs.where("relation IS NOT NULL")
+    return refine(areas, tiles, RELATION, "relation IS NOT NULL")
 
 
 def self_join(shapes: DataFrame, condition: Column) -> DataFrame:
-    """Matching pairs within one stored table, with its columns prefixed ``first_`` and ``second_``.
+    """Matching pairs within one table, with its columns prefixed ``first_`` and ``second_``.
 
     ``shapes`` has exact boxes, and its stored ones as ``stored_box``. Both kinds overlap in a match,
     so the grid gets the kind that tells the rows apart better: where many rows share a default box,
@@ -68,86 +58,3 @@ def self_join(shapes: DataFrame, condition: Column) -> DataFrame:
 
     pairs = intersects_join(side("first"), side("second"), condition & boxes.overlaps("_first_box", "_second_box"))
     return pairs.drop("_first_box", "_second_box")
-
-
-def _test_pairs(
-    left: DataFrame, right: DataFrame, condition: Column | None, test: geometry.PairTest, outcome: pa.Field
-) -> DataFrame:
-    spark = left.sparkSession
-    limits = JoinLimits.of(spark)
-    is_outline, digest = f"octet_length(geometry) > {limits.inline_bytes}", "unhex(sha2(geometry, 256))"
-
-    def lighten(side: Side, name: str) -> Side:
-        rows = side.rows.selectExpr(
-            "* EXCEPT (geometry)",
-            f"if({is_outline}, {digest}, geometry) AS _{name}",
-            f"if({is_outline}, octet_length(geometry), 0) AS _{name}_bytes",
-        )
-        return replace(side, rows=rows)
-
-    def tested(pairs: DataFrame, outlines=None) -> DataFrame:
-        verdict = geometry.compare(test, outcome.type, "_left", "_right", outlines)
-        return pairs.withColumn(outcome.name, verdict).drop("_left", "_right", "_left_bytes", "_right_bytes")
-
-    sides = take_census(left, right, limits)
-    candidates = join_sides(lighten(sides[0], "left"), lighten(sides[1], "right"), limits, condition)
-    outline_bytes = sum(side.outline_bytes for side in sides)
-    if not outline_bytes:
-        return tested(candidates)
-
-    outlines = sides[0].rows.select("geometry").union(sides[1].rows.select("geometry"))
-    outlines = outlines.where(is_outline).selectExpr(f"{digest} AS digest", "geometry")
-    # Every Python worker holds its own copy, hence the lower limit.
-    if outline_bytes <= limits.broadcast_bytes // 4:
-        return tested(candidates, spark.sparkContext.broadcast(_by_digest(outlines.toArrow())))
-
-    has_outline = F.expr("_left_bytes + _right_bytes > 0")
-    grouped = _test_in_groups(candidates.where(has_outline), outlines, test, outcome, limits)
-    return tested(candidates.where(~has_outline)).unionByName(grouped)
-
-
-def _by_digest(outlines: pa.Table) -> dict[bytes, bytes]:
-    return dict(zip(outlines["digest"].to_pylist(), outlines["geometry"].to_pylist()))
-
-
-def _test_in_groups(
-    pairs: DataFrame, outlines: DataFrame, test: geometry.PairTest, outcome: pa.Field, limits: JoinLimits
-) -> DataFrame:
-    """Test pairs that involve an outline, by cogrouping them with the outlines that they need.
-
-    Pairs gather around the larger of their two geometries. An outline with many partners is salted
-    until its share fits ``group_bytes``, and quiet outlines are packed together.
-    """
-    carried = [column for column in pairs.schema if not column.name.startswith(("_left", "_right"))]
-    pairs = materialize(
-        pairs.selectExpr(
-            "*",
-            "if(_left_bytes >= _right_bytes, _left, _right) AS _host",
-            f"least(_left_bytes, _right_bytes) + {limits.inline_bytes + _PAIR_OVERHEAD_BYTES} AS _weight",
-            "monotonically_increasing_id() AS _pair",
-        )
-    )
-    hosts = materialize(
-        pairs.groupBy("_host").agg(
-            F.expr("sum(_weight) + max(greatest(_left_bytes, _right_bytes)) AS _load"),
-            F.expr(f"ceil(sum(_weight) / {limits.group_bytes}) AS _salts"),
-        )
-    )
-    groups = (hosts.agg(F.sum("_load")).first()[0] or 0) // limits.group_bytes + 1
-    busy_hosts = hosts.where("_salts > 1").drop("_load")
-    group = F.expr(f"pmod(xxhash64(_host, pmod(xxhash64(_pair), coalesce(_salts, 1))), {groups})")
-    pairs = look_up(pairs, busy_hosts, "_host", "left").withColumn("_group", group)
-
-    digests = "array_compact(array(if(_left_bytes > 0, _left, NULL), if(_right_bytes > 0, _right, NULL)))"
-    needed = pairs.selectExpr("_group AS _needed_by", f"explode({digests}) AS digest").distinct()
-    needed = needed.join(outlines.dropDuplicates(["digest"]).hint("merge"), "digest")
-    names = [column.name for column in carried]
-
-    def test_group(rows: pa.Table, shapes: pa.Table) -> pa.Table:
-        left, right = rows["_left"].combine_chunks(), rows["_right"].combine_chunks()
-        verdicts = pa.array(geometry.apply_to_pairs(test, left, right, _by_digest(shapes)), outcome.type)
-        return rows.append_column(outcome, verdicts).select([*names, outcome.name])
-
-    schema = StructType([*carried, StructField(outcome.name, from_arrow_type(outcome.type))])
-    pairs = pairs.select("_group", "_left", "_right", *names)
-    return pairs.groupBy("_group").cogroup(needed.groupBy("_needed_by")).applyInArrow(test_group, schema)

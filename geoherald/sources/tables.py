@@ -61,6 +61,7 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 _FOOTERS_WITHOUT_A_JOB = 64
+_BACKLOG_BYTES_PER_CORE = 256 << 20
 
 
 class MissingColumnError(ValueError):
@@ -153,6 +154,8 @@ def _file_stream(
     reader = spark.readStream.format(file_format).schema(ddl(schema)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BACKLOG_BYTES_PER_CORE)
     if folders.is_folder(spark, path):
         return reader.option("recursiveFileLookup", True).load(folders.literal(path))
     # The file source takes a folder or a pattern, so a lone file is named by a pattern of one choice.

@@ -34,7 +34,8 @@ class Fetched:
         return self.files.where("fault IS NULL")
 
     def tiles_of(self, paths: DataFrame) -> DataFrame:
-        return look_up(self.tiles, paths.select("source_file").distinct(), "source_file", "left_semi")
+        """The tiles of some of the files, stored, so that a spatial join doesn't pick them out repeatedly."""
+        return materialize(look_up(self.tiles, paths.select("source_file").distinct(), "source_file", "left_semi"))
 
 
 class TileStore(Protocol):

@@ -37,7 +37,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

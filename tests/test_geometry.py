@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geoherald.functions import geometry, predicates, wkb
+from geoherald.functions import wkb
+from geoherald.functions.geometry import INTERSECTS, RELATION
 from tests.support import plane, samples, shapes
 from tests.support.shapes import collection, line, multi, point, polygon, rectangle
 
@@ -51,7 +52,7 @@ CASES = {
 
 def outcomes(test, pairs):
     left, right = (pa.array(side, pa.binary()) for side in zip(*pairs))
-    return geometry.apply_to_pairs(test, left, right, {}).tolist()
+    return test.run(left, right, {}).to_pylist()
 
 
 def random_pairs(rng, count, step):
@@ -65,8 +66,8 @@ def random_pairs(rng, count, step):
 def test_edge_case(name):
     *pair, relation = CASES[name]
     area, tile = map(shapes.encode, pair)
-    assert outcomes(predicates.intersects, [(area, tile), (tile, area)]) == [relation is not None] * 2
-    assert outcomes(predicates.relation, [(area, tile)]) == [relation]
+    assert outcomes(INTERSECTS, [(area, tile), (tile, area)]) == [relation is not None] * 2
+    assert outcomes(RELATION, [(area, tile)]) == [relation]
 
 
 @settings(max_examples=12, deadline=None, database=None)
@@ -74,8 +75,8 @@ def test_edge_case(name):
 def test_lattice_shapes_agree_with_exact_fractions(seed, step):
     pairs = random_pairs(random.Random(seed), 60, step)
     relations = [plane.relation(plane.parse(area), plane.parse(tile)) for area, tile in pairs]
-    assert outcomes(predicates.relation, pairs) == relations
-    assert outcomes(predicates.intersects, pairs + [pair[::-1] for pair in pairs]) == [
+    assert outcomes(RELATION, pairs) == relations
+    assert outcomes(INTERSECTS, pairs + [pair[::-1] for pair in pairs]) == [
         r is not None for r in relations
     ] * 2
 
@@ -93,8 +94,8 @@ def test_detailed_outlines_agree_with_jts(spark):
         for tile in map(reader.read, tiles)
     ]
     assert set(wanted) == {"covered", "overlapping", None}
-    assert outcomes(predicates.relation, [(area, tile) for tile in tiles]) == wanted
-    assert outcomes(predicates.intersects, [(area, tile) for tile in tiles]) == [label is not None for label in wanted]
+    assert outcomes(RELATION, [(area, tile) for tile in tiles]) == wanted
+    assert outcomes(INTERSECTS, [(area, tile) for tile in tiles]) == [label is not None for label in wanted]
 
 
 def states(values):

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from geoherald.session import materialize, scratch_space, shared_folder
@@ -85,6 +86,17 @@ def test_each_key_gets_its_folder_once_and_a_large_one_several_files(spark, tmp_
     assert len(list((tmp_path / "large").iterdir())) > 1
 
 
+def test_a_task_that_dies_while_writing_doubles_nothing(spark, tmp_path):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    rows = spark.range(0, 120_000, 1, 2).mapInArrow(die_once_at_the_end, "id bigint")
+    parquet_files.write_partitions(rows, str(tmp_path / "out"), {}, rows_per_file=7_000)
+    assert sorted(pq.read_table(tmp_path / "out")["id"].to_pylist()) == list(range(120_000))
+
+
 def test_merged_table_counts_each_load_once_across_snapshots(spark, tmp_path):
     def add(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))

@@ -17,9 +17,14 @@ LIMIT = "spark.geoherald.join."
 SHUFFLE = {LIMIT + "broadcast_bytes": "0"}
 STRATEGIES = {
     "most geometries broadcast": {LIMIT + "inline_bytes": "64"},
+    "some geometries broadcast": {LIMIT + "inline_bytes": "64", LIMIT + "broadcast_bytes": "60000"},
     "shuffle": SHUFFLE | {LIMIT + "inline_bytes": "100000000"},
-    "salted cells and grouped outlines": SHUFFLE
-    | {LIMIT + "rows_per_salt": "5", LIMIT + "inline_bytes": "100", LIMIT + "group_bytes": "50000"},
+    "salted cells and grouped outlines": {
+        **SHUFFLE,
+        LIMIT + "rows_per_salt": "5",
+        LIMIT + "inline_bytes": "100",
+        LIMIT + "group_bytes": "50000",
+    },
 }
 
 
@@ -41,6 +46,15 @@ def test_candidate_plan_is_an_equi_join_that_reads_no_geometry(spark, tables):
     assert not any(word in plan for word in ("NestedLoop", "Cartesian", "Python", "geometry#"))
 
 
+def test_each_scan_is_narrowed_to_the_other_input(spark, tmp_path, table, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    samples.write(tmp_path / "subscriptions.parquet", "subscriptions", [feature("area", rectangle(0, 0, 9, 9))])
+    batch = table("subscriptions", [feature("tile", rectangle(1, 2, 3, 4))])
+    pairs = matching.match_pairs(*read_tables(spark, str(tmp_path), "subscriptions"), batch)
+    assert "LessThanOrEqual(geometry_bbox.xmin,3.0)" in plan_of(pairs)
+    assert_same_rows(pairs, [("area", "tile")])
+
+
 def test_relations_survive_the_grouped_path(table, settings):
     settings(SHUFFLE)
     areas = table("subscriptions", [feature("area", polygon(samples.wobbly_ring(0, 0, 10, 500)))])
