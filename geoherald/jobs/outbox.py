@@ -41,10 +41,11 @@ class Outbox:
 
     spark: SparkSession
     deployment: Deployment
+    status_table: str = "status"
 
     @property
     def status(self) -> AppendLog:
-        return AppendLog(self.spark, self.deployment.path("status"), STATUS)
+        return AppendLog(self.spark, self.deployment.path(self.status_table), STATUS)
 
     @property
     def acknowledgements(self) -> AppendLog:

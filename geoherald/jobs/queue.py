@@ -12,7 +12,7 @@ from geoherald.jobs.compare import deliver_per_file
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
 from geoherald.operators import events, matching, traffic
-from geoherald.operators.skew import look_up
+from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tile_stores import Fetched, TileStore
@@ -35,7 +35,7 @@ def _match_namings(subscriptions: DataFrame, fetched: Fetched, namings: DataFram
     """Tile lists per unit of work; a file that a unit names twice counts twice."""
     pairs = matching.match_pairs(subscriptions, fetched.tiles_of(namings), "source_file")
     unit = [column for column in namings.columns if column != "source_file"]
-    dealt = look_up(pairs, namings, "source_file", skewed_like=fetched.tiles)
+    dealt = join_many_to_many(pairs, namings, "source_file", skewed_like=fetched.tiles)
     return materialize(matching.tile_lists(dealt, *unit))
 
 
@@ -87,8 +87,11 @@ def handle_batches(
 
 
 def publish_batch_status(deployment: Deployment, messages: DataFrame, store: TileStore) -> DataFrame:
-    """Decide each batch's outcome without matching, and send its notice; returns the batches' stored notices."""
-    outbox = Outbox(messages.sparkSession, deployment)
+    """Decide each batch's outcome without matching, and store its notice once; returns those notices.
+
+    They go to the table ``batch_status``, so that :func:`handle_batches` doesn't take the batches for finished.
+    """
+    outbox = Outbox(messages.sparkSession, deployment, status_table="batch_status")
     announcements = _announcements(messages, deployment.prefix)
     outcomes = _batch_outcomes(announcements, store.fetch(_namings(announcements)).files)
     outbox.notify(outbox.unsent(outcomes))

@@ -44,20 +44,38 @@ def look_up(
     is sampled in place of ``rows``, if those are costly to compute twice.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    if estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _spark_broadcasts(table):
         return rows.join(table, keys, how)
-    share = sampled_share(rows.sparkSession)
-    sample = (skewed_like or rows).select(keys).sample(share, seed=0)
+    sample = _key_sample(skewed_like or rows, keys)
     return salted_join(rows, table, keys, busy_keys(keys, sample, sample.where("false")), how)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+    """As :func:`look_up`, for an inner join in which a key may be busy on either side, or on both."""
+    if _spark_broadcasts(right):
+        return left.join(right, key)
+    samples = (_key_sample(side, [key]) for side in (skewed_like or left, right))
+    return salted_join(left, right, [key], busy_keys([key], *samples))
+
+
+def _spark_broadcasts(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _key_sample(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(keys).sample(sampled_share(rows.sparkSession), seed=0)
+
+
 def sampled_share(spark: SparkSession) -> float:
     """The share of the rows that :func:`busy_keys` expects in its samples."""
     return min(1.0, _SAMPLED_PER_SALT / JoinLimits.of(spark).rows_per_salt)
 
 
 def busy_keys(keys: list[str], left_sample: DataFrame, right_sample: DataFrame) -> DataFrame:
-    """Hashes of the busiest keys, few enough to broadcast, with the number of salts that each side needs."""
+    """Hashes of the busiest keys, with the number of salts that each side needs.
+
+    The list is short enough to broadcast. A key that isn't on it is joined all the same, unsalted.
+    """
     spark = left_sample.sparkSession
     per_salt = sampled_share(spark) * JoinLimits.of(spark).rows_per_salt
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)

@@ -13,6 +13,7 @@ from geoherald.plans.reporting import STATUS_SQL
 from geoherald.plans.workspace import new_deployment, tile_store
 from geoherald.sources.tables import read_table, stream_table, table_path
 from geoherald.streaming import messages, monitors, tiles
+from geoherald.streaming.dead_letters import DeadLetters
 from geoherald.streaming.runner import CATCH_UP
 
 UNIQUE_ARRIVALS_SQL = f"""{DECODED_MESSAGES_SQL}
@@ -107,9 +108,9 @@ def stream_unique_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_exhausted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count deliveries as they come, and set a message aside once it reaches ten."""
-    counter = messages.DeliveryCounter(spark, new_deployment(spark, "deliveries"))
-    counter.follow(stream_table(spark, data_dir, "queue_messages"), CATCH_UP).awaitTermination()
-    return counter.read()
+    dead_letters = DeadLetters(spark, new_deployment(spark, "deliveries"))
+    dead_letters.follow(stream_table(spark, data_dir, "queue_messages"), CATCH_UP).awaitTermination()
+    return dead_letters.read()
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:

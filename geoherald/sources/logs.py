@@ -62,9 +62,8 @@ class MergedTable:
             folders.write_once(self.read(), f"{self.path}/snapshots/{number}")
         return True
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows; ``only`` picks whole keys before they are combined."""
-        return self._combined(only(_read(self.spark, self._current_parts(), self.schema)))
+    def read(self) -> DataFrame:
+        return self._combined(_read(self.spark, self._current_parts(), self.schema))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return _conform(self.combine(rows), self.schema)

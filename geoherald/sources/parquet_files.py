@@ -17,7 +17,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from geoherald.session import shuffle_partitions
 from geoherald.sources import folders
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -125,4 +124,4 @@ def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
                     _move_folder(source, target)
 
         _run_tasks(rows.hint("rebalance", key).sortWithinPartitions(key), write)
-        _run_tasks(keys.repartition(shuffle_partitions(spark), key), reveal)
+        _run_tasks(keys.repartition(spark.sparkContext.defaultParallelism, key), reveal)

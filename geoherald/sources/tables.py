@@ -92,25 +92,22 @@ def missing_columns(stored: pa.Schema, schema: Schema) -> list[str]:
 
 
 def _footer_faults(uris: Sequence[str], schema: Schema) -> Iterator[str]:
+    """A message for each file that lacks a column, other than one that its folders partition by."""
     for uri in uris:
         filesystem, path = folders.arrow_location(unquote(uri))
-        if missing := missing_columns(pq.read_schema(path, filesystem=filesystem), schema):
+        in_file = {name: data_type for name, data_type in schema.items() if f"/{name}=" not in path}
+        if missing := missing_columns(pq.read_schema(path, filesystem=filesystem), in_file):
             yield f"Missing column {', '.join(missing)} in {path}"
 
 
-def _check_footers(spark: SparkSession, uris: list[str], schema: Schema) -> None:
+def _faults_in_many_footers(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            faults = list(_footer_faults(batch["uri"].to_pylist(), schema))
+            faults = list(_footer_faults(batch["file_path"].to_pylist(), schema))
             yield pa.record_batch([pa.array(faults, pa.string())], ["fault"])
 
-    if len(uris) <= _FOOTERS_WITHOUT_A_JOB:
-        fault = next(_footer_faults(uris, schema), None)
-    else:
-        files = spark.createDataFrame(pa.table({"uri": uris})).repartition(spark.sparkContext.defaultParallelism)
-        fault = files.mapInArrow(check, "fault string").agg(F.min("fault")).first()[0]
-    if fault:
-        raise MissingColumnError(fault)
+    files = spark.read.format("binaryFile").load(list(map(folders.literal, paths)))
+    return files.select("_metadata.file_path").mapInArrow(check, "fault string")
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
@@ -118,7 +115,12 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> D
     if not paths:
         return folders.empty_table(spark, ddl(schema))
     rows = spark.read.schema(ddl(schema)).parquet(*map(folders.literal, paths))
-    _check_footers(spark, rows.inputFiles(), schema)
+    if len(rows._jdf.inputFiles()) <= _FOOTERS_WITHOUT_A_JOB:
+        fault = next(_footer_faults(rows.inputFiles(), schema), None)
+    else:
+        fault = _faults_in_many_footers(spark, paths, schema).agg(F.min("fault")).first()[0]
+    if fault:
+        raise MissingColumnError(fault)
     return rows
 
 

@@ -6,7 +6,7 @@ Run these with the RocksDB state store, as :func:`geoherald.session.build_sessio
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,11 +14,10 @@ from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
 from geoherald.operators import events, matching, notices
-from geoherald.operators.deliveries import MAX_ATTEMPTS
 from geoherald.operators.ordered import with_position
-from geoherald.operators.skew import look_up
+from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
-from geoherald.sources.logs import AppendLog, MergedTable
+from geoherald.sources.logs import AppendLog
 from geoherald.sources.tile_stores import TileStore
 from geoherald.streaming.runner import Pace, start
 
@@ -67,7 +66,8 @@ def compare_announced(
         outcomes = notices.split_outcomes(namings)
         good = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
         pairs = matching.match_pairs(read_subscriptions(), fetched.tiles_of(good), "source_file")
-        results = look_up(matching.tile_lists(pairs, "source_file"), good, "source_file", skewed_like=fetched.tiles)
+        lists = matching.tile_lists(pairs, "source_file")
+        results = join_many_to_many(lists, good, "source_file", skewed_like=fetched.tiles)
         outbox.write_results(results.select("batch_key", *MESSAGE_RESULT), outcomes)
         outbox.notify(outcomes, batch_key)
 
@@ -97,62 +97,3 @@ def log_unique_arrivals(messages: DataFrame, deployment: Deployment, pace: Pace
 
     sightings = _first_sightings(messages, deployment.prefix, "object_path", "sequencer")
     return start(sightings, deployment, "arrivals", handle, pace)
-
-
-class DeliveryCounter:
-    """Counts deliveries per message, and keeps those that reach ``max_attempts`` in a dead-letter table."""
-
-    _LAST = "struct<batch_id:bigint,batch_pos:int,body:string>"
-    _TALLY = {"message_id": "string", "deliveries": "bigint", "earliest": "array<timestamp_ntz>", "last": _LAST}
-    _DEAD_LETTER = {
-        "message_id": "string",
-        "deliveries": "bigint",
-        "first_received_at": "timestamp_ntz",
-        "exhausted_at": "timestamp_ntz",
-        "body": "string",
-    }
-
-    def __init__(self, spark: SparkSession, deployment: Deployment, max_attempts: int = MAX_ATTEMPTS):
-        self._deployment, self._max_attempts = deployment, max_attempts
-        self._tallies = MergedTable(spark, deployment.path("delivery_counts"), self._TALLY, self._add_tallies)
-        self._dead_letters = MergedTable(
-            spark, deployment.path("dead_letters", "messages"), self._DEAD_LETTER, self._newest
-        )
-
-    def _add_tallies(self, tallies: DataFrame, *per: str) -> DataFrame:
-        return tallies.groupBy("message_id", *per).agg(
-            F.expr("sum(deliveries) AS deliveries"),
-            F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {self._max_attempts}) AS earliest"),
-            F.expr("max(last) AS last"),
-        )
-
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        newest = F.expr("max(struct(deliveries, first_received_at, exhausted_at, body)) AS newest")
-        return rows.groupBy("message_id").agg(newest).select("message_id", "newest.*")
-
-    def _handle(self, deliveries: DataFrame, batch_key: str) -> None:
-        # Tallying per input partition first keeps a message with a flood of deliveries from filling one task.
-        in_order = Window.partitionBy("message_id", "share").orderBy("received_at")
-        shared_out = deliveries.withColumn("share", F.spark_partition_id())
-        single = shared_out.withColumn("place", F.row_number().over(in_order)).selectExpr(
-            "message_id",
-            "share",
-            "1L AS deliveries",
-            f"if(place <= {self._max_attempts}, array(received_at), NULL) AS earliest",
-            "struct(batch_id, batch_pos, body) AS last",
-        )
-        self._tallies.merge(batch_key, self._add_tallies(single, "share"))
-        seen = deliveries.select("message_id").distinct()
-        touched = self._tallies.read(only=lambda rows: rows.join(seen, "message_id", "left_semi"))
-        exhausted = touched.where(f"deliveries >= {self._max_attempts}").selectExpr(
-            "*", "earliest[0] AS first_received_at", "array_max(earliest) AS exhausted_at", "last.body AS body"
-        )
-        self._dead_letters.merge(batch_key, exhausted)
-
-    def follow(self, messages: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-        deliveries = messages.select("message_id", "batch_id", "batch_pos", "body", "received_at")
-        return start(deliveries, self._deployment, "deliveries", self._handle, pace)
-
-    def read(self) -> DataFrame:
-        return self._dead_letters.read()

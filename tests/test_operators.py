@@ -81,6 +81,12 @@ def test_a_salted_lookup_equals_the_plain_join_and_shares_out_its_busy_key(spark
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_a_key_that_is_busy_on_both_sides_gives_each_pair_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.geoherald.join.rows_per_salt": "10"})
+    left, right = (spark.range(90).selectExpr("greatest(id, 60) AS key", f"id DIV 2 AS {name}") for name in "ab")
+    assert_same_rows(skew.join_many_to_many(left, right, "key"), left.join(right, "key").collect())
+
+
 def test_positions_run_through_all_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ordered.with_position(spark.range(3000).selectExpr("if(id < 1000, 0, -id) AS value"), ["value"], "place")

@@ -13,6 +13,7 @@ from geoherald.sources import folders
 from geoherald.sources.tables import SCHEMAS, read_table, read_tables, stream_parquet, stream_table, table_path
 from geoherald.sources.tile_stores import TileFiles, TileTable
 from geoherald.streaming import messages, monitors, tiles
+from geoherald.streaming.dead_letters import DeadLetters
 from geoherald.streaming.runner import CATCH_UP, Pace
 from tests.support import expected, samples
 from tests.support.samples import announcement, delivery
@@ -68,7 +69,7 @@ class Services:
         return self._follow(tiles.DailyDigests, self.tiles(), self.areas)
 
     def exhausted(self):
-        return self._follow(messages.DeliveryCounter, self.stream("queue_messages"))
+        return self._follow(DeadLetters, self.stream("queue_messages"))
 
     def failures(self):
         return self._follow(monitors.FailureWindows, self.stream("invocations"))
@@ -147,6 +148,16 @@ def test_the_service_from_message_to_acknowledgement(spark, outbox, tmp_path, ta
     assert stored(deployment.path("quarantine", "messages")) == [("handle-1-3", "junk", "bad_body", "ping")]
 
 
+def test_a_flood_of_deliveries_keeps_its_tenth_time(spark, deployment, tmp_path):
+    flood = [
+        delivery("flood", number, 0, f"body {number}", samples.at((24_999 - number) // 2)) for number in range(25_000)
+    ]
+    samples.write(tmp_path / "queue_messages.parquet", "queue_messages", flood)
+    dead_letters = DeadLetters(spark, deployment)
+    dead_letters.follow(stream_table(spark, str(tmp_path), "queue_messages"), CATCH_UP).awaitTermination()
+    assert_same_rows(dead_letters.read(), [("flood", 25_000, samples.at(0), samples.at(4), "body 24999")])
+
+
 def test_the_watcher_names_every_file_once_and_isolates_damaged_ones(spark, outbox):
     landing = Path(outbox.deployment.landing_folder)
     samples.write(landing / "odd name[1]", "subscriptions", [feature("o", point(2, 2))])
