@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
-from geoherald.functions import predicates, wkb
+from geoherald.functions import wkb
 from geoherald.functions.boxes import BOX_FIELDS, BOX_TYPE
-from geoherald.functions.predicates import Edges
+from geoherald.functions.predicates import Edges, intersects
+from geoherald.functions.relation import relation
 
 _DESCRIPTION_FIELDS = f"state:string,envelope:{BOX_TYPE},vertices:bigint"
 
@@ -147,7 +148,7 @@ def simplify(geometry: str, tolerance: float) -> Column:
 
 @dataclass(frozen=True)
 class PairTest:
-    """A test from :mod:`geoherald.functions.predicates`, with the name and type of its outcome."""
+    """A test of two geometries, with the name and type of its outcome."""
 
     decide: Callable[[Edges, np.ndarray, np.ndarray], np.ndarray]
     outcome: pa.Field
@@ -176,5 +177,5 @@ class PairTest:
         return _udf(compare_geometries, self.data_type)(left, right)
 
 
-INTERSECTS = PairTest(predicates.intersects, pa.field("is_match", pa.bool_()))
-RELATION = PairTest(predicates.relation, pa.field("relation", pa.string()))
+INTERSECTS = PairTest(intersects, pa.field("is_match", pa.bool_()))
+RELATION = PairTest(relation, pa.field("relation", pa.string()))

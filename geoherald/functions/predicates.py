@@ -1,55 +1,35 @@
-"""Exact planar tests over one Arrow batch of candidate pairs.
-
-No tolerance is used anywhere: floating point decides where its error bound allows
-(Shewchuk, 1997), and integer arithmetic decides the rest.
-"""
+"""The exact test of whether two geometries share a point, over one Arrow batch of candidate pairs."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from geoherald.functions.orientation import side_of
 from geoherald.functions.wkb import POINT, POLYGON, Shapes, ranges
 
 _FANOUT_BITS = 3
 _QUERIES_AT_ONCE = 16_384
-# Relative error of a 2 x 2 determinant of rounded differences, and a floor that covers underflow.
-_RELATIVE_ERROR, _ABSOLUTE_ERROR = 3.4e-16, 1e-300
-
-
-def _integer_shift(values: np.ndarray) -> int:
-    """A power of two that makes all the values, and 1, whole numbers."""
-    return 53 - int(np.frexp(values)[1].min(initial=0))
-
 
-def _as_integers(values: np.ndarray, shift: int) -> np.ndarray:
-    """Python integers equal to ``values * 2 ** shift``."""
-    mantissa, exponent = np.frexp(values)
-    return (mantissa * 2.0**53).astype(np.int64).astype(object) << (exponent + shift - 53).astype(object)
 
+class Location(NamedTuple):
+    """Where points lie against geometries: in a polygon just to either of two ``sides``, and ``on_edge``.
 
-def _cross(ax, ay, bx, by, px, py):
-    return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    The sides differ only for a point on an edge, and are then those of that edge.
+    """
 
+    sides: np.ndarray
+    on_edge: np.ndarray
 
-def _side(ax, ay, bx, by, px, py) -> np.ndarray:
-    """1, 0 or -1 as each point lies left of, on or right of the line from a to b."""
-    with np.errstate(all="ignore"):
-        left, right = (bx - ax) * (py - ay), (by - ay) * (px - ax)
-        sure = np.abs(left - right) > _RELATIVE_ERROR * (np.abs(left) + np.abs(right)) + _ABSOLUTE_ERROR
-    side = np.where(sure, np.where(left > right, 1, -1), 0)
-    on_line = ((bx == ax) | (py == ay)) & ((by == ay) | (px == ax)) | (px == bx) & (py == by)
-    close = np.flatnonzero(~sure & ~on_line)
-    if len(close):
-        corners = np.stack([value[close] for value in (ax, ay, bx, by, px, py)])
-        side[close] = np.sign(_cross(*_as_integers(corners, _integer_shift(corners))))
-    return side
+    @property
+    def is_held(self) -> np.ndarray:
+        return self.sides[0] | self.on_edge
 
 
-def _straddles(edge: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For edges with overlapping boxes: -1 where they cross, 0 where they touch, 1 where they miss."""
-    return np.maximum(
-        _side(*edge, *other[:2]) * _side(*edge, *other[2:]), _side(*other, *edge[:2]) * _side(*other, *edge[2:])
-    )
+def _edges_meet(edge: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For edges with overlapping boxes: whether neither lies wholly to one side of the other."""
+    reaches_edge = side_of(*edge, *other[:2]) * side_of(*edge, *other[2:]) <= 0
+    return reaches_edge & (side_of(*other, *edge[:2]) * side_of(*other, *edge[2:]) <= 0)
 
 
 def _odd(keys: np.ndarray) -> np.ndarray:
@@ -107,37 +87,34 @@ class Edges:
                 high = np.minimum((node + 1 << _FANOUT_BITS) - 1, last[query] >> bits)
                 pending.append((level - 1, query, low, high))
 
-    def locate(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray, relate=None) -> np.ndarray:
-        """Place points against geometries by the even-odd rule; returns three flags per point.
+    def locate(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray, exactly=None) -> Location:
+        """Place each point against its geometry by the even-odd rule, counting each polygon's edges to its right.
 
-        They say whether it is inside when nudged right, inside when nudged across the edges that it
-        lies on, and on an edge. ``relate(query, edge)`` replaces the floating-point comparisons for
-        points that ``x`` and ``y`` only approximate.
+        Where ``x`` and ``y`` are only approximate, ``exactly(query, edge)`` gives edges and points as integers.
         """
-        crossed = flipped = np.empty(0, np.int64)
-        flags = np.zeros((3, len(rows)), bool)
+        crossed = touched = np.empty(0, np.int64)
+        found = Location(np.zeros((2, len(rows)), bool), np.zeros(len(rows), bool))
         for query, edge in self.search(rows, (x, y, np.full_like(x, np.inf), y)):
-            ends, px, py = relate(query, edge) if relate else (self.ends[:, edge], x[query], y[query])
-            ax, ay, bx, by = ends
-            side = np.sign(_cross(*ends, px, py)) if relate else _side(*ends, px, py)
+            (ax, ay, bx, by), px, py = exactly(query, edge) if exactly else (self.ends[:, edge], x[query], y[query])
+            side = side_of(ax, ay, bx, by, px, py)
             key, ring = query * self.parts + self.polygon[edge], self.polygon[edge] >= 0
             crosses = np.where(ay <= py, (by > py) & (side > 0), (by <= py) & (side < 0))
             crossed = _odd(np.concatenate([crossed, key[crosses & ring]]))
             on = side == 0
             for a, b, p in ((ax, bx, px), (ay, by, py)):
                 on[on] = (np.minimum(a[on], b[on]) <= p[on]) & (p[on] <= np.maximum(a[on], b[on]))
-            flipped = np.concatenate([flipped, key[on & ring]])
-            flags[2, query[on]] = True
-        flags[0, crossed // self.parts] = True
-        flags[1, _odd(np.concatenate([crossed, flipped])) // self.parts] = True
-        return flags
+            touched = np.concatenate([touched, key[on & ring]])
+            found.on_edge[query[on]] = True
+        found.sides[0, crossed // self.parts] = True
+        found.sides[1, _odd(np.concatenate([crossed, touched])) // self.parts] = True
+        return found
 
     def starts_inside(self, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
         """How many paths of each ``inner`` geometry begin in or on its ``outer`` geometry."""
         found = np.zeros(len(inner), np.int64)
         for pair, edge in self.search(inner, self.envelopes[:, outer]):
             pair, edge = pair[self.opens_path[edge]], edge[self.opens_path[edge]]
-            inside = self.locate(outer[pair], *self.ends[:2, edge]).any(0)
+            inside = self.locate(outer[pair], *self.ends[:2, edge]).is_held
             found += np.bincount(pair[inside], minlength=len(inner))
         return found
 
@@ -147,7 +124,7 @@ class Edges:
         for pair, edge in self.search(left, self.envelopes[:, right]):
             pair, edge = pair[~found[pair]], edge[~found[pair]]
             for query, other in self.search(right[pair], self.tree[0][:, edge]):
-                found[pair[query[_straddles(self.ends[:, edge[query]], self.ends[:, other]) <= 0]]] = True
+                found[pair[query[_edges_meet(self.ends[:, edge[query]], self.ends[:, other])]]] = True
         return found
 
 
@@ -159,83 +136,3 @@ def intersects(edges: Edges, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     rest = np.flatnonzero(~shared)
     shared[rest] = edges.starts_inside(left[rest], right[rest]) > 0
     return shared
-
-
-def relation(edges: Edges, area: np.ndarray, tile: np.ndarray) -> np.ndarray:
-    """'covered', 'overlapping', 'touching' or None (disjoint) for each tile against its area."""
-    tile_inside = edges.starts_inside(tile, area)
-    entangled = edges.contacts(area, tile) | (edges.starts_inside(area, tile) > 0)
-    tile_paths = np.diff(np.r_[0, np.cumsum(edges.opens_path)][edges.bounds])[tile]
-    labels = np.full(len(area), None, object)
-    labels[tile_inside > 0] = "covered"
-
-    # The edges of a pair cut each other into fragments, and every face between them borders on a
-    # fragment. So it is enough to look at one point of each fragment, and just left and right of it.
-    doubtful = np.flatnonzero(entangled | (tile_inside > 0) & (tile_inside < tile_paths))
-    area, tile = area[doubtful], tile[doubtful]
-    outer, inner = edges.envelopes[:, area], edges.envelopes[:, tile]
-    sticks_out = ((inner[:2] < outer[:2]) | (inner[2:] > outer[2:])).any(0)
-    may_share_area = (np.maximum(inner[:2], outer[:2]) < np.minimum(inner[2:], outer[2:])).all(0)
-    shares_area = np.zeros(len(doubtful), bool)
-    probe = _prober(edges)
-    for pair, edge, knife in _fragment_starts(edges, area, tile):
-        # One probe per pair often settles it, so probes go in waves of doubling size.
-        wave = np.log2(np.arange(len(pair)) - np.searchsorted(pair, pair) + 1).astype(np.int64)
-        for number in range(wave.max(initial=-1) + 1):
-            now = np.flatnonzero((wave == number) & (~sticks_out | may_share_area & ~shares_area)[pair])
-            if len(now):
-                outside, shared = probe(area[pair[now]], tile[pair[now]], edge[now], knife[:, now])
-                sticks_out[pair[now[outside]]] = True
-                shares_area[pair[now[shared]]] = True
-    labels[doubtful] = np.where(sticks_out, np.where(shares_area, "overlapping", "touching"), "covered")
-    return labels
-
-
-def _fragment_starts(edges: Edges, area: np.ndarray, tile: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield (pair, edge, knife), sorted by pair: a fragment starts where the knife's line meets the edge."""
-
-    def knife_through(line: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        zero, one = np.zeros_like(x), np.ones_like(x)
-        return np.where(line[0] == line[2], [zero, y, one, y], [x, zero, x, one])
-
-    window = edges.envelopes[:, tile]
-    for owner, others in ((tile, (area, tile)), (area, (tile, area))):
-        for pair, edge in edges.search(owner, window):
-            box = edges.tree[0][:, edge]
-            box = np.vstack([np.maximum(box[:2], window[:2, pair]), np.minimum(box[2:], window[2:, pair])])
-            for other in others:
-                for query, cutter in edges.search(other[pair], box):
-                    line, knife = edges.ends[:, edge[query]], edges.ends[:, cutter]
-                    sides = _side(*line, *knife[:2]), _side(*line, *knife[2:])
-                    cuts = (sides[0] * sides[1] <= 0) & (_side(*knife, *line[:2]) * _side(*knife, *line[2:]) < 0)
-                    yield pair[query[cuts]], edge[query[cuts]], knife[:, cuts]
-                    for end in (knife[:2], knife[2:]):
-                        between = (np.minimum(line[:2], line[2:]) < end) & (end < np.maximum(line[:2], line[2:]))
-                        cuts = (sides[0] == 0) & (sides[1] == 0) & between.any(0)
-                        yield pair[query[cuts]], edge[query[cuts]], knife_through(line[:, cuts], *end[:, cuts])
-            yield pair, edge, knife_through(edges.ends[:, edge], *edges.ends[:2, edge])
-
-
-def _prober(edges: Edges):
-    """A function that looks just past a knife along an edge, for tile outside the area and for shared ground."""
-    shift = _integer_shift(edges.ends)
-    # Two cuts of one edge lie more than 2 ** -bits of it apart, so one such step stays in the fragment.
-    bits = 4 * (shift + int(np.frexp(edges.ends)[1].max(initial=1))) + 8
-
-    def probe(area: np.ndarray, tile: np.ndarray, edge: np.ndarray, knife: np.ndarray):
-        ax, ay, bx, by = _as_integers(edges.ends[:, edge], shift)
-        knife = _as_integers(knife, shift)
-        before, after = _cross(*knife, ax, ay), _cross(*knife, bx, by)
-        has_sides = before != after
-        step = (before << bits) // np.where(has_sides, before - after, 1) + 1
-        px, py = (ax << bits) + step * (bx - ax), (ay << bits) + step * (by - ay)
-        x, y = ((value / (1 << shift + bits)).astype(float) for value in (px, py))
-
-        def exactly(query: np.ndarray, near: np.ndarray):
-            return _as_integers(edges.ends[:, near], shift + bits), px[query], py[query]
-
-        in_area, in_tile = edges.locate(area, x, y, exactly), edges.locate(tile, x, y, exactly)
-        outside = in_tile[2] & ~in_area.any(0) | has_sides & (in_tile[:2] & ~in_area[:2]).any(0)
-        return outside, has_sides & (in_tile[:2] & in_area[:2]).any(0)
-
-    return probe
