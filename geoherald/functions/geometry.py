@@ -158,15 +158,16 @@ class PairTest:
         return from_arrow_type(self.outcome.type)
 
     def run(self, left: pa.Array, right: pa.Array, outlines: dict[bytes, bytes]) -> pa.Array:
-        """Test one batch of pairs. Each distinct value is decoded once, after lookup in ``outlines``."""
+        """Test one batch of pairs, after lookup in ``outlines``. Repeated values and pairs cost nothing more."""
         both = pa.concat_arrays([left.cast(pa.large_binary()), right.cast(pa.large_binary())])
         encoded = both.dictionary_encode(null_encoding="encode")
         distinct, positions = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         if outlines:
             values = distinct.to_numpy(zero_copy_only=False)
             distinct = pa.array(list(map(outlines.get, values, values)), pa.large_binary())
-        outcomes = self.decide(Edges(wkb.Shapes(distinct)), positions[: len(left)], positions[len(left) :])
-        return pa.array(outcomes, self.outcome.type)
+        pairs, copies = np.unique(positions[: len(left)] * len(distinct) + positions[len(left) :], return_inverse=True)
+        outcomes = self.decide(Edges(wkb.Shapes(distinct)), *np.divmod(pairs, len(distinct)))
+        return pa.array(outcomes[copies], self.outcome.type)
 
     def column(self, left: str, right: str, outlines: Broadcast | None) -> Column:
         """The outcome for two geometry columns, which may hold keys of the broadcast ``outlines``."""

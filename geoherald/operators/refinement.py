@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from geoherald.functions.geometry import PairTest
 from geoherald.operators.grid import Side, join_sides, take_census
 from geoherald.operators.skew import JoinLimits, look_up
-from geoherald.session import materialize
+from geoherald.session import materialize, shuffle_partitions
 
 _DIGEST = "unhex(sha2(geometry, 256))"
 # Each side's geometry or digest, and the bytes still to be fetched for it.
@@ -128,5 +128,8 @@ def _test_groups(grouped: DataFrame, outlines: DataFrame, test: PairTest, shared
         outcomes = test.run(pairs["_left"].combine_chunks(), pairs["_right"].combine_chunks(), known)
         return pairs.append_column(test.outcome, outcomes).select([*carried.names, test.outcome.name])
 
+    # Digests make the shuffle look small, and adaptive execution would merge it into too few tasks.
+    tasks = shuffle_partitions(grouped.sparkSession)
+    grouped, outlines = grouped.repartition(tasks, "_group"), outlines.repartition(tasks, "_needed_by")
     cogroups = grouped.groupBy("_group").cogroup(outlines.groupBy("_needed_by"))
     return cogroups.applyInArrow(test_group, StructType([*carried]).add(test.outcome.name, test.data_type))
