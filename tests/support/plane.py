@@ -5,7 +5,7 @@ import math
 import struct
 from fractions import Fraction
 from functools import cache, cached_property
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 
@@ -85,10 +85,12 @@ class Geometry:
     def ends(self):
         return np.array([(*tail, *head) for tail, head, _ in self.edges]).T
 
-    def edges_near(self, xmin, ymin, xmax, ymax):
-        xs, ys = self.ends[0::2], self.ends[1::2]
-        near = (xs.min(0) <= xmax) & (xs.max(0) >= xmin) & (ys.min(0) <= ymax) & (ys.max(0) >= ymin)
-        return [self.edges[index] for index in np.flatnonzero(near)]
+    @cached_property
+    def _arrangement(self):
+        return _Arrangement(self.edges)
+
+    def edges_near(self, *box):
+        return self._arrangement.near(*box)
 
     def holds(self, point):
         inside = set()
@@ -140,36 +142,50 @@ def intersects(first, second):
     )
 
 
-def _scan_lines(edges, xmin, xmax):
-    """Every x at which edges end or cross."""
-    xs = {Fraction(x) for a, b, _ in edges for x in (a[0], b[0])} | {Fraction(xmin), Fraction(xmax)}
-    for (a, b, _), (c, d, _) in combinations(edges, 2):
-        if boxes_overlap((*map(min, a, b), *map(max, a, b)), (*map(min, c, d), *map(max, c, d))) and _cross(a, b, c, d):
-            share = _turn(c, d, a) / (_turn(c, d, a) - _turn(c, d, b))
-            xs.add(Fraction(a[0]) + share * (Fraction(b[0]) - Fraction(a[0])))
-    return sorted(x for x in xs if xmin <= x <= xmax)
+class _Arrangement:
+    """Some edges, and the vertical lines and heights at which they cut each other."""
 
+    def __init__(self, edges):
+        self.edges = edges
+        self.boxes = np.array([(*map(min, a, b), *map(max, a, b)) for a, b, _ in edges]).reshape(-1, 4).T.copy()
+
+    def near(self, xmin, ymin, xmax, ymax):
+        left, bottom, right, top = self.boxes
+        near = (left <= xmax) & (right >= xmin) & (bottom <= ymax) & (top >= ymin)
+        return [self.edges[index] for index in np.flatnonzero(near)]
 
-def _heights(edges, x):
-    ys = set()
-    for a, b, _ in edges:
-        if min(a[0], b[0]) <= x <= max(a[0], b[0]):
-            ax, ay, bx, by = map(Fraction, (*a, *b))
-            ys |= {ay, by} if ax == bx else {ay + (by - ay) * (x - ax) / (bx - ax)}
-    return sorted(ys)
+    def lines(self, xmin, xmax):
+        """Every x at which edges end or cross."""
+        xs = {Fraction(x) for a, b, _ in self.edges for x in (a[0], b[0])} | {Fraction(xmin), Fraction(xmax)}
+        for (a, b, _), box in zip(self.edges, self.boxes.T):
+            for c, d, _ in self.near(*box):
+                if not {a, b} & {c, d} and _cross(a, b, c, d):
+                    share = _turn(c, d, a) / (_turn(c, d, a) - _turn(c, d, b))
+                    xs.add(Fraction(a[0]) + share * (Fraction(b[0]) - Fraction(a[0])))
+        return sorted(x for x in xs if xmin <= x <= xmax)
+
+    def heights(self, x):
+        ys = set()
+        for a, b, _ in self.near(float(x), -math.inf, float(x), math.inf):
+            if min(a[0], b[0]) <= x <= max(a[0], b[0]):
+                ax, ay, bx, by = map(Fraction, (*a, *b))
+                ys |= {ay, by} if ax == bx else {ay + (by - ay) * (x - ax) / (bx - ax)}
+        return sorted(ys)
 
 
 def relation(area, tile):
     """Look at a point of every vertex, edge piece and face of the two shapes' arrangement."""
     if not intersects(area, tile):
         return None
-    edges = tile.edges + area.edges_near(*tile.envelope)
-    if len(edges) == len(tile.edges) and all(area.holds(path[0]) for path in tile.paths):
+    if not area.edges_near(*tile.envelope) and all(area.holds(path[0]) for path in tile.paths):
         return "covered"
-    lines = _scan_lines(edges, tile.envelope[0], tile.envelope[2])
-    covered, shares_area = True, False
+    # Outside the box that both have in common they share nothing, and the tile isn't covered.
+    common = (*map(max, area.envelope[:2], tile.envelope[:2]), *map(min, area.envelope[2:], tile.envelope[2:]))
+    arrangement = _Arrangement(tile.edges_near(*common) + area.edges_near(*common))
+    lines = arrangement.lines(common[0], common[2])
+    covered, shares_area = common == tile.envelope, False
     for x, is_between in [((a + b) / 2, True) for a, b in pairwise(lines)] + [(x, False) for x in lines]:
-        ys = _heights(edges, x)
+        ys = arrangement.heights(x)
         for y, is_face in [((a + b) / 2, is_between) for a, b in pairwise(ys)] + [(y, False) for y in ys]:
             if (covered or is_face) and tile.holds((x, y)):
                 in_area = area.holds((x, y))
@@ -181,13 +197,12 @@ def relation(area, tile):
 
 def covered_area(region, tiles):
     """The exact area of a union of geometries, and of its part within any of the tiles."""
-    edges = [edge for geometry in (*region, *tiles) for edge in geometry.edges]
+    arrangement = _Arrangement([edge for geometry in (*region, *tiles) for edge in geometry.edges])
+    lines = arrangement.lines(min(g.envelope[0] for g in region), max(g.envelope[2] for g in region))
     total = covered = 0
-    for left, right in pairwise(
-        _scan_lines(edges, min(g.envelope[0] for g in region), max(g.envelope[2] for g in region))
-    ):
+    for left, right in pairwise(lines):
         x = (left + right) / 2
-        for low, high in pairwise(_heights(edges, x)):
+        for low, high in pairwise(arrangement.heights(x)):
             if any(geometry.holds((x, (low + high) / 2)) for geometry in region):
                 total += (right - left) * (high - low)
                 covered += (right - left) * (high - low) * any(tile.holds((x, (low + high) / 2)) for tile in tiles)
