@@ -14,7 +14,19 @@ from geoherald.operators.spatial_join import self_join
 from geoherald.session import materialize
 from geoherald.sources.tables import FEATURES
 
-_LINKS_PER_CHUNK = 2_000_000
+_LINKS_PER_CHUNK = 500_000
+
+
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the nodes in ``a`` with those in ``b``. ``labels`` has the least node of each node's set, before and after."""
+    a, b = labels[a], labels[b]
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels != (above := labels[labels])).any():
+            labels = above
+        a, b = labels[a], labels[b]
+    return labels
 
 
 def _label_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -25,13 +37,7 @@ def _label_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     ranks[ends.indices.to_numpy()] = np.r_[links["a_rank"].to_numpy(), links["b_rank"].to_numpy()]
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
-    label = np.arange(len(ranks))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while (label != (above := label[label])).any():
-            label = above
-        a, b = label[a], label[b]
+    label = merge_labels(np.arange(len(ranks)), a, b)
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch([nodes, nodes.take(label)], ["node", "label"])
 
@@ -42,7 +48,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     Tasks take the links in chunks, and give each connected piece one label. A node that got several
     labels links them, which gives a much smaller graph for the next pass. Links are regrouped by
     node between passes and labels are picked by a fresh hash, so even a long chain needs only a
-    logarithmic number of passes, and a hub never has to fit in one task.
+    logarithmic number of passes, and a hub never has to fit in one task. The last pass is the one
+    whose links fit in a single chunk. ``links`` is read twice, so it should be stored.
     """
     node_type = links.schema[0].dataType.simpleString()
 
@@ -61,20 +68,23 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     links, passes = links.toDF("a", "b"), []
     while True:
         ranked = links.selectExpr("a", "b", *(f"xxhash64({len(passes)}, {end}) AS {end}_rank" for end in "ab"))
+        if is_last := links.count() <= links_per_chunk:
+            ranked = ranked.coalesce(1)
+        elif passes:
+            ranked = ranked.hint("rebalance", "a").sortWithinPartitions("a")
         # Chunks follow row order, which a retried task may change, so labels are stored before any shuffle.
         labels = materialize(ranked.mapInArrow(label_pieces, f"node {node_type}, label {node_type}"))
+        if is_last:
+            break
         nodes = labels.groupBy("node").agg(F.collect_set("label").alias("labels"))
         nodes = materialize(
             nodes.selectExpr("node", "array_min(labels) AS component", "array_remove(labels, component) AS others")
         )
         passes.append(nodes.drop("others"))
         merged = nodes.selectExpr("component AS a", "explode(others) AS b")
-        if merged.isEmpty():
-            break
-        links = merged.distinct().selectExpr("inline(array((a, b), (b AS a, a AS b)))")
-        links = links.hint("rebalance", "a").sortWithinPartitions("a")
+        links = materialize(merged.distinct().selectExpr("inline(array((a, b), (b AS a, a AS b)))"))
 
-    components = passes.pop()
+    components = labels
     for earlier in reversed(passes):
         later = materialize(components.toDF("component", "merged_into"))
         components = look_up(earlier, later, "component", "left").selectExpr("node", "coalesce(merged_into, component)")
@@ -83,7 +93,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
 
 def _with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
     """Add ``least_key``, ``size`` and further totals of its component to each row; an unlinked ``node`` is alone."""
-    members = keys.join(connected_components(links), "node", "left")
+    members = keys.join(connected_components(materialize(links)), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     groups = members.groupBy("component").agg(*map(F.expr, ("min(node) AS least_key", "count(*) AS size", *totals)))
     return look_up(members, groups, "component")

@@ -44,7 +44,7 @@ def look_up(
     is sampled in place of ``rows``, if those are costly to compute twice.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    if _spark_broadcasts(table):
+    if spark_broadcasts(table):
         return rows.join(table, keys, how)
     sample = _key_sample(skewed_like or rows, keys)
     return salted_join(rows, table, keys, busy_keys(keys, sample, sample.where("false")), how)
@@ -52,13 +52,14 @@ def look_up(
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """As :func:`look_up`, for an inner join in which a key may be busy on either side, or on both."""
-    if _spark_broadcasts(right):
+    if spark_broadcasts(right):
         return left.join(right, key)
     samples = (_key_sample(side, [key]) for side in (skewed_like or left, right))
     return salted_join(left, right, [key], busy_keys([key], *samples))
 
 
-def _spark_broadcasts(table: DataFrame) -> bool:
+def spark_broadcasts(table: DataFrame) -> bool:
+    """Whether a table is under the session's broadcast threshold."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

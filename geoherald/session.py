@@ -67,14 +67,16 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(token)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, a table is read by column and tells the optimizer its true size.
     """
     spark = reader or rows.sparkSession
     path = f"{_scratch.get() or shared_folder(spark)}/scratch-{uuid4().hex}"
-    rows.write.parquet(path, compression="snappy")
+    rows.write.options(**({"compression": "snappy"} | (options or {}))).parquet(path)
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
 
 
