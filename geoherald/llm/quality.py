@@ -114,10 +114,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id)", "string(lang)", "string(source)", "text").mapInArrow(count, schema)
 
 
+def _signals(rules: Sequence[Rule]) -> dict[str, str]:
+    return {"n_words": "n_words"} | {rule.name: rule.signal for rule in rules}
+
+
 def sketch_signals(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Sketches of the rules' signals and of ``n_words``: ``lang``, ``source``, ``signal``, ``bucket``, ``docs``."""
-    signals = {"n_words": "n_words"} | {rule.name: rule.signal for rule in rules}
-    values = F.create_map(*(part for name, sql in signals.items() for part in (F.lit(name), F.expr(f"double({sql})"))))
+    signals = _signals(rules)
+    values = F.map_from_arrays(F.lit(list(signals)), F.array(*(F.expr(f"double({sql})") for sql in signals.values())))
     bucket = F.round(F.log1p(F.col("value") / _SKETCH_UNIT) / _SKETCH_STEP).cast("int")
     return (
         counts.where("n_words > 0")
@@ -137,20 +141,25 @@ def sketch_quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
     return ranked.groupBy(*keys, "signal").agg(*quartiles, F.sum("docs").alias("docs"))
 
 
-def learn_norms(sketches: DataFrame, prior_docs: float = 50) -> DataFrame:
-    """``lang``, ``source`` and ``norms``, a map from signal to quartiles. Sketches of several loads may be unioned.
+def learn_norms(sketches: DataFrame, rules: Sequence[Rule] = RULES, prior_docs: float = 50) -> DataFrame:
+    """``lang``, ``source`` and ``norms``, which has the quartiles of each signal. Sketches of several loads may be unioned.
 
-    A source's quartiles are blended with its language's, which count as ``prior_docs`` documents, so
-    that a handful of bad documents doesn't become its own norm.
+    A source's quartiles are blended with its language's, which count as ``prior_docs`` documents, and
+    drawn apart as far as both disagree. So a handful of bad documents doesn't become its own norm,
+    but a source of some size may be as different as it likes.
     """
-    own, language = sketch_quartiles(sketches, "lang", "source"), sketch_quartiles(sketches, "lang")
-    both = own.alias("own").join(language.alias("wider"), F.expr("own.lang <=> wider.lang AND own.signal = wider.signal"))
-    blended = ", ".join(
-        f"(own.docs * own.{name} + {prior_docs} * wider.{name}) / (own.docs + {prior_docs}) AS {name}"
-        for name in _QUARTILES
+    own, wider = sketch_quartiles(sketches, "lang", "source").alias("own"), sketch_quartiles(sketches, "lang").alias("wider")
+    trust = F.col("own.docs") / (F.col("own.docs") + prior_docs)
+    disagreement = trust * (1 - trust) * F.abs(F.col("own.median") - F.col("wider.median"))
+    blended = F.struct(
+        *(
+            (trust * F.col(f"own.{name}") + (1 - trust) * F.col(f"wider.{name}") + (2 * rank - 1) * disagreement).alias(name)
+            for name, rank in _QUARTILES.items()
+        )
     )
-    norms = F.expr(f"map_from_entries(collect_list((own.signal, struct({blended})))) AS norms")
-    return both.groupBy("own.lang", "source").agg(norms)
+    norms = (F.max(F.when(F.col("own.signal") == name, blended)).alias(name) for name in _signals(rules))
+    both = own.join(wider, F.expr("own.lang <=> wider.lang AND own.signal = wider.signal"))
+    return both.groupBy("own.lang", "source").agg(F.struct(*norms).alias("norms"))
 
 
 def _breaks(rule: Rule, tolerance: float) -> Column:
@@ -173,7 +182,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, tolerance: flo
     """
     counts = store(text_counts(docs))
     group = F.struct("lang", "source").alias("group")
-    norms = store(learn_norms(sketch_signals(counts, rules)).select(group, "norms"))
+    norms = store(learn_norms(sketch_signals(counts, rules), rules).select(group, "norms"))
     broken = F.array_compact(F.array(*(F.when(_breaks(rule, tolerance), rule.name) for rule in rules)))
     return (
         look_up(counts.select("doc_id", *COUNTS, group), norms, "group", "left")
