@@ -10,7 +10,7 @@ from geoherald.session import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes wide, so row groups are kept small and their size is checked from the first row on.
-_WIDE_ROW_OPTIONS = {
+WIDE_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
@@ -23,7 +23,7 @@ def store(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, options=_WIDE_ROW_OPTIONS)
+        return materialize(rows, options=WIDE_ROW_OPTIONS)
     finally:
         settings.set(_FREE_SHUFFLES, earlier)
 
@@ -35,8 +35,18 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns as they are, whose ``doc_id`` is in ``ids``."""
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_by_id(wrapped, store(ids.select("doc_id")), "left_semi").select("row.*")
+    return unwrap(join_by_id(wrap(docs, "doc_id"), store(ids.select("doc_id")), "left_semi"))
+
+
+def wrap(docs: DataFrame, *beside: Column | str) -> DataFrame:
+    """Put all columns into the struct ``row``, where no working column can clash with them."""
+    return docs.select(F.struct("*").alias("row"), *beside)
+
+
+def unwrap(rows: DataFrame, **changes: Column) -> DataFrame:
+    """Undo :func:`wrap`, replacing or adding the columns in ``changes``."""
+    columns = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names} | changes
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

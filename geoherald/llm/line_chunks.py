@@ -8,7 +8,7 @@ Chunks with equal digests are then compared byte for byte, and all but the first
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.llm.frames import join_by_id, let, store
+from geoherald.llm.frames import join_by_id, let, store, unwrap, wrap
 from geoherald.operators.skew import look_up
 
 _BASE = 1_000_003
@@ -104,7 +104,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     """
     repeats = repeated_chunks(docs, line_chunks(docs, window, reach))
     gaps = F.expr("array_sort(collect_set(struct(first_line AS start, first_line + n_lines AS end))) AS gaps")
-    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), store(repeats.groupBy("doc_id").agg(gaps)), "left")
+    rows = join_by_id(wrap(docs, "doc_id"), store(repeats.groupBy("doc_id").agg(gaps)), "left")
 
     def between_gaps(lines: Column) -> Column:
         starts, ends = F.array_prepend("gaps.end", 0), F.array_append("gaps.start", F.size(lines))
@@ -113,4 +113,4 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     shortened = F.array_join(let(F.split("row.text", "\n"), between_gaps), "\n")
     text = F.when(F.col("gaps").isNull(), F.col("row.text")).otherwise(shortened)
     removed = F.expr("coalesce(aggregate(gaps, 0L, (total, gap) -> total + gap.end - gap.start), 0)")
-    return rows.select(F.inline(F.array(F.col("row").withField("text", text).withField("removed_lines", removed))))
+    return unwrap(rows, text=text, removed_lines=removed)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoherald.llm.frames import join_by_id, store, uniform
+from geoherald.llm.frames import join_by_id, store, uniform, unwrap, wrap
 from geoherald.operators.skew import look_up
 
 WORD_COUNT = r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"
@@ -137,5 +137,4 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, whole and with all its columns, as often as :func:`plan_mixture` draws its document."""
     draws = store(plan_mixture(docs, recipe).groupBy("doc_id").count())
-    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), draws)
-    return rows.selectExpr("row", "explode(sequence(1, count))").select("row.*")
+    return unwrap(join_by_id(wrap(docs, "doc_id"), draws).selectExpr("row", "explode(sequence(1, count))"))

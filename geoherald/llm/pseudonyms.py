@@ -16,7 +16,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.llm.frames import let
+from geoherald.llm.frames import let, unwrap, wrap
 
 _ROUNDS = 10
 _FIRST_DAY = date(1900, 1, 1)
@@ -97,11 +97,11 @@ def _with_luhn_digit(number: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which tells the card network, stays."""
+    """The first digit tells the card network, is from 2 to 6, and stays."""
 
     def change(number: Column) -> Column:
         permuted = _permute_between(cipher, number, F.lit(1), F.lit(1), "card")
-        return F.when(_with_luhn_digit(number) == number, _with_luhn_digit(permuted))
+        return F.when(number.rlike("^[2-6]") & (_with_luhn_digit(number) == number), _with_luhn_digit(permuted))
 
     return _within_separators(value, change)
 
@@ -242,9 +242,7 @@ def _rewrite(docs: DataFrame, key: str, direction: int, kinds: Sequence[Kind]) -
 
     matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
     result = let(matches, lambda values: let(F.transform(values, replacement), lambda new: outcome(values, new)))
-    rows = docs.select(F.struct("*").alias("row"), F.inline(F.array(result)))
-    row = F.col("row").withField("text", F.col("text")).withField("replaced", F.col("replaced"))
-    return rows.select(row.alias("row")).select("row.*")
+    return unwrap(wrap(docs, result.alias("new")), text=F.col("new.text"), replaced=F.col("new.replaced"))
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
