@@ -7,7 +7,7 @@ nothing left to merge leave the matrix.
 
 import heapq
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -144,7 +144,8 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     split = regex.compile(vocabulary.pattern).findall
-    pieces = [split(text or "", concurrent=False) for text in texts.to_pylist()]
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    pieces = [split(text.decode(errors="replace"), concurrent=False) for text in raw]
     distinct = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
     encoded = _encode_pieces(distinct.dictionary, vocabulary).take(distinct.indices)
     return pa.ListArray.from_arrays(encoded.offsets.take(arrays.offsets_of(list(map(len, pieces)))), encoded.values)
@@ -157,6 +158,13 @@ def _decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
 
+def _with_column(rows: DataFrame, source: str, name: str, data_type: str, append: Callable) -> DataFrame:
+    """Have ``append`` extend batches by a column. Only ``source`` keeps its name meanwhile, as Arrow tasks refuse some."""
+    rows = rows.drop(name)
+    plain = rows.toDF(*(column if column == source else f"_{place}" for place, column in enumerate(rows.columns)))
+    return plain.mapInArrow(append, f"{plain.schema.toDDL()}, {name} {data_type}").toDF(*rows.columns, name)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the ``token_ids`` of each ``text``, without special tokens. Nothing is shuffled.
 
@@ -170,8 +178,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in arrays.text_slices(batches, 2 << 20):
             yield batch.append_column("token_ids", _encode_texts(batch["text"], shared.value))
 
-    docs = docs.drop("token_ids")
-    return docs.mapInArrow(add_ids, f"{docs.schema.toDDL()}, token_ids array<int>")
+    return _with_column(docs, "text", "token_ids", "array<int>", add_ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -186,5 +193,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in arrays.slices(whole, pc.list_value_length(whole["token_ids"]), _IDS_PER_SLICE):
                 yield batch.append_column("decoded", _decode_lists(batch["token_ids"], shared.value))
 
-    rows = rows.drop("decoded")
-    return rows.mapInArrow(add_bytes, f"{rows.schema.toDDL()}, decoded binary")
+    return _with_column(rows, "token_ids", "decoded", "binary", add_bytes)

@@ -113,16 +113,17 @@ def _excerpts(labelled: DataFrame, sizes: DataFrame, rows_per_language: int) ->
     # Thinning by the known counts first leaves each language's window a few times the wanted rows.
     drawn = labelled.join(F.broadcast(sizes), "lang").where(uniform("doc_id") * F.col("count") < 3 * rows_per_language)
     start = F.expr(f"int(1 + pmod(xxhash64(text), greatest(1, length(text) - {_EXCERPT_CHARS})))")
-    drawn = drawn.select("lang", uniform("doc_id").alias("lot"), F.substring("text", start, _EXCERPT_CHARS).alias("text"))
+    excerpts = drawn.groupBy("lang", F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARS)).alias("text"))
+    excerpts = excerpts.agg(F.min(uniform("doc_id")).alias("lot"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    return drawn.distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    return excerpts.withColumn("place", place).where(F.col("place") <= rows_per_language)
 
 
 def learn_languages(labelled: DataFrame, rows_per_language: int = 256, most_languages: int = 256) -> list[Automaton]:
     """Build one automaton for each ``lang``, from rows with a ``lang`` and a letter in their ``text``.
 
     The sample is bounded: up to ``rows_per_language`` rows, drawn evenly by a hash of ``doc_id``,
-    give an excerpt of 256 characters each; repeated rows give it once. By default an automaton
+    give an excerpt of 256 characters each; copies give it once. By default an automaton
     takes about 2 MB, and more than ``most_languages`` labels are refused, which bounds the model.
     """
     labelled = labelled.selectExpr("doc_id", "string(lang)", "text")
@@ -156,4 +157,5 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
             languages, scores = _predict(batch["text"], shared.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
 
-    return docs.selectExpr("bigint(doc_id)", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    texts = docs.selectExpr("bigint(doc_id)", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
