@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
 from geoherald.llm.frames import store, uniform
+from geoherald.session import shuffle_partitions
 
 _KMEANS_ROUNDS = 15
 _QUERIES_AT_ONCE = 256
@@ -248,6 +249,9 @@ def search(
 
     blocks = max(1, math.ceil(total / shard_rows))
     entries = _sharded_entries(index, shard_rows).withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    # Walking the cells takes far more time than a query's bytes suggest, so queries are dealt out by their number.
+    tasks = max(blocks, min(shuffle_partitions(queries.sparkSession), total // _QUERIES_AT_ONCE))
+    queries = queries.repartition(tasks, "vec_id")
     probes = _probes(index, queries, to_visit, shard_rows).withColumn("block", F.pmod(F.hash("vec_id"), blocks))
     found = entries.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block")).applyInArrow(rerank, _FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
