@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoherald.llm import bpe
-from geoherald.llm.frames import store
+from geoherald.llm.frames import WIDE_ROW_OPTIONS, unwrap, wrap
 from geoherald.llm.line_chunks import remove_repeated_chunks
 from geoherald.llm.mixing import mix_documents
 from geoherald.llm.near_duplicates import drop_near_duplicates
 from geoherald.llm.quality import drop_low_quality
 from geoherald.llm.queries import MIXTURE, read_documents, read_vocabulary
+from geoherald.session import new_workspace, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,12 +23,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated chunks of lines. A shortened document gets its new ``n_chars``, and goes if it is left blank."""
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
-    is_whole = F.col("removed_lines") == 0
-    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(is_whole, columns["n_chars"]).otherwise(F.length("text"))
-    return cleaned.where(is_whole | F.col("text").rlike(r"\S")).select(*(c.alias(name) for name, c in columns.items()))
+    rows = wrap(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    changes, is_whole = {"text": F.col("text")}, F.col("removed_lines") == 0
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
+    return unwrap(remove_repeated_chunks(rows).where(is_whole | F.col("text").rlike(r"\S")), **changes)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again.
+
+    A stage's own working tables are removed as soon as its result is written.
+    """
+    docs, workspace = read_documents(spark, sf_dir), new_workspace(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.options(**WIDE_ROW_OPTIONS).parquet(f"{workspace}/{name}")
+        docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
