@@ -10,16 +10,16 @@ the coarser of its two home levels.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from geoherald.functions import boxes
+from geoherald.functions import boxes, geometry
 from geoherald.operators import skew
 from geoherald.operators.skew import JoinLimits
-from geoherald.session import spread
+from geoherald.session import estimated_bytes, materialize, spread
 
 BOX = "geometry_bbox"
 _CELL = ["_lane", "_cell_x", "_cell_y"]
@@ -61,10 +61,16 @@ class SizeClass:
 
 @dataclass(frozen=True)
 class Side:
-    """One input of a join: its rows that could have a partner, and its census."""
+    """One input of a join: its rows that could have a partner, and what the census found.
+
+    ``outlines`` has each distinct large ``geometry`` with its ``_size``. ``unreadable`` has the input's
+    rows with an unreadable geometry, if the census was asked for them.
+    """
 
     rows: DataFrame
     census: list[SizeClass]
+    outlines: DataFrame
+    unreadable: DataFrame | None
 
     @property
     def total_bytes(self) -> int:
@@ -75,33 +81,62 @@ class Side:
         return sum(size_class.outline_bytes for size_class in self.census)
 
 
-def take_census(left: DataFrame, right: DataFrame, limits: JoinLimits) -> tuple[Side, Side]:
-    """Measure both inputs by box size in one job, which returns at most 60 rows for each.
+def take_census(left: DataFrame, right: DataFrame, limits: JoinLimits, find_unreadable: bool = False) -> tuple[Side, Side]:
+    """Measure both inputs by box size, and gather their large geometries, in one pass. At most 60 rows each are collected.
 
     Each input is also narrowed to the other's hull. That filter reaches the Parquet scan, so a
     local batch reads little of a large table that is stored by place.
     """
-    inputs = [_with_extent(left), _with_extent(right)]
-    measured = [
-        rows.selectExpr(f"{side} AS side", *_EXTENT, f"{BOX} AS box", *_byte_sizes(rows, limits))
-        for side, rows in enumerate(inputs)
-    ]
+    inputs = (left, right) if find_unreadable else (_near(left, right, limits), _near(right, left, limits))
+    measured = [_measure(rows, number, limits, find_unreadable) for number, rows in enumerate(inputs)]
+    both = measured[0].unionByName(measured[1], allowMissingColumns=True)
+    tallies = both.groupBy(*both.drop(*_EXTENT, "box", "row_bytes").columns, "_size").agg(
+        F.expr("count(*) AS rows"),
+        F.expr("sum(row_bytes) AS bytes"),
+        F.expr("sum((_x1 - _x0) * (_y1 - _y0)) AS area"),
+        F.expr("sum(_x1 - _x0 + _y1 - _y0) AS half_perimeter"),
+        boxes.hull("box").alias("box"),
+    )
+    if any("geometry" in rows.columns for rows in inputs):
+        tallies = materialize(tallies)
     totals = F.expr(
-        "struct(_size, count(*), sum(row_bytes), sum(outline_bytes),"
-        " sum((_x1 - _x0) * (_y1 - _y0)), sum(_x1 - _x0 + _y1 - _y0)) AS totals"
+        "struct(_size, sum(rows), sum(bytes), sum(coalesce(octet_length(outline), 0)), sum(area), sum(half_perimeter))"
     )
-    both = measured[0].unionByName(measured[1])
-    census = both.groupBy("side", "_size").agg(totals, boxes.hull("box").alias("hull")).collect()
+    boxed = tallies.where("has_box")
+    census = boxed.groupBy("side", "_size").agg(totals.alias("totals"), boxes.hull("box").alias("hull")).collect()
 
     def side(number: int) -> Side:
-        near_other = boxes.overlaps_hull(BOX, [row.hull for row in census if row.side != number])
-        return Side(inputs[number].where(near_other), [SizeClass(*row.totals) for row in census if row.side == number])
+        other_hulls, kept = [row.hull for row in census if row.side != number], f"unreadable_{number}"
+        rows = inputs[number].where(boxes.is_complete(BOX) & boxes.overlaps_hull(BOX, other_hulls))
+        outlines = boxed.where(f"side = {number} AND outline IS NOT NULL").where(boxes.overlaps_hull("box", other_hulls))
+        unreadable = None
+        if find_unreadable:
+            unreadable = tallies.where(f"{kept} IS NOT NULL").selectExpr(kept, "explode(sequence(1, rows))").select(f"{kept}.*")
+        classes = [SizeClass(*row.totals) for row in census if row.side == number]
+        return Side(_with_extent(rows), classes, outlines.selectExpr("_size", "outline AS geometry"), unreadable)
 
     return side(0), side(1)
 
 
+def _near(rows: DataFrame, other: DataFrame, limits: JoinLimits) -> DataFrame:
+    """Narrow a large input to the hull of a much smaller one, so that even the census skips most of it."""
+    size = estimated_bytes(rows)
+    if size <= limits.broadcast_bytes or size <= 16 * estimated_bytes(other):
+        return rows
+    (hull,) = other.where(boxes.is_complete(BOX)).agg(boxes.hull(BOX)).first()
+    return rows.where(boxes.overlaps_hull(BOX, [] if hull.xmin is None else [hull]))
+
+
+def _measure(rows: DataFrame, side: int, limits: JoinLimits, find_unreadable: bool) -> DataFrame:
+    columns = [F.lit(side).alias("side"), *_EXTENT, F.col(BOX).alias("box"), *map(F.expr, _byte_sizes(rows, limits))]
+    if find_unreadable:
+        is_unreadable = geometry.describe("geometry").state == "unreadable"
+        columns.append(F.when(is_unreadable, F.struct(*rows.columns)).alias(f"unreadable_{side}"))
+    return _with_extent(rows).select(*columns, boxes.is_complete(BOX).alias("has_box"))
+
+
 def _with_extent(rows: DataFrame) -> DataFrame:
-    """Keep the rows with a complete box, and add the stretch of plane that each claims, and its size class.
+    """Add the stretch of plane that each complete box claims, and its size class.
 
     An inverted box can only overlap a box that holds its minimum, so it claims just that. Far and
     infinite values are clamped, which keeps their order.
@@ -110,7 +145,7 @@ def _with_extent(rows: DataFrame) -> DataFrame:
     def clamp(value: str) -> str:
         return f"least(greatest(double({value}), {-_FARTHEST_COORDINATE}D), {_FARTHEST_COORDINATE}D)"
 
-    return rows.where(boxes.is_complete(BOX)).selectExpr(
+    return rows.selectExpr(
         "*",
         *(f"{clamp(f'{BOX}.{axis}min')} AS _{axis}0" for axis in "xy"),
         *(f"{clamp(f'greatest({BOX}.{axis}min, {BOX}.{axis}max)')} AS _{axis}1" for axis in "xy"),
@@ -129,10 +164,10 @@ def _byte_sizes(rows: DataFrame, limits: JoinLimits) -> tuple[str, str]:
         return f"8L + coalesce(octet_length({name}), 0)" if isinstance(data_type, (StringType, BinaryType)) else "8L"
 
     whole = " + ".join(size(f"`{column.name}`", column.dataType) for column in rows.schema)
-    outline = "0"
+    outline = "binary(NULL)"
     if "geometry" in rows.columns:
-        outline = f"if(octet_length(geometry) > {limits.inline_bytes}, octet_length(geometry), 0)"
-    return f"{_ROW_OVERHEAD_BYTES} + {whole} - {outline} AS row_bytes", f"{outline} AS outline_bytes"
+        outline = f"if(octet_length(geometry) > {limits.inline_bytes}, geometry, NULL)"
+    return f"{_ROW_OVERHEAD_BYTES} + {whole} - coalesce(octet_length({outline}), 0) AS row_bytes", f"{outline} AS outline"
 
 
 def _base_level(census: list[SizeClass]) -> int:
@@ -190,13 +225,15 @@ def _lanes(small: Side, large: Side, level_bytes: float) -> tuple[Lanes, Lanes]:
 
 def _into_cells(rows: DataFrame, lanes: Lanes, name: str) -> DataFrame:
     """One copy of each row per lane and cell; ``_<name>_rim`` tells if that is its first column and first row."""
-    largest_size = {tuple(own_lanes): size for size, own_lanes in lanes.items() if own_lanes}
     cases = "".join(
-        f" WHEN _size <= {size} THEN array("
+        f" WHEN _size IN ({', '.join(map(str, sizes))}) THEN array("
         + ", ".join(f"({2 * level + at_home} AS _lane, {2.0**-level}D AS _scale)" for level, at_home in own_lanes)
         + ")"
-        for own_lanes, size in largest_size.items()
+        for own_lanes, sizes in groupby(lanes, lanes.get)
+        if own_lanes
     )
+    if cases:
+        cases += " ELSE raise_error('An input of the spatial join changed while it was being read.')"
     carried = [f"`{column}`" for column in rows.columns if column not in (BOX, *_EXTENT)]
     return (
         rows.selectExpr("*", f"inline(CASE{cases or ' WHEN false THEN array((0 AS _lane, 1D AS _scale))'} END)")

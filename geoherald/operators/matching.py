@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.functions import aggregates, boxes
-from geoherald.operators.features import with_exact_boxes
+from geoherald.operators.features import stack_tables, with_exact_boxes
 from geoherald.operators.ordered import with_position
 from geoherald.operators.skew import look_up
-from geoherald.operators.spatial_join import flag_candidates, intersects_join, self_join
+from geoherald.operators.spatial_join import checked_intersects_join, flag_candidates, intersects_join, self_join
 from geoherald.session import materialize
 
 
@@ -27,6 +27,16 @@ def match_pairs(subscriptions: DataFrame, tiles: DataFrame, *tile_columns: str)
     return pairs.select("aoi_key", "tile_key", *tile_columns)
 
 
+def match_and_set_aside(subscriptions: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`match_pairs`, and the features of both tables whose geometry is unreadable. Tiles need ``source_file``."""
+    pairs, bad_aois, bad_tiles = checked_intersects_join(as_aois(subscriptions), as_tiles(tiles, "source_file"))
+    unreadable = stack_tables(
+        subscriptions=bad_aois.withColumnRenamed("aoi_key", "pk_and_model"),
+        tiles=bad_tiles.withColumnRenamed("tile_key", "pk_and_model"),
+    )
+    return pairs.select("aoi_key", "tile_key"), unreadable
+
+
 def tile_lists(pairs: DataFrame, *batch_columns: str) -> DataFrame:
     """The result that consumers read: per batch and subscription key (``aois``), the sorted ``tiles``."""
     grouped = pairs.groupBy(*batch_columns, F.col("aoi_key").alias("aois"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoherald.functions.geometry import PairTest
-from geoherald.operators.grid import Side, join_sides, take_census
+from geoherald.operators.grid import Side, join_sides
 from geoherald.operators.skew import JoinLimits, look_up
 from geoherald.session import materialize, shuffle_partitions
 
@@ -26,10 +26,10 @@ _GEOMETRIES = ("_left", "_right", "_left_bytes", "_right_bytes")
 _PAIR_OVERHEAD_BYTES = 512
 
 
-def refine(left: DataFrame, right: DataFrame, test: PairTest, keep: str, condition: Column | None = None) -> DataFrame:
+def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Column | None = None) -> DataFrame:
     """The pairs with overlapping boxes whose outcome of ``test`` satisfies the SQL condition ``keep``."""
-    limits = JoinLimits.of(left.sparkSession)
-    sides = take_census(left, right, limits)
+    spark = sides[0].rows.sparkSession
+    limits = JoinLimits.of(spark)
     is_outline = f"octet_length(geometry) > {limits.inline_bytes}"
     last_grouped = _largest_size_beyond_broadcast(sides, limits)
     is_grouped = f"{is_outline} AND _size <= double('{last_grouped}')"
@@ -43,13 +43,13 @@ def refine(left: DataFrame, right: DataFrame, test: PairTest, keep: str, conditi
         return replace(side, rows=rows)
 
     def outlines(which: str) -> DataFrame:
-        found = [side.rows.where(which).select("geometry") for side in sides if side.outline_bytes]
+        found = [side.outlines.where(which).select("geometry") for side in sides if side.outline_bytes]
         return reduce(DataFrame.union, found).selectExpr(f"{_DIGEST} AS digest", "geometry")
 
     shared = None
     if any(c.outline_bytes for side in sides for c in side.census if c.size > last_grouped):
         by_digest = _by_digest(outlines(f"{is_outline} AND NOT ({is_grouped})").toArrow())
-        shared = left.sparkSession.sparkContext.broadcast(by_digest)
+        shared = spark.sparkContext.broadcast(by_digest)
 
     pairs = join_sides(lighten(sides[0], "left"), lighten(sides[1], "right"), limits, condition)
     pairs = pairs.withColumn(test.outcome.name, test.column("_left", "_right", shared))

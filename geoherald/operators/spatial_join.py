@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from geoherald.functions import boxes
 from geoherald.functions.geometry import INTERSECTS, RELATION
-from geoherald.operators.grid import BOX, join_sides, take_census
+from geoherald.operators.grid import BOX, Side, join_sides, take_census
 from geoherald.operators.refinement import refine
 from geoherald.operators.skew import JoinLimits
 
 
+def _sides(left: DataFrame, right: DataFrame, find_unreadable: bool = False) -> tuple[Side, Side]:
+    return take_census(left, right, JoinLimits.of(left.sparkSession), find_unreadable)
+
+
 def bbox_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
     """Pairs of rows whose stored boxes overlap. Geometries are not read."""
-    limits = JoinLimits.of(left.sparkSession)
-    return join_sides(*take_census(left.drop("geometry"), right.drop("geometry"), limits), limits, condition)
+    return join_sides(*_sides(left.drop("geometry"), right.drop("geometry")), JoinLimits.of(left.sparkSession), condition)
 
 
 def intersects_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -27,17 +30,23 @@ def intersects_join(left: DataFrame, right: DataFrame, condition: Column | None
 
     ``condition`` is a further test on the carried columns, applied before geometries are compared.
     """
-    return refine(left, right, INTERSECTS, "is_match", condition).drop("is_match")
+    return refine(_sides(left, right), INTERSECTS, "is_match", condition).drop("is_match")
+
+
+def checked_intersects_join(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The :func:`intersects_join`, and each input's rows with unreadable geometry, found without a further pass."""
+    sides = _sides(left, right, find_unreadable=True)
+    return refine(sides, INTERSECTS, "is_match").drop("is_match"), sides[0].unreadable, sides[1].unreadable
 
 
 def flag_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of rows whose boxes overlap, with ``is_match`` telling if their geometries share a point."""
-    return refine(left, right, INTERSECTS, "true")
+    return refine(_sides(left, right), INTERSECTS, "true")
 
 
 def relate_join(areas: DataFrame, tiles: DataFrame) -> DataFrame:
     """Matching pairs, with ``relation`` telling if the tile is 'covered', 'overlapping' or only 'touching'."""
-    return refine(areas, tiles, RELATION, "relation IS NOT NULL")
+    return refine(_sides(areas, tiles), RELATION, "relation IS NOT NULL")
 
 
 def self_join(shapes: DataFrame, condition: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Session settings, and the shared folder that holds intermediate data."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,13 +43,15 @@ def build_session(app_name: str = "geoherald", settings: dict[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     if not spark.conf.get(CHECKPOINT_SETTING, None) and not context.getCheckpointDir():
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="geoherald-"))
+        own_folder = tempfile.mkdtemp(prefix="geoherald-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()).rstrip("/")
 
 
