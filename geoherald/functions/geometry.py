@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from geoherald.functions import wkb
 from geoherald.functions.boxes import BOX_FIELDS, BOX_TYPE
+from geoherald.functions.orientation import cross
 from geoherald.functions.predicates import Edges, intersects
 from geoherald.functions.relation import relation
 
@@ -97,6 +100,54 @@ def footprint(geometry: str) -> Column:
     return _udf(geometry_footprint, "struct<vertices:binary,vertex_count:bigint,xmin:double,ymin:double>")(geometry)
 
 
+def anchor(geometry: str, box: str) -> Column:
+    """A point (``x``, ``y``) that lies in both an ok geometry and a complete box, or null if none of those tried does.
+
+    The points come from a lattice that suits the geometry's size, those near the middle first, so
+    geometries of about the same size and place tend to get the same one.
+    """
+
+    def find_anchor(values: pa.Array, stored: pa.Array) -> pa.Array:
+        edges, limits = Edges(wkb.Shapes(values)), np.stack([side.to_numpy() for side in stored.flatten()])
+        low, high = np.maximum(edges.envelopes[:2], limits[:2]), np.minimum(edges.envelopes[2:], limits[2:])
+        found, open_rows = np.full(low.shape, np.nan), np.flatnonzero((low <= high).all(0))
+        for shift in sorted(product((0, -1, 1), repeat=2), key=np.count_nonzero):
+            start, end = low[:, open_rows], high[:, open_rows]
+            step = np.ldexp(0.5, np.frexp(end / 2 - start / 2)[1])
+            points = np.clip((np.rint((start / 2 + end / 2) / step) + np.c_[list(shift)]) * step, start, end) + 0.0
+            is_held = edges.locate(open_rows, *points).is_held
+            found[:, open_rows[is_held]], open_rows = points[:, is_held], open_rows[~is_held]
+        return pa.StructArray.from_arrays(list(found), ["x", "y"], mask=pa.array(np.isnan(found[0])))
+
+    return _udf(find_anchor, "struct<x:double,y:double>")(geometry, box)
+
+
+def _edges_cancel(rings: list[np.ndarray]) -> bool:
+    """Whether every stretch of line is run over an even number of times: then each end of an edge meets another in line."""
+    loose_ends = set()
+    for a, b in (edge for ring in rings for edge in pairwise(map(tuple, ring.tolist())) if edge[0] != edge[1]):
+        slope = None if a[0] == b[0] else (Fraction(b[1]) - Fraction(a[1])) / (Fraction(b[0]) - Fraction(a[0]))
+        loose_ends ^= {(a, slope), (b, slope)}
+    return not loose_ends
+
+
+def has_area(geometry: str) -> Column:
+    """Whether a polygon of the geometry encloses any area by the even-odd rule, however little. The test is exact."""
+
+    def encloses_area(values: pa.Array) -> pa.Array:
+        shapes, found = wkb.Shapes(values), np.zeros(len(values), bool)
+        points = np.column_stack([shapes.x, shapes.y])
+        for (row, _), paths in groupby(np.flatnonzero(shapes.kind == wkb.POLYGON), lambda i: (shapes.row[i], shapes.part[i])):
+            rings = [points[shapes.start[path] :][: shapes.count[path]] for path in paths]
+            # A true corner that no other edge ends in settles the matter without looking further.
+            visits = sum((ring[1:] == rings[0][1]).all(1).sum() for ring in rings)
+            is_corner = visits == 1 and cross(*map(Fraction, rings[0][:3].flat)) != 0
+            found[row] = found[row] or is_corner or not _edges_cancel(rings)
+        return pa.array(found)
+
+    return _udf(encloses_area, "boolean")(geometry)
+
+
 def _douglas_peucker(shapes: wkb.Shapes, tolerance: float) -> np.ndarray:
     """Which vertices stay. All open stretches of the batch are split at their farthest vertex at once."""
     points, kept = shapes.x + 1j * shapes.y, np.zeros(len(shapes.x), bool)

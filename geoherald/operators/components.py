@@ -1,4 +1,4 @@
-"""Connected components, and the groupings of tiles and subscribers that are built on them."""
+"""Connected components, and the grouping of subscribers that is built on them."""
 
 from collections.abc import Iterator
 
@@ -7,12 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.matching import match_pairs
 from geoherald.operators.skew import look_up
-from geoherald.operators.spatial_join import self_join
 from geoherald.session import materialize
-from geoherald.sources.tables import FEATURES
 
 _LINKS_PER_CHUNK = 500_000
 
@@ -91,7 +88,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     return components.toDF("node", "component")
 
 
-def _with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
+def with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
     """Add ``least_key``, ``size`` and further totals of its component to each row; an unlinked ``node`` is alone."""
     members = keys.join(connected_components(materialize(links)), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
@@ -99,27 +96,6 @@ def _with_groups(keys: DataFrame, links: DataFrame, *totals: str) -> DataFrame:
     return look_up(members, groups, "component")
 
 
-def tile_mosaics(tiles: DataFrame) -> DataFrame:
-    """Each usable tile key with its mosaic: the keys that it is connected to by touching or overlapping tiles."""
-    usable = with_exact_boxes(tiles.where("pk_and_model != ''").select(*FEATURES))
-    usable = materialize(usable.withColumnRenamed("pk_and_model", "node"))
-
-    # Copies of one shape would all meet each other, so one key stands for the rest in the join.
-    shape = ["geometry", "geometry_bbox", "stored_box"]
-    shapes = usable.groupBy(*shape).agg(F.expr("min(node) AS key"), F.expr("min(node) != max(node) AS is_shared"))
-    shapes = materialize(
-        shapes.selectExpr(*shape, "key", "if(is_shared, monotonically_increasing_id(), NULL) AS shared")
-    )
-    pairs = materialize(self_join(shapes, F.expr("first_key < second_key OR first_shared IS NOT NULL")))
-
-    # A shape's other keys join its stand-in only if it matches something: a faulty box may not even match itself.
-    matched = shapes.join(pairs.selectExpr("first_shared AS shared").distinct(), "shared", "left_semi")
-    copies = look_up(usable, materialize(matched), shape).select("key", "node")
-    links = pairs.select("first_key", "second_key").union(copies)
-    grouped = _with_groups(usable.select("node").distinct(), links)
-    return grouped.selectExpr("node AS tile_key", "least_key AS mosaic_key", "size AS mosaic_size")
-
-
 def subscription_groups(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame:
     """Each subscription key with its group: the keys that it is connected to by wanting the same tiles."""
     subscriptions, tiles = (table.where("pk_and_model != ''") for table in (subscriptions, tiles))
@@ -128,5 +104,5 @@ def subscription_groups(subscriptions: DataFrame, tiles: DataFrame) -> DataFrame
     firsts = pairs.groupBy("tile_key").agg(F.min("aoi_key").alias("node"))
     links = look_up(pairs, firsts, "tile_key").where("aoi_key != node").select("aoi_key", "node").distinct()
     keys = firsts.selectExpr("node", "1 AS tiles").union(subscriptions.selectExpr("pk_and_model", "0"))
-    grouped = _with_groups(keys.groupBy("node").agg(F.sum("tiles").alias("tiles")), links, "sum(tiles) AS tile_count")
+    grouped = with_groups(keys.groupBy("node").agg(F.sum("tiles").alias("tiles")), links, "sum(tiles) AS tile_count")
     return grouped.selectExpr("node AS aoi_key", "least_key AS group_key", "size AS group_size", "tile_count")

@@ -11,7 +11,7 @@ from geoherald.operators.spatial_join import intersects_join
 from geoherald.session import materialize
 
 _EDGES_PER_CHAIN = 16
-_GRID_BITS, _BITS_PER_PASS = 40, 4
+_CUTS = 16
 _CHAINS_PER_LEAF = 128
 # Keeps a candidate whose lower bound only exceeds the upper bound by rounding.
 _SLACK = 1 + 1e-9
@@ -29,7 +29,7 @@ def nearest_join(aois: DataFrame, tiles: DataFrame) -> DataFrame:
     """``aoi_key``, ``distance`` and ``tile_key`` of the closest tile, for ok geometries with exact boxes."""
     touching = intersects_join(aois, tiles).selectExpr("aoi_key", "0D AS distance", "tile_key")
     sources = cut_into_chains(aois.select("aoi_key", "geometry").distinct(), _EDGES_PER_CHAIN)
-    targets = cut_into_chains(tiles.groupBy("geometry").agg(F.min("tile_key").alias("tile_key")), _EDGES_PER_CHAIN)
+    targets = cut_into_chains(tiles.select("tile_key", "geometry"), _EDGES_PER_CHAIN)
     apart = _closest_chains(
         sources.select("aoi_key", "xs", "ys", "box"),
         targets.selectExpr("tile_key", "xs AS tile_xs", "ys AS tile_ys", "box AS tile_box"),
@@ -46,34 +46,49 @@ def nearest_join(aois: DataFrame, tiles: DataFrame) -> DataFrame:
 def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Distances between source and target chains, among them the least one of each ``aoi_key``.
 
-    Branch and bound over ever finer grids of the targets: any vertex in a cell bounds the key's
-    distance from above, and cells whose hull is farther than that are not opened.
+    Branch and bound over ever finer cells of the targets: any vertex in a cell bounds the key's
+    distance from above, and cells whose hull is farther than that are not opened. Each pass keeps
+    only the targets of the cells still in reach, and ends the descent once none of those is full.
     """
-    sources = sources.selectExpr("*", "monotonically_increasing_id() AS chain", "(0L AS x, 0L AS y) AS cell")
-    sources = materialize(sources)
-    targets = _with_grid_place(materialize(targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y")))
-
-    def cell(bits: int) -> Column:
-        return F.expr(f"(shiftright(grid_x, {_GRID_BITS - bits}) AS x, shiftright(grid_y, {_GRID_BITS - bits}) AS y)")
-
+    sources = materialize(sources.selectExpr("*", "monotonically_increasing_id() AS chain", "0L AS cell"))
+    targets = materialize(targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y", "0L AS cell"))
     frontier = sources.selectExpr("aoi_key", "chain", "box", "cell", "double('inf') AS bound")
-    for bits in range(_BITS_PER_PASS, _GRID_BITS + 1, _BITS_PER_PASS):
-        cells = targets.groupBy(cell(bits - _BITS_PER_PASS).alias("cell"), cell(bits).alias("child")).agg(
-            boxes.hull("tile_box").alias("tile_box"),
-            F.expr("min(x) AS x"),
-            F.expr("min_by(y, x) AS y"),
-            F.expr("count(*) AS chains"),
+    while not (full := materialize(_full_cells(targets))).isEmpty():
+        targets = look_up(targets, full, "cell", "left").withColumn("child", _child_cell()).drop("x_range", "y_range")
+        cells = targets.groupBy("cell", "child").agg(
+            boxes.hull("tile_box").alias("tile_box"), F.expr("min(x) AS x"), F.expr("min_by(y, x) AS y")
         )
-        opened = _open(frontier.drop("chains"), materialize(cells))
-        frontier = materialize(opened.selectExpr("aoi_key", "chain", "box", "child AS cell", "bound", "chains"))
-        if frontier.where(f"chains > {_CHAINS_PER_LEAF}").isEmpty():
-            break
+        opened = _open(frontier, materialize(cells))
+        frontier = materialize(opened.selectExpr("aoi_key", "chain", "box", "child AS cell", "bound"))
+        targets = targets.drop("cell").withColumnRenamed("child", "cell")
+        targets = materialize(look_up(targets, frontier.select("cell").distinct(), "cell", "left_semi"))
 
-    reached = look_up(targets.withColumn("cell", cell(bits)), frontier.select("cell").distinct(), "cell", "left_semi")
-    pairs = _open(frontier, materialize(reached)).select("aoi_key", "chain", "tile_key", "tile_xs", "tile_ys")
+    distinct = targets.groupBy(*targets.drop("tile_key").columns).agg(F.min("tile_key").alias("tile_key"))
+    pairs = _open(frontier, materialize(distinct)).select("aoi_key", "chain", "tile_key", "tile_xs", "tile_ys")
     return _chain_distances(pairs.join(sources.select("chain", "xs", "ys"), "chain"))
 
 
+def _full_cells(targets: DataFrame) -> DataFrame:
+    """The cells with many chains that don't all start in one point, with the range of those starts on each axis.
+
+    A range leaves out the farthest strays if it can. They fall into the parts at its rim, which get their own ranges next.
+    """
+    spans = (F.percentile_approx(axis, [0.0, 0.01, 0.99, 1.0], 200).alias(f"{axis}s") for axis in "xy")
+    ranges = (f"if({a}s[1] < {a}s[2], array({a}s[1], {a}s[2]), array({a}s[0], {a}s[3])) AS {a}_range" for a in "xy")
+    cells = targets.groupBy("cell").agg(F.count("*").alias("chains"), *spans)
+    return cells.where(f"chains > {_CHAINS_PER_LEAF} AND (xs[0] < xs[3] OR ys[0] < ys[3])").selectExpr("cell", *ranges)
+
+
+def _child_cell() -> Column:
+    """The part of its cell in which a chain starts. The two ends of a range always fall into different parts."""
+    parts = (
+        f"CASE WHEN {a} <= {a}_range[0] THEN 0 WHEN {a} >= {a}_range[1] THEN {_CUTS}"
+        f" ELSE floor(({a} - {a}_range[0]) / ({a}_range[1] - {a}_range[0]) * {_CUTS}) END"
+        for a in "xy"
+    )
+    return F.xxhash64("cell", *map(F.expr, parts))
+
+
 def _chain_distances(pairs: DataFrame) -> DataFrame:
     """Chains that don't cross are closest at a vertex of one, so try each vertex on each edge of the other."""
     both_ways = """inline(array(
@@ -97,18 +112,6 @@ def _chain_distances(pairs: DataFrame) -> DataFrame:
     return offsets.groupBy("aoi_key", "tile_key").agg(least).select("aoi_key", "distance", "tile_key")
 
 
-def _with_grid_place(points: DataFrame) -> DataFrame:
-    """Add ``grid_x`` and ``grid_y`` on a fine square grid over the bulk of the points; strays go to its rim."""
-    xs, ys = points.agg(*(F.percentile_approx(axis, [0.001, 0.999]) for axis in "xy")).first()
-    (left, right), (bottom, top) = xs or (0, 0), ys or (0, 0)
-    span = max(right - left, top - bottom) or 1.0
-    places = (
-        f"bigint(least(greatest(({axis} - {float(low)}D) / {span}D, 0D), 1D) * {2**_GRID_BITS - 1}) AS grid_{axis}"
-        for axis, low in (("x", left), ("y", bottom))
-    )
-    return points.selectExpr("*", *places)
-
-
 def _open(frontier: DataFrame, contents: DataFrame) -> DataFrame:
     """Pair chains with what their cells hold, tighten each key's ``bound``, and drop what lies beyond it."""
     near_x, near_y = (f"least(abs({axis} - box.{axis}min), abs({axis} - box.{axis}max))" for axis in "xy")

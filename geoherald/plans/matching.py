@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.jobs import compare
 from geoherald.jobs.outbox import RESULT
-from geoherald.operators import components, coverage, matching, nearest, spatial_join, splitting
+from geoherald.operators import components, coverage, matching, mosaics, nearest, spatial_join, splitting
 from geoherald.operators.matching import as_aois, as_tiles
 from geoherald.plans.workspace import new_deployment
 from geoherald.sources import folders
@@ -107,7 +107,7 @@ def nearest_tile_for_idle_aois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_mosaics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of coverage that are connected through touching or overlapping tiles."""
-    return components.tile_mosaics(read_table(spark, data_dir, "tiles"))
+    return mosaics.tile_mosaics(read_table(spark, data_dir, "tiles"))
 
 
 def subscription_groups(spark: SparkSession, data_dir: str) -> DataFrame:
