@@ -1,12 +1,15 @@
 """Ordered computations that a single window would squeeze through one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoherald.functions import times
+from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 
-_BUCKET_SECONDS = 600
+_STRETCH_SECONDS = 5
 
 
 def with_position(rows: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -28,23 +31,29 @@ def with_position(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     return ordered.withColumn(name, F.expr(f"_id + {shift}")).drop("_part", "_id")
 
 
-def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str) -> DataFrame:
-    """Forward as-of join: add the earliest ``event_time`` of the row's key that is at or after its ``time``.
+def from_then_on(rows: DataFrame, events: DataFrame, key: str, time: str, combine: Callable[[str], Column]) -> DataFrame:
+    """Add each further column of ``events``, combined over the events of the row's ``key`` at or after its ``time``.
 
-    A busy key is cut into ten-minute buckets. Only one summary row per bucket is ordered per key.
+    Both tables have ``key`` and ``time``. ``combine`` is an aggregate that can be applied in steps, such
+    as ``F.sum`` or ``F.min``. No row is paired with an event. Windows see each instant once, however
+    many rows have it, and only a few seconds' instants, or one summary for each such stretch.
     """
-    marks = events.select(key, event_time).distinct().withColumn("_at", F.col(event_time))
-    timeline = rows.withColumn("_at", F.col(time)).unionByName(marks, allowMissingColumns=True)
-    timeline = timeline.withColumn("_bucket", times.floor_to("_at", _BUCKET_SECONDS))
-
-    later_buckets = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = timeline.groupBy(key, "_bucket").agg(F.min(event_time).alias("_first"))
-    buckets = buckets.select(key, "_bucket", F.min("_first").over(later_buckets).alias("_in_later_bucket"))
-
-    from_now_on = Window.partitionBy(key, "_bucket").orderBy(F.desc("_at"))
-    return (
-        timeline.withColumn("_in_bucket", F.min(event_time).over(from_now_on))
-        .where(F.col(event_time).isNull())
-        .join(buckets, [key, "_bucket"], "left")
-        .select(*rows.columns, F.coalesce("_in_bucket", "_in_later_bucket").alias(event_time))
-    )
+    values = [name for name in events.columns if name not in (key, time)]
+    totals = [combine(name).alias(name) for name in values]
+    instants = rows.select(key, time).unionByName(events, allowMissingColumns=True).groupBy(key, time).agg(*totals)
+    instants = materialize(instants.withColumn("_stretch", times.floor_to(time, _STRETCH_SECONDS)))
+
+    later_stretches = Window.partitionBy(key).orderBy(F.desc("_stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy(key, "_stretch").agg(*totals)
+    carried = carried.withColumns({name: combine(name).over(later_stretches) for name in values})
+
+    later_instants = Window.partitionBy(key, "_stretch").orderBy(F.desc_nulls_first(time))
+    running = instants.unionByName(carried, allowMissingColumns=True)
+    running = running.withColumns({name: combine(name).over(later_instants) for name in values})
+    running = materialize(running.where(F.col(time).isNotNull()).drop("_stretch"))
+    return look_up(rows, running, [key, time], "left").select(*rows.columns, *values)
+
+
+def with_next_event(rows: DataFrame, events: DataFrame, key: str, time: str, event_time: str) -> DataFrame:
+    """Forward as-of join: add the earliest ``event_time`` of the row's key that is at or after its ``time``."""
+    return from_then_on(rows, events.select(key, F.col(event_time).alias(time), event_time), key, time, F.min)

@@ -1,74 +1,51 @@
 """Count each message's deliveries as they come, and set it aside once it has used them up."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
 from geoherald.operators.deliveries import MAX_ATTEMPTS
+from geoherald.operators.traffic import exhausted_messages
 from geoherald.sources.logs import MergedTable
 from geoherald.streaming.runner import Pace, start
 
-_DEAD_LETTER = {
-    "message_id": "string",
-    "deliveries": "bigint",
-    "first_received_at": "timestamp_ntz",
-    "exhausted_at": "timestamp_ntz",
-    "body": "string",
-}
+_DEAD_LETTER = {"message_id": "string", "deliveries": "bigint", "body": "string"}
+_DELIVERY = {"message_id": "string", "received_at": "timestamp_ntz"}
 
 
-def _only_earliest_times(deliveries: DataFrame, count: int) -> DataFrame:
-    """Blank ``received_at`` wherever the same Arrow batch has ``count`` earlier deliveries of the message.
+class DeadLetters:
+    """A table with one row for each message that has had ``max_attempts`` deliveries, kept current as more come.
 
-    Such a time can't be among the message's earliest, so a flood of deliveries leaves few of them in the state.
+    However often a message is delivered, its state is a count and one body, and only its
+    ``max_attempts`` earliest times are stored.
     """
 
-    def blank_late_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by([("message_id", "ascending"), ("received_at", "ascending")])
-            message = batch["message_id"].dictionary_encode().indices.to_numpy()
-            is_early = np.arange(len(batch)) - np.searchsorted(message, message) < count
-            times = pc.if_else(is_early, batch["received_at"], None)
-            yield batch.set_column(batch.schema.get_field_index("received_at"), "received_at", times)
-
-    return deliveries.mapInArrow(blank_late_times, deliveries.schema.toNullable())
-
-
-class DeadLetters:
-    """A table with one row for each message that has had ``max_attempts`` deliveries, kept current as more come."""
-
     def __init__(self, spark: SparkSession, deployment: Deployment, max_attempts: int = MAX_ATTEMPTS):
         self._deployment, self._max_attempts = deployment, max_attempts
         self._table = MergedTable(spark, deployment.path("dead_letters", "messages"), _DEAD_LETTER, self._newest)
+        self._times = MergedTable(spark, deployment.path("delivery_times"), _DELIVERY, self._earliest)
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        newest = F.expr("max(struct(deliveries, first_received_at, exhausted_at, body)) AS newest")
-        return rows.groupBy("message_id").agg(newest).select("message_id", "newest.*")
+        newest = rows.groupBy("message_id").agg(F.expr("max(struct(deliveries, body)) AS newest"))
+        return newest.select("message_id", "newest.*")
+
+    def _earliest(self, deliveries: DataFrame) -> DataFrame:
+        # Spark applies this limit before the shuffle too, so a flood of one message doesn't meet in one task.
+        place = F.row_number().over(Window.partitionBy("message_id").orderBy("received_at"))
+        return deliveries.withColumn("place", place).where(F.col("place") <= self._max_attempts)
 
     def follow(self, messages: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-        def handle(exhausted: DataFrame, batch_key: str) -> None:
-            self._table.merge(batch_key, exhausted)
+        def handle(rows: DataFrame, batch_key: str) -> None:
+            self._times.merge(batch_key, rows.where("deliveries IS NULL"))
+            self._table.merge(batch_key, rows.where("deliveries IS NOT NULL"))
 
-        deliveries = messages.select("message_id", "batch_id", "batch_pos", "body", "received_at")
-        exhausted = (
-            _only_earliest_times(deliveries, self._max_attempts)
-            .groupBy("message_id")
-            .agg(
-                F.expr("count(*) AS deliveries"),
-                F.expr("min(received_at) AS first_received_at"),
-                F.expr(f"get(sort_array(collect_list(received_at)), {self._max_attempts - 1}) AS exhausted_at"),
-                F.expr("max_by(body, struct(batch_id, batch_pos)) AS body"),
-            )
-            .where(f"deliveries >= {self._max_attempts}")
-        )
-        return start(exhausted, self._deployment, "deliveries", handle, pace, output_mode="update")
+        exhausted = exhausted_messages(messages, self._max_attempts)
+        rows = exhausted.unionByName(messages.select(*_DELIVERY), allowMissingColumns=True)
+        return start(rows, self._deployment, "deliveries", handle, pace, output_mode="update")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        times = F.min("received_at").alias("first_received_at"), F.max("received_at").alias("exhausted_at")
+        timed = self._table.read().join(self._times.read().groupBy("message_id").agg(*times), "message_id")
+        return timed.select("message_id", "deliveries", "first_received_at", "exhausted_at", "body")

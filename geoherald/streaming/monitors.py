@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
-from geoherald.functions import aggregates, times
+from geoherald.functions import aggregates
 from geoherald.operators import notices, traffic
+from geoherald.operators.ordered import from_then_on
+from geoherald.session import materialize
 from geoherald.sources.logs import MergedTable
 from geoherald.streaming.runner import Pace, start
 
@@ -58,50 +60,42 @@ class FailureWindows:
 
 
 class OverdueUploads:
-    """Submitted uploads that got no succeeded notice within ``deadline_seconds``."""
+    """Submitted uploads that got no succeeded notice within ``deadline_seconds``.
 
-    _UPLOAD = {"upload_id": "bigint", "object_path": "string", "uploaded_at": "timestamp_ntz"}
+    Both streams go into one timeline per path, on which running counts tell each upload its timely
+    notices. So a busy path's uploads are never paired with its notices, and late rows still count.
+    """
+
+    _COUNTS = ("succeeded", "failed")
+    _MOMENT = {"object_path": "string", "at": "timestamp_ntz", "upload_id": "bigint"}
 
     def __init__(self, spark: SparkSession, deployment: Deployment, deadline_seconds: int = 300):
         self._deployment, self._deadline = deployment, deadline_seconds
-        schema = self._UPLOAD | {"is_answered": "boolean", "failed_notices": "bigint"}
-        self._table = MergedTable(spark, deployment.path("upload_answers"), schema, self._per_upload)
+        schema = self._MOMENT | dict.fromkeys(self._COUNTS, "bigint")
+        self._table = MergedTable(spark, deployment.path("upload_timeline"), schema, self._per_moment)
 
-    def _per_upload(self, rows: DataFrame) -> DataFrame:
-        answers = F.expr("any(is_answered) AS is_answered"), F.expr("sum(failed_notices) AS failed_notices")
-        return rows.groupBy(*self._UPLOAD).agg(*answers)
+    def _per_moment(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._MOMENT).agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def follow(self, uploads: DataFrame, raw_notices: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-        """Every upload is entered as unanswered, and the inner join of the streams adds its timely notices.
-
-        An outer join would have to give up on late notices at a watermark.
-        """
-
-        def handle(answers: DataFrame, batch_key: str) -> None:
-            self._table.merge(batch_key, answers)
-
-        submitted = uploads.where(self._deployment.is_submitted()).select(*self._UPLOAD)
-        unanswered = submitted.selectExpr("*", "false AS is_answered", "0 AS failed_notices")
-        timely = self._timely_notices(submitted, notices.status_table(raw_notices))
-        answers = timely.selectExpr(*self._UPLOAD, "status = 'succeeded'", "int(status = 'failed')")
-        return start(unanswered.union(answers), self._deployment, "overdue", handle, pace)
-
-    def _timely_notices(self, submitted: DataFrame, status: DataFrame) -> DataFrame:
-        """A timely notice lies in its upload's period or the next, so a busy path is split by period."""
-        deadline, sent_in = F.expr(f"INTERVAL {self._deadline} SECONDS"), times.floor_to("sent_at", self._deadline)
-        named = (
-            notices.named_files(status)
-            .selectExpr("source_file AS object_path", "sent_at", "status")
-            .withColumn("period", F.explode(F.array(sent_in, sent_in - deadline)))
-        )
-        return (
-            submitted.withColumn("period", times.floor_to("uploaded_at", self._deadline))
-            .join(named, ["object_path", "period"])
-            .where(F.col("sent_at").between(F.col("uploaded_at"), F.col("uploaded_at") + deadline))
+        def handle(moments: DataFrame, batch_key: str) -> None:
+            self._table.merge(batch_key, moments)
+
+        submitted = uploads.where(self._deployment.is_submitted()).selectExpr("object_path", "uploaded_at AS at", "upload_id")
+        named = notices.named_files(notices.status_table(raw_notices)).selectExpr(
+            "source_file AS object_path", "sent_at AS at", *(f"int(status = '{name}') AS {name}" for name in self._COUNTS)
         )
+        return start(submitted.unionByName(named, allowMissingColumns=True), self._deployment, "overdue", handle, pace)
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT is_answered").drop("is_answered")
+        timeline = materialize(self._table.read())
+        uploads = timeline.where("upload_id IS NOT NULL").drop(*self._COUNTS)
+        sent = timeline.where("upload_id IS NULL").drop("upload_id")
+        # A notice counts for all earlier uploads, and is taken back for those more than the deadline earlier.
+        too_early = f"at - INTERVAL {self._deadline} SECONDS - INTERVAL '0.000001' SECOND"
+        changes = sent.union(sent.selectExpr("object_path", too_early, *(f"-{name}" for name in self._COUNTS)))
+        overdue = from_then_on(uploads, changes, "object_path", "at", F.sum).where("coalesce(succeeded, 0) = 0")
+        return overdue.selectExpr("upload_id", "object_path", "at AS uploaded_at", "coalesce(failed, 0) AS failed_notices")
 
 
 class UploadSessions:
