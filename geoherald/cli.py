@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.deployment import Deployment
 from geoherald.jobs import compare, publishing, queue
+from geoherald.jobs.ingest import IngestedTiles
 from geoherald.plans import features, handling, incremental, matching, messages, planning, reporting, streams
 from geoherald.session import build_session, scratch_space
 from geoherald.sources import folders, tables
 from geoherald.sources.tile_stores import TileFiles
+from geoherald.streaming.landing import watch_landing_folder
 from geoherald.streaming.messages import compare_announced
 from geoherald.streaming.runner import Pace
-from geoherald.streaming.tiles import watch_landing_folder
 
 _MESSAGES = tables.SCHEMAS["queue_messages"]
 
@@ -62,7 +63,13 @@ def _publish_tiles(spark: SparkSession, options: argparse.Namespace) -> None:
 def _handle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Handle a table of delivered queue messages, batch by batch."""
     delivered = tables.read_parquet(spark, [options.messages], _MESSAGES)
-    queue.handle_batches(options.root, options.prefix, delivered, TileFiles(_deployment(options)))
+    job = queue.compare_sound_files if options.isolate else queue.handle_batches
+    job(options.root, options.prefix, delivered, TileFiles(_deployment(options)))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new files of a deployment's landing folder to its tile table."""
+    IngestedTiles(spark, _deployment(options)).load(options.name)
 
 
 def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,7 +81,8 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match the files that a stream of queue messages announces."""
-    deployment, stream = _deployment(options), tables.stream_parquet(spark, options.messages, _MESSAGES)
+    deployment = _deployment(options)
+    stream = tables.stream_queue(spark, options.messages, options.batch_size, options.messages_per_file)
     compare_announced(stream, deployment, TileFiles(deployment), pace=_pace(options)).awaitTermination()
 
 
@@ -88,8 +96,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = named_queries()[options.name](spark, options.tables)
     if options.output is None:
         result.show()
-    elif not folders.write_once(result, options.output):
-        raise FileExistsError(options.output)
+    else:
+        folders.require_new(spark, options.output)
+        folders.write_once(result, options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,9 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     one_batch.add_argument("--page-size", type=int, help="split longer tile lists over several rows")
     command("publish-subscriptions", _publish_subscriptions, deployed, sourced)
     command("publish-tiles", _publish_tiles, deployed, sourced).add_argument("--name", required=True)
-    command("handle", _handle, deployed, queued)
+    handle = command("handle", _handle, deployed, queued)
+    handle.add_argument("--isolate", action="store_true", help="let a bad file fail alone, not with its batch")
+    command("ingest", _ingest, deployed).add_argument("--name", required=True, help="a load of this name runs once")
     command("recover", _recover, deployed, queued).add_argument("--exhausted", action="store_true")
-    command("serve", _serve, deployed, paced, queued)
+    serve = command("serve", _serve, deployed, paced, queued)
+    serve.add_argument("--messages-per-file", type=int, default=1, help="the most that one file of the queue holds")
     command("watch", _watch, deployed, paced)
     catalog = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
     query = command(

@@ -6,9 +6,16 @@ as variants, which keep their type, and each text is parsed as the first of two
 second holds the text's checksum, and trailing text keeps the parser from finding it there.
 """
 
+from pyspark.sql import SparkSession
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of two equally named members count, as in other parsers. Spark has only a session setting for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: str, *members: str) -> str:
     """A struct of the named members, or null unless ``text`` is exactly one JSON object."""
     fields = ",".join(f"{name}:variant" for name in (*members, "checksum"))

@@ -10,10 +10,10 @@ from geoherald.deployment import Deployment
 from geoherald.functions import times
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import publish_tiles
-from geoherald.operators import deliveries, features, matching, notices
+from geoherald.operators import deliveries, matching, notices
 from geoherald.operators.skew import look_up
 from geoherald.session import materialize
-from geoherald.sources import folders, tables
+from geoherald.sources import folders, listing, tables
 from geoherald.sources.tile_stores import Fetched, TileStore
 
 
@@ -33,13 +33,13 @@ def compare_files(
     tiles = tables.read_tile_files(spark, tile_paths)
 
     def write(folder: str) -> None:
-        result = matching.tiles_per_aoi(subscriptions, tiles, page_size)
+        pairs, unreadable = matching.match_and_set_aside(subscriptions, tiles)
+        result = matching.paged_tile_lists(pairs, page_size) if page_size else matching.tile_lists(pairs)
         result.write.options(**folders.PARQUET_OPTIONS).parquet(folder)
-        checked = features.validate_features(features.stack_tables(subscriptions=subscriptions, tiles=tiles))
-        folders.write_once(checked.where("state = 'unreadable'"), f"{folder}/_quarantine")
+        folders.write_once(unreadable, f"{folder}/_quarantine")
 
-    if not folders.publish(spark, output_path, write):
-        raise FileExistsError(output_path)
+    folders.require_new(spark, output_path)
+    folders.publish(spark, output_path, write)
     outcome = folders.one_row(spark).select(
         F.lit("succeeded").alias("status"),
         F.from_json(F.lit(json.dumps(list(tile_paths))), "array<string>").alias("source_files"),
@@ -69,7 +69,7 @@ def deliver_per_file(outbox: Outbox, fetched: Fetched, versions: DataFrame, subs
     batch_key = F.expr("concat('file-', md5(concat_ws('@', source_file, max(version)))) AS batch_key")
     outcomes = fetched.files.join(versions.groupBy("source_file").agg(batch_key), "source_file")
     outcomes = materialize(outbox.unsent(outcomes.selectExpr("*", "array(source_file) AS source_files")))
-    with outbox.reporting_failure("files", outcomes):
+    with outbox.logging_errors("files"):
         pairs = matching.match_pairs(subscriptions, fetched.tiles_of(fetched.usable_files), "source_file")
         results = materialize(matching.tile_lists(pairs, "source_file"))
         outbox.write_results(look_up(results, outcomes, "source_file").select("batch_key", *RESULT), outcomes)
@@ -94,10 +94,10 @@ def resume_unfinished(
         return folders.empty_table(outbox.spark, tables.ddl(RESULT))
 
     batch_key, batch = f"resume-{digest}", materialize(look_up(tiles, files, "source_file", "left_semi"))
-    with outbox.reporting_failure(batch_key, files):
-        inputs = features.stack_tables(subscriptions=subscriptions, tiles=batch)
-        outbox.quarantine_unreadable("features", batch_key, inputs)
-        result = outbox.write_result(batch_key, matching.tiles_per_aoi(subscriptions, batch))
+    with outbox.logging_errors(batch_key):
+        pairs, unreadable = matching.match_and_set_aside(subscriptions, batch)
+        outbox.quarantine("features", batch_key, unreadable)
+        result = outbox.write_result(batch_key, matching.tile_lists(pairs))
     outbox.notify_success(batch_key, files, F.lit(started_at).cast("timestamp_ntz"))
     return result
 
@@ -107,8 +107,8 @@ def match_boundaries(deployment: Deployment, name: str, boundaries: DataFrame, s
     outbox = Outbox(boundaries.sparkSession, deployment)
     tables.require_columns(boundaries, "id", "geometry")
     folder = publish_tiles(deployment, name, boundaries.selectExpr("id AS pk_and_model", "geometry"))
-    files = tables.list_parquet_files(outbox.spark, folder)
-    with outbox.reporting_failure(name, files):
+    files = listing.list_files(outbox.spark, [folder]).selectExpr("uri AS source_file")
+    with outbox.logging_errors(name):
         tiles = tables.read_tile_files(outbox.spark, [folder])
         result = outbox.write_result(name, matching.tiles_per_aoi(subscriptions, tiles))
     outbox.notify_success(name, files)

@@ -4,6 +4,7 @@ Jobs produce these in that order, and each step skips what an earlier attempt fi
 that stopped anywhere can be run again, and nothing is lost or doubled.
 """
 
+import time
 import traceback
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,10 +14,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoherald.deployment import Deployment
-from geoherald.functions import times
+from geoherald.deployment import Deployment, MissingSettingError
+from geoherald.functions import paths, times
 from geoherald.operators.features import validate_features
-from geoherald.operators.notices import list_files, render_notice
+from geoherald.operators.notices import render_notice, split_outcomes
+from geoherald.operators.skew import look_up
 from geoherald.sources import folders, parquet_files
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tables import Schema
@@ -33,6 +35,9 @@ STATUS: Schema = {
     "notice": "string",
 }
 ACKNOWLEDGEMENTS: Schema = {"receipt_handle": "string", "event_source_arn": "string"}
+RUN_ERRORS: Schema = {"step": "string", "raised_at": "timestamp_ntz", "error": "string"}
+RUN_TIMES: Schema = {"step": "string", "ended_at": "timestamp_ntz", "duration_ms": "double"}
+MALFORMED: Schema = {"receipt_handle": "string", "message_id": "string", "reason": "string", "body": "string"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,22 @@ class Outbox:
     deployment: Deployment
     status_table: str = "status"
 
+    @classmethod
+    def open(cls, spark: SparkSession, deployment: Deployment) -> "Outbox":
+        """The outbox of a job that is starting. A missing prefix gets one failed notice, under the root, and raises."""
+        if not (deployment.root or "").strip():
+            raise MissingSettingError("The setting root is missing, so there is nowhere to send a notice.")
+        if (deployment.prefix or "").strip():
+            return cls(spark, deployment)
+        error = MissingSettingError("The setting prefix is missing.")
+        outcome = folders.one_row(spark).select(
+            F.lit("setup").alias("batch_key"),
+            F.array().cast("array<string>").alias("source_files"),
+            F.lit(f"{type(error).__name__}: {error}").alias("error"),
+        )
+        cls(spark, Deployment(deployment.root, "")).notify(outcome, "setup")
+        raise error
+
     @property
     def status(self) -> AppendLog:
         return AppendLog(self.spark, self.deployment.path(self.status_table), STATUS)
@@ -51,28 +72,46 @@ class Outbox:
     def acknowledgements(self) -> AppendLog:
         return AppendLog(self.spark, self.deployment.path("acknowledged"), ACKNOWLEDGEMENTS)
 
+    @property
+    def run_errors(self) -> AppendLog:
+        return AppendLog(self.spark, self.deployment.path("run_errors"), RUN_ERRORS)
+
+    @property
+    def run_times(self) -> AppendLog:
+        return AppendLog(self.spark, self.deployment.path("run_times"), RUN_TIMES)
+
+    @property
+    def malformed_messages(self) -> AppendLog:
+        return AppendLog(self.spark, self.deployment.path("quarantine", "messages"), MALFORMED)
+
     def write_result(self, batch_key: str, result: DataFrame) -> DataFrame:
         """Publish the result of one batch, and return it as stored."""
         return folders.write_table(result, f"{self.deployment.results}/{batch_key}")
 
-    def write_results(self, results: DataFrame, outcomes: DataFrame) -> None:
+    def write_results(self, results: DataFrame, outcomes: DataFrame, batches: int | None = None) -> None:
         """Publish a result for every succeeded outcome, from rows with a ``batch_key``; it may be empty."""
         succeeded = outcomes.where("error IS NULL").select("batch_key")
-        parquet_files.publish_per_key(results, succeeded, self.deployment.results)
+        parquet_files.publish_per_key(results, succeeded, self.deployment.results, batches)
 
     def read_results(self, schema: Schema = RESULT) -> DataFrame:
         """The rows of all published results."""
         return AppendLog(self.spark, self.deployment.results, schema).read()
 
+    def announced_results(self) -> DataFrame:
+        """The rows at the output paths that the succeeded notices give, each with its notice's ``batch_key``."""
+        announced = self.status.read().where("status = 'succeeded'")
+        announced = announced.selectExpr("batch_key", "substring_index(output_path, '/', -1) AS folder")
+        file = F.lit("/") if announced.isEmpty() else paths.from_file_uri("_metadata.file_path")
+        results = self.read_results().withColumn("folder", F.element_at(F.split(file, "/"), -2))
+        return look_up(results, announced, "folder").drop("folder")
+
     def unsent(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes that the status table has no notice of. A batch that failed may still succeed later."""
         sent = self.status.read().selectExpr("batch_key AS sent_key", "status AS sent_status")
         is_sent = F.expr("batch_key = sent_key AND (sent_status = 'succeeded' OR error IS NOT NULL)")
         return outcomes.join(sent, is_sent, "left_anti")
 
-    def notify(self, outcomes: DataFrame, entry: str | None = None, sent_at: Column | None = None) -> None:
-        """Add a notice per outcome to the status table, all at once; not if an ``entry`` of that name is there."""
-        part = "part" if "part" in outcomes.columns else "0"
+    def _notices(self, outcomes: DataFrame, sent_at: Column | None = None) -> DataFrame:
         notices = outcomes.withColumns(
             {
                 "status": F.expr("if(error IS NULL, 'succeeded', 'failed')"),
@@ -80,31 +119,49 @@ class Outbox:
                 "output_path": F.when(F.isnull("error"), F.concat(F.lit(f"{self.deployment.results}/"), "batch_key")),
             }
         )
-        message = {"message_id": F.expr(f"concat_ws(':', batch_key, status, {part})"), "notice": render_notice()}
-        self.status.append(entry or uuid4().hex, notices.withColumns(message))
+        return notices.withColumns({"message_id": F.expr("concat_ws(':', batch_key, status)"), "notice": render_notice()})
+
+    def notify(self, outcomes: DataFrame, entry: str | None = None, sent_at: Column | None = None) -> None:
+        """Add a notice per outcome to the status table, all at once; not if an ``entry`` of that name is there."""
+        self.status.append(entry or uuid4().hex, self._notices(outcomes, sent_at))
 
     def notify_success(self, batch_key: str, files: DataFrame, sent_at: Column | None = None) -> None:
-        """Announce one batch's result, naming the files in the column ``source_file``."""
-        outcomes = list_files(files).withColumns({"batch_key": F.lit(batch_key), "error": F.lit(None).cast("string")})
-        self.notify(outcomes, batch_key, sent_at)
+        """Announce one batch's result in one notice, which names all files in the column ``source_file``."""
+        named = files.withColumns({"batch_key": F.lit(batch_key), "error": F.lit(None).cast("string")})
+        self.notify(split_outcomes(named), batch_key, sent_at)
+
+    def deliver(self, results: DataFrame, outcomes: DataFrame, batches: int | None = None) -> None:
+        """Publish the results of some batches, and then each batch's notices as an entry of its own."""
+        self.write_results(results, outcomes, batches)
+        self.status.append_each("batch_key", self._notices(outcomes))
 
     @contextmanager
-    def reporting_failure(self, batch_key: str, files: DataFrame | None = None) -> Iterator[None]:
-        """Send a failed notice with the traceback if the block raises, and let the error go on."""
+    def logging_errors(self, step: str) -> Iterator[None]:
+        """Enter an error of the block in ``run_errors``, once per step and kind of error, and let it go on.
+
+        It gets no notice: the input isn't acknowledged, so a restart takes it up again, and its files may be sound.
+        """
         try:
             yield
-        except Exception:
-            outcome = {"batch_key": F.lit(f"{batch_key}-{uuid4().hex}"), "error": F.lit(traceback.format_exc())}
-            nothing = folders.one_row(self.spark).selectExpr("CAST(array() AS array<string>) AS source_files")
-            self.notify((nothing if files is None or files.isEmpty() else list_files(files)).withColumns(outcome))
+        except Exception as error:
+            entry = {"step": F.lit(step), "raised_at": times.utc_now(), "error": F.lit(traceback.format_exc())}
+            self.run_errors.append(f"{step}-{type(error).__name__}", folders.one_row(self.spark).withColumns(entry))
             raise
 
-    def acknowledge(self, messages: DataFrame, entry: str | None = None) -> None:
-        """Record deliveries as done, so that the queue can drop them."""
-        if entry is None:
-            self.acknowledgements.append_new(messages, "receipt_handle")
+    @contextmanager
+    def logging_time(self, step: str) -> Iterator[None]:
+        """Enter in ``run_times`` how long the block took, if it ends well."""
+        started = time.monotonic()
+        yield
+        entry = {"step": F.lit(step), "ended_at": times.utc_now(), "duration_ms": F.lit(1000 * (time.monotonic() - started))}
+        self.run_times.append(uuid4().hex, folders.one_row(self.spark).withColumns(entry))
+
+    def acknowledge(self, messages: DataFrame) -> None:
+        """Record deliveries as done, so that the queue can drop them; if they have a ``batch_key``, batch by batch."""
+        if "batch_key" in messages.columns:
+            self.acknowledgements.append_each("batch_key", messages)
         else:
-            self.acknowledgements.append(entry, messages)
+            self.acknowledgements.append_new(messages, "receipt_handle")
 
     def quarantine(self, kind: str, entry: str, rows: DataFrame) -> DataFrame:
         """Set rows aside under ``quarantine/<kind>``, and return them as stored."""

@@ -1,5 +1,6 @@
 """Publish subscriptions and tiles as GeoParquet where a deployment expects them."""
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import Outbox
 from geoherald.operators.features import normalize_features
 from geoherald.session import materialize
-from geoherald.sources import folders, tables
+from geoherald.sources import folders, listing, tables
 from geoherald.sources.geoparquet import write_geoparquet
 
 TILES_PER_FILE = 1_000
@@ -29,19 +30,31 @@ def publish_tiles(deployment: Deployment, name: str, tiles: DataFrame, tiles_per
 
 
 def publish_subscriptions(deployment: Deployment, subscriptions: DataFrame) -> None:
-    """Replace the deployment's subscription table. The earlier one is kept in ``subs/earlier``."""
+    """Replace the deployment's subscription table. The earlier one is kept in ``subs/earlier``.
+
+    The table is also written to ``subs/editions``, where it never moves or changes, for running batches to read.
+    """
     spark, edition = subscriptions.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    readable = _readable(deployment, "subscriptions", edition, subscriptions)
+    write_geoparquet(readable, deployment.path("subs", "editions", edition))
     with folders.staging_folder(spark, deployment.path("subs")) as staged:
-        write_geoparquet(_readable(deployment, "subscriptions", edition, subscriptions), f"{staged}/table")
+        write_geoparquet(readable, f"{staged}/table", label=f"edition-{edition}")
         if folders.exists(spark, deployment.subscriptions):
             folders.rename(spark, deployment.subscriptions, deployment.path("subs", "earlier", edition))
         folders.rename(spark, f"{staged}/table", deployment.subscriptions)
 
 
 def load_subscriptions(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """The current subscription table; the latest earlier one if a publication is between its two renames."""
+    """The table at the well-known path, in a form that stays the same however often it is read or replaced.
+
+    That is the edition that its files are named after, or a copy if another tool wrote the table.
+    While a publication is between its two renames, the earlier table counts.
+    """
     path = deployment.subscriptions
     if not folders.exists(spark, path):
         for edition in folders.children(spark, deployment.path("subs", "earlier"))[-1:]:
             path = deployment.path("subs", "earlier", edition)
-    return tables.read_parquet(spark, [path], tables.FEATURES)
+    for entry in listing.walk(folders.qualified(spark, path), recursive=False):
+        if named := re.search(r"-edition-(\d{8}T\d{12})\.parquet$", entry["relative_path"]):
+            return tables.read_parquet(spark, [deployment.path("subs", "editions", named[1])], tables.FEATURES)
+    return materialize(tables.read_parquet(spark, [path], tables.FEATURES))

@@ -7,11 +7,11 @@ pairs are then dealt out to the batches that name the file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.deployment import Deployment, MissingSettingError
+from geoherald.deployment import Deployment
 from geoherald.jobs.compare import deliver_per_file
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
-from geoherald.operators import events, matching, traffic
+from geoherald.operators import events, matching, notices, traffic
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
@@ -22,8 +22,9 @@ UNRECOVERED = {"message_id": "string", "source_file": "string", "outcome": "stri
 
 
 def _announcements(messages: DataFrame, prefix: str) -> DataFrame:
-    deliveries = messages.select("receipt_handle", "event_source_arn", "batch_id", "batch_pos", "body")
-    return materialize(events.message_files(deliveries, prefix).drop("body"))
+    deliveries = messages.select("receipt_handle", "event_source_arn", "message_id", "batch_id", "batch_pos", "body")
+    decoded = events.message_files(deliveries, prefix)
+    return materialize(decoded.withColumn("body", F.expr("if(kind = 'malformed', body, NULL)")))
 
 
 def _namings(rows: DataFrame, *unit: str) -> DataFrame:
@@ -64,28 +65,52 @@ def handle_batches(
     ``subscriptions`` defaults to the deployment's published table. Returns ``batch_id``, ``aois``
     and ``tiles`` of the batches that this run finished.
     """
-    if not root:
-        raise MissingSettingError("The setting root is missing, so there is nowhere to send a notice.")
-    outbox = Outbox(messages.sparkSession, Deployment(root, prefix or ""))
-    with outbox.reporting_failure("setup"):
-        if not prefix:
-            raise MissingSettingError("The setting prefix is missing.")
+    outbox = Outbox.open(messages.sparkSession, Deployment(root, prefix))
+    with outbox.logging_errors("batches"):
         if subscriptions is None:
             subscriptions = load_subscriptions(outbox.spark, outbox.deployment)
         announcements = _announcements(messages, prefix)
         fetched = store.fetch(_namings(announcements))
-
-    outcomes = _batch_outcomes(announcements, fetched.files)
-    unsent = outbox.unsent(outcomes)
-    with outbox.reporting_failure("batches", _namings(unsent)):
-        wanted = _namings(unsent.where("error IS NULL"), "batch_id", "batch_key")
-        results = _match_namings(subscriptions, fetched, wanted)
+        outcomes = _batch_outcomes(announcements, fetched.files)
+        unsent = outbox.unsent(outcomes)
+        results = _match_namings(subscriptions, fetched, _namings(unsent.where("error IS NULL"), "batch_id", "batch_key"))
         outbox.write_results(results.drop("batch_id"), unsent)
     outbox.notify(unsent)
     outbox.acknowledge(announcements.join(outcomes.where("error IS NOT NULL"), "batch_id", "left_anti"))
     return results.drop("batch_key")
 
 
+def compare_sound_files(
+    root: str, prefix: str | None, messages: DataFrame, store: TileStore, subscriptions: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`handle_batches`, but a bad file fails alone and a malformed message is only set aside.
+
+    A batch's sound files get one result and one succeeded notice, its bad ones a failed notice, and all
+    its messages are acknowledged. Returns ``batch_id`` with either a ``failed_file`` and its ``cause``, or
+    ``aois`` and ``tiles`` as they are read back from where the notice points, also for earlier runs' batches.
+    The time from messages to notices is entered in the deployment's ``run_times``.
+    """
+    outbox = Outbox.open(messages.sparkSession, Deployment(root, prefix))
+    with outbox.logging_errors("sound-files"), outbox.logging_time("sound-files"):
+        if subscriptions is None:
+            subscriptions = load_subscriptions(outbox.spark, outbox.deployment)
+        announcements = _announcements(messages, prefix)
+        outbox.malformed_messages.append_new(announcements.where("kind = 'malformed'"), "receipt_handle")
+        namings = _namings(announcements, "batch_id", "concat('files-of-batch-', batch_id) AS batch_key")
+        fetched = store.fetch(namings)
+        namings = materialize(look_up(namings, fetched.files, "source_file"))
+        sound, bad = namings.where("fault IS NULL"), namings.where("fault IS NOT NULL").distinct()
+        unsent = materialize(outbox.unsent(notices.split_outcomes(sound.union(bad))))
+        results = _match_namings(subscriptions, fetched, _namings(unsent.where("error IS NULL"), "batch_key"))
+        outbox.write_results(results, unsent)
+        outbox.notify(unsent)
+    outbox.acknowledge(announcements)
+
+    matches = look_up(outbox.announced_results(), sound.select("batch_key", "batch_id").distinct(), "batch_key")
+    failures = bad.selectExpr("batch_id", "source_file AS failed_file", "state AS cause", "NULL AS aois", "array() AS tiles")
+    return failures.unionByName(matches.drop("batch_key"), allowMissingColumns=True)
+
+
 def publish_batch_status(deployment: Deployment, messages: DataFrame, store: TileStore) -> DataFrame:
     """Decide each batch's outcome without matching, and store its notice once; returns those notices.
 
@@ -120,11 +145,11 @@ def retry_by_message(
     failures = events.batch_source_files(retried).drop("error")
     failures = failures.join(retried.where("status = 'failed'").drop("source_files"), "batch_id")
     outcome = ["batch_key", "source_files", "error"]
-    with outbox.reporting_failure("retry", _namings(succeeded)):
+    with outbox.logging_errors("retry"):
         results = _match_namings(subscriptions, fetched, _namings(succeeded, "batch_key"))
         outbox.write_results(results.select("batch_key", *RESULT), succeeded)
     outbox.notify(outbox.unsent(succeeded.select(outcome).union(failures.select(outcome))))
-    outbox.acknowledge(retried.where("status IN ('succeeded', 'skipped')"))
+    outbox.acknowledge(retried.where("status IN ('succeeded', 'skipped')").drop("batch_key"))
 
     counts = results.groupBy("batch_key").agg(F.expr("sum(size(tiles)) AS pairs"), F.expr("count(*) AS keys"))
     return retried.join(counts, "batch_key", "left").selectExpr(

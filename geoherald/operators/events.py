@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.functions import paths
-from geoherald.functions.strict_json import let, parse_object, string_at
+from geoherald.functions.strict_json import allow_repeated_members, let, parse_object, string_at
 from geoherald.session import spread
 
 # Names that the store gives its events.
@@ -43,6 +43,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Only event messages have records: one bad record spoils its whole message.
     """
+    allow_repeated_members(messages.sparkSession)
     verdict = let(
         _VERDICT,
         envelope=parse_object("body", "Message"),

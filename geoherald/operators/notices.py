@@ -3,14 +3,10 @@
 A status table has ``message_id``, ``sent_at``, ``status``, ``source_files``, ``output_path`` and ``error``.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.functions.strict_json import let, parse_array, parse_object, string_at
-
-FILES_PER_NOTICE = 1_000
+from geoherald.functions.strict_json import allow_repeated_members, let, parse_array, parse_object, string_at
 
 
 def render_notice() -> Column:
@@ -28,6 +24,7 @@ def render_notice() -> Column:
 
 def decode_notices(notices: DataFrame) -> DataFrame:
     """One row per ``message_id``, with ``is_valid`` and the status columns; those are null if it is invalid."""
+    allow_repeated_members(notices.sparkSession)
     decoded = let(
         f"""named_struct(
             'is_valid', valid,
@@ -61,14 +58,3 @@ def split_outcomes(files: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(source_file)) AS source_files"),
         F.expr(r"nullif(array_join(sort_array(collect_set(error)), '\n'), '') AS error"),
     )
-
-
-def list_files(files: DataFrame, files_per_notice: int = FILES_PER_NOTICE) -> DataFrame:
-    """Pack the column ``source_file`` into ``source_files`` lists, numbered by ``part``.
-
-    Up to ``files_per_notice`` files make one list. More are dealt over lists of about that length,
-    so a notice stays small however large the batch is.
-    """
-    parts = max(1, math.ceil(files.count() / files_per_notice))
-    part = F.expr(f"pmod(xxhash64(source_file), {parts}) AS part")
-    return files.groupBy(part).agg(F.expr("sort_array(collect_list(source_file)) AS source_files"))

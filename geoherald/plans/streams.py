@@ -11,10 +11,10 @@ from geoherald.jobs.outbox import Outbox
 from geoherald.plans.messages import DECODED_MESSAGES_SQL
 from geoherald.plans.reporting import STATUS_SQL
 from geoherald.plans.workspace import new_deployment, tile_store
-from geoherald.sources.tables import read_table, stream_table, table_path
-from geoherald.streaming import messages, monitors, tiles
+from geoherald.sources.tables import read_table, stream_queue, stream_table, table_path
+from geoherald.streaming import landing, messages, monitors, tiles
 from geoherald.streaming.dead_letters import DeadLetters
-from geoherald.streaming.runner import CATCH_UP
+from geoherald.streaming.runner import CATCH_UP, TableReader
 
 UNIQUE_ARRIVALS_SQL = f"""{DECODED_MESSAGES_SQL}
 SELECT DISTINCT object_path, record ->> '$.s3.object.sequencer' AS sequencer FROM arrivals
@@ -53,7 +53,7 @@ FROM numbered GROUP BY uploader, number
 """
 
 
-def _reader(spark: SparkSession, data_dir: str, name: str = "subscriptions") -> tiles.TableReader:
+def _reader(spark: SparkSession, data_dir: str, name: str = "subscriptions") -> TableReader:
     return partial(read_table, spark, data_dir, name)
 
 
@@ -63,17 +63,17 @@ def _tile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running service: match announced files as their messages come, with results and notices."""
-    deployment, queue = new_deployment(spark, "service"), stream_table(spark, data_dir, "queue_messages")
-    store = tile_store(spark, data_dir)
+    deployment, store, limit = new_deployment(spark, "service"), tile_store(spark, data_dir), CATCH_UP.max_messages
+    queue = stream_queue(spark, table_path(data_dir, "queue_messages"), limit, messages_per_file=limit)
     messages.compare_announced(queue, deployment, store, _reader(spark, data_dir), CATCH_UP).awaitTermination()
     return Outbox(spark, deployment).read_results(messages.MESSAGE_RESULT)
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match tile files as they appear in a folder, without any queue."""
-    deployment, landing = new_deployment(spark, "landed"), _tile_stream(spark, data_dir)
-    tiles.compare_landed(landing, deployment, _reader(spark, data_dir), CATCH_UP).awaitTermination()
-    return tiles.results_per_file(spark, deployment)
+    deployment, folder = new_deployment(spark, "landed"), table_path(data_dir, "tiles")
+    landing.compare_landed(spark, folder, deployment, _reader(spark, data_dir), CATCH_UP).awaitTermination()
+    return landing.results_per_file(spark, deployment)
 
 
 def stream_compare_current_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Publish folders all at once: write beside the target, then rename.
 
-Readers never see half an output, and a repeated step finds its output and leaves it alone. Nothing
-is ever overwritten, and the only folders removed are the staging folders made here.
+A folder counts as published once it holds the marker file ``_PUBLISHED``. Object stores move one
+file after another, so there the marker is written last. A repeated step leaves a published output
+alone, and sets an unmarked one aside to make it anew. Nothing is ever overwritten, and the only
+folders removed are the staging folders made here.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 import pyarrow.fs as arrow_fs
@@ -15,6 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 ROW_GROUP_ROWS = 100_000
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": str(ROW_GROUP_ROWS)}
 
+MARKER = "_PUBLISHED"
+# Folders that hold output which is still being written, or was never finished.
+UNFINISHED = re.compile(r"(^|/)_(staging|abandoned)-[0-9a-f]{32}(/|$)")
+RENAMES_ATOMICALLY = ("local", "hdfs")
+
 _connected: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
@@ -68,6 +76,33 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries if not entry.base_name.startswith(("_", ".")))
 
 
+def published_children(spark: SparkSession, folder: str) -> list[str]:
+    """Those of the :func:`children` that have their marker."""
+    (filesystem, path), names = arrow_location(qualified(spark, folder)), children(spark, folder)
+    markers = filesystem.get_file_info([f"{path}/{name}/{MARKER}" for name in names])
+    return [name for name, marker in zip(names, markers) if marker.is_file]
+
+
+def is_published(uri: str) -> bool:
+    filesystem, path = arrow_location(uri)
+    return filesystem.get_file_info(f"{path}/{MARKER}").is_file
+
+
+def reveal(staged_uri: str, target_uri: str, move_folder: Callable[[str, str], None]) -> None:
+    """Turn a finished folder into the published ``target_uri``. Works inside tasks as well."""
+    (filesystem, staged), (_, target) = arrow_location(staged_uri), arrow_location(target_uri)
+    found = filesystem.get_file_info(target)
+    if found.is_file:
+        raise FileExistsError(target_uri)
+    if found.type == arrow_fs.FileType.Directory:
+        move_folder(target_uri, f"{target_uri.rpartition('/')[0]}/_abandoned-{uuid4().hex}")
+    if is_atomic := filesystem.type_name in RENAMES_ATOMICALLY:
+        filesystem.open_output_stream(f"{staged}/{MARKER}").close()
+    move_folder(staged_uri, target_uri)
+    if not is_atomic:
+        filesystem.open_output_stream(f"{target}/{MARKER}").close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _hadoop(spark, target)
     filesystem.mkdirs(location.getParent())
@@ -87,17 +122,24 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
-    """Have ``write`` fill a folder that then becomes ``target``. Does nothing, and says so, if that exists."""
-    if exists(spark, target):
+    """Have ``write`` fill a folder that then becomes ``target``. Does nothing, and says so, if it is published."""
+    target = qualified(spark, target)
+    if is_published(target):
         return False
-    with staging_folder(spark, qualified(spark, target).rpartition("/")[0]) as staged:
+    with staging_folder(spark, target.rpartition("/")[0]) as staged:
         write(staged)
-        rename(spark, staged, target)
+        reveal(staged, target, partial(rename, spark))
     return True
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that a user chose, if anything is there."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+
+
 def write_once(rows: DataFrame, target: str, *partition_by: str) -> bool:
-    """Publish rows as zstd Parquet, unless ``target`` exists. An empty table is written too."""
+    """Publish rows as zstd Parquet, unless ``target`` is published. An empty table is written too."""
     writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
     return publish(rows.sparkSession, target, writer.parquet)
 

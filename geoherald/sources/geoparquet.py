@@ -44,12 +44,12 @@ GEO_METADATA = {
 }
 
 
-def write_geoparquet(features: DataFrame, target: str, rows_per_file: int = 1_000_000) -> bool:
-    """Publish features as a folder of zstd GeoParquet files, unless ``target`` exists.
+def write_geoparquet(features: DataFrame, target: str, rows_per_file: int = 1_000_000, label: str = "features") -> bool:
+    """Publish features as a folder of zstd GeoParquet files, unless ``target`` is published.
 
     Rows are arranged along a Z curve, so each file covers a compact area and readers can skip by
     box. There are at most twice as many files as ``rows_per_file`` requires. ``features`` is read
-    more than once, so it should be stored or cheap to compute.
+    more than once, so it should be stored or cheap to compute. File names end in ``label``.
     """
     require_columns(features, "geometry", "geometry_bbox")
     spark = features.sparkSession
@@ -62,6 +62,7 @@ def write_geoparquet(features: DataFrame, target: str, rows_per_file: int = 1_00
             "_origin": F.spark_partition_id(),
         }
         arranged = features.withColumns(order).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        parquet_files.write_partitions(arranged.drop(*order), folder, {"geo": json.dumps(GEO_METADATA)}, rows_per_file)
+        metadata = {"geo": json.dumps(GEO_METADATA)}
+        parquet_files.write_partitions(arranged.drop(*order), folder, metadata, rows_per_file, label)
 
     return folders.publish(spark, target, write)

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoherald.sources import folders
+from geoherald.sources import folders, parquet_files
 from geoherald.sources.tables import Schema, ddl
 
 
@@ -22,18 +22,27 @@ class AppendLog:
     schema: Schema
 
     def has(self, entry: str) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{entry}")
+        return folders.is_published(folders.qualified(self.spark, f"{self.path}/{entry}"))
 
     def append(self, entry: str, rows: DataFrame) -> bool:
         """Add the rows all at once, unless the entry is there already."""
         return folders.write_once(_conform(rows, self.schema), f"{self.path}/{entry}")
 
+    def append_each(self, entry_column: str, rows: DataFrame) -> None:
+        """As :meth:`append`, for all the entries that a column names, side by side."""
+        named = rows.withColumn("_entry", rows[entry_column])
+        parquet_files.publish_small_groups(_conform(named, self.schema | {"_entry": "string"}), "_entry", self.path)
+
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key the table doesn't have yet."""
         self.append(uuid4().hex, rows.join(self.read(), key, "left_anti"))
 
     def read(self) -> DataFrame:
-        return _read(self.spark, [self.path] if folders.exists(self.spark, self.path) else [], self.schema)
+        """The rows of all published entries."""
+        entries = folders.published_children(self.spark, self.path)
+        if entries and entries == folders.children(self.spark, self.path):
+            return read_folders(self.spark, [self.path], self.schema)
+        return read_folders(self.spark, [f"{self.path}/{entry}" for entry in entries], self.schema)
 
 
 @dataclass(frozen=True)
@@ -53,7 +62,7 @@ class MergedTable:
 
     def merge(self, load: str, rows: DataFrame) -> bool:
         """Upsert the rows all at once, unless a load of that name was merged before."""
-        loads = folders.children(self.spark, f"{self.path}/loads")
+        loads = folders.published_children(self.spark, f"{self.path}/loads")
         if any(name.partition("-")[2] == load for name in loads):
             return False
         number = f"{len(loads) + 1:010d}"
@@ -63,14 +72,14 @@ class MergedTable:
         return True
 
     def read(self) -> DataFrame:
-        return self._combined(_read(self.spark, self._current_parts(), self.schema))
+        return self._combined(read_folders(self.spark, self._current_parts(), self.schema))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return _conform(self.combine(rows), self.schema)
 
     def _current_parts(self) -> list[str]:
-        snapshot = folders.children(self.spark, f"{self.path}/snapshots")[-1:]
-        loads = folders.children(self.spark, f"{self.path}/loads")[int(snapshot[0]) if snapshot else 0 :]
+        snapshot = folders.published_children(self.spark, f"{self.path}/snapshots")[-1:]
+        loads = folders.published_children(self.spark, f"{self.path}/loads")[int(snapshot[0]) if snapshot else 0 :]
         return [f"{self.path}/snapshots/{name}" for name in snapshot] + [f"{self.path}/loads/{name}" for name in loads]
 
 
@@ -78,7 +87,8 @@ def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items()))
 
 
-def _read(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
+def read_folders(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
+    """Read folders that the library wrote itself, and so needn't check."""
     if not paths:
         return folders.empty_table(spark, ddl(schema))
     return spark.read.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(*map(folders.literal, paths))

@@ -1,7 +1,7 @@
 """Write Parquet from tasks with PyArrow, for what Spark's writer can't do.
 
 That is footer metadata, which GeoParquet needs, and one result folder per batch, empty ones
-included. File names depend only on the partition, so a retried task replaces its own files.
+included. A retried task uses the same file names again, and so replaces its own files.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from geoherald.sources import folders
 
 _ROW_GROUP_BYTES = 128 << 20
-_STORES_WITHOUT_FOLDERS = ("s3", "gcs")
 
 
 def _numbered_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -58,7 +57,7 @@ def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     filesystem, folder = folders.arrow_location(folder)
     filesystem.create_dir(folder)
-    draft = f"{folder}/.{name}-{uuid4().hex}"
+    draft = f"{folder}/.{name}-{uuid4().hex}.draft"
     with pq.ParquetWriter(draft, schema, filesystem, compression="zstd") as writer:
         for row_group in _row_groups(batches):
             writer.write_table(row_group.cast(schema))
@@ -71,10 +70,13 @@ def _exists(uri: str) -> bool:
 
 
 def _move_folder(source_uri: str, target_uri: str) -> None:
+    """Where files move one by one, staged ones are copied instead, so that a retried task still finds them all."""
     (filesystem, source), (_, target) = folders.arrow_location(source_uri), folders.arrow_location(target_uri)
-    if filesystem.type_name in _STORES_WITHOUT_FOLDERS:
+    if filesystem.type_name not in folders.RENAMES_ATOMICALLY:
+        transfer = filesystem.copy_file if folders.UNFINISHED.search(source) else filesystem.move
+        filesystem.create_dir(target)
         for file in filesystem.get_file_info(arrow_fs.FileSelector(source)):
-            filesystem.move(file.path, f"{target}/{file.base_name}")
+            transfer(file.path, f"{target}/{file.base_name}")
     else:
         filesystem.move(source, target)
 
@@ -87,24 +89,27 @@ def _run_tasks(rows: DataFrame, task) -> None:
     rows.mapInArrow(without_output, "done boolean").collect()
 
 
-def write_partitions(rows: DataFrame, folder: str, metadata: dict[str, str], rows_per_file: int) -> None:
+def write_partitions(
+    rows: DataFrame, folder: str, metadata: dict[str, str], rows_per_file: int, label: str = "rows"
+) -> None:
     """Write each partition into files of at most ``rows_per_file`` rows; an empty table gives one file."""
     schema = to_arrow_schema(rows.schema).with_metadata(metadata)
 
     def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
         for number, pieces in groupby(_numbered_slices(batches, rows_per_file), itemgetter(0)):
-            _write_file(folder, f"{part}-{number:05d}.parquet", schema, map(itemgetter(1), pieces))
+            _write_file(folder, f"{part}-{number:05d}-{label}.parquet", schema, map(itemgetter(1), pieces))
 
     _run_tasks(rows, write)
     if not folders.exists(rows.sparkSession, folder):
-        _write_file(folder, "empty.parquet", schema, [])
+        _write_file(folder, f"empty-{label}.parquet", schema, [])
 
 
-def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
+def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str, most_keys: int | None = None) -> None:
     """Publish ``<folder>/<key>`` for each of the distinct ``keys``, holding that key's rows, if any.
 
-    ``keys`` has one column, which ``rows`` has too. Each folder appears all at once, and one that
-    exists is left alone. A key with many rows is written by several tasks.
+    ``keys`` has one column, which ``rows`` has too. A published folder is left alone, and a
+    half-moved one is made anew. A key with many rows is written by several tasks. ``most_keys``,
+    if known, spares idle tasks.
     """
     spark, (key,) = rows.sparkSession, keys.columns
     folder, schema = folders.qualified(spark, folder), to_arrow_schema(rows.drop(key).schema)
@@ -112,16 +117,32 @@ def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str) -> None:
 
         def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
             for name, pieces in groupby(_runs(batches, key), itemgetter(0)):
-                if not _exists(f"{folder}/{name}"):
+                if not folders.is_published(f"{folder}/{name}"):
                     _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
 
         def reveal(batches: Iterator[pa.RecordBatch], part: str) -> None:
             for name in chain.from_iterable(batch[key].to_pylist() for batch in batches):
                 source, target = f"{staged}/{name}", f"{folder}/{name}"
-                if not _exists(source) and not _exists(target):
-                    _write_file(source, f"{part}.parquet", schema, [])
-                if _exists(source):
-                    _move_folder(source, target)
+                if not folders.is_published(target):
+                    if not _exists(source):
+                        _write_file(source, f"{part}.parquet", schema, [])
+                    folders.reveal(source, target, _move_folder)
 
         _run_tasks(rows.hint("rebalance", key).sortWithinPartitions(key), write)
-        _run_tasks(keys.repartition(spark.sparkContext.defaultParallelism, key), reveal)
+        cores = spark.sparkContext.defaultParallelism
+        _run_tasks(keys if most_keys == 1 else keys.repartition(min(most_keys or cores, cores), key), reveal)
+
+
+def publish_small_groups(rows: DataFrame, key: str, folder: str) -> None:
+    """As :func:`publish_per_key`, in a single job, for the keys that occur in ``rows``. Each should have few rows."""
+    spark = rows.sparkSession
+    folder, schema = folders.qualified(spark, folder), to_arrow_schema(rows.drop(key).schema)
+    with folders.staging_folder(spark, folder) as staged:
+
+        def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
+            for name, pieces in groupby(_runs(batches, key), itemgetter(0)):
+                if not folders.is_published(f"{folder}/{name}"):
+                    _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
+                    folders.reveal(f"{staged}/{name}", f"{folder}/{name}", _move_folder)
+
+        _run_tasks(rows.repartition(key).sortWithinPartitions(key), write)

@@ -5,17 +5,20 @@ bytes. It would also read a missing column as nulls, so the readers check the fi
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from geoherald.functions import paths as path_functions
 from geoherald.functions.boxes import BOX_TYPE
-from geoherald.sources import folders
+from geoherald.sources import folders, listing
 
 Schema = dict[str, str]
 
@@ -23,6 +26,7 @@ FEATURES: Schema = {"pk_and_model": "string", "geometry": "binary", "geometry_bb
 
 SCHEMAS: dict[str, Schema] = {
     "tiles": FEATURES | {"source_file": "string", "landed_at": "timestamp_ntz"},
+    "pending_tiles": FEATURES | {"source_file": "string", "uploader": "string"},
     "subscriptions": FEATURES,
     "territories": FEATURES,
     "subscription_changes": {"change_id": "bigint", "change_type": "string", **FEATURES, "changed_at": "timestamp_ntz"},
@@ -62,12 +66,17 @@ SCHEMAS: dict[str, Schema] = {
 
 _FOOTERS_WITHOUT_A_JOB = 64
 _BACKLOG_BYTES_PER_CORE = 256 << 20
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job needs."""
 
 
+class HiddenFileError(ValueError):
+    """An input holds a file that Spark would skip because of its name."""
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
@@ -91,49 +100,93 @@ def missing_columns(stored: pa.Schema, schema: Schema) -> list[str]:
     return missing
 
 
-def _footer_faults(uris: Sequence[str], schema: Schema) -> Iterator[str]:
-    """A message for each file that lacks a column, other than one that its folders partition by."""
-    for uri in uris:
-        filesystem, path = folders.arrow_location(unquote(uri))
+def conform(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """Pick a file's columns and struct fields by name, and widen them to the declared types."""
+
+    def column(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+        if not pa.types.is_struct(wanted):
+            return values.cast(wanted)
+        fields = [values.field(field.name).cast(field.type) for field in wanted]
+        return pa.StructArray.from_arrays(fields, fields=list(wanted), mask=values.is_null())
+
+    return pa.record_batch([column(rows[field.name], field.type) for field in schema], schema=schema)
+
+
+def _faults(files: Iterable[dict], schema: Schema) -> Iterator[str]:
+    """A message for each listed file that Spark would skip, or that lacks a column other than a partition's."""
+    for file in (file for file in files if not listing.BOOKKEEPING.search(file["relative_path"])):
+        filesystem, path = folders.arrow_location(file["uri"])
         in_file = {name: data_type for name, data_type in schema.items() if f"/{name}=" not in path}
-        if missing := missing_columns(pq.read_schema(path, filesystem=filesystem), in_file):
+        if _HIDDEN.search(file["relative_path"]):
+            yield f"Hidden file {path}; rename it, or give its own path"
+        elif missing := missing_columns(pq.read_schema(path, filesystem=filesystem), in_file):
             yield f"Missing column {', '.join(missing)} in {path}"
 
 
-def _faults_in_many_footers(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+def _check_files(spark: SparkSession, paths: Sequence[str], schema: Schema, in_tasks: bool) -> None:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            faults = list(_footer_faults(batch["file_path"].to_pylist(), schema))
-            yield pa.record_batch([pa.array(faults, pa.string())], ["fault"])
+            yield pa.record_batch([pa.array(list(_faults(batch.to_pylist(), schema)), pa.string())], ["fault"])
+
+    if in_tasks:
+        files = listing.list_files(spark, paths).repartition(spark.sparkContext.defaultParallelism, "uri")
+        fault = files.mapInArrow(check, "fault string").agg(F.min("fault")).first()[0]
+    else:
+        fault = next(_faults((f for path in paths for f in listing.walk(folders.qualified(spark, path))), schema), None)
+    if fault:
+        raise (HiddenFileError if fault.startswith("Hidden") else MissingColumnError)(fault)
 
-    files = spark.read.format("binaryFile").load(list(map(folders.literal, paths)))
-    return files.select("_metadata.file_path").mapInArrow(check, "fault string")
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema, *added: Column) -> DataFrame:
+    """Read files, or folders to any depth, as one table. Paths are taken literally, and one given twice is read twice.
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
-    """Read files or folders as one table. Paths are taken literally, and one given twice is read twice."""
+    Spark skips names that start with ``_`` or ``.``. Unless such a file is a writer's bookkeeping, that is an error.
+    The ``added`` columns may use ``_metadata``.
+    """
     if not paths:
-        return folders.empty_table(spark, ddl(schema))
-    rows = spark.read.schema(ddl(schema)).parquet(*map(folders.literal, paths))
-    if len(rows._jdf.inputFiles()) <= _FOOTERS_WITHOUT_A_JOB:
-        fault = next(_footer_faults(rows.inputFiles(), schema), None)
-    else:
-        fault = _faults_in_many_footers(spark, paths, schema).agg(F.min("fault")).first()[0]
-    if fault:
-        raise MissingColumnError(fault)
-    return rows
+        return folders.empty_table(spark, ddl(schema)).select("*", *added)
+    if hidden := next((path for path in paths if _is_hidden_file(spark, path)), None):
+        raise HiddenFileError(f"Hidden file {hidden}; rename it")
+    names = folders.children(spark, paths[0]) if folders.is_folder(spark, paths[0]) else []
+    is_partitioned = any(name.startswith(f"{column}=") for name in names for column in schema)
+    reader = spark.read.schema(ddl(schema)).option("recursiveFileLookup", not is_partitioned)
 
+    def read(times: int) -> DataFrame:
+        """A recursive reader takes each path once, so those given several times have their rows repeated."""
+        rows = reader.parquet(*(folders.literal(path) for path in given if given[path] == times))
+        rows = rows.select("*", *added) if added else rows
+        return rows if times == 1 else rows.withColumn("_copy", F.explode(F.lit([0] * times))).drop("_copy")
 
-def read_tile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read tile files as one table of features, with each row's file as ``source_file``."""
-    origin = path_functions.from_file_uri("_metadata.file_path") if paths else F.lit(None).cast("string")
-    return read_parquet(spark, paths, FEATURES).withColumn("source_file", origin)
+    given = Counter(paths)
+    table = reduce(DataFrame.union, map(read, sorted(set(given.values()))))
+    _check_files(spark, list(given), schema, in_tasks=len(table._jdf.inputFiles()) > _FOOTERS_WITHOUT_A_JOB)
+    return table
 
 
-def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, as ``source_file``, whether or not they hold rows."""
-    files = spark.read.format("binaryFile").load(folders.literal(folder))
-    return files.select(path_functions.from_file_uri("_metadata.file_path").alias("source_file"))
+def _is_hidden_file(spark: SparkSession, path: str) -> bool:
+    return bool(_HIDDEN.match(path.rpartition("/")[2])) and not folders.is_folder(spark, path)
+
+
+def _read_hidden_tile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    features = to_arrow_schema(StructType.fromDDL(ddl(FEATURES)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            filesystem, path = folders.arrow_location(uri)
+            for rows in pq.ParquetFile(path, filesystem=filesystem).iter_batches(columns=features.names):
+                yield conform(rows, features).append_column("source_file", pa.repeat(uri, len(rows)))
+
+    _check_files(spark, paths, FEATURES, in_tasks=len(paths) > _FOOTERS_WITHOUT_A_JOB)
+    return listing.list_files(spark, paths).mapInArrow(read, f"{ddl(FEATURES)}, source_file string")
+
+
+def read_tile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """As :func:`read_parquet`, for features, with each row's ``source_file``. A file given by its path may have any name."""
+    hidden = {path for path in paths if _is_hidden_file(spark, path)}
+    visible = [path for path in paths if path not in hidden]
+    origin = path_functions.from_file_uri("_metadata.file_path") if visible else F.lit(None).cast("string")
+    rows = read_parquet(spark, visible, FEATURES, origin.alias("source_file"))
+    return rows.union(_read_hidden_tile_files(spark, [path for path in paths if path in hidden])) if hidden else rows
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -149,32 +202,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _file_stream(
-    spark: SparkSession, path: str, file_format: str, schema: Schema, files_per_batch: int | None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files that appear in a folder, or a single file, as a stream."""
     # By default Spark skips a file that is a week older than the newest, but late files must count.
-    reader = spark.readStream.format(file_format).schema(ddl(schema)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BACKLOG_BYTES_PER_CORE)
     if folders.is_folder(spark, path):
-        return reader.option("recursiveFileLookup", True).load(folders.literal(path))
+        return reader.option("recursiveFileLookup", True).parquet(folders.literal(path))
     # The file source takes a folder or a pattern, so a lone file is named by a pattern of one choice.
     parent, _, name = folders.literal(path).rpartition("/")
-    return reader.load(f"{parent}/{{{name}}}")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that appear in a folder, or a single file, as a stream."""
-    return _file_stream(spark, path, "parquet", schema, files_per_batch)
-
+def stream_queue(spark: SparkSession, path: str, max_messages: int, messages_per_file: int = 1) -> DataFrame:
+    """Read deliveries as a stream whose micro-batches have at most ``max_messages``, or else a single file.
 
-def stream_file_names(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear in a folder, as ``source_file``, without reading them."""
-    schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-    files = _file_stream(spark, folder, "binaryFile", schema, files_per_batch)
-    return files.select(path_functions.from_file_uri("_metadata.file_path").alias("source_file"))
+    ``messages_per_file`` is the most that whoever fills the folder puts into one file.
+    """
+    return stream_parquet(spark, path, SCHEMAS["queue_messages"], max(1, max_messages // messages_per_file))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Get the tiles of announced files, and tell which of those files can't be used."""
+"""Get the tiles of named files, and tell which of those files can't be used."""
 
+import errno
+import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -12,18 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoherald.deployment import Deployment
-from geoherald.functions import geometry
-from geoherald.operators.skew import look_up
-from geoherald.session import materialize, shuffle_partitions, spread
+from geoherald.functions import geometry, wkb
+from geoherald.functions.boxes import BOX_FIELDS
+from geoherald.operators.skew import look_up, spark_broadcasts
+from geoherald.session import materialize, shuffle_partitions
 from geoherald.sources import folders
-from geoherald.sources.tables import FEATURES, ddl, missing_columns
+from geoherald.sources.tables import FEATURES, conform, ddl
+
+_MOST_PATHS_IN_A_FILTER = 200
+_ROWS_AT_ONCE, _BYTES_AT_ONCE = 65_536, 16 << 20
+# The Parquet columns of a tile file, with the types that each may have.
+_COLUMNS = {"pk_and_model": ["STRING"], "geometry": ["BYTE_ARRAY"]}
+_COLUMNS |= {f"geometry_bbox.{field}": ["FLOAT", "DOUBLE"] for field in BOX_FIELDS}
+_FINDINGS = "source_file string, tile_rows bigint, unreadable_rows bigint, refusal string, detail string"
 
 
 @dataclass(frozen=True)
 class Fetched:
-    """``files`` has a row per path: ``source_file``, ``tile_rows``, ``fault`` and ``error``.
+    """Two stored tables: the ``tiles`` that could be read, and a row for each of the ``files``.
 
-    The fault is 'missing', 'unreadable', or null for a usable file.
+    That row has ``source_file``, ``tile_rows`` and the first ``state`` that applies of 'not_found',
+    'damaged', 'missing_column', 'bad_geometry', 'empty' and 'ok'. The first four come with an
+    ``error``, and with a ``fault``: 'missing' for the first, else 'unreadable'.
     """
 
     files: DataFrame
@@ -33,9 +47,17 @@ class Fetched:
     def usable_files(self) -> DataFrame:
         return self.files.where("fault IS NULL")
 
+    @property
+    def readable_files(self) -> DataFrame:
+        """The files whose rows could all be read, though some geometries may be bad."""
+        return self.files.where("state IN ('bad_geometry', 'empty', 'ok')")
+
     def tiles_of(self, paths: DataFrame) -> DataFrame:
-        """The tiles of some of the files, stored, so that a spatial join doesn't pick them out repeatedly."""
-        return materialize(look_up(self.tiles, paths.select("source_file").distinct(), "source_file", "left_semi"))
+        """The tiles of some of the files. If picking them takes a shuffle, they are stored, so that it runs once."""
+        paths = paths.select("source_file").distinct()
+        paths = paths if spark_broadcasts(paths) else materialize(paths)
+        picked = look_up(self.tiles, paths, "source_file", "left_semi")
+        return picked if spark_broadcasts(paths) else materialize(picked)
 
 
 class TileStore(Protocol):
@@ -43,44 +65,144 @@ class TileStore(Protocol):
         """Look up the files in the column ``source_file``, which may repeat."""
 
 
-def _inspect(tiles: DataFrame) -> DataFrame:
-    states = spread(tiles.select("source_file", "geometry")).select(
-        "source_file", geometry.describe("geometry").state.alias("state")
-    )
-    return states.groupBy("source_file").agg(
-        F.expr("count(*) AS tile_rows"), F.expr("count_if(state = 'unreadable') AS unreadable_rows")
+def _judge(findings: DataFrame) -> DataFrame:
+    """Sum up what was found in the parts of each file."""
+    files = findings.groupBy("source_file").agg(
+        F.expr("coalesce(sum(tile_rows), 0) AS tile_rows"),
+        F.expr("sum(unreadable_rows) AS unreadable_rows"),
+        F.expr("min(refusal) AS refusal"),
+        F.expr("min_by(detail, refusal) AS detail"),
     )
-
-
-def _judge(files: DataFrame, tiles: DataFrame) -> Fetched:
-    """``files`` has ``source_file``, ``is_missing`` and, where reading failed, ``read_error``."""
-    verdicts = files.join(_inspect(tiles), "source_file", "left").selectExpr(
-        "source_file",
-        "coalesce(tile_rows, 0) AS tile_rows",
-        "CASE WHEN is_missing THEN 'missing'"
-        " WHEN read_error IS NOT NULL OR unreadable_rows > 0 THEN 'unreadable' END AS fault",
-        "CASE WHEN is_missing THEN concat('MissingFile: ', source_file)"
-        " WHEN read_error IS NOT NULL THEN concat('UnreadableFile: ', source_file, ': ', read_error)"
-        " WHEN unreadable_rows > 0 THEN concat('UnreadableGeometry: ', unreadable_rows, ' rows of ', source_file)"
-        " END AS error",
+    return materialize(
+        files.selectExpr(
+            "source_file",
+            "tile_rows",
+            "coalesce(refusal, if(unreadable_rows > 0, 'bad_geometry', if(tile_rows = 0, 'empty', 'ok'))) AS state",
+            "CASE WHEN state = 'not_found' THEN 'missing' WHEN state NOT IN ('empty', 'ok') THEN 'unreadable' END AS fault",
+            "CASE WHEN state = 'not_found' THEN concat('MissingFile: ', source_file)"
+            " WHEN refusal IS NOT NULL THEN concat('UnreadableFile: ', source_file, ': ', detail)"
+            " WHEN unreadable_rows > 0 THEN concat('UnreadableGeometry: ', unreadable_rows, ' rows of ', source_file)"
+            " END AS error",
+        )
     )
-    return Fetched(materialize(verdicts), tiles)
 
 
 @dataclass(frozen=True)
 class TileTable:
-    """Tiles that are already in one table, with the upload log saying which files exist."""
+    """Tiles that are already in one table, with the upload log saying which files exist.
+
+    Both are scanned once. A short list of paths becomes a filter, by which Parquet skips the other files' row groups.
+    """
 
     uploads: DataFrame
     tiles: DataFrame
 
     def fetch(self, paths: DataFrame) -> Fetched:
         wanted = paths.select("source_file").distinct()
-        uploaded = self.uploads.selectExpr("object_path AS source_file", "true AS is_uploaded").distinct()
-        files = wanted.join(uploaded, "source_file", "left").selectExpr(
-            "source_file", "is_uploaded IS NULL AS is_missing", "string(NULL) AS read_error"
+        few = [path for (path,) in paths.select("source_file").take(_MOST_PATHS_IN_A_FILTER + 1)]
+        if are_many := len(few) > _MOST_PATHS_IN_A_FILTER:
+            wanted = materialize(wanted)
+
+        def named(rows: DataFrame) -> DataFrame:
+            return look_up(rows, wanted, "source_file", "left_semi") if are_many else rows.where(rows.source_file.isin(few))
+
+        tiles = named(self.tiles.select("source_file", *FEATURES))
+        tiles = materialize(tiles.withColumn("is_bad", geometry.describe("geometry").state == "unreadable"))
+        missing = wanted.join(named(self.uploads.selectExpr("object_path AS source_file")).distinct(), "source_file", "anti")
+        findings = tiles.selectExpr("source_file", "1 AS tile_rows", "int(is_bad) AS unreadable_rows").unionByName(
+            missing.selectExpr("*", "'not_found' AS refusal", "'' AS detail"), allowMissingColumns=True
         )
-        return Fetched(_judge(files, look_up(self.tiles, wanted, "source_file", "left_semi")).files, self.tiles)
+        return Fetched(_judge(findings), tiles.drop("is_bad"))
+
+
+class StoreError(RuntimeError):
+    """The store failed to hand out bytes. That says nothing about the file, so the task fails and is tried again."""
+
+
+class _StoredBytes(io.RawIOBase):
+    """An open file that raises :class:`StoreError`, because PyArrow raises ``OSError`` for bad content too."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = (0, self._position, self._size)[whence] + offset
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        if not 0 <= self._position < self._size:
+            return b""
+        remaining = self._size - self._position
+        try:
+            data = self._file.read_at(remaining if size < 0 else min(size, remaining), self._position)
+        except OSError as error:
+            raise StoreError(str(error)) from error
+        self._position += len(data)
+        return data
+
+
+def _locate(path: str, bucket: str | None, root: str) -> str:
+    """Keys name objects literally, so one with an empty or dotted segment, or in another bucket, names none here."""
+    if not (bucket and path.startswith("s3://")):
+        return path
+    named_bucket, *segments = path.removeprefix("s3://").split("/")
+    if named_bucket != bucket or {"", ".", ".."} & set(segments) or "\0" in path:
+        raise FileNotFoundError(path)
+    return "/".join([root.rstrip("/"), *segments])
+
+
+@contextmanager
+def _parquet_file(uri: str) -> Iterator[pq.ParquetFile]:
+    try:
+        filesystem, path = folders.arrow_location(uri)
+        file = filesystem.open_input_file(path) if filesystem.get_file_info(path).is_file else None
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise StoreError(str(error)) from error
+        file = None
+    if file is None:
+        raise FileNotFoundError(uri)
+    with file:
+        yield pq.ParquetFile(_StoredBytes(file))
+
+
+@contextmanager
+def _noting_refusal(finding: dict) -> Iterator[None]:
+    """Turn an error that is the file's own fault into the finding's ``refusal``."""
+    try:
+        yield
+    except FileNotFoundError:
+        finding["refusal"] = "not_found"
+    except (OSError, ValueError, pa.ArrowNotImplementedError) as error:
+        finding |= {"refusal": "damaged", "detail": " ".join(str(error).split())}
+
+
+def _column_types(file: pq.ParquetFile) -> dict[str, str]:
+    return {leaf.path: "STRING" if leaf.logical_type.type == "STRING" else leaf.physical_type for leaf in file.schema}
+
+
+def _read_row_group(file: pq.ParquetFile, number: int, features: pa.Schema, finding: dict) -> Iterator[pa.RecordBatch]:
+    """Yield the features of a row group with their ``origin``, and count them in ``finding``."""
+    types, stored = _column_types(file), file.metadata
+    missing = [name for name, allowed in _COLUMNS.items() if types.get(name) not in allowed]
+    if missing:
+        finding |= {"refusal": "missing_column", "detail": f"no column {', '.join(missing)}"}
+    if number >= stored.num_row_groups:
+        return
+    fitting = stored.row_group(number).num_rows * _BYTES_AT_ONCE // (stored.row_group(number).total_byte_size + 1)
+    # All columns are read, also of a file that lacks one, since damage anywhere takes precedence.
+    for rows in file.iter_batches(min(fitting + 1, _ROWS_AT_ONCE), [number], use_threads=False):
+        if not missing:
+            tiles = conform(rows, features)
+            distinct = tiles["geometry"].dictionary_encode(null_encoding="encode")
+            states = wkb.Shapes(distinct.dictionary).state[distinct.indices.to_numpy()]
+            finding["tile_rows"] += len(tiles)
+            finding["unreadable_rows"] += np.count_nonzero(states == wkb.UNREADABLE)
+            origin = rows["source_file"] if types.get("source_file") == "STRING" else pa.nulls(len(rows))
+            yield tiles.append_column("origin", origin.cast(pa.string()).fill_null(finding["source_file"]))
 
 
 @dataclass(frozen=True)
@@ -89,61 +211,44 @@ class TileFiles:
 
     Tasks open the files, one row group at a time, so the list of paths is never collected, a large
     file is shared out, and a damaged one is reported without failing the others.
+
+    ``with_origin`` adds the column ``origin`` to the tiles: the ``source_file`` that a row states
+    itself, as rows of repacked files do, or else the path of its file.
     """
 
     deployment: Deployment
+    with_origin: bool = False
 
     def fetch(self, paths: DataFrame) -> Fetched:
         spark = paths.sparkSession
-        bucket, root = f"s3://{self.deployment.bucket}/", folders.qualified(spark, self.deployment.root)
-        rows_type = StructType.fromDDL(ddl(FEATURES | {"source_file": "string", "read_error": "string"}))
-        rows_schema = to_arrow_schema(rows_type)
-        footer_type = StructType.fromDDL("source_file string, row_groups int, is_missing boolean, read_error string")
-        footer_schema = to_arrow_schema(footer_type)
-
-        def open_file(path: str) -> pq.ParquetFile:
-            uri = f"{root.rstrip('/')}/{path.removeprefix(bucket)}" if path.startswith(bucket) else path
-            filesystem, location = folders.arrow_location(uri)
-            return pq.ParquetFile(location, filesystem=filesystem)
-
-        def footer(path: str) -> dict:
-            try:
-                file = open_file(path)
-            except FileNotFoundError:
-                return {"is_missing": True}
-            except (OSError, pa.ArrowException) as error:
-                return {"read_error": _one_line(error)}
-            missing = missing_columns(file.schema_arrow, FEATURES)
-            return {"read_error": f"no column {', '.join(missing)}"} if missing else {"row_groups": file.num_row_groups}
-
-        def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, root = self.deployment.bucket, folders.qualified(spark, self.deployment.root)
+        row_type = StructType.fromDDL(f"{ddl(FEATURES)}, origin string, {_FINDINGS}")
+        row_schema = to_arrow_schema(row_type)
+        features = pa.schema(map(row_schema.field, FEATURES))
+
+        @F.arrow_udf("int")
+        def count_row_groups(source_files: pa.Array) -> pa.Array:
+            counts = np.ones(len(source_files), np.int32)
+            for index, path in enumerate(source_files.to_pylist()):
+                with _noting_refusal({}), _parquet_file(_locate(path, bucket, root)) as file:
+                    counts[index] = max(1, file.num_row_groups)
+            return pa.array(counts)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [{"source_file": path, **footer(path)} for path in batch["source_file"].to_pylist()]
-                yield pa.RecordBatch.from_pylist(rows, footer_schema)
-
-        def read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for path, row_group in (row.values() for batch in batches for row in batch.to_pylist()):
-                try:
-                    for rows in open_file(path).iter_batches(row_groups=[row_group], columns=list(FEATURES)):
-                        columns = [*rows.select(list(FEATURES)), pa.repeat(path, len(rows)), pa.nulls(len(rows))]
-                        yield pa.record_batch(columns, rows_schema.names).cast(rows_schema)
-                except (OSError, pa.ArrowException) as error:
-                    report = {"source_file": path, "read_error": _one_line(error)}
-                    yield pa.RecordBatch.from_pylist([report], rows_schema)
-
-        tasks = shuffle_partitions(spark)
-        wanted = paths.select("source_file").distinct().repartition(tasks, "source_file")
-        footers = materialize(wanted.mapInArrow(read_footers, footer_type))
-        row_groups = footers.where("row_groups > 0").selectExpr("source_file", "explode(sequence(0, row_groups - 1))")
-        rows = materialize(row_groups.repartition(tasks, *row_groups.columns).mapInArrow(read_row_groups, rows_type))
-        damaged = rows.where("read_error IS NOT NULL").select("source_file", "read_error")
-        files = (
-            footers.unionByName(damaged, allowMissingColumns=True)
-            .groupBy("source_file")
-            .agg(F.expr("any(is_missing) AS is_missing"), F.expr("min(read_error) AS read_error"))
-        )
-        return _judge(files, rows.where("read_error IS NULL").drop("read_error"))
-
-
-def _one_line(error: Exception) -> str:
-    return " ".join(str(error).split())
+                findings = []
+                for path, number in (row.values() for row in batch.to_pylist()):
+                    findings.append(finding := {"source_file": path, "tile_rows": 0, "unreadable_rows": 0})
+                    with _noting_refusal(finding), _parquet_file(_locate(path, bucket, root)) as file:
+                        for tiles in _read_row_group(file, number, features, finding):
+                            known = [*tiles.columns, pa.repeat(path, len(tiles))]
+                            blank = [pa.nulls(len(tiles), kind) for kind in row_schema.types[len(known) :]]
+                            yield pa.record_batch(known + blank, schema=row_schema)
+                yield pa.RecordBatch.from_pylist(findings, row_schema)
+
+        tasks = min(len(paths.select("source_file").take(shuffle_partitions(spark))) + 1, shuffle_partitions(spark))
+        files = paths.select("source_file").distinct().withColumn("row_groups", count_row_groups("source_file"))
+        parts = files.selectExpr("source_file", "explode(sequence(0, row_groups - 1)) AS number")
+        rows = materialize(parts.repartition(tasks, *parts.columns).mapInArrow(read, row_type))
+        tiles = rows.where("tile_rows IS NULL").select("source_file", *FEATURES, *["origin"] * self.with_origin)
+        return Fetched(_judge(rows.where("tile_rows IS NOT NULL")), tiles)

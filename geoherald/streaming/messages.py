@@ -4,7 +4,7 @@ A redelivery can come at any later time, so deduplication keeps its keys without
 Run these with the RocksDB state store, as :func:`geoherald.session.build_session` does.
 """
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,70 +14,67 @@ from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import load_subscriptions
 from geoherald.operators import events, matching, notices
-from geoherald.operators.ordered import with_position
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tile_stores import TileStore
-from geoherald.streaming.runner import Pace, start
+from geoherald.streaming.runner import Pace, TableReader, start, with_batch_keys
 
 MESSAGE_RESULT = {"message_id": "string", "source_file": "string", **RESULT}
 
 
 def _first_sightings(messages: DataFrame, prefix: str, *identity: str) -> DataFrame:
-    """A row per delivery, and a row (``is_arrival``) per arrival whose identity the stream hasn't had before."""
-    classified = events.only_arrivals(events.classify_messages(messages), prefix)
-    with_delivery = classified.withColumn("records", F.expr("array_append(records, NULL)"))
-    rows = events.storage_records(with_delivery).withColumn("is_arrival", F.isnotnull("object_path"))
-    rows = rows.selectExpr(
-        *dict.fromkeys(("receipt_handle", "event_source_arn", "message_id", "reason", "is_arrival", *identity)),
+    """A row per delivery, and a row (``is_arrival``) per arrival whose identity the stream hasn't had before.
+
+    Only the identities of arrivals are kept in the state.
+    """
+    deliveries = events.classify_messages(messages).selectExpr(
+        *("receipt_handle", "event_source_arn", "message_id", "received_at", "reason"),
         "if(kind = 'malformed', body, NULL) AS body",
-        f"if(is_arrival, array({', '.join(identity)}), array(receipt_handle)) AS sighting",
+        "false AS is_arrival",
     )
-    return rows.dropDuplicates(["sighting"]).drop("sighting")
-
-
-def _quarantine_malformed(outbox: Outbox, batch_key: str, rows: DataFrame) -> None:
-    malformed = rows.where("reason IS NOT NULL").select("receipt_handle", "message_id", "reason", "body")
-    outbox.quarantine("messages", batch_key, malformed)
+    arrivals = events.arrivals(messages, prefix).selectExpr("receipt_handle", *identity).dropDuplicates(list(identity))
+    return deliveries.unionByName(arrivals.withColumn("is_arrival", F.lit(True)), allowMissingColumns=True)
 
 
 def compare_announced(
     messages: DataFrame,
     deployment: Deployment,
     store: TileStore,
-    read_subscriptions: Callable[[], DataFrame] | None = None,
+    read_subscriptions: TableReader | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """The running service: match each announced file once per message, with results, notices and acknowledgements.
+    """The running service: match each announced file once per message, in batches of ``pace.max_messages`` deliveries.
 
-    The subscriptions, by default the published ones, are read anew for every micro-batch. A backlog
-    is still cut into batches of ``pace.max_messages``, but those are matched side by side.
+    Each batch gets its own result, then its own notices, then its own acknowledgement. The
+    subscriptions, by default the published ones, are read anew for every micro-batch. With
+    :func:`geoherald.sources.tables.stream_queue` that is one batch, unless a single input file holds
+    more: the batches cut from such a file are matched side by side.
     """
-    outbox = Outbox(messages.sparkSession, deployment)
+    outbox = Outbox.open(messages.sparkSession, deployment)
     read_subscriptions = read_subscriptions or (lambda: load_subscriptions(outbox.spark, deployment))
 
-    def match(arrivals: DataFrame, batch_key: str) -> None:
-        numbered = with_position(arrivals.select("message_id").distinct(), ["message_id"], "place")
-        own_key = f"concat('{batch_key}-', place DIV {pace.max_messages}) AS batch_key"
-        batches = numbered.selectExpr("message_id", own_key)
+    def match(arrivals: DataFrame, deliveries: DataFrame, batches: int) -> None:
         fetched = store.fetch(arrivals)
-        namings = materialize(look_up(look_up(arrivals, batches, "message_id"), fetched.files, "source_file"))
-        outcomes = notices.split_outcomes(namings)
-        good = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
-        pairs = matching.match_pairs(read_subscriptions(), fetched.tiles_of(good), "source_file")
-        lists = matching.tile_lists(pairs, "source_file")
-        results = join_many_to_many(lists, good, "source_file", skewed_like=fetched.tiles)
-        outbox.write_results(results.select("batch_key", *MESSAGE_RESULT), outcomes)
-        outbox.notify(outcomes, batch_key)
-
-    def handle(rows: DataFrame, batch_key: str) -> None:
-        _quarantine_malformed(outbox, batch_key, rows)
-        arrivals = rows.where("is_arrival").selectExpr("message_id", "object_path AS source_file")
-        if not outbox.status.has(batch_key) and not arrivals.isEmpty():
-            with outbox.reporting_failure(batch_key, arrivals):
-                match(arrivals, batch_key)
-        outbox.acknowledge(rows.where("NOT is_arrival"), batch_key)
+        namings = look_up(arrivals, deliveries.select("receipt_handle", "batch_key"), "receipt_handle")
+        namings = materialize(look_up(namings, fetched.files, "source_file"))
+        sound = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
+        lists = matching.tile_lists(matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file"), "source_file")
+        results = join_many_to_many(lists, sound, "source_file", skewed_like=fetched.tiles)
+        outbox.deliver(results.select("batch_key", *MESSAGE_RESULT), notices.split_outcomes(namings), batches)
+
+    def handle(rows: DataFrame, key: str) -> None:
+        counts = "count_if(is_arrival) AS arrivals", "count_if(NOT is_arrival) AS deliveries", "count(reason) AS malformed"
+        found = rows.selectExpr(*counts).first()
+        if found.malformed:
+            outbox.malformed_messages.append(key, rows.where("reason IS NOT NULL"))
+        deliveries = rows.where("NOT is_arrival").select("receipt_handle", "event_source_arn", "received_at")
+        deliveries = with_batch_keys(deliveries, found.deliveries, ["received_at", "receipt_handle"], key, pace)
+        if found.arrivals:
+            arrivals = rows.where("is_arrival").selectExpr("receipt_handle", "message_id", "object_path AS source_file")
+            with outbox.logging_errors(key):
+                match(arrivals, deliveries, math.ceil(found.deliveries / pace.max_messages))
+        outbox.acknowledge(deliveries)
 
     sightings = _first_sightings(messages, deployment.prefix, "message_id", "object_path")
     return start(sightings, deployment, "compare", handle, pace)
@@ -89,10 +86,10 @@ def arrival_log(spark: SparkSession, deployment: Deployment) -> AppendLog:
 
 def log_unique_arrivals(messages: DataFrame, deployment: Deployment, pace: Pace = Pace()) -> StreamingQuery:
     """Append one arrival per upload to the :func:`arrival_log`; an overwrite has a new sequencer, and so counts."""
-    outbox = Outbox(messages.sparkSession, deployment)
+    outbox = Outbox.open(messages.sparkSession, deployment)
 
     def handle(rows: DataFrame, batch_key: str) -> None:
-        _quarantine_malformed(outbox, batch_key, rows)
+        outbox.malformed_messages.append(batch_key, rows.where("reason IS NOT NULL"))
         arrival_log(outbox.spark, deployment).append(batch_key, rows.where("is_arrival"))
 
     sightings = _first_sightings(messages, deployment.prefix, "object_path", "sequencer")

@@ -4,12 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
+from geoherald.operators.ordered import with_position
 from geoherald.session import materialize, scratch_space
 
 BatchHandler = Callable[[DataFrame, str], None]
+TableReader = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,14 @@ class Pace:
 CATCH_UP = Pace(until_idle=True)
 
 
+def with_batch_keys(items: DataFrame, count: int, order: list[str], key: str, pace: Pace) -> DataFrame:
+    """Cut the ``count`` stored rows of a micro-batch, in a unique order, into batches with a ``batch_key`` each."""
+    if count <= pace.max_messages:
+        return items.withColumn("batch_key", F.lit(f"{key}-0"))
+    batch_key = F.concat(F.lit(f"{key}-"), F.expr(f"place DIV {pace.max_messages}"))
+    return with_position(items, order, "place").withColumn("batch_key", batch_key).drop("place")
+
+
 def start(
     stream: DataFrame, deployment: Deployment, name: str, handle: BatchHandler, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -1,6 +1,4 @@
-"""Services over a stream of tile files. Late rows always count, so none of them sets a watermark."""
-
-from collections.abc import Callable
+"""Services over a stream of tile rows. Late rows always count, so none of them sets a watermark."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,42 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
 from geoherald.functions import paths, times
-from geoherald.jobs.outbox import RESULT, Outbox
-from geoherald.jobs.publishing import load_subscriptions
-from geoherald.operators import matching, notices, subscription_changes
+from geoherald.operators import matching, subscription_changes
 from geoherald.session import materialize
 from geoherald.sources import folders, tables
 from geoherald.sources.logs import AppendLog, MergedTable
-from geoherald.sources.tile_stores import TileFiles
-from geoherald.streaming.runner import Pace, start
+from geoherald.streaming.runner import Pace, TableReader, start
 
-FILE_RESULT = {"source_file": "string", **RESULT}
 _PAIR = {"aoi_key": "string", "tile_key": "string"}
 
-TableReader = Callable[[], DataFrame]
-
-
-def watch_landing_folder(spark: SparkSession, deployment: Deployment, pace: Pace = Pace()) -> StreamingQuery:
-    """Match whole files as they appear in the deployment's landing folder, against its published subscriptions.
-
-    This streams paths rather than rows, so a file without rows is still named in its batch's
-    notice, and a damaged file gets a failed notice without stopping the service.
-    """
-    outbox = Outbox(spark, deployment)
-
-    def handle(landed: DataFrame, batch_key: str) -> None:
-        with outbox.reporting_failure(batch_key, landed):
-            fetched = TileFiles(deployment).fetch(landed)
-            usable = fetched.usable_files
-            if not usable.isEmpty():
-                result = matching.tiles_per_aoi(load_subscriptions(spark, deployment), fetched.tiles_of(usable))
-                outbox.write_result(batch_key, result)
-        outbox.notify(notices.split_outcomes(fetched.files.withColumn("batch_key", F.lit(batch_key))), batch_key)
-
-    folders.make_folder(spark, deployment.landing_folder)
-    landed_files = tables.stream_file_names(spark, deployment.landing_folder, pace.max_messages)
-    return start(landed_files, deployment, "watch", handle, pace)
-
 
 def landed_tiles(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of tile files as they appear. ``source_file`` and ``landed_at`` default to the file's own."""
@@ -56,29 +26,6 @@ def landed_tiles(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
 
 
-def compare_landed(
-    tiles: DataFrame, deployment: Deployment, read_subscriptions: TableReader, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Match tiles as they land, with a result and a notice per batch. Unreadable rows are set aside."""
-    outbox = Outbox(tiles.sparkSession, deployment)
-
-    def handle(batch: DataFrame, batch_key: str) -> None:
-        files = materialize(batch.select("source_file").distinct())
-        with outbox.reporting_failure(batch_key, files):
-            outbox.quarantine_unreadable("tiles", batch_key, batch)
-            pairs = matching.match_pairs(read_subscriptions(), batch, "source_file")
-            outbox.write_result(batch_key, matching.tile_lists(pairs, "source_file"))
-        outbox.notify_success(batch_key, files)
-
-    return start(tiles, deployment, "landed", handle, pace)
-
-
-def results_per_file(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """All results of :func:`compare_landed`, joining the lists of a file that came in several batches."""
-    results = Outbox(spark, deployment).read_results(FILE_RESULT)
-    return results.groupBy("source_file", "aois").agg(F.expr("sort_array(flatten(collect_list(tiles))) AS tiles"))
-
-
 def versioned_matches(spark: SparkSession, deployment: Deployment) -> AppendLog:
     schema = _PAIR | {"source_file": "string", "change_id": "bigint"}
     return AppendLog(spark, deployment.path("versioned_matches"), schema)
