@@ -1,4 +1,9 @@
-"""Flag tile files that depart from what their uploader usually sends."""
+"""Flag tile files that depart from what their uploader usually sends.
+
+A file's score is its largest departure from its uploader's known files: in a trait, by robust
+standard deviations, or in place, by bits of surprise. An uploader's habits are blended with
+everyone's, the more so the fewer files are known of them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,71 +25,89 @@ TRAITS = {
 _PLACE_DEGREES = 10
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_SPAN = 2.563
+# How many of an uploader's own files everyone's traits, and everyone's places, count for.
+_TRAIT_PRIOR, _PLACE_PRIOR = 2, 0.25
+_FILE = ("source_file", "uploader", "tile_rows")
+
+
+def flag_unusual_files(tiles: DataFrame, uploads: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """One row per tile file, with its ``uploader``, ``tile_rows``, ``score``, ``is_unusual`` and the ``reasons`` for that."""
+    files = _uploaded_profiles(tiles, uploads)
+    return _flag(_trait_scores(files, files).unionByName(_place_scores(files, files, own=1)), threshold)
 
 
-def flag_unusual_files(
-    tiles: DataFrame, uploads: DataFrame, threshold: float = 4.0, least_files: int = 10
-) -> DataFrame:
-    """One row per tile file, with its ``uploader``, ``score``, ``is_unusual`` and the ``reasons`` for that.
+def screen_new_files(new_tiles: DataFrame, tiles: DataFrame, uploads: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """As :func:`flag_unusual_files`, for ``new_tiles`` that name their ``uploader``.
 
-    The score is the file's largest departure, in robust standard deviations, from its uploader's
-    median in any trait, or from the places that the uploader works in. An uploader with fewer than
-    ``least_files`` files is compared with everyone.
+    Habits are learned from the earlier ``tiles`` alone, so new files can't vouch for each other.
     """
-    described = describe_features(tiles.select("source_file", "geometry"))
-    profiles = described.groupBy("source_file").agg(
+    known = _uploaded_profiles(tiles, uploads)
+    new = materialize(_profiles(new_tiles, new_tiles.groupBy("source_file").agg(F.max("uploader").alias("uploader"))))
+    return _flag(_trait_scores(new, known).unionByName(_place_scores(new, known, own=0)), threshold)
+
+
+def _flag(departures: DataFrame, threshold: float) -> DataFrame:
+    return departures.groupBy(*_FILE).agg(
+        F.expr("coalesce(max(departure), 0) AS score"),
+        F.expr(f"count_if(departure >= {threshold}) > 0 AS is_unusual"),
+        F.expr(f"sort_array(collect_list(trait) FILTER (WHERE departure >= {threshold})) AS reasons"),
+    )
+
+
+def _uploaded_profiles(tiles: DataFrame, uploads: DataFrame) -> DataFrame:
+    latest = F.expr("max_by(uploader, struct(uploaded_at, upload_id)) AS uploader")
+    return materialize(_profiles(tiles, uploads.groupBy(F.col("object_path").alias("source_file")).agg(latest)))
+
+
+def _profiles(tiles: DataFrame, uploaders: DataFrame) -> DataFrame:
+    """The traits and ``place`` of each file. ``sender`` wraps the uploader, so that the unknown one joins too."""
+    middles = {axis: f"percentile_approx(envelope.{axis}min, 0.5, 100)" for axis in "xy"}
+    place = ", ".join(f"double(floor({middle} / {_PLACE_DEGREES})) AS {axis}" for axis, middle in middles.items())
+    profiles = describe_features(tiles.select("source_file", "geometry")).groupBy("source_file").agg(
         F.expr("count(*) AS tile_rows"),
         *(F.expr(f"double({aggregate}) AS {trait}") for trait, (aggregate, _) in TRAITS.items()),
-        *(F.expr(f"floor(percentile_approx(envelope.{a}min, 0.5, 100) / {_PLACE_DEGREES}) AS place_{a}") for a in "xy"),
-    )
-    uploaders = uploads.groupBy(F.col("object_path").alias("source_file")).agg(
-        F.expr("max_by(uploader, struct(uploaded_at, upload_id)) AS uploader")
-    )
-    files = materialize(profiles.join(uploaders, "source_file", "left"))
-    return (
-        _trait_scores(files, least_files)
-        .unionByName(_place_scores(files, least_files))
-        .groupBy("source_file", "uploader", "tile_rows")
-        .agg(
-            F.expr("max(departure) AS score"),
-            F.expr(f"max(departure) >= {threshold} AS is_unusual"),
-            F.expr(f"sort_array(collect_list(trait) FILTER (WHERE departure >= {threshold})) AS reasons"),
-        )
+        F.expr(f"struct({place}) AS place"),
     )
+    return profiles.join(uploaders, "source_file", "left").withColumn("sender", F.struct("uploader"))
 
 
-def _trait_scores(files: DataFrame, least_files: int) -> DataFrame:
+def _trait_scores(files: DataFrame, known: DataFrame) -> DataFrame:
     traits = (f"('{name}' AS trait, {name} AS value, {least}D AS least_spread)" for name, (_, least) in TRAITS.items())
-    values = files.selectExpr("source_file", "uploader", "tile_rows", f"inline(array({', '.join(traits)}))")
-    values = values.where("value IS NOT NULL")
+    unpivot = f"inline(array({', '.join(traits)}))"
+    values, usual = (rows.selectExpr(*_FILE, "sender", unpivot).where("value IS NOT NULL") for rows in (files, known))
     percentiles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1_000)
-    own = values.groupBy("uploader", "trait").agg(F.when(F.count("*") >= least_files, percentiles).alias("own"))
-    everyone = values.groupBy("trait").agg(percentiles.alias("everyone"))
-    departure = f"abs(value - usual[1]) / greatest((usual[2] - usual[0]) / {_NORMAL_SPAN}, least_spread) AS departure"
-    return (
-        look_up(values, own, ["uploader", "trait"], "left")
-        .join(F.broadcast(everyone), "trait")
-        .withColumn("usual", F.coalesce("own", "everyone"))
-        .selectExpr("source_file", "uploader", "tile_rows", "trait", departure)
-    )
+    trust = F.expr(f"count(*) / (count(*) + {_TRAIT_PRIOR}) AS trust")
+    own = materialize(usual.groupBy("sender", "trait").agg(percentiles.alias("own"), trust))
+    everyone = usual.groupBy("trait").agg(percentiles.alias("everyone"))
 
+    def departure(norm: str) -> str:
+        return f"abs(value - {norm}[1]) / greatest(({norm}[2] - {norm}[0]) / {_NORMAL_SPAN}, least_spread)"
 
-def _place_scores(files: DataFrame, least_files: int) -> DataFrame:
-    """Score files with no other file of their uploader nearby, by how rarely that uploader strays like this.
+    blended = f"coalesce(trust * {departure('own')} + (1 - trust) * {departure('everyone')}, {departure('everyone')})"
+    scored = look_up(values, own, ["sender", "trait"], "left").join(F.broadcast(everyone), "trait", "left")
+    return scored.selectExpr(*_FILE, "trait", f"{blended} AS departure")
 
-    The score is that surprise in bits, so it reaches 4 when at most one file in sixteen stands alone.
+
+def _place_scores(files: DataFrame, known: DataFrame, own: int) -> DataFrame:
+    """By how many bits the share of the uploader's other files that lie nearby is smaller than is typical of them.
+
+    ``own`` is 1 if each of the ``files`` is among the ``known`` ones, and so mustn't count as its own neighbour.
     """
-    place = ["uploader", "place_x", "place_y"]
-    counts = files.where("abs(place_x) < 1e9 AND abs(place_y) < 1e9").groupBy(*place).agg(F.expr("count(*) AS here"))
-    nearby = (
+    counts = known.where("place.x IS NOT NULL").groupBy("sender", "place").agg(F.expr("count(*) AS here"))
+    nearby = materialize(
         counts.selectExpr("*", "explode(sequence(-1, 1)) AS dx")
         .selectExpr("*", "explode(sequence(-1, 1)) AS dy")
-        .groupBy("uploader", F.expr("place_x + dx AS place_x"), F.expr("place_y + dy AS place_y"))
-        .agg(F.expr("sum(here) = 1 AS is_alone"), F.expr("sum(here) FILTER (WHERE dx = 0 AND dy = 0) AS here"))
-        .where("here > 0")
-    )
-    habits = nearby.groupBy("uploader").agg(F.expr("sum(here) AS files"), F.expr("count_if(is_alone) AS strays"))
-    lonely = nearby.where("is_alone").join(habits.where(f"files >= {least_files}"), "uploader")
-    return look_up(files, materialize(lonely), place).selectExpr(
-        "source_file", "uploader", "tile_rows", "'place' AS trait", "log2(files / strays) AS departure"
+        .groupBy("sender", F.expr("struct(place.x + dx AS x, place.y + dy AS y) AS place"))
+        .agg(F.expr("sum(here) AS near"), F.expr("sum(if(dx = 0 AND dy = 0, here, 0)) AS here"))
     )
+    everyone = materialize(nearby.groupBy("place").agg(F.sum("near").alias("anyone_near")))
+    typical = F.expr("sum(here * log2(near)) / sum(here) AS typical")
+    habits = materialize(nearby.groupBy("sender").agg(typical))
+    total = nearby.agg(F.sum("here")).first()[0] or 0
+
+    placed = files.where("place.x IS NOT NULL")
+    for table, keys in ((nearby, ["sender", "place"]), (everyone, ["place"]), (habits, ["sender"])):
+        placed = look_up(placed, table, keys, "left", skewed_like=files)
+    prior = f"{_PLACE_PRIOR} * (coalesce(anyone_near - {own}, 0) + 1) / {total + 1}"
+    surprise = f"coalesce(typical, log2({_PLACE_PRIOR})) - log2(coalesce(near - {own}, 0) + {prior})"
+    return placed.selectExpr(*_FILE, "'place' AS trait", f"greatest({surprise}, 0) AS departure")

@@ -38,6 +38,11 @@ def flag_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.flag_unusual_files(*read_tables(spark, data_dir, "tiles", "uploads"))
 
 
+def screen_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each held-back file by how far it departs from its uploader's earlier work."""
+    return anomalies.screen_new_files(*read_tables(spark, data_dir, "pending_tiles", "tiles", "uploads"))
+
+
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different subscribers and tiles are matched per day and overall."""
     subscriptions, tiles = read_tables(spark, data_dir, "subscriptions", "tiles")
