@@ -24,6 +24,7 @@ _FEATURES = {
 }
 SCHEMAS = {
     "tiles": _FEATURES | {"source_file": _TEXT, "landed_at": _TIME},
+    "pending_tiles": _FEATURES | {"source_file": _TEXT, "uploader": _TEXT},
     "subscriptions": _FEATURES,
     "territories": _FEATURES,
     "subscription_changes": {"change_id": pa.int64(), "change_type": _TEXT, **_FEATURES, "changed_at": _TIME},
@@ -284,6 +285,8 @@ def write_awkward_tables(folder, seed=1):
         rng.shuffle(rows)
         write(folder / f"{name}.parquet" / "first.parquet", name, rows[::2])
         write(folder / f"{name}.parquet" / "second.parquet", name, rows[1::2])
+    pending = [(*row[:4], (None, "crew", "new")[len(row[3]) % 3]) for row in tables["tiles"][:60]]
+    write(folder / "pending_tiles.parquet", "pending_tiles", pending)
 
 
 def write_empty_tables(folder):

@@ -31,7 +31,7 @@ def stored(path):
 def published(outbox):
     """Each notice as (status, file names, result rows or kind of error). Every result must have its notice."""
     rows = outbox.status.read().collect()
-    results = [str(path) for path in Path(outbox.deployment.results).glob("*")]
+    results = [str(path) for path in Path(outbox.deployment.results).glob("[!_]*")]
     assert sorted(results) == sorted(row.output_path for row in rows if row.status == "succeeded")
     return sorted(
         (

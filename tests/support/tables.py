@@ -80,10 +80,10 @@ class Tables:
         for name in SCHEMAS:
             table = pq.read_table(f"{folder}/{name}.parquet")
             self._database.register(name, table)
-            setattr(self, name, [self._row(values) for values in table.to_pylist()])
+            setattr(self, name, [self.as_row(values) for values in table.to_pylist()])
 
     @staticmethod
-    def _row(values):
+    def as_row(values):
         row = SimpleNamespace(**values)
         if "geometry" in values:
             row.key, row.shape = values.get("pk_and_model", values.get("id")), plane.parse(row.geometry)

@@ -168,6 +168,13 @@ def test_every_file_gets_a_score_and_few_are_unusual(spark, tables):
     assert sum(row.is_unusual for row in rows) <= len(rows) / 5
 
 
+def test_every_pending_file_gets_a_score(spark, tables):
+    files = grouped(tables.pending_tiles, lambda row: row.source_file)
+    result = planning.screen_pending_files(spark, tables.folder)
+    wanted = [(file, len(rows), True) for file, rows in files.items()]
+    assert_same_rows(result.selectExpr("source_file", "tile_rows", "is_unusual = (score >= 4)"), wanted)
+
+
 def test_daily_reach_is_within_five_percent(spark, tables):
     days = grouped(tables.pairs, lambda pair: pair[1].landed_at.date()) | {None: tables.pairs}
     result = planning.approx_daily_reach(spark, tables.folder)

@@ -10,10 +10,11 @@ import pytest
 
 from geoherald import cli
 from geoherald.deployment import Deployment, MissingSettingError
-from geoherald.jobs import audit, compare, housekeeping, publishing, queue, registers
+from geoherald.jobs import audit, compare, housekeeping, ingest, publishing, queue, registers
 from geoherald.jobs.outbox import Outbox
-from geoherald.operators import deliveries, notices
-from geoherald.sources import folders
+from geoherald.operators import deliveries, matching, notices
+from geoherald.plans import reporting
+from geoherald.sources import folders, tables
 from geoherald.sources.tile_stores import TileFiles
 from tests.support import samples, shapes
 from tests.support.samples import LANDING, announcement, at, delivery
@@ -69,6 +70,57 @@ def test_queue_batches_survive_a_stop_before_each_effect(outbox, table, monkeypa
     assert acknowledged(outbox) == ["0-0", "0-1", "0-2", "1-0", "4-0"]
 
 
+def test_sound_files_are_matched_and_bad_ones_fail_alone_across_stops(outbox, table, monkeypatch):
+    batches = [[announcement("west", "gone"), "ping", announcement("broken", "west", "gone")], [announcement("gone")]]
+    rows = [delivery("m", number, place, body) for number, bodies in enumerate(batches) for place, body in enumerate(bodies)]
+    deployment, messages = outbox.deployment, table("queue_messages", rows)
+
+    def run():
+        return queue.compare_sound_files(deployment.root, deployment.prefix, messages, TileFiles(deployment))
+
+    stop_once(monkeypatch, Outbox, "write_results", run, after=True)
+    assert outbox.status.read().isEmpty() and not acknowledged(outbox)
+    failures = [(0, "gone", "not_found"), (0, "broken", "bad_geometry"), (1, "gone", "not_found")]
+    wanted = [(batch, LANDING + name, cause, None, []) for batch, name, cause in failures]
+    assert_same_rows(run(), [*wanted, (0, None, None, "west", ["w", "w"])])
+    assert published(outbox) == [
+        ("failed", ["broken", "gone"], "MissingFile"),
+        ("failed", ["gone"], "MissingFile"),
+        ("succeeded", ["west", "west"], [("west", ["w", "w"])]),
+    ]
+    assert len(acknowledged(outbox)) == 4 and outbox.run_times.read().where("duration_ms > 0").count() == 1
+    assert_same_rows(outbox.malformed_messages.read(), [("handle-0-1", "m", "bad_body", "ping")])
+
+
+def test_ingest_loads_each_file_once_and_gives_a_refused_one_another_chance(spark, outbox, monkeypatch):
+    tiles, folder = ingest.IngestedTiles(spark, outbox.deployment), Path(outbox.deployment.landing_folder)
+    # A file whose second row group is ruined, made up for the test.
+    whole = Path(samples.write(folder / "_torn", "subscriptions", AREAS, row_group_size=1)).read_bytes()
+    ruined = pq.read_metadata(folder / "_torn").row_group(1).column(0).data_page_offset
+    (folder / "_torn").write_bytes(whole[:ruined] + b"\xff" * 20 + whole[ruined + 20 :])
+    assert tiles.load("monday")
+    assert [(row[0], row[2]) for row in stored(outbox.deployment.path("quarantine", "files"))] == [
+        (LANDING + "_torn", "damaged")
+    ]
+
+    (folder / "_torn").write_bytes(whole)
+    assert not tiles.load("monday")
+    stop_once(monkeypatch, folders, "rename", lambda: tiles.load("tuesday"), when=lambda *a: a[-1].endswith("tuesday"))
+    assert_same_rows(tiles.read().select("pk_and_model"), zip(["w", "e", "held back", "bad"]))
+    assert tiles.load("tuesday") and len(tiles.read().inputFiles()) == 2 and tiles.read().count() == 6
+    counts = {"west": 1, "east": 1, "broken": 2, "nothing": 0, "_torn": 2}
+    loaded = tiles.files().where("is_loaded").select("source_file", "tile_rows")
+    assert_same_rows(loaded, [(LANDING + name, count) for name, count in counts.items()])
+
+
+def test_batch_status_is_published_once_however_often_it_is_run(outbox, table):
+    messages = table("queue_messages", [delivery("m", 0, 0, announcement("west")), delivery("n", 1, 0, "ping")])
+    for _ in range(2):
+        status = queue.publish_batch_status(outbox.deployment, messages, TileFiles(outbox.deployment))
+        assert_same_rows(status.select("batch_id", "status"), [(0, "succeeded"), (1, "failed")])
+    assert len(stored(outbox.deployment.path("batch_status"))) == 2
+
+
 def test_a_missing_setting_gives_a_failed_notice(spark, deployment, table):
     with pytest.raises(MissingSettingError):
         queue.handle_batches(deployment.root, None, table("queue_messages", []), TileFiles(deployment))
@@ -129,6 +181,65 @@ def test_resuming_twice_finds_nothing_the_second_time(spark, deployment, table):
     assert published(Outbox(spark, deployment)) == [("succeeded", ["overwritten"], [("west", ["overwritten"])])]
 
 
+def test_resuming_thousands_of_files_gives_one_whole_notice(spark, deployment, table):
+    names = [f"{number:04d}" for number in range(2500)]
+    uploads = table("uploads", [samples.upload(number, name) for number, name in enumerate(names)])
+    status = notices.status_table(table("notices", []))
+    compare.resume_unfinished(deployment, uploads, status, table("tiles", []), table("subscriptions", AREAS))
+    assert published(Outbox(spark, deployment)) == [("succeeded", names, [])]
+
+
+def test_a_batch_keeps_its_edition_when_another_is_published_between_census_and_join(spark, deployment, table):
+    tile = table("subscriptions", [feature("t", point(1, 1))])
+    publishing.publish_subscriptions(deployment, table("subscriptions", [feature("small", rectangle(0, 0, 2, 2))]))
+    in_flight = matching.match_pairs(publishing.load_subscriptions(spark, deployment), tile)
+    publishing.publish_subscriptions(deployment, table("subscriptions", [feature("large", rectangle(0, 0, 90, 90))]))
+    assert_same_rows(in_flight, [("small", "t")])
+    assert_same_rows(matching.match_pairs(publishing.load_subscriptions(spark, deployment), tile), [("large", "t")])
+    assert [row[0] for row in stored(deployment.subscriptions)] == ["large"]
+
+
+def test_an_input_that_changes_under_a_join_is_an_error(spark, tmp_path, table):
+    def write(size):
+        rows = [feature("a", rectangle(0, 0, size, size))]
+        return samples.write(tmp_path / "areas", "subscriptions", rows, compression="none")
+
+    areas = tables.read_parquet(spark, [write(2)], tables.FEATURES)
+    in_flight = matching.match_pairs(areas, table("subscriptions", [feature("t", point(1, 1))]))
+    write(90)
+    with pytest.raises(Exception, match="changed while it was being read"):
+        in_flight.collect()
+
+
+def test_the_audit_report_lists_every_finding(tmp_path, table):
+    uploads = table("uploads", [samples.upload(1, "named"), samples.upload(2, "forgotten")])
+    status = notices.status_table(table("notices", [("n", samples.notice_body("failed", [LANDING + "named"], error="E"), at())]))
+    messages = table("queue_messages", [delivery("stuck", number, 0, "ping") for number in range(10)])
+    assert not audit.audit_deliveries(uploads, status, messages, table("invocations", []), str(tmp_path / "r")).first().passed
+    assert stored(tmp_path / "r") == [
+        ("exhausted_message", "stuck", "ping"),
+        ("notice_error", "n", "E"),
+        ("unreported_file", LANDING + "forgotten", "uploaded 2025-03-01 00:00:00"),
+    ]
+
+
+def test_run_metrics_store_a_summary_per_function(spark, deployment, tmp_path, monkeypatch):
+    runs = [(n, "f", at(60 * n), 1024, False, 1, 1, duration, n == 1, False) for n, duration in enumerate([5.0, 7.0, None])]
+    samples.write(tmp_path / "invocations.parquet", "invocations", runs)
+    monkeypatch.setattr(reporting, "new_deployment", lambda *_: deployment)
+    reporting.batch_metrics(spark, str(tmp_path))
+    assert stored(deployment.path("run_summary")) == [("f", 1, 12.0, at(0), at(60))]
+
+
+def test_an_inventory_load_that_comes_again_changes_nothing(spark, tmp_path, table):
+    created = table("queue_messages", [delivery("m", 0, 0, announcement("a", "b", sequencer="0A", size=5, eTag="x"))])
+    removed = table("queue_messages", [delivery("n", 1, 0, announcement("a", event="ObjectRemoved:Delete", sequencer="B"))])
+    inventory = registers.ObjectInventory(spark, str(tmp_path))
+    loads = [("first", created), ("second", removed), ("first", created), ("first again", created)]
+    assert [inventory.merge(*load) for load in loads] == [True, True, False, True]
+    assert_same_rows(inventory.read(), [(LANDING + "a", False, None, None), (LANDING + "b", True, 5, "x")])
+
+
 def test_boundaries_are_matched_from_the_files_that_the_notice_names(spark, deployment, table):
     cities = [(f"{n:04d}", None, shapes.encode(point(n / 1000, 1))) for n in range(2500)] + [("bad", None, BROKEN[1])]
     compare.match_boundaries(deployment, "towns", table("city_boundaries", cities), table("subscriptions", AREAS))

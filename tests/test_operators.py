@@ -1,5 +1,7 @@
 """Operators at limits small enough that a few rows take the paths meant for large input."""
 
+import json
+import math
 import random
 from itertools import pairwise
 
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from geoherald.functions import paths
 from geoherald.operators import anomalies, components, coverage, estimates, events, features, matching, models
-from geoherald.operators import nearest, ordered, skew, splitting
+from geoherald.operators import mosaics, nearest, ordered, skew, splitting
+from geoherald.session import materialize
 from geoherald.sources.tables import MissingColumnError
 from tests.support import expected, plane, samples, shapes
 from tests.support.samples import LANDING, at
@@ -23,6 +26,13 @@ def test_each_kind_of_malformed_message_gets_its_reason(table):
     assert_same_rows(events.malformed_messages(messages).select("reason", "body"), labelled)
 
 
+def test_repeated_members_are_fine_and_the_last_counts(table):
+    record = json.dumps(samples.record("a")).replace('"key":', '"note": 1, "note": 2, "key": 7, "key":')
+    body = json.dumps({"Message": f'{{"Records": [{record}]}}'})
+    arrivals = events.arrivals(table("queue_messages", [samples.delivery("m", 0, 0, body)]), samples.PREFIX)
+    assert_same_rows(arrivals.select("object_path"), [(LANDING + "a",)])
+
+
 def test_keys_are_decoded_once_or_left_alone(spark):
     keys = [
         "a+b%2Bc", "%2541", "%C3%A9", "é+", "100%", "%zz+", "%+1", "%FF+", "%C3", "%EF%BF%BD+", "%C3%EF%BF%BD%A9", ""
@@ -57,7 +67,28 @@ def test_thousands_of_copies_form_one_mosaic(table):
     tiles = table(
         "subscriptions", [*copies, feature("beside", rectangle(1, 1, 2, 2)), feature("apart", rectangle(5, 5, 6, 6))]
     )
-    assert_same_rows(components.tile_mosaics(tiles).drop("tile_key").distinct(), [("beside", 6001), ("apart", 1)])
+    assert_same_rows(mosaics.tile_mosaics(tiles).drop("tile_key").distinct(), [("beside", 6001), ("apart", 1)])
+
+
+def test_a_deep_pile_of_different_tiles_is_one_mosaic_with_few_links(table):
+    rng = random.Random(3)
+    corners = [(rng.uniform(0, 0.6), rng.uniform(0, 0.6)) for _ in range(50_000)]
+    pile = table("subscriptions", [feature(f"{n:05d}", rectangle(x, y, x + 1, y + 1)) for n, (x, y) in enumerate(corners)])
+    usable = materialize(features.with_exact_boxes(pile).withColumnRenamed("pk_and_model", "node"))
+    links = materialize(mosaics.mosaic_links(usable, pile_depth=16))
+    sizes = components.connected_components(links).groupBy("component").count()
+    assert links.count() < 2 * 50_000 and [row["count"] for row in sizes.collect()] == [50_000]
+
+
+def test_piles_are_joined_by_any_one_of_their_tiles_and_by_nothing_else(table):
+    def pile(name, outline):
+        return [feature(f"{name}{n:02d}", polygon([(x - n / 1024, y) for x, y in outline])) for n in range(40)]
+
+    tiles = pile("a", [(0, 0), (4, 0), (0, 4)]) + pile("b", [(4, 4), (1, 4), (4, 1)])
+    tiles += pile("c", [(4 + 39 / 1024, 0), (8, 0), (8, -4)])
+    tiles += [feature("d", shapes.point(4, 3)), feature("e", shapes.point(2.25, 2.25))]
+    found = mosaics.tile_mosaics(table("subscriptions", tiles), pile_depth=1)
+    assert_same_rows(found.drop("tile_key").distinct(), [("a00", 80), ("b00", 41), ("e", 1)])
 
 
 @pytest.mark.parametrize("shared", ["box", "geometry"])
@@ -65,8 +96,8 @@ def test_rows_that_share_only_a_box_or_a_geometry_are_linked_by_the_other(table,
     whole = feature(None, rectangle(0, 0, 1, 1))
     strips = [feature(f"{x:05d}", rectangle(x + x // 4, 0, x + x // 4 + 1, 1)) for x in range(12_000)]
     rows = [(key, outline, whole[2]) if shared == "box" else (key, whole[1], box) for key, outline, box in strips]
-    mosaics = components.tile_mosaics(table("subscriptions", rows))
-    assert_same_rows(mosaics, [(f"{x:05d}", f"{x - x % 4:05d}", 4) for x in range(12_000)])
+    found = mosaics.tile_mosaics(table("subscriptions", rows))
+    assert_same_rows(found, [(f"{x:05d}", f"{x - x % 4:05d}", 4) for x in range(12_000)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -160,6 +191,29 @@ def test_a_pile_of_nearly_equal_tiles_is_united_before_it_is_subtracted(table):
     assert row == ("area", 3001, pytest.approx((4 * (4 + max(shifts) - min(shifts)) + 1) / 100))
 
 
+def test_regions_count_however_thin_but_not_without_area(table):
+    top = math.nextafter(math.nextafter(50, 51), 51)
+    regions = {
+        "strip": rectangle(0, 50, 4, top),
+        "needle": polygon([(10, 10), (60, 50), (60, top)]),
+        "retraced": polygon("0 0, 4 0, 4 4, 2 0, 4 4, 4 0"),
+        "twice": polygon("0 0, 4 0, 4 4", "0 0, 2 0, 4 0, 4 4"),
+    }
+    inputs = table("subscriptions", [*map(feature, regions, regions.values())]), table(
+        "subscriptions", [feature("tile", rectangle(3, 49, 5, 51))]
+    )
+    assert_same_rows(coverage.aoi_coverage(*inputs), [("strip", 1, 0.25), ("needle", 0, 0.0)])
+    gaps = dict(coverage.coverage_gaps(*inputs).select("aoi_key", "geometry").collect())
+    assert gaps.keys() == {"strip", "needle"} and tuple(plane.parse(bytes(gaps["strip"])).envelope) == (0, 50, 3, top)
+
+
+def test_tiles_that_share_a_corner_are_united_in_parts(table):
+    sides = [8 * 0.98**step for step in range(600)]
+    tiles = table("subscriptions", [feature("zoom", rectangle(1, 1, 1 + side, 1 + side)) for side in sides])
+    area = table("subscriptions", [feature("area", rectangle(0, 0, 10, 10))])
+    assert_same_rows(coverage.aoi_coverage(area, tiles, window_vertices=30), [("area", 600, 0.64)], digits=9)
+
+
 def test_nearest_tile_in_a_crowd_and_without_any(table):
     rng = random.Random(6)
     spots = (
@@ -192,6 +246,30 @@ def test_models_cope_with_nothing_to_learn(table):
     assert 0 < models.predict_out_of_memory(runs, runs).first().risk < 0.5
 
 
+def located_files(table, places):
+    """A one-tile file at each of the places of each uploader."""
+    files = [(f"{uploader}_{number}", uploader, x) for uploader, xs in places.items() for number, x in enumerate(xs)]
+    uploads = table("uploads", [samples.upload(n, name, uploader=sender) for n, (name, sender, _) in enumerate(files)])
+    return table("tiles", [feature("t", rectangle(x, 0, x + 1, 1), LANDING + name, at()) for name, _, x in files]), uploads
+
+
+def test_strays_are_flagged_in_pairs_among_few_files_and_without_an_uploader(table):
+    places = {"busy": [100, 100] + [0] * 100, "rare": [100] + [0] * 8, None: [-100] + [0] * 20, "newcomer": [0]}
+    flagged = anomalies.flag_unusual_files(*located_files(table, places)).where("is_unusual")
+    wanted = [(LANDING + name, ["place"]) for name in ("busy_0", "busy_1", "rare_0", "None_0")]
+    assert_same_rows(flagged.select("source_file", "reasons"), wanted)
+
+
+def test_new_files_are_judged_by_earlier_work_alone(table):
+    outlines = {"usual": rectangle(3, 0, 4, 1), "tiny": rectangle(3, 0, 3.01, 0.01)}
+    outlines |= {f"stray {number}": rectangle(100, 0, 101, 1) for number in range(40)}
+    new = [feature("t", outline, name, "crew") for name, outline in outlines.items()]
+    new.append(feature("t", outlines["usual"], "first", "newcomer"))
+    screened = anomalies.screen_new_files(table("pending_tiles", new), *located_files(table, {"crew": [0] * 20}))
+    wanted = dict.fromkeys(outlines, ["place"]) | {"usual": [], "first": [], "tiny": ["largest_tile", "tile_size"]}
+    assert_same_rows(screened.select("source_file", "reasons"), wanted.items())
+
+
 def test_files_that_depart_from_their_uploader_are_flagged(table):
     def sheet(name, x=0.0, width=0.01, height=0.01):
         return [

@@ -8,9 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from geoherald.session import materialize, scratch_space, shared_folder
-from geoherald.sources import folders, parquet_files, tables
+from geoherald.sources import folders, parquet_files, tables, tile_stores
 from geoherald.sources.geoparquet import write_geoparquet
-from geoherald.sources.logs import MergedTable
+from geoherald.sources.logs import AppendLog, MergedTable
 from geoherald.sources.tile_stores import TileFiles
 from tests.support import samples
 from tests.support.samples import LANDING
@@ -43,6 +43,49 @@ def test_a_column_missing_from_one_file_is_reported(spark, tmp_path, good_files)
         tables.read_tile_files(spark, [str(tmp_path)])
 
 
+@pytest.mark.parametrize("other_files", [0, 70])
+def test_nested_and_hidden_files_are_read_or_refused(spark, tmp_path, other_files):
+    names = ["top", "monday/a.parquet", "monday/late/b.parquet", *(f"bulk/{number}" for number in range(other_files))]
+    files = [samples.write(tmp_path / name, "subscriptions", [TILE]) for name in names]
+    (tmp_path / "_SUCCESS").touch()
+    assert_same_rows(tables.read_tile_files(spark, [str(tmp_path)]), [(*TILE, file) for file in files])
+
+    hidden = samples.write(tmp_path / "monday" / "_tiles.parquet", "subscriptions", [TILE])
+    named = [hidden, files[0], hidden]
+    assert_same_rows(tables.read_tile_files(spark, named), [(*TILE, file) for file in named])
+    with pytest.raises(tables.HiddenFileError, match="_tiles.parquet"):
+        tables.read_tile_files(spark, [str(tmp_path)])
+
+
+@pytest.mark.parametrize("renames_atomically", [folders.RENAMES_ATOMICALLY, ()])
+def test_half_moved_folders_are_not_read_and_are_made_anew(spark, tmp_path, monkeypatch, renames_atomically):
+    monkeypatch.setattr(folders, "RENAMES_ATOMICALLY", renames_atomically)
+    log, rows = AppendLog(spark, str(tmp_path), {"id": "bigint"}), spark.range(10)
+    for name in ("whole", "keyed", "small"):
+        rows.limit(1).write.parquet(str(tmp_path / name))
+    assert log.read().isEmpty() and not log.has("whole")
+    log.append("whole", rows)
+    log.append_each("key", rows.withColumn("key", F.lit("small")))
+    parquet_files.publish_per_key(rows.withColumn("key", F.lit("keyed")), spark.sql("SELECT 'keyed' AS key"), log.path)
+    assert_same_rows(log.read(), rows.collect() * 3)
+
+
+def test_a_passing_read_error_is_retried_and_damages_nothing(spark, deployment, monkeypatch):
+    class Flaky(tile_stores._StoredBytes):
+        def __init__(self, file):
+            super().__init__(file)
+            if TaskContext.get().attemptNumber() == 0:
+                self._file = self
+
+        def read_at(self, size, position):
+            raise TimeoutError("made up for the test")
+
+    monkeypatch.setattr(tile_stores, "_StoredBytes", Flaky)
+    samples.write(Path(deployment.landing_folder) / "good", "subscriptions", [TILE])
+    fetched = TileFiles(deployment).fetch(spark.sql(f"SELECT '{LANDING}good' AS source_file"))
+    assert_same_rows(fetched.files.select("state", "tile_rows"), [("ok", 1)])
+
+
 def test_tables_are_zstd_with_bounded_row_groups_and_never_replaced(spark, tmp_path):
     target = str(tmp_path / "table")
     assert folders.write_once(spark.range(0, 250_000, 1, 1), target)
@@ -58,7 +101,7 @@ def test_geoparquet_declares_its_geometry_and_bounds_its_row_groups(spark, tmp_p
     assert [(g.num_rows, g.column(0).compression) for g in row_groups(tmp_path / "out")] == [
         (100_000, "ZSTD"), (30_000, "ZSTD")
     ]
-    (file,) = (tmp_path / "out").iterdir()
+    (file,) = (tmp_path / "out").glob("*.parquet")
     column = json.loads(pq.read_metadata(file).metadata[b"geo"])["columns"]["geometry"]
     assert (column["encoding"], column["crs"]["id"]) == ("WKB", {"authority": "EPSG", "code": 4326})
     assert column["covering"]["bbox"]["ymax"] == ["geometry_bbox", "ymax"]
@@ -121,6 +164,7 @@ def test_tile_files_are_judged_one_by_one(spark, deployment):
     (landing / "bad page").write_bytes(whole[:4] + b"\xff" * 30 + whole[34:])
     faults = dict.fromkeys(("bad shape", "other table", "not parquet", "bad page"), "unreadable")
     faults |= {"good [1]": None, "no rows": None, "gone": "missing"}
+    faults |= dict.fromkeys(("../compare/no rows", "/no rows", "no rows/inside", "", "long" * 99), "missing")
     fetched = TileFiles(deployment).fetch(
         spark.createDataFrame([(LANDING + name,) for name in faults] * 2, "source_file string")
     )

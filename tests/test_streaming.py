@@ -4,21 +4,23 @@ import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from geoherald.deployment import Deployment, MissingSettingError
 from geoherald.jobs import publishing
 from geoherald.jobs.outbox import Outbox
 from geoherald.plans import streams
 from geoherald.sources import folders
-from geoherald.sources.tables import SCHEMAS, read_table, read_tables, stream_parquet, stream_table, table_path
+from geoherald.sources.tables import read_table, read_tables, stream_queue, stream_table, table_path
 from geoherald.sources.tile_stores import TileFiles, TileTable
-from geoherald.streaming import messages, monitors, tiles
+from geoherald.streaming import landing, messages, monitors, tiles
 from geoherald.streaming.dead_letters import DeadLetters
 from geoherald.streaming.runner import CATCH_UP, Pace
 from tests.support import expected, samples
 from tests.support.samples import announcement, delivery
 from tests.support.shapes import feature, point, rectangle
-from tests.support.store import AREAS, acknowledged, published, stop_once, stored
+from tests.support.store import AREAS, BROKEN, acknowledged, published, stop_once, stored
 from tests.support.tables import Tables, assert_same_rows
 
 
@@ -28,7 +30,8 @@ class Services:
     def __init__(self, spark, deployment, static, inbox):
         self.where, self.deployment = (spark, deployment), deployment
         self.stream = partial(stream_table, spark, inbox)
-        self.tiles = partial(tiles.landed_tiles, spark, table_path(inbox, "tiles"))
+        self.tile_folder = table_path(inbox, "tiles")
+        self.tiles = partial(tiles.landed_tiles, spark, self.tile_folder)
         self.areas, self.changes = (
             partial(read_table, spark, static, n) for n in ("subscriptions", "subscription_changes")
         )
@@ -45,8 +48,8 @@ class Services:
         return messages.arrival_log(*self.where).read()
 
     def landed(self):
-        tiles.compare_landed(self.tiles(), self.deployment, self.areas, CATCH_UP).awaitTermination()
-        return tiles.results_per_file(*self.where)
+        landing.compare_landed(self.where[0], self.tile_folder, self.deployment, self.areas, CATCH_UP).awaitTermination()
+        return landing.results_per_file(*self.where)
 
     def versioned(self):
         tiles.compare_as_of_landing(
@@ -122,7 +125,7 @@ def test_the_service_from_message_to_acknowledgement(spark, outbox, tmp_path, ta
         samples.write(tmp_path / "queue" / f"{number}.parquet", "queue_messages", rows)
 
     def run():
-        stream = stream_parquet(spark, str(tmp_path / "queue"), SCHEMAS["queue_messages"])
+        stream = stream_queue(spark, str(tmp_path / "queue"), 2)
         messages.compare_announced(
             stream, deployment, TileFiles(deployment), pace=Pace(2, until_idle=True)
         ).awaitTermination()
@@ -132,8 +135,10 @@ def test_the_service_from_message_to_acknowledgement(spark, outbox, tmp_path, ta
     assert published(outbox) == []
 
     deliver(1, a=announcement("west", "broken"), b=announcement("nothing"), c=announcement("east"), junk="ping")
-    stop_once(monkeypatch, Outbox, "notify", run)
-    assert acknowledged(outbox) == ["0-0"]
+    for _ in range(2):
+        stop_once(monkeypatch, Outbox, "write_results", run, after=True)
+    assert acknowledged(outbox) == ["0-0"] and outbox.status.read().isEmpty()
+    assert ["stopped for the test" in row.error for row in outbox.run_errors.read().collect()] == [True]
 
     publishing.publish_subscriptions(deployment, table("subscriptions", [feature("new", rectangle(0, 0, 20, 20))]))
     deliver(2, a=announcement("west", "broken"), overwrite=announcement("west"))
@@ -156,40 +161,96 @@ def test_a_flood_of_deliveries_keeps_its_tenth_time(spark, deployment, tmp_path)
     dead_letters = DeadLetters(spark, deployment)
     dead_letters.follow(stream_table(spark, str(tmp_path), "queue_messages"), CATCH_UP).awaitTermination()
     assert_same_rows(dead_letters.read(), [("flood", 25_000, samples.at(0), samples.at(4), "body 24999")])
-
-
-def test_the_watcher_names_every_file_once_and_isolates_damaged_ones(spark, outbox):
-    landing = Path(outbox.deployment.landing_folder)
-    samples.write(landing / "odd name[1]", "subscriptions", [feature("o", point(2, 2))])
-    # A file that is damaged on purpose, made up for the test.
-    (landing / "torn").write_text("PAR1")
-    tiles.watch_landing_folder(spark, outbox.deployment, CATCH_UP).awaitTermination()
-    first = published(outbox)
-    assert first == [
-        ("failed", ["broken", "torn"], "UnreadableFile"),
-        ("succeeded", ["east", "nothing", "odd name[1]", "west"], [("east", ["e"]), ("west", ["o", "w"])]),
-    ]
-
+    assert len(pq.read_table(deployment.path("delivery_times"))) == 10
+
+
+def test_a_busy_path_has_its_notices_counted_without_pairs(spark, deployment, tmp_path):
+    moments = [samples.at(number / 25) for number in range(10_000)]
+    failed, succeeded = (samples.notice_body(status, [samples.LANDING + "busy"]) for status in ("failed", "succeeded"))
+    samples.write(tmp_path / "uploads.parquet", "uploads", [samples.upload(n, "busy", t) for n, t in enumerate(moments)])
+    sent = [(f"n{number}", failed if number != 99 else succeeded, time) for number, time in enumerate(moments)]
+    samples.write(tmp_path / "notices.parquet", "notices", sent)
+    monitor = monitors.OverdueUploads(spark, deployment)
+    service = monitor.follow(*(stream_table(spark, str(tmp_path), name) for name in ("uploads", "notices")), CATCH_UP)
+    service.awaitTermination()
+    assert [state.operatorName for state in service.lastProgress.stateOperators] == ["dedupe"]
+    wanted = [(number, min(7_501, 10_000 - number)) for number in range(100, 10_000)]
+    assert_same_rows(monitor.read().select("upload_id", "failed_notices"), wanted)
+
+
+def test_the_batch_limit_governs_intake_and_only_arrivals_are_remembered(spark, outbox, tmp_path):
+    for number, name in enumerate(["west", "east", "nothing"]):
+        samples.write(tmp_path / "queue" / name, "queue_messages", [delivery(name, number, 0, announcement(name))])
+    stream, deployment = stream_queue(spark, str(tmp_path / "queue"), 2), outbox.deployment
+    service = messages.compare_announced(stream, deployment, TileFiles(deployment), pace=Pace(2, until_idle=True))
+    service.awaitTermination()
+    assert [progress.stateOperators[0].numRowsTotal for progress in service.recentProgress] == [2, 3]
+    entries = [folders.children(spark, deployment.path(name)) for name in ("intersects", "status", "acknowledged")]
+    assert entries[0] == entries[1] == entries[2] and len(entries[0]) == 2
+
+
+@pytest.mark.parametrize("prefix", ["", None])
+def test_a_service_without_its_prefix_sends_one_failed_notice_and_does_nothing(spark, tmp_path, prefix):
+    deployment = Deployment(str(tmp_path / "store"), prefix)
+    queue = samples.write(tmp_path / "queue", "queue_messages", [delivery("m", 0, 0, announcement("west"))])
+    with pytest.raises(MissingSettingError):
+        messages.compare_announced(stream_queue(spark, queue, 1), deployment, TileFiles(deployment))
+    with pytest.raises(MissingSettingError):
+        landing.watch_landing_folder(spark, deployment)
+    assert published(Outbox(spark, deployment)) == [("failed", [], "MissingSettingError")]
+    assert folders.children(spark, deployment.root) == ["status"]
+
+
+def test_the_watcher_names_every_file_once_and_isolates_damaged_ones(spark, outbox, monkeypatch):
+    def run():
+        landing.watch_landing_folder(spark, outbox.deployment, CATCH_UP).awaitTermination()
+
+    folder = Path(outbox.deployment.landing_folder)
+    samples.write(folder / "_deep" / "_odd name[1]", "subscriptions", [feature("o", point(2, 2))])
+    # Files that are damaged on purpose, made up for the test.
+    (folder / "torn").write_text("PAR1")
+    (folder / "no bytes").touch()
+    stop_once(monkeypatch, Outbox, "write_results", run, after=True)
     names = [f"{number:03d}" for number in range(200)]
     for name in names:
-        samples.write(landing / "bulk" / name, "subscriptions", [feature(name, point(1, 1))])
-    tiles.watch_landing_folder(spark, outbox.deployment, CATCH_UP).awaitTermination()
-    later = [notice for notice in published(outbox) if notice not in first]
-    assert [len(files) for _, files, _ in later] == [100, 100] and sorted(later[0][1] + later[1][1]) == names
-    assert all(result == [("west", files)] for _, files, result in later)
+        samples.write(folder / "bulk" / name, "subscriptions", [feature(name, point(1, 1))])
+    run()
+
+    matches = [("_deep/_odd name[1]", "west", ["o"]), ("east", "east", ["e"]), ("west", "west", ["w"])]
+    first = ["_odd name[1]", "east", "nothing", "west"], [(samples.LANDING + name, *rest) for name, *rest in matches]
+    later = [(batch, [(f"{samples.LANDING}bulk/{n}", "west", [n]) for n in batch]) for batch in (names[:100], names[100:])]
+    assert published(outbox) == [
+        ("failed", ["broken", "no bytes", "torn"], "UnreadableFile"),
+        *(("succeeded", *batch) for batch in (*later, first)),
+    ]
 
 
-def test_a_running_stream_reads_each_plain_tile_file_once(spark, deployment, tmp_path, table):
-    folder = tmp_path / "landing"
+def test_a_running_stream_names_plain_empty_and_incomplete_files_once(spark, deployment, tmp_path, table):
+    folder, load = tmp_path / "landing", tmp_path / "load"
     folder.mkdir()
-    stream = tiles.landed_tiles(spark, str(folder))
-    service = tiles.compare_landed(stream, deployment, lambda: table("subscriptions", AREAS), Pace(seconds=0.2))
+    for name in ("plain", "odd [1]"):
+        samples.write(load / name, "subscriptions", [feature(name, point(1, 1)), BROKEN])
+    samples.write(load / "no rows", "subscriptions", [])
+    pq.write_table(pq.read_table(load / "plain").drop_columns("geometry_bbox"), load / "no box")
+    areas = table("subscriptions", AREAS)
+    service = landing.compare_landed(spark, str(folder), deployment, lambda: areas, Pace(seconds=0.2))
     try:
-        for name in ("plain", "odd [1]"):
-            samples.write(tmp_path / "load" / name, "subscriptions", [feature(name, point(1, 1))])
-        (tmp_path / "load").rename(folder / "load")
-        service.processAllAvailable()
+        load.rename(folder / "load")
+        while len(service.recentProgress) < 3:
+            service.awaitTermination(0.2)
     finally:
         service.stop()
-    wanted = [(str(folder / "load" / name), "west", [name]) for name in ("plain", "odd [1]")]
-    assert_same_rows(tiles.results_per_file(spark, deployment), wanted)
+    wanted = [(str(folder / "load" / name), "west", [name]) for name in ("odd [1]", "plain")]
+    assert_same_rows(landing.results_per_file(spark, deployment), wanted)
+    assert published(Outbox(spark, deployment)) == [
+        ("failed", ["no box"], "UnreadableFile"), ("succeeded", ["no rows", "odd [1]", "plain"], wanted)
+    ]
+    assert len(stored(deployment.path("quarantine", "tiles"))) == 2
+
+
+def test_a_batch_of_thousands_of_files_gets_one_whole_notice(spark, deployment, tmp_path, table):
+    names = [f"{number:04d}" for number in range(2500)]
+    rows = [feature("t", point(50, 50), samples.LANDING + name, samples.at()) for name in names]
+    repacked, areas = samples.write(tmp_path / "tiles", "tiles", rows), table("subscriptions", AREAS)
+    landing.compare_landed(spark, repacked, deployment, lambda: areas, CATCH_UP).awaitTermination()
+    assert published(Outbox(spark, deployment)) == [("succeeded", names, [])]
