@@ -123,7 +123,7 @@ def anchor(geometry: str, box: str) -> Column:
 
 
 def _edges_cancel(rings: list[np.ndarray]) -> bool:
-    """Whether every stretch of line is run over an even number of times: then each end of an edge meets another in line."""
+    """Whether every stretch of line is run over an even number of times. Then the ends of edges in line pair up."""
     loose_ends = set()
     for a, b in (edge for ring in rings for edge in pairwise(map(tuple, ring.tolist())) if edge[0] != edge[1]):
         slope = None if a[0] == b[0] else (Fraction(b[1]) - Fraction(a[1])) / (Fraction(b[0]) - Fraction(a[0]))
@@ -137,7 +137,8 @@ def has_area(geometry: str) -> Column:
     def encloses_area(values: pa.Array) -> pa.Array:
         shapes, found = wkb.Shapes(values), np.zeros(len(values), bool)
         points = np.column_stack([shapes.x, shapes.y])
-        for (row, _), paths in groupby(np.flatnonzero(shapes.kind == wkb.POLYGON), lambda i: (shapes.row[i], shapes.part[i])):
+        polygons = groupby(np.flatnonzero(shapes.kind == wkb.POLYGON), lambda i: (shapes.row[i], shapes.part[i]))
+        for (row, _), paths in polygons:
             rings = [points[shapes.start[path] :][: shapes.count[path]] for path in paths]
             # A true corner that no other edge ends in settles the matter without looking further.
             visits = sum((ring[1:] == rings[0][1]).all(1).sum() for ring in rings)

@@ -26,7 +26,7 @@ _FILE_RECORD = {
 
 
 def landed_files(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """``source_file`` and ``landed_at`` of every file in the landing folder. With a bucket, paths are spelled as in events."""
+    """``source_file`` and ``landed_at`` of the landing folder's files. With a bucket, paths read as in events."""
     files = listing.list_files(spark, [deployment.landing_folder])
     in_bucket = F.concat(F.lit(f"s3://{deployment.bucket}/{deployment.prefix}/compare"), "relative_path")
     return files.select((in_bucket if deployment.bucket else files.uri).alias("source_file"), "landed_at")

@@ -119,7 +119,8 @@ class Outbox:
                 "output_path": F.when(F.isnull("error"), F.concat(F.lit(f"{self.deployment.results}/"), "batch_key")),
             }
         )
-        return notices.withColumns({"message_id": F.expr("concat_ws(':', batch_key, status)"), "notice": render_notice()})
+        message_id = F.concat_ws(":", "batch_key", "status")
+        return notices.withColumns({"message_id": message_id, "notice": render_notice()})
 
     def notify(self, outcomes: DataFrame, entry: str | None = None, sent_at: Column | None = None) -> None:
         """Add a notice per outcome to the status table, all at once; not if an ``entry`` of that name is there."""
@@ -153,7 +154,8 @@ class Outbox:
         """Enter in ``run_times`` how long the block took, if it ends well."""
         started = time.monotonic()
         yield
-        entry = {"step": F.lit(step), "ended_at": times.utc_now(), "duration_ms": F.lit(1000 * (time.monotonic() - started))}
+        duration_ms = 1000 * (time.monotonic() - started)
+        entry = {"step": F.lit(step), "ended_at": times.utc_now(), "duration_ms": F.lit(duration_ms)}
         self.run_times.append(uuid4().hex, folders.one_row(self.spark).withColumns(entry))
 
     def acknowledge(self, messages: DataFrame) -> None:

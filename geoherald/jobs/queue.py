@@ -73,7 +73,8 @@ def handle_batches(
         fetched = store.fetch(_namings(announcements))
         outcomes = _batch_outcomes(announcements, fetched.files)
         unsent = outbox.unsent(outcomes)
-        results = _match_namings(subscriptions, fetched, _namings(unsent.where("error IS NULL"), "batch_id", "batch_key"))
+        wanted = _namings(unsent.where("error IS NULL"), "batch_id", "batch_key")
+        results = _match_namings(subscriptions, fetched, wanted)
         outbox.write_results(results.drop("batch_id"), unsent)
     outbox.notify(unsent)
     outbox.acknowledge(announcements.join(outcomes.where("error IS NOT NULL"), "batch_id", "left_anti"))
@@ -107,7 +108,9 @@ def compare_sound_files(
     outbox.acknowledge(announcements)
 
     matches = look_up(outbox.announced_results(), sound.select("batch_key", "batch_id").distinct(), "batch_key")
-    failures = bad.selectExpr("batch_id", "source_file AS failed_file", "state AS cause", "NULL AS aois", "array() AS tiles")
+    failures = bad.selectExpr(
+        "batch_id", "source_file AS failed_file", "state AS cause", "NULL AS aois", "array() AS tiles"
+    )
     return failures.unionByName(matches.drop("batch_key"), allowMissingColumns=True)
 
 

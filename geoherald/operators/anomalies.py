@@ -31,7 +31,7 @@ _FILE = ("source_file", "uploader", "tile_rows")
 
 
 def flag_unusual_files(tiles: DataFrame, uploads: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """One row per tile file, with its ``uploader``, ``tile_rows``, ``score``, ``is_unusual`` and the ``reasons`` for that."""
+    """One row per tile file: its ``uploader``, ``tile_rows``, ``score``, ``is_unusual`` and the ``reasons`` for it."""
     files = _uploaded_profiles(tiles, uploads)
     return _flag(_trait_scores(files, files).unionByName(_place_scores(files, files, own=1)), threshold)
 

@@ -15,7 +15,7 @@ _LINKS_PER_CHUNK = 500_000
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the nodes in ``a`` with those in ``b``. ``labels`` has the least node of each node's set, before and after."""
+    """Join the nodes in ``a`` with those in ``b``. A node's label is the least node of its set, before and after."""
     a, b = labels[a], labels[b]
     while (apart := a != b).any():
         a, b = a[apart], b[apart]

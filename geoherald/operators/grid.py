@@ -81,8 +81,10 @@ class Side:
         return sum(size_class.outline_bytes for size_class in self.census)
 
 
-def take_census(left: DataFrame, right: DataFrame, limits: JoinLimits, find_unreadable: bool = False) -> tuple[Side, Side]:
-    """Measure both inputs by box size, and gather their large geometries, in one pass. At most 60 rows each are collected.
+def take_census(
+    left: DataFrame, right: DataFrame, limits: JoinLimits, find_unreadable: bool = False
+) -> tuple[Side, Side]:
+    """Measure both inputs in at most 60 size classes each, and gather their large geometries, in one pass.
 
     Each input is also narrowed to the other's hull. That filter reaches the Parquet scan, so a
     local batch reads little of a large table that is stored by place.
@@ -108,10 +110,12 @@ def take_census(left: DataFrame, right: DataFrame, limits: JoinLimits, find_unre
     def side(number: int) -> Side:
         other_hulls, kept = [row.hull for row in census if row.side != number], f"unreadable_{number}"
         rows = inputs[number].where(boxes.is_complete(BOX) & boxes.overlaps_hull(BOX, other_hulls))
-        outlines = boxed.where(f"side = {number} AND outline IS NOT NULL").where(boxes.overlaps_hull("box", other_hulls))
+        outlines = boxed.where(f"side = {number} AND outline IS NOT NULL")
+        outlines = outlines.where(boxes.overlaps_hull("box", other_hulls))
         unreadable = None
         if find_unreadable:
-            unreadable = tallies.where(f"{kept} IS NOT NULL").selectExpr(kept, "explode(sequence(1, rows))").select(f"{kept}.*")
+            copies = tallies.where(f"{kept} IS NOT NULL").selectExpr(kept, "explode(sequence(1, rows))")
+            unreadable = copies.select(f"{kept}.*")
         classes = [SizeClass(*row.totals) for row in census if row.side == number]
         return Side(_with_extent(rows), classes, outlines.selectExpr("_size", "outline AS geometry"), unreadable)
 
@@ -167,7 +171,8 @@ def _byte_sizes(rows: DataFrame, limits: JoinLimits) -> tuple[str, str]:
     outline = "binary(NULL)"
     if "geometry" in rows.columns:
         outline = f"if(octet_length(geometry) > {limits.inline_bytes}, geometry, NULL)"
-    return f"{_ROW_OVERHEAD_BYTES} + {whole} - coalesce(octet_length({outline}), 0) AS row_bytes", f"{outline} AS outline"
+    carried = f"{_ROW_OVERHEAD_BYTES} + {whole} - coalesce(octet_length({outline}), 0)"
+    return f"{carried} AS row_bytes", f"{outline} AS outline"
 
 
 def _base_level(census: list[SizeClass]) -> int:

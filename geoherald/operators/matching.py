@@ -28,7 +28,7 @@ def match_pairs(subscriptions: DataFrame, tiles: DataFrame, *tile_columns: str)
 
 
 def match_and_set_aside(subscriptions: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The :func:`match_pairs`, and the features of both tables whose geometry is unreadable. Tiles need ``source_file``."""
+    """The :func:`match_pairs`, and both tables' features with unreadable geometry. Tiles need ``source_file``."""
     pairs, bad_aois, bad_tiles = checked_intersects_join(as_aois(subscriptions), as_tiles(tiles, "source_file"))
     unreadable = stack_tables(
         subscriptions=bad_aois.withColumnRenamed("aoi_key", "pk_and_model"),

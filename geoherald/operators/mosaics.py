@@ -34,7 +34,8 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
     """Pairs of keys that connect the same keys as all matches would. A ``unit`` is a pile, or a shape in none."""
     # Copies of one shape would all meet each other, so one key stands for the rest.
     shapes = usable.groupBy(*_SHAPE).agg(F.expr("min(node) AS key"), F.expr("min(node) != max(node) AS is_shared"))
-    shapes = shapes.where(boxes.is_complete("stored_box")).withColumn("anchor", geometry.anchor("geometry", "stored_box"))
+    shapes = shapes.where(boxes.is_complete("stored_box"))
+    shapes = shapes.withColumn("anchor", geometry.anchor("geometry", "stored_box"))
     shapes = materialize(shapes.withColumn("shape", F.monotonically_increasing_id()))
     piles = shapes.where("anchor IS NOT NULL").groupBy("anchor")
     piles = piles.agg(*map(F.expr, ("min(shape) AS pile", "min(key) AS pile_key", "count(*) AS depth")))
@@ -65,11 +66,15 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
 def _unconnected_neighbours(members: DataFrame, links: DataFrame) -> DataFrame:
     """Each pile with the units whose hull overlaps its own, unless both are known to match and to be connected."""
     units = members.groupBy("unit", "key").agg(
-        boxes.hull("geometry_bbox").alias("geometry_bbox"), F.expr("count(*) AS depth"), F.expr("any(is_shared) AS shared")
+        boxes.hull("geometry_bbox").alias("geometry_bbox"),
+        F.expr("count(*) AS depth"),
+        F.expr("any(is_shared) AS shared"),
     )
-    units = look_up(units, materialize(connected_components(links.drop("unit")).toDF("key", "component")), "key", "left")
+    components = materialize(connected_components(links.drop("unit")).toDF("key", "component"))
+    units = look_up(units, components, "key", "left")
     units = units.join(links.selectExpr("unit", "true AS has_match").dropna().distinct(), "unit", "left")
-    units = materialize(units.selectExpr("*", "coalesce(component, key) AS mosaic", "shared AND has_match IS NULL AS is_open"))
+    is_open = "shared AND has_match IS NULL AS is_open"
+    units = materialize(units.selectExpr("*", "coalesce(component, key) AS mosaic", is_open))
     piles = units.where("depth > 1").selectExpr("geometry_bbox", "unit AS pile", "mosaic AS pile_mosaic")
     others = units.select("geometry_bbox", "unit", "mosaic", "is_open", "depth")
     wanted = F.expr("(pile_mosaic != mosaic OR is_open) AND (depth = 1 OR pile < unit)")
@@ -81,6 +86,8 @@ def _matches_between(neighbours: DataFrame, members: DataFrame) -> DataFrame:
     piled = members.selectExpr("unit AS pile", *(f"{name} AS pile_{name}" for name in ("key", *_SHAPE)))
     facing = materialize(join_many_to_many(members, neighbours, "unit"))
     pairs = join_many_to_many(piled, facing, "pile")
-    pairs = pairs.where(boxes.overlaps("pile_geometry_bbox", "geometry_bbox") & boxes.overlaps("pile_stored_box", "stored_box"))
-    tested = pairs.select("pile_key", "key", "unit", geometry.INTERSECTS.column("pile_geometry", "geometry", None).alias("met"))
+    for box in ("geometry_bbox", "stored_box"):
+        pairs = pairs.where(boxes.overlaps(f"pile_{box}", box))
+    met = geometry.INTERSECTS.column("pile_geometry", "geometry", None)
+    tested = pairs.select("pile_key", "key", "unit", met.alias("met"))
     return tested.where("met").drop("met").distinct()

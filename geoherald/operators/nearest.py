@@ -71,7 +71,7 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
 def _full_cells(targets: DataFrame) -> DataFrame:
     """The cells with many chains that don't all start in one point, with the range of those starts on each axis.
 
-    A range leaves out the farthest strays if it can. They fall into the parts at its rim, which get their own ranges next.
+    A range leaves out the farthest strays if it can. They fall into parts at its rim, which get their own ranges next.
     """
     spans = (F.percentile_approx(axis, [0.0, 0.01, 0.99, 1.0], 200).alias(f"{axis}s") for axis in "xy")
     ranges = (f"if({a}s[1] < {a}s[2], array({a}s[1], {a}s[2]), array({a}s[0], {a}s[3])) AS {a}_range" for a in "xy")

@@ -31,7 +31,9 @@ def with_position(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     return ordered.withColumn(name, F.expr(f"_id + {shift}")).drop("_part", "_id")
 
 
-def from_then_on(rows: DataFrame, events: DataFrame, key: str, time: str, combine: Callable[[str], Column]) -> DataFrame:
+def from_then_on(
+    rows: DataFrame, events: DataFrame, key: str, time: str, combine: Callable[[str], Column]
+) -> DataFrame:
     """Add each further column of ``events``, combined over the events of the row's ``key`` at or after its ``time``.
 
     Both tables have ``key`` and ``time``. ``combine`` is an aggregate that can be applied in steps, such

@@ -22,7 +22,8 @@ def _sides(left: DataFrame, right: DataFrame, find_unreadable: bool = False) ->
 
 def bbox_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
     """Pairs of rows whose stored boxes overlap. Geometries are not read."""
-    return join_sides(*_sides(left.drop("geometry"), right.drop("geometry")), JoinLimits.of(left.sparkSession), condition)
+    sides = _sides(left.drop("geometry"), right.drop("geometry"))
+    return join_sides(*sides, JoinLimits.of(left.sparkSession), condition)
 
 
 def intersects_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:

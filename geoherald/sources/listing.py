@@ -1,4 +1,4 @@
-"""List every file under a path. Spark's own listing leaves out empty files, and names that start with ``_`` or ``.``."""
+"""List every file under a path. Spark's own listing leaves out empty files, and names starting with ``_`` or ``.``."""
 
 import re
 from collections.abc import Iterator, Sequence
@@ -21,7 +21,7 @@ _ENTRY = pa.schema(
 
 
 def walk(uri: str, relative_path: str = "", recursive: bool = True) -> Iterator[dict]:
-    """The file at ``uri``, or the files under it, but no markers or unfinished output. If not ``recursive``, subfolders too."""
+    """The files at or under ``uri``, but no markers or unfinished output. If not ``recursive``, subfolders too."""
     filesystem, path = folders.arrow_location(uri)
     top = filesystem.get_file_info(path)
     selector = arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive)
@@ -34,7 +34,7 @@ def walk(uri: str, relative_path: str = "", recursive: bool = True) -> Iterator[
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``uri``, ``relative_path`` and ``landed_at`` (UTC) of the files at or under ``paths``; tasks share the subfolders.
+    """``uri``, ``relative_path`` and ``landed_at`` (UTC) of the files at or under ``paths``; tasks share subfolders.
 
     A relative path starts with a slash, or is empty for a file that was named itself.
     """

@@ -181,7 +181,7 @@ def _read_hidden_tile_files(spark: SparkSession, paths: Sequence[str]) -> DataFr
 
 
 def read_tile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """As :func:`read_parquet`, for features, with each row's ``source_file``. A file given by its path may have any name."""
+    """As :func:`read_parquet`, for features with their ``source_file``. A file given by its path may have any name."""
     hidden = {path for path in paths if _is_hidden_file(spark, path)}
     visible = [path for path in paths if path not in hidden]
     origin = path_functions.from_file_uri("_metadata.file_path") if visible else F.lit(None).cast("string")

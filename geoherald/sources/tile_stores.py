@@ -78,7 +78,7 @@ def _judge(findings: DataFrame) -> DataFrame:
             "source_file",
             "tile_rows",
             "coalesce(refusal, if(unreadable_rows > 0, 'bad_geometry', if(tile_rows = 0, 'empty', 'ok'))) AS state",
-            "CASE WHEN state = 'not_found' THEN 'missing' WHEN state NOT IN ('empty', 'ok') THEN 'unreadable' END AS fault",
+            "if(state IN ('empty', 'ok'), NULL, if(state = 'not_found', 'missing', 'unreadable')) AS fault",
             "CASE WHEN state = 'not_found' THEN concat('MissingFile: ', source_file)"
             " WHEN refusal IS NOT NULL THEN concat('UnreadableFile: ', source_file, ': ', detail)"
             " WHEN unreadable_rows > 0 THEN concat('UnreadableGeometry: ', unreadable_rows, ' rows of ', source_file)"
@@ -104,11 +104,14 @@ class TileTable:
             wanted = materialize(wanted)
 
         def named(rows: DataFrame) -> DataFrame:
-            return look_up(rows, wanted, "source_file", "left_semi") if are_many else rows.where(rows.source_file.isin(few))
+            if are_many:
+                return look_up(rows, wanted, "source_file", "left_semi")
+            return rows.where(rows.source_file.isin(few))
 
         tiles = named(self.tiles.select("source_file", *FEATURES))
         tiles = materialize(tiles.withColumn("is_bad", geometry.describe("geometry").state == "unreadable"))
-        missing = wanted.join(named(self.uploads.selectExpr("object_path AS source_file")).distinct(), "source_file", "anti")
+        uploaded = named(self.uploads.selectExpr("object_path AS source_file")).distinct()
+        missing = wanted.join(uploaded, "source_file", "left_anti")
         findings = tiles.selectExpr("source_file", "1 AS tile_rows", "int(is_bad) AS unreadable_rows").unionByName(
             missing.selectExpr("*", "'not_found' AS refusal", "'' AS detail"), allowMissingColumns=True
         )

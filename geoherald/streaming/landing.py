@@ -34,7 +34,7 @@ def finished_files(spark: SparkSession, deployment: Deployment) -> AppendLog:
 
 
 def _follow_folder(
-    outbox: Outbox, name: str, list_files: Callable[[], DataFrame], match: Callable[[DataFrame, str], DataFrame], pace: Pace
+    outbox: Outbox, name: str, list_files: TableReader, match: Callable[[DataFrame, str], DataFrame], pace: Pace
 ) -> StreamingQuery:
     """Have ``match`` publish results and notices for the new files of each trigger, then record them as finished.
 
@@ -71,7 +71,8 @@ def watch_landing_folder(
     def match(files: DataFrame, _: str) -> DataFrame:
         fetched = TileFiles(deployment).fetch(files)
         files = materialize(files.join(fetched.files, "source_file"))
-        lists = matching.tile_lists(matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file"), "source_file")
+        pairs = matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file")
+        lists = matching.tile_lists(pairs, "source_file")
         results = look_up(lists, files.where("fault IS NULL"), "source_file", skewed_like=fetched.tiles)
         outbox.deliver(results.select("batch_key", *FILE_RESULT), notices.split_outcomes(files))
         return files

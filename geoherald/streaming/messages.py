@@ -59,13 +59,14 @@ def compare_announced(
         namings = look_up(arrivals, deliveries.select("receipt_handle", "batch_key"), "receipt_handle")
         namings = materialize(look_up(namings, fetched.files, "source_file"))
         sound = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
-        lists = matching.tile_lists(matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file"), "source_file")
+        pairs = matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file")
+        lists = matching.tile_lists(pairs, "source_file")
         results = join_many_to_many(lists, sound, "source_file", skewed_like=fetched.tiles)
         outbox.deliver(results.select("batch_key", *MESSAGE_RESULT), notices.split_outcomes(namings), batches)
 
     def handle(rows: DataFrame, key: str) -> None:
-        counts = "count_if(is_arrival) AS arrivals", "count_if(NOT is_arrival) AS deliveries", "count(reason) AS malformed"
-        found = rows.selectExpr(*counts).first()
+        counts = ["count_if(is_arrival) AS arrivals", "count_if(NOT is_arrival) AS deliveries"]
+        found = rows.selectExpr(*counts, "count(reason) AS malformed").first()
         if found.malformed:
             outbox.malformed_messages.append(key, rows.where("reason IS NOT NULL"))
         deliveries = rows.where("NOT is_arrival").select("receipt_handle", "event_source_arn", "received_at")

@@ -81,9 +81,12 @@ class OverdueUploads:
         def handle(moments: DataFrame, batch_key: str) -> None:
             self._table.merge(batch_key, moments)
 
-        submitted = uploads.where(self._deployment.is_submitted()).selectExpr("object_path", "uploaded_at AS at", "upload_id")
+        submitted = uploads.where(self._deployment.is_submitted())
+        submitted = submitted.selectExpr("object_path", "uploaded_at AS at", "upload_id")
         named = notices.named_files(notices.status_table(raw_notices)).selectExpr(
-            "source_file AS object_path", "sent_at AS at", *(f"int(status = '{name}') AS {name}" for name in self._COUNTS)
+            "source_file AS object_path",
+            "sent_at AS at",
+            *(f"int(status = '{name}') AS {name}" for name in self._COUNTS),
         )
         return start(submitted.unionByName(named, allowMissingColumns=True), self._deployment, "overdue", handle, pace)
 
@@ -95,7 +98,8 @@ class OverdueUploads:
         too_early = f"at - INTERVAL {self._deadline} SECONDS - INTERVAL '0.000001' SECOND"
         changes = sent.union(sent.selectExpr("object_path", too_early, *(f"-{name}" for name in self._COUNTS)))
         overdue = from_then_on(uploads, changes, "object_path", "at", F.sum).where("coalesce(succeeded, 0) = 0")
-        return overdue.selectExpr("upload_id", "object_path", "at AS uploaded_at", "coalesce(failed, 0) AS failed_notices")
+        failed = "coalesce(failed, 0) AS failed_notices"
+        return overdue.selectExpr("upload_id", "object_path", "at AS uploaded_at", failed)
 
 
 class UploadSessions:

@@ -72,7 +72,7 @@ def test_queue_batches_survive_a_stop_before_each_effect(outbox, table, monkeypa
 
 def test_sound_files_are_matched_and_bad_ones_fail_alone_across_stops(outbox, table, monkeypatch):
     batches = [[announcement("west", "gone"), "ping", announcement("broken", "west", "gone")], [announcement("gone")]]
-    rows = [delivery("m", number, place, body) for number, bodies in enumerate(batches) for place, body in enumerate(bodies)]
+    rows = [delivery("m", n, place, body) for n, bodies in enumerate(batches) for place, body in enumerate(bodies)]
     deployment, messages = outbox.deployment, table("queue_messages", rows)
 
     def run():
@@ -213,9 +213,11 @@ def test_an_input_that_changes_under_a_join_is_an_error(spark, tmp_path, table):
 
 def test_the_audit_report_lists_every_finding(tmp_path, table):
     uploads = table("uploads", [samples.upload(1, "named"), samples.upload(2, "forgotten")])
-    status = notices.status_table(table("notices", [("n", samples.notice_body("failed", [LANDING + "named"], error="E"), at())]))
+    failure = samples.notice_body("failed", [LANDING + "named"], error="E")
+    status = notices.status_table(table("notices", [("n", failure, at())]))
     messages = table("queue_messages", [delivery("stuck", number, 0, "ping") for number in range(10)])
-    assert not audit.audit_deliveries(uploads, status, messages, table("invocations", []), str(tmp_path / "r")).first().passed
+    totals = audit.audit_deliveries(uploads, status, messages, table("invocations", []), str(tmp_path / "r"))
+    assert not totals.first().passed
     assert stored(tmp_path / "r") == [
         ("exhausted_message", "stuck", "ping"),
         ("notice_error", "n", "E"),
@@ -224,7 +226,7 @@ def test_the_audit_report_lists_every_finding(tmp_path, table):
 
 
 def test_run_metrics_store_a_summary_per_function(spark, deployment, tmp_path, monkeypatch):
-    runs = [(n, "f", at(60 * n), 1024, False, 1, 1, duration, n == 1, False) for n, duration in enumerate([5.0, 7.0, None])]
+    runs = [(n, "f", at(60 * n), 1024, False, 1, 1, ms, n == 1, False) for n, ms in enumerate([5.0, 7.0, None])]
     samples.write(tmp_path / "invocations.parquet", "invocations", runs)
     monkeypatch.setattr(reporting, "new_deployment", lambda *_: deployment)
     reporting.batch_metrics(spark, str(tmp_path))
@@ -233,7 +235,8 @@ def test_run_metrics_store_a_summary_per_function(spark, deployment, tmp_path, m
 
 def test_an_inventory_load_that_comes_again_changes_nothing(spark, tmp_path, table):
     created = table("queue_messages", [delivery("m", 0, 0, announcement("a", "b", sequencer="0A", size=5, eTag="x"))])
-    removed = table("queue_messages", [delivery("n", 1, 0, announcement("a", event="ObjectRemoved:Delete", sequencer="B"))])
+    removal = announcement("a", event="ObjectRemoved:Delete", sequencer="B")
+    removed = table("queue_messages", [delivery("n", 1, 0, removal)])
     inventory = registers.ObjectInventory(spark, str(tmp_path))
     loads = [("first", created), ("second", removed), ("first", created), ("first again", created)]
     assert [inventory.merge(*load) for load in loads] == [True, True, False, True]

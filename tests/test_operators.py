@@ -73,7 +73,8 @@ def test_thousands_of_copies_form_one_mosaic(table):
 def test_a_deep_pile_of_different_tiles_is_one_mosaic_with_few_links(table):
     rng = random.Random(3)
     corners = [(rng.uniform(0, 0.6), rng.uniform(0, 0.6)) for _ in range(50_000)]
-    pile = table("subscriptions", [feature(f"{n:05d}", rectangle(x, y, x + 1, y + 1)) for n, (x, y) in enumerate(corners)])
+    squares = (rectangle(x, y, x + 1, y + 1) for x, y in corners)
+    pile = table("subscriptions", [feature(f"{number:05d}", square) for number, square in enumerate(squares)])
     usable = materialize(features.with_exact_boxes(pile).withColumnRenamed("pk_and_model", "node"))
     links = materialize(mosaics.mosaic_links(usable, pile_depth=16))
     sizes = components.connected_components(links).groupBy("component").count()
@@ -250,7 +251,8 @@ def located_files(table, places):
     """A one-tile file at each of the places of each uploader."""
     files = [(f"{uploader}_{number}", uploader, x) for uploader, xs in places.items() for number, x in enumerate(xs)]
     uploads = table("uploads", [samples.upload(n, name, uploader=sender) for n, (name, sender, _) in enumerate(files)])
-    return table("tiles", [feature("t", rectangle(x, 0, x + 1, 1), LANDING + name, at()) for name, _, x in files]), uploads
+    tiles = [feature("t", rectangle(x, 0, x + 1, 1), LANDING + name, at()) for name, _, x in files]
+    return table("tiles", tiles), uploads
 
 
 def test_strays_are_flagged_in_pairs_among_few_files_and_without_an_uploader(table):

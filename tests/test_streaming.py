@@ -48,7 +48,8 @@ class Services:
         return messages.arrival_log(*self.where).read()
 
     def landed(self):
-        landing.compare_landed(self.where[0], self.tile_folder, self.deployment, self.areas, CATCH_UP).awaitTermination()
+        spark, deployment = self.where
+        landing.compare_landed(spark, self.tile_folder, deployment, self.areas, CATCH_UP).awaitTermination()
         return landing.results_per_file(*self.where)
 
     def versioned(self):
@@ -167,7 +168,8 @@ def test_a_flood_of_deliveries_keeps_its_tenth_time(spark, deployment, tmp_path)
 def test_a_busy_path_has_its_notices_counted_without_pairs(spark, deployment, tmp_path):
     moments = [samples.at(number / 25) for number in range(10_000)]
     failed, succeeded = (samples.notice_body(status, [samples.LANDING + "busy"]) for status in ("failed", "succeeded"))
-    samples.write(tmp_path / "uploads.parquet", "uploads", [samples.upload(n, "busy", t) for n, t in enumerate(moments)])
+    uploads = [samples.upload(number, "busy", time) for number, time in enumerate(moments)]
+    samples.write(tmp_path / "uploads.parquet", "uploads", uploads)
     sent = [(f"n{number}", failed if number != 99 else succeeded, time) for number, time in enumerate(moments)]
     samples.write(tmp_path / "notices.parquet", "notices", sent)
     monitor = monitors.OverdueUploads(spark, deployment)
@@ -218,7 +220,7 @@ def test_the_watcher_names_every_file_once_and_isolates_damaged_ones(spark, outb
 
     matches = [("_deep/_odd name[1]", "west", ["o"]), ("east", "east", ["e"]), ("west", "west", ["w"])]
     first = ["_odd name[1]", "east", "nothing", "west"], [(samples.LANDING + name, *rest) for name, *rest in matches]
-    later = [(batch, [(f"{samples.LANDING}bulk/{n}", "west", [n]) for n in batch]) for batch in (names[:100], names[100:])]
+    later = [(own, [(f"{samples.LANDING}bulk/{n}", "west", [n]) for n in own]) for own in (names[:100], names[100:])]
     assert published(outbox) == [
         ("failed", ["broken", "no bytes", "torn"], "UnreadableFile"),
         *(("succeeded", *batch) for batch in (*later, first)),
