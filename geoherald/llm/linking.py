@@ -19,8 +19,12 @@ from geoherald.operators.skew import look_up
 
 # Takes some rows, and returns a test of which pairs of indexes into them are similar.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Takes the ids of some documents, and returns those that are certainly not similar to any of the others.
+LonerTest = Callable[[DataFrame], DataFrame]
 
 _TILE = ("group", "left", "right")
+# Up to this many slices of stragglers, comparing them with everything is cheaper than looking for loners.
+_FEW_SLICES = 4
 
 
 def _runs(rows: pa.Table, *names: str) -> np.ndarray:
@@ -40,7 +44,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _link_tiles(rows: pa.Table, pair_test: PairTest) -> pa.RecordBatch:
-    """All rows step through their partners together: the later rows of their slice, or those of the tile's other one."""
+    """All rows step through their partners together: the later rows of their slice, or those of the other one."""
     tiles, slices = _runs(rows, *_TILE), _runs(rows, *_TILE, "slice")
     tile_ends, slice_ends = (np.repeat(runs[1:], np.diff(runs)) for runs in (tiles, slices))
     names, nodes = arrays.dictionary(rows["node"].to_numpy())
@@ -69,7 +73,8 @@ def _links(tiled: DataFrame, pair_test: PairTest) -> DataFrame:
 def _within_slices(members: DataFrame) -> DataFrame:
     """A group of several slices is cut twice, in unrelated ways, so that the links within slices tie it together."""
     slices = "bigint(ceil(group_load))"
-    cuts = f"transform(sequence(0, int(group_load > 1)), cut -> cut * {slices} + pmod(xxhash64(cut, group, doc_id), {slices}))"
+    numbered = f"cut * {slices} + pmod(xxhash64(cut, group, doc_id), {slices})"
+    cuts = f"transform(sequence(0, int(group_load > 1)), cut -> {numbered})"
     sliced = members.selectExpr("*", "doc_id AS node", f"explode({cuts}) AS slice")
     return sliced.withColumns({"left": F.col("slice"), "right": F.col("slice")})
 
@@ -77,7 +82,9 @@ def _within_slices(members: DataFrame) -> DataFrame:
 def _across_slices(members: DataFrame, plans: DataFrame) -> DataFrame:
     """Pair the slices of a group's stragglers with each other and with those of its main component."""
     sliced = look_up(members, plans, "group").selectExpr(
-        "*", "if(node = main, stray_slices + pmod(xxhash64(doc_id), main_slices), pmod(xxhash64(doc_id), stray_slices)) AS slice"
+        "*",
+        "xxhash64(doc_id) AS lot",
+        "if(node = main, stray_slices + pmod(lot, main_slices), pmod(lot, stray_slices)) AS slice",
     )
     partners = "explode(sequence(0, stray_slices - 1 + if(node = main, 0, main_slices))) AS partner"
     return sliced.selectExpr(*members.columns, "slice", partners).withColumns(
@@ -85,14 +92,27 @@ def _across_slices(members: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def connect_similar(members: DataFrame, pair_test: PairTest) -> DataFrame:
+def _plan_tiles(crowded: DataFrame) -> DataFrame:
+    """The groups with several components: their ``main`` one, and how many slices it and the others fill."""
+    parts = crowded.groupBy("group", "node").agg(F.sum("load").alias("load"))
+    plans = parts.groupBy("group").agg(
+        F.count("*").alias("parts"),
+        F.expr("max_by(node, load) AS main"),
+        F.expr("ceil(max(load)) AS main_slices"),
+        F.expr("greatest(1, ceil(sum(load) - max(load))) AS stray_slices"),
+    )
+    return store(plans.where("parts > 1"))
+
+
+def connect_similar(members: DataFrame, pair_test: PairTest, find_loners: LonerTest | None = None) -> DataFrame:
     """``doc_id`` and ``component`` for the documents that are similar to another in some group.
 
     ``members`` is a stored table of ``group``, ``doc_id``, what the test needs, ``load`` (the share of a
     slice that the row fills) and ``group_load`` (the sum over its group).
 
     Links within slices connect nearly all of a large group of near copies, in linear time. Only the
-    members left outside its largest component are then compared with all the others.
+    members left outside its largest component are then compared with all the others. Where those
+    are many, ``find_loners`` first rules out the ones that need no comparison.
     """
     links = _links(_within_slices(members), pair_test)
     components = store(connected_components(links).toDF("doc_id", "component"))
@@ -101,14 +121,10 @@ def connect_similar(members: DataFrame, pair_test: PairTest) -> DataFrame:
         return components
 
     crowded = look_up(crowded, components, "doc_id", "left").withColumn("node", F.coalesce("component", "doc_id"))
-    parts = crowded.groupBy("group", "node").agg(F.sum("load").alias("load"))
-    plans = parts.groupBy("group").agg(
-        F.count("*").alias("parts"),
-        F.expr("max_by(node, load) AS main"),
-        F.expr("ceil(max(load)) AS main_slices"),
-        F.expr("greatest(1, ceil(sum(load) - max(load))) AS stray_slices"),
-    )
-    plans = store(plans.where("parts > 1"))
+    plans = _plan_tiles(crowded)
+    if find_loners and not plans.where(F.col("stray_slices") > _FEW_SLICES).isEmpty():
+        crowded = store(crowded.join(find_loners(store(crowded.select("doc_id").distinct())), "doc_id", "left_anti"))
+        plans = _plan_tiles(crowded)
     if plans.isEmpty():
         return components
     links = links.union(_links(_across_slices(crowded, plans), pair_test))

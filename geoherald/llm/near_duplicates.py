@@ -11,6 +11,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -145,17 +146,37 @@ def _exact_test(similarity: Similarity) -> PairTest:
     return prepare
 
 
-def _candidate_clusters(representatives: DataFrame, similarity: Similarity, slice_rows: int) -> DataFrame:
-    """Connect documents that share a bucket and whose sketches agree. True components lie within these clusters."""
+def _loners(texts: DataFrame, similarity: Similarity, ids: DataFrame) -> DataFrame:
+    """Those of some documents that have too many shingles of their own to be similar to any of the others.
+
+    Pages that fill in one template crowd its buckets without being near duplicates. This finds them in linear time.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
+            owners = arrays.owners(offsets)
+            document = {"doc_id": batch["doc_id"].take(owners), "size": np.diff(offsets)[owners]}
+            yield pa.record_batch(document | {"shingle": shingles.view(np.int64)})
+
+    listed = join_by_id(texts, ids, "left_semi").mapInArrow(list_shingles, "doc_id long, size long, shingle long")
+    holder = (F.min(name).alias(name) for name in ("doc_id", "size"))
+    holders = listed.groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
+    own = holders.where("holders = 1").groupBy("doc_id", "size").count()
+    return own.where(f"100 * (size - count) < {similarity.percent} * size").select("doc_id")
+
+
+def _bucket_members(representatives: DataFrame, slice_rows: int) -> DataFrame:
+    """The sketches of the documents in each bucket that holds several."""
     entries = representatives.selectExpr("doc_id", "explode(buckets) AS group")
     shared = entries.groupBy("group").count().where("count > 1")
     shared = store(shared.select("group", (F.col("count") / slice_rows).alias("group_load")))
     members = look_up(entries, shared, "group").join(representatives.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    return connect_similar(store(members.withColumn("load", F.lit(1 / slice_rows))), _sketch_test(similarity))
+    return store(members.withColumn("load", F.lit(1 / slice_rows)))
 
 
-def _confirm(texts: DataFrame, candidates: DataFrame, similarity: Similarity, slice_rows: int) -> DataFrame:
-    """Split the candidate clusters into the components that their full sets give."""
+def _cluster_members(texts: DataFrame, candidates: DataFrame, similarity: Similarity, slice_rows: int) -> DataFrame:
+    """The sketches and full sets of the documents in each cluster of candidates."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
@@ -163,17 +184,16 @@ def _confirm(texts: DataFrame, candidates: DataFrame, similarity: Similarity, sl
             yield batch.drop_columns("text").append_column("shingles", sets)
 
     load = F.least(F.lit(0.5), F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLICE, F.lit(1 / slice_rows)))
-    members = store(candidates.select("doc_id", F.expr("component AS group"), "n_shingles", "sketch", load.alias("load")))
+    members = store(candidates.selectExpr("doc_id", "component AS group", "n_shingles", "sketch"))
+    members = members.withColumn("load", load)
     loads = store(members.groupBy("group").agg(F.sum("load").alias("group_load")))
     members = store(look_up(members, loads, "group"))
     with_text = join_by_id(texts, members).dropDuplicates(["doc_id"]).select(*members.columns, "text")
-    return connect_similar(
-        store(with_text.mapInArrow(shingle, f"{members.schema.toDDL()}, shingles binary")), _exact_test(similarity)
-    )
+    return store(with_text.mapInArrow(shingle, f"{members.schema.toDDL()}, shingles binary"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), slice_rows: int = 512) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` that links lead to) and ``kept`` (it is its own).
+    """``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` (it is its own).
 
     Words lie between ASCII white space, with A-Z in lower case, and texts of any length count whole.
     A pair exactly at the threshold is linked. Buckets and groups have no size limit: tasks take them
@@ -187,8 +207,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     firsts = store(signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     representatives = store(join_by_id(signatures, firsts.select("doc_id"), "left_semi").dropDuplicates(["doc_id"]))
 
-    candidates = join_by_id(representatives, _candidate_clusters(representatives, similarity, slice_rows))
-    components = _confirm(texts, candidates, similarity, slice_rows)
+    # The sketches connect too much rather than too little, so every true component lies within one cluster.
+    loners = partial(_loners, texts, similarity)
+    clusters = connect_similar(_bucket_members(representatives, slice_rows), _sketch_test(similarity), loners)
+    candidates = _cluster_members(texts, join_by_id(representatives, clusters), similarity, slice_rows)
+    components = connect_similar(candidates, _exact_test(similarity), loners)
+
     least = store(components.groupBy("component").agg(F.min("doc_id").alias("least")))
     classes = firsts.join(look_up(components, least, "component"), "doc_id", "left")
     classes = store(classes.selectExpr("digest", "coalesce(least, doc_id) AS least"))

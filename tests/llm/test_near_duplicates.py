@@ -1,7 +1,6 @@
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -49,6 +48,8 @@ def test_no_link_is_lost_when_crowded_groups_are_cut_into_slices(documents, as_o
     rng = random.Random(9)
     texts = [edited(rng, run_of("common", 0, 150), rng.choice([1, 1, 2, 3, 4])) for _ in range(120)]
     texts += [f"{run_of('form', 0, 70)} {run_of(f'field{i // 2}_', i % 2, 20)}" for i in range(60)]
+    # A filled-in template with 20 words of its own is just similar enough to the blank one; with 21 it is a loner.
+    texts += [f"{run_of('blank', 0, 84)} {run_of(f'own{i}_', 0, n)}" for i, n in enumerate([0] + [20, 21, 22] * 50)]
     texts += [run_of("copy", 0, 30)] * 90
     docs = [Doc(doc_id, text) for doc_id, text in zip(rng.sample(range(1000), len(texts)), texts)]
     assert_same_rows(near_duplicate_groups(documents(docs), slice_rows=8), plain_groups(docs, 5))
@@ -66,7 +67,8 @@ def test_a_large_group_of_similar_members_takes_few_tests(spark):
 
         return are_similar
 
-    members = store(spark.range(20_000).selectExpr("7L AS group", "id AS doc_id", "0.01D AS load", "200D AS group_load"))
+    columns = "7L AS group", "id AS doc_id", "0.01D AS load", "200D AS group_load"
+    members = store(spark.range(20_000).selectExpr(*columns))
     found = linking.connect_similar(members, all_but_the_first).groupBy("component").count()
     assert [row["count"] for row in found.collect()] == [19_999] and tested.value < 4 * 20_000
 
