@@ -159,7 +159,7 @@ def _decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _with_column(rows: DataFrame, source: str, name: str, data_type: str, append: Callable) -> DataFrame:
-    """Have ``append`` extend batches by a column. Only ``source`` keeps its name meanwhile, as Arrow tasks refuse some."""
+    """Have ``append`` extend batches by a column. The others travel under numbers, as tasks refuse some names."""
     rows = rows.drop(name)
     plain = rows.toDF(*(column if column == source else f"_{place}" for place, column in enumerate(rows.columns)))
     return plain.mapInArrow(append, f"{plain.schema.toDDL()}, {name} {data_type}").toDF(*rows.columns, name)

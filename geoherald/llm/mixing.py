@@ -97,7 +97,7 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def leaf_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each ``leaf``, as the list of its keys, with its ``leaf_docs``, ``leaf_tokens`` and ``budget`` in whole tokens."""
+    """Each ``leaf``, as the list of its keys, with its ``leaf_docs``, ``leaf_tokens`` and ``budget`` in tokens."""
     return _budgets(_sizes(docs, recipe), recipe)
 
 

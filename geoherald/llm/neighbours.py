@@ -117,7 +117,7 @@ def nearest_cells(query: np.ndarray, codebooks: np.ndarray, cell_sizes: list[int
 
 
 class _Shard:
-    """Some entries, sorted by cell. Of equal vectors only the ``k + 1`` least ids can be among anyone's ``k`` nearest."""
+    """Some entries, sorted by cell. Of equal vectors only the ``k + 1`` least ids can be among the ``k`` nearest."""
 
     def __init__(self, entries: pa.Table | pa.RecordBatch, width: int, k: int):
         ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
@@ -223,7 +223,7 @@ def search(
     calibration_queries: int = 256,
     shard_rows: int = 8192,
 ) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` largest inner products that each query finds.
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` largest inner products found per query.
 
     ``queries`` has ``vec_id`` and ``embedding``, under the rules of :func:`build_index`. A query never
     finds the entry with its own id, and gets all others if there are no more than ``k``. Scores are exact

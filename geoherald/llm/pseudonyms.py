@@ -163,7 +163,8 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
     def change(octets: Column) -> Column:
         digits = F.transform(octets, lambda octet: octet - by_length(octet, 0, 10, 100))
-        permuted = cipher.permute(digits, F.transform(octets, lambda octet: by_length(octet, 10, 90, 156)), "ip_address")
+        radices = F.transform(octets, lambda octet: by_length(octet, 10, 90, 156))
+        permuted = cipher.permute(digits, radices, "ip_address")
         new = F.zip_with(octets, permuted, lambda octet, digit: by_length(octet, 0, 10, 100) + digit)
         return F.when(F.array_max(octets) < 256, F.array_join(new.cast("array<string>"), "."))
 

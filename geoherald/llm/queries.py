@@ -26,7 +26,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 MIXTURE = Recipe(
     levels=(
         Level(
-            "CASE WHEN source RLIKE '^src1[0-4]$' THEN 'books' WHEN source RLIKE '^src1[5-9]$' THEN 'news' ELSE 'web' END",
+            "CASE WHEN source RLIKE '^src1[0-4]$' THEN 'books'"
+            " WHEN source RLIKE '^src1[5-9]$' THEN 'news' ELSE 'web' END",
             {"web": 0.5, "books": 0.3, "news": 0.2},
         ),
         Level("lang", {"en": 0.55}, default=0.15),
@@ -84,7 +85,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with pseudonyms for personal data, by the key in the setting ``spark.geoherald.llm.pseudonym.secret``."""
+    """Every text with pseudonyms for personal data, by the key in the session's :data:`KEY_SETTING`."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return pseudonymize(docs, spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)).selectExpr(
         "doc_id",

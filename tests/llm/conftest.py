@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.llm import corpora
 
@@ -26,6 +27,18 @@ def documents(spark, corpus_folder):
     return lambda docs: spark.read.parquet(f"{corpus_folder(list(docs))}/documents.parquet")
 
 
+@pytest.fixture
+def unreliable():
+    """Make each task that reads the documents die once, after it has handed on all its rows."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped for the test")
+
+    return lambda docs: docs.select("doc_id", "text").mapInArrow(die_once, "doc_id long, text string")
+
+
 @pytest.fixture
 def as_on_large_input(settings):
     """Make every join shuffle and salt, and cut Arrow batches after a few rows."""

@@ -47,7 +47,8 @@ def odd_corpus(seed=0):
     rng = random.Random(seed)
     texts = [prose(rng, rng.randint(20, 200)) for _ in range(40)]
     texts += [*ODD_TEXTS, prose(rng, 60_000), texts[0], texts[0].upper(), None, ""]
-    return [Doc(3 * i - 7, text, rng.choice(["en", "en", None]), rng.choice(["src0", None])) for i, text in enumerate(texts)]
+    languages, sources = ["en", "en", None], ["src0", None]
+    return [Doc(3 * i - 7, text, rng.choice(languages), rng.choice(sources)) for i, text in enumerate(texts)]
 
 
 def as_arrow(docs):

@@ -1,7 +1,6 @@
 import random
 from hashlib import sha256
 
-import pytest
 import tiktoken
 
 from geoherald.llm import bpe, queries
@@ -19,7 +18,7 @@ def test_ids_equal_those_of_the_tiktoken_library_and_decode_to_the_text(spark, c
     rng = random.Random(3)
     fragments = [*"aeinst '0.-\n\t\r", "  ", "'ll", "'S", "é", "漢", "🙂", " ", "\x1c", "\x85", "٣", "Ⅷ", "́"]
     texts = ["".join(rng.choices(fragments, k=rng.randint(1, 80))) for _ in range(500)]
-    texts += [unit * length for unit in ("a", "ab", " ", "0", "=", "é") for length in (2, 3, 16, 17, 128, 256, 257, 3001)]
+    texts += [unit * length for unit in (*"a 0=é", "ab") for length in (2, 3, 16, 17, 128, 256, 257, 3001)]
     texts += ["".join(rng.choices("etaoinshr", k=length)) for length in (*range(1, 300, 7), 30_000)]
     texts += [doc.text for doc in sample_docs[:200]]
     docs = odd_corpus() + [Doc(1000 + i, text) for i, text in enumerate(texts)]
@@ -42,7 +41,8 @@ def test_any_ranks_merge_as_in_the_library(documents):
 
 
 def test_ties_go_left_and_rows_and_columns_pass_through(documents):
-    vocabulary, docs = bpe.Vocabulary(BYTES | {b"aa": 256}), documents([(1, "aaa"), (1, "aaa"), (None, None, None, None)])
+    vocabulary = bpe.Vocabulary(BYTES | {b"aa": 256})
+    docs = documents([(1, "aaa"), (1, "aaa"), (None, None, None, None)])
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert sorted(result.columns) == sorted(docs.columns)
     wanted = [(1, [256, 97], b"aaa", "extra")] * 2 + [(None, [], b"", "extra")]

@@ -32,7 +32,8 @@ def plain_budgets(supplies, budget, depth=0):
         offers = {name: (budget - sum(shares.values())) * w / sum(weights.values()) for name, w in weights.items()}
         shares |= {name: supply[name] for name in offers if supply[name] < offers[name]} or offers
         weights = {name: weight for name, weight in weights.items() if name not in shares}
-    parts = (plain_budgets({leaf: supplies[leaf] for leaf in children[name]}, shares[name], depth + 1) for name in shares)
+    below = {name: {leaf: supplies[leaf] for leaf in leaves} for name, leaves in children.items()}
+    parts = (plain_budgets(below[name], share, depth + 1) for name, share in shares.items())
     return {leaf: share for part in parts for leaf, share in part.items()}
 
 

@@ -65,7 +65,8 @@ def test_unusable_and_repeated_rows_short_vectors_and_fewer_candidates_than_aske
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     usable = [(10, [1.0, 2.0, 4.0]), (11, [-1.0]), (12, [0.0, -0.5, 0.0]), (12, [0.0, -0.5, 0.0])]
     table = vectors([*enumerate(unusable), *usable, (None, [1.0, 1.0, 1.0])])
-    wanted = [(10, 1, 11, -1.0), (10, 2, 12, -1.0), (11, 1, 12, 0.0), (11, 2, 10, -1.0), (12, 1, 11, 0.0), (12, 2, 10, -1.0)]
+    wanted = [(10, 1, 11, -1.0), (10, 2, 12, -1.0), (11, 1, 12, 0.0), (11, 2, 10, -1.0)]
+    wanted += [(12, 1, 11, 0.0), (12, 2, 10, -1.0)]
     assert_same_rows(neighbours.search(neighbours.build_index(table), table, 5), wanted)
 
 
