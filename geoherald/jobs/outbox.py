@@ -21,7 +21,7 @@ from geoherald.operators.notices import render_notice, split_outcomes
 from geoherald.operators.skew import look_up
 from geoherald.sources import folders, parquet_files
 from geoherald.sources.logs import AppendLog
-from geoherald.sources.tables import Schema
+from geoherald.sources.tables import Schema, ddl
 
 RESULT: Schema = {"aois": "string", "tiles": "array<string>"}
 STATUS: Schema = {
@@ -100,10 +100,11 @@ class Outbox:
     def announced_results(self) -> DataFrame:
         """The rows at the output paths that the succeeded notices give, each with its notice's ``batch_key``."""
         announced = self.status.read().where("status = 'succeeded'")
+        if announced.isEmpty():
+            return folders.empty_table(self.spark, ddl(RESULT | {"batch_key": "string"}))
         announced = announced.selectExpr("batch_key", "substring_index(output_path, '/', -1) AS folder")
-        file = F.lit("/") if announced.isEmpty() else paths.from_file_uri("_metadata.file_path")
-        results = self.read_results().withColumn("folder", F.element_at(F.split(file, "/"), -2))
-        return look_up(results, announced, "folder").drop("folder")
+        folder = F.element_at(F.split(paths.from_file_uri("_metadata.file_path"), "/"), -2)
+        return look_up(self.read_results().withColumn("folder", folder), announced, "folder").drop("folder")
 
     def unsent(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes that the status table has no notice of. A batch that failed may still succeed later."""

@@ -33,7 +33,7 @@ def _first_sightings(messages: DataFrame, prefix: str, *identity: str) -> DataFr
         "if(kind = 'malformed', body, NULL) AS body",
         "false AS is_arrival",
     )
-    arrivals = events.arrivals(messages, prefix).selectExpr("receipt_handle", *identity).dropDuplicates(list(identity))
+    arrivals = events.arrivals(messages, prefix).select(*identity).dropDuplicates()
     return deliveries.unionByName(arrivals.withColumn("is_arrival", F.lit(True)), allowMissingColumns=True)
 
 
@@ -56,8 +56,9 @@ def compare_announced(
 
     def match(arrivals: DataFrame, deliveries: DataFrame, batches: int) -> None:
         fetched = store.fetch(arrivals)
-        namings = look_up(arrivals, deliveries.select("receipt_handle", "batch_key"), "receipt_handle")
-        namings = materialize(look_up(namings, fetched.files, "source_file"))
+        # A message that is delivered twice in one micro-batch must fall into the same batch when that is replayed.
+        places = deliveries.groupBy("message_id").agg(F.min("batch_key").alias("batch_key"))
+        namings = materialize(look_up(look_up(arrivals, places, "message_id"), fetched.files, "source_file"))
         sound = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
         pairs = matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file")
         lists = matching.tile_lists(pairs, "source_file")
@@ -69,10 +70,10 @@ def compare_announced(
         found = rows.selectExpr(*counts, "count(reason) AS malformed").first()
         if found.malformed:
             outbox.malformed_messages.append(key, rows.where("reason IS NOT NULL"))
-        deliveries = rows.where("NOT is_arrival").select("receipt_handle", "event_source_arn", "received_at")
+        deliveries = rows.where("NOT is_arrival").drop("body")
         deliveries = with_batch_keys(deliveries, found.deliveries, ["received_at", "receipt_handle"], key, pace)
         if found.arrivals:
-            arrivals = rows.where("is_arrival").selectExpr("receipt_handle", "message_id", "object_path AS source_file")
+            arrivals = rows.where("is_arrival").selectExpr("message_id", "object_path AS source_file")
             with outbox.logging_errors(key):
                 match(arrivals, deliveries, math.ceil(found.deliveries / pace.max_messages))
         outbox.acknowledge(deliveries)
