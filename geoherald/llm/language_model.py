@@ -24,6 +24,7 @@ from geoherald.session import shuffle_partitions
 
 _END = np.uint64(0)
 _GRAMS_PER_SHARD = 1_000_000
+_LARGE_COUNT = 255
 _OCTAVES = 64
 _MOST_ORDERS = 6
 _EM_ROUNDS = 200
@@ -31,6 +32,7 @@ _EM_TOLERANCE = 1e-7
 
 _BLOCK = "doc_ids array<long>, training array<boolean>, offsets array<long>, vocabulary binary, tokens binary"
 _BLOCK_TOTALS = "all_tokens long, train_tokens long, train_docs long"
+_COUNTS = "counts binary, large_counts binary"
 
 
 def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -46,6 +48,21 @@ def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts are small, so each takes one byte, and the few that don't fit follow in full."""
+    is_large = counts >= _LARGE_COUNT
+    return {
+        "counts": arrays.pack(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large_counts": arrays.pack(counts[is_large], arrays.offsets_of(arrays.row_sums(is_large, offsets))),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = arrays.unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = arrays.unpack(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 class _Block:
     """The documents in one row of the table of blocks."""
 
@@ -57,7 +74,7 @@ class _Block:
         self.tokens = arrays.unpack(row["vocabulary"], np.uint64)[0][arrays.unpack(row["tokens"], np.int32)[0]]
 
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct n-grams, the places where they end, and the offsets of each one's places."""
+        """The sorted hashes of the distinct n-grams, the places where they end, and each one's offset in those."""
         hashes, _ = arrays.window_hashes(self.tokens, self.offsets, order)
         places = arrays.hash_order(hashes)
         hashes = hashes[places]
@@ -68,7 +85,7 @@ class _Block:
         """For each token, the training count of the n-gram that ends with it, maybe less that in its own document."""
         answers = answers.filter(answers["order"].to_numpy() == order).sort_by("shard")
         _, places, runs = self.grams(order)
-        totals = np.repeat(arrays.unpack(answers["counts"], np.int64)[0], np.diff(runs))
+        totals = np.repeat(_unpack_counts(answers), np.diff(runs))
         if without_own:
             documents = self.documents[places]
             repeats = np.diff(arrays.equal_runs(arrays.owners(runs), documents))
@@ -85,26 +102,26 @@ def _exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             block = _Block(row)
             grams, places, runs = block.grams(order)
-            counts = arrays.row_sums(block.training[block.documents][places], runs, np.int32)
+            counts = arrays.row_sums(block.training[block.documents][places], runs)
             shard = ((grams >> 32) * np.uint64(shards) >> 32).view(np.int64)
             cuts = arrays.equal_runs(shard)
             address = {"block": pa.repeat(row["block"][0], len(cuts) - 1), "shard": shard[cuts[:-1]]}
-            yield pa.record_batch(address | {"grams": arrays.pack(grams, cuts), "counts": arrays.pack(counts, cuts)})
+            yield pa.record_batch(address | {"grams": arrays.pack(grams, cuts)} | _pack_counts(counts, cuts))
 
     def answer(requests: pa.Table) -> pa.Table:
         grams, cuts = arrays.unpack(requests["grams"], np.uint64)
         places = arrays.hash_order(grams * arrays.GOLDEN)
         runs = arrays.equal_runs(grams[places])
-        totals = arrays.row_sums(arrays.unpack(requests["counts"], np.int32)[0][places], runs)
+        totals = arrays.row_sums(_unpack_counts(requests)[places], runs)
         counts = np.empty(len(grams), np.int64)
         counts[places] = np.repeat(totals, np.diff(runs))
         distinct = np.zeros(len(requests), np.int64)
         distinct[0] = np.count_nonzero(totals)
         address = {"block": requests["block"], "shard": requests["shard"]}
-        return pa.table(address | {"counts": arrays.pack(counts, cuts), "distinct_grams": distinct})
+        return pa.table(address | _pack_counts(counts, cuts) | {"distinct_grams": distinct})
 
-    requests = blocks.mapInArrow(ask, "block long, shard long, grams binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary, distinct_grams long")
+    requests = blocks.mapInArrow(ask, f"block long, shard long, grams binary, {_COUNTS}")
+    answers = requests.groupBy("shard").applyInArrow(answer, f"block long, shard long, {_COUNTS}, distinct_grams long")
     return answers.withColumn("order", F.lit(order))
 
 
@@ -198,7 +215,7 @@ def maximize_likelihood(estimates: np.ndarray, tokens: np.ndarray, weights: np.n
 
 
 def learn_weights(corpus: CountedCorpus) -> np.ndarray:
-    """Mixture weights, uniform first. Row ``64 * n + b`` is for a longest seen order ``n`` and a ``b``-bit context count.
+    """Mixture weights, uniform first. Row ``64 * n + b`` is for order ``n`` with a ``b``-bit count of its context.
 
     All training tokens take part. Those whose held-out estimates agree within a factor of two are
     pooled at their mean, so that one pass leaves a table of bounded size for the rounds of EM.
@@ -226,7 +243,7 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     cells = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("tokens", *names)))
     by_bucket = cells.withColumn("bucket", F.expr(f"cell DIV {_OCTAVES**totals.order}")).groupBy("bucket")
     weights = _even_weights(totals.order)
-    for bucket, fitted in by_bucket.applyInArrow(fit, "bucket long, weights array<double>").collect():
+    for bucket, fitted in store(by_bucket.applyInArrow(fit, "bucket long, weights array<double>")).collect():
         weights[bucket] = fitted
     return weights
 
