@@ -110,11 +110,12 @@ class TileTable:
 
         tiles = named(self.tiles.select("source_file", *FEATURES))
         tiles = materialize(tiles.withColumn("is_bad", geometry.describe("geometry").state == "unreadable"))
-        uploaded = named(self.uploads.selectExpr("object_path AS source_file")).distinct()
-        missing = wanted.join(uploaded, "source_file", "left_anti")
-        findings = tiles.selectExpr("source_file", "1 AS tile_rows", "int(is_bad) AS unreadable_rows").unionByName(
-            missing.selectExpr("*", "'not_found' AS refusal", "'' AS detail"), allowMissingColumns=True
+        uploaded = named(self.uploads.selectExpr("object_path AS source_file", "true AS is_uploaded")).distinct()
+        files = wanted.join(uploaded, "source_file", "left").selectExpr(
+            "source_file", "if(is_uploaded, NULL, 'not_found') AS refusal", "'' AS detail"
         )
+        rows = tiles.selectExpr("source_file", "1 AS tile_rows", "int(is_bad) AS unreadable_rows")
+        findings = rows.unionByName(files, allowMissingColumns=True)
         return Fetched(_judge(findings), tiles.drop("is_bad"))
 
 
