@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoherald.operators.skew import spark_broadcasts
 from geoherald.session import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,8 +28,11 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows with a stored, narrow table on ``doc_id``, by hashing, so that no text is sorted or spilled."""
-    return docs.join(notes if spark_broadcasts(notes) else notes.hint("shuffle_hash"), "doc_id", how)
+    """Join wide rows with a narrow table on ``doc_id``, by hashing, so that no text is sorted or spilled.
+
+    That table grows with the corpus, and ids compress so well that its files hide its size. It is never broadcast.
+    """
+    return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
 
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A document fails a rule if its signal lies far outside the quartiles of its lang
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
-from geoherald.llm.frames import keep_documents, store
+from geoherald.llm.frames import store, unwrap
 from geoherald.operators.skew import look_up
 
 COUNTS = (
@@ -97,21 +97,24 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the :data:`COUNTS` of each text. Words lie between ASCII white space.
+def _counted(text: str) -> Column:
+    def count(texts: pa.Array) -> pa.Array:
+        slices = arrays.text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.record_batch(_count(batch["text"])).to_struct_array() for batch in slices])
+
+    # The flag keeps Catalyst from copying the call into filters, which would run it twice.
+    return F.arrow_udf(count, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()(text)
 
-    ``word_chars`` counts code points. A duplicate line has a word and equals an earlier line.
-    ``n_repeat_words`` lie in a five-word window that the text has more than once. Capitals and
-    non-letters are counted within ASCII.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
-            keys = {name: batch[name] for name in ("doc_id", "lang", "source")}
-            yield pa.record_batch(keys | _count(batch["text"]))
+def text_counts(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """``lang``, ``source``, the ``carried`` columns and the :data:`COUNTS` of each text.
 
-    schema = ", ".join(["doc_id long, lang string, source string", *(f"{name} long" for name in COUNTS)])
-    return docs.selectExpr("bigint(doc_id)", "string(lang)", "string(source)", "text").mapInArrow(count, schema)
+    Words lie between ASCII white space, and ``word_chars`` counts their code points. A duplicate
+    line has a word and equals an earlier line. ``n_repeat_words`` lie in a five-word window that the
+    text has more than once. Capitals and non-letters are counted within ASCII.
+    """
+    counted = docs.select("lang", "source", *carried, _counted("text").alias("counts"))
+    return counted.select("*", "counts.*").drop("counts")
 
 
 def _signals(rules: Sequence[Rule]) -> dict[str, str]:
@@ -170,6 +173,19 @@ def _breaks(rule: Rule, tolerance: float) -> Column:
     return (value > norm.high + margin) | (F.lit(rule.two_sided) & (value < norm.low - margin))
 
 
+def _verdicts(counts: DataFrame, groups: DataFrame, rules: Sequence[Rule], tolerance: float) -> DataFrame:
+    """Join ``counts`` with the norms learned from them. ``groups`` has their ``lang`` and ``source``, and is cheap to read."""
+    group = F.struct("lang", "source").alias("group")
+    norms = store(learn_norms(store(sketch_signals(counts, rules)), rules).select(group, "norms"))
+    broken = F.array_compact(F.array(*(F.when(_breaks(rule, tolerance), rule.name) for rule in rules)))
+    return (
+        look_up(counts.select("*", group), norms, "group", "left", skewed_like=groups.select(group))
+        .withColumn("broken_rules", F.when(F.col("n_words") > 0, broken).otherwise(F.array()).cast("array<string>"))
+        .withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
+        .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
+    )
+
+
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, tolerance: float = 4.0) -> DataFrame:
     """``doc_id``, the :func:`text_counts`, ``base_failed``, ``kept`` and the names of the ``broken_rules``.
 
@@ -180,18 +196,13 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, tolerance: flo
     A null or empty text has no words and fails. A null ``lang`` or ``source`` is a group like any
     other. Each input row, repeated or without ``doc_id``, gives one row. Other columns are ignored.
     """
-    counts = store(text_counts(docs))
-    group = F.struct("lang", "source").alias("group")
-    norms = store(learn_norms(sketch_signals(counts, rules), rules).select(group, "norms"))
-    broken = F.array_compact(F.array(*(F.when(_breaks(rule, tolerance), rule.name) for rule in rules)))
-    return (
-        look_up(counts.select("doc_id", *COUNTS, group), norms, "group", "left")
-        .withColumn("broken_rules", F.when(F.col("n_words") > 0, broken).otherwise(F.array()).cast("array<string>"))
-        .withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
-        .selectExpr("doc_id", *COUNTS, "base_failed", "NOT base_failed AND size(broken_rules) = 0 AS kept", "broken_rules")
-    )
+    counts = store(text_counts(docs, "doc_id"))
+    return _verdicts(counts, counts, rules, tolerance).select("doc_id", *COUNTS, "base_failed", "kept", "broken_rules")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, tolerance: float = 4.0) -> DataFrame:
-    """The rows of ``docs`` that have a ``doc_id`` and that :func:`judge_quality` keeps, with all their columns."""
-    return keep_documents(docs, judge_quality(docs, rules, tolerance).where("kept"))
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    The texts are counted once to learn the norms and again to filter, so none is stored or shuffled.
+    """
+    return unwrap(_verdicts(text_counts(docs, F.struct("*").alias("row")), docs, rules, tolerance).where("kept"))

@@ -22,7 +22,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents):
     }
     planted[exact_copy] = planted[first_use]
     rows = [*odd_corpus(), *planted.items(), (original, one_line), (None, prose(rng, 50))]
-    docs = documents([*rows, Doc(2000, prose(rng, 80), "en", "src10")]).selectExpr("*", "bigint(length(text)) AS n_chars")
+    rows.append(Doc(2000, prose(rng, 80), "en", "src10"))
+    docs = documents(rows).selectExpr("*", "bigint(length(text)) AS n_chars")
 
     schema, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
@@ -31,10 +32,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents):
         kept.append(docs.collect())
     clean, shortened, distinct, mixed, _ = ({row.doc_id: row for row in rows} for rows in kept)
 
-    assert planted.keys() - clean.keys() == {junk} and None not in clean and all(row.text for row in kept[0])
+    assert planted.keys() - clean.keys() == {junk} and all(row.text for row in kept[0])
     assert planted.keys() - shortened.keys() == {junk, exact_copy} and shortened[first_use] == clean[first_use]
     assert len(shortened[second_use].text) == shortened[second_use].n_chars < 0.6 * clean[second_use].n_chars
-    assert shortened.keys() - distinct.keys() == {near_copy} and len(kept[2]) == len(distinct)
+    assert shortened.keys() - distinct.keys() == {near_copy, None} and len(kept[2]) == len(distinct)
     assert mixed.items() <= distinct.items() and Counter(row.doc_id for row in kept[3])[2000] == 2
     assert sorted(row.doc_id for row in kept[4]) == sorted(row.doc_id for row in kept[3])
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in kept[4])
