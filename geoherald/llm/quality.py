@@ -25,6 +25,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "dup_line_words",
+    "n_stutters",
     "n_capitals",
     "n_non_letters",
 )
@@ -55,7 +56,7 @@ RULES = (
     Rule("capitals", "n_capitals / word_chars", 0.03),
     Rule("non_letters", "n_non_letters / word_chars", 0.03),
     Rule("duplicate_lines", "dup_line_words / n_words", 0.04),
-    Rule("repetition", "n_repeat_words / n_words", 0.04),
+    Rule("stutter", "n_stutters / n_words", 0.02),
 )
 
 
@@ -72,7 +73,8 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     in_word = arrays.in_word(data)
     starts, ends, word_offsets = arrays.spans(in_word, offsets)
 
-    windows, places = arrays.window_hashes(arrays.hash_spans(data, starts, ends), word_offsets, _REPEAT_WINDOW)
+    words = arrays.hash_spans(data, starts, ends)
+    windows, places = arrays.window_hashes(words, word_offsets, _REPEAT_WINDOW)
     whole = np.flatnonzero(places >= _REPEAT_WINDOW - 1)
     last_words = whole[np.concatenate(_repeats(windows[whole], arrays.owners(word_offsets)[whole]))]
     is_repeated = np.zeros(len(starts), bool)
@@ -92,6 +94,7 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_dup_lines": arrays.row_sums(duplicate_words > 0, line_offsets),
         "n_repeat_words": arrays.row_sums(is_repeated, word_offsets),
         "dup_line_words": arrays.row_sums(duplicate_words, line_offsets),
+        "n_stutters": arrays.row_sums((words == np.roll(words, 1)) & (places > 0), word_offsets),
         "n_capitals": arrays.row_sums(is_capital, offsets),
         "n_non_letters": arrays.row_sums(in_word & ~is_letter, offsets),
     }
@@ -111,7 +114,8 @@ def text_counts(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. A duplicate
     line has a word and equals an earlier line. ``n_repeat_words`` lie in a five-word window that the
-    text has more than once. Capitals and non-letters are counted within ASCII.
+    text has more than once, and a stutter is a word equal to the one before. Capitals and
+    non-letters are counted within ASCII.
     """
     counted = docs.select("lang", "source", *carried, _counted("text").alias("counts"))
     return counted.select("*", "counts.*").drop("counts")
@@ -145,18 +149,19 @@ def sketch_quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
 
 
 def learn_norms(sketches: DataFrame, rules: Sequence[Rule] = RULES, prior_docs: float = 50) -> DataFrame:
-    """``lang``, ``source`` and ``norms``, which has the quartiles of each signal. Sketches of several loads may be unioned.
+    """``lang``, ``source`` and ``norms``: the quartiles of each signal. Sketches of several loads may be unioned.
 
     A source's quartiles are blended with its language's, which count as ``prior_docs`` documents, and
     drawn apart as far as both disagree. So a handful of bad documents doesn't become its own norm,
     but a source of some size may be as different as it likes.
     """
-    own, wider = sketch_quartiles(sketches, "lang", "source").alias("own"), sketch_quartiles(sketches, "lang").alias("wider")
+    own = sketch_quartiles(sketches, "lang", "source").alias("own")
+    wider = sketch_quartiles(sketches, "lang").alias("wider")
     trust = F.col("own.docs") / (F.col("own.docs") + prior_docs)
-    disagreement = trust * (1 - trust) * F.abs(F.col("own.median") - F.col("wider.median"))
+    apart = trust * (1 - trust) * F.abs(F.col("own.median") - F.col("wider.median"))
     blended = F.struct(
         *(
-            (trust * F.col(f"own.{name}") + (1 - trust) * F.col(f"wider.{name}") + (2 * rank - 1) * disagreement).alias(name)
+            (trust * F.col(f"own.{name}") + (1 - trust) * F.col(f"wider.{name}") + (2 * rank - 1) * apart).alias(name)
             for name, rank in _QUARTILES.items()
         )
     )
@@ -174,7 +179,7 @@ def _breaks(rule: Rule, tolerance: float) -> Column:
 
 
 def _verdicts(counts: DataFrame, groups: DataFrame, rules: Sequence[Rule], tolerance: float) -> DataFrame:
-    """Join ``counts`` with the norms learned from them. ``groups`` has their ``lang`` and ``source``, and is cheap to read."""
+    """Join ``counts`` with the norms learned from them. ``groups`` has their language and source, and reads faster."""
     group = F.struct("lang", "source").alias("group")
     norms = store(learn_norms(store(sketch_signals(counts, rules)), rules).select(group, "norms"))
     broken = F.array_compact(F.array(*(F.when(_breaks(rule, tolerance), rule.name) for rule in rules)))

@@ -47,12 +47,13 @@ def test_thresholds_follow_language_and_source(documents):
         (with_symbols(prose(rng, 100)), "en", "a source of one"),
         (long_words(), "en", "essays"),
         (prose(rng, 100).upper(), "en", "tables"),
+        (" ".join(f"{word} {word}" for word in words(prose(rng, 50))), "en", "essays"),
     ]
     docs = documents((i, *doc) for i, doc in enumerate(unusual + usual))
     broken = dict(quality.judge_quality(docs).where("NOT kept").select("doc_id", "broken_rules").collect())
-    assert sorted(broken) == [0, 1, 2, 3] and "symbols" in broken[0] and "symbols" in broken[1]
-    assert (broken[2], broken[3]) == (["word_length"], ["capitals"])
-    assert_same_rows(quality.drop_low_quality(docs), docs.where("doc_id >= 4").collect())
+    assert sorted(broken) == [0, 1, 2, 3, 4] and "symbols" in broken[0] and "symbols" in broken[1]
+    assert (broken[2], broken[3], broken[4]) == (["word_length"], ["capitals"], ["stutter"])
+    assert_same_rows(quality.drop_low_quality(docs), docs.where("doc_id >= 5").collect())
 
 
 def test_sketches_of_two_loads_merge_into_the_quartiles_of_both(documents):
