@@ -5,6 +5,8 @@ standard deviations, or in place, by bits of surprise. An uploader's habits are
 everyone's, the more so the fewer files are known of them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,11 @@ def screen_new_files(new_tiles: DataFrame, tiles: DataFrame, uploads: DataFrame,
     """As :func:`flag_unusual_files`, for ``new_tiles`` that name their ``uploader``.
 
     Habits are learned from the earlier ``tiles`` alone, so new files can't vouch for each other.
+    Any earlier work of the uploader nearby is enough to keep a file's place from being flagged.
     """
     known = _uploaded_profiles(tiles, uploads)
     new = materialize(_profiles(new_tiles, new_tiles.groupBy("source_file").agg(F.max("uploader").alias("uploader"))))
-    return _flag(_trait_scores(new, known).unionByName(_place_scores(new, known, own=0)), threshold)
+    return _flag(_trait_scores(new, known).unionByName(_place_scores(new, known, own=0, ample=8)), threshold)
 
 
 def _flag(departures: DataFrame, threshold: float) -> DataFrame:
@@ -88,10 +91,11 @@ def _trait_scores(files: DataFrame, known: DataFrame) -> DataFrame:
     return scored.selectExpr(*_FILE, "trait", f"{blended} AS departure")
 
 
-def _place_scores(files: DataFrame, known: DataFrame, own: int) -> DataFrame:
+def _place_scores(files: DataFrame, known: DataFrame, own: int, ample: float = math.inf) -> DataFrame:
     """By how many bits the share of the uploader's other files that lie nearby is smaller than is typical of them.
 
-    ``own`` is 1 if each of the ``files`` is among the ``known`` ones, and so mustn't count as its own neighbour.
+    ``own`` is 1 if each of the ``files`` is among the ``known`` ones, and so mustn't count as its own
+    neighbour. With ``ample`` neighbours a place is usual, however many others have.
     """
     counts = known.where("place.x IS NOT NULL").groupBy("sender", "place").agg(F.expr("count(*) AS here"))
     nearby = materialize(
@@ -101,7 +105,7 @@ def _place_scores(files: DataFrame, known: DataFrame, own: int) -> DataFrame:
         .agg(F.expr("sum(here) AS near"), F.expr("sum(if(dx = 0 AND dy = 0, here, 0)) AS here"))
     )
     everyone = materialize(nearby.groupBy("place").agg(F.sum("near").alias("anyone_near")))
-    typical = F.expr("sum(here * log2(near)) / sum(here) AS typical")
+    typical = F.expr(f"sum(here * log2(least(near, double('{ample}')))) / sum(here) AS typical")
     habits = materialize(nearby.groupBy("sender").agg(typical))
     total = nearby.agg(F.sum("here")).first()[0] or 0
 
