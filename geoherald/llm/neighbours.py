@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
 from geoherald.llm.frames import store, uniform
+from geoherald.operators.skew import look_up
 from geoherald.session import shuffle_partitions
 
+_ENTRIES_PER_CELL, _MOST_CENTROIDS = 16, 512
 _KMEANS_ROUNDS = 15
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
@@ -72,16 +74,20 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def build_index(vectors: DataFrame, centroids: int = 64, sample_rows: int = 20_000) -> MultiIndex:
+def build_index(vectors: DataFrame, centroids: int | None = None, sample_rows: int = 20_000) -> MultiIndex:
     """Index every usable row of ``vec_id`` and ``embedding``, in ``centroids`` squared cells.
 
-    The codebooks are fitted on at most ``sample_rows`` rows. Rows without ``vec_id`` take no part, nor
-    do vectors that are null, zero, or hold a null or non-finite component. Short vectors are padded
-    with zeros. Repeated rows count once, and other columns are ignored.
+    The codebooks are fitted on at most ``sample_rows`` rows. By default they have enough centroids
+    for cells of about 16 entries, but no more than 512, which bounds what is broadcast.
+
+    Rows without ``vec_id`` take no part, nor do vectors that are null, zero, or hold a null or
+    non-finite component. Short vectors are padded with zeros. Repeated rows count once, and other
+    columns are ignored.
     """
     usable = _usable(vectors)
     total, longest = usable.agg(F.count_distinct("vec_id"), F.max(F.size("embedding"))).first()
     width = 2 * math.ceil((longest or 1) / 2)
+    centroids = centroids or min(math.isqrt(total // _ENTRIES_PER_CELL) + 8, _MOST_CENTROIDS)
     sample = _matrix(_sample(usable, total, sample_rows)["embedding"], width) if total else np.zeros((1, width))
     codebooks = np.array([_kmeans(half, centroids) for half in np.hsplit(sample, 2)])
 
@@ -97,12 +103,16 @@ def build_index(vectors: DataFrame, centroids: int = 64, sample_rows: int = 20_0
     return MultiIndex(codebooks, cell_sizes, entries)
 
 
+def _distances(query: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
+    return -np.einsum("hcd,hd->hc", codebooks, query.reshape(2, -1))
+
+
 def nearest_cells(query: np.ndarray, codebooks: np.ndarray, cell_sizes: list[int], entries: int) -> list[int]:
     """The cells in order of summed distance, until they hold ``entries`` entries.
 
     Both halves' centroids are sorted, and a heap holds the next pair for each first centroid reached so far.
     """
-    distances = -np.einsum("hcd,hd->hc", codebooks, query.reshape(2, -1))
+    distances = _distances(query, codebooks)
     (rows, columns), (down, across) = distances.argsort(kind="stable").tolist(), np.sort(distances).tolist()
     frontier, cells, count = [(down[0] + across[0], 0, 0)], [], len(rows)
     while frontier and entries > 0:
@@ -128,11 +138,11 @@ class _Shard:
         order = order[arrays.ranges(runs[:-1], np.minimum(np.diff(runs), k + 1))]
         self.ids, self.cells, self.vectors, self.k = ids[order], cells[order], vectors[order], k
 
-    def products(self, queries: np.ndarray, visits: np.ndarray) -> np.ndarray:
+    def products(self, queries: np.ndarray, visits: np.ndarray, first_cell: int) -> np.ndarray:
         """Inner products with the entries of the cells that each query visits, and minus infinity elsewhere."""
         products = np.full((len(queries), len(self.ids)), -np.inf)
         for start, end in pairwise(arrays.equal_runs(self.cells)):
-            visitors = np.flatnonzero(visits[:, self.cells[start]])
+            visitors = np.flatnonzero(visits[:, self.cells[start] - first_cell])
             products[visitors, start:end] = queries[visitors] @ self.vectors[start:end].T
         return products
 
@@ -177,10 +187,9 @@ def calibrate(index: MultiIndex, queries: pa.Table, k: int, recall: float) -> in
     """The fewest entries that each of these queries must visit to find ``recall`` of their true neighbours."""
     truth = exact_neighbours(index, queries, k).select("query_id", "cell").toArrow()
     owners, true_cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-    sizes, needed = index.cell_sizes.tolist(), []
-    matrix = _matrix(queries["embedding"], 2 * index.codebooks.shape[2])
+    matrix, needed = _matrix(queries["embedding"], 2 * index.codebooks.shape[2]), []
     for query_id, query in zip(queries["vec_id"].to_numpy(), matrix):
-        cells = nearest_cells(query, index.codebooks, sizes, sum(sizes))
+        cells = np.add.outer(*_distances(query, index.codebooks)).argsort(axis=None)
         passed = np.zeros_like(index.cell_sizes)
         passed[cells] = arrays.offsets_of(index.cell_sizes[cells])[:-1]
         needed.extend(passed[true_cells[owners == query_id]] + 1)
@@ -196,23 +205,28 @@ def _sharded_entries(index: MultiIndex, shard_rows: int) -> DataFrame:
 
 
 def _probes(index: MultiIndex, queries: DataFrame, entries: int, shard_rows: int) -> DataFrame:
-    """A row for each query and shard that it reaches, with a bitmap of the cells that it ``visits``."""
+    """A row per query and shard that it reaches. ``visits`` has a bit for each cell there, from ``first_cell`` on."""
     codebooks, sizes, bounds = index.codebooks, index.cell_sizes, arrays.offsets_of(index.cell_sizes)
-    first_shards = bounds[:-1] // shard_rows
-    shard_counts = np.where(sizes > 0, (bounds[1:] - 1) // shard_rows - first_shards + 1, 0)
-
-    @F.arrow_udf("struct<visits: binary, shards: array<long>>")
-    def route(embeddings: pa.Array) -> pa.Array:
-        visits, shards, listed_sizes = [], [], sizes.tolist()
-        for query in _matrix(embeddings, 2 * codebooks.shape[2]):
-            cells = np.array(nearest_cells(query, codebooks, listed_sizes, entries))
-            visits.append(np.packbits(np.bincount(cells, minlength=len(sizes))).tobytes())
-            shards.append(np.unique(arrays.ranges(first_shards[cells], shard_counts[cells])))
-        columns = [pa.array(visits, pa.binary()), pa.array(shards, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["visits", "shards"])
-
-    routed = queries.withColumn("route", route("embedding"))
-    return routed.selectExpr("vec_id", "embedding", "route.visits", "explode_outer(route.shards) AS shard")
+    shard_starts = np.arange(0, bounds[-1], shard_rows)
+    first_cells = np.searchsorted(bounds, shard_starts, "right") - 1
+    end_cells = np.searchsorted(bounds[:-1], shard_starts + shard_rows)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed_sizes = sizes.tolist()
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_QUERIES_AT_ONCE)):
+            askers, shards, visits = [], [], []
+            for row, query in enumerate(_matrix(batch["embedding"], 2 * codebooks.shape[2])):
+                is_visited = np.bincount(nearest_cells(query, codebooks, listed_sizes, entries), minlength=len(sizes))
+                so_far = arrays.offsets_of(is_visited * sizes)
+                for shard in np.flatnonzero(so_far[end_cells] > so_far[first_cells]):
+                    askers.append(row)
+                    shards.append(shard)
+                    visits.append(np.packbits(is_visited[first_cells[shard] : end_cells[shard]]).tobytes())
+            if shards:
+                routes = {"shard": shards, "first_cell": first_cells[shards], "visits": visits}
+                yield pa.record_batch({name: batch[name].take(askers) for name in batch.schema.names} | routes)
+
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, first_cell long, visits binary")
 
 
 def search(
@@ -230,8 +244,8 @@ def search(
     in double precision, and ties go to the smaller id. An empty index or no queries give no rows.
 
     Up to ``calibration_queries`` are first answered by brute force over all entries, to learn how many
-    entries a query must visit for the wanted ``recall``. A task then meets about ``shard_rows`` entries
-    with as many queries.
+    entries a query must visit for the wanted ``recall``. A task then meets up to about ``shard_rows``
+    entries with as many queries.
     """
     queries, width = store(_usable(queries).distinct()), 2 * index.codebooks.shape[2]
     total = queries.count()
@@ -244,14 +258,21 @@ def search(
         for batch in probes.to_batches(_QUERIES_AT_ONCE):
             matrix = _matrix(batch["embedding"], width)
             visits = np.unpackbits(arrays.unpack(batch["visits"])[0]).reshape(len(batch), -1)
-            found.append(shard.best(batch["vec_id"].to_numpy(), matrix, shard.products(matrix, visits)))
+            products = shard.products(matrix, visits, batch["first_cell"][0].as_py())
+            found.append(shard.best(batch["vec_id"].to_numpy(), matrix, products))
         return pa.Table.from_batches(found)
 
-    blocks = max(1, math.ceil(total / shard_rows))
-    entries = _sharded_entries(index, shard_rows).withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    indexed = max(1, int(index.cell_sizes.sum()))
+    shard_size = math.ceil(indexed / math.ceil(indexed / shard_rows))
     # Walking the cells takes far more time than a query's bytes suggest, so queries are dealt out by their number.
-    tasks = max(blocks, min(shuffle_partitions(queries.sparkSession), total // _QUERIES_AT_ONCE))
-    queries = queries.repartition(tasks, "vec_id")
-    probes = _probes(index, queries, to_visit, shard_rows).withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+    tasks = max(1, total // shard_rows, min(shuffle_partitions(queries.sparkSession), total // _QUERIES_AT_ONCE))
+    probes = store(_probes(index, queries.repartition(tasks, "vec_id"), to_visit, shard_size))
+
+    # A shard is copied once for each block of the queries that reach it, and not at all if none does.
+    demand = store(probes.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("blocks")))
+    entries = look_up(_sharded_entries(index, shard_size), demand, "shard")
+    entries = entries.withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
+    probes = look_up(probes, demand, "shard")
+    probes = probes.withColumn("block", F.expr("pmod(hash(vec_id), blocks)")).drop("blocks")
     found = entries.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block")).applyInArrow(rerank, _FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")

@@ -47,7 +47,7 @@ def test_recall_on_the_sample(spark, sample_folder):
     assert recall_of(found, matrix, range(0, len(matrix), 20), 20) >= 0.95
 
 
-def test_clustered_vectors_with_many_copies_need_few_visits_across_shards(vectors):
+def test_clustered_vectors_with_many_copies_need_few_visits_across_shards(vectors, as_on_large_input):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(60, 15))[rng.integers(60, size=6000)] + 0.2 * rng.normal(size=(6000, 15))
     matrix[::3] = 3 * matrix[0]
