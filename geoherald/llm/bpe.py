@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from geoherald.llm import arrays
+from geoherald.sources.tables import ddl
 
 # The split pattern that the published 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = np.iinfo(np.int32).max
 # A row takes as many rounds as it has bytes, so longer pieces make the same merges with a heap.
 _WIDEST_MATRIX = 256
-_IDS_PER_SLICE = 500_000
+_TEXT_PER_SLICE, _IDS_PER_SLICE = 2 << 20, 500_000
 
 
 class _PairTable:
@@ -158,11 +159,11 @@ def _decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
 
-def _with_column(rows: DataFrame, source: str, name: str, data_type: str, append: Callable) -> DataFrame:
-    """Have ``append`` extend batches by a column. The others travel under numbers, as tasks refuse some names."""
-    rows = rows.drop(name)
+def _with_columns(rows: DataFrame, source: str, append: Callable, **types: str) -> DataFrame:
+    """Have ``append`` add columns to batches. All but ``source`` travel under numbers, as tasks refuse some names."""
+    rows = rows.drop(*types)
     plain = rows.toDF(*(column if column == source else f"_{place}" for place, column in enumerate(rows.columns)))
-    return plain.mapInArrow(append, f"{plain.schema.toDDL()}, {name} {data_type}").toDF(*rows.columns, name)
+    return plain.mapInArrow(append, f"{plain.schema.toDDL()}, {ddl(types)}").toDF(*rows.columns, *types)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -175,10 +176,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, 2 << 20):
+        for batch in arrays.text_slices(batches, _TEXT_PER_SLICE):
             yield batch.append_column("token_ids", _encode_texts(batch["text"], shared.value))
 
-    return _with_column(docs, "text", "token_ids", "array<int>", add_ids)
+    return _with_columns(docs, "text", add_ids, token_ids="array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -193,4 +194,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in arrays.slices(whole, pc.list_value_length(whole["token_ids"]), _IDS_PER_SLICE):
                 yield batch.append_column("decoded", _decode_lists(batch["token_ids"], shared.value))
 
-    return _with_column(rows, "token_ids", "decoded", "binary", add_bytes)
+    return _with_columns(rows, "token_ids", add_bytes, decoded="binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode(encode(docs))`` without ``text``. Both steps share one Python worker, which saves memory."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def add_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches, _TEXT_PER_SLICE):
+            ids = _encode_texts(batch["text"], shared.value)
+            decoded = _decode_lists(ids, shared.value.tokens)
+            blanked = batch.set_column(batch.schema.get_field_index("text"), "text", pa.repeat("", len(batch)))
+            yield blanked.append_column("token_ids", ids).append_column("decoded", decoded)
+
+    return _with_columns(docs, "text", add_both, token_ids="array<int>", decoded="binary").drop("text")

@@ -122,9 +122,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens, and digests of their ids and of the bytes that those decode to."""
-    vocabulary = read_vocabulary()
-    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), read_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

@@ -47,6 +47,7 @@ def test_ties_go_left_and_rows_and_columns_pass_through(documents):
     assert sorted(result.columns) == sorted(docs.columns)
     wanted = [(1, [256, 97], b"aaa", "extra")] * 2 + [(None, [], b"", "extra")]
     assert_same_rows(result.select("doc_id", "token_ids", "decoded", "`odd.name`"), wanted)
+    assert_same_rows(bpe.round_trip(docs, vocabulary), result.drop("text").collect())
     assert bpe.decode(bpe.encode(documents([]), vocabulary), vocabulary).isEmpty()
 
 
