@@ -17,7 +17,7 @@ from geoherald.session import new_workspace, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them those without text or ``doc_id``."""
+    """Drop the documents that the quality rules reject, among them those without text."""
     return drop_low_quality(docs)
 
 
@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether they decode to its text again. A null text has no tokens."""
-    vocabulary = read_vocabulary()
     texts = docs.selectExpr("doc_id", "lang", "source", "text", "sha2(coalesce(text, ''), 256) AS text_sha256")
-    return bpe.decode(bpe.encode(texts, vocabulary).drop("text"), vocabulary).selectExpr(
+    return bpe.round_trip(texts, read_vocabulary()).selectExpr(
         "doc_id",
         "lang",
         "source",
