@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -217,6 +218,17 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_bat
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
+def require_in_files(stream: DataFrame, schema: Schema) -> DataFrame:
+    """Make a file stream fail on rows from a file that lacks one of these columns, which it would read as nulls."""
+
+    def is_complete(uris: pa.Array) -> pa.Array:
+        for fault in _faults(({"uri": unquote(uri), "relative_path": ""} for uri in uris.unique().to_pylist()), schema):
+            raise MissingColumnError(fault)
+        return pa.repeat(True, len(uris))
+
+    return stream.where(F.arrow_udf(is_complete, "boolean").asNondeterministic()("_metadata.file_path"))
+
+
 def stream_queue(spark: SparkSession, path: str, max_messages: int, messages_per_file: int = 1) -> DataFrame:
     """Read deliveries as a stream whose micro-batches have at most ``max_messages``, or else a single file.
 

@@ -16,9 +16,12 @@ _PAIR = {"aoi_key": "string", "tile_key": "string"}
 
 
 def landed_tiles(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of tile files as they appear. ``source_file`` and ``landed_at`` default to the file's own."""
+    """The rows of tile files as they appear. ``source_file`` and ``landed_at`` default to the file's own.
+
+    These services send no notices, so a file that lacks a feature column stops the stream.
+    """
     rows = tables.stream_parquet(spark, folder, tables.SCHEMAS["tiles"], files_per_batch)
-    return rows.withColumns(
+    return tables.require_in_files(rows, tables.FEATURES).withColumns(
         {
             "source_file": F.coalesce("source_file", paths.from_file_uri("_metadata.file_path")),
             "landed_at": F.coalesce("landed_at", times.as_utc("_metadata.file_modification_time")),

@@ -250,6 +250,13 @@ def test_a_running_stream_names_plain_empty_and_incomplete_files_once(spark, dep
     assert len(stored(deployment.path("quarantine", "tiles"))) == 2
 
 
+def test_a_stream_of_rows_refuses_a_file_without_boxes(spark, deployment, tmp_path, table):
+    pq.write_table(samples.as_arrow("subscriptions", AREAS).drop_columns("geometry_bbox"), tmp_path / "tiles")
+    rows, areas = tiles.landed_tiles(spark, str(tmp_path / "tiles")), table("subscriptions", AREAS)
+    with pytest.raises(Exception, match="Missing column geometry_bbox"):
+        tiles.DailyDigests(spark, deployment).follow(rows, lambda: areas, CATCH_UP).awaitTermination()
+
+
 def test_a_batch_of_thousands_of_files_gets_one_whole_notice(spark, deployment, tmp_path, table):
     names = [f"{number:04d}" for number in range(2500)]
     rows = [feature("t", point(50, 50), samples.LANDING + name, samples.at()) for name in names]
