@@ -19,7 +19,7 @@ from geoherald.deployment import Deployment
 from geoherald.functions import geometry, wkb
 from geoherald.functions.boxes import BOX_FIELDS
 from geoherald.operators.skew import look_up, spark_broadcasts
-from geoherald.session import materialize, shuffle_partitions
+from geoherald.session import materialize, shuffle_partitions, spread
 from geoherald.sources import folders
 from geoherald.sources.tables import FEATURES, conform, ddl
 
@@ -54,8 +54,7 @@ class Fetched:
 
     def tiles_of(self, paths: DataFrame) -> DataFrame:
         """The tiles of some of the files. If picking them takes a shuffle, they are stored, so that it runs once."""
-        paths = paths.select("source_file").distinct()
-        paths = paths if spark_broadcasts(paths) else materialize(paths)
+        paths = materialize(paths.select("source_file").distinct())
         picked = look_up(self.tiles, paths, "source_file", "left_semi")
         return picked if spark_broadcasts(paths) else materialize(picked)
 
@@ -109,6 +108,7 @@ class TileTable:
             return rows.where(rows.source_file.isin(few))
 
         tiles = named(self.tiles.select("source_file", *FEATURES))
+        tiles = spread(tiles) if are_many else tiles
         tiles = materialize(tiles.withColumn("is_bad", geometry.describe("geometry").state == "unreadable"))
         uploaded = named(self.uploads.selectExpr("object_path AS source_file", "true AS is_uploaded")).distinct()
         files = wanted.join(uploaded, "source_file", "left").selectExpr(
