@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from geoherald.llm import arrays
+from geoherald.llm.frames import share
 from geoherald.sources.tables import ddl
 
 # The split pattern that the published 50k byte-level vocabularies were made with.
@@ -173,7 +174,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pairs with equal rank the leftmost merges first. Repeated rows and all other columns pass
     through, except that a column ``token_ids`` is overwritten.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, _TEXT_PER_SLICE):
@@ -187,7 +188,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id outside the vocabulary.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = share(rows.sparkSession, vocabulary.tokens)
 
     def add_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -199,7 +200,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode(encode(docs))`` without ``text``. Both steps share one Python worker, which saves memory."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def add_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, _TEXT_PER_SLICE):

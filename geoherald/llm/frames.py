@@ -1,8 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoherald.session import materialize
@@ -51,6 +53,21 @@ def unwrap(rows: DataFrame, **changes: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+class _ByValue:
+    """Unpickles as the wrapped model. Broadcasts use plain pickling, which would only name the model's class."""
+
+    def __init__(self, model: object):
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, since executors don't have this package."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark doesn't share subexpressions inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
-from geoherald.llm.frames import store, uniform
+from geoherald.llm.frames import share, store, uniform
 
 UNDETERMINED = "und"
 
@@ -150,7 +150,7 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
     first language by name. Each input row, repeated or without ``doc_id``, gives one row, and
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automata)
+    shared = share(docs.sparkSession, automata)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, 4 << 20):

@@ -1,9 +1,13 @@
 import random
+import subprocess
+import sys
 from hashlib import sha256
+from pathlib import Path
 
 import tiktoken
 
 from geoherald.llm import bpe, queries
+from geoherald.llm.frames import share
 from tests.llm.corpora import Doc, odd_corpus
 from tests.support.tables import assert_same_rows
 
@@ -51,6 +55,12 @@ def test_ties_go_left_and_rows_and_columns_pass_through(documents):
     assert bpe.decode(bpe.encode(documents([]), vocabulary), vocabulary).isEmpty()
 
 
+def test_a_shared_vocabulary_loads_where_the_package_is_missing(spark):
+    shared = share(spark, bpe.Vocabulary(BYTES))
+    script = "import pickle, sys; sys.modules['geoherald'] = None; print(len(pickle.load(sys.stdin.buffer).ranks))"
+    assert subprocess.check_output([sys.executable, "-c", script], input=Path(shared._path).read_bytes()) == b"256\n"
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], None, [104, None], [-1], [256], [301], [195]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
