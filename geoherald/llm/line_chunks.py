@@ -39,9 +39,15 @@ def _chunk_ends(rolling: Column, reach: int) -> Column:
     return F.filter(F.sequence(F.lit(1), lines), is_cut)
 
 
+def _version() -> Column:
+    return F.xxhash64("text").alias("version")
+
+
 def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``digest`` of each chunk of several lines that isn't blank.
 
+    ``version``, a hash of the whole text, tells apart different texts that have the same id.
+
     The hash rolls over ``window`` lines, and a cut needs the least hash within ``reach`` lines on
     both sides. So chunks have more than ``reach`` lines, and ``2 * reach + 1`` on average.
     """
@@ -68,7 +74,7 @@ def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
         return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes))
 
     texts = docs.select("doc_id", "text").dropna()
-    found = texts.select("doc_id", F.inline(let(F.split("text", "\n"), hash_and_cut)))
+    found = texts.select("doc_id", F.inline(let(F.split("text", "\n"), hash_and_cut)), _version())
     return found.where("n_lines > 1 AND has_text").drop("has_text")
 
 
@@ -77,15 +83,16 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
     Only digests are grouped at first, and bytes are cut out just for the chunks that share theirs.
     """
-    chunks = store(chunks.selectExpr("digest", "struct(doc_id, first_line, n_lines) AS place"))
+    chunks = store(chunks.selectExpr("digest", "struct(doc_id, first_line, n_lines, version) AS place"))
     shared = chunks.groupBy("digest").count().where("count > 1").select("digest")
     suspects = look_up(chunks, store(shared), "digest").groupBy("place.doc_id")
     suspects = store(suspects.agg(F.expr("collect_set(struct(digest, place)) AS suspects")))
 
     contents = store(
         join_by_id(docs.select("doc_id", "text"), suspects)
-        .select(F.split("text", "\n").alias("lines"), "suspects")
-        .selectExpr("lines", "inline(suspects)")
+        .select(F.split("text", "\n").alias("lines"), _version(), "suspects")
+        .selectExpr("lines", "version", "inline(suspects)")
+        .where("place.version = version")
         .select("place", F.array_join(F.expr("slice(lines, place.first_line + 1, place.n_lines)"), "\n").alias("bytes"))
     )
     originals = store(contents.groupBy("bytes").agg(F.min("place").alias("original")))
@@ -99,12 +106,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     so do lone repeated lines and blank chunks. A text that loses every line becomes empty.
 
     Texts of any length are cut whole. Null and empty ones, and rows without ``doc_id``, pass
-    unchanged. Repeated rows are one document, not copies of each other, and all stay. Other columns
-    pass through, except that a column ``removed_lines`` is overwritten.
+    unchanged. Repeated rows are one document, not copies of each other, and all stay; different
+    texts under one id are cut each on its own. Other columns pass through, except that a column
+    ``removed_lines`` is overwritten.
     """
     repeats = repeated_chunks(docs, line_chunks(docs, window, reach))
-    gaps = F.expr("array_sort(collect_set(struct(first_line AS start, first_line + n_lines AS end))) AS gaps")
-    rows = join_by_id(wrap(docs, "doc_id"), store(repeats.groupBy("doc_id").agg(gaps)), "left")
+    gaps = F.expr("array_sort(collect_set(struct(first_line AS start, first_line + n_lines AS end, version))) AS gaps")
+    rows = join_by_id(wrap(docs, "doc_id", _version()), store(repeats.groupBy("doc_id").agg(gaps)), "left")
+    rows = rows.withColumn("gaps", F.expr("filter(gaps, gap -> gap.version = version)"))
 
     def between_gaps(lines: Column) -> Column:
         starts, ends = F.array_prepend("gaps.end", 0), F.array_append("gaps.start", F.size(lines))

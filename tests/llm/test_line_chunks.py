@@ -17,7 +17,7 @@ def plain_removal(docs, chunks):
     by_document, seen = grouped(sorted(chunks), lambda chunk: chunk.doc_id), set()
     for doc in sorted(docs):
         lines, gone = (doc.text or "").split("\n"), set()
-        for _, first, count, _ in by_document[doc.doc_id]:
+        for _, first, count, *_ in by_document[doc.doc_id]:
             content = tuple(lines[first : first + count])
             gone.update(range(first, first + count) if content in seen else ())
             seen.add(content)
@@ -57,7 +57,7 @@ def test_a_passage_stays_once_and_lone_lines_stay(documents):
 def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(documents):
     docs = documents(enumerate(["a\nb", "c\nd", "c\nd"]))
     colliding = line_chunks(docs).withColumn("digest", F.lit(0))
-    assert_same_rows(repeated_chunks(docs, colliding), [(2, 0, 2)])
+    assert_same_rows(repeated_chunks(docs, colliding).drop("version"), [(2, 0, 2)])
 
 
 def test_repeated_rows_null_ids_other_columns_and_empty_tables(documents):
@@ -67,3 +67,8 @@ def test_repeated_rows_null_ids_other_columns_and_empty_tables(documents):
     wanted = [(1, "a\nb", 0, "extra"), (2, "", 2, "extra")] * 2 + [(None, "a\nb", 0, "extra")]
     assert_same_rows(result.select("doc_id", "text", "removed_lines", "gaps"), wanted)
     assert remove_repeated_chunks(documents([])).isEmpty()
+
+
+def test_different_texts_under_one_id_lose_only_their_own_repeats(documents):
+    result = remove_repeated_chunks(documents([(1, "a\nb\nc"), (2, "a\nb\nc"), (2, "short")]))
+    assert_same_rows(result.select("doc_id", "text"), [(1, "a\nb\nc"), (2, ""), (2, "short")])
