@@ -93,6 +93,11 @@ def busy_keys(keys: list[str], left_sample: DataFrame, right_sample: DataFrame)
     return materialize(busy.orderBy(tasks.desc()).limit(_MOST_BUSY_KEYS))
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """Spark refuses to hash a value that holds a map or a variant."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: list[str], busy: DataFrame, how: str = "inner", strategy: str | None = None
 ) -> DataFrame:
@@ -103,7 +108,7 @@ def salted_join(
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number parts identical rows, and unlike a random salt it is the same on a retry.
-        content = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        content = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
         salt = F.when(F.col(f"_{own}_salts") > 1, F.pmod(content, F.col(f"_{own}_salts")).cast("int")).otherwise(0)
         return (
             rows.join(F.broadcast(busy), F.xxhash64(*keys) == F.col("_key"), "left")
