@@ -22,6 +22,8 @@ _ROUNDS = 10
 _FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_RADICES = 17, 4297
+# Each step of a walk over the days ends it with a chance of at least 0.39, so under 1 in 10^21 needs more.
+_WALK_STEPS = 100
 # Each way to write a date: its pattern, its groups as year-month-day, and the way back from that.
 _DATE_LAYOUTS = (
     (r"^(\d{4})-(\d\d)-(\d\d)$", "$1-$2-$3", "$1-$2-$3"),
@@ -172,16 +174,32 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """Calendar days from 1900 to 2099. With slashes, the month comes first if it can."""
+    """Calendar days from 1900 to 2099. With slashes, the month comes first if it can.
+
+    So that a pseudonym reads in the same order as its value, the permutation is repeated until the
+    day of the month is on the same side of 12 again (cycle walking; Black and Rogaway, 2002).
+    """
     high, low = _DAY_RADICES
 
+    def as_date(day: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), day)
+
+    def could_be_month(day: Column) -> Column:
+        return F.dayofmonth(as_date(day)) <= 12
+
+    def step(day: Column) -> Column:
+        permuted = cipher.permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), "date")
+        return let(permuted, lambda new: new[0] * low + new[1]).cast("int")
+
     def reading(pattern: str, to_iso: str, back: str) -> Column:
         day = F.when(value.rlike(pattern), F.regexp_replace(value, pattern, to_iso).try_cast("date"))
         return F.struct(F.datediff(day, F.lit(_FIRST_DAY)).alias("day"), F.lit(back).alias("back"))
 
     def change(read: Column) -> Column:
-        permuted = cipher.permute(F.array(F.floor(read.day / low), read.day % low), F.lit([high, low]), "date")
-        day = F.date_add(F.lit(_FIRST_DAY), let(permuted, lambda new: new[0] * low + new[1]).cast("int"))
+        def walk(day: Column, steps: Column) -> Column:
+            return F.when((steps > 0) & (could_be_month(day) == could_be_month(read.day)), day).otherwise(step(day))
+
+        day = as_date(F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS - 1)), read.day, walk))
         return F.when(read.isNotNull(), F.regexp_replace(day.cast("string"), F.lit(r"(\d+)-(\d+)-(\d+)"), read.back))
 
     readings = F.array(*(reading(*layout) for layout in _DATE_LAYOUTS))
@@ -255,11 +273,11 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
 
     Texts keep their length, however long. Null and empty ones pass unchanged, as do repeated rows
     and all other columns, except that a column ``replaced`` is overwritten. Where two kinds match
-    at one place, the earlier in ``kinds`` decides.
+    at one place, the earlier in ``kinds`` decides. An empty table gives no rows.
     """
     return _rewrite(docs, key, 1, kinds)
 
 
 def restore(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymize`. A day-first date with slashes comes back only if its pseudonym's day is over 12."""
+    """Undo :func:`pseudonymize`, under the same rules for odd rows."""
     return _rewrite(docs, key, -1, kinds)
