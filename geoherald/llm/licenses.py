@@ -12,7 +12,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoherald.llm.frames import store
 from geoherald.llm.license_templates import TEMPLATES, Template
+from geoherald.operators.skew import look_up
 from geoherald.sources.folders import one_row
 
 # In lower-cased text: digits, a-z and everything outside ASCII.
@@ -48,20 +50,29 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], widths:
     )
 
 
-def _diagonals(docs: DataFrame, template_grams: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The votes of each document, template and diagonal. Every document also has a row without a template."""
-    grams = (
+def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """A row per place and width. It holds just the gram's own words, so a long text isn't copied with each.
+
+    The place past the last word matches nothing. It carries the word count, which saves a second scan.
+    """
+    return (
         docs.select("doc_id", _words("text").alias("words"))
         .selectExpr("*", "explode(sequence(0, size(words))) AS place")
         .withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("gram", _gram_hash(widths))
-    )
-    # The place past the last word matches nothing. It carries the word count, which saves a second scan.
-    votes = grams.join(template_grams, "gram", "left").where(
-        "place = size(words) OR gram_words IS NOT NULL AND gram_words = slice(words, place + 1, width)"
+        .select(
+            "doc_id",
+            "place",
+            _gram_hash(widths).alias("gram"),
+            F.expr("bigint(size(words)) AS n_words"),
+            F.expr("slice(words, place + 1, width) AS own_words"),
+        )
     )
-    diagonal = F.expr("place - template_place AS diagonal")
-    return votes.groupBy("doc_id", F.expr("bigint(size(words)) AS n_words"), "template", diagonal).agg(
+
+
+def _diagonals(matches: DataFrame) -> DataFrame:
+    """The votes of each document, template and diagonal. Every document also has a row without a template."""
+    votes = matches.where("place = n_words OR gram_words IS NOT NULL").where("coalesce(gram_words = own_words, true)")
+    return votes.groupBy("doc_id", "n_words", "template", F.expr("place - template_place AS diagonal")).agg(
         F.expr("collect_set(struct(place, template_place)) AS votes")
     )
 
@@ -107,18 +118,22 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     A span has ``first_word`` (from 0), ``end_word`` (exclusive), ``template``, ``label`` and ``score``:
     the words that agree in order, over the length of the template or the span, whichever is more.
     Case in A-Z and ASCII punctuation don't matter. A template shorter than ``gram_words`` is one gram.
-    The texts are read once, whatever their length, and only votes are shuffled.
+    The texts are read once, whatever their length, and only votes are shuffled. Templates too large
+    to broadcast meet the grams in a shuffle instead, in which frequent grams are salted.
 
     A null or empty text has no words or spans. Overlapping spans of different templates are all
-    kept. Repeated rows give one row, rows without ``doc_id`` none, and other columns are ignored.
+    kept, also where their scores tie. Repeated rows give one row; rows without ``doc_id`` and an
+    empty table give none. Other columns are ignored, whatever their names.
     """
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or min(*lengths, gram_words) < 1:
         raise ValueError("Give at least one template, each with a word, and a positive gram_words.")
     widths = sorted({min(length, gram_words) for length in lengths})
     template_grams = _template_grams(docs.sparkSession, templates, widths)
+    grams = _document_grams(docs.where("doc_id IS NOT NULL"), widths)
     if sum(lengths) <= _MOST_BROADCAST_WORDS:
-        template_grams = F.broadcast(template_grams)
-    diagonals = _diagonals(docs.where("doc_id IS NOT NULL"), template_grams, widths)
-    spans = _verified_spans(_merge_neighbours(diagonals.repartition("doc_id")))
+        matches = grams.join(F.broadcast(template_grams), "gram", "left")
+    else:
+        matches = look_up(grams, store(template_grams), "gram", "left")
+    spans = _verified_spans(_merge_neighbours(_diagonals(matches).repartition("doc_id")))
     return spans.groupBy("doc_id", "n_words").agg(F.expr("array_sort(collect_list(span)) AS spans"))
