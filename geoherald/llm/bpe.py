@@ -172,7 +172,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids, and texts and unbroken runs of any length are encoded whole. Of
     pairs with equal rank the leftmost merges first. Repeated rows and all other columns pass
-    through, except that a column ``token_ids`` is overwritten.
+    through, except that a column ``token_ids`` is overwritten. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, vocabulary)
 

@@ -21,7 +21,6 @@ from geoherald.llm.frames import share, store, uniform
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 256
 # Texts are parsed in stretches of this many bytes, side by side. A phrase ends with its stretch.
 STRETCH_BYTES = 256
 _PADDING = 256
@@ -109,21 +108,23 @@ def _predict(texts: pa.Array, automata: list[Automaton]) -> tuple[np.ndarray, np
     return np.where(has_letter, winners, UNDETERMINED), confidence * has_letter
 
 
-def _excerpts(labelled: DataFrame, sizes: DataFrame, rows_per_language: int) -> DataFrame:
+def _excerpts(labelled: DataFrame, sizes: DataFrame, rows_per_language: int, excerpt_chars: int) -> DataFrame:
     # Thinning by the known counts first leaves each language's window a few times the wanted rows.
     drawn = labelled.join(F.broadcast(sizes), "lang").where(uniform("doc_id") * F.col("count") < 3 * rows_per_language)
-    start = F.expr(f"int(1 + pmod(xxhash64(text), greatest(1, length(text) - {_EXCERPT_CHARS})))")
-    excerpts = drawn.groupBy("lang", F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARS)).alias("text"))
+    start = F.expr(f"int(1 + pmod(xxhash64(text), greatest(1, length(text) - {excerpt_chars})))")
+    excerpts = drawn.groupBy("lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars)).alias("text"))
     excerpts = excerpts.agg(F.min(uniform("doc_id")).alias("lot"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     return excerpts.withColumn("place", place).where(F.col("place") <= rows_per_language)
 
 
-def learn_languages(labelled: DataFrame, rows_per_language: int = 256, most_languages: int = 256) -> list[Automaton]:
+def learn_languages(
+    labelled: DataFrame, rows_per_language: int = 256, most_languages: int = 256, excerpt_chars: int = 256
+) -> list[Automaton]:
     """Build one automaton for each ``lang``, from rows with a ``lang`` and a letter in their ``text``.
 
     The sample is bounded: up to ``rows_per_language`` rows, drawn evenly by a hash of ``doc_id``,
-    give an excerpt of 256 characters each; copies give it once. By default an automaton
+    give an excerpt of ``excerpt_chars`` characters each; copies give it once. By default an automaton
     takes about 2 MB, and more than ``most_languages`` labels are refused, which bounds the model.
     """
     labelled = labelled.selectExpr("doc_id", "string(lang)", "text")
@@ -137,7 +138,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 256, most_lang
         edges = suffix_automaton(sample.tobytes()).tobytes()
         return pa.table({"lang": excerpts["lang"][:1], "sample_bytes": [len(sample)], "edges": [edges]})
 
-    by_language = _excerpts(labelled, sizes, rows_per_language).groupBy("lang")
+    by_language = _excerpts(labelled, sizes, rows_per_language, excerpt_chars).groupBy("lang")
     built = sorted(by_language.applyInArrow(build, "lang string, sample_bytes long, edges binary").collect())
     return [Automaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for lang, size, edges in built]
 
@@ -147,8 +148,8 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
     Only ``text`` bears on a prediction, and all of it does, however long. A text that is null or
     has no letter gets ``und`` and 0, as does every text if no language was learned. Ties go to the
-    first language by name. Each input row, repeated or without ``doc_id``, gives one row, and
-    other columns are ignored.
+    first language by name. Each input row, repeated or without ``doc_id``, gives one row, so an
+    empty table gives none. Other columns are ignored, whatever their names.
     """
     shared = share(docs.sparkSession, automata)
 

@@ -281,7 +281,8 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
 
     A null or empty text is just the end token, and a null ``training`` is false. Without training
     documents all tokens are the one unknown token, and scores are 0. Each input row, repeated or
-    without ``doc_id``, is counted and gives one row. Other columns are ignored.
+    without ``doc_id``, is counted and gives one row, so an empty table gives none. Equal texts get
+    equal scores. Other columns are ignored, whatever their names.
     """
     corpus = count_ngrams(docs, training, order)
     return score_corpus(corpus, learn_weights(corpus))

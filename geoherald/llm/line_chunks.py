@@ -108,7 +108,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     Texts of any length are cut whole. Null and empty ones, and rows without ``doc_id``, pass
     unchanged. Repeated rows are one document, not copies of each other, and all stay; different
     texts under one id are cut each on its own. Other columns pass through, except that a column
-    ``removed_lines`` is overwritten.
+    ``removed_lines`` is overwritten. An empty table gives no rows.
     """
     repeats = repeated_chunks(docs, line_chunks(docs, window, reach))
     gaps = F.expr("array_sort(collect_set(struct(first_line AS start, first_line + n_lines AS end, version))) AS gaps")

@@ -111,7 +111,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Documents without tokens, as with null or empty text, or without ``doc_id`` are never drawn. One
     longer than the budget is drawn once. A null key is a node like any other. Repeated rows count
-    once, and columns that the recipe doesn't name are ignored.
+    once, and an empty table gives no rows. Columns that the recipe doesn't use are ignored, whatever their names.
     """
     sizes = _sizes(docs, recipe)
     copies = look_up(sizes, store(_budgets(sizes, recipe).where("budget > 0")), "leaf")

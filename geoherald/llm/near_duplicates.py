@@ -200,7 +200,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``slice_rows`` at a time, which has no bearing on the result.
 
     A null, empty or blank text has no shingles and is linked with nothing. Repeated rows are one
-    document, and each gives the same row. Rows without ``doc_id`` give none. Other columns are ignored.
+    document, and each gives the same row; different texts need different ids. Rows without ``doc_id``
+    and an empty table give no rows. Other columns are ignored, whatever their names.
     """
     texts = docs.selectExpr("bigint(doc_id)", "text").where("doc_id IS NOT NULL")
     signatures = store(_signatures(texts, similarity))

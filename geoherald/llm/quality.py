@@ -199,7 +199,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, tolerance: flo
     its language and source; exactly on the fence it passes. Texts of any length are read whole, once.
 
     A null or empty text has no words and fails. A null ``lang`` or ``source`` is a group like any
-    other. Each input row, repeated or without ``doc_id``, gives one row. Other columns are ignored.
+    other. Each input row, repeated or without ``doc_id``, gives one row, so an empty table gives none.
+    Other columns are ignored, whatever their names.
     """
     counts = store(text_counts(docs, "doc_id"))
     return _verdicts(counts, counts, rules, tolerance).select("doc_id", *COUNTS, "base_failed", "kept", "broken_rules")

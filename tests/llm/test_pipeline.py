@@ -56,6 +56,16 @@ def test_each_stage_copes_with_nulls_and_repeats_on_its_own(spark, documents, st
     assert Counter(row.doc_id for row in stage(spark, docs, "").collect()) == Counter(ids)
 
 
+def test_columns_that_cannot_be_hashed_pass_through_shuffled_and_salted_joins(spark, documents, as_on_large_input):
+    rng = random.Random(11)
+    further = ("map('id', doc_id) AS tags", "parse_json(string(doc_id)) AS notes")
+    docs = documents((number, prose(rng, 60)) for number in range(50)).selectExpr("*", *further)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, ""))
+    rows = docs.selectExpr("doc_id", "tags.id", "bigint(notes)").collect()
+    assert sorted(rows) == [(number,) * 3 for number in range(50)]
+
+
 def test_an_empty_corpus_runs_through(spark, corpus_folder):
     assert corpus_pipeline.run(spark, corpus_folder([])).isEmpty()
 
