@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a training mixture.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input,
+further ones included, whatever their names and types. Every stage reads texts of any length whole,
+and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,20 @@ from geoherald.session import new_workspace, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them those without text."""
+    """Drop the documents that the quality rules reject, among them those with null or empty text.
+
+    A null ``lang`` or ``source`` is a group of its own, and a signal exactly on its fence passes.
+    Repeated rows, and rows without ``doc_id``, are each judged like any other.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines. A shortened document gets its new ``n_chars``, and goes if it is left blank."""
+    """Remove repeated chunks of lines. A shortened document gets its new ``n_chars``, and goes if it is left blank.
+
+    Of equal chunks, the first in the least ``doc_id`` stays. Null and empty texts and rows without
+    ``doc_id`` pass unchanged, and repeated rows aren't copies of each other.
+    """
     rows = wrap(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     changes, is_whole = {"text": F.col("text")}, F.col("removed_lines") == 0
     if "n_chars" in docs.columns:
@@ -31,17 +41,28 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep the least ``doc_id`` of each group that is linked by sharing 80% or more of five-word shingles.
+
+    Null and empty texts are linked with nothing, and stay. Repeated rows become one, and rows without ``doc_id`` go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the target weights. One that is drawn in two epochs is there twice."""
+    """Draw documents to the target weights. One that is drawn in two epochs is there twice.
+
+    Null and empty texts and rows without ``doc_id`` are never drawn, and a null ``lang`` or ``source`` has
+    the default weight. Ties in an epoch's order go by ``doc_id``. Repeated rows count once and are drawn together.
+    """
     return mix_documents(docs, MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, their number, and whether they decode to its text again. A null text has no tokens."""
+    """Each row's ``token_ids``, their number, and whether they decode to its text again.
+
+    A null or empty text has no tokens, and of pairs with equal rank the leftmost merges first. Repeated
+    rows stay. Of the other columns only ``doc_id``, ``lang`` and ``source`` are kept, null or not.
+    """
     texts = docs.selectExpr("doc_id", "lang", "source", "text", "sha2(coalesce(text, ''), 256) AS text_sha256")
     return bpe.round_trip(texts, read_vocabulary()).selectExpr(
         "doc_id",
