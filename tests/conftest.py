@@ -39,6 +39,8 @@ def spark(request, tmp_path_factory):
     settings = {
         # A failed task gets a second attempt, as on a cluster.
         "spark.master": "local[*,2]",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

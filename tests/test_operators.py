@@ -4,6 +4,7 @@ import json
 import math
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,13 @@ def test_a_key_that_is_busy_on_both_sides_gives_each_pair_once(spark, settings):
     assert_same_rows(skew.join_many_to_many(left, right, "key"), left.join(right, "key").collect())
 
 
+def test_rows_with_maps_can_be_salted(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.geoherald.join.rows_per_salt": "10"})
+    rows = spark.range(90).selectExpr("0L AS key", "id", "map('id', id) AS tags")
+    joined = skew.look_up(rows, spark.range(1).toDF("key"), "key")
+    assert_same_rows(joined.selectExpr("tags.id"), [(number,) for number in range(90)])
+
+
 def test_positions_run_through_all_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ordered.with_position(spark.range(3000).selectExpr("if(id < 1000, 0, -id) AS value"), ["value"], "place")
@@ -215,6 +223,15 @@ def test_tiles_that_share_a_corner_are_united_in_parts(table):
     assert_same_rows(coverage.aoi_coverage(area, tiles, window_vertices=30), [("area", 600, 0.64)], digits=9)
 
 
+def test_a_tiny_crowd_in_a_huge_region_is_parted_in_few_passes(table, monkeypatch):
+    monkeypatch.setattr(coverage, "_into_smaller_windows", cut := Mock(wraps=coverage._into_smaller_windows))
+    squares = [rectangle(2 * x, 2 * y, 2 * x + 1, 2 * y + 1) for x in range(1, 9) for y in range(1, 9)]
+    tiles = table("subscriptions", [feature("tile", square) for square in squares])
+    area = table("subscriptions", [feature("area", rectangle(0, 0, 2**20, 2**20))])
+    (row,) = coverage.aoi_coverage(area, tiles, window_vertices=100).collect()
+    assert row.covered_share * 2**40 == pytest.approx(64, rel=1e-4) and cut.call_count <= 2
+
+
 def test_nearest_tile_in_a_crowd_and_without_any(table):
     rng = random.Random(6)
     spots = (
