@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,6 +40,25 @@ def unreliable():
     return lambda docs: docs.select("doc_id", "text").mapInArrow(die_once, "doc_id long, text string")
 
 
+@pytest.fixture
+def with_lost_shuffles(spark):
+    """Do some work while Spark keeps forgetting all finished shuffle output, as it does that of a lost executor.
+
+    The pauses between losses grow, so that the work also ends on a slow machine.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def run(work):
+        with ThreadPoolExecutor(1) as pool:
+            running, pause = pool.submit(work), 0.6
+            while not wait([running], pause).done:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                pause *= 1.15
+            return running.result()
+
+    return run
+
+
 @pytest.fixture
 def as_on_large_input(settings):
     """Make every join shuffle and salt, and cut Arrow batches after a few rows."""

@@ -66,6 +66,14 @@ def test_columns_that_cannot_be_hashed_pass_through_shuffled_and_salted_joins(sp
     assert sorted(rows) == [(number,) * 3 for number in range(50)]
 
 
+def test_losing_shuffle_output_again_and_again_changes_no_result(spark, sample_folder, with_lost_shuffles):
+    def token_digests():
+        return sorted(corpus_pipeline.run(spark, sample_folder).selectExpr("doc_id", "xxhash64(token_ids)").collect())
+
+    undisturbed = token_digests()
+    assert undisturbed and with_lost_shuffles(token_digests) == undisturbed
+
+
 def test_an_empty_corpus_runs_through(spark, corpus_folder):
     assert corpus_pipeline.run(spark, corpus_folder([])).isEmpty()
 
