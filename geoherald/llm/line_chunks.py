@@ -1,8 +1,10 @@
 """Remove runs of lines that a corpus repeats, with built-in functions only.
 
 A text is cut after each line where a rolling hash over the line hashes has a local minimum. Such a
-cut depends only on the lines around it, so a passage falls into the same chunks wherever it stands.
-Chunks with equal digests are then compared byte for byte, and all but the first are removed.
+cut depends only on the lines around it, so the inside of a long passage falls into the same chunks
+wherever it stands. Its edges don't, nor does a passage of a few lines, so every pair of successive
+lines and every long line is hashed as well. Pieces with equal digests are then compared byte for
+byte, and all but the first are removed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from geoherald.operators.skew import look_up
 
 _BASE = 1_000_003
 _MODULUS = (1 << 31) - 1
+_OVER_FIFTY_WORDS = r"^\s*+(?:\S++\s++){50}\S"
 
 
 def _rolling_hashes(line_hashes: Column, window: int) -> Column:
@@ -43,6 +46,10 @@ def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
 
+def _line_numbers(lines: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(lines) - 1)
+
+
 def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``digest`` of each chunk of several lines that isn't blank.
 
@@ -78,9 +85,36 @@ def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     return found.where("n_lines > 1 AND has_text").drop("has_text")
 
 
+def short_passages(docs: DataFrame) -> DataFrame:
+    """Each pair of successive lines with text, and each line of over 50 words, in the columns of :func:`line_chunks`.
+
+    A pair includes any blank lines between its two. Pairs overlap, so they cover a longer passage
+    from its first line with text to its last, whatever stands around it.
+    """
+
+    def passages(lines: Column, with_text: Column) -> Column:
+        def passage(first: Column, last: Column) -> Column:
+            count = last - first + 1
+            # Unlike a chunk's digest, or every chunk of two lines would be suspected of repeating its own pair.
+            digest = F.xxhash64(F.slice(lines, first + 1, count))
+            return F.struct(first.alias("first_line"), count.alias("n_lines"), digest.alias("digest"))
+
+        pairs = F.transform(F.slice(with_text, 2, F.size(with_text)), lambda last, at: passage(with_text[at], last))
+        long_lines = F.filter(with_text, lambda line: lines[line].rlike(_OVER_FIFTY_WORDS))
+        return F.concat(pairs, F.transform(long_lines, lambda line: passage(line, line)))
+
+    def cut(lines: Column) -> Column:
+        with_text = F.filter(_line_numbers(lines), lambda line: lines[line].rlike(r"\S"))
+        return let(with_text, lambda known: passages(lines, known))
+
+    texts = docs.select("doc_id", "text", _version()).dropna(subset=["doc_id", "text"])
+    return texts.select("doc_id", F.inline(let(F.split("text", "\n"), cut)), "version")
+
+
 def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Those of the :func:`line_chunks` whose bytes equal those of an earlier one, by ``doc_id`` and then by line.
+    """Those ``chunks`` whose bytes equal those of an earlier one, by ``doc_id`` and then by line.
 
+    They are :func:`line_chunks` or :func:`short_passages`. One that overlaps its first occurrence is no repeat.
     Only digests are grouped at first, and bytes are cut out just for the chunks that share theirs.
     """
     chunks = store(chunks.selectExpr("digest", "struct(doc_id, first_line, n_lines, version) AS place"))
@@ -96,30 +130,34 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
         .select("place", F.array_join(F.expr("slice(lines, place.first_line + 1, place.n_lines)"), "\n").alias("bytes"))
     )
     originals = store(contents.groupBy("bytes").agg(F.min("place").alias("original")))
-    return look_up(contents, originals, "bytes").where("place != original").select("place.*")
+    in_other_text = F.expr("place.doc_id != original.doc_id OR place.version != original.version")
+    further_down = F.expr("place.first_line >= original.first_line + original.n_lines")
+    return look_up(contents, originals, "bytes").where(in_other_text | further_down).select("place.*")
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     """``docs`` without the :func:`repeated_chunks` in ``text``, and with the count of ``removed_lines``.
 
-    Lines end at ``\\n``. The first occurrence of a chunk stays, in the corpus as within one text, and
-    so do lone repeated lines and blank chunks. A text that loses every line becomes empty.
+    Lines end at ``\\n``. A run of lines that ``docs`` repeats goes from its first line with text to its
+    last, if it has two such lines or over 50 words. The first occurrence stays, in the corpus as within
+    one text, and so do lone lines of up to 50 words and blank chunks. A text that loses every line becomes empty.
 
     Texts of any length are cut whole. Null and empty ones, and rows without ``doc_id``, pass
     unchanged. Repeated rows are one document, not copies of each other, and all stay; different
     texts under one id are cut each on its own. Other columns pass through, except that a column
     ``removed_lines`` is overwritten. An empty table gives no rows.
     """
-    repeats = repeated_chunks(docs, line_chunks(docs, window, reach))
-    gaps = F.expr("array_sort(collect_set(struct(first_line AS start, first_line + n_lines AS end, version))) AS gaps")
+    repeats = repeated_chunks(docs, line_chunks(docs, window, reach).unionByName(short_passages(docs)))
+    gaps = F.expr("collect_set(struct(first_line AS start, first_line + n_lines AS end, version)) AS gaps")
     rows = join_by_id(wrap(docs, "doc_id", _version()), store(repeats.groupBy("doc_id").agg(gaps)), "left")
     rows = rows.withColumn("gaps", F.expr("filter(gaps, gap -> gap.version = version)"))
+    # Gaps overlap, so they are turned into a set of line numbers.
+    gone = F.expr("array_distinct(flatten(transform(gaps, gap -> sequence(gap.start, gap.end - 1))))")
 
     def between_gaps(lines: Column) -> Column:
-        starts, ends = F.array_prepend("gaps.end", 0), F.array_append("gaps.start", F.size(lines))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
+        return F.transform(F.array_except(_line_numbers(lines), "gone"), lambda line: lines[line])
 
     shortened = F.array_join(let(F.split("row.text", "\n"), between_gaps), "\n")
-    text = F.when(F.col("gaps").isNull(), F.col("row.text")).otherwise(shortened)
-    removed = F.expr("coalesce(aggregate(gaps, 0L, (total, gap) -> total + gap.end - gap.start), 0)")
-    return unwrap(rows, text=text, removed_lines=removed)
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(shortened)
+    removed = F.expr("bigint(coalesce(array_size(gone), 0))")
+    return unwrap(rows.withColumn("gone", gone), text=text, removed_lines=removed)

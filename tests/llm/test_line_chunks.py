@@ -1,10 +1,11 @@
 import random
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from geoherald.llm import queries
 from geoherald.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
-from tests.llm.corpora import Doc, odd_corpus
+from tests.llm.corpora import Doc, odd_corpus, prose, words
 from tests.support.tables import assert_same_rows, grouped
 
 
@@ -13,14 +14,16 @@ def numbered(name, count):
 
 
 def plain_removal(docs, chunks):
-    """Walk through the corpus in order, dropping every chunk whose lines were seen before."""
-    by_document, seen = grouped(sorted(chunks), lambda chunk: chunk.doc_id), set()
+    """Walk through the corpus in order, dropping every chunk, pair of lines and long line that was seen before."""
+    by_document, first_end = grouped(sorted(chunks), lambda chunk: chunk.doc_id), {}
     for doc in sorted(docs):
         lines, gone = (doc.text or "").split("\n"), set()
-        for _, first, count, *_ in by_document[doc.doc_id]:
-            content = tuple(lines[first : first + count])
-            gone.update(range(first, first + count) if content in seen else ())
-            seen.add(content)
+        spans = {(first, first + count) for _, first, count, *_ in by_document[doc.doc_id]}
+        spans |= {(first, last + 1) for first, last in pairwise(i for i, line in enumerate(lines) if words(line))}
+        spans |= {(i, i + 1) for i, line in enumerate(lines) if len(words(line)) > 50}
+        for start, end in sorted(spans):
+            if first_end.setdefault(tuple(lines[start:end]), (doc.doc_id, end)) <= (doc.doc_id, start):
+                gone.update(range(start, end))
         yield doc.doc_id, doc.text and "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
@@ -54,6 +57,31 @@ def test_a_passage_stays_once_and_lone_lines_stay(documents):
         assert row.removed_lines > 48 and row.text.count("own") == texts[row.doc_id].count("own")
 
 
+def test_passages_of_one_to_eight_lines_go_whole_in_any_surroundings(documents):
+    rng, texts, wanted = random.Random(12), [], []
+    for length in range(1, 9):
+        for line_break in ("\n", "\n\n", "\n \n\n"):
+            passage = prose(rng, 56, per_line=-(-56 // length)).replace("\n", line_break).split("\n")
+            for copy, (above, below) in enumerate([(2, 3), (0, 4), (1, 1), (3, 2), (5, 0), (0, 0)]):
+                top, bottom = numbered(f"top {len(texts)}", above), numbered(f"bottom {len(texts)}", below)
+                text = "\n".join(top + passage + bottom)
+                wanted.append((len(texts), "\n".join(top + bottom), len(passage)) if copy else (len(texts), text, 0))
+                texts.append(text)
+    result = remove_repeated_chunks(documents(enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "text", "removed_lines"), wanted)
+
+
+def test_a_lone_line_goes_only_if_it_has_over_fifty_words(documents):
+    short, long = " word" * 50 + " ", "\t".join("w" * 51)
+    result = remove_repeated_chunks(documents(enumerate([short, short, f"{long}\nbetween\n{long}", long])))
+    assert_same_rows(result.select("doc_id", "text"), enumerate([short, short, f"{long}\nbetween", ""]))
+
+
+def test_a_passage_is_no_copy_of_one_that_it_overlaps(documents):
+    result = remove_repeated_chunks(documents(enumerate(["a\na\na", "top\na\na\na"])))
+    assert_same_rows(result.select("doc_id", "text", "removed_lines"), [(0, "a\na\na", 0), (1, "top", 3)])
+
+
 def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(documents):
     docs = documents(enumerate(["a\nb", "c\nd", "c\nd"]))
     colliding = line_chunks(docs).withColumn("digest", F.lit(0))
