@@ -28,9 +28,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines. A shortened document gets its new ``n_chars``, and goes if it is left blank.
+    """Remove repeated passages. A shortened document gets its new ``n_chars``, and goes if it is left blank.
 
-    Of equal chunks, the first in the least ``doc_id`` stays. Null and empty texts and rows without
+    A passage is two or more lines with text, or one line of over 50 words, whatever stands around it.
+    Of equal passages, the first in the least ``doc_id`` stays. Null and empty texts and rows without
     ``doc_id`` pass unchanged, and repeated rows aren't copies of each other.
     """
     rows = wrap(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))

@@ -41,6 +41,21 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in kept[4])
 
 
+def test_a_short_passage_in_unrelated_documents_remains_exactly_once(spark, documents):
+    rng, texts, wanted = random.Random(12), [], []
+    passages = [prose(rng, 60, per_line=60 // lines) for lines in range(1, 6)]
+    for passage in passages:
+        for copy in range(4):
+            top, bottom = prose(rng, 60 + 12 * copy), prose(rng, 60)
+            texts.append(f"{top}\n{passage}\n{bottom}")
+            wanted.append(f"{top}\n{bottom}" if copy else texts[-1])
+    docs = documents(enumerate(texts)).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+    rows = sorted(corpus_pipeline.deduplicate_lines(spark, docs, "").collect())
+    assert [sum(row.text.count(passage) for row in rows) for passage in passages] == [1] * 5
+    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in wanted]
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [
