@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoherald.llm import bpe, language_id, language_model, neighbours
+from geoherald.llm.clustering import cluster_vectors
+from geoherald.llm.collocations import mine_collocations, top_collocations
 from geoherald.llm.license_templates import BASE_PHRASES
 from geoherald.llm.licenses import scan_licenses
 from geoherald.llm.line_chunks import remove_repeated_chunks
@@ -13,14 +15,16 @@ from geoherald.llm.mixing import Level, Recipe, plan_mixture
 from geoherald.llm.near_duplicates import Similarity, near_duplicate_groups
 from geoherald.llm.pseudonyms import pseudonymize
 from geoherald.llm.quality import judge_quality
-from geoherald.session import spread
+from geoherald.llm.token_shards import write_token_shards
+from geoherald.session import new_workspace, spread
 from geoherald.sources import folders
 from geoherald.sources.tables import table_path
 
 KEY_SETTING = "spark.geoherald.llm.pseudonym.secret"
 # Public, so pseudonyms made with it hide nothing from someone who has this library.
 DEMONSTRATION_KEY = "geoherald demonstration key"
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 # The documents name no domain, so this recipe assigns one by the number of the source.
 MIXTURE = Recipe(
@@ -44,6 +48,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(docs, "doc_id") if len(docs._jdf.inputFiles()) == 1 else docs
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(folders.literal(table_path(data_dir, "embeddings")))
+
+
 def read_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The 50k byte-level vocabulary in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
     return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -80,7 +88,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
-    vectors = spark.read.parquet(folders.literal(table_path(data_dir, "embeddings")))
+    vectors = read_embeddings(spark, data_dir)
     return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
 
 
@@ -140,3 +148,30 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), _in_fold(4, 2)
     predicted = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards of token ids, and read back where each one starts, its length and a checksum."""
+    docs, tokenizer = read_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    shards = write_token_shards(docs, new_workspace(spark, "tokens"), tokenizer, END_OF_DOCUMENT)
+    return shards.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(tokens) AS ids_crc32")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases, with their count ``a``, their parts' ``l`` and ``r``, and all words ``n``."""
+    return top_collocations(mine_collocations(read_documents(spark, data_dir)), 2000).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "first_count AS l", "rest_count AS r", "lang_words AS n", "score"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, with its distance, the inertias, and a digest of its centroid."""
+    found = cluster_vectors(read_embeddings(spark, data_dir), k=8, dimensions=64, seed=3)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        found.clusters.select(F.sum("inertia").try_cast("long")).scalar().alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    assigned = found.assignments.join(F.broadcast(clusters), "cluster")
+    return assigned.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
