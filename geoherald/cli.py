@@ -36,7 +36,7 @@ def _deployment(options: argparse.Namespace) -> Deployment:
 
 
 def _pace(options: argparse.Namespace) -> Pace:
-    return Pace(options.batch_size, options.batch_seconds, options.until_idle)
+    return Pace(options.batch_size, options.batch_seconds, options.until_idle, options.max_attempts)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +87,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Match the files that appear in a deployment's landing folder."""
+    """Match every upload to a deployment's landing folder, overwrites too."""
     watch_landing_folder(spark, _deployment(options), _pace(options)).awaitTermination()
 
 
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     paced.add_argument("--batch-size", type=int, default=Pace.max_messages, help="messages or files per batch")
     paced.add_argument("--batch-seconds", type=float, default=Pace.seconds)
     paced.add_argument("--until-idle", action="store_true", help="stop once caught up")
+    paced.add_argument("--max-attempts", type=int, default=Pace.max_attempts, help="crashes before a file is given up")
     sourced.add_argument("sources", nargs="+", help="Parquet files or folders")
     sourced.add_argument("--key-column", default="pk_and_model")
     sourced.add_argument("--geometry-column", default="geometry")

@@ -10,10 +10,12 @@ from geoherald.deployment import Deployment
 from geoherald.functions import times
 from geoherald.jobs.outbox import RESULT, Outbox
 from geoherald.jobs.publishing import publish_tiles
+from geoherald.jobs.recovery import Matched, match_surviving, rerun_if_files_change
 from geoherald.operators import deliveries, matching, notices
+from geoherald.operators.matching import Subscriptions
 from geoherald.operators.skew import look_up
 from geoherald.session import materialize
-from geoherald.sources import folders, listing, tables
+from geoherald.sources import commits, folders, listing, tables
 from geoherald.sources.tile_stores import Fetched, TileStore
 
 
@@ -31,15 +33,14 @@ def compare_files(
     """
     subscriptions = tables.read_parquet(spark, [subscriptions_path], tables.FEATURES)
     tiles = tables.read_tile_files(spark, tile_paths)
-
-    def write(folder: str) -> None:
-        pairs, unreadable = matching.match_and_set_aside(subscriptions, tiles)
-        result = matching.paged_tile_lists(pairs, page_size) if page_size else matching.tile_lists(pairs)
-        result.write.options(**folders.PARQUET_OPTIONS).parquet(folder)
-        folders.write_once(unreadable, f"{folder}/_quarantine")
-
-    folders.require_new(spark, output_path)
-    folders.publish(spark, output_path, write)
+    output = folders.qualified(spark, output_path)
+    folders.require_own(output)
+    if folders.is_published(output):
+        raise FileExistsError(output_path)
+
+    pairs, unreadable = matching.match_and_set_aside(subscriptions, tiles)
+    result = matching.paged_tile_lists(pairs, page_size) if page_size else matching.tile_lists(pairs)
+    commits.commit_table(result, output, _quarantine=unreadable)
     outcome = folders.one_row(spark).select(
         F.lit("succeeded").alias("status"),
         F.from_json(F.lit(json.dumps(list(tile_paths))), "array<string>").alias("source_files"),
@@ -49,32 +50,45 @@ def compare_files(
     return json.loads(outcome.select(notices.render_notice()).first()[0])
 
 
-def compare_isolated(deployment: Deployment, paths: DataFrame, store: TileStore, subscriptions: DataFrame) -> DataFrame:
+@rerun_if_files_change
+def compare_isolated(
+    deployment: Deployment,
+    paths: DataFrame,
+    store: TileStore,
+    subscriptions: Subscriptions,
+    max_attempts: int = deliveries.MAX_ATTEMPTS,
+) -> DataFrame:
     """Give every file in the column ``source_file`` a result and a notice of its own; a bad one fails alone.
 
+    So does one that crashes the match ``max_attempts`` times when it is matched by itself.
     Returns ``source_file``, ``status``, ``aois`` and ``tiles``. A file without matches has one row, with no tiles.
     A further column ``version`` tells uploads of one path apart, so that an overwritten file is matched again.
     """
     paths = paths if "version" in paths.columns else paths.withColumn("version", F.lit(""))
-    fetched = store.fetch(paths)
-    results = deliver_per_file(Outbox(paths.sparkSession, deployment), fetched, paths, subscriptions)
-    unmatched = fetched.files.join(results.select("source_file").distinct(), "source_file", "left_anti")
-    return results.selectExpr("source_file", "'succeeded' AS status", *RESULT).union(
+    outbox = Outbox(paths.sparkSession, deployment)
+    matched = deliver_per_file(outbox, store.fetch(paths), paths, subscriptions, max_attempts)
+    unmatched = matched.files.join(matched.lists.select("source_file").distinct(), "source_file", "left_anti")
+    return matched.lists.selectExpr("source_file", "'succeeded' AS status", *RESULT).union(
         unmatched.selectExpr("source_file", "if(fault IS NULL, 'succeeded', 'failed')", "NULL", "array()")
     )
 
 
-def deliver_per_file(outbox: Outbox, fetched: Fetched, versions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Match all usable files in one join, publish per file and ``version``, and return the tile lists."""
+def deliver_per_file(
+    outbox: Outbox,
+    fetched: Fetched,
+    versions: DataFrame,
+    subscriptions: Subscriptions,
+    max_attempts: int = deliveries.MAX_ATTEMPTS,
+) -> Matched:
+    """Match all usable files, in one join unless that crashes, and publish per file and ``version``."""
     batch_key = F.expr("concat('file-', md5(concat_ws('@', source_file, max(version)))) AS batch_key")
-    outcomes = fetched.files.join(versions.groupBy("source_file").agg(batch_key), "source_file")
-    outcomes = materialize(outbox.unsent(outcomes.selectExpr("*", "array(source_file) AS source_files")))
     with outbox.logging_errors("files"):
-        pairs = matching.match_pairs(subscriptions, fetched.tiles_of(fetched.usable_files), "source_file")
-        results = materialize(matching.tile_lists(pairs, "source_file"))
-        outbox.write_results(look_up(results, outcomes, "source_file").select("batch_key", *RESULT), outcomes)
+        matched = match_surviving(outbox, fetched, None, subscriptions, max_attempts)
+        outcomes = matched.files.join(versions.groupBy("source_file").agg(batch_key), "source_file")
+        outcomes = materialize(outbox.unsent(outcomes.selectExpr("*", "array(source_file) AS source_files")))
+        outbox.write_results(look_up(matched.lists, outcomes, "source_file").select("batch_key", *RESULT), outcomes)
     outbox.notify(outcomes)
-    return results
+    return matched
 
 
 def resume_unfinished(

@@ -1,20 +1,18 @@
 """Load many small, unlike tile files into the one tile table that backfills and reports read."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import Outbox
+from geoherald.jobs.recovery import rerun_if_files_change
 from geoherald.operators.skew import look_up
-from geoherald.session import estimated_bytes, materialize
+from geoherald.session import materialize
 from geoherald.sources import folders, listing
 from geoherald.sources.logs import read_folders
 from geoherald.sources.tables import SCHEMAS, Schema
 from geoherald.sources.tile_stores import TileFiles
 
-_BYTES_PER_FILE = 256 << 20
 _FILE_RECORD = {
     "source_file": "string",
     "landed_at": "timestamp_ntz",
@@ -26,10 +24,10 @@ _FILE_RECORD = {
 
 
 def landed_files(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """``source_file`` and ``landed_at`` of the landing folder's files. With a bucket, paths read as in events."""
+    """``source_file``, ``landed_at`` and ``stamp`` of each landed file. With a bucket, paths read as in events."""
     files = listing.list_files(spark, [deployment.landing_folder])
     in_bucket = F.concat(F.lit(f"s3://{deployment.bucket}/{deployment.prefix}/compare"), "relative_path")
-    return files.select((in_bucket if deployment.bucket else files.uri).alias("source_file"), "landed_at")
+    return files.select((in_bucket if deployment.bucket else files.uri).alias("source_file"), "landed_at", "stamp")
 
 
 class IngestedTiles:
@@ -42,6 +40,7 @@ class IngestedTiles:
         self._outbox = Outbox.open(spark, deployment)
         self._spark, self._deployment, self._path = spark, deployment, deployment.path("tile_table")
 
+    @rerun_if_files_change
     def load(self, name: str, files: DataFrame | None = None) -> bool:
         """Add those ``files``, by default the :func:`landed_files`, that aren't loaded yet; not if ``name`` was loaded.
 
@@ -66,8 +65,8 @@ class IngestedTiles:
         record = record.fillna({"is_loaded": False, "tile_rows": 0}).select(*_FILE_RECORD)
         record = folders.write_table(record, f"{folder}/files")
         tiles = look_up(fetched.tiles, record.where("is_loaded").select("source_file", "landed_at"), "source_file")
-        parts = max(1, math.ceil(estimated_bytes(fetched.tiles) / _BYTES_PER_FILE))
-        folders.write_once(tiles.select(*SCHEMAS["tiles"]).coalesce(parts), f"{folder}/tiles")
+        with fetched.unchanged(fetched.files):
+            folders.write_once(tiles.select(*SCHEMAS["tiles"]).hint("rebalance", "source_file"), f"{folder}/tiles")
 
     def _read(self, part: str, schema: Schema) -> DataFrame:
         loads = folders.published_children(self._spark, self._path)

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoherald.deployment import Deployment, MissingSettingError
-from geoherald.functions import paths, times
+from geoherald.functions import times
 from geoherald.operators.features import validate_features
 from geoherald.operators.notices import render_notice, split_outcomes
 from geoherald.operators.skew import look_up
-from geoherald.sources import folders, parquet_files
+from geoherald.sources import commits, folders
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tables import Schema, ddl
 
@@ -38,6 +38,7 @@ ACKNOWLEDGEMENTS: Schema = {"receipt_handle": "string", "event_source_arn": "str
 RUN_ERRORS: Schema = {"step": "string", "raised_at": "timestamp_ntz", "error": "string"}
 RUN_TIMES: Schema = {"step": "string", "ended_at": "timestamp_ntz", "duration_ms": "double"}
 MALFORMED: Schema = {"receipt_handle": "string", "message_id": "string", "reason": "string", "body": "string"}
+DEAD_FILE: Schema = {"source_file": "string", "attempts": "int", "error": "string", "given_up_at": "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
@@ -84,27 +85,34 @@ class Outbox:
     def malformed_messages(self) -> AppendLog:
         return AppendLog(self.spark, self.deployment.path("quarantine", "messages"), MALFORMED)
 
+    @property
+    def dead_files(self) -> AppendLog:
+        """The files that were given up because they kept crashing the match."""
+        return AppendLog(self.spark, self.deployment.path("dead_letters", "files"), DEAD_FILE)
+
+    def has_result(self, batch_key: str) -> bool:
+        return folders.is_published(folders.qualified(self.spark, f"{self.deployment.results}/{batch_key}"))
+
     def write_result(self, batch_key: str, result: DataFrame) -> DataFrame:
         """Publish the result of one batch, and return it as stored."""
-        return folders.write_table(result, f"{self.deployment.results}/{batch_key}")
+        folder = f"{self.deployment.results}/{batch_key}"
+        commits.commit_table(result, folder)
+        return self.spark.read.schema(result.schema).parquet(folders.literal(folder))
 
     def write_results(self, results: DataFrame, outcomes: DataFrame, batches: int | None = None) -> None:
         """Publish a result for every succeeded outcome, from rows with a ``batch_key``; it may be empty."""
         succeeded = outcomes.where("error IS NULL").select("batch_key")
-        parquet_files.publish_per_key(results, succeeded, self.deployment.results, batches)
+        commits.commit_per_key(results, succeeded, self.deployment.results, batches)
 
-    def read_results(self, schema: Schema = RESULT) -> DataFrame:
-        """The rows of all published results."""
-        return AppendLog(self.spark, self.deployment.results, schema).read()
+    def read_results(self, schema: Schema = RESULT, key_column: str | None = None) -> DataFrame:
+        """The rows of all published results, and if asked, the key of each one's batch."""
+        return commits.read_committed(self.spark, self.deployment.results, ddl(schema), key_column)
 
     def announced_results(self) -> DataFrame:
         """The rows at the output paths that the succeeded notices give, each with its notice's ``batch_key``."""
         announced = self.status.read().where("status = 'succeeded'")
-        if announced.isEmpty():
-            return folders.empty_table(self.spark, ddl(RESULT | {"batch_key": "string"}))
         announced = announced.selectExpr("batch_key", "substring_index(output_path, '/', -1) AS folder")
-        folder = F.element_at(F.split(paths.from_file_uri("_metadata.file_path"), "/"), -2)
-        return look_up(self.read_results().withColumn("folder", folder), announced, "folder").drop("folder")
+        return look_up(self.read_results(key_column="folder"), announced, "folder").drop("folder")
 
     def unsent(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes that the status table has no notice of. A batch that failed may still succeed later."""

@@ -1,18 +1,26 @@
-"""Publish subscriptions and tiles as GeoParquet where a deployment expects them."""
+"""Publish subscriptions and tiles as GeoParquet where a deployment expects them, and load the subscriptions."""
 
+import json
 import re
 from datetime import UTC, datetime
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import Outbox
 from geoherald.operators.features import normalize_features
+from geoherald.operators.grid import Measured
+from geoherald.operators.matching import measure_subscriptions
+from geoherald.operators.skew import JoinLimits
 from geoherald.session import materialize
 from geoherald.sources import folders, listing, tables
 from geoherald.sources.geoparquet import write_geoparquet
+from geoherald.sources.logs import read_folders
 
 TILES_PER_FILE = 1_000
+_EDITION = re.compile(r"-edition-(\d{8}T\d{12})\.parquet$")
 
 
 def _readable(deployment: Deployment, kind: str, entry: str, features: DataFrame) -> DataFrame:
@@ -23,8 +31,12 @@ def _readable(deployment: Deployment, kind: str, entry: str, features: DataFrame
 
 
 def publish_tiles(deployment: Deployment, name: str, tiles: DataFrame, tiles_per_file: int = TILES_PER_FILE) -> str:
-    """Repack tiles into evenly filled files in ``compare/<name>``, which appear all at once; returns that folder."""
+    """Repack tiles into evenly filled files in ``compare/<name>``, which appear all at once; returns that folder.
+
+    If someone else's files are there already, nothing is written or moved, and the name is refused.
+    """
     folder = f"{deployment.landing_folder}/{name}"
+    folders.require_own(folders.qualified(tiles.sparkSession, folder))
     write_geoparquet(_readable(deployment, "tiles", name, tiles), folder, tiles_per_file)
     return folder
 
@@ -44,17 +56,65 @@ def publish_subscriptions(deployment: Deployment, subscriptions: DataFrame) -> N
         folders.rename(spark, f"{staged}/table", deployment.subscriptions)
 
 
+def _well_known_path(spark: SparkSession, deployment: Deployment) -> str:
+    """While a publication is between its two renames, the earlier table counts."""
+    if not folders.exists(spark, deployment.subscriptions):
+        for edition in folders.children(spark, deployment.path("subs", "earlier"))[-1:]:
+            return deployment.path("subs", "earlier", edition)
+    return deployment.subscriptions
+
+
+def _file_versions(uri: str) -> list[tuple[str, str]]:
+    files = (file for file in listing.walk(uri) if not listing.BOOKKEEPING.search(file["relative_path"]))
+    return sorted((file["uri"], file["stamp"]) for file in files)
+
+
+def _unchanging_copy(spark: SparkSession, deployment: Deployment, path: str | None) -> str:
+    """The edition that a table's files are named after, or else a snapshot of just these versions of its files."""
+    uri = folders.qualified(spark, path or _well_known_path(spark, deployment))
+    versions = _file_versions(uri)
+    editions = {named and named[1] for named in (_EDITION.search(file) for file, _ in versions)}
+    if not path and len(editions) == 1 and None not in editions:
+        return deployment.path("subs", "editions", *editions)
+
+    def copy(folder: str) -> None:
+        tables.read_parquet(spark, [uri], tables.FEATURES).write.options(**folders.PARQUET_OPTIONS).parquet(folder)
+        if _file_versions(uri) != versions:
+            raise OSError(f"{uri} was replaced while it was being copied")
+
+    snapshot = deployment.path("subs", "snapshots", sha256(json.dumps(versions).encode()).hexdigest()[:32])
+    try:
+        folders.publish(spark, snapshot, copy)
+    except Exception:
+        if _file_versions(uri) == versions:
+            raise
+        return _unchanging_copy(spark, deployment, path)
+    return snapshot
+
+
 def load_subscriptions(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """The table at the well-known path, in a form that stays the same however often it is read or replaced.
 
-    That is the edition that its files are named after, or a copy if another tool wrote the table.
-    While a publication is between its two renames, the earlier table counts.
+    That is its edition, or a snapshot if another tool wrote the table. Each version is copied only once.
     """
-    path = deployment.subscriptions
-    if not folders.exists(spark, path):
-        for edition in folders.children(spark, deployment.path("subs", "earlier"))[-1:]:
-            path = deployment.path("subs", "earlier", edition)
-    for entry in listing.walk(folders.qualified(spark, path), recursive=False):
-        if named := re.search(r"-edition-(\d{8}T\d{12})\.parquet$", entry["relative_path"]):
-            return tables.read_parquet(spark, [deployment.path("subs", "editions", named[1])], tables.FEATURES)
-    return materialize(tables.read_parquet(spark, [path], tables.FEATURES))
+    return read_folders(spark, [_unchanging_copy(spark, deployment, None)], tables.FEATURES)
+
+
+class CurrentSubscriptions:
+    """Gives, at each call, the subscriptions at ``path`` or else the deployment's own, measured and ready to match.
+
+    A call lists the table's files, so a replaced table counts at once. Each version is copied and
+    measured only once, also across restarts, so for an unchanged table a call runs no job.
+    """
+
+    def __init__(self, spark: SparkSession, deployment: Deployment, path: str | None = None):
+        self._spark, self._deployment, self._path = spark, deployment, path
+        self._latest: dict[str, Measured] = {}
+
+    def __call__(self) -> Measured:
+        copy = _unchanging_copy(self._spark, self._deployment, self._path)
+        name = f"{copy.rpartition('/')[2]}-{JoinLimits.of(self._spark).inline_bytes}"
+        if name not in self._latest:
+            keep = partial(folders.write_table, target=self._deployment.path("subs", "censuses", name))
+            self._latest = {name: measure_subscriptions(read_folders(self._spark, [copy], tables.FEATURES), keep)}
+        return self._latest[name]

@@ -1,21 +1,25 @@
 """Handle delivered queue messages: by batch, again by message, and once more after they ran out of deliveries.
 
-However many batches there are, every needed file is matched once, in one spatial join, and the
-pairs are then dealt out to the batches that name the file.
+However many batches there are, every needed file is matched once, in one spatial join, and its
+tile lists are then dealt out to the batches that name it. If that join crashes, it is split until
+the files at fault are found, and those count as bad files.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.deployment import Deployment
 from geoherald.jobs.compare import deliver_per_file
 from geoherald.jobs.outbox import RESULT, Outbox
-from geoherald.jobs.publishing import load_subscriptions
+from geoherald.jobs.publishing import CurrentSubscriptions
+from geoherald.jobs.recovery import Matched, match_surviving, rerun_if_files_change
 from geoherald.operators import events, matching, notices, traffic
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
-from geoherald.sources.tile_stores import Fetched, TileStore
+from geoherald.sources.tile_stores import TileStore
 
 MAX_BATCH_TILES = 1_000
 UNRECOVERED = {"message_id": "string", "source_file": "string", "outcome": "string", "body": "string"}
@@ -32,12 +36,11 @@ def _namings(rows: DataFrame, *unit: str) -> DataFrame:
     return rows.selectExpr(*unit, "explode(source_files) AS source_file")
 
 
-def _match_namings(subscriptions: DataFrame, fetched: Fetched, namings: DataFrame) -> DataFrame:
+def _deal_out(matched: Matched, namings: DataFrame) -> DataFrame:
     """Tile lists per unit of work; a file that a unit names twice counts twice."""
-    pairs = matching.match_pairs(subscriptions, fetched.tiles_of(namings), "source_file")
     unit = [column for column in namings.columns if column != "source_file"]
-    dealt = join_many_to_many(pairs, namings, "source_file", skewed_like=fetched.tiles)
-    return materialize(matching.tile_lists(dealt, *unit))
+    dealt = join_many_to_many(matched.lists, namings, "source_file")
+    return materialize(matching.merge_tile_lists(dealt, *unit))
 
 
 def _batch_outcomes(announcements: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,6 +60,7 @@ def _batch_outcomes(announcements: DataFrame, files: DataFrame) -> DataFrame:
     return materialize(outcomes)
 
 
+@rerun_if_files_change
 def handle_batches(
     root: str, prefix: str | None, messages: DataFrame, store: TileStore, subscriptions: DataFrame | None = None
 ) -> DataFrame:
@@ -68,19 +72,23 @@ def handle_batches(
     outbox = Outbox.open(messages.sparkSession, Deployment(root, prefix))
     with outbox.logging_errors("batches"):
         if subscriptions is None:
-            subscriptions = load_subscriptions(outbox.spark, outbox.deployment)
+            subscriptions = CurrentSubscriptions(outbox.spark, outbox.deployment)()
         announcements = _announcements(messages, prefix)
         fetched = store.fetch(_namings(announcements))
         outcomes = _batch_outcomes(announcements, fetched.files)
+        wanted = _namings(outbox.unsent(outcomes).where("error IS NULL"))
+        matched = match_surviving(outbox, fetched, wanted, subscriptions)
+        if matched.has_crashed_files:
+            outcomes = _batch_outcomes(announcements, matched.files)
         unsent = outbox.unsent(outcomes)
-        wanted = _namings(unsent.where("error IS NULL"), "batch_id", "batch_key")
-        results = _match_namings(subscriptions, fetched, wanted)
+        results = _deal_out(matched, _namings(unsent.where("error IS NULL"), "batch_id", "batch_key"))
         outbox.write_results(results.drop("batch_id"), unsent)
     outbox.notify(unsent)
     outbox.acknowledge(announcements.join(outcomes.where("error IS NOT NULL"), "batch_id", "left_anti"))
     return results.drop("batch_key")
 
 
+@rerun_if_files_change
 def compare_sound_files(
     root: str, prefix: str | None, messages: DataFrame, store: TileStore, subscriptions: DataFrame | None = None
 ) -> DataFrame:
@@ -94,16 +102,17 @@ def compare_sound_files(
     outbox = Outbox.open(messages.sparkSession, Deployment(root, prefix))
     with outbox.logging_errors("sound-files"), outbox.logging_time("sound-files"):
         if subscriptions is None:
-            subscriptions = load_subscriptions(outbox.spark, outbox.deployment)
+            subscriptions = CurrentSubscriptions(outbox.spark, outbox.deployment)()
         announcements = _announcements(messages, prefix)
         outbox.malformed_messages.append_new(announcements.where("kind = 'malformed'"), "receipt_handle")
         namings = _namings(announcements, "batch_id", "concat('files-of-batch-', batch_id) AS batch_key")
-        fetched = store.fetch(namings)
-        namings = materialize(look_up(namings, fetched.files, "source_file"))
+        wanted = outbox.unsent(namings.withColumn("error", F.lit(None).cast("string")))
+        matched = match_surviving(outbox, store.fetch(namings), wanted, subscriptions)
+        verdicts = matched.files.select("source_file", "state", "fault", "error")
+        namings = materialize(look_up(namings, verdicts, "source_file"))
         sound, bad = namings.where("fault IS NULL"), namings.where("fault IS NOT NULL").distinct()
         unsent = materialize(outbox.unsent(notices.split_outcomes(sound.union(bad))))
-        results = _match_namings(subscriptions, fetched, _namings(unsent.where("error IS NULL"), "batch_key"))
-        outbox.write_results(results, unsent)
+        outbox.write_results(_deal_out(matched, _namings(unsent.where("error IS NULL"), "batch_key")), unsent)
         outbox.notify(unsent)
     outbox.acknowledge(announcements)
 
@@ -127,6 +136,7 @@ def publish_batch_status(deployment: Deployment, messages: DataFrame, store: Til
     return stored.select("batch_id", "status", "source_files", "notice")
 
 
+@rerun_if_files_change
 def retry_by_message(
     deployment: Deployment,
     messages: DataFrame,
@@ -143,14 +153,17 @@ def retry_by_message(
     announcements = _announcements(messages, deployment.prefix)
     fetched = store.fetch(_namings(announcements))
     retried = materialize(_retried_messages(announcements, fetched.files, max_batch_tiles))
+    with outbox.logging_errors("retry"):
+        matched = match_surviving(outbox, fetched, _namings(retried.where("status = 'succeeded'")), subscriptions)
+        if matched.has_crashed_files:
+            retried = materialize(_retried_messages(retried.select(announcements.columns), matched.files, 0))
+        succeeded = retried.where("status = 'succeeded'")
+        results = _deal_out(matched, _namings(succeeded, "batch_key"))
+        outbox.write_results(results.select("batch_key", *RESULT), succeeded)
 
-    succeeded = retried.where("status = 'succeeded'")
     failures = events.batch_source_files(retried).drop("error")
     failures = failures.join(retried.where("status = 'failed'").drop("source_files"), "batch_id")
     outcome = ["batch_key", "source_files", "error"]
-    with outbox.logging_errors("retry"):
-        results = _match_namings(subscriptions, fetched, _namings(succeeded, "batch_key"))
-        outbox.write_results(results.select("batch_key", *RESULT), succeeded)
     outbox.notify(outbox.unsent(succeeded.select(outcome).union(failures.select(outcome))))
     outbox.acknowledge(retried.where("status IN ('succeeded', 'skipped')").drop("batch_key"))
 
@@ -184,13 +197,14 @@ def _retried_messages(announcements: DataFrame, files: DataFrame, max_batch_tile
     )
 
 
+@rerun_if_files_change
 def redrive_exhausted(
     deployment: Deployment, messages: DataFrame, store: TileStore, subscriptions: DataFrame
 ) -> DataFrame:
     """Replay the messages that ran out of deliveries, this time with decoded object keys.
 
     Each recovered file gets a result and a notice; the rest goes to ``dead_letters/unrecovered``.
-    Returns an ``outcome`` per message and file: 'recovered', 'missing', 'unreadable' or 'malformed'.
+    Returns an ``outcome`` per message and file: 'recovered', 'missing', 'unreadable', 'crashed' or 'malformed'.
     """
     outbox = Outbox(messages.sparkSession, deployment)
     classified = events.only_arrivals(events.classify_messages(traffic.exhausted_messages(messages)), deployment.prefix)
@@ -200,11 +214,10 @@ def redrive_exhausted(
 
     paths = replayed.where("source_file IS NOT NULL").selectExpr("source_file", "message_id AS version")
     fetched = store.fetch(paths)
-    recovered = Fetched(fetched.usable_files, fetched.tiles)
-    results = deliver_per_file(outbox, recovered, paths, subscriptions)
+    matched = deliver_per_file(outbox, replace(fetched, files=fetched.usable_files), paths, subscriptions)
     report = (
-        replayed.join(fetched.files, "source_file", "left")
-        .join(results.groupBy("source_file").agg(F.expr("sum(size(tiles)) AS pairs")), "source_file", "left")
+        replayed.join(matched.files.unionByName(fetched.files.where("fault IS NOT NULL")), "source_file", "left")
+        .join(matched.lists.groupBy("source_file").agg(F.expr("sum(size(tiles)) AS pairs")), "source_file", "left")
         .withColumn("outcome", F.expr("if(source_file IS NULL, 'malformed', coalesce(fault, 'recovered'))"))
     )
     dead_letters = AppendLog(outbox.spark, deployment.path("dead_letters", "unrecovered"), UNRECOVERED)

@@ -9,10 +9,12 @@ from a census of both inputs. Every row has a home level that suits its size, an
 the coarser of its two home levels.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -81,45 +83,78 @@ class Side:
         return sum(size_class.outline_bytes for size_class in self.census)
 
 
-def take_census(
-    left: DataFrame, right: DataFrame, limits: JoinLimits, find_unreadable: bool = False
-) -> tuple[Side, Side]:
-    """Measure both inputs in at most 60 size classes each, and gather their large geometries, in one pass.
+@dataclass(frozen=True)
+class Measured:
+    """A table with its census, which holds for any number of joins as long as the table doesn't change.
+
+    ``hulls`` has the hull of each size class. ``outlines`` and ``unreadable`` are as in :class:`Side`,
+    and each outline has the hull of its rows as ``box``.
+    """
+
+    rows: DataFrame
+    census: list[SizeClass]
+    hulls: list[Row]
+    outlines: DataFrame
+    unreadable: DataFrame | None
+
+    def facing(self, other: "Measured") -> Side:
+        """Narrowed to the other's hull. That filter reaches the scan, which skips most of a table stored by place."""
+        rows = self.rows.where(boxes.is_complete(BOX) & boxes.overlaps_hull(BOX, other.hulls))
+        outlines = self.outlines.where(boxes.overlaps_hull("box", other.hulls)).drop("box")
+        return Side(_with_extent(rows), self.census, outlines, self.unreadable)
+
 
-    Each input is also narrowed to the other's hull. That filter reaches the Parquet scan, so a
-    local batch reads little of a large table that is stored by place.
+def measure(
+    tables: Sequence[DataFrame],
+    limits: JoinLimits,
+    find_unreadable: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> list[Measured]:
+    """Measure tables in at most 60 size classes each, and gather their large geometries, all in one pass.
+
+    ``keep`` stores the tallies of that pass, or hands back those that it stored earlier.
     """
-    inputs = (left, right) if find_unreadable else (_near(left, right, limits), _near(right, left, limits))
-    measured = [_measure(rows, number, limits, find_unreadable) for number, rows in enumerate(inputs)]
-    both = measured[0].unionByName(measured[1], allowMissingColumns=True)
-    tallies = both.groupBy(*both.drop(*_EXTENT, "box", "row_bytes").columns, "_size").agg(
+    measured = (_measure(rows, number, limits, find_unreadable) for number, rows in enumerate(tables))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measured)
+    tallies = stacked.groupBy(*stacked.drop(*_EXTENT, "box", "row_bytes").columns, "_size").agg(
         F.expr("count(*) AS rows"),
         F.expr("sum(row_bytes) AS bytes"),
         F.expr("sum((_x1 - _x0) * (_y1 - _y0)) AS area"),
         F.expr("sum(_x1 - _x0 + _y1 - _y0) AS half_perimeter"),
         boxes.hull("box").alias("box"),
     )
-    if any("geometry" in rows.columns for rows in inputs):
-        tallies = materialize(tallies)
+    if any("geometry" in rows.columns for rows in tables):
+        tallies = keep(tallies)
     totals = F.expr(
         "struct(_size, sum(rows), sum(bytes), sum(coalesce(octet_length(outline), 0)), sum(area), sum(half_perimeter))"
     )
     boxed = tallies.where("has_box")
     census = boxed.groupBy("side", "_size").agg(totals.alias("totals"), boxes.hull("box").alias("hull")).collect()
 
-    def side(number: int) -> Side:
-        other_hulls, kept = [row.hull for row in census if row.side != number], f"unreadable_{number}"
-        rows = inputs[number].where(boxes.is_complete(BOX) & boxes.overlaps_hull(BOX, other_hulls))
+    def table(number: int) -> Measured:
+        own, kept = [row for row in census if row.side == number], f"unreadable_{number}"
         outlines = boxed.where(f"side = {number} AND outline IS NOT NULL")
-        outlines = outlines.where(boxes.overlaps_hull("box", other_hulls))
+        outlines = outlines.selectExpr("_size", "outline AS geometry", "box")
         unreadable = None
         if find_unreadable:
             copies = tallies.where(f"{kept} IS NOT NULL").selectExpr(kept, "explode(sequence(1, rows))")
             unreadable = copies.select(f"{kept}.*")
-        classes = [SizeClass(*row.totals) for row in census if row.side == number]
-        return Side(_with_extent(rows), classes, outlines.selectExpr("_size", "outline AS geometry"), unreadable)
+        classes = [SizeClass(*row.totals) for row in own]
+        return Measured(tables[number], classes, [row.hull for row in own], outlines, unreadable)
+
+    return [table(number) for number in range(len(tables))]
 
-    return side(0), side(1)
+
+def take_census(
+    left: DataFrame | Measured, right: DataFrame, limits: JoinLimits, find_unreadable: bool = False
+) -> tuple[Side, Side]:
+    """Both inputs of a join, each narrowed to the other's hull. A left one that is measured isn't read for this."""
+    if isinstance(left, Measured):
+        (right,) = measure([right if find_unreadable else _near(right, left.rows, limits)], limits, find_unreadable)
+    else:
+        inputs = (left, right) if find_unreadable else (_near(left, right, limits), _near(right, left, limits))
+        left, right = measure(inputs, limits, find_unreadable)
+    return left.facing(right), right.facing(left)
 
 
 def _near(rows: DataFrame, other: DataFrame, limits: JoinLimits) -> DataFrame:

@@ -1,15 +1,21 @@
 """Match subscriptions with tiles, and summarise the matches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.functions import aggregates, boxes
 from geoherald.operators.features import stack_tables, with_exact_boxes
+from geoherald.operators.grid import Measured, measure
 from geoherald.operators.ordered import with_position
-from geoherald.operators.skew import look_up
+from geoherald.operators.skew import JoinLimits, look_up
 from geoherald.operators.spatial_join import checked_intersects_join, flag_candidates, intersects_join, self_join
 from geoherald.session import materialize
 
+# A table of features, or what :func:`measure_subscriptions` has made of one.
+Subscriptions = DataFrame | Measured
+
 
 def as_aois(features: DataFrame, *carried: str) -> DataFrame:
     """Features as one input of a join, keyed by ``aoi_key``, with further columns or SQL expressions."""
@@ -21,9 +27,19 @@ def as_tiles(features: DataFrame, *carried: str) -> DataFrame:
     return features.selectExpr("pk_and_model AS tile_key", "geometry", "geometry_bbox", *carried)
 
 
-def match_pairs(subscriptions: DataFrame, tiles: DataFrame, *tile_columns: str) -> DataFrame:
+def measure_subscriptions(
+    subscriptions: Subscriptions, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> Measured:
+    """Take the census that every match begins with, once for any number of matches. ``keep`` stores it."""
+    if isinstance(subscriptions, Measured):
+        return subscriptions
+    return measure([as_aois(subscriptions)], JoinLimits.of(subscriptions.sparkSession), keep=keep)[0]
+
+
+def match_pairs(subscriptions: Subscriptions, tiles: DataFrame, *tile_columns: str) -> DataFrame:
     """``aoi_key``, ``tile_key`` and the given tile columns for every matching pair of rows."""
-    pairs = intersects_join(as_aois(subscriptions), as_tiles(tiles, *tile_columns))
+    areas = subscriptions if isinstance(subscriptions, Measured) else as_aois(subscriptions)
+    pairs = intersects_join(areas, as_tiles(tiles, *tile_columns))
     return pairs.select("aoi_key", "tile_key", *tile_columns)
 
 
@@ -43,6 +59,11 @@ def tile_lists(pairs: DataFrame, *batch_columns: str) -> DataFrame:
     return grouped.agg(aggregates.sorted_list("tile_key").alias("tiles"))
 
 
+def merge_tile_lists(lists: DataFrame, *batch_columns: str) -> DataFrame:
+    """Make one list of all :func:`tile_lists` with the same batch and subscription key."""
+    return lists.groupBy(*batch_columns, "aois").agg(F.expr("sort_array(flatten(collect_list(tiles))) AS tiles"))
+
+
 def paged_tile_lists(pairs: DataFrame, page_size: int) -> DataFrame:
     """As :func:`tile_lists`, with each sorted list cut into rows of ``page_size`` tiles, numbered by ``page``.
 

@@ -50,11 +50,11 @@ def look_up(
     return salted_join(rows, table, keys, busy_keys(keys, sample, sample.where("false")), how)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """As :func:`look_up`, for an inner join in which a key may be busy on either side, or on both."""
     if spark_broadcasts(right):
         return left.join(right, key)
-    samples = (_key_sample(side, [key]) for side in (skewed_like or left, right))
+    samples = (_key_sample(side, [key]) for side in (left, right))
     return salted_join(left, right, [key], busy_keys([key], *samples))
 
 

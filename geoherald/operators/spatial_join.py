@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from geoherald.functions import boxes
 from geoherald.functions.geometry import INTERSECTS, RELATION
-from geoherald.operators.grid import BOX, Side, join_sides, take_census
+from geoherald.operators.grid import BOX, Measured, Side, join_sides, take_census
 from geoherald.operators.refinement import refine
 from geoherald.operators.skew import JoinLimits
 
 
-def _sides(left: DataFrame, right: DataFrame, find_unreadable: bool = False) -> tuple[Side, Side]:
-    return take_census(left, right, JoinLimits.of(left.sparkSession), find_unreadable)
+def _sides(left: DataFrame | Measured, right: DataFrame, find_unreadable: bool = False) -> tuple[Side, Side]:
+    return take_census(left, right, JoinLimits.of(right.sparkSession), find_unreadable)
 
 
 def bbox_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def bbox_join(left: DataFrame, right: DataFrame, condition: Column | None = None
     return join_sides(*sides, JoinLimits.of(left.sparkSession), condition)
 
 
-def intersects_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
+def intersects_join(left: DataFrame | Measured, right: DataFrame, condition: Column | None = None) -> DataFrame:
     """Pairs of rows whose boxes overlap and whose geometries share a point.
 
     ``condition`` is a further test on the carried columns, applied before geometries are compared.

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.jobs.outbox import Outbox
+from geoherald.jobs.publishing import CurrentSubscriptions
 from geoherald.plans.messages import DECODED_MESSAGES_SQL
 from geoherald.plans.reporting import STATUS_SQL
 from geoherald.plans.workspace import new_deployment, tile_store
@@ -72,7 +73,8 @@ def stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match tile files as they appear in a folder, without any queue."""
     deployment, folder = new_deployment(spark, "landed"), table_path(data_dir, "tiles")
-    landing.compare_landed(spark, folder, deployment, _reader(spark, data_dir), CATCH_UP).awaitTermination()
+    subscriptions = CurrentSubscriptions(spark, deployment, table_path(data_dir, "subscriptions"))
+    landing.compare_landed(spark, folder, deployment, subscriptions, CATCH_UP).awaitTermination()
     return landing.results_per_file(spark, deployment)
 
 

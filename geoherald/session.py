@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoherald.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -108,5 +109,16 @@ def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFram
     return rows.repartition(tasks, *(by or rows.columns))
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Spark's own scan of files, or of folders to any depth, with paths taken literally and nothing checked."""
+    # Spark would start a task for every single path that it lists.
+    earlier = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(folders.literal, paths))
+    finally:
+        spark.conf.set(_LISTING_TASKS, earlier)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

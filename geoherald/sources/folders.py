@@ -1,15 +1,19 @@
-"""Publish folders all at once: write beside the target, then rename.
+"""Publish folders all at once.
 
-A folder counts as published once it holds the marker file ``_PUBLISHED``. Object stores move one
-file after another, so there the marker is written last. A repeated step leaves a published output
-alone, and sets an unmarked one aside to make it anew. Nothing is ever overwritten, and the only
-folders removed are the staging folders made here.
+A folder counts as published once it holds the marker ``_PUBLISHED``, a manifest of its files. Where
+folders can be renamed, it is written beside its target and renamed with the marker inside. Object
+stores move one file after another. There a claim is written into the target first, which names the
+staged files and proves that the folder is this library's, and the marker comes last.
+
+A repeated step leaves a published folder alone and completes a claimed one. Any other folder with
+files in it is someone else's, and is refused. The only folders removed are the staging folders made here.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
 from uuid import uuid4
 
 import pyarrow.fs as arrow_fs
@@ -18,14 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 ROW_GROUP_ROWS = 100_000
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": str(ROW_GROUP_ROWS)}
 
-MARKER = "_PUBLISHED"
+MARKER, CLAIM = "_PUBLISHED", "_GEOHERALD_CLAIM"
 # Folders that hold output which is still being written, or was never finished.
 UNFINISHED = re.compile(r"(^|/)_(staging|abandoned)-[0-9a-f]{32}(/|$)")
 RENAMES_ATOMICALLY = ("local", "hdfs")
 
+_MOVES_AT_ONCE = 16
 _connected: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
+class ForeignFolderError(FileExistsError):
+    """An output's place holds files that this library didn't put there."""
+
+
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for a pattern."""
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
@@ -88,19 +97,82 @@ def is_published(uri: str) -> bool:
     return filesystem.get_file_info(f"{path}/{MARKER}").is_file
 
 
-def reveal(staged_uri: str, target_uri: str, move_folder: Callable[[str, str], None]) -> None:
-    """Turn a finished folder into the published ``target_uri``. Works inside tasks as well."""
-    (filesystem, staged), (_, target) = arrow_location(staged_uri), arrow_location(target_uri)
-    found = filesystem.get_file_info(target)
-    if found.is_file:
-        raise FileExistsError(target_uri)
-    if found.type == arrow_fs.FileType.Directory:
-        move_folder(target_uri, f"{target_uri.rpartition('/')[0]}/_abandoned-{uuid4().hex}")
-    if is_atomic := filesystem.type_name in RENAMES_ATOMICALLY:
-        filesystem.open_output_stream(f"{staged}/{MARKER}").close()
-    move_folder(staged_uri, target_uri)
-    if not is_atomic:
-        filesystem.open_output_stream(f"{target}/{MARKER}").close()
+def renames_atomically(uri: str) -> bool:
+    return arrow_location(uri)[0].type_name in RENAMES_ATOMICALLY
+
+
+def is_vacant(uri: str) -> bool:
+    filesystem, path = arrow_location(uri)
+    return filesystem.get_file_info(path).type == arrow_fs.FileType.NotFound
+
+
+def files_under(uri: str) -> list[str]:
+    """The sorted relative paths of all files in a folder, to any depth."""
+    filesystem, path = arrow_location(uri)
+    entries = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=True))
+    return sorted(entry.path.removeprefix(f"{path}/") for entry in entries if entry.is_file)
+
+
+def read_record(uri: str) -> dict | None:
+    """The content of a small JSON file, if it is there."""
+    filesystem, path = arrow_location(uri)
+    try:
+        with filesystem.open_input_stream(path) as file:
+            return json.loads(file.read() or "{}")
+    except (FileNotFoundError, NotADirectoryError):
+        return None
+
+
+def write_record(uri: str, record: dict) -> None:
+    """Write or replace a small JSON file, so that a reader finds either the earlier content or all of the new."""
+    filesystem, path = arrow_location(uri)
+    folder, _, name = path.rpartition("/")
+    filesystem.create_dir(folder)
+    draft = f"{folder}/.{name}-{uuid4().hex}.draft" if renames_atomically(uri) else path
+    with filesystem.open_output_stream(draft) as file:
+        file.write(json.dumps(record).encode())
+    if draft != path:
+        filesystem.move(draft, path)
+
+
+def require_own(uri: str) -> None:
+    """Refuse a place that holds files, unless a claim or a marker shows that this library began it."""
+    filesystem, path = arrow_location(uri)
+    files = [path] if filesystem.get_file_info(path).is_file else files_under(uri)
+    if any(not name.startswith(f".{CLAIM}") for name in files):
+        if is_vacant(f"{uri}/{CLAIM}") and not is_published(uri):
+            raise ForeignFolderError(f"{uri} holds files that weren't published there; choose another name.")
+
+
+def _move_files(source_uri: str, target_uri: str, names: Iterable[str]) -> None:
+    (filesystem, source), (_, target) = arrow_location(source_uri), arrow_location(target_uri)
+
+    def move(name: str) -> None:
+        filesystem.create_dir(f"{target}/{name}".rpartition("/")[0])
+        filesystem.move(f"{source}/{name}", f"{target}/{name}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, names))
+
+
+def set_aside(uri: str, names: Iterable[str]) -> None:
+    """Move files that an unfinished attempt left in a claimed folder to a hidden folder beside it."""
+    _move_files(uri, f"{uri.rpartition('/')[0]}/_abandoned-{uuid4().hex}", names)
+
+
+def _complete(target: str) -> bool:
+    """Move in the files that the folder's claim still awaits, and mark it. If some are lost, set the others aside."""
+    claim = read_record(f"{target}/{CLAIM}") or {}
+    if "staged" not in claim:
+        return False
+    staged, claimed = f"{target.rpartition('/')[0]}/{claim['staged']}", set(claim["files"])
+    waiting, arrived = (claimed.intersection(files_under(folder)) for folder in (staged, target))
+    if waiting | arrived != claimed:
+        set_aside(target, arrived)
+        return False
+    _move_files(staged, target, sorted(waiting))
+    write_record(f"{target}/{MARKER}", {"files": claim["files"]})
+    return True
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -111,24 +183,41 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden path under ``parent``; whatever is still there afterwards is removed."""
+def staging_folder(spark: SparkSession, parent: str, is_needed: Callable[[], bool] = lambda: False) -> Iterator[str]:
+    """A new hidden path under ``parent``; whatever is still there afterwards is removed, unless it ``is_needed``."""
     staged = f"{parent}/_staging-{uuid4().hex}"
     try:
         yield staged
     finally:
-        filesystem, location = _hadoop(spark, staged)
-        filesystem.delete(location, True)
+        if not is_needed():
+            filesystem, location = _hadoop(spark, staged)
+            filesystem.delete(location, True)
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
-    """Have ``write`` fill a folder that then becomes ``target``. Does nothing, and says so, if it is published."""
-    target = qualified(spark, target)
+    """Have ``write`` fill a folder that then becomes ``target``. Does nothing, and says so, if it is published.
+
+    If an earlier attempt stopped while moving its files, that move is completed and nothing is written anew.
+    """
+    target, is_half_moved = qualified(spark, target), False
     if is_published(target):
         return False
-    with staging_folder(spark, target.rpartition("/")[0]) as staged:
+    require_own(target)
+    if _complete(target):
+        return True
+    with staging_folder(spark, target.rpartition("/")[0], lambda: is_half_moved) as staged:
         write(staged)
-        reveal(staged, target, partial(rename, spark))
+        manifest = {"files": files_under(staged)}
+        if renames_atomically(target) and is_vacant(target):
+            write_record(f"{staged}/{MARKER}", manifest)
+            rename(spark, staged, target)
+        else:
+            require_own(target)
+            is_half_moved = True
+            write_record(f"{target}/{CLAIM}", manifest | {"staged": staged.rpartition("/")[2]})
+            if not _complete(target):
+                raise OSError(f"Files of {staged} were lost before they were moved to {target}")
+            is_half_moved = False
     return True
 
 

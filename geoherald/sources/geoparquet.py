@@ -50,6 +50,7 @@ def write_geoparquet(features: DataFrame, target: str, rows_per_file: int = 1_00
     Rows are arranged along a Z curve, so each file covers a compact area and readers can skip by
     box. There are at most twice as many files as ``rows_per_file`` requires. ``features`` is read
     more than once, so it should be stored or cheap to compute. File names end in ``label``.
+    A ``target`` that holds someone else's files is refused, and one that was left half moved is completed.
     """
     require_columns(features, "geometry", "geometry_bbox")
     spark = features.sparkSession

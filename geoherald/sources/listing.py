@@ -16,27 +16,46 @@ BOOKKEEPING = re.compile(
     r"|(started|committed)_[^/]*))(/|$)"
 )
 _ENTRY = pa.schema(
-    {"uri": pa.string(), "relative_path": pa.string(), "is_file": pa.bool_(), "landed_at": pa.timestamp("us")}
+    dict.fromkeys(("uri", "relative_path", "stamp"), pa.string())
+    | {"is_file": pa.bool_(), "landed_at": pa.timestamp("us")}
 )
 
 
+def stamp(file: arrow_fs.FileInfo) -> str:
+    """What tells one upload of a path from the next: its size and time, as finely as the store reports it."""
+    return f"{file.size}@{file.mtime_ns}"
+
+
+def _half_moved(uri: str, relative_paths: set[str]) -> set[str]:
+    """The files that a claim names whose folder isn't published yet."""
+    claimed = (path.removesuffix(folders.CLAIM) for path in relative_paths if path.endswith(f"/{folders.CLAIM}"))
+    return {
+        folder + name
+        for folder in claimed
+        if folder + folders.MARKER not in relative_paths
+        for name in folders.read_record(uri + folder + folders.CLAIM).get("files", ())
+    }
+
+
 def walk(uri: str, relative_path: str = "", recursive: bool = True) -> Iterator[dict]:
     """The files at or under ``uri``, but no markers or unfinished output. If not ``recursive``, subfolders too."""
     filesystem, path = folders.arrow_location(uri)
     top = filesystem.get_file_info(path)
     selector = arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-    for entry in [top] if top.is_file else filesystem.get_file_info(selector):
-        below = entry.path.removeprefix(path)
-        is_own = entry.base_name == folders.MARKER or folders.UNFINISHED.search(below)
-        if (entry.is_file or not recursive) and not is_own:
+    found = [top] if top.is_file else filesystem.get_file_info(selector)
+    entries = {entry.path.removeprefix(path): entry for entry in found}
+    half_moved = _half_moved(uri, set(entries))
+    for below, entry in entries.items():
+        is_own = entry.base_name in (folders.MARKER, folders.CLAIM) or folders.UNFINISHED.search(below)
+        if (entry.is_file or not recursive) and not is_own and below not in half_moved:
             names = {"uri": uri.removeprefix("file:") + below, "relative_path": relative_path + below}
-            yield names | {"is_file": entry.is_file, "landed_at": entry.mtime}
+            yield names | {"stamp": stamp(entry), "is_file": entry.is_file, "landed_at": entry.mtime}
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``uri``, ``relative_path`` and ``landed_at`` (UTC) of the files at or under ``paths``; tasks share subfolders.
+    """``uri``, ``relative_path``, :func:`stamp` and ``landed_at`` (UTC) of the files at or under ``paths``.
 
-    A relative path starts with a slash, or is empty for a file that was named itself.
+    Tasks share the subfolders. A relative path starts with a slash, or is empty for a file that was named itself.
     """
 
     def open_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

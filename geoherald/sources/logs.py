@@ -1,48 +1,152 @@
-"""Stored tables that grow by named loads, so that applying a load again changes nothing.
+"""Stored tables that grow by named entries, so that adding an entry again changes nothing.
 
-Each table expects one writer at a time.
+Each entry is a published folder. The hidden ``_index`` beside them holds a manifest, which names the
+few most recent entries, and the segments into which all earlier ones have been compacted. Eight
+segments of one level are merged into one of the next. So a read opens the manifest and a number of
+folders that grows only with the logarithm of the history, and never lists the entries.
+
+The manifest names an entry before it is written and a segment after, so a stop at any step leaves the
+table whole. Threads may share a table, but only one process at a time may write to it.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geoherald.sources import folders, parquet_files
+from geoherald.session import scan_parquet
+from geoherald.sources import commits, folders
 from geoherald.sources.tables import Schema, ddl
 
+_SEGMENTS_PER_LEVEL = 8
+_writers: dict[str, RLock] = defaultdict(RLock)
+
+
+@dataclass
+class _Manifest:
+    """A ``recent`` entry counts once it is published. The segment ``unfolding`` has entries without a folder yet."""
+
+    recent: list[str]
+    levels: list[list[str]] = field(default_factory=lambda: [[]])
+    unfolding: str | None = None
+
+
+def _is_published(folder: str, entry: str) -> Column:
+    def look(entries: pa.Array) -> pa.Array:
+        entries = entries.dictionary_encode()
+        found = [folders.is_published(f"{folder}/{name}") for name in entries.dictionary.to_pylist()]
+        return pa.array(found, pa.bool_()).take(entries.indices)
+
+    return F.arrow_udf(look, "boolean").asNondeterministic()(entry)
+
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A table with one folder per entry."""
+    """A table with one folder per entry.
+
+    Entries are compacted whenever there are over ``most_recent`` of them. ``arrange`` shapes the rows
+    of each new segment, and ``segment_folder`` is the place for segments, if not the index.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
+    most_recent: int = 16
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")
+    segment_folder: str | None = None
 
     def has(self, entry: str) -> bool:
-        return folders.is_published(folders.qualified(self.spark, f"{self.path}/{entry}"))
+        return folders.is_published(f"{self._uri}/{entry}")
 
     def append(self, entry: str, rows: DataFrame) -> bool:
         """Add the rows all at once, unless the entry is there already."""
-        return folders.write_once(_conform(rows, self.schema), f"{self.path}/{entry}")
+        with self._writing() as manifest:
+            if entry not in manifest.recent and not self.has(entry):
+                manifest.recent.append(entry)
+                self._save(manifest)
+            return folders.write_once(_conform(rows, self.schema), f"{self.path}/{entry}")
 
     def append_each(self, entry_column: str, rows: DataFrame) -> None:
-        """As :meth:`append`, for all the entries that a column names, side by side."""
-        named = rows.withColumn("_entry", rows[entry_column])
-        parquet_files.publish_small_groups(_conform(named, self.schema | {"_entry": "string"}), "_entry", self.path)
+        """As :meth:`append`, for all the entries that a column names, however many. They start out as one segment."""
+        named = _conform(rows.withColumn("_entry", rows[entry_column]), self.schema | {"_entry": "string"})
+        with self._writing() as manifest:
+            manifest.unfolding = self._new_segment(named.where(~_is_published(self._uri, "_entry")))
+            manifest.levels[0].append(manifest.unfolding)
+            self._save(manifest)
+            self._unfold(manifest)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key the table doesn't have yet."""
         self.append(uuid4().hex, rows.join(self.read(), key, "left_anti"))
 
     def read(self) -> DataFrame:
-        """The rows of all published entries."""
-        entries = folders.published_children(self.spark, self.path)
-        if entries and entries == folders.children(self.spark, self.path):
-            return read_folders(self.spark, [self.path], self.schema)
-        return read_folders(self.spark, [f"{self.path}/{entry}" for entry in entries], self.schema)
+        """The rows of all entries."""
+        manifest = self._manifest()
+        segments = [self._segment(name) for level in manifest.levels for name in level]
+        return read_folders(self.spark, segments + self._published(manifest.recent), self.schema)
+
+    def read_entry(self, entry: str) -> DataFrame:
+        return read_folders(self.spark, self._published([entry]), self.schema)
+
+    @property
+    def _uri(self) -> str:
+        return folders.qualified(self.spark, self.path)
+
+    def _segment(self, name: str) -> str:
+        return f"{self.segment_folder or f'{self.path}/_index'}/{name}"
+
+    def _published(self, entries: list[str]) -> list[str]:
+        uri = self._uri
+        return [f"{uri}/{entry}" for entry in entries if folders.is_published(f"{uri}/{entry}")]
+
+    def _manifest(self) -> _Manifest:
+        """Entries that were there before any manifest are adopted, and compacted by the next write."""
+        record = folders.read_record(f"{self._uri}/_index/manifest.json")
+        return _Manifest(**record) if record else _Manifest(folders.children(self.spark, self.path))
+
+    def _save(self, manifest: _Manifest) -> None:
+        folders.write_record(f"{self._uri}/_index/manifest.json", asdict(manifest))
+
+    @contextmanager
+    def _writing(self) -> Iterator[_Manifest]:
+        with _writers[self._uri]:
+            manifest = self._manifest()
+            self._unfold(manifest)
+            yield manifest
+            self._compact(manifest)
+
+    def _new_segment(self, rows: DataFrame) -> str:
+        name = f"segment-{uuid4().hex}"
+        folders.write_once(rows, self._segment(name))
+        return name
+
+    def _unfold(self, manifest: _Manifest) -> None:
+        if manifest.unfolding:
+            rows = read_folders(self.spark, [self._segment(manifest.unfolding)], self.schema | {"_entry": "string"})
+            commits.commit_small_groups(rows, "_entry", self.path)
+            manifest.unfolding = None
+            self._save(manifest)
+
+    def _compact(self, manifest: _Manifest) -> None:
+        def merge(names: list[str], paths: list[str], level: int) -> None:
+            segment = self._new_segment(self.arrange(read_folders(self.spark, paths, self.schema)))
+            if level == len(manifest.levels):
+                manifest.levels.append([])
+            manifest.levels[level].append(segment)
+            names.clear()
+            self._save(manifest)
+
+        if len(manifest.recent) > self.most_recent:
+            merge(manifest.recent, self._published(manifest.recent), 0)
+        for level, segments in enumerate(manifest.levels):
+            if len(segments) >= _SEGMENTS_PER_LEVEL:
+                merge(segments, list(map(self._segment, segments)), level + 1)
 
 
 @dataclass(frozen=True)
@@ -51,37 +155,30 @@ class MergedTable:
 
     ``combine`` reduces rows of the table's schema to one per key, and must not care how they are
     ordered or grouped. A merge then only has to write its own reduced load, whatever the size of
-    the table, and readers combine the last snapshot with the loads since.
+    the table, and readers combine a few snapshots with the loads since.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     combine: Callable[[DataFrame], DataFrame]
-    loads_per_snapshot: int = 30
+    loads_per_snapshot: int = 16
 
     def merge(self, load: str, rows: DataFrame) -> bool:
         """Upsert the rows all at once, unless a load of that name was merged before."""
-        loads = folders.published_children(self.spark, f"{self.path}/loads")
-        if any(name.partition("-")[2] == load for name in loads):
-            return False
-        number = f"{len(loads) + 1:010d}"
-        folders.write_once(self._combined(_conform(rows, self.schema)), f"{self.path}/loads/{number}-{load}")
-        if len(self._current_parts()) > self.loads_per_snapshot:
-            folders.write_once(self.read(), f"{self.path}/snapshots/{number}")
-        return True
+        return self._loads.append(load, self._combined(_conform(rows, self.schema)))
 
     def read(self) -> DataFrame:
-        return self._combined(read_folders(self.spark, self._current_parts(), self.schema))
+        return self._combined(self._loads.read())
+
+    @property
+    def _loads(self) -> AppendLog:
+        loads, snapshots = f"{self.path}/loads", f"{self.path}/snapshots"
+        return AppendLog(self.spark, loads, self.schema, self.loads_per_snapshot, self._combined, snapshots)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return _conform(self.combine(rows), self.schema)
 
-    def _current_parts(self) -> list[str]:
-        snapshot = folders.published_children(self.spark, f"{self.path}/snapshots")[-1:]
-        loads = folders.published_children(self.spark, f"{self.path}/loads")[int(snapshot[0]) if snapshot else 0 :]
-        return [f"{self.path}/snapshots/{name}" for name in snapshot] + [f"{self.path}/loads/{name}" for name in loads]
-
 
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items()))
@@ -89,6 +186,4 @@ def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def read_folders(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
     """Read folders that the library wrote itself, and so needn't check."""
-    if not paths:
-        return folders.empty_table(spark, ddl(schema))
-    return spark.read.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(*map(folders.literal, paths))
+    return scan_parquet(spark, paths, ddl(schema)) if paths else folders.empty_table(spark, ddl(schema))

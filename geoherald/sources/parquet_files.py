@@ -1,17 +1,12 @@
-"""Write Parquet from tasks with PyArrow, for what Spark's writer can't do.
+"""Write Parquet from tasks with PyArrow, for what Spark's writer can't do: footer metadata, and chosen file names."""
 
-That is footer metadata, which GeoParquet needs, and one result folder per batch, empty ones
-included. A retried task uses the same file names again, and so replaces its own files.
-"""
-
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -54,36 +49,33 @@ def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    filesystem, folder = folders.arrow_location(folder)
-    filesystem.create_dir(folder)
-    draft = f"{folder}/.{name}-{uuid4().hex}.draft"
-    with pq.ParquetWriter(draft, schema, filesystem, compression="zstd") as writer:
+def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted column, with its rows, but without that column."""
+    return ((value, map(itemgetter(1), pieces)) for value, pieces in groupby(_runs(batches, key), itemgetter(0)))
+
+
+def write_file(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+    filesystem, path = folders.arrow_location(uri)
+    filesystem.create_dir(path.rpartition("/")[0])
+    with pq.ParquetWriter(path, schema, filesystem, compression="zstd") as writer:
         for row_group in _row_groups(batches):
             writer.write_table(row_group.cast(schema))
-    filesystem.move(draft, f"{folder}/{name}")
 
 
-def _exists(uri: str) -> bool:
-    filesystem, path = folders.arrow_location(uri)
-    return filesystem.get_file_info(path).type != arrow_fs.FileType.NotFound
+def _replace_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+    """The file appears whole. A retried task uses the same name again, and so replaces its own file."""
+    (filesystem, path), draft = folders.arrow_location(folder), f".{name}-{uuid4().hex}.draft"
+    write_file(f"{folder}/{draft}", schema, batches)
+    filesystem.move(f"{path}/{draft}", f"{path}/{name}")
 
 
-def _move_folder(source_uri: str, target_uri: str) -> None:
-    """Where files move one by one, staged ones are copied instead, so that a retried task still finds them all."""
-    (filesystem, source), (_, target) = folders.arrow_location(source_uri), folders.arrow_location(target_uri)
-    if filesystem.type_name not in folders.RENAMES_ATOMICALLY:
-        transfer = filesystem.copy_file if folders.UNFINISHED.search(source) else filesystem.move
-        filesystem.create_dir(target)
-        for file in filesystem.get_file_info(arrow_fs.FileSelector(source)):
-            transfer(file.path, f"{target}/{file.base_name}")
-    else:
-        filesystem.move(source, target)
+def part_name() -> str:
+    return f"part-{TaskContext.get().partitionId():05d}"
 
 
-def _run_tasks(rows: DataFrame, task) -> None:
+def run_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     def without_output(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task(batches, f"part-{TaskContext.get().partitionId():05d}")
+        task(batches)
         yield from ()
 
     rows.mapInArrow(without_output, "done boolean").collect()
@@ -95,54 +87,21 @@ def write_partitions(
     """Write each partition into files of at most ``rows_per_file`` rows; an empty table gives one file."""
     schema = to_arrow_schema(rows.schema).with_metadata(metadata)
 
-    def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         for number, pieces in groupby(_numbered_slices(batches, rows_per_file), itemgetter(0)):
-            _write_file(folder, f"{part}-{number:05d}-{label}.parquet", schema, map(itemgetter(1), pieces))
+            _replace_file(folder, f"{part_name()}-{number:05d}-{label}.parquet", schema, map(itemgetter(1), pieces))
 
-    _run_tasks(rows, write)
+    run_tasks(rows, write)
     if not folders.exists(rows.sparkSession, folder):
-        _write_file(folder, f"empty-{label}.parquet", schema, [])
-
-
-def publish_per_key(rows: DataFrame, keys: DataFrame, folder: str, most_keys: int | None = None) -> None:
-    """Publish ``<folder>/<key>`` for each of the distinct ``keys``, holding that key's rows, if any.
-
-    ``keys`` has one column, which ``rows`` has too. A published folder is left alone, and a
-    half-moved one is made anew. A key with many rows is written by several tasks. ``most_keys``,
-    if known, spares idle tasks.
-    """
-    spark, (key,) = rows.sparkSession, keys.columns
-    folder, schema = folders.qualified(spark, folder), to_arrow_schema(rows.drop(key).schema)
-    with folders.staging_folder(spark, folder) as staged:
-
-        def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
-            for name, pieces in groupby(_runs(batches, key), itemgetter(0)):
-                if not folders.is_published(f"{folder}/{name}"):
-                    _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
-
-        def reveal(batches: Iterator[pa.RecordBatch], part: str) -> None:
-            for name in chain.from_iterable(batch[key].to_pylist() for batch in batches):
-                source, target = f"{staged}/{name}", f"{folder}/{name}"
-                if not folders.is_published(target):
-                    if not _exists(source):
-                        _write_file(source, f"{part}.parquet", schema, [])
-                    folders.reveal(source, target, _move_folder)
-
-        _run_tasks(rows.hint("rebalance", key).sortWithinPartitions(key), write)
-        cores = spark.sparkContext.defaultParallelism
-        _run_tasks(keys if most_keys == 1 else keys.repartition(min(most_keys or cores, cores), key), reveal)
-
-
-def publish_small_groups(rows: DataFrame, key: str, folder: str) -> None:
-    """As :func:`publish_per_key`, in a single job, for the keys that occur in ``rows``. Each should have few rows."""
-    spark = rows.sparkSession
-    folder, schema = folders.qualified(spark, folder), to_arrow_schema(rows.drop(key).schema)
-    with folders.staging_folder(spark, folder) as staged:
-
-        def write(batches: Iterator[pa.RecordBatch], part: str) -> None:
-            for name, pieces in groupby(_runs(batches, key), itemgetter(0)):
-                if not folders.is_published(f"{folder}/{name}"):
-                    _write_file(f"{staged}/{name}", f"{part}.parquet", schema, map(itemgetter(1), pieces))
-                    folders.reveal(f"{staged}/{name}", f"{folder}/{name}", _move_folder)
-
-        _run_tasks(rows.repartition(key).sortWithinPartitions(key), write)
+        _replace_file(folder, f"empty-{label}.parquet", schema, [])
+
+
+def write_file_per_key(rows: DataFrame, key: str, folder: str) -> None:
+    """Write ``<folder>/<key>.parquet`` for the keys that occur in ``rows``. Each should have few rows."""
+    folder, schema = folders.qualified(rows.sparkSession, folder), to_arrow_schema(rows.drop(key).schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        for name, pieces in by_key(batches, key):
+            _replace_file(folder, f"{name}.parquet", schema, pieces)
+
+    run_tasks(rows.repartition(key).sortWithinPartitions(key), write)

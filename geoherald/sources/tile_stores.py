@@ -1,47 +1,58 @@
 """Get the tiles of named files, and tell which of those files can't be used."""
 
-import errno
-import io
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoherald.deployment import Deployment
-from geoherald.functions import geometry, wkb
-from geoherald.functions.boxes import BOX_FIELDS
+from geoherald.functions import geometry
+from geoherald.functions.paths import from_file_uri
 from geoherald.operators.skew import look_up, spark_broadcasts
-from geoherald.session import materialize, shuffle_partitions, spread
-from geoherald.sources import folders
-from geoherald.sources.tables import FEATURES, conform, ddl
+from geoherald.session import materialize, scan_parquet, shuffle_partitions, spread
+from geoherald.sources import folders, tile_checks
+from geoherald.sources.tables import FEATURES, ddl
 
 _MOST_PATHS_IN_A_FILTER = 200
-_ROWS_AT_ONCE, _BYTES_AT_ONCE = 65_536, 16 << 20
-# The Parquet columns of a tile file, with the types that each may have.
-_COLUMNS = {"pk_and_model": ["STRING"], "geometry": ["BYTE_ARRAY"]}
-_COLUMNS |= {f"geometry_bbox.{field}": ["FLOAT", "DOUBLE"] for field in BOX_FIELDS}
-_FINDINGS = "source_file string, tile_rows bigint, unreadable_rows bigint, refusal string, detail string"
+# Spark's driver holds the list of the files that one scan reads.
+_MOST_FILES_IN_A_SCAN = 100_000
+_TILE = f"source_file string, {ddl(FEATURES)}, origin string"
+_FOUND = "uri string, stamp string, size_bytes bigint"
+_FINDINGS = (
+    f"source_file string, {_FOUND}, refusal string, detail string, tile_rows bigint, unreadable_rows bigint,"
+    " suits_spark boolean, origins array<string>"
+)
+# Paths that Spark reports back just as they were given.
+_PLAIN_PATH = re.compile(r"/|(?!file:)[a-z0-9]+://")
+
+
+class FileChangedError(RuntimeError):
+    """A file was overwritten or removed after it was checked, so what was read from it can't be trusted."""
 
 
 @dataclass(frozen=True)
 class Fetched:
-    """Two stored tables: the ``tiles`` that could be read, and a row for each of the ``files``.
+    """A stored row for each of some ``files``, and the way to their tiles.
 
     That row has ``source_file``, ``tile_rows`` and the first ``state`` that applies of 'not_found',
-    'damaged', 'missing_column', 'bad_geometry', 'empty' and 'ok'. The first four come with an
-    ``error``, and with a ``fault``: 'missing' for the first, else 'unreadable'.
+    'replaced', 'damaged', 'missing_column', 'bad_geometry', 'empty' and 'ok'. All but the last two
+    come with an ``error``, and with a ``fault``: 'missing' for the first two, else 'unreadable'.
+
+    Given some of these rows, ``tiles_of`` returns their tiles, and ``first_changed`` the path of one
+    whose file is no longer as it was checked, if there is any.
     """
 
     files: DataFrame
-    tiles: DataFrame
+    tiles_of: Callable[[DataFrame], DataFrame]
+    first_changed: Callable[[DataFrame], str | None] = lambda files: None
 
     @property
     def usable_files(self) -> DataFrame:
@@ -52,11 +63,18 @@ class Fetched:
         """The files whose rows could all be read, though some geometries may be bad."""
         return self.files.where("state IN ('bad_geometry', 'empty', 'ok')")
 
-    def tiles_of(self, paths: DataFrame) -> DataFrame:
-        """The tiles of some of the files. If picking them takes a shuffle, they are stored, so that it runs once."""
-        paths = materialize(paths.select("source_file").distinct())
-        picked = look_up(self.tiles, paths, "source_file", "left_semi")
-        return picked if spark_broadcasts(paths) else materialize(picked)
+    @property
+    def tiles(self) -> DataFrame:
+        return self.tiles_of(self.readable_files)
+
+    @contextmanager
+    def unchanged(self, files: DataFrame) -> Iterator[None]:
+        """However the block ends, raise :class:`FileChangedError` if one of the files has changed by then."""
+        try:
+            yield
+        finally:
+            if path := self.first_changed(files):
+                raise FileChangedError(path)
 
 
 class TileStore(Protocol):
@@ -64,42 +82,57 @@ class TileStore(Protocol):
         """Look up the files in the column ``source_file``, which may repeat."""
 
 
-def _judge(findings: DataFrame) -> DataFrame:
-    """Sum up what was found in the parts of each file."""
+def _judge(findings: DataFrame, **further: str) -> DataFrame:
+    """Sum up what was found in the parts of each file, with ``further`` aggregates."""
     files = findings.groupBy("source_file").agg(
         F.expr("coalesce(sum(tile_rows), 0) AS tile_rows"),
         F.expr("sum(unreadable_rows) AS unreadable_rows"),
         F.expr("min(refusal) AS refusal"),
         F.expr("min_by(detail, refusal) AS detail"),
+        *(F.expr(aggregate).alias(name) for name, aggregate in further.items()),
     )
     return materialize(
         files.selectExpr(
             "source_file",
             "tile_rows",
             "coalesce(refusal, if(unreadable_rows > 0, 'bad_geometry', if(tile_rows = 0, 'empty', 'ok'))) AS state",
-            "if(state IN ('empty', 'ok'), NULL, if(state = 'not_found', 'missing', 'unreadable')) AS fault",
+            "CASE WHEN state IN ('not_found', 'replaced') THEN 'missing'"
+            " WHEN state NOT IN ('empty', 'ok') THEN 'unreadable' END AS fault",
             "CASE WHEN state = 'not_found' THEN concat('MissingFile: ', source_file)"
+            " WHEN state = 'replaced' THEN concat('ReplacedFile: ', source_file, ' was overwritten before its turn')"
             " WHEN refusal IS NOT NULL THEN concat('UnreadableFile: ', source_file, ': ', detail)"
             " WHEN unreadable_rows > 0 THEN concat('UnreadableGeometry: ', unreadable_rows, ' rows of ', source_file)"
             " END AS error",
+            *further,
         )
     )
 
 
+def _few_paths(paths: DataFrame) -> list[str] | None:
+    """A list that is short enough to become a filter, by which Parquet skips the other files' row groups."""
+    few = [path for (path,) in paths.select("source_file").take(_MOST_PATHS_IN_A_FILTER + 1)]
+    return few if len(few) <= _MOST_PATHS_IN_A_FILTER else None
+
+
+def _pick(tiles: DataFrame, files: DataFrame) -> DataFrame:
+    """The tiles of some stored files. If picking them takes a shuffle, they are stored, so that it runs once."""
+    if (few := _few_paths(files)) is not None:
+        return tiles.where(tiles.source_file.isin(few))
+    paths = files.select("source_file")
+    picked = look_up(tiles, paths, "source_file", "left_semi")
+    return picked if spark_broadcasts(paths) else materialize(picked)
+
+
 @dataclass(frozen=True)
 class TileTable:
-    """Tiles that are already in one table, with the upload log saying which files exist.
-
-    Both are scanned once. A short list of paths becomes a filter, by which Parquet skips the other files' row groups.
-    """
+    """Tiles that are already in one table, with the upload log saying which files exist. Both are scanned once."""
 
     uploads: DataFrame
     tiles: DataFrame
 
     def fetch(self, paths: DataFrame) -> Fetched:
-        wanted = paths.select("source_file").distinct()
-        few = [path for (path,) in paths.select("source_file").take(_MOST_PATHS_IN_A_FILTER + 1)]
-        if are_many := len(few) > _MOST_PATHS_IN_A_FILTER:
+        wanted, few = paths.select("source_file").distinct(), _few_paths(paths)
+        if are_many := few is None:
             wanted = materialize(wanted)
 
         def named(rows: DataFrame) -> DataFrame:
@@ -116,143 +149,112 @@ class TileTable:
         )
         rows = tiles.selectExpr("source_file", "1 AS tile_rows", "int(is_bad) AS unreadable_rows")
         findings = rows.unionByName(files, allowMissingColumns=True)
-        return Fetched(_judge(findings), tiles.drop("is_bad"))
+        return Fetched(_judge(findings), partial(_pick, tiles.drop("is_bad")))
 
 
-class StoreError(RuntimeError):
-    """The store failed to hand out bytes. That says nothing about the file, so the task fails and is tried again."""
+@dataclass(frozen=True)
+class TrustedTiles:
+    """Tiles in one table whose files aren't checked or counted: each is 'ok', and a bad geometry just never matches."""
 
+    tiles: DataFrame
 
-class _StoredBytes(io.RawIOBase):
-    """An open file that raises :class:`StoreError`, because PyArrow raises ``OSError`` for bad content too."""
+    def fetch(self, paths: DataFrame) -> Fetched:
+        verdict = "bigint(NULL) AS tile_rows", "'ok' AS state", "string(NULL) AS fault", "string(NULL) AS error"
+        files = materialize(paths.selectExpr("source_file", *verdict).distinct())
+        return Fetched(files, partial(_pick, self.tiles.select("source_file", *FEATURES)))
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size, self._position = file, file.size(), 0
 
-    def readable(self) -> bool:
-        return True
+def _deal(rows: DataFrame, *by: str) -> DataFrame:
+    """A row stands for much work here, so the number of tasks mustn't follow from the rows' size."""
+    spark = rows.sparkSession
+    return rows.repartition(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *by)
 
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._position = (0, self._position, self._size)[whence] + offset
-        return self._position
 
-    def read(self, size: int = -1) -> bytes:
-        if not 0 <= self._position < self._size:
-            return b""
-        remaining = self._size - self._position
-        try:
-            data = self._file.read_at(remaining if size < 0 else min(size, remaining), self._position)
-        except OSError as error:
-            raise StoreError(str(error)) from error
-        self._position += len(data)
-        return data
-
-
-def _locate(path: str, bucket: str | None, root: str) -> str:
-    """Keys name objects literally, so one with an empty or dotted segment, or in another bucket, names none here."""
-    if not (bucket and path.startswith("s3://")):
-        return path
-    named_bucket, *segments = path.removeprefix("s3://").split("/")
-    if named_bucket != bucket or {"", ".", ".."} & set(segments) or "\0" in path:
-        raise FileNotFoundError(path)
-    return "/".join([root.rstrip("/"), *segments])
-
-
-@contextmanager
-def _parquet_file(uri: str) -> Iterator[pq.ParquetFile]:
-    try:
-        filesystem, path = folders.arrow_location(uri)
-        file = filesystem.open_input_file(path) if filesystem.get_file_info(path).is_file else None
-    except OSError as error:
-        if error.errno != errno.ENAMETOOLONG:
-            raise StoreError(str(error)) from error
-        file = None
-    if file is None:
-        raise FileNotFoundError(uri)
-    with file:
-        yield pq.ParquetFile(_StoredBytes(file))
-
-
-@contextmanager
-def _noting_refusal(finding: dict) -> Iterator[None]:
-    """Turn an error that is the file's own fault into the finding's ``refusal``."""
-    try:
-        yield
-    except FileNotFoundError:
-        finding["refusal"] = "not_found"
-    except (OSError, ValueError, pa.ArrowNotImplementedError) as error:
-        finding |= {"refusal": "damaged", "detail": " ".join(str(error).split())}
-
-
-def _column_types(file: pq.ParquetFile) -> dict[str, str]:
-    return {leaf.path: "STRING" if leaf.logical_type.type == "STRING" else leaf.physical_type for leaf in file.schema}
-
-
-def _read_row_group(file: pq.ParquetFile, number: int, features: pa.Schema, finding: dict) -> Iterator[pa.RecordBatch]:
-    """Yield the features of a row group with their ``origin``, and count them in ``finding``."""
-    types, stored = _column_types(file), file.metadata
-    missing = [name for name, allowed in _COLUMNS.items() if types.get(name) not in allowed]
-    if missing:
-        finding |= {"refusal": "missing_column", "detail": f"no column {', '.join(missing)}"}
-    if number >= stored.num_row_groups:
-        return
-    fitting = stored.row_group(number).num_rows * _BYTES_AT_ONCE // (stored.row_group(number).total_byte_size + 1)
-    # All columns are read, also of a file that lacks one, since damage anywhere takes precedence.
-    for rows in file.iter_batches(min(fitting + 1, _ROWS_AT_ONCE), [number], use_threads=False):
-        if not missing:
-            tiles = conform(rows, features)
-            distinct = tiles["geometry"].dictionary_encode(null_encoding="encode")
-            states = wkb.Shapes(distinct.dictionary).state[distinct.indices.to_numpy()]
-            finding["tile_rows"] += len(tiles)
-            finding["unreadable_rows"] += np.count_nonzero(states == wkb.UNREADABLE)
-            origin = rows["source_file"] if types.get("source_file") == "STRING" else pa.nulls(len(rows))
-            yield tiles.append_column("origin", origin.cast(pa.string()).fill_null(finding["source_file"]))
+def _shares(files: DataFrame) -> DataFrame:
+    last = f"coalesce(size_bytes, 0) DIV {tile_checks.SHARE_BYTES}"
+    return _deal(files.selectExpr("*", f"explode(sequence(0, {last})) AS share"), "source_file", "share")
 
 
 @dataclass(frozen=True)
 class TileFiles:
     """Tiles in Parquet files of their own. Paths in the deployment's bucket are read under its root.
 
-    Tasks open the files, one row group at a time, so the list of paths is never collected, a large
-    file is shared out, and a damaged one is reported without failing the others.
+    Tasks check the files and return only verdicts, so a damaged one is reported without failing the
+    others. Spark's own reader then scans the sound originals, with filters pushed down and no copy.
+    Tasks read those that it can't, such as files with hidden names, and all if they are too many to list.
 
-    ``with_origin`` adds the column ``origin`` to the tiles: the ``source_file`` that a row states
-    itself, as rows of repacked files do, or else the path of its file.
+    Where a path comes with the ``stamp`` under which it was listed, a later upload of it is 'replaced'.
+    ``with_origin`` adds the column ``origin`` to the tiles, and each file's distinct ``origins``: the
+    ``source_file`` that a row states itself, as rows of repacked files do, or else the path of its file.
     """
 
     deployment: Deployment
     with_origin: bool = False
 
     def fetch(self, paths: DataFrame) -> Fetched:
-        spark = paths.sparkSession
-        bucket, root = self.deployment.bucket, folders.qualified(spark, self.deployment.root)
-        row_type = StructType.fromDDL(f"{ddl(FEATURES)}, origin string, {_FINDINGS}")
-        row_schema = to_arrow_schema(row_type)
-        features = pa.schema(map(row_schema.field, FEATURES))
-
-        @F.arrow_udf("int")
-        def count_row_groups(source_files: pa.Array) -> pa.Array:
-            counts = np.ones(len(source_files), np.int32)
-            for index, path in enumerate(source_files.to_pylist()):
-                with _noting_refusal({}), _parquet_file(_locate(path, bucket, root)) as file:
-                    counts[index] = max(1, file.num_row_groups)
-            return pa.array(counts)
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema, with_origin = to_arrow_schema(StructType.fromDDL(_FINDINGS)), self.with_origin
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                findings = []
-                for path, number in (row.values() for row in batch.to_pylist()):
-                    findings.append(finding := {"source_file": path, "tile_rows": 0, "unreadable_rows": 0})
-                    with _noting_refusal(finding), _parquet_file(_locate(path, bucket, root)) as file:
-                        for tiles in _read_row_group(file, number, features, finding):
-                            known = [*tiles.columns, pa.repeat(path, len(tiles))]
-                            blank = [pa.nulls(len(tiles), kind) for kind in row_schema.types[len(known) :]]
-                            yield pa.record_batch(known + blank, schema=row_schema)
-                yield pa.RecordBatch.from_pylist(findings, row_schema)
-
-        tasks = min(len(paths.select("source_file").take(shuffle_partitions(spark))) + 1, shuffle_partitions(spark))
-        files = paths.select("source_file").distinct().withColumn("row_groups", count_row_groups("source_file"))
-        parts = files.selectExpr("source_file", "explode(sequence(0, row_groups - 1)) AS number")
-        rows = materialize(parts.repartition(tasks, *parts.columns).mapInArrow(read, row_type))
-        tiles = rows.where("tile_rows IS NULL").select("source_file", *FEATURES, *["origin"] * self.with_origin)
-        return Fetched(_judge(rows.where("tile_rows IS NOT NULL")), tiles)
+                findings = [tile_checks.check_share(share, with_origin) for share in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(findings, schema)
+
+        listed = paths.selectExpr("source_file", f"{'stamp' if 'stamp' in paths.columns else 'string(NULL)'} AS listed")
+        files = _deal(listed, "source_file").dropDuplicates(["source_file"])
+        refusal = "CASE WHEN found.uri IS NULL THEN 'not_found' WHEN found.stamp != listed THEN 'replaced' END"
+        files = self._find(files).selectExpr("source_file", "found.*", f"{refusal} AS refusal")
+        verdicts = _judge(
+            _shares(files).mapInArrow(check, _FINDINGS),
+            **{name: f"max({name})" for name in ("uri", "stamp", "size_bytes")},
+            suits_spark="every(suits_spark)",
+            origins="sort_array(array_distinct(flatten(collect_list(origins))))",
+        )
+        return Fetched(verdicts, self._tiles_of, self._first_changed)
+
+    def _find(self, files: DataFrame) -> DataFrame:
+        bucket, root = self.deployment.bucket, folders.qualified(files.sparkSession, self.deployment.root)
+        found_type = pa.struct(to_arrow_schema(StructType.fromDDL(_FOUND)))
+
+        def find(paths: pa.Array) -> pa.Array:
+            return pa.array([tile_checks.find(path, bucket, root) for path in paths.to_pylist()], found_type)
+
+        return files.withColumn("found", F.arrow_udf(find, f"struct<{_FOUND}>").asNondeterministic()("source_file"))
+
+    def _first_changed(self, files: DataFrame) -> str | None:
+        read = _deal(files.where("fault IS DISTINCT FROM 'missing'").select("source_file", "stamp"), "source_file")
+        return self._find(read).where("found.stamp IS DISTINCT FROM stamp").agg(F.min("source_file")).first()[0]
+
+    def _tiles_of(self, files: DataFrame) -> DataFrame:
+        spark, files = files.sparkSession, files.where("tile_rows > 0")
+        listed = files.select("source_file", "uri", "suits_spark").limit(_MOST_FILES_IN_A_SCAN + 1).collect()
+        if len(listed) > _MOST_FILES_IN_A_SCAN:
+            parts = [_read_in_tasks(files)]
+        else:
+            keyed = [uri for path, uri, suits in listed if suits and path != uri]
+            direct = [uri for path, uri, suits in listed if suits and path == uri and _PLAIN_PATH.match(uri)]
+            root = folders.qualified(spark, self.deployment.root).removeprefix("file:").rstrip("/")
+            path = from_file_uri("_metadata.file_path")
+            key = F.concat(F.lit(f"s3://{self.deployment.bucket}"), F.substr(path, F.lit(len(root) + 1)))
+            parts = [self._scan(spark, uris, name) for uris, name in ((keyed, key), (direct, path)) if uris]
+            if len(keyed) + len(direct) < len(listed):
+                is_plain = (files.source_file != files.uri) | files.uri.rlike(f"^(?:{_PLAIN_PATH.pattern})")
+                parts.append(_read_in_tasks(files.where(~(files.suits_spark & is_plain))))
+        tiles = reduce(DataFrame.union, parts or [folders.empty_table(spark, _TILE)])
+        return tiles if self.with_origin else tiles.drop("origin")
+
+    @staticmethod
+    def _scan(spark: SparkSession, uris: list[str], source_file: Column) -> DataFrame:
+        uris = [f"file:{uri}" if uri.startswith("/") else uri for uri in uris]
+        rows = scan_parquet(spark, uris, f"{ddl(FEATURES)}, source_file string")
+        origin = F.coalesce("source_file", source_file)
+        return rows.select(source_file.alias("source_file"), *FEATURES, origin.alias("origin"))
+
+
+def _read_in_tasks(files: DataFrame) -> DataFrame:
+    features = to_arrow_schema(StructType.fromDDL(ddl(FEATURES)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (share for batch in batches for share in batch.to_pylist()):
+            yield from tile_checks.read_share(share, features)
+
+    return _shares(files.select("source_file", "uri", "size_bytes")).mapInArrow(read, _TILE)

@@ -1,128 +1,125 @@
-"""Services that match tile files as they land in a folder, without any queue.
-
-Spark's file source can't see empty files or names that start with ``_``, and a notice must name
-those too. So the stream only sets the pace: at each trigger, tasks list the folder and compare it
-with the record of finished files.
-"""
+"""Services that match tile files by name, as they land in a folder or as any other stream names them."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
+from geoherald.jobs.batches import BatchMatcher
 from geoherald.jobs.ingest import landed_files
-from geoherald.jobs.outbox import RESULT, Outbox
-from geoherald.jobs.publishing import load_subscriptions
-from geoherald.operators import matching, notices
-from geoherald.operators.skew import look_up
-from geoherald.session import materialize
+from geoherald.jobs.outbox import Outbox
+from geoherald.jobs.publishing import CurrentSubscriptions
+from geoherald.jobs.recovery import FILE_RESULT
+from geoherald.operators import matching
 from geoherald.sources import folders, listing
-from geoherald.sources.logs import AppendLog
-from geoherald.sources.tables import FEATURES
-from geoherald.sources.tile_stores import TileFiles
-from geoherald.streaming.runner import Pace, TableReader, start, with_batch_keys
-
-FILE_RESULT = {"source_file": "string", **RESULT}
-
-
-def finished_files(spark: SparkSession, deployment: Deployment) -> AppendLog:
-    """The files that a service of this module is done with, each with its batch and ``state``."""
-    schema = {"source_file": "string", "batch_key": "string", "state": "string"}
-    return AppendLog(spark, deployment.path("finished_files"), schema)
-
-
-def _follow_folder(
-    outbox: Outbox, name: str, list_files: TableReader, match: Callable[[DataFrame, str], DataFrame], pace: Pace
+from geoherald.sources.tile_stores import TileFiles, TileStore
+from geoherald.streaming.intake import FolderIntake
+from geoherald.streaming.runner import Pace, SubscriptionReader, TableReader, start, with_batch_keys
+
+
+def _serve(
+    files: DataFrame,
+    name: str,
+    matcher: BatchMatcher,
+    read_subscriptions: SubscriptionReader | None,
+    pace: Pace,
+    when_idle: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Have ``match`` publish results and notices for the new files of each trigger, then record them as finished.
+    """Give each micro-batch to ``matcher``; one that is over the limit, as several batches, one after the other."""
+    outbox = matcher.outbox
+    read_subscriptions = read_subscriptions or CurrentSubscriptions(outbox.spark, outbox.deployment)
+
+    def handle(rows: DataFrame, key: str) -> None:
+        rows = rows.where("source_file IS NOT NULL").distinct()
+        if not (count := rows.count()):
+            if not pace.until_idle:
+                when_idle()
+            return
+        # A replay has to cut the micro-batch as before, even if the limit has been changed since.
+        cut = folders.qualified(outbox.spark, outbox.deployment.path("attempts", f"{key}.json"))
+        limits = folders.read_record(cut) or {"max_messages": pace.max_messages}
+        folders.write_record(cut, limits)
+        batches = with_batch_keys(rows, count, ["source_file"], key, replace(pace, **limits))
+        for batch_key in (f"{key}-{number}" for number in range(math.ceil(count / limits["max_messages"]))):
+            with outbox.logging_errors(batch_key):
+                matcher.match(batch_key, batches.where(batches.batch_key == batch_key).toArrow(), read_subscriptions())
+
+    return start(files, outbox.deployment, name, handle, pace)
+
+
+def compare_named_files(
+    messages: DataFrame,
+    deployment: Deployment,
+    store: TileStore,
+    read_subscriptions: SubscriptionReader | None = None,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Match the files that a stream names in ``source_file``, in batches of up to ``pace.max_messages``.
 
-    Which files make up which batch is stored first, so a trigger that is replayed after a stop
-    takes the same ones, whatever has landed since.
+    The subscriptions, by default the published ones, are read anew for each batch. A batch gets a
+    result, then its notices, and then its files are marked done. One that crashes the match is split,
+    and each part that succeeds gets all that by itself. A file that crashes ``pace.max_attempts`` times
+    alone gets a failed notice and a dead letter, and the stream goes on.
+    :func:`geoherald.jobs.batches.file_outcomes` tells how each file fared.
     """
-    spark, finished = outbox.spark, finished_files(outbox.spark, outbox.deployment)
+    matcher = BatchMatcher(Outbox.open(messages.sparkSession, deployment), store, pace.max_attempts)
+    files = messages.selectExpr("source_file", "int(NULL) AS version")
+    return _serve(files, "named", matcher, read_subscriptions, pace)
 
-    def look(_: DataFrame, key: str) -> None:
-        intake = outbox.deployment.path("intake", key)
-        new = materialize(list_files().select("source_file").join(finished.read(), "source_file", "left_anti"))
-        if count := new.count():
-            files = folders.write_table(with_batch_keys(new, count, ["source_file"], key, pace), intake)
-            with outbox.logging_errors(key):
-                finished.append_each("batch_key", match(files, key))
 
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start(ticks, outbox.deployment, name, look, pace)
+def _follow_folder(
+    name: str, list_files: TableReader, matcher: BatchMatcher, read_subscriptions: SubscriptionReader | None, pace: Pace
+) -> StreamingQuery:
+    """The folder is listed at the start, and by a running service again whenever no batch is waiting."""
+    intake = FolderIntake(matcher.outbox.spark, matcher.outbox.deployment.path("intake", name), list_files, pace)
+    intake.look()
+    # One trigger finds a file and the next one matches it, so two of them share the time that a file may wait.
+    pace = replace(pace, seconds=pace.seconds / 2)
+    return _serve(intake.stream(), name, matcher, read_subscriptions, pace, when_idle=intake.look)
 
 
 def watch_landing_folder(
-    spark: SparkSession, deployment: Deployment, pace: Pace = Pace(), read_subscriptions: TableReader | None = None
+    spark: SparkSession,
+    deployment: Deployment,
+    pace: Pace = Pace(),
+    read_subscriptions: SubscriptionReader | None = None,
 ) -> StreamingQuery:
-    """Match whole files as they appear in the deployment's landing folder, whatever their name, depth or size.
+    """As :func:`compare_named_files`, for every upload to the landing folder, whatever its name, depth or size.
 
-    A batch of up to ``pace.max_messages`` files gets a result and one notice that names its sound and
-    empty files. Its damaged ones, and those that lack a column or hold a bad geometry, get a failed
-    notice. The subscriptions, by default the published ones, are read anew at each trigger, and the
-    batches of one trigger are matched side by side.
+    A file that is written again, even with the same bytes, is a new version with a result and notice
+    of its own, and the earlier ones stay. Each version that was seen is named by exactly one notice.
+    That is a failed one if it is damaged, lacks a column or holds a bad geometry, or if it was
+    overwritten or removed before its turn.
     """
-    outbox = Outbox.open(spark, deployment)
-    read_subscriptions = read_subscriptions or (lambda: load_subscriptions(spark, deployment))
-
-    def match(files: DataFrame, _: str) -> DataFrame:
-        fetched = TileFiles(deployment).fetch(files)
-        files = materialize(files.join(fetched.files, "source_file"))
-        pairs = matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file")
-        lists = matching.tile_lists(pairs, "source_file")
-        results = look_up(lists, files.where("fault IS NULL"), "source_file", skewed_like=fetched.tiles)
-        outbox.deliver(results.select("batch_key", *FILE_RESULT), notices.split_outcomes(files))
-        return files
-
-    return _follow_folder(outbox, "watch", lambda: landed_files(spark, deployment), match, pace)
-
-
-def watched_files(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """Each finished file with its ``state`` and tile lists. One without matches has a single row, with no tiles."""
-    results = Outbox(spark, deployment).read_results(FILE_RESULT)
-    files = finished_files(spark, deployment).read().select("source_file", "state")
-    unmatched = files.join(results.select("source_file").distinct(), "source_file", "left_anti")
-    matched = look_up(results, files, "source_file").select(*files.columns, *RESULT)
-    return matched.union(unmatched.selectExpr("*", "NULL", "array()"))
+    matcher = BatchMatcher(Outbox.open(spark, deployment), TileFiles(deployment), pace.max_attempts)
+    return _follow_folder("watch", lambda: landed_files(spark, deployment), matcher, read_subscriptions, pace)
 
 
 def compare_landed(
-    spark: SparkSession, folder: str, deployment: Deployment, read_subscriptions: TableReader, pace: Pace = Pace()
+    spark: SparkSession,
+    folder: str,
+    deployment: Deployment,
+    read_subscriptions: SubscriptionReader | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """As :func:`watch_landing_folder`, for any folder, and row by row: a bad geometry is set aside and fails nothing.
 
     Rows that state a ``source_file``, as those of repacked files do, are reported under that name.
     """
-    outbox = Outbox.open(spark, deployment)
-
-    def match(files: DataFrame, key: str) -> DataFrame:
-        fetched = TileFiles(deployment, with_origin=True).fetch(files)
-        readable = materialize(files.join(fetched.readable_files, "source_file"))
-        files = files.join(fetched.files, "source_file")
-        suspects = fetched.tiles_of(readable.where("state = 'bad_geometry'"))
-        outbox.quarantine_unreadable("tiles", key, suspects.selectExpr(*FEATURES, "origin AS source_file"))
-
-        def by_origin(rows: DataFrame) -> DataFrame:
-            rows = look_up(rows, readable.select("source_file", "batch_key"), "source_file", skewed_like=fetched.tiles)
-            return rows.withColumn("source_file", F.col("origin"))
-
-        pairs = by_origin(matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file", "origin"))
-        named = by_origin(fetched.tiles).selectExpr("batch_key", "source_file", "string(NULL) AS error").distinct()
-        named = named.union(files.where("state NOT IN ('ok', 'bad_geometry')").select(named.columns))
-        outbox.deliver(matching.tile_lists(pairs, "batch_key", "source_file"), notices.split_outcomes(named))
-        return files
 
     def list_files() -> DataFrame:
-        files = listing.list_files(spark, [folder])
-        return files.where(~files.relative_path.rlike(listing.BOOKKEEPING.pattern)).selectExpr("uri AS source_file")
+        files = listing.list_files(spark, [folder]).where(~F.col("relative_path").rlike(listing.BOOKKEEPING.pattern))
+        return files.selectExpr("uri AS source_file", "stamp", "landed_at")
 
-    return _follow_folder(outbox, "landed", list_files, match, pace)
+    store = TileFiles(deployment, with_origin=True)
+    matcher = BatchMatcher(Outbox.open(spark, deployment), store, pace.max_attempts, row_by_row=True)
+    return _follow_folder("landed", list_files, matcher, read_subscriptions, pace)
 
 
 def results_per_file(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """All results of :func:`compare_landed`, joining the lists of a file that came in several batches."""
-    results = Outbox(spark, deployment).read_results(FILE_RESULT)
-    return results.groupBy("source_file", "aois").agg(F.expr("sort_array(flatten(collect_list(tiles))) AS tiles"))
+    return matching.merge_tile_lists(Outbox(spark, deployment).read_results(FILE_RESULT), "source_file")

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import RESULT, Outbox
-from geoherald.jobs.publishing import load_subscriptions
-from geoherald.operators import events, matching, notices
+from geoherald.jobs.publishing import CurrentSubscriptions
+from geoherald.jobs.recovery import match_surviving, rerun_if_files_change
+from geoherald.operators import events, notices
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.session import materialize
 from geoherald.sources.logs import AppendLog
 from geoherald.sources.tile_stores import TileStore
-from geoherald.streaming.runner import Pace, TableReader, start, with_batch_keys
+from geoherald.streaming.runner import Pace, SubscriptionReader, start, with_batch_keys
 
 MESSAGE_RESULT = {"message_id": "string", "source_file": "string", **RESULT}
 
@@ -41,7 +42,7 @@ def compare_announced(
     messages: DataFrame,
     deployment: Deployment,
     store: TileStore,
-    read_subscriptions: TableReader | None = None,
+    read_subscriptions: SubscriptionReader | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """The running service: match each announced file once per message, in batches of ``pace.max_messages`` deliveries.
@@ -50,19 +51,21 @@ def compare_announced(
     subscriptions, by default the published ones, are read anew for every micro-batch. With
     :func:`geoherald.sources.tables.stream_queue` that is one batch, unless a single input file holds
     more: the batches cut from such a file are matched side by side.
+
+    A file that keeps crashing the match, or the whole service, is named by its batch's failed notice
+    and gets a dead letter, and the other files go on.
     """
     outbox = Outbox.open(messages.sparkSession, deployment)
-    read_subscriptions = read_subscriptions or (lambda: load_subscriptions(outbox.spark, deployment))
+    read_subscriptions = read_subscriptions or CurrentSubscriptions(outbox.spark, deployment)
 
+    @rerun_if_files_change
     def match(arrivals: DataFrame, deliveries: DataFrame, batches: int) -> None:
-        fetched = store.fetch(arrivals)
+        matched = match_surviving(outbox, store.fetch(arrivals), None, read_subscriptions(), pace.max_attempts)
         # A message that is delivered twice in one micro-batch must fall into the same batch when that is replayed.
         places = deliveries.groupBy("message_id").agg(F.min("batch_key").alias("batch_key"))
-        namings = materialize(look_up(look_up(arrivals, places, "message_id"), fetched.files, "source_file"))
+        namings = materialize(look_up(look_up(arrivals, places, "message_id"), matched.files, "source_file"))
         sound = namings.where("fault IS NULL").select("batch_key", "message_id", "source_file")
-        pairs = matching.match_pairs(read_subscriptions(), fetched.tiles, "source_file")
-        lists = matching.tile_lists(pairs, "source_file")
-        results = join_many_to_many(lists, sound, "source_file", skewed_like=fetched.tiles)
+        results = join_many_to_many(matched.lists, sound, "source_file")
         outbox.deliver(results.select("batch_key", *MESSAGE_RESULT), notices.split_outcomes(namings), batches)
 
     def handle(rows: DataFrame, key: str) -> None:

@@ -8,20 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
+from geoherald.operators.deliveries import MAX_ATTEMPTS
+from geoherald.operators.matching import Subscriptions
 from geoherald.operators.ordered import with_position
 from geoherald.session import materialize, scratch_space
 
 BatchHandler = Callable[[DataFrame, str], None]
 TableReader = Callable[[], DataFrame]
+SubscriptionReader = Callable[[], Subscriptions]
 
 
 @dataclass(frozen=True)
 class Pace:
-    """A batch closes at ``max_messages`` or after ``seconds``. With ``until_idle``, a stream ends once caught up."""
+    """A batch closes at ``max_messages`` or after ``seconds``. With ``until_idle``, a stream ends once caught up.
+
+    A file is given up when it has crashed the match ``max_attempts`` times by itself.
+    """
 
     max_messages: int = 100
     seconds: float = 5
     until_idle: bool = False
+    max_attempts: int = MAX_ATTEMPTS
+
+    def __post_init__(self):
+        if min(self.max_messages, self.max_attempts) < 1:
+            raise ValueError("max_messages and max_attempts must be positive.")
 
 
 CATCH_UP = Pace(until_idle=True)

@@ -85,6 +85,19 @@ def outbox(spark, deployment):
     return Outbox(spark, deployment)
 
 
+@pytest.fixture
+def object_store(tmp_path_factory, monkeypatch):
+    """Make local paths act as a store that can't rename folders. Gives a function that lists the calls made so far."""
+    return store.imitate_object_store(monkeypatch, tmp_path_factory.mktemp("calls") / "log")
+
+
+@pytest.fixture(params=["folders", "objects"])
+def any_store(request):
+    """Run a test on plain folders and on the imitated object store."""
+    if request.param == "objects":
+        request.getfixturevalue("object_store")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

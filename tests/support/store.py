@@ -1,10 +1,14 @@
 """A tiny deployment, and plain views of what jobs leave in it."""
 
+import json
+import os
 from pathlib import Path
 
+import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 import pytest
 
+from geoherald.sources import folders
 from tests.support import samples
 from tests.support.shapes import feature, point, rectangle
 
@@ -47,6 +51,26 @@ def acknowledged(outbox):
     return sorted(row.receipt_handle.removeprefix("handle-") for row in outbox.acknowledgements.read().collect())
 
 
+def imitate_object_store(monkeypatch, log):
+    """Log each call to the store, by this process or a task, as (is from this process, method, first argument)."""
+    locate, own_process = folders.arrow_location, os.getpid()
+
+    def logged(method):
+        def call(self, subject, *arguments, **options):
+            with open(log, "a") as file:
+                for item in subject if isinstance(subject, list) else [subject]:
+                    file.write(json.dumps([os.getpid() == own_process, method, str(item)]) + "\n")
+            return getattr(arrow_fs.LocalFileSystem, method)(self, subject, *arguments, **options)
+
+        return call
+
+    methods = "get_file_info open_input_stream open_input_file open_output_stream move copy_file".split()
+    objects = type("Objects", (arrow_fs.LocalFileSystem,), {"type_name": "objects"} | {m: logged(m) for m in methods})
+    monkeypatch.setattr(folders, "arrow_location", lambda uri: (objects(), locate(uri)[1]))
+    log.touch()
+    return lambda: [tuple(json.loads(line)) for line in log.read_text().splitlines()]
+
+
 def stop_once(monkeypatch, owner, step, run, after=False, when=lambda *arguments: True):
     """Call ``run`` as if the process died just before, or ``after``, it took the given step."""
     original = getattr(owner, step)

@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,14 +8,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from geoherald.operators.matching import match_pairs
 from geoherald.session import materialize, scratch_space, shared_folder
-from geoherald.sources import folders, parquet_files, tables, tile_stores
+from geoherald.sources import folders, parquet_files, tables, tile_checks, tile_stores
 from geoherald.sources.geoparquet import write_geoparquet
 from geoherald.sources.logs import AppendLog, MergedTable
-from geoherald.sources.tile_stores import TileFiles
+from geoherald.sources.tile_stores import FileChangedError, TileFiles
 from tests.support import samples
 from tests.support.samples import LANDING
 from tests.support.shapes import feature, point
+from tests.support.store import AREAS
 from tests.support.tables import assert_same_rows
 
 TILE = feature("tile", point(1, 2))
@@ -57,21 +60,8 @@ def test_nested_and_hidden_files_are_read_or_refused(spark, tmp_path, other_file
         tables.read_tile_files(spark, [str(tmp_path)])
 
 
-@pytest.mark.parametrize("renames_atomically", [folders.RENAMES_ATOMICALLY, ()])
-def test_half_moved_folders_are_not_read_and_are_made_anew(spark, tmp_path, monkeypatch, renames_atomically):
-    monkeypatch.setattr(folders, "RENAMES_ATOMICALLY", renames_atomically)
-    log, rows = AppendLog(spark, str(tmp_path), {"id": "bigint"}), spark.range(10)
-    for name in ("whole", "keyed", "small"):
-        rows.limit(1).write.parquet(str(tmp_path / name))
-    assert log.read().isEmpty() and not log.has("whole")
-    log.append("whole", rows)
-    log.append_each("key", rows.withColumn("key", F.lit("small")))
-    parquet_files.publish_per_key(rows.withColumn("key", F.lit("keyed")), spark.sql("SELECT 'keyed' AS key"), log.path)
-    assert_same_rows(log.read(), rows.collect() * 3)
-
-
 def test_a_passing_read_error_is_retried_and_damages_nothing(spark, deployment, monkeypatch):
-    class Flaky(tile_stores._StoredBytes):
+    class Flaky(tile_checks._StoredBytes):
         def __init__(self, file):
             super().__init__(file)
             if TaskContext.get().attemptNumber() == 0:
@@ -80,7 +70,7 @@ def test_a_passing_read_error_is_retried_and_damages_nothing(spark, deployment,
         def read_at(self, size, position):
             raise TimeoutError("made up for the test")
 
-    monkeypatch.setattr(tile_stores, "_StoredBytes", Flaky)
+    monkeypatch.setattr(tile_checks, "_StoredBytes", Flaky)
     samples.write(Path(deployment.landing_folder) / "good", "subscriptions", [TILE])
     fetched = TileFiles(deployment).fetch(spark.sql(f"SELECT '{LANDING}good' AS source_file"))
     assert_same_rows(fetched.files.select("state", "tile_rows"), [("ok", 1)])
@@ -117,18 +107,6 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_each_key_gets_its_folder_once_and_a_large_one_several_files(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
-    keys = spark.createDataFrame([("large",), ("small",), ("none",)], "key string")
-    rows = spark.range(0, 50_000, 1, 8).selectExpr("if(id = 0, 'small', 'large') AS key", "id")
-    parquet_files.publish_per_key(rows, keys, str(tmp_path))
-    parquet_files.publish_per_key(rows.withColumn("key", F.lit("none")), keys, str(tmp_path))
-    assert {path.name: len(pq.read_table(path)) for path in tmp_path.iterdir()} == {
-        "large": 49_999, "small": 1, "none": 0
-    }
-    assert len(list((tmp_path / "large").iterdir())) > 1
-
-
 def test_a_task_that_dies_while_writing_doubles_nothing(spark, tmp_path):
     def die_once_at_the_end(batches):
         yield from batches
@@ -174,6 +152,51 @@ def test_tile_files_are_judged_one_by_one(spark, deployment):
     assert_same_rows(fetched.tiles_of(fetched.files.where("fault IS NULL")), [(LANDING + "good [1]", *TILE)] * 5)
 
 
+def fetch(spark, deployment, paths, **options):
+    return TileFiles(deployment, **options).fetch(spark.createDataFrame(pa.table({"source_file": paths})))
+
+
+def test_sound_files_are_scanned_in_place_with_the_box_filter_pushed_down(spark, deployment, table, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    names = ["one", "deep/a b[1]+%41{x}"]
+    files = [samples.write(Path(deployment.landing_folder, name), "subscriptions", [TILE]) for name in names]
+    with scratch_space(spark):
+        fetched = fetch(spark, deployment, [LANDING + name for name in names])
+        tiles, (verdicts, *_) = fetched.tiles, fetched.files.inputFiles()
+        scratch = Path(verdicts.removeprefix("file://")).parents[1].rglob("*.parquet")
+        assert not any("geometry" in pq.read_schema(file).names for file in scratch)
+        assert sorted(unquote(uri).removeprefix("file://") for uri in tiles.inputFiles()) == sorted(files)
+        pairs = match_pairs(table("subscriptions", AREAS), tiles, "source_file")
+        assert_same_rows(pairs, [("west", "tile", LANDING + name) for name in names])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(geometry_bbox.xmin,14.0)" in plan and "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize("most_files", [100, 2])
+def test_files_that_spark_cannot_scan_give_the_same_rows(spark, deployment, table, monkeypatch, most_files):
+    monkeypatch.setattr(tile_stores, "_MOST_FILES_IN_A_SCAN", most_files)
+    monkeypatch.setattr(tile_checks, "SHARE_BYTES", 1500)
+    landing, rows = Path(deployment.landing_folder), samples.as_arrow("subscriptions", [TILE] * 3)
+    table("subscriptions", AREAS).coalesce(1).write.parquet(str(landing))
+    (overwritten,) = (file.name for file in landing.glob("*.parquet"))
+    contents = dict.fromkeys(("plain", "_hidden", ".dot", "a:b", "é", "x._COPYING_", "n" * 255, overwritten), rows)
+    contents |= {"cased": rows.append_column("GEOMETRY", rows["geometry"]), "brotli": rows}
+    contents["numbered"] = rows.append_column("source_file", pa.array([1, 2, 3]))
+    for name, content in contents.items():
+        pq.write_table(content, landing / name, row_group_size=1, compression=name if name == "brotli" else "gzip")
+    paths = [LANDING + name for name in contents] + [f"{landing}/plain", f"file:{landing}/plain", f"{landing}//plain"]
+    tiles = fetch(spark, deployment, paths, with_origin=True).tiles
+    assert_same_rows(tiles, [(path, *TILE, path) for path in paths] * 3)
+
+
+def test_a_file_that_changes_after_its_check_is_noticed(spark, deployment):
+    file = Path(samples.write(Path(deployment.landing_folder, "a"), "subscriptions", [TILE]))
+    fetched = fetch(spark, deployment, [LANDING + "a", LANDING + "gone"])
+    assert fetched.first_changed(fetched.files) is None
+    with pytest.raises(FileChangedError, match=LANDING + "a"), fetched.unchanged(fetched.files):
+        file.write_bytes(file.read_bytes())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_space(spark):
         (file,) = (Path(uri.removeprefix("file://")) for uri in materialize(spark.range(0, 3, 1, 1)).inputFiles())

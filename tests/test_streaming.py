@@ -212,7 +212,7 @@ def test_the_watcher_names_every_file_once_and_isolates_damaged_ones(spark, outb
     # Files that are damaged on purpose, made up for the test.
     (folder / "torn").write_text("PAR1")
     (folder / "no bytes").touch()
-    stop_once(monkeypatch, Outbox, "write_results", run, after=True)
+    stop_once(monkeypatch, Outbox, "write_result", run, after=True)
     names = [f"{number:03d}" for number in range(200)]
     for name in names:
         samples.write(folder / "bulk" / name, "subscriptions", [feature(name, point(1, 1))])
