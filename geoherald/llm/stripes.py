@@ -8,6 +8,9 @@ There is one pass for each length of prefix, starting with the empty one. A phra
 frequent if it is frequent without its first word and without its last, so each pass skips what a
 Bloom filter of the last one's phrases rules out. Hashes only route and skip: what is added up is
 told apart by its words, and a false alarm of the filter only costs time.
+
+A block's stripes with one route travel as one row, a *parcel*, in which each field is a text of lines.
+That takes far fewer bytes than a row per stripe, where Spark pads every word and count to eight.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,10 +29,11 @@ from geoherald.session import shuffle_partitions
 
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 
+_HEAD = pa.schema({"lang": pa.string(), "prefix": pa.string(), "segment": pa.int64(), "total": pa.int64()})
 _STRIPE = "route long, lang string, prefix string, segment long, total long, next map<string, long>"
-_VOCABULARY = pa.schema({"lang": pa.string(), "word": pa.string()})
-_BLOCK_TEXT_BYTES, _MERGED_BYTES = 8 << 20, 16 << 20
-_WORDS_PER_TASK = 1 << 22
+_PARCEL = ", ".join(["route long", *(f"{name} string" for name in (*_HEAD.names, "sizes", "words", "counts"))])
+_BLOCK_TEXT_BYTES, _PARCEL_BYTES_AT_ONCE, _MERGED_BYTES = 8 << 20, 2 << 20, 16 << 20
+_WORDS_PER_ROUTE, _FEWEST_ROUTES = 1 << 20, 1 << 10
 # What a pass broadcasts: a filter of at most 32 MiB, and at most 16 MiB on busy prefixes.
 _MOST_FILTER_SLOTS, _MOST_BUSY_PREFIXES = 1 << 22, 1 << 20
 
@@ -82,35 +86,24 @@ class _Guide:
         return np.append(self.segments, self.usual_segments)[places]
 
 
-def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block: its ``vocabulary``, and per word twice its entry there, plus one if it ends its piece."""
-    is_end, is_gap = (np.isin(np.arange(256), list(members)) for members in (PIECE_ENDS, PIECE_ENDS + BLANKS))
-    for batch in arrays.text_slices(batches, _BLOCK_TEXT_BYTES):
-        data, offsets = arrays.unpack(batch["text"])
-        data = data | arrays.between(data, "A", "Z").view(np.uint8) << 5
-        inside = ~is_gap[data]
-        starts, ends, word_offsets = arrays.spans(inside, offsets)
-        if not len(starts):
-            continue
-        starts_piece = np.zeros(len(starts) + 1, bool)
-        starts_piece[np.searchsorted(starts, np.flatnonzero(is_end[data]))] = starts_piece[word_offsets] = True
-
-        words = arrays.pack(data[inside], arrays.offsets_of(ends - starts)).view(pa.string())
-        langs = batch["lang"].dictionary_encode().take(arrays.owners(word_offsets))
-        entries, members = _groups(langs.indices.to_numpy(), words.dictionary_encode().indices.to_numpy())
-        vocabulary = pa.record_batch([langs.take(members).cast(pa.string()), words.take(members)], schema=_VOCABULARY)
-        coded = (2 * entries + starts_piece[1:]).astype(np.int32).tobytes()
-        row = {"n_words": len(starts), "vocabulary": vocabulary.serialize().to_pybytes(), "words": coded}
-        yield pa.RecordBatch.from_pylist([row])
-
-
-def _block_stripes(block: dict, length: int, guide: _Guide) -> pa.RecordBatch:
+def _words(block: pa.RecordBatch) -> tuple[pa.DictionaryArray, pa.DictionaryArray, np.ndarray]:
+    """Every word of some texts, its language, and whether its piece goes on after it."""
+    data, offsets = arrays.unpack(block["text"])
+    data = data | arrays.between(data, "A", "Z").view(np.uint8) << 5
+    is_end, is_blank = (reduce(np.logical_or, (data == byte for byte in kind)) for kind in (PIECE_ENDS, BLANKS))
+    inside = ~(is_end | is_blank)
+    starts, ends, word_offsets = arrays.spans(inside, offsets)
+    starts_piece = np.zeros(len(starts) + 1, bool)
+    starts_piece[np.searchsorted(starts, np.flatnonzero(is_end))] = starts_piece[word_offsets] = True
+    words = arrays.pack(data[inside], arrays.offsets_of(ends - starts)).view(pa.string()).dictionary_encode()
+    return words, block["lang"].dictionary_encode().take(arrays.owners(word_offsets)), ~starts_piece[1:]
+
+
+def _block_stripes(block: pa.RecordBatch, length: int, guide: _Guide, routes: int) -> pa.RecordBatch:
     """The stripes of a block's prefixes of ``length`` words. A busy prefix deals its next words out to segments."""
-    vocabulary = pa.ipc.read_record_batch(block["vocabulary"], _VOCABULARY)
-    coded = np.frombuffer(block["words"], np.int32)
-    entries, goes_on = coded >> 1, coded & 1 == 0
-    langs, words = vocabulary["lang"].dictionary_encode(), vocabulary["word"]
-    lang_numbers, word_hashes = langs.indices.to_numpy()[entries], _hashes(words)[entries]
+    words, langs, goes_on = _words(block)
+    vocabulary, entries, lang_numbers = words.dictionary, words.indices.to_numpy(), langs.indices.to_numpy()
+    word_hashes = _hashes(vocabulary)[entries]
 
     shifted = (np.roll(word_hashes, -step) for step in range(length))
     hashes = _phrase_hashes(_hashes(langs.dictionary)[lang_numbers], shifted)
@@ -125,19 +118,46 @@ def _block_stripes(block: dict, length: int, guide: _Guide) -> pa.RecordBatch:
     owners, members = _groups(lang_numbers[starts], segments, *(entries[starts + step] for step in range(length)))
     pairs, counts = np.unique((owners << 32 | entries[following])[is_extended], return_counts=True)
     firsts, segments = starts[members], segments[members]
-    spelled = [words.take(entries[firsts + step]) for step in range(length)] or [pa.repeat("", len(firsts))]
+    spelled = [vocabulary.take(entries[firsts + step]) for step in range(length)] or [pa.repeat("", len(firsts))]
     return pa.record_batch(
         {
-            "route": hashes[firsts].view(np.int64) + segments,
+            "route": (hashes[firsts].view(np.int64) % routes + segments) % routes,
             "lang": langs.dictionary.take(lang_numbers[firsts]),
             "prefix": pc.binary_join_element_wise(*spelled, " "),
             "segment": segments,
             "total": np.bincount(owners),
-            "next": _counters(len(firsts), pairs >> 32, words.take(pairs & 0xFFFFFFFF), counts),
+            "next": _counters(len(firsts), pairs >> 32, vocabulary.take(pairs & 0xFFFFFFFF), counts),
         }
     )
 
 
+def _wrap(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    def lines(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, values.cast(pa.string())), "\n")
+
+    stripes = stripes.sort_by("route")
+    runs, counters = arrays.equal_runs(stripes["route"].to_numpy()), stripes["next"]
+    offsets = counters.offsets.to_numpy()
+    parcels = {"route": stripes["route"].take(runs[:-1])} | {name: lines(stripes[name], runs) for name in _HEAD.names}
+    parcels["sizes"] = lines(pa.array(np.diff(offsets)), runs)
+    parcels |= {"words": lines(counters.keys, offsets[runs]), "counts": lines(counters.items, offsets[runs])}
+    return pa.record_batch(parcels)
+
+
+def _unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.add(pc.binary_length(batch["prefix"]), pc.binary_length(batch["words"]))
+        for parcels in arrays.slices(batch, lengths, _PARCEL_BYTES_AT_ONCE):
+            lines = {name: pc.split_pattern(parcels[name], "\n") for name in parcels.column_names[1:]}
+            stripes = {"route": parcels["route"].take(lines["total"].value_parent_indices())}
+            stripes |= {field.name: lines[field.name].flatten().cast(field.type) for field in _HEAD}
+            # A parcel without any next word has one empty line.
+            is_entry = pc.not_equal(lines["counts"].flatten(), "")
+            words, counts = (lines[name].flatten().filter(is_entry) for name in ("words", "counts"))
+            offsets = arrays.offsets_of(lines["sizes"].flatten().cast(pa.int64()).to_numpy())
+            yield pa.record_batch(stripes | {"next": pa.MapArray.from_arrays(offsets, words, counts.cast(pa.int64()))})
+
+
 def _add_up(held: list[pa.RecordBatch], min_count: int, open_route: int | None = None) -> pa.RecordBatch:
     """Merge stripes element by element. Rare next words go, but not yet from stripes of the ``open_route``."""
     (batch,) = pa.Table.from_batches(held).combine_chunks().to_batches()
@@ -175,15 +195,15 @@ def _merge(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Rec
         yield _add_up(held, min_count)
 
 
-def _count_pass(blocks: DataFrame, length: int, guide: _Guide, min_count: int, tasks: int) -> DataFrame:
-    shared = share(blocks.sparkSession, guide)
+def _count_pass(texts: DataFrame, length: int, guide: _Guide, min_count: int, routes: int) -> DataFrame:
+    shared, tasks = share(texts.sparkSession, guide), shuffle_partitions(texts.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            yield _block_stripes(row.to_pylist()[0], length, shared.value)
+        for block in arrays.text_slices(batches, _BLOCK_TEXT_BYTES):
+            yield _wrap(_block_stripes(block, length, shared.value, routes))
 
-    routed = blocks.mapInArrow(emit, _STRIPE).repartition(tasks, "route").sortWithinPartitions("route")
-    merged = routed.mapInArrow(lambda batches: _merge(batches, min_count), _STRIPE)
+    routed = texts.mapInArrow(emit, _PARCEL).repartition(tasks, "route").sortWithinPartitions("route")
+    merged = routed.mapInArrow(lambda parcels: _merge(_unwrap(parcels), min_count), _STRIPE)
     return store(merged.select("lang", "prefix", F.lit(length).alias("length"), "total", "next"))
 
 
@@ -222,20 +242,21 @@ def count_stripes(docs: DataFrame, min_count: int, max_words: int, words_per_seg
 
     A prefix with over ``words_per_segment`` occurrences has several rows, each with its own next words
     and a share of the total, so that no task gets a whole common word. That limit grows with the
-    corpus where over a million prefixes could pass it.
+    corpus where over a million prefixes could pass it. Each pass reads ``docs``, so it should be stored.
     """
-    texts = docs.selectExpr("make_valid_utf8(coalesce(string(lang), 'und')) AS lang", "make_valid_utf8(text) AS text")
-    blocks = store(texts.mapInArrow(_into_blocks, "n_words long, vocabulary binary, words binary"))
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    tasks = max(shuffle_partitions(docs.sparkSession), n_words // _WORDS_PER_TASK)
+    # In hexadecimal, a language's name can't hold a line end.
+    texts = docs.selectExpr("hex(coalesce(string(lang), 'und')) AS lang", "make_valid_utf8(text) AS text")
+    routes = max(_FEWEST_ROUTES, shuffle_partitions(docs.sparkSession))
+    unguided = _Guide(~np.zeros(1, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), usual_segments=routes)
+    passes = [_count_pass(texts, 0, unguided, min_count, routes)]
+
+    n_words = passes[0].agg(F.sum("total")).first()[0] or 0
+    routes = max(routes, n_words // _WORDS_PER_ROUTE)
     per_segment = max(words_per_segment, n_words // _MOST_BUSY_PREFIXES + 1)
-
-    lets_all_pass = _Guide(~np.zeros(1, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), usual_segments=tasks)
-    passes = [_count_pass(blocks, 0, lets_all_pass, min_count, tasks)]
     for length in range(1, max_words):
         phrases = extensions(passes[-1])
         if not (n_phrases := phrases.count()):
             break
-        guide = _guide(phrases, n_phrases, length, per_segment, tasks)
-        passes.append(_count_pass(blocks, length, guide, min_count, tasks))
-    return reduce(DataFrame.union, passes)
+        guide = _guide(phrases, n_phrases, length, per_segment, routes)
+        passes.append(_count_pass(texts, length, guide, min_count, routes))
+    return reduce(DataFrame.union, passes).withColumn("lang", F.unhex("lang").cast("string"))

@@ -45,7 +45,7 @@ def chatter(seed=0):
     words = [*"a a a b c d é É 漢 x y \x00".split(" "), "New York", "new\tYORK  city", "one two three four five six"]
     gaps = [" "] * 12 + list(".,;:!?\n\x0b\x0c\r") + [" . ", "\t"]
     texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(0, 60))) for _ in range(300)]
-    languages = ["en", "", "und", None]
+    languages = ["en", "", "two\nlines", "und", None]
     return [Doc(number, text[: -rng.randint(1, 2)], rng.choice(languages)) for number, text in enumerate(texts)]
 
 
@@ -66,7 +66,8 @@ def test_odd_rows_overlaps_ties_and_subsumed_phrases(documents, as_on_large_inpu
 
 
 def test_counts_are_exact_with_a_full_filter_split_stripes_and_running_sums(documents, as_on_large_input, monkeypatch):
-    for name, value in {"_MOST_FILTER_SLOTS": 2, "_BLOCK_TEXT_BYTES": 2000, "_MERGED_BYTES": 1}.items():
+    limits = {"_MOST_FILTER_SLOTS": 2, "_BLOCK_TEXT_BYTES": 2000, "_MERGED_BYTES": 1, "_FEWEST_ROUTES": 50}
+    for name, value in limits.items():
         monkeypatch.setattr(stripes, name, value)
     docs = chatter(1)
     counted, counts = count_stripes(documents(docs), 3, 4, words_per_segment=50), phrase_counts(docs, 4)
