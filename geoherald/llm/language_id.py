@@ -21,8 +21,9 @@ from geoherald.llm.frames import share, store, uniform
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-# Texts are parsed in stretches of this many bytes, side by side. A phrase ends with its stretch.
-STRETCH_BYTES = 256
+# Texts are parsed in stretches of this many bytes, side by side. That bears on speed alone.
+_STRETCH_BYTES = 256
+_SWEEPS = 3
 _PADDING = 256
 
 
@@ -72,34 +73,69 @@ def _normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_letter, data, np.uint8(ord(" ")))[kept], arrays.offsets_of(arrays.row_sums(kept, offsets))
 
 
-def count_phrases(stretches: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Parse every column of a padded matrix of bytes. A missing edge leads back to the start, and so ends a phrase."""
-    sources, symbols, targets = edges.T
-    alphabet = np.flatnonzero(np.bincount(symbols))
-    columns = np.zeros(_PADDING + 1, np.int32)
-    columns[alphabet] = 1 + np.arange(len(alphabet))
-    width = len(alphabet) + 1
-    table = np.zeros((targets.max(initial=0) + 1) * width, np.int32)
-    table[sources * width + columns[symbols]] = targets * width
-
-    states, phrases = np.zeros((2, stretches.shape[1]), np.int32)
-    for step in stretches:
-        phrases += (states == 0) & (step != _PADDING)
-        states = table.take(states + columns.take(step))
-    return phrases
+class _Parser:
+    """An automaton as a table. A missing edge leads back to the start, and so ends a phrase."""
+
+    def __init__(self, edges: np.ndarray):
+        sources, symbols, targets = edges.T
+        alphabet = np.flatnonzero(np.bincount(symbols))
+        self._columns = np.zeros(_PADDING + 1, np.int32)
+        self._columns[alphabet] = 1 + np.arange(len(alphabet))
+        width = len(alphabet) + 1
+        self._table = np.zeros((targets.max(initial=0) + 1) * width, np.int32)
+        self._table[sources * width + self._columns[symbols]] = targets * width
+
+    def run_all(self, stretches: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each column of a padded matrix of bytes: the state after it, and the phrases that begin in it."""
+        phrases = np.zeros_like(states)
+        for step in stretches:
+            phrases += (states == 0) & (step != _PADDING)
+            states = self._table.take(states + self._columns.take(step))
+        return states, phrases
+
+    def run_one(self, stretch: np.ndarray, state: int) -> tuple[int, int]:
+        phrases = 0
+        for column in self._columns[stretch[stretch != _PADDING]].tolist():
+            phrases += state == 0
+            state = self._table.item(state + column)
+        return state, phrases
+
+    def count(self, stretches: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases of each stretch, where one that ``continues`` a text starts in the state that the last one left.
+
+        Parses from different states soon fall into step, so a few sweeps from guessed states settle
+        nearly all stretches. Those inside very long matches are then followed one after the other.
+        """
+        entries, exits, phrases = np.zeros((3, len(continues)), np.int32)
+        stale = np.arange(len(continues))
+        for _ in range(_SWEEPS):
+            entries[stale] = exits[stale - 1] * continues[stale]
+            exits[stale], phrases[stale] = self.run_all(stretches.take(stale, axis=1), entries[stale])
+            stale = np.flatnonzero(entries != np.roll(exits, 1) * continues)
+        for at in stale.tolist():
+            while at < len(continues) and continues[at] and entries[at] != exits[at - 1]:
+                entries[at] = exits[at - 1]
+                exits[at], phrases[at] = self.run_one(stretches[:, at], int(entries[at]))
+                at += 1
+        return phrases
+
+
+def count_phrases(data: np.ndarray, offsets: np.ndarray, automata: list[np.ndarray]) -> np.ndarray:
+    """For the edges of each automaton, the number of phrases in each text."""
+    lengths = np.diff(offsets)
+    first_stretch = arrays.offsets_of(-(-lengths // _STRETCH_BYTES))
+    padded = np.full(first_stretch[-1] * _STRETCH_BYTES, _PADDING, np.uint16)
+    padded[arrays.ranges(first_stretch[:-1] * _STRETCH_BYTES, lengths)] = data
+    stretches = np.ascontiguousarray(padded.reshape(-1, _STRETCH_BYTES).T)
+    continues = ~np.isin(np.arange(first_stretch[-1]), first_stretch)
+    return np.array([arrays.row_sums(_Parser(edges).count(stretches, continues), first_stretch) for edges in automata])
 
 
 def _predict(texts: pa.Array, automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray]:
     if not automata:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
     data, offsets = _normalize(texts)
-    lengths = np.diff(offsets)
-    first_stretch = arrays.offsets_of(-(-lengths // STRETCH_BYTES))
-    padded = np.full(first_stretch[-1] * STRETCH_BYTES, _PADDING, np.uint16)
-    padded[arrays.ranges(first_stretch[:-1] * STRETCH_BYTES, lengths)] = data
-    stretches = np.ascontiguousarray(padded.reshape(-1, STRETCH_BYTES).T)
-
-    phrases = np.array([arrays.row_sums(count_phrases(stretches, each.edges), first_stretch) for each in automata])
+    lengths, phrases = np.diff(offsets), count_phrases(data, offsets, [each.edges for each in automata])
     bits = phrases * (np.log2([[each.sample_bytes + 1] for each in automata]) + 8)
     # Chance differences in cost grow with the square root of the length, so leads are measured in that unit.
     confidence = 1 / np.exp2((bits.min(axis=0) - bits) / np.sqrt(np.maximum(lengths, 1))).sum(axis=0)
@@ -108,24 +144,26 @@ def _predict(texts: pa.Array, automata: list[Automaton]) -> tuple[np.ndarray, np
     return np.where(has_letter, winners, UNDETERMINED), confidence * has_letter
 
 
-def _excerpts(labelled: DataFrame, sizes: DataFrame, rows_per_language: int, excerpt_chars: int) -> DataFrame:
+def _sample(labelled: DataFrame, sizes: DataFrame, rows: int, size_bytes: int) -> DataFrame:
     # Thinning by the known counts first leaves each language's window a few times the wanted rows.
-    drawn = labelled.join(F.broadcast(sizes), "lang").where(uniform("doc_id") * F.col("count") < 3 * rows_per_language)
-    start = F.expr(f"int(1 + pmod(xxhash64(text), greatest(1, length(text) - {excerpt_chars})))")
-    excerpts = drawn.groupBy("lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars)).alias("text"))
-    excerpts = excerpts.agg(F.min(uniform("doc_id")).alias("lot"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    return excerpts.withColumn("place", place).where(F.col("place") <= rows_per_language)
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(uniform("doc_id") * F.col("count") < 3 * rows)
+    texts = drawn.groupBy("lang", F.make_valid_utf8("text").alias("text")).agg(F.min(uniform("doc_id")).alias("lot"))
+    own_bytes = F.octet_length("text")
+    order = Window.partitionBy("lang").orderBy(F.greatest(own_bytes, F.lit(size_bytes)), "lot", "text")
+    texts = texts.withColumns({"place": F.row_number().over(order), "before": F.sum(own_bytes).over(order) - own_bytes})
+    has_room = (F.col("place") <= rows) & (F.col("before") < size_bytes) & (own_bytes <= size_bytes)
+    return texts.where(has_room | (F.col("place") == 1))
 
 
 def learn_languages(
-    labelled: DataFrame, rows_per_language: int = 256, most_languages: int = 256, excerpt_chars: int = 256
+    labelled: DataFrame, rows_per_language: int = 256, most_languages: int = 256, bytes_per_language: int = 128 << 10
 ) -> list[Automaton]:
-    """Build one automaton for each ``lang``, from rows with a ``lang`` and a letter in their ``text``.
+    """Build one automaton for each ``lang``, from whole texts of the rows that have a ``lang`` and a letter.
 
-    The sample is bounded: up to ``rows_per_language`` rows, drawn evenly by a hash of ``doc_id``,
-    give an excerpt of ``excerpt_chars`` characters each; copies give it once. By default an automaton
-    takes about 2 MB, and more than ``most_languages`` labels are refused, which bounds the model.
+    The sample is bounded. Rows are drawn evenly by a hash of ``doc_id``, copies once, until there are
+    ``rows_per_language`` or they reach ``bytes_per_language``. Texts longer than that are passed over,
+    unless no other was drawn; then the shortest is the sample. By default an automaton takes about
+    4 MB, and more than ``most_languages`` labels are refused, which bounds the model.
     """
     labelled = labelled.selectExpr("doc_id", "string(lang)", "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -133,12 +171,12 @@ def learn_languages(
     if sizes.count() > most_languages:
         raise ValueError(f"The labels name more than {most_languages} languages; raise most_languages to learn them.")
 
-    def build(excerpts: pa.Table) -> pa.Table:
-        sample, _ = _normalize(pa.array([" ".join(excerpts.sort_by("place")["text"].to_pylist())]))
+    def build(rows: pa.Table) -> pa.Table:
+        sample, _ = _normalize(pa.array([" ".join(rows.sort_by("place")["text"].to_pylist())]))
         edges = suffix_automaton(sample.tobytes()).tobytes()
-        return pa.table({"lang": excerpts["lang"][:1], "sample_bytes": [len(sample)], "edges": [edges]})
+        return pa.table({"lang": rows["lang"][:1], "sample_bytes": [len(sample)], "edges": [edges]})
 
-    by_language = _excerpts(labelled, sizes, rows_per_language, excerpt_chars).groupBy("lang")
+    by_language = _sample(labelled, sizes, rows_per_language, bytes_per_language).groupBy("lang")
     built = sorted(by_language.applyInArrow(build, "lang string, sample_bytes long, edges binary").collect())
     return [Automaton(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for lang, size, edges in built]
 

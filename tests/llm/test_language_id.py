@@ -1,25 +1,52 @@
 import random
+import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geoherald.llm import language_id, queries
+from geoherald.llm import arrays, language_id, queries
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, Doc, prose
 from tests.support.tables import assert_same_rows
 
 
-@settings(deadline=None, database=None)
-@given(st.text("abc", max_size=40), st.text("abcd", min_size=1, max_size=40))
-def test_the_automaton_parses_like_a_search_for_longest_matches(sample, text):
+def plain_phrases(text, sample):
     phrases = start = 0
     while start < len(text):
-        longest = max(length for length in range(len(text) - start + 1) if text[start : start + length] in sample)
-        phrases, start = phrases + 1, start + longest + 1
-    column = np.array(list(text.encode()))[:, None]
-    assert language_id.count_phrases(column, language_id.suffix_automaton(sample.encode())).tolist() == [phrases]
+        end = start + 1
+        while end <= len(text) and text[start:end] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
+@settings(deadline=None, database=None)
+@given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=40), min_size=1), st.integers(1, 120))
+def test_the_automaton_parses_like_a_search_for_longest_matches(sample, texts, repeats):
+    sample, texts = sample * (repeats // 3 + 1), [text * repeats for text in (*texts, sample)]
+    automaton = language_id.suffix_automaton(sample.encode())
+    counted = language_id.count_phrases(*arrays.unpack(pa.array(texts)), [automaton])
+    assert counted.tolist() == [[plain_phrases(text, sample) for text in texts]]
+
+
+def test_predictions_and_scores_equal_plain_cross_parsing_of_whole_texts(spark, corpus_folder):
+    def normalized(text):
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+    rng = random.Random(3)
+    held_out, learned = ([i for i in range(99) if (crc32(b"%d" % i) % 4 == 2) == held] for held in (True, False))
+    samples = {lang: prose(rng, 700, "de" if lang == "de" else "en") for lang in ("de", "en", "en2")}
+    texts = [*samples.values(), samples["en"][-900:] + samples["en2"][-1000:], *(prose(rng, 600) for _ in range(4))]
+    wanted = []
+    for doc_id, text in zip(held_out, map(normalized, texts)):
+        bits = [plain_phrases(text, own) * (np.log2(len(own) + 1) + 8) for own in map(normalized, samples.values())]
+        score = 1 / sum(2 ** ((min(bits) - cost) / len(text) ** 0.5) for cost in bits)
+        wanted.append((doc_id, True, list(samples)[np.argmin(bits)], float(score)))
+    docs = [*zip(held_out, texts), *zip(learned, samples.values(), samples)]
+    assert_same_rows(queries.predicted_languages(spark, corpus_folder(docs)).where("held_out"), wanted, digits=9)
 
 
 def test_held_out_documents_of_the_sample_are_recognised(spark, sample_folder, sample_docs):
@@ -50,9 +77,10 @@ def test_ties_repeated_rows_and_the_bounds_of_the_sample(documents):
     assert_same_rows(predicted, [(doc_id, "aa", 0.5) for doc_id in (1, 2, 2, None)])
     with pytest.raises(ValueError, match="most_languages"):
         language_id.learn_languages(docs, most_languages=1)
-    many = documents((i, prose(random.Random(i), 200)) for i in range(100))
-    (automaton,) = language_id.learn_languages(many, rows_per_language=5)
-    assert 1000 < automaton.sample_bytes <= 5 * 257
+    many = documents((i, "".join(random.Random(i).choices("abc", k=999))) for i in range(100))
+    for rows, size_bytes, texts in [(5, 9999, 5), (99, 2500, 3), (99, 10, 1)]:
+        (automaton,) = language_id.learn_languages(many, rows, bytes_per_language=size_bytes)
+        assert automaton.sample_bytes == 1000 * texts - 1
 
 
 def test_nothing_to_learn_gives_no_language(documents):
