@@ -5,12 +5,13 @@ keyed Feistel network permutes these rows (after Bellare, Rogaway and Spies, "Th
 operation", 2010), and the result is written back between the original separators. So equal values
 get equal pseudonyms in all documents and spellings, different values never share one, and every
 pseudonym is itself a valid value of the same length.
+
+Every word at which a value could begin is tried on its own, and valid values are then taken from left
+to right. So a look-alike that fails validation never hides a real value that it overlaps.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -19,19 +20,43 @@ from pyspark.sql import functions as F
 from geoherald.llm.frames import let, unwrap, wrap
 
 _ROUNDS = 10
-_FIRST_DAY = date(1900, 1, 1)
-# The years 1900 to 2099 have 17 * 4297 days.
-_DAY_RADICES = 17, 4297
-# Each step of a walk over the days ends it with a chance of at least 0.39, so under 1 in 10^21 needs more.
-_WALK_STEPS = 100
-# Each way to write a date: its pattern, its groups as year-month-day, and the way back from that.
+_FIRST_YEAR, _YEARS = 1900, 200
+# A step of the walk over dates finds a calendar day with a chance of over 0.96, so under 1 in 10^22 needs more.
+_WALK_STEPS = 16
+# Each way to write a date: its pattern, and the places of its year, month and day.
 _DATE_LAYOUTS = (
-    (r"^(\d{4})-(\d\d)-(\d\d)$", "$1-$2-$3", "$1-$2-$3"),
-    (r"^(\d{4})/(\d\d)/(\d\d)$", "$1-$2-$3", "$1/$2/$3"),
-    (r"^(\d\d)\.(\d\d)\.(\d{4})$", "$3-$2-$1", "$3.$2.$1"),
-    (r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2", "$2/$3/$1"),
-    (r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$2-$1", "$3/$2/$1"),
+    (r"^\d{4}([/-])\d+\1\d+$", (0, 1, 2)),
+    (r"^\d+\.\d+\.\d{4}$", (2, 1, 0)),
+    (r"^\d+/\d+/\d{4}$", (2, 0, 1)),
+    (r"^\d+/\d+/\d{4}$", (2, 1, 0)),
 )
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# International calling codes: those of one digit, those of two, and all others, which have three.
+_CALLING_CODE = r"(?>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+# Calling codes whose national numbers have one usual length, by that length.
+_NATIONAL_DIGITS = {8: "45 47 65 852", 9: "27 31 33 34 41 48 61 351 420 421", 10: "1 7 30 44 52 90 91"}
+# Values other than e-mail addresses differ in length by less than this, and none has more words.
+_LOOKAHEAD_CHARS, _MOST_WORDS_IN_A_VALUE = 48, 330
 
 
 @dataclass(frozen=True)
@@ -99,11 +124,12 @@ def _with_luhn_digit(number: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit tells the card network, is from 2 to 6, and stays."""
+    """The start tells the card network, is 22 to 27 or 3 to 6, and stays."""
 
     def change(number: Column) -> Column:
-        permuted = _permute_between(cipher, number, F.lit(1), F.lit(1), "card")
-        return F.when(number.rlike("^[2-6]") & (_with_luhn_digit(number) == number), _with_luhn_digit(permuted))
+        network = F.length(F.regexp_extract(number, "^(2[2-7]|[3-6])", 1))
+        permuted = _permute_between(cipher, number, network, F.lit(1), "card")
+        return F.when((network > 0) & (_with_luhn_digit(number) == number), _with_luhn_digit(permuted))
 
     return _within_separators(value, change)
 
@@ -127,8 +153,8 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """The country code stays. Where no separator ends it, its first digit does."""
-    country = F.length(F.regexp_extract(value, r"^\+(\d{1,3}(?=\D)|\d)", 1))
+    """The calling code stays."""
+    country = F.length(F.regexp_extract(value, rf"^\+({_CALLING_CODE})", 1))
 
     def change(number: Column) -> Column:
         return F.when(F.length(number).between(8, 15), _permute_between(cipher, number, country, F.lit(0), "phone"))
@@ -176,42 +202,50 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 def _date(value: Column, cipher: Feistel) -> Column:
     """Calendar days from 1900 to 2099. With slashes, the month comes first if it can.
 
-    So that a pseudonym reads in the same order as its value, the permutation is repeated until the
-    day of the month is on the same side of 12 again (cycle walking; Black and Rogaway, 2002).
+    So that a pseudonym fits every spelling of its value, and reads in the same order, month and day
+    stay on their side of 10, and the day on its side of 13. The permutation is repeated until it
+    gives a day of the calendar (cycle walking; Black and Rogaway, 2002).
     """
-    high, low = _DAY_RADICES
 
-    def as_date(day: Column) -> Column:
-        return F.date_add(F.lit(_FIRST_DAY), day)
+    def is_day(date: Column) -> Column:
+        in_years = date[0].between(_FIRST_YEAR, _FIRST_YEAR + _YEARS - 1)
+        return in_years & F.array_join(date.cast("array<string>"), "-").try_cast("date").isNotNull()
+
+    def step(date: Column) -> Column:
+        months = F.when(date[1] < 10, F.lit([1, 9])).otherwise(F.lit([10, 3]))
+        days = F.when(date[2] < 10, F.lit([1, 9])).when(date[2] < 13, F.lit([10, 3])).otherwise(F.lit([13, 19]))
+        firsts, counts = (F.array(F.lit(years), months[n], days[n]) for n, years in enumerate((_FIRST_YEAR, _YEARS)))
+        permuted = cipher.permute(F.zip_with(date, firsts, lambda part, first: part - first), counts, "date")
+        return F.zip_with(permuted, firsts, lambda digit, first: digit + first)
 
-    def could_be_month(day: Column) -> Column:
-        return F.dayofmonth(as_date(day)) <= 12
+    def walk(date: Column, steps: Column) -> Column:
+        return F.when((steps > 0) & is_day(date), date).otherwise(step(date))
 
-    def step(day: Column) -> Column:
-        permuted = cipher.permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), "date")
-        return let(permuted, lambda new: new[0] * low + new[1]).cast("int")
+    def change(parts: Column) -> Column:
+        def reading(pattern: str, places: tuple[int, ...]) -> Column:
+            date = F.when(value.rlike(pattern), F.array(*(parts[place] for place in places)).cast("array<long>"))
+            return F.struct(date.alias("date"), F.lit([places.index(place) for place in range(3)]).alias("order"))
 
-    def reading(pattern: str, to_iso: str, back: str) -> Column:
-        day = F.when(value.rlike(pattern), F.regexp_replace(value, pattern, to_iso).try_cast("date"))
-        return F.struct(F.datediff(day, F.lit(_FIRST_DAY)).alias("day"), F.lit(back).alias("back"))
+        def respell(read: Column, new: Column) -> Column:
+            padded = F.zip_with(read.order, parts, lambda at, part: F.lpad(new[at].cast("string"), F.length(part), "0"))
+            return _weave(F.split(value, r"\d+"), padded)
 
-    def change(read: Column) -> Column:
-        def walk(day: Column, steps: Column) -> Column:
-            return F.when((steps > 0) & (could_be_month(day) == could_be_month(read.day)), day).otherwise(step(day))
+        def replace(read: Column) -> Column:
+            walked = F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS - 1)), read.date, walk)
+            return F.when(read.isNotNull(), let(walked, lambda new: respell(read, new)))
 
-        day = as_date(F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS - 1)), read.day, walk))
-        return F.when(read.isNotNull(), F.regexp_replace(day.cast("string"), F.lit(r"(\d+)-(\d+)-(\d+)"), read.back))
+        readings = F.array(*(reading(*layout) for layout in _DATE_LAYOUTS))
+        return let(F.get(F.filter(readings, lambda read: is_day(read.date)), 0), replace)
 
-    readings = F.array(*(reading(*layout) for layout in _DATE_LAYOUTS))
-    return let(F.get(F.filter(readings, lambda read: read.day.between(0, high * low - 1)), 0), change)
+    return let(F.split(value, r"\D"), change)
 
 
 @dataclass(frozen=True)
 class Kind:
-    """``pseudonym`` gets a match of ``pattern``, and returns null if that isn't a valid value."""
+    """``pseudonym`` gets a match of each of the ``patterns`` in turn, and returns null if that isn't a valid value."""
 
     name: str
-    pattern: str
+    patterns: tuple[str, ...]
     pseudonym: Callable[[Column, Feistel], Column]
 
 
@@ -220,48 +254,104 @@ def _alone(*patterns: str) -> str:
     return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(patterns)})(?!\w|\.\d)"
 
 
-KINDS = (
-    Kind("email", r"(?<![\w.%+-])[\w.%+-]{1,128}+@(?:[0-9A-Za-z][0-9A-Za-z-]{0,62}\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind("iban", _alone(r"[A-Z]{2}\d\d[0-9A-Z]{11,30}", r"[A-Z]{2}\d\d(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?"), _iban),
-    Kind("card", _alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    Kind("social_security", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Kind("ip_address", _alone(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"), _ip_address),
-    Kind("date", _alone(r"\d{4}[/-]\d\d[/-]\d\d", r"\d\d[./]\d\d[./]\d{4}") + r"|(?<!\w)\d{4}-\d\d-\d\d(?=T\d)", _date),
-    Kind(
-        "phone",
-        _alone(
-            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
-            r"\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,12}",
-        ),
-        _phone,
+def _one_of(words: str) -> str:
+    return f"(?:{'|'.join(words.split())})"
+
+
+_EMAILS = (r"(?<![\w.%+-])[\w.%+-]{1,128}+@(?:[0-9A-Za-z][0-9A-Za-z-]{0,62}\.){1,8}[A-Za-z]{2,24}",)
+_IBANS = (
+    r"(?=[A-Z]{2}\d)"
+    + _alone(*(rf"{_one_of(names)}\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, names in _IBAN_COUNTRIES.items())),
+    _alone(r"[A-Z]{2}\d\d[0-9A-Z]{11,30}", r"[A-Z]{2}\d\d(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?"),
+)
+_CARDS = (_alone(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),)
+_DATES = _alone(r"\d{4}[/-]\d\d[/-]\d\d", r"\d\d?[./]\d\d?[./]\d{4}"), r"(?<!\w)\d{4}-\d\d-\d\d(?=T\d)"
+_PHONES = (
+    _alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+    r"(?=\+)"
+    + _alone(
+        *(rf"\+{_one_of(codes)}(?:[ ().-]{{0,2}}\d){{{digits}}}" for digits, codes in _NATIONAL_DIGITS.items()),
+        rf"\+{_CALLING_CODE}(?:[ -]?\(\d{{1,4}}\))?(?:[ -]?\d){{6,12}}",
     ),
 )
+KINDS = (
+    Kind("email", _EMAILS, _email),
+    Kind("iban", _IBANS, _iban),
+    Kind("card", _CARDS, _card),
+    Kind("social_security", (_alone(r"\d{3}-\d\d-\d{4}"),), _social_security),
+    Kind("ip_address", (_alone(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"),), _ip_address),
+    Kind("date", _DATES, _date),
+    Kind("phone", _PHONES, _phone),
+)
+
+
+def _first_valid(window: Column, kinds: Sequence[Kind], cipher: Feistel) -> Column:
+    """``kind`` and ``pseudonym`` of the value with which a stretch of text begins, if it begins with a valid one."""
+
+    def attempt(kind: Kind) -> Column:
+        def first(found: Column, value: Column) -> Column:
+            return F.coalesce(found, F.when(value != "", kind.pseudonym(value, cipher)))
+
+        def named(new: Column) -> Column:
+            return F.when(new.isNotNull(), F.struct(F.lit(kind.name).alias("kind"), new.alias("pseudonym")))
+
+        values = F.array(*(F.regexp_extract(window, f"^(?:{pattern})", 0) for pattern in kind.patterns))
+        return let(F.aggregate(values, F.lit(None).cast("string"), first), named)
+
+    return F.coalesce(*map(attempt, kinds))
+
+
+def _splice(pieces: Column, found: Column) -> Column:
+    """The ``text`` of some pieces, with the values ``found`` at their starts replaced, and the kinds ``replaced``.
+
+    A value can reach over the next few pieces, whose own values then don't count. To pick values from
+    left to right in linear time, each piece becomes a mark "reach:place;", and a regular expression
+    reads one mark and skips as many as that one says.
+    """
+
+    def mark(new: Column, place: Column) -> Column:
+        def progress(chars: Column, reach: Column) -> Column:
+            return F.struct(chars.alias("chars"), reach.alias("reach"))
+
+        def cover(so_far: Column, piece: Column) -> Column:
+            further = progress(so_far.chars + F.length(piece), so_far.reach + 1)
+            return F.when(so_far.chars < length, further).otherwise(so_far)
+
+        length = F.coalesce(F.length(new.pseudonym), F.lit(1))
+        covered = F.aggregate(F.slice(pieces, place + 1, length), progress(F.lit(0), F.lit(-1)), cover)
+        return F.format_string("%d:%d;", covered.reach, place)
+
+    def stretch(numbers: Column) -> Column:
+        new, text = found[numbers[1]], F.array_join(F.slice(pieces, numbers[1] + 1, numbers[0] + 1), "")
+        return F.struct(F.coalesce(F.overlay(text, new.pseudonym, 1), text).alias("text"), new.kind.alias("kind"))
+
+    def outcome(stretches: Column) -> Column:
+        kinds = F.filter(stretches.kind, lambda kind: kind.isNotNull())
+        return F.struct(F.array_join(stretches.text, "").alias("text"), kinds.alias("replaced"))
+
+    skips = "|".join(rf"{reach}:(?:[^;]++;){{{reach + 1}}}" for reach in range(_MOST_WORDS_IN_A_VALUE))
+    picked = F.regexp_extract_all(F.array_join(F.transform(found, mark), ""), F.lit(f"(?=([^;]+))(?:{skips})"), 1)
+    return let(F.transform(picked, lambda own: let(F.split(own, ":").cast("array<int>"), stretch)), outcome)
 
 
 def _rewrite(docs: DataFrame, key: str, direction: int, kinds: Sequence[Kind]) -> DataFrame:
     if not key or not kinds:
         raise ValueError("Give a key and at least one kind of value.")
-    cipher = Feistel(sha256(key.encode()).hexdigest(), direction)
+    cipher, text = Feistel(sha256(key.encode()).hexdigest(), direction), F.col("text")
     # No value starts inside a word, and checking that first spares most positions all the alternatives.
-    pattern = rf"(?<!\w)(?:{'|'.join(kind.pattern for kind in kinds)})"
-    text = F.col("text")
-
-    def replacement(value: Column) -> Column:
-        def attempt(otherwise: Column, kind: Kind) -> Column:
-            found = F.struct(F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("pseudonym"))
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), found).otherwise(otherwise)
+    any_value = "|".join(pattern for kind in kinds for pattern in kind.patterns)
+    start = rf"(?<!\w)(?=((?:{any_value})(?s:.{{0,{_LOOKAHEAD_CHARS}}})))"
 
-        return reduce(attempt, reversed(kinds), F.lit(None))
+    def rewritten(windows: Column) -> Column:
+        # With a space in front, the first piece is never the start of a value.
+        pieces = F.split(F.concat(F.lit(" "), text), start)
+        found = F.transform(F.array_prepend(windows, ""), lambda window: _first_valid(window, kinds, cipher))
+        return F.when(F.size(windows) > 0, let(pieces, lambda known: let(found, lambda new: _splice(known, new))))
 
-    def outcome(values: Column, replacements: Column) -> Column:
-        fillings = F.zip_with(values, replacements, lambda value, new: F.coalesce(new.pseudonym, value))
-        rewritten = F.when(F.size(values) > 0, _weave(F.split(text, pattern), fillings)).otherwise(text)
-        replaced = F.filter(replacements, lambda new: new.pseudonym.isNotNull()).getField("kind")
-        return F.struct(rewritten.alias("text"), replaced.alias("replaced"))
-
-    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    result = let(matches, lambda values: let(F.transform(values, replacement), lambda new: outcome(values, new)))
-    return unwrap(wrap(docs, result.alias("new")), text=F.col("new.text"), replaced=F.col("new.replaced"))
+    windows = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(start), 1)).otherwise(F.array())
+    rows = wrap(docs, let(windows, rewritten).alias("new"))
+    new_text = F.expr("coalesce(substring(new.text, 2), row.text)")
+    return unwrap(rows, text=new_text, replaced=F.expr("coalesce(new.replaced, array())"))
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -272,12 +362,15 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
     so plans and event logs need the same care as the key.
 
     Texts keep their length, however long. Null and empty ones pass unchanged, as do repeated rows
-    and all other columns, except that a column ``replaced`` is overwritten. Where two kinds match
-    at one place, the earlier in ``kinds`` decides. An empty table gives no rows.
+    and all other columns, except that a column ``replaced`` is overwritten. Of two valid values that
+    overlap, the first in the text counts, and at one place the earlier in ``kinds``. An empty table gives no rows.
     """
     return _rewrite(docs, key, 1, kinds)
 
 
 def restore(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymize`, under the same rules for odd rows."""
+    """Undo :func:`pseudonymize`, under the same rules for odd rows.
+
+    That fails only where a pseudonym happens to form another valid value with digits right before it.
+    """
     return _rewrite(docs, key, -1, kinds)
