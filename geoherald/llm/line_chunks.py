@@ -2,11 +2,13 @@
 
 A text is cut after each line where a rolling hash over the line hashes has a local minimum. Such a
 cut depends only on the lines around it, so the inside of a long passage falls into the same chunks
-wherever it stands. Its edges don't, nor does a passage of a few lines, so every pair of successive
-lines and every long line is hashed as well. Pieces with equal digests are then compared byte for
-byte, and all but the first are removed.
+wherever it stands. Its edges don't, nor does a passage of a few lines, so pairs of successive
+lines and long lines are hashed as well. Chunks with equal digests are compared byte for byte, and all
+but the first are removed. The same is then done for the pairs and lines outside the removed chunks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from geoherald.operators.skew import look_up
 
 _BASE = 1_000_003
 _MODULUS = (1 << 31) - 1
-_OVER_FIFTY_WORDS = r"^\s*+(?:\S++\s++){50}\S"
 
 
 def _rolling_hashes(line_hashes: Column, window: int) -> Column:
@@ -50,8 +51,14 @@ def _line_numbers(lines: Column) -> Column:
     return F.sequence(F.lit(0), F.size(lines) - 1)
 
 
+def _pieces(docs: DataFrame, cut: Callable[[Column], Column]) -> DataFrame:
+    """A row for each piece that ``cut`` makes of a text's lines. The text is hashed first, so no piece carries it."""
+    texts = docs.select("doc_id", "text", _version()).dropna(subset=["doc_id", "text"])
+    return texts.select("doc_id", F.inline(let(F.split("text", "\n"), cut)), "version")
+
+
 def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``digest`` of each chunk of several lines that isn't blank.
+    """``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``digest`` of each chunk with two lines that have text.
 
     ``version``, a hash of the whole text, tells apart different texts that have the same id.
 
@@ -64,11 +71,12 @@ def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     def chunks(lines: Column, hashes: Column, ends: Column) -> Column:
         def chunk(end: Column, number: Column) -> Column:
             first = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            own_lines = F.slice(lines, first + 1, end - first)
             return F.struct(
                 first.alias("first_line"),
                 (end - first).alias("n_lines"),
                 F.xxhash64(F.slice(hashes, first + 1, end - first)).alias("digest"),
-                F.exists(F.slice(lines, first + 1, end - first), lambda line: line.rlike(r"\S")).alias("has_text"),
+                F.size(F.filter(own_lines, lambda line: line.rlike(r"\S"))).alias("filled"),
             )
 
         return F.transform(ends, chunk)
@@ -80,17 +88,16 @@ def line_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
     def hash_and_cut(lines: Column) -> Column:
         return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes))
 
-    texts = docs.select("doc_id", "text").dropna()
-    found = texts.select("doc_id", F.inline(let(F.split("text", "\n"), hash_and_cut)), _version())
-    return found.where("n_lines > 1 AND has_text").drop("has_text")
+    return _pieces(docs, hash_and_cut).where("filled > 1").drop("filled")
 
 
-def short_passages(docs: DataFrame) -> DataFrame:
-    """Each pair of successive lines with text, and each line of over 50 words, in the columns of :func:`line_chunks`.
+def short_passages(docs: DataFrame, lone_line_words: int = 50) -> DataFrame:
+    """As :func:`line_chunks`, each pair of successive lines with text, and each line of over ``lone_line_words`` words.
 
     A pair includes any blank lines between its two. Pairs overlap, so they cover a longer passage
     from its first line with text to its last, whatever stands around it.
     """
+    long_line = rf"^\s*+(?:\S++\s++){{{lone_line_words}}}\S"
 
     def passages(lines: Column, with_text: Column) -> Column:
         def passage(first: Column, last: Column) -> Column:
@@ -100,54 +107,71 @@ def short_passages(docs: DataFrame) -> DataFrame:
             return F.struct(first.alias("first_line"), count.alias("n_lines"), digest.alias("digest"))
 
         pairs = F.transform(F.slice(with_text, 2, F.size(with_text)), lambda last, at: passage(with_text[at], last))
-        long_lines = F.filter(with_text, lambda line: lines[line].rlike(_OVER_FIFTY_WORDS))
+        long_lines = F.filter(with_text, lambda line: lines[line].rlike(long_line))
         return F.concat(pairs, F.transform(long_lines, lambda line: passage(line, line)))
 
     def cut(lines: Column) -> Column:
         with_text = F.filter(_line_numbers(lines), lambda line: lines[line].rlike(r"\S"))
         return let(with_text, lambda known: passages(lines, known))
 
-    texts = docs.select("doc_id", "text", _version()).dropna(subset=["doc_id", "text"])
-    return texts.select("doc_id", F.inline(let(F.split("text", "\n"), cut)), "version")
+    return _pieces(docs, cut)
 
 
-def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Those ``chunks`` whose bytes equal those of an earlier one, by ``doc_id`` and then by line.
-
-    They are :func:`line_chunks` or :func:`short_passages`. One that overlaps its first occurrence is no repeat.
-    Only digests are grouped at first, and bytes are cut out just for the chunks that share theirs.
-    """
-    chunks = store(chunks.selectExpr("digest", "struct(doc_id, first_line, n_lines, version) AS place"))
-    shared = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    suspects = look_up(chunks, store(shared), "digest").groupBy("place.doc_id")
+def _suspects(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``place`` and ``bytes`` of the pieces that share their digest. Only digests are grouped to find them."""
+    pieces = store(pieces.selectExpr("digest", "struct(doc_id, first_line, n_lines, version, is_chunk) AS place"))
+    shared = pieces.groupBy("digest").count().where("count > 1").select("digest")
+    suspects = look_up(pieces, store(shared), "digest").groupBy("place.doc_id")
     suspects = store(suspects.agg(F.expr("collect_set(struct(digest, place)) AS suspects")))
-
-    contents = store(
+    return store(
         join_by_id(docs.select("doc_id", "text"), suspects)
         .select(F.split("text", "\n").alias("lines"), _version(), "suspects")
         .selectExpr("lines", "version", "inline(suspects)")
         .where("place.version = version")
         .select("place", F.array_join(F.expr("slice(lines, place.first_line + 1, place.n_lines)"), "\n").alias("bytes"))
     )
-    originals = store(contents.groupBy("bytes").agg(F.min("place").alias("original")))
+
+
+def _later_copies(suspects: DataFrame, open_suspects: DataFrame) -> DataFrame:
+    originals = store(suspects.groupBy("bytes").agg(F.min("place").alias("original")))
     in_other_text = F.expr("place.doc_id != original.doc_id OR place.version != original.version")
     further_down = F.expr("place.first_line >= original.first_line + original.n_lines")
-    return look_up(contents, originals, "bytes").where(in_other_text | further_down).select("place.*")
+    compared = look_up(open_suspects, originals, "bytes", skewed_like=suspects)
+    return compared.where(in_other_text | further_down).select("place.*").drop("is_chunk")
+
+
+def repeated_chunks(docs: DataFrame, chunks: DataFrame, passages: DataFrame | None = None) -> DataFrame:
+    """Those :func:`line_chunks` whose bytes equal those of an earlier one, by ``doc_id`` and then by line.
+
+    Then likewise those :func:`short_passages` that don't lie inside such a chunk. A piece that
+    overlaps its first occurrence is no repeat.
+    """
+    passages = chunks.limit(0) if passages is None else passages
+    suspects = _suspects(docs, chunks.selectExpr("*", "true AS is_chunk").union(passages.selectExpr("*", "false")))
+    chunks, passages = suspects.where("place.is_chunk"), suspects.where("NOT place.is_chunk")
+    repeats = store(_later_copies(chunks, chunks))
+
+    gone = repeats.selectExpr("*", "explode(sequence(first_line, first_line + n_lines - 1)) AS line")
+    starts_inside = F.expr("place.doc_id = doc_id AND place.version = version AND place.first_line = line")
+    ends_inside = F.expr("place.first_line + place.n_lines <= first_line + n_lines")
+    left_over = passages.join(gone.hint("shuffle_hash"), starts_inside & ends_inside, "left_anti")
+    return repeats.union(_later_copies(passages, left_over))
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1, lone_line_words: int = 50) -> DataFrame:
     """``docs`` without the :func:`repeated_chunks` in ``text``, and with the count of ``removed_lines``.
 
     Lines end at ``\\n``. A run of lines that ``docs`` repeats goes from its first line with text to its
-    last, if it has two such lines or over 50 words. The first occurrence stays, in the corpus as within
-    one text, and so do lone lines of up to 50 words and blank chunks. A text that loses every line becomes empty.
+    last, if it has two such lines or over ``lone_line_words`` words. The first occurrence stays, in the
+    corpus as within one text, and so do shorter lone lines, whatever blank lines are around them.
+    A text that loses every line becomes empty.
 
     Texts of any length are cut whole. Null and empty ones, and rows without ``doc_id``, pass
     unchanged. Repeated rows are one document, not copies of each other, and all stay; different
     texts under one id are cut each on its own. Other columns pass through, except that a column
     ``removed_lines`` is overwritten. An empty table gives no rows.
     """
-    repeats = repeated_chunks(docs, line_chunks(docs, window, reach).unionByName(short_passages(docs)))
+    repeats = repeated_chunks(docs, line_chunks(docs, window, reach), short_passages(docs, lone_line_words))
     gaps = F.expr("collect_set(struct(first_line AS start, first_line + n_lines AS end, version)) AS gaps")
     rows = join_by_id(wrap(docs, "doc_id", _version()), store(repeats.groupBy("doc_id").agg(gaps)), "left")
     rows = rows.withColumn("gaps", F.expr("filter(gaps, gap -> gap.version = version)"))

@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from geoherald.llm import queries
 from geoherald.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
@@ -13,12 +14,22 @@ def numbered(name, count):
     return [f"{name} {number}" for number in range(count)]
 
 
-def plain_removal(docs, chunks):
+def plain_chunks(lines):
+    """Cut after each line whose rolling hash is the first least one among itself and its two neighbours."""
+    modulus = 2**31 - 1
+    hashes = [int.from_bytes(xxh64_digest(line.encode(), 42), signed=True) % modulus for line in lines]
+    rolling = [(earlier * 1_000_003 + own) % modulus for earlier, own in pairwise([0, *hashes])]
+    cuts = [i + 1 for i in range(1, len(lines) - 2) if rolling[i - 1] > rolling[i] <= rolling[i + 1]]
+    spans = pairwise([0, *cuts, len(lines)])
+    return {(start, end) for start, end in spans if sum(bool(words(line)) for line in lines[start:end]) > 1}
+
+
+def plain_removal(docs):
     """Walk through the corpus in order, dropping every chunk, pair of lines and long line that was seen before."""
-    by_document, first_end = grouped(sorted(chunks), lambda chunk: chunk.doc_id), {}
+    first_end = {}
     for doc in sorted(docs):
         lines, gone = (doc.text or "").split("\n"), set()
-        spans = {(first, first + count) for _, first, count, *_ in by_document[doc.doc_id]}
+        spans = plain_chunks(lines)
         spans |= {(first, last + 1) for first, last in pairwise(i for i, line in enumerate(lines) if words(line))}
         spans |= {(i, i + 1) for i, line in enumerate(lines) if len(words(line)) > 50}
         for start, end in sorted(spans):
@@ -32,8 +43,10 @@ def test_removal_equals_a_walk_through_the_corpus(spark, corpus_folder, as_on_la
     few_lines = ["\n".join(rng.choices(["a", "b", "A", "a ", ""], k=rng.randint(1, 40))) for _ in range(100)]
     docs = odd_corpus() + [Doc(1000 + i, text) for i, text in enumerate(few_lines + ["top\nbottom"] * 100)]
     folder = corpus_folder(docs)
-    chunks = line_chunks(queries.read_documents(spark, folder)).collect()
-    assert_same_rows(queries.documents_without_repeats(spark, folder), plain_removal(docs, chunks))
+    chunks = line_chunks(queries.read_documents(spark, folder))
+    bounds = [(doc.doc_id, *span) for doc in docs for span in plain_chunks((doc.text or "").split("\n"))]
+    assert_same_rows(chunks.selectExpr("doc_id", "first_line", "first_line + n_lines"), bounds)
+    assert_same_rows(queries.documents_without_repeats(spark, folder), plain_removal(docs))
 
 
 def test_chunks_tile_a_text_and_resist_shifts(documents):
@@ -50,7 +63,7 @@ def test_chunks_tile_a_text_and_resist_shifts(documents):
 def test_a_passage_stays_once_and_lone_lines_stay(documents):
     passage = numbered("shared", 60)
     texts = ["\n".join([*numbered(f"own {i}", i + 5), *passage, *numbered(f"own end {i}", 5)]) for i in range(3)]
-    texts += [texts[0], "banner\nown text", "banner\nown words", "banner", "banner"]
+    texts += [texts[0], "banner\nown text", "banner\nown words", "banner", "banner", *["banner\n", "\nbanner\n \n"] * 2]
     rows = sorted(remove_repeated_chunks(documents(enumerate(texts))).collect())
     assert [row.text for row in (rows[0], *rows[3:])] == [texts[0], "", *texts[4:]]
     for row in rows[1:3]:
@@ -75,6 +88,14 @@ def test_a_lone_line_goes_only_if_it_has_over_fifty_words(documents):
     short, long = " word" * 50 + " ", "\t".join("w" * 51)
     result = remove_repeated_chunks(documents(enumerate([short, short, f"{long}\nbetween\n{long}", long])))
     assert_same_rows(result.select("doc_id", "text"), enumerate([short, short, f"{long}\nbetween", ""]))
+    stricter = remove_repeated_chunks(documents(enumerate([short, short])), lone_line_words=49)
+    assert_same_rows(stricter.select("doc_id", "text"), enumerate([short, ""]))
+
+
+def test_a_text_of_very_many_lines_loses_its_repeated_half(documents):
+    half = "\n".join(numbered("line", 100_000))
+    (row,) = remove_repeated_chunks(documents([(1, f"{half}\n{half}")])).collect()
+    assert (row.text == half, row.removed_lines) == (True, 100_000)
 
 
 def test_a_passage_is_no_copy_of_one_that_it_overlaps(documents):
