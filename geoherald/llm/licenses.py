@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoherald.llm.frames import store
+from geoherald.llm.frames import let, store
 from geoherald.llm.license_templates import TEMPLATES, Template
 from geoherald.operators.skew import look_up
 from geoherald.sources.folders import one_row
@@ -89,26 +89,49 @@ def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
     )
 
 
-def _verified_spans(bands: DataFrame) -> DataFrame:
-    """Align each band: only votes that move forward in both the text and the template count their words."""
-    width = F.col("template.width")
+def _best_chain(votes: Column, template: Column) -> Column:
+    """``score``, ``first_word`` and ``end_word`` of the best chain of votes that advances in both text and template.
+
+    Each vote ends the chain that matches the most words, and of those the one that starts last, so a
+    stray vote nearby can't spoil an alignment. Chains too far behind to be continued are forgotten.
+    """
+    no_chains = F.array().cast("array<struct<matched:int,first:int,place:int,template_place:int>>")
+    nothing = F.lit(None).cast("struct<score:double,first_word:bigint,end_word:bigint>")
 
-    def alignment(matched: Column, vote: Column) -> Column:
-        return F.struct(matched.alias("matched"), vote.alias("last"))
+    def state(chains: Column, best: Column) -> Column:
+        return F.struct(chains.alias("chains"), best.alias("best"))
 
     def advance(so_far: Column, vote: Column) -> Column:
-        gained = F.least(width, vote.place - so_far["last"].place, vote.template_place - so_far["last"].template_place)
-        return F.when(gained > 0, alignment(so_far.matched + gained, vote)).otherwise(so_far)
+        def chain(matched: Column, first: Column) -> Column:
+            ends = (vote[name].alias(name) for name in ("place", "template_place"))
+            return F.struct(matched.alias("matched"), first.alias("first"), *ends)
+
+        def extended(earlier: Column) -> Column:
+            gained = F.least(template.width, vote.place - earlier.place, vote.template_place - earlier.template_place)
+            return F.when(gained > 0, chain(earlier.matched + gained, earlier.first))
+
+        def record(own: Column) -> Column:
+            first, end = own.first.cast("long"), (vote.place + template.width).cast("long")
+            score = own.matched / F.greatest(template.length, end - first)
+            span = F.struct(score.alias("score"), first.alias("first_word"), end.alias("end_word"))
+            near = F.filter(so_far.chains, lambda old: (vote.place - old.place) * template.min_score <= template.length)
+            return state(F.array_append(near, own), F.greatest(so_far.best, span))
 
-    aligned = bands.withColumn("aligned", F.aggregate("votes", alignment(width, F.get("votes", 0)), advance))
-    return aligned.selectExpr(
+        longest = F.greatest(chain(template.width, vote.place), F.array_max(F.transform(so_far.chains, extended)))
+        return let(longest, record)
+
+    return F.aggregate(votes, state(no_chains, nothing), advance).best
+
+
+def _verified_spans(bands: DataFrame) -> DataFrame:
+    """Align each band that has votes for enough of its template, and keep the span if it scores well enough."""
+    most_matched = F.expr("size(array_distinct(votes.template_place)) * template.width / template.length")
+    best = F.when(most_matched >= F.col("template.min_score"), _best_chain(F.col("votes"), F.col("template")))
+    return bands.withColumn("best", best).selectExpr(
         "doc_id",
         "n_words",
-        "bigint(votes[0].place) AS first_word",
-        "bigint(aligned.last.place + template.width) AS end_word",
-        "aligned.matched / greatest(template.length, end_word - first_word) AS score",
-        "if(score >= template.min_score,"
-        " struct(first_word, end_word, template.name AS template, template.label, score), NULL) AS span",
+        "if(best.score >= template.min_score,"
+        " struct(best.first_word, best.end_word, template.name AS template, template.label, best.score), NULL) AS span",
     )
 
 
