@@ -17,6 +17,8 @@ from geoherald.llm.quality import drop_low_quality
 from geoherald.llm.queries import MIXTURE, read_documents, read_vocabulary
 from geoherald.session import new_workspace, scratch_space
 
+_TEN_WORDS = r"^\s*+(?:\S++\s++){9}\S"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them those with null or empty text.
@@ -28,17 +30,22 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated passages. A shortened document gets its new ``n_chars``, and goes if it is left blank.
+    """Remove repeated passages. A shortened document gets its new ``n_chars``, and goes if only a scrap is left.
 
     A passage is two or more lines with text, or one line of over 50 words, whatever stands around it.
     Of equal passages, the first in the least ``doc_id`` stays. Null and empty texts and rows without
     ``doc_id`` pass unchanged, and repeated rows aren't copies of each other.
+
+    A scrap has under ten words, or under a third of the document's characters. That is what remains
+    of a near copy without its unedited lines, and the next stage could no longer recognise it.
     """
-    rows = wrap(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    rows = wrap(docs, "doc_id", "text", F.length("text").alias("full_length"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     changes, is_whole = {"text": F.col("text")}, F.col("removed_lines") == 0
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unwrap(remove_repeated_chunks(rows).where(is_whole | F.col("text").rlike(r"\S")), **changes)
+    is_scrap = (F.length("text") < F.col("full_length") / 3) | ~F.col("text").rlike(_TEN_WORDS)
+    return unwrap(remove_repeated_chunks(rows).where(is_whole | ~is_scrap), **changes)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
