@@ -186,7 +186,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``rows`` with the bytes that their ``token_ids`` stand for as ``decoded``, which is overwritten if it exists.
 
-    It is null where the list is null, or holds a null or an id outside the vocabulary.
+    It is null where the list is null, or holds a null or an id outside the vocabulary, and empty for an
+    empty list. Lists may have any length. Repeated rows and all other columns stay, and an empty table gives no rows.
     """
     shared = share(rows.sparkSession, vocabulary.tokens)
 
@@ -199,7 +200,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``decode(encode(docs))`` without ``text``. Both steps share one Python worker, which saves memory."""
+    """``decode(encode(docs))`` without ``text``. Both steps share one Python worker, which saves memory.
+
+    A null or empty text has no ids and decodes to no bytes. Repeated rows stay, and an empty table gives no rows.
+    """
     shared = share(docs.sparkSession, vocabulary)
 
     def add_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

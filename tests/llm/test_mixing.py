@@ -1,11 +1,14 @@
 import random
+import struct
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from geoherald.llm import queries
 from geoherald.llm.mixing import Level, Recipe, leaf_budgets, mix_documents, plan_mixture
 from tests.llm.corpora import Doc, odd_corpus, words
 from tests.support.tables import assert_same_rows, grouped
@@ -21,11 +24,11 @@ def leaf_of(doc):
     return doc.source and doc.source[0], doc.lang, doc.source
 
 
-def plain_budgets(supplies, budget, depth=0):
+def plain_budgets(supplies, budget, depth=0, recipe=RECIPE):
     """Share by weight, fix the children that run dry at their supply, and share the rest again."""
-    if depth == len(RECIPE.levels):
+    if depth == len(recipe.levels):
         return dict.fromkeys(supplies, budget)
-    level, children = RECIPE.levels[depth], grouped(supplies, lambda leaf: leaf[depth])
+    level, children = recipe.levels[depth], grouped(supplies, lambda leaf: leaf[depth])
     supply = {name: sum(supplies[leaf] for leaf in leaves) for name, leaves in children.items()}
     weights, shares = {name: Fraction(level.weights.get(name, level.default)) for name in children}, {}
     while weights:
@@ -33,7 +36,7 @@ def plain_budgets(supplies, budget, depth=0):
         shares |= {name: supply[name] for name in offers if supply[name] < offers[name]} or offers
         weights = {name: weight for name, weight in weights.items() if name not in shares}
     below = {name: {leaf: supplies[leaf] for leaf in leaves} for name, leaves in children.items()}
-    parts = (plain_budgets(below[name], share, depth + 1) for name, share in shares.items())
+    parts = (plain_budgets(below[name], share, depth + 1, recipe) for name, share in shares.items())
     return {leaf: share for part in parts for leaf, share in part.items()}
 
 
@@ -45,6 +48,27 @@ def corpus():
     return [Doc(i, "word " * rng.randint(0, 30), rng.choice(languages), rng.choice(sources)) for i in range(600)]
 
 
+def test_the_sample_mixture_equals_plain_budgets_and_a_recomputed_order(spark, sample_folder, sample_docs):
+    def lot(epoch, doc_id):
+        state = 42
+        for layout, value in (("<i", queries.MIXTURE.seed), ("<i", epoch), ("<q", doc_id)):
+            state = xxh64_intdigest(struct.pack(layout, value), state)
+        return state >> 11
+
+    domains = {f"src{number}": "books" if number < 15 else "news" for number in range(10, 20)}
+    sizes = {doc.doc_id: len(words(doc.text)) for doc in sample_docs}
+    filled = (doc for doc in sample_docs if sizes[doc.doc_id])
+    leaves = grouped(filled, lambda doc: (domains.get(doc.source, "web"), doc.lang, doc.source))
+    supplies, wanted = {leaf: 2 * sum(sizes[doc.doc_id] for doc in docs) for leaf, docs in leaves.items()}, []
+    for leaf, share in plain_budgets(supplies, sum(sizes.values()), recipe=queries.MIXTURE).items():
+        budget, offset = int(share + Fraction(1, 2)), 0
+        for epoch, _, doc_id in sorted((e, lot(e, doc.doc_id), doc.doc_id) for e in (0, 1) for doc in leaves[leaf]):
+            if offset < budget:
+                wanted.append((doc_id, *leaf, epoch, offset, sizes[doc_id], min(sizes[doc_id], budget - offset)))
+            offset += sizes[doc_id]
+    assert_same_rows(queries.source_mixture(spark, sample_folder), wanted)
+
+
 def test_each_leaf_gives_exactly_its_budget_as_a_prefix_of_whole_epochs(documents, corpus, as_on_large_input):
     leaves = grouped((doc for doc in corpus if doc.lang != "xx" and doc.text), leaf_of)
     supplies = {leaf: int(2.5 * sum(len(words(doc.text)) for doc in docs)) for leaf, docs in leaves.items()}

@@ -56,6 +56,13 @@ def test_a_short_passage_in_unrelated_documents_remains_exactly_once(spark, docu
     assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in wanted]
 
 
+def test_a_near_copy_of_several_lines_leaves_no_scrap(spark, documents):
+    original = prose(random.Random(13), 240, per_line=40)
+    texts = [original, original.replace(" ", " edited ", 1), "one\ntwo", "one\ntwo\njust a few words", "short, whole"]
+    kept = corpus_pipeline.deduplicate_lines(spark, documents(enumerate(texts)), "").select("doc_id", "text")
+    assert sorted(kept.collect()) == [(number, texts[number]) for number in (0, 2, 4)]
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [
