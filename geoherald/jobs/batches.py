@@ -20,7 +20,7 @@ from geoherald.operators.deliveries import MAX_ATTEMPTS
 from geoherald.operators.features import validate_features
 from geoherald.operators.skew import look_up
 from geoherald.session import materialize, scratch_space
-from geoherald.sources import folders
+from geoherald.sources import commits, folders
 from geoherald.sources.logs import AppendLog, read_folders
 from geoherald.sources.tables import FEATURES
 from geoherald.sources.tile_stores import TileStore
@@ -69,7 +69,7 @@ class BatchMatcher:
             with scratch_space(spark):
                 self._attempt(part.key, files_of(part), areas)
 
-        attempts = Attempts(self.outbox, attempt, self.max_attempts, self._is_committed)
+        attempts = Attempts(self.outbox, attempt, self.max_attempts, is_done=self._settle_last_attempt)
         for outcome in attempts.work_through(Part(batch_key, 0, len(files))):
             entry = f"{outcome.part.key}-given-up" if outcome.error else outcome.part.key
             if not finished.has(entry):
@@ -81,9 +81,13 @@ class BatchMatcher:
     def _record_uri(self, key: str) -> str:
         return folders.qualified(self.outbox.spark, self.outbox.deployment.path("attempts", key, "matched.json"))
 
-    def _is_committed(self, part: Part) -> bool:
+    def _settle_last_attempt(self, part: Part) -> bool:
+        """Tell whether the part is committed. If it stopped in the middle of its result, those files are set aside."""
         record = folders.read_record(self._record_uri(part.key))
-        return bool(record) and (not record["has_result"] or self.outbox.has_result(part.key))
+        if record and record["has_result"] and not self.outbox.has_result(part.key):
+            commits.abandon(self.outbox.spark, f"{self.outbox.deployment.results}/{part.key}")
+            return False
+        return bool(record)
 
     @rerun_if_files_change
     def _attempt(self, key: str, files: DataFrame, areas: matching.Subscriptions) -> None:

@@ -1,5 +1,7 @@
 """Load many small, unlike tile files into the one tile table that backfills and reports read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from geoherald.jobs.recovery import rerun_if_files_change
 from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 from geoherald.sources import folders, listing
-from geoherald.sources.logs import read_folders
-from geoherald.sources.tables import SCHEMAS, Schema
+from geoherald.sources.logs import AppendLog, read_folders
+from geoherald.sources.tables import SCHEMAS
 from geoherald.sources.tile_stores import TileFiles
 
 _FILE_RECORD = {
@@ -20,6 +22,7 @@ _FILE_RECORD = {
     "is_loaded": "boolean",
     "tile_rows": "bigint",
     "error": "string",
+    "load": "string",
 }
 
 
@@ -39,6 +42,7 @@ class IngestedTiles:
     def __init__(self, spark: SparkSession, deployment: Deployment):
         self._outbox = Outbox.open(spark, deployment)
         self._spark, self._deployment, self._path = spark, deployment, deployment.path("tile_table")
+        self._loads = AppendLog(spark, self._path, _FILE_RECORD, rows_at="/files")
 
     @rerun_if_files_change
     def load(self, name: str, files: DataFrame | None = None) -> bool:
@@ -48,12 +52,13 @@ class IngestedTiles:
         It is tried again once it has a new ``landed_at``. Rows with bad geometries are loaded as they are.
         """
         offered = landed_files(self._spark, self._deployment) if files is None else files
-        is_new = folders.publish(self._spark, f"{self._path}/{name}", lambda folder: self._write(offered, folder))
-        record = read_folders(self._spark, [f"{self._path}/{name}/files"], _FILE_RECORD)
-        self._outbox.quarantine("files", name, record.where("NOT is_loaded").drop("is_loaded", "tile_rows"))
+        with self._loads.adding(name) as folder:
+            is_new = folders.publish(self._spark, folder, partial(self._write, name, offered))
+        refused = self._loads.read_entry(name).where("NOT is_loaded")
+        self._outbox.quarantine("files", name, refused.drop("is_loaded", "tile_rows", "load"))
         return is_new
 
-    def _write(self, offered: DataFrame, folder: str) -> None:
+    def _write(self, name: str, offered: DataFrame, folder: str) -> None:
         settled = self.files().selectExpr("source_file AS path", "if(is_loaded, NULL, landed_at) AS refused_at")
         is_settled = F.expr("source_file = path AND (refused_at IS NULL OR refused_at = landed_at)")
         latest = offered.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
@@ -62,19 +67,16 @@ class IngestedTiles:
 
         loaded = fetched.readable_files.select("source_file", "tile_rows", F.lit(True).alias("is_loaded"))
         record = new.join(fetched.files.drop("tile_rows"), "source_file").join(loaded, "source_file", "left")
-        record = record.fillna({"is_loaded": False, "tile_rows": 0}).select(*_FILE_RECORD)
-        record = folders.write_table(record, f"{folder}/files")
+        record = record.fillna({"is_loaded": False, "tile_rows": 0}).withColumn("load", F.lit(name))
+        record = folders.write_table(record.select(*_FILE_RECORD), f"{folder}/files")
         tiles = look_up(fetched.tiles, record.where("is_loaded").select("source_file", "landed_at"), "source_file")
         with fetched.unchanged(fetched.files):
             folders.write_once(tiles.select(*SCHEMAS["tiles"]).hint("rebalance", "source_file"), f"{folder}/tiles")
 
-    def _read(self, part: str, schema: Schema) -> DataFrame:
-        loads = folders.published_children(self._spark, self._path)
-        return read_folders(self._spark, [f"{self._path}/{load}/{part}" for load in loads], schema)
-
     def files(self) -> DataFrame:
         """Every file that a load has opened, with its ``state``, ``is_loaded`` and the ``tile_rows`` that it gave."""
-        return self._read("files", _FILE_RECORD)
+        return self._loads.read()
 
     def read(self) -> DataFrame:
-        return self._read("tiles", SCHEMAS["tiles"])
+        loads = [f"{self._path}/{row.load}/tiles" for row in self.files().select("load").distinct().collect()]
+        return read_folders(self._spark, loads, SCHEMAS["tiles"])

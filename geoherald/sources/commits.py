@@ -41,8 +41,12 @@ def _write(folder: str, stem: str, schema: pa.Schema, batches: Iterable[pa.Recor
     return name
 
 
-def _seal(folder: str, files: list[str]) -> None:
+def _keep_only(folder: str, files: list[str]) -> None:
     folders.set_aside(folder, filter(_OWN_FILE.search, set(folders.files_under(folder)).difference(files)))
+
+
+def _seal(folder: str, files: list[str]) -> None:
+    _keep_only(folder, files)
     folders.write_record(f"{folder}/{folders.MARKER}", {"files": sorted(files)})
 
 
@@ -76,6 +80,13 @@ def commit_table(rows: DataFrame, target: str, **beside: DataFrame) -> bool:
     return True
 
 
+def abandon(spark: SparkSession, target: str) -> None:
+    """Set aside what unfinished attempts wrote into a folder that will never be committed."""
+    target = folders.qualified(spark, target)
+    if not folders.is_published(target) and not folders.is_vacant(f"{target}/{folders.CLAIM}"):
+        _keep_only(target, [])
+
+
 @dataclass(frozen=True)
 class _KeyedFolders:
     """The steps by which tasks publish ``<folder>/<key>``. ``staged`` is the hidden folder, where one is of use."""

@@ -85,13 +85,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries if not entry.base_name.startswith(("_", ".")))
 
 
-def published_children(spark: SparkSession, folder: str) -> list[str]:
-    """Those of the :func:`children` that have their marker."""
-    (filesystem, path), names = arrow_location(qualified(spark, folder)), children(spark, folder)
-    markers = filesystem.get_file_info([f"{path}/{name}/{MARKER}" for name in names])
-    return [name for name, marker in zip(names, markers) if marker.is_file]
-
-
 def is_published(uri: str) -> bool:
     filesystem, path = arrow_location(uri)
     return filesystem.get_file_info(f"{path}/{MARKER}").is_file

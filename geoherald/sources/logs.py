@@ -51,7 +51,8 @@ class AppendLog:
     """A table with one folder per entry.
 
     Entries are compacted whenever there are over ``most_recent`` of them. ``arrange`` shapes the rows
-    of each new segment, and ``segment_folder`` is the place for segments, if not the index.
+    of each new segment, and ``segment_folder`` is the place for segments, if not the index. Where
+    entries hold other things too, ``rows_at`` is the path of the table's rows within each, such as ``/rows``.
     """
 
     spark: SparkSession
@@ -60,17 +61,24 @@ class AppendLog:
     most_recent: int = 16
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")
     segment_folder: str | None = None
+    rows_at: str = ""
 
     def has(self, entry: str) -> bool:
         return folders.is_published(f"{self._uri}/{entry}")
 
     def append(self, entry: str, rows: DataFrame) -> bool:
         """Add the rows all at once, unless the entry is there already."""
+        with self.adding(entry) as folder:
+            return folders.write_once(_conform(rows, self.schema), folder)
+
+    @contextmanager
+    def adding(self, entry: str) -> Iterator[str]:
+        """Give the folder of an entry, for the block to publish."""
         with self._writing() as manifest:
             if entry not in manifest.recent and not self.has(entry):
                 manifest.recent.append(entry)
                 self._save(manifest)
-            return folders.write_once(_conform(rows, self.schema), f"{self.path}/{entry}")
+            yield f"{self.path}/{entry}"
 
     def append_each(self, entry_column: str, rows: DataFrame) -> None:
         """As :meth:`append`, for all the entries that a column names, however many. They start out as one segment."""
@@ -103,7 +111,7 @@ class AppendLog:
 
     def _published(self, entries: list[str]) -> list[str]:
         uri = self._uri
-        return [f"{uri}/{entry}" for entry in entries if folders.is_published(f"{uri}/{entry}")]
+        return [f"{uri}/{entry}{self.rows_at}" for entry in entries if folders.is_published(f"{uri}/{entry}")]
 
     def _manifest(self) -> _Manifest:
         """Entries that were there before any manifest are adopted, and compacted by the next write."""

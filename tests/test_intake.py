@@ -10,14 +10,14 @@ from geoherald.jobs.ingest import landed_files
 from geoherald.jobs.outbox import Outbox
 from geoherald.jobs.publishing import CurrentSubscriptions
 from geoherald.operators import matching
-from geoherald.sources import folders, parquet_files, tables
+from geoherald.sources import commits, folders, parquet_files, tables
 from geoherald.streaming import landing
 from geoherald.streaming.intake import FolderIntake
 from geoherald.streaming.runner import CATCH_UP, Pace, start
 from tests.support import samples
 from tests.support.samples import LANDING
 from tests.support.shapes import feature, point, rectangle
-from tests.support.store import AREAS, published, stop_once
+from tests.support.store import AREAS, published, stop_once, stored
 from tests.support.tables import assert_same_rows
 
 
@@ -100,7 +100,7 @@ def test_a_file_that_is_overwritten_while_the_service_is_down_in_mid_batch(folde
 def test_a_file_that_is_overwritten_between_check_and_match_counts_once(folder, monkeypatch):
     def overwrite_and_match(*arguments):
         monkeypatch.undo()
-        folder.upload("file", "a longer key")
+        folder.upload("file", "longer")
         return matching.match_pairs(*arguments)
 
     folder.upload("file", "old")
@@ -108,7 +108,16 @@ def test_a_file_that_is_overwritten_between_check_and_match_counts_once(folder,
     monkeypatch.setattr(matching, "match_pairs", overwrite_and_match)
     folder.watch()
     folder.watch()
-    folder.assert_outcomes(("file", 1, "replaced", []), ("file", 2, "ok", ["a longer key"]), ("other", 1, "ok", ["tile"]))
+    folder.assert_outcomes(("file", 1, "replaced", []), ("file", 2, "ok", ["longer"]), ("other", 1, "ok", ["tile"]))
+
+
+def test_a_batch_that_stops_in_the_middle_of_its_result_leaves_no_rows_behind(folder, monkeypatch, object_store):
+    for name in "ab":
+        folder.upload(name)
+    stop_once(monkeypatch, commits, "_seal", folder.watch)
+    folder.watch()
+    assert stored(folder.deployment.results) == [(LANDING + name, "west", ["tile"]) for name in "ab"]
+    assert_same_rows(folder.outbox.status.read().select("source_files"), [([LANDING + name],) for name in "ab"])
 
 
 def test_a_look_that_stops_before_its_pages_loses_nothing(spark, folder, monkeypatch):
@@ -134,7 +143,8 @@ def test_unchanged_subscriptions_are_copied_and_measured_once_and_new_ones_count
         return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 
     def copies():
-        return [len(folders.children(spark, folder.deployment.path("subs", kind))) for kind in ("snapshots", "censuses")]
+        places = (folder.deployment.path("subs", kind) for kind in ("snapshots", "censuses"))
+        return [len(folders.children(spark, place)) for place in places]
 
     current, tile = CurrentSubscriptions(spark, folder.deployment), table("subscriptions", [feature("t", point(1, 1))])
     first, earlier_jobs = current(), jobs()
