@@ -68,9 +68,10 @@ class Outcome:
 
 def _is_failed_job(error: Exception) -> bool:
     """Whether Spark gave up on a job, and the session can go on."""
-    if isinstance(error, Py4JJavaError):
-        return error.java_exception.getClass().getName().startswith("org.apache.spark.")
-    return isinstance(error, (PythonException, SparkRuntimeException, MemoryError))
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None and not cause.getClass().getName().startswith("org.apache.spark."):
+        cause = cause.getCause()
+    return cause is not None or isinstance(error, (PythonException, SparkRuntimeException, MemoryError))
 
 
 class Attempts:

@@ -33,7 +33,7 @@ def _half_moved(uri: str, relative_paths: set[str]) -> set[str]:
         folder + name
         for folder in claimed
         if folder + folders.MARKER not in relative_paths
-        for name in folders.read_record(uri + folder + folders.CLAIM).get("files", ())
+        for name in (folders.read_record(uri + folder + folders.CLAIM) or {}).get("files", ())
     }
 
 
