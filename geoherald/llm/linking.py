@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
-from geoherald.llm.frames import store
+from geoherald.llm.frames import join_by_id, store
 from geoherald.operators.components import connected_components, merge_labels
 from geoherald.operators.skew import look_up
 
 # Takes some rows, and returns a test of which pairs of indexes into them are similar.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
-# Takes the ids of some documents, and returns those that are certainly not similar to any of the others.
-LonerTest = Callable[[DataFrame], DataFrame]
+# Takes the ids of some documents, and returns rows of ``group``, ``doc_id`` and ``leads``. Any two of
+# the documents that are similar must share a group in which at least one of them leads.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 _TILE = ("group", "left", "right")
-# Up to this many slices of stragglers, comparing them with everything is cheaper than looking for loners.
+# Up to this many slices of stragglers, comparing them with everything is cheaper than regrouping.
 _FEW_SLICES = 4
+# The kinds of members, each with the kinds that it has to meet: leading stragglers (0), leaders in
+# the group's main component (1), other stragglers (2), and the rest of the main component (3).
+_PARTNERS = ((0, 1, 2, 3), (0, 2), (0, 1), (0,))
 
 
 def _runs(rows: pa.Table, *names: str) -> np.ndarray:
@@ -80,31 +84,49 @@ def _within_slices(members: DataFrame) -> DataFrame:
 
 
 def _across_slices(members: DataFrame, plans: DataFrame) -> DataFrame:
-    """Pair the slices of a group's stragglers with each other and with those of its main component."""
+    """Pair each slice with those of the kinds that it has to meet. Slices of the different kinds take turns."""
+    kinds = len(_PARTNERS)
     sliced = look_up(members, plans, "group").selectExpr(
         "*",
-        "xxhash64(doc_id) AS lot",
-        "if(node = main, stray_slices + pmod(lot, main_slices), pmod(lot, stray_slices)) AS slice",
-    )
-    partners = "explode(sequence(0, stray_slices - 1 + if(node = main, 0, main_slices))) AS partner"
-    return sliced.selectExpr(*members.columns, "slice", partners).withColumns(
-        {"left": F.least("slice", "partner"), "right": F.greatest("slice", "partner")}
+        "if(leads, 0, 2) + int(node = main) AS kind",
+        f"kind + {kinds} * pmod(xxhash64(doc_id), slices[kind]) AS slice",
     )
+    facing = sliced.withColumn("other", F.explode(F.lit(list(map(list, _PARTNERS)))[F.col("kind")]))
+    partners = f"explode(sequence(other, {kinds} * slices[other] - 1, {kinds})) AS partner"
+    tiled = facing.where("slices[other] > 0").selectExpr(*members.columns, "slice", partners)
+    return tiled.withColumns({"left": F.least("slice", "partner"), "right": F.greatest("slice", "partner")})
 
 
 def _plan_tiles(crowded: DataFrame) -> DataFrame:
-    """The groups with several components: their ``main`` one, and how many slices it and the others fill."""
-    parts = crowded.groupBy("group", "node").agg(F.sum("load").alias("load"))
-    plans = parts.groupBy("group").agg(
+    """The groups with several components: the ``main`` one, each kind's ``slices``, and the load of all ``copies``."""
+    parts = crowded.groupBy("group", "node").agg(
+        F.expr("sum(if(leads, load, 0)) AS leaders"), F.expr("sum(if(leads, 0, load)) AS others")
+    )
+    groups = parts.groupBy("group").agg(
         F.count("*").alias("parts"),
-        F.expr("max_by(node, load) AS main"),
-        F.expr("ceil(max(load)) AS main_slices"),
-        F.expr("greatest(1, ceil(sum(load) - max(load))) AS stray_slices"),
+        F.expr("max(struct(leaders + others, node, leaders, others)) AS top"),
+        *(F.sum(name).alias(name) for name in ("leaders", "others")),
+    )
+    copies = (f"loads[{kind}] * slices[{other}]" for kind, others in enumerate(_PARTNERS) for other in others)
+    plans = groups.where("parts > 1").selectExpr(
+        "group",
+        "top.node AS main",
+        "array(leaders - top.leaders, top.leaders, others - top.others, top.others) AS loads",
     )
-    return store(plans.where("parts > 1"))
+    plans = plans.withColumn("slices", F.expr("transform(loads, load -> ceil(round(load, 9)))"))
+    return store(plans.selectExpr("group", "main", "slices", f"{' + '.join(copies)} AS copies"))
+
+
+def _regrouped(crowded: DataFrame, regroup: Regrouping) -> tuple[DataFrame, DataFrame]:
+    """The members that can still have a partner, in their old groups or the new ones, whichever takes fewer copies."""
+    groups = store(regroup(store(crowded.select("doc_id").distinct())))
+    in_old = store(join_by_id(crowded, groups.select("doc_id").distinct(), "left_semi"))
+    in_new = join_by_id(in_old.drop("group", "leads").dropDuplicates(["doc_id"]), groups)
+    choices = [(members, _plan_tiles(members)) for members in (in_old, in_new)]
+    return min(choices, key=lambda choice: choice[1].agg(F.sum("copies")).first()[0] or 0)
 
 
-def connect_similar(members: DataFrame, pair_test: PairTest, find_loners: LonerTest | None = None) -> DataFrame:
+def connect_similar(members: DataFrame, pair_test: PairTest, regroup: Regrouping | None = None) -> DataFrame:
     """``doc_id`` and ``component`` for the documents that are similar to another in some group.
 
     ``members`` is a stored table of ``group``, ``doc_id``, what the test needs, ``load`` (the share of a
@@ -112,7 +134,7 @@ def connect_similar(members: DataFrame, pair_test: PairTest, find_loners: LonerT
 
     Links within slices connect nearly all of a large group of near copies, in linear time. Only the
     members left outside its largest component are then compared with all the others. Where those
-    are many, ``find_loners`` first rules out the ones that need no comparison.
+    are many, ``regroup`` first narrows down who has to meet whom.
     """
     links = _links(_within_slices(members), pair_test)
     components = store(connected_components(links).toDF("doc_id", "component"))
@@ -120,11 +142,11 @@ def connect_similar(members: DataFrame, pair_test: PairTest, find_loners: LonerT
     if crowded.isEmpty():
         return components
 
-    crowded = look_up(crowded, components, "doc_id", "left").withColumn("node", F.coalesce("component", "doc_id"))
+    crowded = look_up(crowded, components, "doc_id", "left")
+    crowded = crowded.withColumns({"node": F.coalesce("component", "doc_id"), "leads": F.lit(True)})
     plans = _plan_tiles(crowded)
-    if find_loners and not plans.where(F.col("stray_slices") > _FEW_SLICES).isEmpty():
-        crowded = store(crowded.join(find_loners(store(crowded.select("doc_id").distinct())), "doc_id", "left_anti"))
-        plans = _plan_tiles(crowded)
+    if regroup and not plans.where(F.col("slices")[0] > _FEW_SLICES).isEmpty():
+        crowded, plans = _regrouped(crowded, regroup)
     if plans.isEmpty():
         return components
     links = links.union(_links(_across_slices(crowded, plans), pair_test))

@@ -6,6 +6,9 @@
    WWW 2014). Samples that two documents share cancel under XOR, so the bits that remain estimate
    how many differ. That weeds out a bucket's chance members at 64 bytes each.
 4. Only documents that still have a partner are shingled again, and linked on their full sets.
+
+Pages that fill in one template crowd its buckets without being near duplicates. Two exact filters
+keep them apart: a bitmap of all their shingles within a task, and their rarest shingles across tasks.
 """
 
 import math
@@ -16,18 +19,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoherald.llm import arrays
-from geoherald.llm.frames import join_by_id, keep_documents, store
+from geoherald.llm.frames import join_by_id, keep_documents, store, unwrap, wrap
 from geoherald.llm.linking import PairTest, connect_similar
 from geoherald.operators.skew import look_up
 
 _SKETCH_BITS = 512
 # A candidate is dropped only if its estimate lies this many standard deviations under the threshold.
 _SKETCH_MARGIN = 5.5
-_SHINGLES_PER_SLICE = 1_000_000
+_ROWS_PER_SLICE, _SHINGLES_PER_SLICE = 512, 1_000_000
+_BITS_PER_SHINGLE = 8
+_VERSION = "xxhash64(text) AS version"
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,19 @@ def estimate_similarity(first: np.ndarray, second: np.ndarray, samples: int) ->
     return 1 + _SKETCH_BITS / (4 * samples) * np.log(np.maximum(1 - 2 * odd_share, 1 / _SKETCH_BITS))
 
 
+def parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Odd sketches of whole sets. Two sets differ in at least as many shingles as their bitmaps do in bits."""
+    rows = len(offsets) - 1
+    bits = 64 * (_BITS_PER_SHINGLE * len(shingles) // (64 * rows) + 1)
+    counts = np.zeros(rows * bits, np.uint8)
+    np.add.at(counts, (shingles % bits).view(np.int64) + bits * arrays.owners(offsets), np.uint8(1))
+    return np.packbits(counts & 1).view(np.uint64).reshape(rows, -1)
+
+
+def common_shingles(first: np.ndarray, second: np.ndarray) -> int:
+    return np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
+
+
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, 512 << 10):
@@ -100,6 +118,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "version": batch["version"],
                     "n_shingles": np.diff(offsets),
                     "digest": arrays.pack(np.column_stack(sums).ravel(), rows * len(sums)),
                     "sketch": arrays.pack(odd_sketches(samples).ravel(), rows * _SKETCH_BITS // 64),
@@ -107,7 +126,20 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, sketch binary, buckets array<long>")
+    signature = "n_shingles long, digest binary, sketch binary, buckets array<long>"
+    return texts.mapInArrow(sign, f"doc_id long, version long, {signature}")
+
+
+def _one_text_per_id(texts: DataFrame, signatures: DataFrame) -> tuple[DataFrame, ...]:
+    """Both tables without the texts that share their id with a larger one."""
+    ids = signatures.groupBy("doc_id").agg(
+        F.expr("max_by(version, (n_shingles, version)) AS chosen"), F.expr("min(version) < max(version) AS differ")
+    )
+    disputed = store(ids.where("differ").drop("differ"))
+    if disputed.isEmpty():
+        return texts, signatures
+    marked = (join_by_id(rows, disputed, "left") for rows in (texts, signatures))
+    return tuple(rows.where("chosen IS NULL OR chosen = version").drop("chosen") for rows in marked)
 
 
 def _sketch_test(similarity: Similarity) -> PairTest:
@@ -130,15 +162,18 @@ def _exact_test(similarity: Similarity) -> PairTest:
     def prepare(rows: pa.Table):
         may_be_similar = _sketch_test(similarity)(rows)
         shingles, offsets = arrays.unpack(rows["shingles"], np.uint64)
-        sets = np.split(shingles, offsets[1:-1])
-
-        def overlap_enough(a: np.ndarray, b: np.ndarray) -> bool:
-            common = np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
-            return 100 * common >= similarity.percent * (len(a) + len(b) - common)
-
-        def are_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            passed = may_be_similar(a, b)
-            passed[passed] = [overlap_enough(sets[i], sets[j]) for i, j in zip(a[passed], b[passed])]
+        sets, sizes, bitmaps = np.split(shingles, offsets[1:-1]), np.diff(offsets), parity_bitmaps(shingles, offsets)
+
+        def few_enough(differing: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (100 + similarity.percent) * differing <= (100 - similarity.percent) * (sizes[a] + sizes[b])
+
+        def are_similar(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            passed = may_be_similar(first, second)
+            a, b = first[passed], second[passed]
+            passed[passed] = few_enough(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64), a, b)
+            a, b = first[passed], second[passed]
+            common = np.array([common_shingles(sets[i], sets[j]) for i, j in zip(a, b)], np.int64)
+            passed[passed] = few_enough(sizes[a] + sizes[b] - 2 * common, a, b)
             return passed
 
         return are_similar
@@ -146,10 +181,12 @@ def _exact_test(similarity: Similarity) -> PairTest:
     return prepare
 
 
-def _loners(texts: DataFrame, similarity: Similarity, ids: DataFrame) -> DataFrame:
-    """Those of some documents that have too many shingles of their own to be similar to any of the others.
+def _prefix_groups(texts: DataFrame, similarity: Similarity, ids: DataFrame) -> DataFrame:
+    """Group some documents by their rarest shingles, losing no similar pair (Xiao, Wang, Lin and Yu, WWW 2008).
 
-    Pages that fill in one template crowd its buckets without being near duplicates. This finds them in linear time.
+    Two documents can share only their rarest common shingle and the more frequent ones. So a document
+    joins a shingle's group only if enough of those remain, and leads it if they would even do for a
+    partner of at least its own size. Of groups with the same members, one is enough.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +194,22 @@ def _loners(texts: DataFrame, similarity: Similarity, ids: DataFrame) -> DataFra
             shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
             owners = arrays.owners(offsets)
             document = {"doc_id": batch["doc_id"].take(owners), "size": np.diff(offsets)[owners]}
-            yield pa.record_batch(document | {"shingle": shingles.view(np.int64)})
-
-    listed = join_by_id(texts, ids, "left_semi").mapInArrow(list_shingles, "doc_id long, size long, shingle long")
-    holder = (F.min(name).alias(name) for name in ("doc_id", "size"))
-    holders = listed.groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
-    own = holders.where("holders = 1").groupBy("doc_id", "size").count()
-    return own.where(f"100 * (size - count) < {similarity.percent} * size").select("doc_id")
+            yield pa.record_batch(document | {"group": shingles.view(np.int64)})
+
+    texts = join_by_id(texts, ids, "left_semi").dropDuplicates(["doc_id"])
+    listed = store(texts.mapInArrow(list_shingles, "doc_id long, size long, group long"))
+    shared = look_up(listed, store(listed.groupBy("group").count().where("count > 1")), "group")
+    remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")).cast("long")
+    prefixes = shared.withColumn("remaining", remaining).where(f"100 * remaining >= {similarity.percent} * size")
+    leads = f"{100 + similarity.percent} * remaining >= {2 * similarity.percent} * size AS leads"
+    prefixes = store(prefixes.selectExpr("group", "doc_id", leads))
+
+    groups = prefixes.groupBy("group").agg(
+        F.expr("count(*) > 1 AND any(leads) AS has_pairs"),
+        F.expr("struct(bit_xor(xxhash64(doc_id, leads)), bit_xor(xxhash64(leads, doc_id))) AS members"),
+    )
+    distinct = store(groups.where("has_pairs").groupBy("members").agg(F.min("group").alias("group")).drop("members"))
+    return look_up(prefixes, distinct, "group", "left_semi")
 
 
 def _bucket_members(representatives: DataFrame, slice_rows: int) -> DataFrame:
@@ -192,7 +238,9 @@ def _cluster_members(texts: DataFrame, candidates: DataFrame, similarity: Simila
     return store(with_text.mapInArrow(shingle, f"{members.schema.toDDL()}, shingles binary"))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), slice_rows: int = 512) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_rows: int = _ROWS_PER_SLICE
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` (it is its own).
 
     Words lie between ASCII white space, with A-Z in lower case, and texts of any length count whole.
@@ -200,30 +248,38 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``slice_rows`` at a time, which has no bearing on the result.
 
     A null, empty or blank text has no shingles and is linked with nothing. Repeated rows are one
-    document, and each gives the same row; different texts need different ids. Rows without ``doc_id``
-    and an empty table give no rows. Other columns are ignored, whatever their names.
+    document, and each gives the same row. Of different texts under one id, the one with the most
+    shingles is the document (on a tie, that with the greatest hash), and the others give no row. Nor do
+    rows without ``doc_id`` or an empty table. Other columns are ignored, whatever their names.
     """
-    texts = docs.selectExpr("bigint(doc_id)", "text").where("doc_id IS NOT NULL")
-    signatures = store(_signatures(texts, similarity))
+    return _versioned_groups(docs, similarity, slice_rows).drop("version")
+
+
+def _versioned_groups(docs: DataFrame, similarity: Similarity, slice_rows: int) -> DataFrame:
+    texts = docs.selectExpr("bigint(doc_id)", "text", _VERSION).where("doc_id IS NOT NULL")
+    texts, signatures = _one_text_per_id(texts, store(_signatures(texts, similarity)))
     firsts = store(signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     representatives = store(join_by_id(signatures, firsts.select("doc_id"), "left_semi").dropDuplicates(["doc_id"]))
 
     # The sketches connect too much rather than too little, so every true component lies within one cluster.
-    loners = partial(_loners, texts, similarity)
-    clusters = connect_similar(_bucket_members(representatives, slice_rows), _sketch_test(similarity), loners)
+    regroup = partial(_prefix_groups, texts, similarity)
+    clusters = connect_similar(_bucket_members(representatives, slice_rows), _sketch_test(similarity), regroup)
     candidates = _cluster_members(texts, join_by_id(representatives, clusters), similarity, slice_rows)
-    components = connect_similar(candidates, _exact_test(similarity), loners)
+    components = connect_similar(candidates, _exact_test(similarity), regroup)
 
     least = store(components.groupBy("component").agg(F.min("doc_id").alias("least")))
     classes = firsts.join(look_up(components, least, "component"), "doc_id", "left")
     classes = store(classes.selectExpr("digest", "coalesce(least, doc_id) AS least"))
-    return look_up(signatures.select("doc_id", "n_shingles", "digest"), classes, "digest", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id", "doc_id = component_id AS kept"
+    rows = look_up(signatures.select("doc_id", "version", "n_shingles", "digest"), classes, "digest", "left")
+    return rows.selectExpr(
+        "doc_id", "version", "n_shingles", "coalesce(least, doc_id) AS component_id", "doc_id = component_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of the :func:`near_duplicate_groups`."""
-    kept = store(near_duplicate_groups(docs, similarity).where("kept").groupBy("doc_id").count())
-    has_repeated_rows = not kept.where("count > 1").isEmpty()
-    return keep_documents(docs.dropDuplicates(["doc_id"]) if has_repeated_rows else docs, kept)
+    kept = _versioned_groups(docs, similarity, _ROWS_PER_SLICE).where("kept").selectExpr("doc_id", "version AS chosen")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return keep_documents(docs, kept)
+    rows = join_by_id(wrap(docs, "doc_id", F.expr(_VERSION)), store(kept.distinct()))
+    return unwrap(rows.where("version = chosen").dropDuplicates(["doc_id"]))

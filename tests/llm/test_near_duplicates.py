@@ -48,7 +48,7 @@ def test_no_link_is_lost_when_crowded_groups_are_cut_into_slices(documents, as_o
     rng = random.Random(9)
     texts = [edited(rng, run_of("common", 0, 150), rng.choice([1, 1, 2, 3, 4])) for _ in range(120)]
     texts += [f"{run_of('form', 0, 70)} {run_of(f'field{i // 2}_', i % 2, 20)}" for i in range(60)]
-    # A filled-in template with 20 words of its own is just similar enough to the blank one; with 21 it is a loner.
+    # A filled-in template with 20 words of its own is just similar enough to the blank one; with 21 it isn't.
     texts += [f"{run_of('blank', 0, 84)} {run_of(f'own{i}_', 0, n)}" for i, n in enumerate([0] + [20, 21, 22] * 50)]
     texts += [run_of("copy", 0, 30)] * 90
     docs = [Doc(doc_id, text) for doc_id, text in zip(rng.sample(range(1000), len(texts)), texts)]
@@ -73,6 +73,38 @@ def test_a_large_group_of_similar_members_takes_few_tests(spark):
     assert [row["count"] for row in found.collect()] == [19_999] and tested.value < 4 * 20_000
 
 
+def test_pages_that_are_nearly_alike_take_a_linear_number_of_tests(spark, documents, monkeypatch):
+    met, intersected = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    estimate, intersect = near_duplicates.estimate_similarity, near_duplicates.common_shingles
+    monkeypatch.setattr(near_duplicates, "estimate_similarity", lambda a, *rest: met.add(len(a)) or estimate(a, *rest))
+    monkeypatch.setattr(near_duplicates, "common_shingles", lambda *sets: intersected.add(1) or intersect(*sets))
+
+    # Any two pages share 40 of 54 shingles, which is 74%. Every hundredth has a twin with one more word.
+    pages, form = 50_000, run_of("form", 0, 44)
+    docs = [Doc(i, f"{form} {run_of(f'own{i}_', 0, 7)}") for i in range(pages)]
+    docs += [Doc(pages + doc.doc_id, f"{doc.text} more") for doc in docs[::100]]
+    found = near_duplicate_groups(documents(docs), slice_rows=64).where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(found, [(pages + i, i) for i in range(0, pages, 100)])
+    assert pages // 100 <= intersected.value < 3 * pages and met.value < 200 * pages
+
+
+@pytest.mark.parametrize("choose", [min, max])
+def test_old_and_regrouped_members_both_give_all_links(documents, monkeypatch, choose):
+    monkeypatch.setattr(linking, "min", choose, raising=False)
+    rng = random.Random(4)
+    fields = [run_of(f"field{number}_", 0, rng.randint(2, 9)) for number in range(40)]
+    texts = [" ".join([run_of("form", rng.randint(0, 6), 60), *rng.sample(fields, 3)]) for _ in range(400)]
+    docs = [Doc(*row) for row in enumerate(texts + [edited(rng, texts[0], 1) for _ in range(40)])]
+    assert_same_rows(near_duplicate_groups(documents(docs), slice_rows=16), plain_groups(docs, 5))
+
+
+def test_of_different_texts_under_one_id_the_largest_is_the_document(documents):
+    long, short = run_of("long", 0, 50), run_of("short", 0, 20)
+    docs = documents([(1, short), (1, long), (1, None), (2, f"{long} more"), (3, short)])
+    assert_same_rows(near_duplicate_groups(docs), [(1, 46, 1, True), (2, 47, 1, False), (3, 16, 3, True)])
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(1, long), (3, short)])
+
+
 @pytest.mark.parametrize("common", [800, 900, 980])
 def test_odd_sketches_estimate_high_similarities(common):
     texts = [run_of(f"set{number}_", 0, size) for number in range(100) for size in (1000, common)]
