@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from geoherald.session import shuffle_partitions
 
 _ENTRIES_PER_CELL, _MOST_CENTROIDS = 16, 512
 _KMEANS_ROUNDS = 15
+_BLOCK_SIDE = 32
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
 _FOUND = "query_id long, vec_id long, cell long, score double"
@@ -107,23 +109,48 @@ def _distances(query: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
     return -np.einsum("hcd,hd->hc", codebooks, query.reshape(2, -1))
 
 
-def nearest_cells(query: np.ndarray, codebooks: np.ndarray, cell_sizes: list[int], entries: int) -> list[int]:
-    """The cells in order of summed distance, until they hold ``entries`` entries.
+def _blocks(distances: np.ndarray, side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Square blocks of cells with their summed distances, in order of each block's first and nearest cell.
 
-    Both halves' centroids are sorted, and a heap holds the next pair for each first centroid reached so far.
+    Both halves' centroids are sorted, and a heap holds the next block for each strip of them reached so far.
     """
-    distances = _distances(query, codebooks)
-    (rows, columns), (down, across) = distances.argsort(kind="stable").tolist(), np.sort(distances).tolist()
-    frontier, cells, count = [(down[0] + across[0], 0, 0)], [], len(rows)
-    while frontier and entries > 0:
+    (rows, columns), (down, across) = distances.argsort(kind="stable"), np.sort(distances)
+    frontier, count = [(down[0] + across[0], 0, 0)], len(rows)
+    while frontier:
         _, row, column = heapq.heappop(frontier)
-        cells.append(rows[row] * count + columns[column])
-        entries -= cell_sizes[cells[-1]]
-        if column + 1 < count:
-            heapq.heappush(frontier, (down[row] + across[column + 1], row, column + 1))
-        if column == 0 and row + 1 < count:
-            heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
-    return cells
+        first, second = np.s_[row : row + side, None], np.s_[column : column + side]
+        yield (rows[first] * count + columns[second]).ravel(), (down[first] + across[second]).ravel()
+        if column + side < count:
+            heapq.heappush(frontier, (down[row] + across[column + side], row, column + side))
+        if column == 0 and row + side < count:
+            heapq.heappush(frontier, (down[row + side] + across[0], row + side, 0))
+
+
+def nearest_cells(
+    query: np.ndarray, codebooks: np.ndarray, cell_sizes: ArrayLike, entries: int, block_side: int = _BLOCK_SIDE
+) -> list[int]:
+    """The cells that aren't empty, in order of summed distance, until they hold ``entries`` entries.
+
+    Once the blocks walked so far hold that many, the farthest cell needed of them limits the rest of the walk.
+    """
+    sizes, walked, held, limit = np.asarray(cell_sizes), [], 0, np.inf
+
+    def needed() -> tuple[np.ndarray, np.ndarray]:
+        cells, sums = map(np.concatenate, zip(*walked))
+        order = np.argsort(sums)
+        order = order[: np.searchsorted(np.cumsum(sizes[cells[order]]), entries) + 1]
+        return cells[order], sums[order]
+
+    for cells, sums in _blocks(_distances(query, codebooks), block_side):
+        if sums[0] > limit:
+            break
+        filled = sizes[cells] > 0
+        walked.append((cells[filled], sums[filled]))
+        earlier, held = held, held + sizes[cells].sum()
+        if earlier < entries <= held:
+            walked = [needed()]
+            limit = walked[0][1][-1]
+    return needed()[0].tolist()
 
 
 class _Shard:
@@ -212,11 +239,11 @@ def _probes(index: MultiIndex, queries: DataFrame, entries: int, shard_rows: int
     end_cells = np.searchsorted(bounds[:-1], shard_starts + shard_rows)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed_sizes = sizes.tolist()
         for batch in (part for whole in batches for part in pa.table(whole).to_batches(_QUERIES_AT_ONCE)):
             askers, shards, visits = [], [], []
             for row, query in enumerate(_matrix(batch["embedding"], 2 * codebooks.shape[2])):
-                is_visited = np.bincount(nearest_cells(query, codebooks, listed_sizes, entries), minlength=len(sizes))
+                is_visited = np.zeros(len(sizes), bool)
+                is_visited[nearest_cells(query, codebooks, sizes, entries)] = True
                 so_far = arrays.offsets_of(is_visited * sizes)
                 for shard in np.flatnonzero(so_far[end_cells] > so_far[first_cells]):
                     askers.append(row)
@@ -244,12 +271,14 @@ def search(
     in double precision, and ties go to the smaller id. An empty index or no queries give no rows.
 
     Up to ``calibration_queries`` are first answered by brute force over all entries, to learn how many
-    entries a query must visit for the wanted ``recall``. A task then meets up to about ``shard_rows``
-    entries with as many queries.
+    entries a query must visit for the wanted ``recall``. A ``recall`` of 1 is exact: nothing is calibrated,
+    and every query visits every cell. A task meets up to about ``shard_rows`` entries with as many queries.
     """
     queries, width = store(_usable(queries).distinct()), 2 * index.codebooks.shape[2]
     total = queries.count()
-    to_visit = calibrate(index, _sample(queries, total, calibration_queries), k, recall) if total else k
+    to_visit = indexed = max(1, int(index.cell_sizes.sum()))
+    if total and recall < 1:
+        to_visit = calibrate(index, _sample(queries, total, calibration_queries), k, recall)
 
     def rerank(entries: pa.Table, probes: pa.Table) -> pa.Table:
         if not len(entries) or not len(probes):
@@ -262,7 +291,6 @@ def search(
             found.append(shard.best(batch["vec_id"].to_numpy(), matrix, products))
         return pa.Table.from_batches(found)
 
-    indexed = max(1, int(index.cell_sizes.sum()))
     shard_size = math.ceil(indexed / math.ceil(indexed / shard_rows))
     # Walking the cells takes far more time than a query's bytes suggest, so queries are dealt out by their number.
     tasks = max(1, total // shard_rows, min(shuffle_partitions(queries.sparkSession), total // _QUERIES_AT_ONCE))

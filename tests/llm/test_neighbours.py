@@ -40,6 +40,24 @@ def test_cells_come_in_order_of_summed_distance_until_they_hold_enough():
     assert neighbours.nearest_cells(query, codebooks, [2] * 81, 9) == wanted[:5]
 
 
+@pytest.mark.parametrize("block_side", [1, 4, 32])
+def test_a_walk_in_blocks_skips_empty_cells_and_misses_no_nearer_one(block_side):
+    rng = np.random.default_rng(2)
+    codebooks, query, sizes = rng.normal(size=(2, 70, 3)), rng.normal(size=6), rng.integers(3, size=4900)
+    order = np.argsort(-np.add.outer(codebooks[0] @ query[:3], codebooks[1] @ query[3:]).ravel())
+    filled = order[sizes[order] > 0]
+    for entries in (1, 50, 2000, 10_000):
+        wanted = filled[np.cumsum(sizes[filled]) - sizes[filled] < entries]
+        assert neighbours.nearest_cells(query, codebooks, sizes, entries, block_side) == wanted.tolist()
+
+
+def test_a_recall_of_one_is_exact_for_all_queries(vectors):
+    matrix = np.random.default_rng(3).normal(size=(1500, 8)).astype(np.float32).astype(float)
+    table = vectors(list(enumerate(matrix.tolist())))
+    found = neighbours.search(neighbours.build_index(table), table, 5, recall=1, calibration_queries=1, shard_rows=400)
+    assert recall_of(found.collect(), matrix, range(1500), 5) == 1
+
+
 def test_recall_on_the_sample(spark, sample_folder):
     table = pq.read_table(f"{sample_folder}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(table["embedding"].to_pylist())
