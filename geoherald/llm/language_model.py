@@ -6,9 +6,12 @@ They are learned by expectation-maximisation, with each training document held o
 
 The model is never gathered or broadcast. The corpus is stored as blocks of token ids; each block
 sends its distinct n-grams with their local counts to shards by hash, and gets the corpus-wide
-counts back. However frequent an n-gram is, it travels once per block.
+counts back. However frequent an n-gram is, it travels once per block. Where the blocks are too many
+for one shard to hear from all, relays first add up the requests of a region of them, so no group
+grows with the corpus.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +26,7 @@ from geoherald.llm.frames import store
 from geoherald.session import shuffle_partitions
 
 _END = np.uint64(0)
-_GRAMS_PER_SHARD = 1_000_000
+_GRAMS_PER_SHARD, _REQUESTS_PER_SHARD = 1_000_000, 16_384
 _LARGE_COUNT = 255
 _OCTAVES = 64
 _MOST_ORDERS = 6
@@ -33,6 +36,9 @@ _EM_TOLERANCE = 1e-7
 _BLOCK = "doc_ids array<long>, training array<boolean>, offsets array<long>, vocabulary binary, tokens binary"
 _BLOCK_TOTALS = "all_tokens long, train_tokens long, train_docs long"
 _COUNTS = "counts binary, large_counts binary"
+_REQUEST = f"sender long, region long, shard long, grams binary, {_COUNTS}"
+_RELAY = f"region long, shard long, senders binary, cuts binary, places binary, grams binary, {_COUNTS}"
+_ANSWER = f"sender long, shard long, {_COUNTS}, distinct_grams long"
 
 
 def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -95,34 +101,86 @@ class _Block:
         return counts
 
 
-def _exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+
+
+def _requests(row: pa.RecordBatch, grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Cut the sorted n-grams of the sender in ``row`` into one request for each shard that they fall into."""
+    shard = ((grams >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    cuts = arrays.equal_runs(shard)
+    address = {name: pa.repeat(row[name][0], len(cuts) - 1) for name in ("sender", "region")}
+    content = {"shard": shard[cuts[:-1]], "grams": arrays.pack(grams, cuts)}
+    return pa.record_batch(address | content | _pack_counts(counts, cuts))
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, their totals, each requested one's place among them, and the requests' offsets."""
+    grams, cuts = arrays.unpack(requests["grams"], np.uint64)
+    order = arrays.hash_order(grams * arrays.GOLDEN)
+    runs, places = arrays.equal_runs(grams[order]), np.empty(len(grams), np.int32)
+    places[order] = arrays.owners(runs)
+    return grams[order[runs[:-1]]], arrays.row_sums(_unpack_counts(requests)[order], runs), places, cuts
+
+
+def _answers(senders: np.ndarray, shard: pa.Scalar, counts: np.ndarray, cuts: np.ndarray, distinct: int) -> pa.Table:
+    address = {"sender": senders, "shard": pa.repeat(shard, len(senders))}
+    return pa.table(address | _pack_counts(counts, cuts) | {"distinct_grams": [distinct] + [0] * (len(senders) - 1)})
+
+
+def _exchange(requests: DataFrame, regions: int, shards: int, fan_in: int) -> DataFrame:
+    """Answer requests with the totals over all ``regions``, each of which has ``shards`` shards of its own.
+
+    A shard of one region among several is a relay: it asks the next level on behalf of its senders.
+    That level unites up to ``fan_in`` regions into one, with as many times the shards.
+    """
+    upper_regions = math.ceil(regions / fan_in)
+    upper_shards = shards * math.ceil(regions / upper_regions)
+
+    def answer(group: pa.Table) -> pa.Table:
+        _, totals, places, cuts = _add_up(group)
+        return _answers(group["sender"].to_numpy(), group["shard"][0], totals[places], cuts, np.count_nonzero(totals))
+
+    def gather(group: pa.Table) -> pa.Table:
+        grams, totals, places, cuts = _add_up(group)
+        order = np.argsort(grams)
+        places = np.argsort(order).astype(np.int32)[places]
+        kept = {"senders": group["sender"].to_numpy(), "cuts": cuts, "places": places, "grams": grams[order]}
+        address = {name: group[name][:1] for name in ("region", "shard")}
+        packed = {name: [values.tobytes()] for name, values in kept.items()}
+        return pa.table(address | packed | _pack_counts(totals[order], np.array([0, len(order)])))
+
+    def pass_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            yield _requests(row, arrays.unpack(row["grams"], np.uint64)[0], _unpack_counts(row), upper_shards)
+
+    def pass_down(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = _unpack_counts(answers.sort_by("shard"))[arrays.unpack(relay["places"], np.int32)[0]]
+        senders, cuts = (arrays.unpack(relay[name], np.int64)[0] for name in ("senders", "cuts"))
+        return _answers(senders, relay["shard"][0], counts, cuts, answers["distinct_grams"].to_numpy().sum())
+
+    if regions == 1:
+        return requests.drop("region").groupBy("shard").applyInArrow(answer, _ANSWER)
+    relays = requests.groupBy("region", "shard").applyInArrow(gather, _RELAY)
+    relays = store(relays.withColumn("sender", F.col("region") * shards + F.col("shard")))
+    upward = relays.selectExpr("sender", f"region % {upper_regions} AS region", "grams", "counts", "large_counts")
+    answered = _exchange(upward.mapInArrow(pass_up, _REQUEST), upper_regions, upper_shards, fan_in)
+    waiting = relays.select("sender", "shard", "senders", "cuts", "places")
+    return waiting.groupBy("sender").cogroup(store(answered).groupBy("sender")).applyInArrow(pass_down, _ANSWER)
+
+
+def _exchange_counts(blocks: DataFrame, order: int, regions: int, shards: int, fan_in: int) -> DataFrame:
     """Per block and shard, the corpus-wide counts of the block's n-grams, in the order of their hashes."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        for row in _single_rows(batches):
             block = _Block(row)
             grams, places, runs = block.grams(order)
-            counts = arrays.row_sums(block.training[block.documents][places], runs)
-            shard = ((grams >> 32) * np.uint64(shards) >> 32).view(np.int64)
-            cuts = arrays.equal_runs(shard)
-            address = {"block": pa.repeat(row["block"][0], len(cuts) - 1), "shard": shard[cuts[:-1]]}
-            yield pa.record_batch(address | {"grams": arrays.pack(grams, cuts)} | _pack_counts(counts, cuts))
-
-    def answer(requests: pa.Table) -> pa.Table:
-        grams, cuts = arrays.unpack(requests["grams"], np.uint64)
-        places = arrays.hash_order(grams * arrays.GOLDEN)
-        runs = arrays.equal_runs(grams[places])
-        totals = arrays.row_sums(_unpack_counts(requests)[places], runs)
-        counts = np.empty(len(grams), np.int64)
-        counts[places] = np.repeat(totals, np.diff(runs))
-        distinct = np.zeros(len(requests), np.int64)
-        distinct[0] = np.count_nonzero(totals)
-        address = {"block": requests["block"], "shard": requests["shard"]}
-        return pa.table(address | _pack_counts(counts, cuts) | {"distinct_grams": distinct})
-
-    requests = blocks.mapInArrow(ask, f"block long, shard long, grams binary, {_COUNTS}")
-    answers = requests.groupBy("shard").applyInArrow(answer, f"block long, shard long, {_COUNTS}, distinct_grams long")
-    return answers.withColumn("order", F.lit(order))
+            yield _requests(row, grams, arrays.row_sums(block.training[block.documents][places], runs), shards)
+
+    senders = blocks.selectExpr("*", "block AS sender", f"pmod(xxhash64(block), {regions}) AS region")
+    answers = _exchange(senders.mapInArrow(ask, _REQUEST), regions, shards, fan_in)
+    return answers.withColumnRenamed("sender", "block").withColumn("order", F.lit(order))
 
 
 @dataclass(frozen=True)
@@ -148,15 +206,19 @@ class Totals:
     distinct_tokens: int
 
 
-def count_ngrams(docs: DataFrame, training: Column, order: int = 3, block_bytes: int = 4 << 20) -> CountedCorpus:
+def count_ngrams(
+    docs: DataFrame, training: Column, order: int = 3, block_bytes: int = 4 << 20, fan_in: int = _REQUESTS_PER_SHARD
+) -> CountedCorpus:
     """Count every n-gram of the documents where ``training`` is true, and look up those of all documents.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token.
-    N-grams are told apart by 64-bit hashes. ``block_bytes`` of text make a block, which bounds memory
-    and has no bearing on the result.
+    N-grams are told apart by 64-bit hashes. ``block_bytes`` of text make a block, and a shard hears from
+    about ``fan_in`` senders at most. Both bound memory, and have no bearing on the result.
     """
     if not 1 <= order <= _MOST_ORDERS:
         raise ValueError(f"The order must be from 1 to {_MOST_ORDERS}.")
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2.")
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_to_block, arrays.text_slices(batches, block_bytes))
@@ -164,12 +226,13 @@ def count_ngrams(docs: DataFrame, training: Column, order: int = 3, block_bytes:
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     blocks = texts.mapInArrow(to_blocks, f"{_BLOCK}, {_BLOCK_TOTALS}")
     blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sums = blocks.agg(*map(F.sum, ("all_tokens", "train_docs", "train_tokens"))).first()
-    all_tokens, documents, tokens = (total or 0 for total in sums)
+    sums = blocks.agg(F.count("*"), *map(F.sum, ("all_tokens", "train_docs", "train_tokens"))).first()
+    block_count, all_tokens, documents, tokens = (total or 0 for total in sums)
+    regions = max(1, math.ceil(block_count / fan_in))
+    shards = max(shuffle_partitions(docs.sparkSession), all_tokens // (regions * _GRAMS_PER_SHARD))
 
     # One order at a time, so that only one order's shuffle files take up disk.
-    shards = max(shuffle_partitions(docs.sparkSession), all_tokens // _GRAMS_PER_SHARD)
-    answers = [store(_exchange_counts(blocks, length, shards)) for length in range(1, order + 1)]
+    answers = [store(_exchange_counts(blocks, length, regions, shards, fan_in)) for length in range(1, order + 1)]
     distinct_tokens = answers[0].agg(F.sum("distinct_grams")).first()[0] or 0
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), Totals(order, documents, tokens, distinct_tokens))
 
