@@ -26,6 +26,40 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return labels
 
 
+def _forest(links: pa.Table) -> pa.Table:
+    first, second, tags = links.columns
+    ends = pa.chunked_array(first.chunks + second.chunks).combine_chunks().dictionary_encode()
+    labels = merge_labels(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
+    joined = np.flatnonzero(labels != np.arange(len(labels)))
+    branches = [ends.dictionary.take(joined), ends.dictionary.take(labels[joined]), pa.nulls(len(joined), tags.type)]
+    tagged = links.filter(tags.is_valid())
+    witnesses = tagged.take(np.unique(tagged[2].to_numpy(), return_index=True)[1])
+    return pa.concat_tables([pa.table(branches, schema=links.schema), witnesses])
+
+
+def spanning_forests(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
+    """Thin out links where they arise, to about one per node and task, so that a dense graph is never stored.
+
+    The first two columns are a link's ends, and the same nodes stay connected. The third is a tag
+    that may be null; for each value of it, a link stays as it is. A task hands on its forest early
+    if that fills half a chunk, which bounds its memory.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= links_per_chunk:
+                held = _forest(pa.Table.from_batches(held)).to_batches()
+                if 2 * sum(map(len, held)) >= links_per_chunk:
+                    yield from held
+                    held = []
+        if any(map(len, held)):
+            yield from _forest(pa.Table.from_batches(held)).to_batches()
+
+    return links.mapInArrow(thin, links.schema)
+
+
 def _label_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Label each node in some links with the node of least ``rank`` that those links connect it to."""
     links = pa.Table.from_batches(chunk)

@@ -3,13 +3,15 @@
 Repeated imaging of one place piles up tiles that all match each other. Tiles that hold one common
 point match without any further test, so a pile is linked as a star. A few of its tiles stand for it
 in the spatial join, and the others are tested only against what those failed to connect it to.
+Tiles that all meet but hold no common point, such as crossing lines, are tested pair by pair, and
+each task keeps only a spanning forest of its matches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoherald.functions import boxes, geometry
-from geoherald.operators.components import connected_components, with_groups
+from geoherald.operators.components import connected_components, spanning_forests, with_groups
 from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.operators.spatial_join import bbox_join, self_join
@@ -52,8 +54,8 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
 
     sampled = members.where(F.col("rank") < pile_depth).drop("rank")
     pairs = self_join(sampled, F.expr("first_key < second_key OR first_is_shared"))
-    pairs = materialize(pairs.selectExpr("first_key", "second_key", "if(first_is_shared, first_unit, NULL) AS unit"))
-    links, reach = pairs, pile_depth
+    pairs = pairs.selectExpr("first_key", "second_key", "if(first_is_shared, first_unit, NULL) AS unit")
+    links, reach = materialize(spanning_forests(pairs)), pile_depth
     while reach < deepest and not (neighbours := _unconnected_neighbours(members, links)).isEmpty():
         reach *= 8
         links = links.union(materialize(_matches_between(neighbours, members.where(F.col("rank") < reach))))

@@ -82,6 +82,26 @@ def test_a_deep_pile_of_different_tiles_is_one_mosaic_with_few_links(table):
     assert links.count() < 2 * 50_000 and [row["count"] for row in sizes.collect()] == [50_000]
 
 
+def test_crossing_lines_store_a_linear_number_of_links(table):
+    # Any two of these lines cross, and no three in one point.
+    lines = [feature(f"{n:03d}", shapes.line(f"0 {n / 600}, 1 {1 - (n / 600) ** 2}")) for n in range(600)]
+    usable = features.with_exact_boxes(table("subscriptions", lines)).withColumnRenamed("pk_and_model", "node")
+    links = materialize(mosaics.mosaic_links(materialize(usable), pile_depth=16))
+    sizes = components.connected_components(links).groupBy("component").count()
+    assert links.count() < 20 * 600 and [row["count"] for row in sizes.collect()] == [600]
+
+
+@pytest.mark.parametrize("links_per_chunk", [50, 1000])
+def test_forests_keep_all_connections_and_tags(spark, settings, links_per_chunk):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    rng = random.Random(1)
+    links = [(n, n % 7 + 7 * rng.randrange(30), rng.choice([None, n])) for n in rng.choices(range(210), k=5000)]
+    rows = spark.createDataFrame(links, "a int, b int, tag int").coalesce(2)
+    kept, nodes = components.spanning_forests(rows, links_per_chunk).collect(), set(range(210))
+    before, after = (sorted(expected.components(nodes, [link[:2] for link in some]), key=min) for some in (links, kept))
+    assert after == before and {link[2] for link in kept} == {link[2] for link in links}
+
+
 def test_piles_are_joined_by_any_one_of_their_tiles_and_by_nothing_else(table):
     def pile(name, outline):
         return [feature(f"{name}{n:02d}", polygon([(x - n / 1024, y) for x, y in outline])) for n in range(40)]
