@@ -13,6 +13,7 @@ from geoherald.session import materialize
 _EDGES_PER_CHAIN = 16
 _CUTS = 16
 _CHAINS_PER_LEAF = 128
+_RANGES = ("x_range", "y_range")
 # Keeps a candidate whose lower bound only exceeds the upper bound by rounding.
 _SLACK = 1 + 1e-9
 
@@ -49,34 +50,43 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
     Branch and bound over ever finer cells of the targets: any vertex in a cell bounds the key's
     distance from above, and cells whose hull is farther than that are not opened. Each pass keeps
     only the targets of the cells still in reach, and ends the descent once none of those is full.
+    Passes carry just ids and boxes; vertices are fetched for the chains that are left at the end.
     """
     sources = materialize(sources.selectExpr("*", "monotonically_increasing_id() AS chain", "0L AS cell"))
-    targets = materialize(targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y", "0L AS cell"))
+    targets = targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y", "monotonically_increasing_id() AS target")
+    targets = materialize(targets)
     frontier = sources.selectExpr("aoi_key", "chain", "box", "cell", "double('inf') AS bound")
-    while not (full := materialize(_full_cells(targets))).isEmpty():
-        targets = look_up(targets, full, "cell", "left").withColumn("child", _child_cell()).drop("x_range", "y_range")
-        cells = targets.groupBy("cell", "child").agg(
-            boxes.hull("tile_box").alias("tile_box"), F.expr("min(x) AS x"), F.expr("min_by(y, x) AS y")
-        )
-        opened = _open(frontier, materialize(cells))
-        frontier = materialize(opened.selectExpr("aoi_key", "chain", "box", "child AS cell", "bound"))
-        targets = targets.drop("cell").withColumnRenamed("child", "cell")
-        targets = materialize(look_up(targets, frontier.select("cell").distinct(), "cell", "left_semi"))
-
+    placed = targets.selectExpr("target", "tile_box", "x", "y", "0L AS cell", "0L AS child")
+    reached = materialize(_summaries(placed))
+    while not reached.where("x_range IS NOT NULL").isEmpty():
+        placed = look_up(placed, reached.select("child", *_RANGES).distinct(), "child")
+        placed = materialize(placed.withColumn("cell", placed.child).withColumn("child", _child_cell()).drop(*_RANGES))
+        opened = _open(frontier, materialize(_summaries(placed)))
+        reached = materialize(opened.select("aoi_key", "chain", "box", "bound", "child", *_RANGES))
+        frontier = reached.drop(*_RANGES).withColumnRenamed("child", "cell")
+
+    leaves = look_up(placed, reached.select("child").distinct(), "child", "left_semi")
+    targets = targets.join(leaves.selectExpr("target", "child AS cell"), "target").drop("target")
     distinct = targets.groupBy(*targets.drop("tile_key").columns).agg(F.min("tile_key").alias("tile_key"))
     pairs = _open(frontier, materialize(distinct)).select("aoi_key", "chain", "tile_key", "tile_xs", "tile_ys")
     return _chain_distances(pairs.join(sources.select("chain", "xs", "ys"), "chain"))
 
 
-def _full_cells(targets: DataFrame) -> DataFrame:
-    """The cells with many chains that don't all start in one point, with the range of those starts on each axis.
+def _summaries(placed: DataFrame) -> DataFrame:
+    """Each ``child`` of a cell with its hull and one vertex; if it is full, also the range of its chains' starts.
 
-    A range leaves out the farthest strays if it can. They fall into parts at its rim, which get their own ranges next.
+    A full cell has many chains that don't all start in one point. A range leaves out the farthest
+    strays if it can. They fall into parts at its rim, which get their own ranges next.
     """
-    spans = (F.percentile_approx(axis, [0.0, 0.01, 0.99, 1.0], 200).alias(f"{axis}s") for axis in "xy")
-    ranges = (f"if({a}s[1] < {a}s[2], array({a}s[1], {a}s[2]), array({a}s[0], {a}s[3])) AS {a}_range" for a in "xy")
-    cells = targets.groupBy("cell").agg(F.count("*").alias("chains"), *spans)
-    return cells.where(f"chains > {_CHAINS_PER_LEAF} AND (xs[0] < xs[3] OR ys[0] < ys[3])").selectExpr("cell", *ranges)
+    cells = placed.groupBy("cell", "child").agg(
+        boxes.hull("tile_box").alias("tile_box"),
+        *map(F.expr, ("min(x) AS x", "min_by(y, x) AS y", "count(*) AS chains")),
+        *(F.percentile_approx(axis, [0.0, 0.01, 0.99, 1.0], 200).alias(f"{axis}s") for axis in "xy"),
+    )
+    is_full = F.expr(f"chains > {_CHAINS_PER_LEAF} AND (xs[0] < xs[3] OR ys[0] < ys[3])")
+    spans = (F.expr(f"if({a}s[1] < {a}s[2], array({a}s[1], {a}s[2]), array({a}s[0], {a}s[3]))") for a in "xy")
+    ranges = {name: F.when(is_full, span) for name, span in zip(_RANGES, spans)}
+    return cells.withColumns(ranges).drop("chains", "xs", "ys")
 
 
 def _child_cell() -> Column:
