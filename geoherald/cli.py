@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.deployment import Deployment
-from geoherald.jobs import compare, publishing, queue
+from geoherald.jobs import compare, publishing, queue, redrive
 from geoherald.jobs.ingest import IngestedTiles
 from geoherald.plans import features, handling, incremental, matching, messages, planning, reporting, streams
 from geoherald.session import build_session, scratch_space
@@ -79,6 +79,13 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
     job(deployment, delivered, TileFiles(deployment), publishing.load_subscriptions(spark, deployment))
 
 
+def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Match the files that were given up once more, and print how many end in each state."""
+    deployment, limits = _deployment(options), {"batch_size": options.batch_size, "max_attempts": options.max_attempts}
+    outcomes = redrive.redrive_dead_files(spark, deployment, TileFiles(deployment), **limits)
+    print(json.dumps(dict(outcomes.select("source_file", "state").distinct().groupBy("state").count().collect())))
+
+
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match the files that a stream of queue messages announces."""
     deployment = _deployment(options)
@@ -102,14 +109,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    deployed, paced, sourced, queued = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    deployed, batched, paced, sourced, queued = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     deployed.add_argument("--root", required=True, help="the store as Spark reaches it")
     deployed.add_argument("--prefix", required=True, help="the deployment's folder in the store")
     deployed.add_argument("--bucket", help="the store's name in events")
-    paced.add_argument("--batch-size", type=int, default=Pace.max_messages, help="messages or files per batch")
+    batched.add_argument("--batch-size", type=int, default=Pace.max_messages, help="messages or files per batch")
+    batched.add_argument("--max-attempts", type=int, default=Pace.max_attempts, help="crashes until a file is given up")
     paced.add_argument("--batch-seconds", type=float, default=Pace.seconds)
     paced.add_argument("--until-idle", action="store_true", help="stop once caught up")
-    paced.add_argument("--max-attempts", type=int, default=Pace.max_attempts, help="crashes before a file is given up")
     sourced.add_argument("sources", nargs="+", help="Parquet files or folders")
     sourced.add_argument("--key-column", default="pk_and_model")
     sourced.add_argument("--geometry-column", default="geometry")
@@ -134,9 +141,10 @@ def _parser() -> argparse.ArgumentParser:
     handle.add_argument("--isolate", action="store_true", help="let a bad file fail alone, not with its batch")
     command("ingest", _ingest, deployed).add_argument("--name", required=True, help="a load of this name runs once")
     command("recover", _recover, deployed, queued).add_argument("--exhausted", action="store_true")
-    serve = command("serve", _serve, deployed, paced, queued)
+    command("redrive", _redrive, deployed, batched)
+    serve = command("serve", _serve, deployed, batched, paced, queued)
     serve.add_argument("--messages-per-file", type=int, default=1, help="the most that one file of the queue holds")
-    command("watch", _watch, deployed, paced)
+    command("watch", _watch, deployed, batched, paced)
     catalog = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
     query = command(
         "query", _query, epilog=f"queries:\n{catalog}", formatter_class=argparse.RawDescriptionHelpFormatter

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoherald.jobs import compare, queue
+from geoherald.functions.paths import decode_key
+from geoherald.jobs import compare, queue, redrive
+from geoherald.jobs.outbox import DEAD_FILE, Outbox
+from geoherald.jobs.publishing import CurrentSubscriptions
+from geoherald.operators import deliveries
 from geoherald.plans.workspace import new_deployment, past_status, submitted_uploads, tile_store
-from geoherald.sources.tables import read_table, read_tables
+from geoherald.sources.tables import read_table, read_tables, table_path
 
 
 def handle_queue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,16 @@ def redrive_exhausted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.redrive_exhausted(deployment, messages, store, subscriptions)
 
 
+def redrive_dead_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the files that past runs gave up once more, under their decoded names, and say how each one fares."""
+    deployment = new_deployment(spark, "dead-files")
+    letters = deliveries.dead_letters(past_status(spark, data_dir))
+    letters = letters.select(decode_key("source_file"), "failures", "last_error", "last_failed_at")
+    Outbox(spark, deployment).dead_files.append("past", letters.toDF(*DEAD_FILE))
+    subscriptions = CurrentSubscriptions(spark, deployment, table_path(data_dir, "subscriptions"))
+    return redrive.redrive_dead_files(spark, deployment, tile_store(spark, data_dir), subscriptions)
+
+
 def compare_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every submitted file on its own, so that only bad files get a failed notice."""
     paths = submitted_uploads(spark, data_dir).selectExpr("object_path AS source_file", "uploaded_at AS version")

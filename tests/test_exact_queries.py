@@ -93,6 +93,15 @@ def test_query_equals_a_row_by_row_computation(spark, tables, query):
     assert_same_rows(query(spark, tables.folder), getattr(expected, query.__name__)(tables))
 
 
+def test_each_dead_file_is_redriven_under_its_decoded_name(spark, tables):
+    wanted, states = [], {"missing": "not_found", "unreadable": "bad_geometry"}
+    for path in {expected.decoded(name) for name, *_ in tables.sql(reporting.DEAD_LETTERS_SQL).fetchall()}:
+        state = states.get(tables.fault(path), "ok" if path in tables.files else "empty")
+        lists = expected.tile_lists(tables.pairs_of([path] if state == "ok" else []))
+        wanted += [(path, state, 0, *row) for row in lists or [(None, [])]]
+    assert_same_rows(handling.redrive_dead_files(spark, tables.folder), wanted)
+
+
 def test_status_notices_have_the_form_that_consumers_expect(spark, tables):
     result = handling.status_notices(spark, tables.folder)
     assert_same_rows(result.drop("notice"), expected.status_notices(tables))
