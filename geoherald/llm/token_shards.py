@@ -107,6 +107,49 @@ class TokenShards:
 
         return self._ask(locate, self._PLACE, start, end)
 
+    def find(self, phrase: Sequence[int]) -> DataFrame:
+        """``position``, ``doc_id`` and ``place`` wherever a document has these ids in a row, overlaps included.
+
+        No shard is decoded: the work follows the occurrences of the phrase's rarest id. An empty phrase is refused.
+        """
+        wanted = np.array(phrase, np.int64)
+        if not len(wanted):
+            raise ValueError("A phrase has at least one token.")
+
+        def find(shard: Shard, first: int) -> dict:
+            starts = shard.find(wanted)
+            return _places(shard, first, np.full(len(starts), wanted[0]), starts)
+
+        return self._ask(find, self._PLACE, 0, _END_OF_ALL).drop("token_id")
+
+    def sequences(self, length: int) -> DataFrame:
+        """The corpus cut for training, every ``length`` tokens: ``sequence`` from 0, ``n_tokens`` and ``tokens``.
+
+        A sequence runs on across documents and shards, and only the last can be shorter. ``tokens`` is
+        packed as in :meth:`documents`. Just the ends of shards are shuffled, to be joined with their neighbours'.
+        """
+        if length < 1:
+            raise ValueError("length must be positive.")
+
+        def whole(shard: Shard, first: int) -> dict:
+            cuts = np.arange(min(-first % length, len(shard)), len(shard) + 1, length)
+            tokens = arrays.pack(shard.tokens()[cuts[0] : cuts[-1]], cuts - cuts[0])
+            return {"sequence": (first + cuts[:-1]) // length, "tokens": tokens}
+
+        def ends(shard: Shard, first: int) -> dict:
+            head = min(-first % length, len(shard))
+            sizes = np.array([head, (len(shard) - head) % length])
+            starts = np.array([0, len(shard) - sizes[1]])
+            tokens = shard.access(arrays.ranges(starts, sizes)) if sizes.any() else np.empty(0)
+            return {"start": first + starts, "piece": arrays.pack(tokens.astype("<u4"), arrays.offsets_of(sizes))}
+
+        pieces = self._ask(ends, "start long, piece binary", 0, _END_OF_ALL).where("length(piece) > 0")
+        joined = pieces.groupBy(F.expr(f"start DIV {length} AS sequence")).agg(
+            F.expr("listagg(piece) WITHIN GROUP (ORDER BY start) AS tokens")
+        )
+        cut = self._ask(whole, "sequence long, tokens binary", 0, _END_OF_ALL).union(joined)
+        return cut.selectExpr("sequence", "length(tokens) DIV 4 AS n_tokens", "tokens")
+
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """As :meth:`occurrences`, for each distinct value of the column ``position`` that lies in the corpus."""
         folder = folders.qualified(self.spark, self.folder)

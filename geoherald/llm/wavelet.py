@@ -190,3 +190,17 @@ class Shard:
         for plane in reversed(self._planes):
             positions = plane.up(positions)
         return np.repeat(found, counts), positions
+
+    def find(self, phrase: np.ndarray) -> np.ndarray:
+        """Where the ids of ``phrase`` start to follow each other within a document.
+
+        Select gives the places of its rarest id, and access tests their neighbours, the rarer ones first.
+        """
+        counts = dict(zip(*self.count(phrase, 0, len(self))))
+        rarest, *others = np.argsort([counts.get(token_id, 0) for token_id in phrase])
+        starts = self.locate(phrase[[rarest]], rarest, len(self))[1] - rarest
+        starts = starts[starts + len(phrase) <= self.offsets[np.searchsorted(self.offsets, starts, "right")]]
+        for step in others:
+            if len(starts):
+                starts = starts[self.access(starts + step) == phrase[step]]
+        return starts

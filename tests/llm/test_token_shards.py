@@ -159,3 +159,40 @@ def test_the_shards_of_a_task_that_died_dont_count(spark, corpus_folder, monkeyp
     monkeypatch.setattr(token_shards, "_write_shards", write_and_die_once)
     docs = odd_corpus()[:20]
     assert_same_rows(queries.stored_token_digests(spark, corpus_folder(docs)), digests(docs))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1), min_size=1), st.lists(st.integers(0, 3), min_size=1, max_size=4)
+)
+def test_a_phrase_is_found_at_every_place_but_never_across_documents(docs, phrase):
+    file, lengths = pa.BufferOutputStream(), np.array(list(map(len, docs)))
+    wavelet.write_shard(file, np.arange(len(docs)), lengths, np.concatenate(docs))
+    windows = [doc[place : place + len(phrase)] for doc in docs for place in range(len(doc))]
+    found = Shard(pa.BufferReader(file.getvalue())).find(np.array(phrase))
+    assert sorted(found) == [position for position, window in enumerate(windows) if window == phrase]
+
+
+def test_phrases_and_training_sequences_span_all_shards(documents, tmp_path):
+    texts = [prose(random.Random(seed), 40, "en") for seed in (0, 1, 2, 3, 0)] + [None, "", "ha" + " ha" * 150]
+    docs = [Doc(number, text) for number, text in enumerate(texts)]
+    shards = write_token_shards(documents(docs), str(tmp_path / "tokens"), TOKENIZER, END, tokens_per_shard=50)
+    tokens = every_token(docs)
+    ids = [token[1] for token in tokens]
+    for phrase in (ids[3:9], ids[-4:-1]):
+        hits = [(at, doc_id, place) for at, _, doc_id, place in tokens if ids[at : at + len(phrase)] == phrase]
+        assert len(hits) > 1
+        assert_same_rows(shards.find(phrase), hits)
+    for length in (1, 16, len(ids) - 1):
+        cut = [np.array(ids[start : start + length], "<u4") for start in range(0, len(ids), length)]
+        wanted = [(number, len(sequence), sequence.tobytes()) for number, sequence in enumerate(cut)]
+        assert sorted(shards.sequences(length).collect()) == wanted
+
+
+def test_an_empty_corpus_has_no_phrases_or_sequences(documents, tmp_path):
+    shards = write_token_shards(documents([]), str(tmp_path / "tokens"), TOKENIZER, END)
+    assert shards.find([END]).isEmpty() and shards.sequences(8).isEmpty()
+    with pytest.raises(ValueError, match="at least one token"):
+        shards.find([])
+    with pytest.raises(ValueError, match="positive"):
+        shards.sequences(0)
