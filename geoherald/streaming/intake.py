@@ -5,8 +5,14 @@ overwrites, and it sees neither empty files nor names that start with ``_``. Ins
 folder and compare each file's size and time with a log of the versions seen so far. New versions are
 logged and cut into *pages*, small files of one batch each, and the file source reads one page per
 micro-batch. So the stream's offsets count (path, version), and a replayed batch has the same rows.
+
+With a time to settle, a version counts only if two listings that far apart agree on it. That passes
+over files that are still growing. And once the time covers a tick of the store's clock, every later
+overwrite has another stamp, so none is missed. The store's clock is never compared with any other.
 """
 
+from time import sleep
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +25,19 @@ from geoherald.streaming.runner import Pace, TableReader, with_batch_keys
 UPLOAD = {"source_file": "string", "version": "int", "stamp": "string", "landed_at": "timestamp_ntz"}
 
 
+def _latest_versions(seen: DataFrame) -> DataFrame:
+    """All that a look needs of the past, so that a file which is overwritten again and again doesn't slow it down."""
+    latest = F.expr("max(struct(version, stamp, landed_at, batch_key)) AS latest")
+    return seen.groupBy("source_file").agg(latest).select("source_file", "latest.*")
+
+
 class FolderIntake:
     """``list_files`` gives ``source_file``, ``stamp`` and ``landed_at``. The intake keeps its state under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, list_files: TableReader, pace: Pace = Pace()):
         self._spark, self._list_files, self._pace = spark, list_files, pace
         self._path = folders.qualified(spark, path)
-        self._seen = AppendLog(spark, f"{path}/seen", UPLOAD | {"batch_key": "string"})
+        self._seen = AppendLog(spark, f"{path}/seen", UPLOAD | {"batch_key": "string"}, arrange=_latest_versions)
 
     def look(self) -> None:
         """List the folder once, and queue every version that is new. A look that was stopped is completed first."""
@@ -34,7 +46,7 @@ class FolderIntake:
             self._queue(number)
             number += 1
         with scratch_space(self._spark):
-            new, entry = materialize(self._new_versions()), f"{number:010d}"
+            new, entry = self._settled(materialize(self._new_versions())), f"{number:010d}"
             if count := new.count():
                 self._seen.append(entry, with_batch_keys(new, count, ["landed_at", "source_file"], entry, self._pace))
                 self._queue(number)
@@ -57,6 +69,12 @@ class FolderIntake:
         files = self._list_files().join(latest, "source_file", "left").where("stamp IS DISTINCT FROM latest.stamp")
         return files.withColumn("version", F.expr("coalesce(latest.version, 0) + 1")).select(*UPLOAD)
 
+    def _settled(self, versions: DataFrame) -> DataFrame:
+        if not self._pace.settle_seconds or versions.isEmpty():
+            return versions
+        sleep(self._pace.settle_seconds)
+        return materialize(versions.join(self._list_files(), ["source_file", "stamp"], "left_semi"))
+
     def _queue(self, number: int) -> None:
         parquet_files.write_file_per_key(self._seen.read_entry(f"{number:010d}"), "batch_key", f"{self._path}/pages")
         folders.write_record(f"{self._path}/looks.json", {"queued": number + 1})

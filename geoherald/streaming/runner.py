@@ -22,17 +22,21 @@ SubscriptionReader = Callable[[], Subscriptions]
 class Pace:
     """A batch closes at ``max_messages`` or after ``seconds``. With ``until_idle``, a stream ends once caught up.
 
-    A file is given up when it has crashed the match ``max_attempts`` times by itself.
+    A file is given up when it has crashed the match ``max_attempts`` times by itself. With
+    ``settle_seconds``, a watched folder's file is only taken once it has stayed the same for that long.
     """
 
     max_messages: int = 100
     seconds: float = 5
     until_idle: bool = False
     max_attempts: int = MAX_ATTEMPTS
+    settle_seconds: float = 0
 
     def __post_init__(self):
         if min(self.max_messages, self.max_attempts) < 1:
             raise ValueError("max_messages and max_attempts must be positive.")
+        if self.settle_seconds < 0:
+            raise ValueError("settle_seconds can't be negative.")
 
 
 CATCH_UP = Pace(until_idle=True)

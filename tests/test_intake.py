@@ -1,6 +1,7 @@
 """The folder service takes every upload exactly once, in bounded batches, against the subscriptions of the moment."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from geoherald.jobs.outbox import Outbox
 from geoherald.jobs.publishing import CurrentSubscriptions
 from geoherald.operators import matching
 from geoherald.sources import commits, folders, parquet_files, tables
+from geoherald.sources.logs import AppendLog
 from geoherald.streaming import landing
 from geoherald.streaming.intake import FolderIntake
 from geoherald.streaming.runner import CATCH_UP, Pace, start
@@ -138,6 +140,36 @@ def test_a_look_that_stops_before_its_pages_loses_nothing(spark, folder, monkeyp
     assert len(folders.children(spark, deployment.path("intake", "pages"))) <= 1
 
 
+def test_a_file_is_taken_only_once_it_has_stopped_growing(spark, folder, monkeypatch):
+    folder.upload("quick")
+    slow = folder.upload("slow")
+    whole, pace = slow.read_bytes(), Pace(until_idle=True, settle_seconds=30)
+    # An upload in progress, made up for the test. It ends while the service waits.
+    slow.write_bytes(whole[:100])
+
+    def finish_upload(seconds):
+        if slow.read_bytes() != whole:
+            slow.write_bytes(whole)
+
+    monkeypatch.setattr("geoherald.streaming.intake.sleep", finish_upload)
+    for names in (["quick"], ["quick", "slow"]):
+        landing.watch_landing_folder(spark, folder.deployment, pace).awaitTermination()
+        folder.assert_outcomes(*((name, 1, "ok", ["tile"]) for name in names))
+
+
+def test_versions_count_on_when_only_the_latest_ones_are_kept(spark, folder, monkeypatch):
+    monkeypatch.setattr("geoherald.streaming.intake.AppendLog", partial(AppendLog, most_recent=1))
+    path = folder.deployment.path("intake")
+    uploads = FolderIntake(spark, path, lambda: landed_files(spark, folder.deployment))
+    folder.upload("a")
+    for _ in range(3):
+        folder.upload("b")
+        uploads.look()
+    (segment,) = Path(path).glob("seen/_index/segment-*")
+    kept, queued = ([(row[0][-1], row[1]) for row in stored(table)] for table in (segment, f"{path}/pages"))
+    assert kept == [("a", 1), ("b", 2)] and queued == [("a", 1), ("b", 1), ("b", 2), ("b", 3)]
+
+
 def test_unchanged_subscriptions_are_copied_and_measured_once_and_new_ones_count_at_once(spark, folder, table):
     def jobs():
         return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
