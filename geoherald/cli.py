@@ -4,11 +4,12 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.deployment import Deployment
-from geoherald.jobs import compare, publishing, queue, redrive
+from geoherald.jobs import compare, publishing, queue, redrive, verification
 from geoherald.jobs.ingest import IngestedTiles
 from geoherald.plans import features, handling, incremental, matching, messages, planning, reporting, streams
 from geoherald.session import build_session, scratch_space
@@ -44,6 +45,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return tables.read_parquet(spark, options.sources, schema).toDF("pk_and_model", "geometry")
 
 
+def _print_counts(rows: DataFrame, column: str) -> None:
+    print(json.dumps(dict(rows.groupBy(column).count().collect())))
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match tile files as one batch, write the result and print the notice."""
     notice = compare.compare_files(spark, options.subscriptions, options.tiles, options.output, options.page_size)
@@ -83,7 +88,26 @@ def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match the files that were given up once more, and print how many end in each state."""
     deployment, limits = _deployment(options), {"batch_size": options.batch_size, "max_attempts": options.max_attempts}
     outcomes = redrive.redrive_dead_files(spark, deployment, TileFiles(deployment), **limits)
-    print(json.dumps(dict(outcomes.select("source_file", "state").distinct().groupBy("state").count().collect())))
+    _print_counts(outcomes.select("source_file", "state").distinct(), "state")
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Hold a deployment's files, results and notices against each other, and fail if a finding needs action."""
+    if options.output is not None:
+        folders.require_new(spark, options.output)
+    findings = verification.verify_deployment(spark, _deployment(options))
+    if options.output is not None:
+        folders.write_once(findings, options.output)
+    _print_counts(findings, "finding")
+    if urgent := findings.where("needs_action").count():
+        raise SystemExit(f"{urgent} findings need action.")
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Match the files whose newest result is lost or damaged again, and print how many succeed and fail."""
+    deployment = _deployment(options)
+    outcomes = verification.restore_results(spark, deployment, TileFiles(deployment))
+    _print_counts(outcomes.select("source_file", "status").distinct(), "status")
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,7 +119,8 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Match every upload to a deployment's landing folder, overwrites too."""
-    watch_landing_folder(spark, _deployment(options), _pace(options)).awaitTermination()
+    pace = replace(_pace(options), settle_seconds=options.settle_seconds)
+    watch_landing_folder(spark, _deployment(options), pace).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,9 +167,13 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, deployed).add_argument("--name", required=True, help="a load of this name runs once")
     command("recover", _recover, deployed, queued).add_argument("--exhausted", action="store_true")
     command("redrive", _redrive, deployed, batched)
+    command("verify", _verify, deployed).add_argument("--output", help="a new folder for the table of findings")
+    command("restore", _restore, deployed)
     serve = command("serve", _serve, deployed, batched, paced, queued)
     serve.add_argument("--messages-per-file", type=int, default=1, help="the most that one file of the queue holds")
-    command("watch", _watch, deployed, batched, paced)
+    command("watch", _watch, deployed, batched, paced).add_argument(
+        "--settle-seconds", type=float, default=Pace.settle_seconds, help="how long a file must stay the same first"
+    )
     catalog = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
     query = command(
         "query", _query, epilog=f"queries:\n{catalog}", formatter_class=argparse.RawDescriptionHelpFormatter

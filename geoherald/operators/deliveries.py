@@ -7,7 +7,7 @@ from geoherald.functions import boxes, times
 from geoherald.operators.events import with_decoded_path
 from geoherald.operators.matching import match_pairs
 from geoherald.operators.notices import named_files
-from geoherald.operators.ordered import with_next_event
+from geoherald.operators.ordered import from_then_on, with_next_event
 from geoherald.operators.skew import look_up
 from geoherald.session import materialize
 
@@ -64,6 +64,33 @@ def file_delivery_status(submitted: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def upload_outcomes(submitted: DataFrame, status: DataFrame) -> DataFrame:
+    """What became of each single upload, going by the notices from its own time until its path is ``overwritten_at``.
+
+    The ``outcome`` is 'succeeded' if any of those says so, or else 'failed', and ``answered_at`` is the time
+    of the first such notice. Without one, the upload was 'replaced' or is 'waiting'. Simultaneous uploads fare alike.
+    """
+    uploads = submitted.selectExpr("upload_id", "object_path AS source_file", "uploaded_at")
+    answers = named_files(status).selectExpr(
+        "source_file",
+        "sent_at AS uploaded_at",
+        *(f"if(status = '{name}', sent_at, NULL) AS {name}_at" for name in ("succeeded", "failed")),
+    )
+    # Entered an instant early, an upload is an overwrite of the earlier ones but not of itself.
+    early = F.expr("uploaded_at - INTERVAL 1 MICROSECOND")
+    overwrites = uploads.drop("upload_id").withColumns({"overwritten_at": F.col("uploaded_at"), "uploaded_at": early})
+    events = answers.unionByName(overwrites, allowMissingColumns=True)
+    outcome = """CASE WHEN coalesce(succeeded_at < overwritten_at, succeeded_at IS NOT NULL) THEN 'succeeded'
+        WHEN coalesce(failed_at < overwritten_at, failed_at IS NOT NULL) THEN 'failed'
+        WHEN overwritten_at IS NOT NULL THEN 'replaced' ELSE 'waiting' END AS outcome"""
+    return from_then_on(uploads, events, "source_file", "uploaded_at", F.min).selectExpr(
+        *uploads.columns,
+        "overwritten_at",
+        outcome,
+        "CASE outcome WHEN 'succeeded' THEN succeeded_at WHEN 'failed' THEN failed_at END AS answered_at",
+    )
+
+
 def duplicate_results(submitted: DataFrame, status: DataFrame) -> DataFrame:
     """Files that were matched more often than they were uploaded, with the results that hold them."""
     matched = (

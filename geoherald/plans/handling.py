@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoherald.functions.paths import decode_key
-from geoherald.jobs import compare, queue, redrive
+from geoherald.jobs import compare, queue, redrive, verification
 from geoherald.jobs.outbox import DEAD_FILE, Outbox
 from geoherald.jobs.publishing import CurrentSubscriptions
 from geoherald.operators import deliveries
@@ -18,6 +18,14 @@ def handle_queue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.handle_batches(deployment.root, deployment.prefix, messages, store, subscriptions)
 
 
+def result_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle the delivered batches, then read every result back and hold it against its manifest and notice."""
+    deployment, store = new_deployment(spark, "receipts"), tile_store(spark, data_dir)
+    messages, subscriptions = read_tables(spark, data_dir, "queue_messages", "subscriptions")
+    queue.handle_batches(deployment.root, deployment.prefix, messages, store, subscriptions)
+    return verification.result_receipts(Outbox(spark, deployment))
+
+
 def status_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each batch's outcome, and publish the notice that consumers expect."""
     messages = read_table(spark, data_dir, "queue_messages")

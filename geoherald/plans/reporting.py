@@ -52,6 +52,19 @@ SELECT source_file, upload_count,
 FROM submitted LEFT JOIN named USING (source_file) GROUP BY source_file, upload_count
 """
 
+UPLOAD_OUTCOMES_SQL = f"""{STATUS_SQL},
+versions AS (
+    SELECT upload_id, object_path AS source_file, uploaded_at,
+        (SELECT min(later.uploaded_at) FROM submitted_uploads later
+            WHERE later.object_path = own.object_path AND later.uploaded_at > own.uploaded_at) AS overwritten_at
+    FROM submitted_uploads own)
+SELECT versions.*, coalesce(status, if(overwritten_at IS NULL, 'waiting', 'replaced')) AS outcome,
+    sent_at AS answered_at
+FROM versions LEFT JOIN named ON named.source_file = versions.source_file
+    AND sent_at >= uploaded_at AND sent_at < coalesce(overwritten_at, 'infinity')
+QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY status = 'failed', sent_at) = 1
+"""
+
 DUPLICATE_RESULTS_SQL = f"""{STATUS_SQL}
 SELECT source_file, upload_count, count(*) AS times_matched, list_sort(list_distinct(list(output_path))) AS output_paths
 FROM submitted JOIN namings USING (source_file) WHERE status = 'succeeded'
@@ -145,6 +158,11 @@ def file_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_delivery_status(submitted_uploads(spark, data_dir), past_status(spark, data_dir))
 
 
+def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every single upload, including those that were overwritten before any notice."""
+    return deliveries.upload_outcomes(submitted_uploads(spark, data_dir), past_status(spark, data_dir))
+
+
 def duplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were matched more often than they were uploaded."""
     return deliveries.duplicate_results(submitted_uploads(spark, data_dir), past_status(spark, data_dir))

@@ -18,15 +18,16 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from geoherald.functions import paths
 from geoherald.session import materialize, scan_parquet
-from geoherald.sources import folders, listing
+from geoherald.sources import folders, listing, tile_checks
 from geoherald.sources.parquet_files import by_key, part_name, run_tasks, write_file
 
 _OWN_FILE = re.compile(r"(^|/)(part-\d+|empty)-[0-9a-f]{32}\.parquet$")
 _HIDDEN = re.compile(r"(^|/)[_.]")
+_VERDICT = pa.schema(dict.fromkeys(("key", "file", "state"), pa.string()) | {"row_count": pa.int64()})
 
 
 def _claim(folder: str) -> None:
@@ -161,14 +162,21 @@ def commit_small_groups(rows: DataFrame, key: str, folder: str) -> None:
         run_tasks(rows.repartition(key).sortWithinPartitions(key), write)
 
 
-def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``_path`` of each data file that the manifest of a subfolder names. Tasks read the manifests."""
+def _subfolders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` of each subfolder that isn't hidden, dealt out to all cores."""
 
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
             found = (e["uri"] for e in listing.walk(folder, recursive=False) if not _HIDDEN.search(e["relative_path"]))
             yield pa.record_batch({"uri": pa.array(found, pa.string())})
 
+    subfolders = spark.range(1, numPartitions=1).mapInArrow(list_subfolders, "uri string")
+    return subfolders.repartition(spark.sparkContext.defaultParallelism, "uri")
+
+
+def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``_path`` of each data file that the manifest of a subfolder names. Tasks read the manifests."""
+
     def read_manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -178,9 +186,7 @@ def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
                     found += [f"{uri}/{name}" for name in names if not _HIDDEN.search(name)]
             yield pa.record_batch({"_path": pa.array(found, pa.string())})
 
-    subfolders = spark.range(1, numPartitions=1).mapInArrow(list_subfolders, "uri string")
-    subfolders = subfolders.repartition(spark.sparkContext.defaultParallelism, "uri")
-    return materialize(subfolders.mapInArrow(read_manifests, "_path string"))
+    return materialize(_subfolders(spark, folder).mapInArrow(read_manifests, "_path string"))
 
 
 def read_committed(spark: SparkSession, folder: str, schema: str, key_column: str | None = None) -> DataFrame:
@@ -196,3 +202,38 @@ def read_committed(spark: SparkSession, folder: str, schema: str, key_column: st
     if key_column:
         rows = rows.withColumn(key_column, F.expr("split_part(_path, '/', -2)"))
     return rows.drop("_path")
+
+
+def _against_manifest(uri: str) -> Iterator[dict]:
+    """The manifest is read first, so that a commit in between can't make a file look lost."""
+    manifest = folders.read_record(f"{uri}/{folders.MARKER}")
+    present = {entry["relative_path"][1:] for entry in listing.walk(uri)}
+    states = dict.fromkeys(present, "uncommitted" if manifest is None else "stray")
+    if manifest is not None:
+        states |= {name: "ok" if name in present else "lost" for name in manifest.get("files") or present}
+    key = uri.rpartition("/")[2]
+    return ({"key": key, "file": name, "state": state} for name, state in states.items() if not _HIDDEN.search(name))
+
+
+def verify_committed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``state`` of each data ``file`` that a subfolder, its ``key``, holds or should hold.
+
+    Tasks read every committed file in full. It is 'ok', and then has a ``row_count``, or else 'damaged' or
+    'lost'. Any other file is 'uncommitted', or 'stray' if its folder is published: a plain reader would take its rows.
+    """
+    folder = folders.qualified(spark, folder)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
+            yield pa.RecordBatch.from_pylist(list(_against_manifest(uri)), _VERDICT)
+
+    def judged(file: dict) -> dict:
+        found = tile_checks.count_rows(f"{folder}/{file['key']}/{file['file']}") if file["state"] == "ok" else {}
+        state = {"not_found": "lost", "damaged": "damaged"}.get(found.get("refusal"), file["state"])
+        return file | found | {"state": state}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(map(judged, batch.to_pylist())), _VERDICT) for batch in batches)
+
+    files = _subfolders(spark, folder).mapInArrow(compare, from_arrow_schema(_VERDICT))
+    return files.repartition(spark.sparkContext.defaultParallelism, "key", "file").mapInArrow(read, files.schema)

@@ -167,6 +167,14 @@ def check_share(share: dict, with_origins: bool) -> dict:
     return finding
 
 
+def count_rows(uri: str) -> dict:
+    """Read any Parquet file in full, and give its ``row_count``, or else its ``refusal``."""
+    finding = {}
+    with _noting_refusal(finding), _parquet_file(uri) as file:
+        finding["row_count"] = sum(map(len, _rows(file, {"share": 0, "size_bytes": 0})))
+    return finding
+
+
 def read_share(share: dict, features: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The features of a share that passed its check, with their ``source_file`` and ``origin``."""
     with _parquet_file(share["uri"]) as file:

@@ -170,6 +170,12 @@ def status_notices(t):
             yield batch_id, "failed" if any(map(t.is_bad, messages)) else "succeeded", files
 
 
+def result_receipts(t):
+    rows = Counter(batch_id for batch_id, *_ in handle_queue_batches(t))
+    for batch_id, status, files in status_notices(t):
+        yield f"batch-{batch_id}", "delivered" if status == "succeeded" else status, len(files), rows[batch_id], None
+
+
 def retry_batches_by_message(t):
     for batch_id, messages in t.batches.items():
         rows_read = sum(len(t.files.get(path, ())) for message in messages for path in message.paths)

@@ -23,6 +23,7 @@ STATED_IN_SQL = {
     reporting.reconcile_sources: reporting.UNREPORTED_FILES_SQL,
     reporting.dead_letters: reporting.DEAD_LETTERS_SQL,
     reporting.file_delivery_status: reporting.FILE_STATUS_SQL,
+    reporting.upload_outcomes: reporting.UPLOAD_OUTCOMES_SQL,
     reporting.duplicate_results: reporting.DUPLICATE_RESULTS_SQL,
     reporting.failure_causes: reporting.FAILURE_CAUSES_SQL,
     reporting.audit_deliveries: reporting.DELIVERY_AUDIT_SQL,
@@ -57,6 +58,7 @@ COMPUTED_ROW_BY_ROW = [
     matching.subscription_groups,
     matching.split_impact_notices,
     handling.handle_queue_batches,
+    handling.result_receipts,
     handling.retry_batches_by_message,
     handling.redrive_exhausted_messages,
     handling.compare_isolated,
