@@ -25,7 +25,7 @@ from geoherald.session import estimated_bytes, materialize, spread
 
 BOX = "geometry_bbox"
 _CELL = ["_lane", "_cell_x", "_cell_y"]
-_EXTENT = ["_x0", "_y0", "_x1", "_y1", "_size"]
+EXTENT = ["_x0", "_y0", "_x1", "_y1", "_size"]
 
 # Box sizes and cell sizes ("levels") are powers of two, named by their exponents.
 _SMALLEST_SIZE = -20
@@ -43,7 +43,10 @@ Lanes = dict[int, list[tuple[int, bool]]]
 
 @dataclass(frozen=True)
 class SizeClass:
-    """Totals over the rows of one input whose longer box side is at most ``2 ** size``, and over half that."""
+    """Totals over the rows of one input whose longer box side is at most ``2 ** size``, and over half that.
+
+    ``repeats`` counts the rows whose large geometry an earlier row has too.
+    """
 
     size: int
     rows: int
@@ -51,6 +54,7 @@ class SizeClass:
     outline_bytes: int
     area: float
     half_perimeter: float
+    repeats: int = 0
 
     def extra_bytes(self, level: int) -> float:
         """The expected size of all copies beyond one per row."""
@@ -82,6 +86,10 @@ class Side:
     def outline_bytes(self) -> int:
         return sum(size_class.outline_bytes for size_class in self.census)
 
+    @property
+    def is_mostly_repeats(self) -> bool:
+        return sum(2 * size_class.repeats - size_class.rows for size_class in self.census) > 0
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -116,7 +124,7 @@ def measure(
     """
     measured = (_measure(rows, number, limits, find_unreadable) for number, rows in enumerate(tables))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measured)
-    tallies = stacked.groupBy(*stacked.drop(*_EXTENT, "box", "row_bytes").columns, "_size").agg(
+    tallies = stacked.groupBy(*stacked.drop(*EXTENT, "box", "row_bytes").columns, "_size").agg(
         F.expr("count(*) AS rows"),
         F.expr("sum(row_bytes) AS bytes"),
         F.expr("sum((_x1 - _x0) * (_y1 - _y0)) AS area"),
@@ -126,7 +134,8 @@ def measure(
     if any("geometry" in rows.columns for rows in tables):
         tallies = keep(tallies)
     totals = F.expr(
-        "struct(_size, sum(rows), sum(bytes), sum(coalesce(octet_length(outline), 0)), sum(area), sum(half_perimeter))"
+        "struct(_size, sum(rows), sum(bytes), sum(coalesce(octet_length(outline), 0)), sum(area), sum(half_perimeter),"
+        " sum(if(outline IS NULL, 0, rows - 1)))"
     )
     boxed = tallies.where("has_box")
     census = boxed.groupBy("side", "_size").agg(totals.alias("totals"), boxes.hull("box").alias("hull")).collect()
@@ -167,7 +176,7 @@ def _near(rows: DataFrame, other: DataFrame, limits: JoinLimits) -> DataFrame:
 
 
 def _measure(rows: DataFrame, side: int, limits: JoinLimits, find_unreadable: bool) -> DataFrame:
-    columns = [F.lit(side).alias("side"), *_EXTENT, F.col(BOX).alias("box"), *map(F.expr, _byte_sizes(rows, limits))]
+    columns = [F.lit(side).alias("side"), *EXTENT, F.col(BOX).alias("box"), *map(F.expr, _byte_sizes(rows, limits))]
     if find_unreadable:
         is_unreadable = geometry.describe("geometry").state == "unreadable"
         columns.append(F.when(is_unreadable, F.struct(*rows.columns)).alias(f"unreadable_{side}"))
@@ -274,7 +283,7 @@ def _into_cells(rows: DataFrame, lanes: Lanes, name: str) -> DataFrame:
     )
     if cases:
         cases += " ELSE raise_error('An input of the spatial join changed while it was being read.')"
-    carried = [f"`{column}`" for column in rows.columns if column not in (BOX, *_EXTENT)]
+    carried = [f"`{column}`" for column in rows.columns if column not in (BOX, *EXTENT)]
     return (
         rows.selectExpr("*", f"inline(CASE{cases or ' WHEN false THEN array((0 AS _lane, 1D AS _scale))'} END)")
         .selectExpr("*", "posexplode(sequence(floor(_x0 * _scale), floor(_x1 * _scale))) AS (_column, _cell_x)")

@@ -3,6 +3,9 @@
 A small geometry travels with each of its pairs. A large one (an "outline") is replaced by its
 digest and is never copied per pair. As many outlines as the broadcast limit allows are looked up
 where the pairs arise. The others meet their pairs in cogroups of bounded size.
+
+Where most rows of an input repeat an outline, each shape is joined and tested once, and its rows
+are put back afterwards.
 """
 
 import math
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoherald.functions.geometry import PairTest
-from geoherald.operators.grid import Side, join_sides
-from geoherald.operators.skew import JoinLimits, look_up
+from geoherald.operators.grid import BOX, EXTENT, Side, join_sides
+from geoherald.operators.skew import JoinLimits, join_many_to_many, look_up
 from geoherald.session import materialize, shuffle_partitions
 
 _DIGEST = "unhex(sha2(geometry, 256))"
@@ -51,10 +54,15 @@ def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Colum
         by_digest = _by_digest(outlines(f"{is_outline} AND NOT ({is_grouped})").toArrow())
         shared = spark.sparkContext.broadcast(by_digest)
 
-    pairs = join_sides(lighten(sides[0], "left"), lighten(sides[1], "right"), limits, condition)
+    light, repeated = {name: lighten(side, name) for side, name in zip(sides, ("left", "right"))}, {}
+    for name, side in light.items():
+        if condition is None and side.is_mostly_repeats:
+            light[name], repeated[name] = _one_row_per_shape(side, name)
+
+    pairs = join_sides(*light.values(), limits, condition)
     pairs = pairs.withColumn(test.outcome.name, test.column("_left", "_right", shared))
     if last_grouped == -math.inf:
-        return pairs.where(keep).drop(*_GEOMETRIES)
+        return _with_all_rows(pairs.where(keep).drop(*_GEOMETRIES), repeated)
 
     # The grid join runs once: settled pairs are stored without geometries, beside those that still lack one.
     is_open = F.expr("_left_bytes + _right_bytes > 0")
@@ -62,7 +70,20 @@ def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Colum
     pairs = materialize(pairs.withColumns({side: F.when(is_open, F.col(side)) for side in ("_left", "_right")}))
     grouped = _into_groups(pairs.where(is_open).drop(test.outcome.name), limits)
     tested = _test_groups(grouped, _deal_out(outlines(is_grouped), grouped), test, shared)
-    return pairs.where(~is_open).drop(*_GEOMETRIES).unionByName(tested.where(keep))
+    return _with_all_rows(pairs.where(~is_open).drop(*_GEOMETRIES).unionByName(tested.where(keep)), repeated)
+
+
+def _one_row_per_shape(side: Side, name: str) -> tuple[Side, DataFrame]:
+    """The side's distinct geometries and boxes, each with a ``_<name>_shape``, and all rows' other columns by that."""
+    shape, own = f"_{name}_shape", [f"_{name}", f"_{name}_bytes", BOX, *EXTENT]
+    rows = materialize(side.rows.withColumn(shape, F.expr(f"unhex(sha2(to_json(struct(_{name}, {BOX})), 256))")))
+    return replace(side, rows=rows.select(shape, *own).distinct()), rows.drop(*own)
+
+
+def _with_all_rows(pairs: DataFrame, repeated: dict[str, DataFrame]) -> DataFrame:
+    for name, rows in repeated.items():
+        pairs = join_many_to_many(materialize(pairs), rows, f"_{name}_shape").drop(f"_{name}_shape")
+    return pairs
 
 
 def _largest_size_beyond_broadcast(sides: tuple[Side, Side], limits: JoinLimits) -> float:

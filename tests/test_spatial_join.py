@@ -1,11 +1,12 @@
 """The spatial join gives the same pairs whichever way it runs, and its plans stay free of nested loops."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from geoherald.operators import grid, matching
+from geoherald.operators import grid, matching, refinement
 from geoherald.operators.matching import as_aois, as_tiles
 from geoherald.operators.spatial_join import bbox_join, relate_join
 from geoherald.sources.tables import read_tables
@@ -122,3 +123,15 @@ def test_one_huge_box_gets_a_level_of_its_own_and_tiny_crowds_get_finer_ones():
     assert against_areas[-16] == against_areas[-8] == against_areas[-5] < against_areas[9]
     against_themselves = grid.home_levels(tiles, tiles, level_bytes=10**10)
     assert against_themselves[-16] <= -12 < against_themselves[-8]
+
+
+@pytest.mark.parametrize("limits", [{}, SHUFFLE])
+def test_copies_of_a_detailed_tile_are_joined_once_and_all_reported(table, settings, monkeypatch, limits):
+    settings(limits)
+    monkeypatch.setattr(refinement, "join_sides", join := Mock(wraps=grid.join_sides))
+    disc, keys = polygon(samples.wobbly_ring(0, 0, 10, 200)), [None, "twice", "twice", *map(str, range(30))]
+    tiles = [*(feature(key, disc) for key in keys), ("other box", shapes.encode(disc), (1, 1, 3, 3))]
+    areas = [feature(f"at {n}", shapes.point(n, n)) for n in (0, 2, 9)]
+    pairs = matching.match_pairs(table("subscriptions", areas), table("subscriptions", tiles))
+    assert_same_rows(pairs, [("at 2", "other box"), *((area, key) for area in ("at 0", "at 2") for key in keys)])
+    assert join.call_args.args[1].rows.count() == 2
