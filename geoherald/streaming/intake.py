@@ -3,7 +3,7 @@
 Spark's file source can't serve for the folder itself. It remembers only paths, so it misses
 overwrites, and it sees neither empty files nor names that start with ``_``. Instead, tasks list the
 folder and compare each file's size and time with a log of the versions seen so far. New versions are
-logged and cut into *pages*, small files of one batch each, and the file source reads one page per
+logged and cut into *pages*, small files of one batch each, and the file source reads whole pages per
 micro-batch. So the stream's offsets count (path, version), and a replayed batch has the same rows.
 
 With a time to settle, a version counts only if two listings that far apart agree on it. That passes
@@ -52,13 +52,14 @@ class FolderIntake:
                 self._queue(number)
 
     def stream(self) -> DataFrame:
-        """The queued versions, numbered from 1 for each path, with at most ``pace.max_messages`` per micro-batch.
+        """The queued versions, numbered from 1 for each path, in up to ``pace.batches_at_once`` pages per micro-batch.
 
         Every trigger also has a row of nulls, so that a consumer runs, and can :meth:`look`, when none is queued.
         """
         folders.make_folder(self._spark, f"{self._path}/pages")
         # Finished pages are archived, so that each trigger lists only the backlog.
-        options = {"maxFilesPerTrigger": 1, "cleanSource": "archive", "sourceArchiveDir": f"{self._path}/archive"}
+        options = {"cleanSource": "archive", "sourceArchiveDir": f"{self._path}/archive"}
+        options["maxFilesPerTrigger"] = self._pace.batches_at_once
         pages = self._spark.readStream.schema(ddl(UPLOAD)).options(**options)
         pages = pages.parquet(folders.literal(f"{self._path}/pages"))
         ticks = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

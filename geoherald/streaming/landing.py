@@ -1,10 +1,10 @@
 """Services that match tile files by name, as they land in a folder or as any other stream names them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,14 @@ from geoherald.streaming.intake import FolderIntake
 from geoherald.streaming.runner import Pace, SubscriptionReader, TableReader, start, with_batch_keys
 
 
+def _turns(rows: DataFrame, key: str) -> Iterator[tuple[str, DataFrame, int]]:
+    """The key, rows and number of rows of each turn of a micro-batch. A turn has one version of a file at most."""
+    rows = rows.where("source_file IS NOT NULL").repartition("source_file").distinct()
+    rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("source_file").orderBy("version")))
+    for turn, count in sorted(rows.groupBy("turn").count().collect()):
+        yield key if turn == 1 else f"{key}-turn{turn}", rows.where(rows.turn == turn).drop("turn"), count
+
+
 def _serve(
     files: DataFrame,
     name: str,
@@ -29,24 +37,26 @@ def _serve(
     pace: Pace,
     when_idle: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Give each micro-batch to ``matcher``; one that is over the limit, as several batches, one after the other."""
+    """Give each micro-batch to ``matcher``; one that is over the limit, as several batches."""
     outbox = matcher.outbox
     read_subscriptions = read_subscriptions or CurrentSubscriptions(outbox.spark, outbox.deployment)
 
     def handle(rows: DataFrame, key: str) -> None:
-        rows = rows.where("source_file IS NOT NULL").distinct()
-        if not (count := rows.count()):
-            if not pace.until_idle:
-                when_idle()
-            return
+        turns = list(_turns(rows, key))
+        for turn in turns:
+            match(*turn)
+        if not turns and not pace.until_idle:
+            when_idle()
+
+    def match(key: str, rows: DataFrame, count: int) -> None:
         # A replay has to cut the micro-batch as before, even if the limit has been changed since.
         cut = folders.qualified(outbox.spark, outbox.deployment.path("attempts", f"{key}.json"))
         limits = folders.read_record(cut) or {"max_messages": pace.max_messages}
         folders.write_record(cut, limits)
         batches = with_batch_keys(rows, count, ["source_file"], key, replace(pace, **limits))
-        for batch_key in (f"{key}-{number}" for number in range(math.ceil(count / limits["max_messages"]))):
-            with outbox.logging_errors(batch_key):
-                matcher.match(batch_key, batches.where(batches.batch_key == batch_key).toArrow(), read_subscriptions())
+        batches = batches.withColumn("batch", F.expr("bigint(substring_index(batch_key, '-', -1))"))
+        number = math.ceil(count / limits["max_messages"])
+        matcher.match_many(key, batches, number, read_subscriptions, may_share=number <= pace.batches_at_once)
 
     return start(files, outbox.deployment, name, handle, pace)
 

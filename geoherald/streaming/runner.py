@@ -24,6 +24,7 @@ class Pace:
 
     A file is given up when it has crashed the match ``max_attempts`` times by itself. With
     ``settle_seconds``, a watched folder's file is only taken once it has stayed the same for that long.
+    A micro-batch of up to ``batches_at_once`` batches of files shares a join; such a folder hands over that many.
     """
 
     max_messages: int = 100
@@ -31,12 +32,15 @@ class Pace:
     until_idle: bool = False
     max_attempts: int = MAX_ATTEMPTS
     settle_seconds: float = 0
+    batches_at_once: int = 1
 
     def __post_init__(self):
         if min(self.max_messages, self.max_attempts) < 1:
             raise ValueError("max_messages and max_attempts must be positive.")
         if self.settle_seconds < 0:
             raise ValueError("settle_seconds can't be negative.")
+        if self.batches_at_once < 1:
+            raise ValueError("batches_at_once must be positive.")
 
 
 CATCH_UP = Pace(until_idle=True)

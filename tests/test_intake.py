@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -201,3 +202,34 @@ def test_subscriptions_that_are_replaced_during_their_copy_are_copied_again(spar
     monkeypatch.setattr(tables, "read_parquet", read_and_replace)
     assert_same_rows(publishing.load_subscriptions(spark, folder.deployment).select("pk_and_model"), [("new",)])
     assert len(folders.children(spark, folder.deployment.path("subs", "snapshots"))) == 1
+
+
+def catch_up_side_by_side(folder, read_subscriptions=None):
+    pace = Pace(max_messages=2, until_idle=True, batches_at_once=10)
+    landing.watch_landing_folder(folder.spark, folder.deployment, pace, read_subscriptions).awaitTermination()
+
+
+def test_waiting_batches_share_a_join_and_survive_a_stop_before_their_notices(folder, monkeypatch):
+    for name in "abcd":
+        folder.upload(name, name)
+    folder.upload("e").write_bytes(b"damage made up for the test")
+    monkeypatch.setattr(matching, "match_pairs", join := Mock(wraps=matching.match_pairs))
+    read = Mock(wraps=CurrentSubscriptions(folder.spark, folder.deployment))
+    stop_once(monkeypatch, Outbox, "notify", lambda: catch_up_side_by_side(folder, read))
+    assert (read.call_count, join.call_count) == (3, 1)
+
+    folder.upload("a", "revised")
+    catch_up_side_by_side(folder)
+    first_versions = [(name, 1, "ok", [name]) for name in "abcd"]
+    folder.assert_outcomes(*first_versions, ("e", 1, "damaged", []), ("a", 2, "ok", ["revised"]))
+    assert [names for _, names, _ in published(folder.outbox)] == [["e"], ["a"], ["a", "b"], ["c", "d"]]
+    assert join.call_count == 2
+
+
+def test_two_waiting_versions_of_a_file_are_judged_apart(spark, folder):
+    folder.upload("a", "old")
+    listing = partial(landed_files, spark, folder.deployment)
+    FolderIntake(spark, folder.deployment.path("intake", "watch"), listing).look()
+    folder.upload("a", "revised")
+    catch_up_side_by_side(folder)
+    folder.assert_outcomes(("a", 1, "replaced", []), ("a", 2, "ok", ["revised"]))
