@@ -12,7 +12,7 @@ from geoherald.jobs.publishing import CurrentSubscriptions
 from geoherald.plans.messages import DECODED_MESSAGES_SQL
 from geoherald.plans.reporting import STATUS_SQL
 from geoherald.plans.workspace import new_deployment, tile_store
-from geoherald.sources.tables import read_table, stream_queue, stream_table, table_path
+from geoherald.sources.tables import read_table, stream_table, table_path
 from geoherald.streaming import landing, messages, monitors, tiles
 from geoherald.streaming.dead_letters import DeadLetters
 from geoherald.streaming.runner import CATCH_UP, TableReader
@@ -64,8 +64,9 @@ def _tile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running service: match announced files as their messages come, with results and notices."""
-    deployment, store, limit = new_deployment(spark, "service"), tile_store(spark, data_dir), CATCH_UP.max_messages
-    queue = stream_queue(spark, table_path(data_dir, "queue_messages"), limit, messages_per_file=limit)
+    deployment, store = new_deployment(spark, "service"), tile_store(spark, data_dir)
+    # Each micro-batch goes through all tiles, so it takes the files that are waiting, and is cut into batches then.
+    queue = stream_table(spark, data_dir, "queue_messages")
     messages.compare_announced(queue, deployment, store, _reader(spark, data_dir), CATCH_UP).awaitTermination()
     return Outbox(spark, deployment).read_results(messages.MESSAGE_RESULT)
 

@@ -3,6 +3,7 @@
 import shutil
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -263,3 +264,22 @@ def test_a_batch_of_thousands_of_files_gets_one_whole_notice(spark, deployment,
     repacked, areas = samples.write(tmp_path / "tiles", "tiles", rows), table("subscriptions", AREAS)
     landing.compare_landed(spark, repacked, deployment, lambda: areas, CATCH_UP).awaitTermination()
     assert published(Outbox(spark, deployment)) == [("succeeded", names, [])]
+
+
+def test_a_backlog_of_queue_files_is_matched_in_one_pass_and_delivered_by_the_hundred(
+    spark, deployment, table, tmp_path, monkeypatch
+):
+    for batch in range(3):
+        deliveries = [delivery(f"{batch}-{n}", batch, n, announcement("west")) for n in range(50)]
+        samples.write(tmp_path / "queue_messages.parquet" / f"{batch}.parquet", "queue_messages", deliveries)
+    samples.write(tmp_path / "subscriptions.parquet", "subscriptions", AREAS)
+    path = samples.LANDING + "west"
+    rows = table("tiles", [feature("w", point(1, 1), path, samples.at())])
+    store = Mock(wraps=TileTable(rows.selectExpr("source_file AS object_path"), rows))
+    monkeypatch.setattr(streams, "tile_store", lambda *_: store)
+    monkeypatch.setattr(streams, "new_deployment", lambda *_: deployment)
+
+    result = streams.stream_compare(spark, str(tmp_path))
+    assert_same_rows(result.drop("message_id"), [(path, "west", ["w"])] * 150)
+    assert store.fetch.call_count == 1
+    assert sorted(len(rows) for _, _, rows in published(Outbox(spark, deployment))) == [50, 100]
