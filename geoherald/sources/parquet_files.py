@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from geoherald.sources import folders
 
 _ROW_GROUP_BYTES = 128 << 20
+_PACKED_BYTES = 1 << 20
+# Spark's reader takes milliseconds to list and open a file, so tasks read small files themselves if they are many.
+SMALL_FILE_BYTES, MANY_FILES = 1 << 20, 256
 
 
 def _numbered_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -49,6 +52,19 @@ def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, since each one that goes to Spark has a fixed cost."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.get_total_buffer_size()
+        if held_bytes >= _PACKED_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, held_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each value of a sorted column, with its rows, but without that column."""
     return ((value, map(itemgetter(1), pieces)) for value, pieces in groupby(_runs(batches, key), itemgetter(0)))

@@ -19,6 +19,7 @@ from geoherald.functions.paths import from_file_uri
 from geoherald.operators.skew import look_up, spark_broadcasts
 from geoherald.session import materialize, scan_parquet, shuffle_partitions, spread
 from geoherald.sources import folders, tile_checks
+from geoherald.sources.parquet_files import MANY_FILES, SMALL_FILE_BYTES, packed
 from geoherald.sources.tables import FEATURES, ddl
 
 _MOST_PATHS_IN_A_FILTER = 200
@@ -182,6 +183,7 @@ class TileFiles:
     Tasks check the files and return only verdicts, so a damaged one is reported without failing the
     others. Spark's own reader then scans the sound originals, with filters pushed down and no copy.
     Tasks read those that it can't, such as files with hidden names, and all if they are too many to list.
+    Many small files are read into one working table, so that a join doesn't open each of them again and again.
 
     Where a path comes with the ``stamp`` under which it was listed, a later upload of it is 'replaced'.
     ``with_origin`` adds the column ``origin`` to the tiles, and each file's distinct ``origins``: the
@@ -226,7 +228,13 @@ class TileFiles:
 
     def _tiles_of(self, files: DataFrame) -> DataFrame:
         spark, files = files.sparkSession, files.where("tile_rows > 0")
-        listed = files.select("source_file", "uri", "suits_spark").limit(_MOST_FILES_IN_A_SCAN + 1).collect()
+        is_small, gathered = F.col("size_bytes") <= SMALL_FILE_BYTES, []
+        listed = files.select("source_file", "uri", "suits_spark").take(MANY_FILES + 1)
+        if len(listed) > MANY_FILES:
+            if files.where(is_small).count() > MANY_FILES:
+                small = _read_in_tasks(files.where(is_small))
+                gathered, files = [materialize(small, options=folders.PARQUET_OPTIONS)], files.where(~is_small)
+            listed = files.select("source_file", "uri", "suits_spark").take(_MOST_FILES_IN_A_SCAN + 1)
         if len(listed) > _MOST_FILES_IN_A_SCAN:
             parts = [_read_in_tasks(files)]
         else:
@@ -239,7 +247,7 @@ class TileFiles:
             if len(keyed) + len(direct) < len(listed):
                 is_plain = (files.source_file != files.uri) | files.uri.rlike(f"^(?:{_PLAIN_PATH.pattern})")
                 parts.append(_read_in_tasks(files.where(~(files.suits_spark & is_plain))))
-        tiles = reduce(DataFrame.union, parts or [folders.empty_table(spark, _TILE)])
+        tiles = reduce(DataFrame.union, gathered + parts or [folders.empty_table(spark, _TILE)])
         return tiles if self.with_origin else tiles.drop("origin")
 
     @staticmethod
@@ -254,7 +262,7 @@ def _read_in_tasks(files: DataFrame) -> DataFrame:
     features = to_arrow_schema(StructType.fromDDL(ddl(FEATURES)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in (share for batch in batches for share in batch.to_pylist()):
-            yield from tile_checks.read_share(share, features)
+        shares = (share for batch in batches for share in batch.to_pylist())
+        return packed(rows for share in shares for rows in tile_checks.read_share(share, features))
 
     return _shares(files.select("source_file", "uri", "size_bytes")).mapInArrow(read, _TILE)

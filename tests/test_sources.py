@@ -202,3 +202,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         (file,) = (Path(uri.removeprefix("file://")) for uri in materialize(spark.range(0, 3, 1, 1)).inputFiles())
         assert file.exists() and file.is_relative_to(shared_folder(spark))
     assert not file.exists()
+
+
+def test_many_small_files_are_gathered_and_a_large_one_is_still_scanned_in_place(spark, deployment):
+    landing, names = Path(deployment.landing_folder), [f"small {number}" for number in range(300)]
+    for name in names:
+        samples.write(landing / name, "subscriptions", [TILE])
+    padded = samples.as_arrow("subscriptions", [TILE]).append_column("padding", pa.array([bytes(2 << 20)]))
+    pq.write_table(padded, landing / "large", compression="none")
+    paths = [LANDING + name for name in (*names, "large")]
+    tiles = fetch(spark, deployment, paths).tiles
+    assert_same_rows(tiles, [(path, *TILE) for path in paths])
+    assert [Path(uri).name for uri in tiles.inputFiles() if str(landing) in uri] == ["large"]
