@@ -1,9 +1,11 @@
 """Columns computed from WKB. Spark has no such built-ins, so these are Arrow UDFs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import groupby, pairwise, product
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +200,11 @@ def simplify(geometry: str, tolerance: float) -> Column:
     return _udf(simplify_geometry, "struct<vertices_before:bigint,geometry:binary,vertices_after:bigint>")(geometry)
 
 
+def all_outlines(broadcasts: Sequence[Broadcast]) -> dict[bytes, bytes]:
+    """The large geometries of several broadcasts, by their digests."""
+    return reduce(or_, (broadcast.value for broadcast in broadcasts), {})
+
+
 @dataclass(frozen=True)
 class PairTest:
     """A test of two geometries, with the name and type of its outcome."""
@@ -221,11 +228,11 @@ class PairTest:
         outcomes = self.decide(Edges(wkb.Shapes(distinct)), *np.divmod(pairs, len(distinct)))
         return pa.array(outcomes[copies], self.outcome.type)
 
-    def column(self, left: str, right: str, outlines: Broadcast | None) -> Column:
+    def column(self, left: str, right: str, outlines: Sequence[Broadcast] | None) -> Column:
         """The outcome for two geometry columns, which may hold keys of the broadcast ``outlines``."""
 
         def compare_geometries(left_values: pa.Array, right_values: pa.Array) -> pa.Array:
-            return self.run(left_values, right_values, outlines.value if outlines else {})
+            return self.run(left_values, right_values, all_outlines(outlines or ()))
 
         return _udf(compare_geometries, self.data_type)(left, right)
 

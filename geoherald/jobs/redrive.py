@@ -79,9 +79,7 @@ def redrive_dead_files(
         log.append(name, _in_batches(outbox, batch_size))
 
     taken = log.read_entry(name)
-    for batch in range(taken.agg(F.max("batch") + 1).first()[0] or 0):
-        files = taken.where(taken.batch == batch).select("source_file", "version").toArrow()
-        with outbox.logging_errors(f"{name}-{batch}"):
-            matcher.match(f"{name}-{batch}", files, read_subscriptions())
+    batches = taken.agg(F.max("batch") + 1).first()[0] or 0
+    matcher.match_many(name, taken.drop("given_up_at"), batches, read_subscriptions)
     folders.write_record(progress, {"completed": number + 1})
     return file_outcomes(spark, deployment).where(F.col("batch_key").startswith(name)).drop("batch_key", "version")

@@ -10,10 +10,11 @@ the coarser of its two home levels.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import accumulate, groupby
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -70,13 +71,14 @@ class Side:
     """One input of a join: its rows that could have a partner, and what the census found.
 
     ``outlines`` has each distinct large ``geometry`` with its ``_size``. ``unreadable`` has the input's
-    rows with an unreadable geometry, if the census was asked for them.
+    rows with an unreadable geometry, if the census was asked for them. ``table`` is the whole input.
     """
 
     rows: DataFrame
     census: list[SizeClass]
     outlines: DataFrame
     unreadable: DataFrame | None
+    table: "Measured"
 
     @property
     def total_bytes(self) -> int:
@@ -96,7 +98,8 @@ class Measured:
     """A table with its census, which holds for any number of joins as long as the table doesn't change.
 
     ``hulls`` has the hull of each size class. ``outlines`` and ``unreadable`` are as in :class:`Side`,
-    and each outline has the hull of its rows as ``box``.
+    and each outline has the hull of its rows as ``box``. ``broadcasts`` has the outlines that joins have
+    sent out so far, by their size classes.
     """
 
     rows: DataFrame
@@ -104,12 +107,13 @@ class Measured:
     hulls: list[Row]
     outlines: DataFrame
     unreadable: DataFrame | None
+    broadcasts: dict[frozenset[int], Broadcast] = field(default_factory=dict, compare=False)
 
     def facing(self, other: "Measured") -> Side:
         """Narrowed to the other's hull. That filter reaches the scan, which skips most of a table stored by place."""
         rows = self.rows.where(boxes.is_complete(BOX) & boxes.overlaps_hull(BOX, other.hulls))
         outlines = self.outlines.where(boxes.overlaps_hull("box", other.hulls)).drop("box")
-        return Side(_with_extent(rows), self.census, outlines, self.unreadable)
+        return Side(_with_extent(rows), self.census, outlines, self.unreadable, self)
 
 
 def measure(

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geoherald.functions.geometry import PairTest
-from geoherald.operators.grid import BOX, EXTENT, Side, join_sides
+from geoherald.functions.geometry import PairTest, all_outlines
+from geoherald.operators.grid import BOX, EXTENT, Measured, Side, join_sides
 from geoherald.operators.skew import JoinLimits, join_many_to_many, look_up
 from geoherald.session import materialize, shuffle_partitions
 
@@ -49,11 +49,7 @@ def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Colum
         found = [side.outlines.where(which).select("geometry") for side in sides if side.outline_bytes]
         return reduce(DataFrame.union, found).selectExpr(f"{_DIGEST} AS digest", "geometry")
 
-    shared = None
-    if any(c.outline_bytes for side in sides for c in side.census if c.size > last_grouped):
-        by_digest = _by_digest(outlines(f"{is_outline} AND NOT ({is_grouped})").toArrow())
-        shared = spark.sparkContext.broadcast(by_digest)
-
+    shared = [sent for side in sides if (sent := _broadcast_outlines(side.table, last_grouped))]
     light, repeated = {name: lighten(side, name) for side, name in zip(sides, ("left", "right"))}, {}
     for name, side in light.items():
         if condition is None and side.is_mostly_repeats:
@@ -97,6 +93,15 @@ def _largest_size_beyond_broadcast(sides: tuple[Side, Side], limits: JoinLimits)
     return -math.inf
 
 
+def _broadcast_outlines(table: Measured, last_grouped: float) -> Broadcast | None:
+    """A table's outlines above a size, if any. They pass through the driver once, however often it is joined."""
+    sizes = frozenset(c.size for c in table.census if c.outline_bytes and c.size > last_grouped)
+    if sizes and sizes not in table.broadcasts:
+        found = table.outlines.where(F.col("_size").isin(*sizes)).selectExpr(f"{_DIGEST} AS digest", "geometry")
+        table.broadcasts[sizes] = found.sparkSession.sparkContext.broadcast(_by_digest(found.toArrow()))
+    return table.broadcasts.get(sizes)
+
+
 def _by_digest(outlines: pa.Table) -> dict[bytes, bytes]:
     return dict(zip(outlines["digest"].to_pylist(), outlines["geometry"].to_pylist()))
 
@@ -141,11 +146,11 @@ def _deal_out(outlines: DataFrame, grouped: DataFrame) -> DataFrame:
     return asked.repartition(*keys).join(offered.repartition(*keys).hint("merge"), keys)
 
 
-def _test_groups(grouped: DataFrame, outlines: DataFrame, test: PairTest, shared: Broadcast | None) -> DataFrame:
+def _test_groups(grouped: DataFrame, outlines: DataFrame, test: PairTest, shared: list[Broadcast]) -> DataFrame:
     carried = grouped.drop("_group", *_GEOMETRIES).schema
 
     def test_group(pairs: pa.Table, own_outlines: pa.Table) -> pa.Table:
-        known = _by_digest(own_outlines) | (shared.value if shared else {})
+        known = _by_digest(own_outlines) | all_outlines(shared)
         outcomes = test.run(pairs["_left"].combine_chunks(), pairs["_right"].combine_chunks(), known)
         return pairs.append_column(test.outcome, outcomes).select([*carried.names, test.outcome.name])
 

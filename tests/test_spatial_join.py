@@ -135,3 +135,13 @@ def test_copies_of_a_detailed_tile_are_joined_once_and_all_reported(table, setti
     pairs = matching.match_pairs(table("subscriptions", areas), table("subscriptions", tiles))
     assert_same_rows(pairs, [("at 2", "other box"), *((area, key) for area in ("at 0", "at 2") for key in keys)])
     assert join.call_args.args[1].rows.count() == 2
+
+
+def test_measured_subscriptions_send_out_their_outlines_once(spark, table, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", send := Mock(wraps=spark.sparkContext.broadcast))
+    areas = table("subscriptions", [feature("disc", polygon(samples.wobbly_ring(0, 0, 10, 200)))])
+    areas = matching.measure_subscriptions(areas)
+    for x in range(3):
+        tiles = table("subscriptions", [feature("tile", shapes.point(x, 0))])
+        assert_same_rows(matching.match_pairs(areas, tiles), [("disc", "tile")])
+    assert send.call_count == 1
