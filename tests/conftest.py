@@ -1,12 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from geoherald.deployment import Deployment
 from geoherald.jobs.outbox import Outbox
-from geoherald.session import CHECKPOINT_SETTING, build_session
+from geoherald.session import CHECKPOINT_SETTING, build_session, scratch_space, shared_folder
 from geoherald.sources.tables import SCHEMAS, ddl
 from tests.support import samples, store
 from tests.support.tables import Tables
@@ -111,3 +112,17 @@ def settings(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stored_columns(spark):
+    """Gives a function that lists the column names of each working table that the test has stored so far."""
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+
+    def columns():
+        files = (file for folder in set(shared.iterdir()) - earlier for file in folder.rglob("*.parquet"))
+        return [set(pq.read_schema(file).names) for file in files]
+
+    with scratch_space(spark):
+        yield columns

@@ -327,3 +327,12 @@ def test_files_that_depart_from_their_uploader_are_flagged(table):
     flagged = anomalies.flag_unusual_files(table("tiles", sum(sheets.values(), [])), uploads).where("is_unusual")
     wanted = {"fine_large": ["largest_tile", "tile_size"], "fine_stray": ["place"], "fine_thin": ["elongation"]}
     assert_same_rows(flagged.select("source_file", "reasons"), [(LANDING + name, why) for name, why in wanted.items()])
+
+
+def test_small_and_detailed_tiles_leave_the_same_gaps_and_their_chains_are_stored_without_boxes(table, stored_columns):
+    detailed = polygon([*((5 + step / 32, 0) for step in range(129)), (9, 2), (5, 2)])
+    tiles = table("subscriptions", [feature("small", rectangle(0, 0, 4, 2)), feature("detailed", detailed)] * 2)
+    gaps = coverage.coverage_gaps(table("subscriptions", [feature("area", rectangle(0, 0, 10, 10))]), tiles)
+    assert_same_rows(gaps.select("aoi_key", "area", "gap_area"), [("area", 100.0, 84.0)], digits=9)
+    in_windows = [names for names in stored_columns() if {"chain", "window"} <= names]
+    assert in_windows and not any("box" in names for names in in_windows)
