@@ -145,3 +145,14 @@ def test_measured_subscriptions_send_out_their_outlines_once(spark, table, monke
         tiles = table("subscriptions", [feature("tile", shapes.point(x, 0))])
         assert_same_rows(matching.match_pairs(areas, tiles), [("disc", "tile")])
     assert send.call_count == 1
+
+
+def test_a_few_huge_boxes_do_not_have_every_row_shuffled_again(table, settings, monkeypatch):
+    settings({LIMIT + "broadcast_bytes": "50000"})
+    monkeypatch.setattr(grid.skew, "salted_join", shuffle := Mock(wraps=grid.skew.salted_join))
+    keys = [str(number) for number in range(1000)]
+    rows = [feature(key, rectangle(8 * n + 1, 1, 8 * n + 2, 2)) for n, key in enumerate(keys)]
+    rows = table("subscriptions", [*rows, feature("all", rectangle(0, 0, 9000, 9000))])
+    wanted = [("all", "all"), *(pair for key in keys for pair in ((key, key), (key, "all"), ("all", key)))]
+    assert_same_rows(matching.match_pairs(rows, rows), wanted)
+    assert [side.count() for side in shuffle.call_args.args[:2]] == [1000, 1000]
