@@ -370,5 +370,19 @@ def _shuffle_join(small: Side, large: Side, small_lanes: Lanes, large_lanes: Lan
     inputs = (large.rows, large_lanes, "large"), (small.rows, small_lanes, "small")
     share = skew.sampled_share(small.rows.sparkSession)
     crowded = skew.busy_keys(_CELL, *(_into_cells(rows.sample(share, seed=0), *layout) for rows, *layout in inputs))
+    cells = [_into_cells(*side) for side in inputs]
+    if not all(at_home for lanes in large_lanes.values() for _, at_home in lanes):
+        cells = _without_idle_visits(cells)
     # Catalyst's size estimate ignores the copying into cells, so it mustn't choose a broadcast by itself.
-    return skew.salted_join(*(_into_cells(*side) for side in inputs), _CELL, crowded, strategy="merge")
+    return skew.salted_join(*cells, _CELL, crowded, strategy="merge")
+
+
+def _without_idle_visits(cells: list[DataFrame]) -> list[DataFrame]:
+    """In the lanes that the larger input only visits, keep just the cells that both inputs have, if those are few."""
+    is_visit, place = F.expr("_lane % 2 = 0"), F.xxhash64(*_CELL)
+    first, second = (side.where(is_visit).select(place.alias("_met")).distinct() for side in cells)
+    met = materialize(first.join(second.hint("merge"), "_met"))
+    if estimated_bytes(met) > JoinLimits.of(met.sparkSession).broadcast_bytes // 8:
+        return cells
+    marked = (side.join(F.broadcast(met), place == F.col("_met"), "left") for side in cells)
+    return [side.where(~is_visit | F.col("_met").isNotNull()).drop("_met") for side in marked]

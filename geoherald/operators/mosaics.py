@@ -15,7 +15,7 @@ from geoherald.operators.components import connected_components, spanning_forest
 from geoherald.operators.features import with_exact_boxes
 from geoherald.operators.skew import join_many_to_many, look_up
 from geoherald.operators.spatial_join import bbox_join, self_join
-from geoherald.session import materialize
+from geoherald.session import materialize, materialize_compactly
 from geoherald.sources.tables import FEATURES
 
 _SHAPE = ["geometry", "geometry_bbox", "stored_box"]
@@ -27,7 +27,7 @@ def tile_mosaics(tiles: DataFrame, pile_depth: int = 16) -> DataFrame:
     More than ``pile_depth`` tiles around one point count as a pile, which has no bearing on the result.
     """
     usable = with_exact_boxes(tiles.where("pk_and_model != ''").select(*FEATURES))
-    usable = materialize(usable.withColumnRenamed("pk_and_model", "node"))
+    usable = materialize_compactly(usable.withColumnRenamed("pk_and_model", "node"))
     grouped = with_groups(usable.select("node").distinct(), mosaic_links(usable, pile_depth))
     return grouped.selectExpr("node AS tile_key", "least_key AS mosaic_key", "size AS mosaic_size")
 
@@ -38,7 +38,7 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
     shapes = usable.groupBy(*_SHAPE).agg(F.expr("min(node) AS key"), F.expr("min(node) != max(node) AS is_shared"))
     shapes = shapes.where(boxes.is_complete("stored_box"))
     shapes = shapes.withColumn("anchor", geometry.anchor("geometry", "stored_box"))
-    shapes = materialize(shapes.withColumn("shape", F.monotonically_increasing_id()))
+    shapes = materialize_compactly(shapes.withColumn("shape", F.monotonically_increasing_id()))
     piles = shapes.where("anchor IS NOT NULL").groupBy("anchor")
     piles = piles.agg(*map(F.expr, ("min(shape) AS pile", "min(key) AS pile_key", "count(*) AS depth")))
     piles = materialize(piles.where(F.col("depth") > pile_depth))
@@ -50,7 +50,7 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
         "if(coalesce(pile, shape) = shape, 0, pmod(xxhash64(shape), depth)) AS rank",
         "is_shared OR pile IS NOT NULL AS is_shared",
     )
-    members = materialize(members) if deepest else members
+    members = materialize_compactly(members) if deepest else members
 
     sampled = members.where(F.col("rank") < pile_depth).drop("rank")
     pairs = self_join(sampled, F.expr("first_key < second_key OR first_is_shared"))
@@ -62,7 +62,9 @@ def mosaic_links(usable: DataFrame, pile_depth: int) -> DataFrame:
 
     # A shape's other keys join its stand-in only if it matches something: a faulty box may not even match itself.
     matched = look_up(members, materialize(links.select("unit").dropna().distinct()), "unit", "left_semi")
-    return links.drop("unit").union(look_up(usable, materialize(matched), _SHAPE).select("key", "node"))
+    identity = "unhex(substring(sha2(geometry, 256), 1, 32)) AS digest", "stored_box"
+    keys, stand_ins = usable.selectExpr("node", *identity), materialize(matched.selectExpr("key", *identity))
+    return links.drop("unit").union(look_up(keys, stand_ins, ["digest", "stored_box"]).select("key", "node"))
 
 
 def _unconnected_neighbours(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ are put back afterwards.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -29,8 +30,13 @@ _GEOMETRIES = ("_left", "_right", "_left_bytes", "_right_bytes")
 _PAIR_OVERHEAD_BYTES = 512
 
 
-def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Column | None = None) -> DataFrame:
-    """The pairs with overlapping boxes whose outcome of ``test`` satisfies the SQL condition ``keep``."""
+def refine(
+    sides: tuple[Side, Side], test: PairTest, keep: str, condition: Column | None = None, spent: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs with overlapping boxes whose outcome of ``test`` satisfies the SQL condition ``keep``.
+
+    The columns ``spent`` serve only the ``condition``, and go no further.
+    """
     spark = sides[0].rows.sparkSession
     limits = JoinLimits.of(spark)
     is_outline = f"octet_length(geometry) > {limits.inline_bytes}"
@@ -55,7 +61,7 @@ def refine(sides: tuple[Side, Side], test: PairTest, keep: str, condition: Colum
         if condition is None and side.is_mostly_repeats:
             light[name], repeated[name] = _one_row_per_shape(side, name)
 
-    pairs = join_sides(*light.values(), limits, condition)
+    pairs = join_sides(*light.values(), limits, condition).drop(*spent)
     pairs = pairs.withColumn(test.outcome.name, test.column("_left", "_right", shared))
     if last_grouped == -math.inf:
         return _with_all_rows(pairs.where(keep).drop(*_GEOMETRIES), repeated)

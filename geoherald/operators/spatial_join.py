@@ -66,5 +66,5 @@ def self_join(shapes: DataFrame, condition: Column) -> DataFrame:
         renamed = (f"{column} AS {name}_{column}" for column in carried)
         return shapes.selectExpr("geometry", f"{grid_box} AS {BOX}", f"{other_box} AS _{name}_box", *renamed)
 
-    pairs = intersects_join(side("first"), side("second"), condition & boxes.overlaps("_first_box", "_second_box"))
-    return pairs.drop("_first_box", "_second_box")
+    sides, other_boxes = _sides(side("first"), side("second")), ("_first_box", "_second_box")
+    return refine(sides, INTERSECTS, "is_match", condition & boxes.overlaps(*other_boxes), other_boxes).drop("is_match")

@@ -101,7 +101,7 @@ def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFram
     """Deal a small input out to idle cores before heavy per-row work; leave a large one as it is.
 
     A Parquet row group is read by one task, so a small table would otherwise use a single core.
-    Rows go by a hash of the columns ``by``, or else of all columns.
+    Rows go by a hash of the columns ``by``, or else of all columns; then not if sizeable files part them already.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
@@ -111,6 +111,9 @@ def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFram
     tasks = min(cores, size_bytes // _BYTES_PER_TASK)
     if tasks < 2 or size_bytes >= cores * _BYTES_PER_SPLIT:
         return rows
+    if not by and not rows.isStreaming:
+        if tasks // 2 < len(rows._jdf.inputFiles()) <= estimated_bytes(rows) // _BYTES_PER_TASK:
+            return rows
     return rows.repartition(tasks, *(by or rows.columns))
 
 

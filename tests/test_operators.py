@@ -336,3 +336,12 @@ def test_small_and_detailed_tiles_leave_the_same_gaps_and_their_chains_are_store
     assert_same_rows(gaps.select("aoi_key", "area", "gap_area"), [("area", 100.0, 84.0)], digits=9)
     in_windows = [names for names in stored_columns() if {"chain", "window"} <= names]
     assert in_windows and not any("box" in names for names in in_windows)
+
+
+def test_the_pairs_of_a_mosaic_are_stored_without_their_boxes(table, settings, stored_columns):
+    settings({"spark.geoherald.join.broadcast_bytes": "0"})
+    discs = [feature(key, polygon(samples.wobbly_ring(x, 0, 2, 100))) for key, x in zip("abcd", (0, 0, 1, 20))]
+    found = mosaics.tile_mosaics(table("subscriptions", discs))
+    assert_same_rows(found, [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)])
+    pairs = [names for names in stored_columns() if "is_match" in names]
+    assert pairs and not any(name.endswith("box") for names in pairs for name in names)

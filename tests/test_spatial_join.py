@@ -156,3 +156,14 @@ def test_a_few_huge_boxes_do_not_have_every_row_shuffled_again(table, settings,
     wanted = [("all", "all"), *(pair for key in keys for pair in ((key, key), (key, "all"), ("all", key)))]
     assert_same_rows(matching.match_pairs(rows, rows), wanted)
     assert [side.count() for side in shuffle.call_args.args[:2]] == [1000, 1000]
+
+
+def test_rows_are_shuffled_a_second_time_only_where_tiny_ones_visit(table, settings, monkeypatch):
+    settings({LIMIT + "broadcast_bytes": "50000"})
+    monkeypatch.setattr(grid.skew, "salted_join", shuffle := Mock(wraps=grid.skew.salted_join))
+    usual = [feature(str(n), rectangle(8 * n + 1, 1, 8 * n + 2, 2)) for n in range(1000)]
+    tiny = [feature(f"t{n}", rectangle(1.125, n + 1.125, 1.375, n + 1.375)) for n in range(300)]
+    rows = table("subscriptions", usual + tiny)
+    wanted = [("0", "t0"), ("t0", "0"), *((key, key) for key, *_ in usual + tiny)]
+    assert_same_rows(matching.match_pairs(rows, rows), wanted)
+    assert all(side.count() < 2 * len(usual) for side in shuffle.call_args.args[:2])
