@@ -8,7 +8,7 @@ from geoherald.operators.features import cut_into_chains, with_exact_boxes
 from geoherald.operators.matching import as_aois, as_tiles, match_pairs
 from geoherald.operators.skew import look_up
 from geoherald.operators.spatial_join import intersects_join
-from geoherald.session import materialize
+from geoherald.session import materialize, materialize_compactly
 
 _EDGES_PER_CHAIN = 16
 _CUTS = 16
@@ -23,7 +23,7 @@ def nearest_tile_for_idle_aois(subscriptions: DataFrame, tiles: DataFrame) -> Da
     matched = materialize(match_pairs(subscriptions, tiles).select("aoi_key").distinct())
     idle = look_up(as_aois(subscriptions).where("aoi_key IS NOT NULL"), matched, "aoi_key", "left_anti")
     idle = materialize(with_exact_boxes(idle).drop("stored_box"))
-    return nearest_join(idle, materialize(with_exact_boxes(as_tiles(tiles)).drop("stored_box")))
+    return nearest_join(idle, materialize_compactly(with_exact_boxes(as_tiles(tiles)).drop("stored_box")))
 
 
 def nearest_join(aois: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def nearest_join(aois: DataFrame, tiles: DataFrame) -> DataFrame:
     targets = cut_into_chains(tiles.select("tile_key", "geometry"), _EDGES_PER_CHAIN)
     apart = _closest_chains(
         sources.select("aoi_key", "xs", "ys", "box"),
-        targets.selectExpr("tile_key", "xs AS tile_xs", "ys AS tile_ys", "box AS tile_box"),
+        targets.selectExpr("tile_key", "xs AS tile_xs", "ys AS tile_ys"),
     )
     return (
         touching.union(apart)
@@ -53,14 +53,16 @@ def _closest_chains(sources: DataFrame, targets: DataFrame) -> DataFrame:
     Passes carry just ids and boxes; vertices are fetched for the chains that are left at the end.
     """
     sources = materialize(sources.selectExpr("*", "monotonically_increasing_id() AS chain", "0L AS cell"))
-    targets = targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y", "monotonically_increasing_id() AS target")
-    targets = materialize(targets)
+    targets = materialize_compactly(targets.selectExpr("*", "monotonically_increasing_id() AS target"))
+    targets = targets.withColumn("tile_box", boxes.around("tile_xs", "tile_ys"))
+    targets = targets.selectExpr("*", "tile_xs[0] AS x", "tile_ys[0] AS y")
     frontier = sources.selectExpr("aoi_key", "chain", "box", "cell", "double('inf') AS bound")
     placed = targets.selectExpr("target", "tile_box", "x", "y", "0L AS cell", "0L AS child")
     reached = materialize(_summaries(placed))
     while not reached.where("x_range IS NOT NULL").isEmpty():
         placed = look_up(placed, reached.select("child", *_RANGES).distinct(), "child")
-        placed = materialize(placed.withColumn("cell", placed.child).withColumn("child", _child_cell()).drop(*_RANGES))
+        placed = placed.withColumn("cell", placed.child).withColumn("child", _child_cell())
+        placed = materialize_compactly(placed.drop(*_RANGES))
         opened = _open(frontier, materialize(_summaries(placed)))
         reached = materialize(opened.select("aoi_key", "chain", "box", "bound", "child", *_RANGES))
         frontier = reached.drop(*_RANGES).withColumnRenamed("child", "cell")

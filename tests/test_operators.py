@@ -345,3 +345,11 @@ def test_the_pairs_of_a_mosaic_are_stored_without_their_boxes(table, settings, s
     assert_same_rows(found, [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)])
     pairs = [names for names in stored_columns() if "is_match" in names]
     assert pairs and not any(name.endswith("box") for names in pairs for name in names)
+
+
+def test_the_nearest_search_stores_tile_vertices_without_what_follows_from_them(table, stored_columns):
+    tiles = table("subscriptions", [feature("near", rectangle(3, 4, 5, 6)), feature("far", rectangle(9, 9, 10, 10))])
+    idle = table("subscriptions", [feature("idle", shapes.point(0, 0))])
+    assert_same_rows(nearest.nearest_tile_for_idle_aois(idle, tiles), [("idle", 5.0, "near")])
+    targets = [names for names in stored_columns() if {"target", "tile_xs"} <= names]
+    assert targets and not any(names & {"tile_box", "x", "y"} for names in targets)
