@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from geoherald.functions import paths
-from geoherald.session import materialize, scan_parquet
+from geoherald.session import materialize, materialize_compactly, scan_parquet
 from geoherald.sources import folders, listing, tile_checks
-from geoherald.sources.parquet_files import by_key, part_name, run_tasks, write_file
+from geoherald.sources.parquet_files import MANY_FILES, SMALL_FILE_BYTES, by_key, packed, part_name, run_tasks, write_file
 
 _OWN_FILE = re.compile(r"(^|/)(part-\d+|empty)-[0-9a-f]{32}\.parquet$")
 _HIDDEN = re.compile(r"(^|/)[_.]")
@@ -175,7 +176,12 @@ def _subfolders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``_path`` of each data file that the manifest of a subfolder names. Tasks read the manifests."""
+    """``_path`` and ``is_small`` of each data file that the manifest of a subfolder names. Tasks read the manifests."""
+
+    def is_small(uri: str) -> bool | None:
+        filesystem, path = folders.arrow_location(uri)
+        file = filesystem.get_file_info(path)
+        return file.size <= SMALL_FILE_BYTES if file.is_file else None
 
     def read_manifests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,18 +190,41 @@ def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
                 if (manifest := folders.read_record(f"{uri}/{folders.MARKER}")) is not None:
                     names = manifest.get("files") or folders.files_under(uri)
                     found += [f"{uri}/{name}" for name in names if not _HIDDEN.search(name)]
-            yield pa.record_batch({"_path": pa.array(found, pa.string())})
+            sizes = pa.array(map(is_small, found), pa.bool_())
+            yield pa.record_batch({"_path": pa.array(found, pa.string()), "is_small": sizes})
+
+    return materialize(_subfolders(spark, folder).mapInArrow(read_manifests, "_path string, is_small boolean"))
+
+
+def _read_many(committed: DataFrame, schema: str) -> DataFrame:
+    """Tasks read the small files into one working table, so that the driver lists only the large ones."""
+    spark, columns = committed.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in chain.from_iterable(batch["_path"] for batch in batches):
+            for rows in tile_checks.read_columns(uri.as_py(), columns):
+                yield rows.append_column("_path", pa.repeat(uri, len(rows)))
+
+    small = committed.where("is_small").repartition(spark.sparkContext.defaultParallelism, "_path")
+    rows = materialize_compactly(small.mapInArrow(lambda batches: packed(read(batches)), f"{schema}, _path string"))
+    large = [f"file:{uri}" if uri.startswith("/") else uri for uri, _ in committed.where("NOT is_small").collect()]
+    return rows.union(_scan(spark, large, schema)) if large else rows
+
 
-    return materialize(_subfolders(spark, folder).mapInArrow(read_manifests, "_path string"))
+def _scan(spark: SparkSession, places: list[str], schema: str) -> DataFrame:
+    return scan_parquet(spark, places, schema).withColumn("_path", paths.from_file_uri("_metadata.file_path"))
 
 
 def read_committed(spark: SparkSession, folder: str, schema: str, key_column: str | None = None) -> DataFrame:
     """The rows of all published subfolders, and of no other file. ``key_column`` gets each row's subfolder."""
     committed = _committed_files(spark, folders.qualified(spark, folder))
-    if not (count := committed.count()):
+    count, small = committed.agg(F.count("*"), F.count_if("is_small")).first()
+    if not count:
         rows = folders.empty_table(spark, f"{schema}, _path string")
+    elif small > MANY_FILES:
+        rows = _read_many(committed, schema)
     else:
-        rows = scan_parquet(spark, [folder], schema).withColumn("_path", paths.from_file_uri("_metadata.file_path"))
+        rows = _scan(spark, [folder], schema)
         # The scan was listed last, so it has every committed file. It has others only while a commit is unfinished.
         if len(rows._jdf.inputFiles()) > count:
             rows = rows.join(committed, "_path", "left_semi")

@@ -21,6 +21,7 @@ from geoherald.sources.tables import conform
 SHARE_BYTES = 16 << 20
 
 _ROWS_AT_ONCE, _BYTES_AT_ONCE = 65_536, 16 << 20
+_LISTS_AT_ONCE = 1024
 # The Parquet columns of a tile file, with the types that each may have.
 _COLUMNS = {"pk_and_model": ["STRING"], "geometry": ["BYTE_ARRAY"]}
 _COLUMNS |= {f"geometry_bbox.{field}": ["FLOAT", "DOUBLE"] for field in BOX_FIELDS}
@@ -175,6 +176,18 @@ def count_rows(uri: str) -> dict:
     return finding
 
 
+def read_columns(uri: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Any small Parquet file as Spark reads it under a declared schema: a column that it lacks is null."""
+    filesystem, path = folders.arrow_location(uri)
+    with filesystem.open_input_file(path) as stored:
+        file = pq.ParquetFile(pa.BufferReader(stored.read_buffer()))
+    # A row may hold a long list that takes next to no room in the file.
+    for rows in file.iter_batches(_LISTS_AT_ONCE, use_threads=False):
+        names = rows.schema.names
+        columns = [rows[f.name] if f.name in names else pa.nulls(len(rows), f.type) for f in schema]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 def read_share(share: dict, features: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The features of a share that passed its check, with their ``source_file`` and ``origin``."""
     with _parquet_file(share["uri"]) as file:

@@ -168,3 +168,14 @@ def test_the_files_of_a_task_that_died_stay_out_of_the_result(spark, tmp_path, m
     commits.commit_small_groups(rows.withColumn("key", F.lit("small")), "key", str(tmp_path))
     commits.commit_table(rows.drop("key"), str(tmp_path / "whole"))
     assert [stored(tmp_path / name) for name in ("keyed", "small", "whole")] == [list(zip(range(5)))] * 3
+
+
+def test_many_small_results_are_read_by_tasks_and_only_large_ones_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "SMALL_FILE_BYTES", 10_000, raising=False)
+    tiles = "transform(sequence(0, if(id = 7, 20000, 1)), n -> nullif(string(n), '0')) AS tiles"
+    rows = spark.range(300).selectExpr("string(id) AS key", tiles)
+    commits.commit_per_key(rows, spark.range(301).selectExpr("string(id) AS key"), str(tmp_path))
+    (tmp_path / "9" / folders.MARKER).unlink()
+    found = commits.read_committed(spark, str(tmp_path), "tiles array<string>, absent string", "key")
+    assert_same_rows(found, [(row.tiles, None, row.key) for row in rows.collect() if row.key != "9"])
+    assert [Path(uri).parent.name for uri in found.inputFiles() if str(tmp_path) in uri] == ["7"]
