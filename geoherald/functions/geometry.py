@@ -9,6 +9,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from geoherald.functions.predicates import Edges, intersects
 from geoherald.functions.relation import relation
 
 _DESCRIPTION_FIELDS = f"state:string,envelope:{BOX_TYPE},vertices:bigint"
+# Decoded and indexed, geometries take about fifteen times the room of their WKB.
+_DECODED_AT_ONCE_BYTES = 2 << 20
 
 
 def _udf(function: Callable, return_type: DataType | str):
@@ -205,6 +208,16 @@ def all_outlines(broadcasts: Sequence[Broadcast]) -> dict[bytes, bytes]:
     return reduce(or_, (broadcast.value for broadcast in broadcasts), {})
 
 
+def _slices(pairs: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The places of the pairs, in slices with few bytes of geometry. Pairs stay with their larger geometry."""
+    if sizes.sum() <= _DECODED_AT_ONCE_BYTES:
+        return [np.arange(pairs.shape[1])]
+    lesser, greater = np.take_along_axis(pairs, np.argsort(sizes[pairs], 0), 0)
+    order = np.argsort(greater, kind="stable")
+    added = sizes[lesser[order]] + sizes[greater[order]] * (np.diff(greater[order], prepend=-1) != 0)
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(added) // _DECODED_AT_ONCE_BYTES)) + 1)
+
+
 @dataclass(frozen=True)
 class PairTest:
     """A test of two geometries, with the name and type of its outcome."""
@@ -225,8 +238,14 @@ class PairTest:
             values = distinct.to_numpy(zero_copy_only=False)
             distinct = pa.array(list(map(outlines.get, values, values)), pa.large_binary())
         pairs, copies = np.unique(positions[: len(left)] * len(distinct) + positions[len(left) :], return_inverse=True)
-        outcomes = self.decide(Edges(wkb.Shapes(distinct)), *np.divmod(pairs, len(distinct)))
-        return pa.array(outcomes[copies], self.outcome.type)
+        pairs = np.stack(np.divmod(pairs, len(distinct)))
+        slices = _slices(pairs, pc.binary_length(distinct).fill_null(0).to_numpy())
+        outcomes = np.concatenate([self._decide_slice(distinct, pairs[:, places]) for places in slices])
+        return pa.array(outcomes[np.argsort(np.concatenate(slices))[copies]], self.outcome.type)
+
+    def _decide_slice(self, geometries: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        needed, rows = np.unique(pairs, return_inverse=True)
+        return self.decide(Edges(wkb.Shapes(geometries.take(needed))), *rows.reshape(2, -1))
 
     def column(self, left: str, right: str, outlines: Sequence[Broadcast] | None) -> Column:
         """The outcome for two geometry columns, which may hold keys of the broadcast ``outlines``."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -128,3 +129,19 @@ def test_deeply_nested_collections_are_readable():
 def test_a_slice_of_a_batch_decodes_like_the_whole():
     batch = pa.array([shapes.encode(rectangle(i, 0, i + 1, 2)) for i in range(5)])
     assert wkb.Shapes(batch[3:]).envelopes().T.tolist() == [[3, 0, 4, 2], [4, 0, 5, 2]]
+
+
+def test_a_batch_with_many_detailed_outlines_is_tested_in_bounded_memory():
+    circle = [(math.cos(step * math.tau / 10_000), math.sin(step * math.tau / 10_000)) for step in range(10_000)]
+    outlines = {b"%d" % n: wkb.polygon([(x + 3 * n, y) for x, y in circle]) for n in range(120)}
+    cases = [(n, offset) for offset in (0.5, 0.9, 0.1) for n in range(120)]
+    random.Random(1).shuffle(cases)
+    left = pa.array([b"%d" % n for n, _ in cases])
+    right = pa.array([shapes.encode(point(3 * n + offset, offset)) for n, offset in cases])
+    tracemalloc.start()
+    try:
+        found, (_, peak) = INTERSECTS.run(left, right, outlines), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [offset < 0.7 for _, offset in cases]
+    assert peak < 64 << 20
