@@ -91,7 +91,15 @@ class Attempts:
         self._attempt, self._max_attempts, self._is_done = attempt, max_attempts, is_done
 
     def work_through(self, part: Part) -> Iterator[Outcome]:
-        """Yield outcomes that cover the part's files exactly once, each as soon as it is known.
+        """Yield outcomes that cover the part's files exactly once, each as soon as it is known."""
+        if outcome := self.settle(part):
+            yield outcome
+        else:
+            for half in part.halves():
+                yield from self.work_through(half)
+
+    def settle(self, part: Part) -> Outcome | None:
+        """The part's outcome, or None if it has crashed and its halves are to be tried instead.
 
         A failed Spark job is a crash, and the work goes on. Any other error ends the run, and counts
         as a crash at the next. Errors that aren't the files' fault end the run without counting.
@@ -100,19 +108,14 @@ class Attempts:
         while True:
             record = folders.read_record(uri) or {"crashes": 0, "error": None, "is_open": False}
             if self._is_done(part):
-                yield Outcome(part, record["crashes"])
-                return
+                return Outcome(part, record["crashes"])
             record |= {"crashes": record["crashes"] + record["is_open"], "is_open": False}
             if record["crashes"] and part.size > 1:
-                for half in part.halves():
-                    yield from self.work_through(half)
-                return
+                return None
             if record["crashes"] >= self._max_attempts:
-                yield Outcome(part, record["crashes"], record["error"])
-                return
+                return Outcome(part, record["crashes"], record["error"])
             if self._succeeds(part, uri, record):
-                yield Outcome(part, record["crashes"])
-                return
+                return Outcome(part, record["crashes"])
 
     def _succeeds(self, part: Part, uri: str, record: dict) -> bool:
         folders.write_record(uri, record | {"is_open": True, "error": _NEVER_ENDED})

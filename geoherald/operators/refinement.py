@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -28,6 +29,7 @@ _DIGEST = "unhex(sha2(geometry, 256))"
 # Each side's geometry or digest, and the bytes still to be fetched for it.
 _GEOMETRIES = ("_left", "_right", "_left_bytes", "_right_bytes")
 _PAIR_OVERHEAD_BYTES = 512
+_broadcasting = Lock()
 
 
 def refine(
@@ -103,9 +105,10 @@ def _largest_size_beyond_broadcast(sides: tuple[Side, Side], limits: JoinLimits)
 def _broadcast_outlines(table: Measured, last_grouped: float) -> Broadcast | None:
     """A table's outlines above a size, if any. They pass through the driver once, however often it is joined."""
     sizes = frozenset(c.size for c in table.census if c.outline_bytes and c.size > last_grouped)
-    if sizes and sizes not in table.broadcasts:
-        found = table.outlines.where(F.col("_size").isin(*sizes)).selectExpr(f"{_DIGEST} AS digest", "geometry")
-        table.broadcasts[sizes] = found.sparkSession.sparkContext.broadcast(_by_digest(found.toArrow()))
+    with _broadcasting:
+        if sizes and sizes not in table.broadcasts:
+            found = table.outlines.where(F.col("_size").isin(*sizes)).selectExpr(f"{_DIGEST} AS digest", "geometry")
+            table.broadcasts[sizes] = found.sparkSession.sparkContext.broadcast(_by_digest(found.toArrow()))
     return table.broadcasts.get(sizes)
 
 

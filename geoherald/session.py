@@ -6,9 +6,10 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from geoherald.sources import folders
 
@@ -36,6 +37,7 @@ _BYTES_PER_TASK = 512 << 10
 _BYTES_PER_SPLIT = 128 << 20
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_listing = Lock()
 
 
 def build_session(app_name: str = "geoherald", settings: dict[str, str] | None = None) -> SparkSession:
@@ -97,6 +99,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether a stored table is less work for one task than a shuffle or a broadcast of it would be."""
+    return estimated_bytes(rows) <= _BYTES_PER_TASK
+
+
+def summarize(rows: DataFrame, *aggregates: Column) -> Row:
+    """Aggregates over a whole stored table. A tiny one takes a single job, with no shuffle."""
+    return (rows.coalesce(1) if is_tiny(rows) else rows).agg(*aggregates).collect()[0]
+
+
 def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFrame:
     """Deal a small input out to idle cores before heavy per-row work; leave a large one as it is.
 
@@ -120,12 +132,13 @@ def spread(rows: DataFrame, *by: str, size_bytes: int | None = None) -> DataFram
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """Spark's own scan of files, or of folders to any depth, with paths taken literally and nothing checked."""
     # Spark would start a task for every single path that it lists.
-    earlier = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(folders.literal, paths))
-    finally:
-        spark.conf.set(_LISTING_TASKS, earlier)
+    with _listing:
+        earlier = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(folders.literal, paths))
+        finally:
+            spark.conf.set(_LISTING_TASKS, earlier)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

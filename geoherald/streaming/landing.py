@@ -38,7 +38,7 @@ def _serve(
     when_idle: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Give each micro-batch to ``matcher``; one that is over the limit, as several batches."""
-    outbox = matcher.outbox
+    outbox, matcher = matcher.outbox, replace(matcher, parts_at_once=pace.parts_at_once)
     read_subscriptions = read_subscriptions or CurrentSubscriptions(outbox.spark, outbox.deployment)
 
     def handle(rows: DataFrame, key: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoherald.deployment import Deployment
+from geoherald.jobs.steps import STEPS_AT_ONCE
 from geoherald.operators.deliveries import MAX_ATTEMPTS
 from geoherald.operators.matching import Subscriptions
 from geoherald.operators.ordered import with_position
@@ -25,6 +26,7 @@ class Pace:
     A file is given up when it has crashed the match ``max_attempts`` times by itself. With
     ``settle_seconds``, a watched folder's file is only taken once it has stayed the same for that long.
     A micro-batch of up to ``batches_at_once`` batches of files shares a join; such a folder hands over that many.
+    After a crash, up to ``parts_at_once`` parts of such batches are tried side by side.
     """
 
     max_messages: int = 100
@@ -33,6 +35,7 @@ class Pace:
     max_attempts: int = MAX_ATTEMPTS
     settle_seconds: float = 0
     batches_at_once: int = 1
+    parts_at_once: int = STEPS_AT_ONCE
 
     def __post_init__(self):
         if min(self.max_messages, self.max_attempts) < 1:
@@ -41,6 +44,8 @@ class Pace:
             raise ValueError("settle_seconds can't be negative.")
         if self.batches_at_once < 1:
             raise ValueError("batches_at_once must be positive.")
+        if self.parts_at_once < 1:
+            raise ValueError("parts_at_once must be positive.")
 
 
 CATCH_UP = Pace(until_idle=True)
